@@ -1,0 +1,45 @@
+"""The few file system calls that Spark's readers and writers do not offer. None of them removes anything."""
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _open(spark, path)
+    return file_system.exists(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, location = _open(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of everything in a folder."""
+    file_system, location = _open(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty marker file unless there is one."""
+    file_system, location = _open(spark, path)
+    file_system.createNewFile(location)
+
+
+def full_uris(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The paths spelled as a scan reports them in ``_metadata.file_path``."""
+    path_class = spark._jvm.org.apache.hadoop.fs.Path
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    qualified = (path.getFileSystem(settings).makeQualified(path) for path in map(path_class, paths))
+    return [path_class(path.toString()).toUri().toString() for path in qualified]
