@@ -1,0 +1,39 @@
+"""Bookkeeping that lets a job with several outputs continue where it stopped."""
+
+import hashlib
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sparkrefine.sources import filesystem
+from sparkrefine.sources.sinks import read_parquet, write_parquet
+
+
+@dataclass(frozen=True)
+class Run:
+    """The outputs of one run, each in its own folder under ``destination``.
+
+    A finished output is marked with the ``run_id``. Started again under that id, the job keeps such outputs
+    and writes the others afresh. Under another id, or none, it replaces them all.
+    """
+
+    spark: SparkSession
+    destination: str
+    run_id: str | None = None
+
+    def output(self, name: str, write: Callable[[str], object]) -> str:
+        """Have ``write`` overwrite the output's folder, unless this run has finished it. Returns the folder."""
+        folder = f"{self.destination}/{name}"
+        if self.run_id is None:
+            write(folder)
+            return folder
+        marker = f"{folder}/_RUN_{hashlib.sha256(self.run_id.encode()).hexdigest()}"
+        if not filesystem.exists(self.spark, marker):
+            write(folder)
+            filesystem.touch(self.spark, marker)
+        return folder
+
+    def table(self, name: str, df: DataFrame) -> DataFrame:
+        """An :meth:`output` in Parquet. Returns the written table."""
+        return read_parquet(self.spark, self.output(name, lambda folder: write_parquet(df, folder)), df.schema)
