@@ -43,6 +43,13 @@ def news_people_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.news_people(inputs.articles(spark, data_dir))
 
 
+def news_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the clean, raw and people tables without publishing them, and describe each."""
+    scrapes = read_table(spark, data_dir, "news_scrapes")
+    tables = news.news_tables(spark, scrapes, inputs.NEWS_SITE, inputs.LOAD_TIME)
+    return news.describe_news_tables(tables, inputs.LOAD_TIME)
+
+
 def news_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole news job and describe its clean, raw and people tables."""
     scrapes = read_as_stored(spark, data_dir, "news_scrapes")

@@ -1,16 +1,17 @@
 """Expressions and subqueries that the DuckDB statements of several queries share."""
 
-_SPACE = r"\t-\r\x{85}\p{Z}"
+# Unicode white space, as the inside of a character class.
+SPACE = r"\t-\r\x{85}\p{Z}"
 
 
 def trimmed(text: str) -> str:
     """The text without Unicode white space at its ends."""
-    return f"regexp_replace({text}, '^[{_SPACE}]+|[{_SPACE}]+$', '', 'g')"
+    return f"regexp_replace({text}, '^[{SPACE}]+|[{SPACE}]+$', '', 'g')"
 
 
 def label_key(label: str) -> str:
     """The label without punctuation, trimmed and lower-cased."""
-    return "lower(" + trimmed(rf"regexp_replace({label}, '[^\p{{L}}\p{{M}}\p{{Nd}}_{_SPACE}]', '', 'g')") + ")"
+    return "lower(" + trimmed(rf"regexp_replace({label}, '[^\p{{L}}\p{{M}}\p{{Nd}}_{SPACE}]', '', 'g')") + ")"
 
 
 def last_segment(path: str) -> str:

@@ -17,7 +17,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: b
     """A folder that :func:`write_csv` wrote."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     may_span_lines = any(field.dataType.typeName() == "string" for field in schema)
-    return spark.read.csv(path, schema, header=header, multiLine=may_span_lines)
+    # With the default null value, the quoted empty string that the writer emits for '' would be read as null.
+    return spark.read.csv(path, schema, header=header, multiLine=may_span_lines, nullValue="\0")
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
