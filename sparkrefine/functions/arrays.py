@@ -38,9 +38,16 @@ def distinct_keys(values: Column, key: Callable[[Column], Column]) -> Column:
 def start_offsets(lengths: Column) -> Column:
     """Where each piece starts when pieces of the given lengths are laid end to end.
 
-    A fold would copy its growing result at every step. Numbering the slots of each piece and looking for
-    the zeros takes time linear in the total length instead.
+    A fold would copy its growing result at every step, which is quadratic. This adds each value to the one
+    1, 2, 4, ... places on instead, in n log n time.
     """
-    slots = F.flatten(F.transform(lengths, lambda length: F.sequence(F.lit(0), length)))
-    first_slots = F.array_compact(F.transform(slots, lambda slot, index: F.when(slot == 0, index)))
-    return F.transform(first_slots, lambda slot, earlier_pieces: slot - earlier_pieces)
+
+    def add_from_distance(sums: Column, distance: Column) -> Column:
+        return F.transform(sums, lambda total, i: total + F.coalesce(F.get(sums, i - distance), F.lit(0)))
+
+    def scan(values: Column) -> Column:
+        powers = F.expr(f"array({', '.join(str(1 << bit) for bit in range(31))})")
+        ends = F.aggregate(F.filter(powers, lambda p: p < F.array_size(values)), values, add_from_distance)
+        return F.zip_with(ends, values, lambda end, length: end - length)
+
+    return let(lengths, scan)

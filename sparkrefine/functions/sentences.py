@@ -54,10 +54,9 @@ def has_role_word(text: Column, role_words: Sequence[str] = ROLE_WORDS) -> Colum
     """Whether the text holds one of the words, whole and in any case."""
     if not role_words or not all(role_words):
         raise ValueError("role_words needs at least one word and no empty one")
-    # Testing the first letter is much cheaper than testing for the start of a word.
-    first_letters = re.escape("".join(sorted({word[0] for word in role_words})))
     words = "|".join(map(re.escape, role_words))
-    return text.rlike(f"(?iu)(?=[{first_letters}]){WORD_START}(?:{words}){WORD_END}")
+    # Starting from the character before the word rules out most positions with one cheap comparison.
+    return F.concat(F.lit(" "), text).rlike(f"[^a-z](?=(?iu:{words}){WORD_END}){WORD_START}")
 
 
 def sentences_with_role(text: Column, role_words: Sequence[str] = ROLE_WORDS) -> Column:

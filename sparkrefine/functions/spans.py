@@ -34,24 +34,29 @@ def covered_text(text: Column, start: Column, end: Column) -> Column:
     return F.substring(text, start + 1, end - start)
 
 
-def marked_entities(text: Column, spans: Column) -> Column:
-    """The entities of hand-marked spans (``start_char``, ``end_char``, ``label``), without invalid ones."""
+def person_spans(text: Column, spans: Column) -> Column:
+    """Of hand-marked spans (``start_char``, ``end_char``, ``label``), the valid ones labelled PERSON."""
 
-    def as_entity(span: Column) -> Column:
-        start, end = span["start_char"], span["end_char"]
-        return entity(start, end, span["label"], covered_text(text, start, end))
+    def keep(length: Column) -> Column:
+        return F.filter(
+            spans,
+            lambda span: (span["label"] == PERSON) & is_valid_span(span["start_char"], span["end_char"], length),
+        )
+
+    return or_empty(let(F.length(text), keep))
 
-    def valid_spans(length: Column) -> Column:
-        return F.filter(spans, lambda span: is_valid_span(span["start_char"], span["end_char"], length))
 
-    return F.transform(or_empty(let(F.length(text), valid_spans)), as_entity)
+def marked_people(text: Column, spans: Column) -> Column:
+    """The :func:`person_spans` as entities."""
 
+    def as_entity(span: Column) -> Column:
+        start, end = span["start_char"], span["end_char"]
+        return entity(start, end, span["label"], covered_text(text, start, end))
 
-def people_among(entities: Column) -> Column:
-    """The entities labelled PERSON, in text order."""
-    return F.sort_array(F.filter(or_empty(entities), lambda found: found["label"] == PERSON))
+    return F.transform(person_spans(text, spans), as_entity)
 
 
 def full_names(entities: Column) -> Column:
     """The trimmed mentions of people that have more than one word, in text order."""
-    return F.filter(F.transform(people_among(entities)["mention"], trimmed), lambda name: name.contains(" "))
+    people = F.sort_array(F.filter(or_empty(entities), lambda found: found["label"] == PERSON))
+    return F.filter(F.transform(people["mention"], trimmed), lambda name: name.contains(" "))

@@ -57,28 +57,27 @@ def all_matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
-def matches_and_gaps(text: Column, pattern: str) -> Column:
-    """A struct of the n ``matches`` of a pattern and the n + 1 ``gaps`` around them."""
-    return F.struct(all_matches(text, pattern).alias("matches"), F.split(text, pattern).alias("gaps"))
+def gaps_and_matches(text: Column, pattern: str) -> Column:
+    """The text in alternating pieces: unmatched text at the even places and matches at the odd ones.
+
+    The cuts are marked with NUL in a single pass, so a NUL of the text itself comes back as U+0001.
+    """
+    unmarked = F.replace(text, F.lit("\0"), F.lit("\1"))
+    return F.split(F.regexp_replace(unmarked, pattern, "\0$0\0"), "\0")
 
 
 def located_matches(text: Column, pattern: str) -> Column:
     """Every match as a struct of ``start_char``, ``match`` and the unmatched text ``before`` and ``after``.
 
-    Offsets count code points from 0. The pattern must not match the empty string.
+    Offsets count code points from 0.
     """
 
-    def locate(cut: Column) -> Column:
-        matches, gaps = cut["matches"], cut["gaps"]
-        lengths = F.transform(matches, lambda match, i: F.length(F.get(gaps, i)) + F.length(match))
-        return F.transform(
-            start_offsets(lengths),
-            lambda gap_start, i: F.struct(
-                (gap_start + F.length(F.get(gaps, i))).alias("start_char"),
-                F.get(matches, i).alias("match"),
-                F.get(gaps, i).alias("before"),
-                F.get(gaps, i + 1).alias("after"),
-            ),
-        )
-
-    return let(text, lambda value: let(matches_and_gaps(value, pattern), locate))
+    def locate(pieces: Column) -> Column:
+        def match_at(start: Column, index: Column) -> Column:
+            parts = {"match": index, "before": index - 1, "after": index + 1}
+            found = F.struct(start.alias("start_char"), *(F.get(pieces, i).alias(n) for n, i in parts.items()))
+            return F.when(index % 2 == 1, found)
+
+        return F.array_compact(F.transform(start_offsets(F.transform(pieces, F.length)), match_at))
+
+    return let(gaps_and_matches(text, pattern), locate)

@@ -1,22 +1,24 @@
-"""Features of a name and of the words around it, shared by the learned models."""
+"""Features of the words around a name, shared by the learned models."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sparkrefine.functions.arrays import let
+from sparkrefine.models.linear import hashed_features
 
-def word_shape(word: Column) -> Column:
-    """The pattern of a word's letters: 'McVorn-Kel' gives 'XxXx-Xx' and 'AB' gives 'XX'."""
-    return F.regexp_replace(F.regexp_replace(word, r"\p{Lu}", "X"), r"[\p{Ll}\p{M}]+", "x")
 
+def context_features(before: Column, after: Column) -> Column:
+    """Hashed features of the nearest character and the one to three nearest words on each side."""
 
-def context_text(gap: Column) -> Column:
-    """The text next to a name, with all numbers alike and punctuation set off as words of its own."""
-    spaced = F.regexp_replace(F.regexp_replace(gap, r"\d+", "0"), r"(?U)\s*+([^\w\s])\s*+|\s++", " $1 ")
-    return F.trim(F.regexp_replace(spaced, "  +", " "))
+    def describe(sides: Column) -> Column:
+        left, right = F.get(sides, 0), F.get(sides, 1)
+        return hashed_features(
+            left_character=F.substring(left, -1, 1),
+            right_character=F.substring(right, 1, 1),
+            both_sides=(F.substring_index(left, " ", -1), F.substring_index(right, " ", 1)),
+            **{f"left_{n}": F.substring_index(left, " ", -n) for n in (1, 2, 3)},
+            **{f"right_{n}": F.substring_index(right, " ", n) for n in (1, 2, 3)},
+        )
 
-
-def context_features(before: Column, after: Column) -> dict[str, Column | tuple[Column, ...]]:
-    """The one to three nearest words on each side, given the :func:`context_text` of both."""
-    left = {f"left_{n}": F.substring_index(before, " ", -n) for n in (1, 2, 3)}
-    right = {f"right_{n}": F.substring_index(after, " ", n) for n in (1, 2, 3)}
-    return {**left, **right, "both_sides": (left["left_1"], right["right_1"])}
+    nearest = F.substring_index(F.trim(before), " ", -3), F.substring_index(F.trim(after), " ", 3)
+    return let(F.array(*nearest), describe)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sparkrefine.sources.workspace import materialize
 
 # The number of weights, whatever the amount of training data.
-N_BUCKETS = 1 << 16
+N_BUCKETS = 1 << 15
 
 
 def hashed_features(**features: Column | tuple[Column, ...]) -> Column:
@@ -37,29 +37,30 @@ class LinearScorer:
     intercept: float
 
     @classmethod
-    def fit(cls, examples: DataFrame, penalty: float = 1e-3, max_iterations: int = 25) -> "LinearScorer":
+    def fit(cls, examples: DataFrame, penalty: float = 1e-3, max_iterations: int = 15) -> "LinearScorer":
         """Learn from rows of ``features`` and a boolean ``label``.
 
         Without examples of both kinds, every input gets the smoothed share of positive ones.
         """
-        examples = materialize(examples.select("features", F.col("label").cast("double")), "examples")
-        n_positive, n_negative = examples.agg(*(F.count_if(F.col("label") == kind) for kind in (1, 0))).first()
+        hashing = HashingTF(numFeatures=N_BUCKETS, inputCol="features", outputCol="vector")
+        vectors = materialize(hashing.transform(examples).select("vector", "label"), "examples")
+        n_positive, n_negative = vectors.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
         if not n_positive or not n_negative:
             return cls((0.0,), math.log((n_positive + 1) / (n_negative + 1)))
-        vectors = HashingTF(numFeatures=N_BUCKETS, inputCol="features", outputCol="vector").transform(examples)
         learner = LogisticRegression(featuresCol="vector", regParam=penalty, maxIter=max_iterations)
-        model = learner.fit(vectors)
+        model = learner.fit(vectors.withColumn("label", F.col("label").cast("double")))
         return cls(tuple(model.coefficients.toArray().round(4).tolist()), model.intercept)
 
     def _weights_literal(self) -> Column:
         return F.from_json(F.lit(json.dumps(self.weights, separators=(",", ":"))), "array<double>")
 
-    def margin(self, features: Column) -> Column:
-        """The log-odds of the positive kind. Buckets are found as ``HashingTF`` finds them for integers."""
+    def margin(self, features: Column, start: Column | None = None) -> Column:
+        """The log-odds of the positive kind. ``start`` is the margin of further features, if there are any."""
         weights = self._weights_literal()
+        # This is the bucket that HashingTF gives an integer.
         return F.aggregate(
             features,
-            F.lit(self.intercept),
+            F.lit(self.intercept) if start is None else start,
             lambda total, feature: total + F.get(weights, F.pmod(F.hash(feature), len(self.weights))),
         )
 

@@ -7,25 +7,18 @@ from pyspark.sql import functions as F
 
 from sparkrefine.functions.arrays import let
 from sparkrefine.functions.name_rules import located_initials
-from sparkrefine.functions.spans import marked_entities, people_among
-from sparkrefine.models.context import context_features, context_text
+from sparkrefine.functions.spans import person_spans
+from sparkrefine.models.context import context_features
 from sparkrefine.models.linear import LinearScorer, hashed_features
 from sparkrefine.operators.columns import column
 
 
 def _features(match: Column) -> Column:
     capitals, surname = (F.substring_index(match["mention"], " ", side) for side in (1, -1))
-    sides = F.transform(F.array(match["before"], match["after"]), lambda gap: F.lower(context_text(gap)))
-    return let(
-        sides,
-        lambda side: hashed_features(
-            **context_features(side[0], side[1]),
-            capitals=capitals,
-            n_capitals=F.length(capitals),
-            surname=surname,
-            ending=F.right(surname, F.lit(3)),
-        ),
+    spelling = hashed_features(
+        capitals=capitals, n_capitals=F.length(capitals), surname=surname, ending=F.substring(surname, -3, 3)
     )
+    return F.concat(spelling, context_features(F.lower(match["before"]), F.lower(match["after"])))
 
 
 @dataclass(frozen=True)
@@ -47,7 +40,7 @@ class MentionConfidence:
                 ),
             )
 
-        people = people_among(marked_entities(F.col("text"), F.col("spans")))
+        people = person_spans(F.col("text"), F.col("spans"))
         marked = passages.dropna(subset=["text", "spans"])
         return cls(LinearScorer.fit(marked.select(F.inline(let(people["start_char"], examples)))))
 

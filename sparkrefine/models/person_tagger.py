@@ -2,100 +2,116 @@
 
 A text is cut into runs of capitalised words and the gaps between them. A linear model decides for each such
 word whether it belongs to a person's name, by its spelling, its place in the run and the words around the
-run. Neighbouring words that do are joined. Tagging is one JVM expression, linear in the text's length.
+run. Neighbouring words that do are joined. Tagging is one JVM expression, without a shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrefine.functions.arrays import let, or_empty, start_offsets
-from sparkrefine.functions.spans import PERSON, entity, marked_entities, people_among
-from sparkrefine.functions.text import WORD_START, all_matches, matches_and_gaps
-from sparkrefine.models.context import context_features, context_text, word_shape
+from sparkrefine.functions.spans import PERSON, entity, person_spans
+from sparkrefine.functions.text import all_matches, gaps_and_matches
+from sparkrefine.models.context import context_features
 from sparkrefine.models.linear import LinearScorer, hashed_features
-from sparkrefine.models.rule_tagger import NAME_WORD
+from sparkrefine.models.rule_tagger import NAME_START, NAME_WORD
 
 _SPACED_WORD = f"{NAME_WORD} *+"
-_RUN = f"{WORD_START}(?:{_SPACED_WORD})++"
+_RUN = f"{NAME_START}(?:{_SPACED_WORD})++"
 
 
-def _piece(text: Column, features: Column) -> Column:
-    return F.struct(text.alias("text"), features.alias("features"))
+def _word(spaced_words: Column, index: Column | int) -> Column:
+    return F.rtrim(F.get(spaced_words, index))
 
 
-def _word_pieces(words: Column, run_features: Column) -> Column:
-    def describe(spaced: Column, index: Column) -> Column:
-        word, previous, following = (F.rtrim(F.get(words, index + step)) for step in (0, -1, 1))
-        own_features = hashed_features(
-            word=word,
-            ending_2=F.right(word, F.lit(2)),
-            ending_4=F.right(word, F.lit(4)),
-            shape=(word_shape(word), following.isNull()),
-            place=(F.least(index, F.lit(3)), F.least(F.array_size(words) - index, F.lit(4))),
-            previous=previous,
-            previous_ending=F.right(previous, F.lit(3)),
-            following=following,
-        )
-        return _piece(spaced, F.concat(run_features, own_features))
+def _run_features(words: Column, parts: Column, index: Column) -> Column:
+    """What all words of a run share. A neighbouring run shows in the context as '@', whatever it says."""
+    before = F.concat_ws("@ ", F.get(parts, index - 3), F.get(parts, index - 1))
+    after = F.concat_ws("@ ", F.get(parts, index + 1), F.get(parts, index + 3))
+    ends = hashed_features(
+        first_ending=F.substring(_word(words, 0), -3, 3), last_word=_word(words, F.array_size(words) - 1)
+    )
+    return F.concat(context_features(before, after), ends)
 
-    return F.transform(words, describe)
 
+def _word_features(words: Column, index: Column) -> Column:
+    word, previous, following = _word(words, index), _word(words, index - 1), _word(words, index + 1)
+    return hashed_features(
+        word=word,
+        ending_2=F.substring(word, -2, 2),
+        ending_4=F.substring(word, -4, 4),
+        case=(word.rlike(r"\p{Ll}"), following.isNull()),
+        place=(F.least(index, F.lit(3)), F.least(F.array_size(words) - index, F.lit(4))),
+        previous=previous,
+        previous_ending=F.substring(previous, -3, 3),
+        following=following,
+    )
 
-def _pieces(text: Column) -> Column:
-    """The text as consecutive pieces: capitalised words with their ``features``, and gaps with null."""
 
-    def of_cut(cut: Column, contexts: Column) -> Column:
-        def gap_and_words(words: Column, index: Column) -> Column:
-            # A neighbouring run shows in the context as '@', whatever its words are.
-            before = F.trim(F.concat_ws(" @ ", F.get(contexts, index - 1), F.get(contexts, index)))
-            after = F.trim(F.concat_ws(" @ ", F.get(contexts, index + 1), F.get(contexts, index + 2)))
-            run_features = hashed_features(
-                **context_features(before, after),
-                first_ending=F.right(F.rtrim(F.get(words, 0)), F.lit(3)),
-                last_word=F.rtrim(F.element_at(words, -1)),
-            )
-            gap = _piece(F.get(cut["gaps"], index), F.lit(None).cast("array<int>"))
-            return F.concat(F.array(gap), let(run_features, lambda shared: _word_pieces(words, shared)))
+def _pieces(
+    text: Column, of_run: Callable[[Column], Column], of_word: Callable[[Column, Column], Column]
+) -> Column:
+    """The text as consecutive pieces: gaps, whose ``value`` is null, and capitalised words.
 
-        runs = F.transform(cut["matches"], lambda run: all_matches(run, _SPACED_WORD))
-        return F.flatten(F.transform(runs, gap_and_words))
+    ``of_run`` is applied once to the features of each run. A word's value is ``of_word`` of that result and
+    the word's own features.
+    """
 
-    def with_contexts(cut: Column) -> Column:
-        return let(F.transform(cut["gaps"], context_text), lambda contexts: of_cut(cut, contexts))
+    def piece(content: Column, value: Column) -> Column:
+        return F.struct(content.alias("text"), value.alias("value"))
 
-    return or_empty(let(matches_and_gaps(text, _RUN), with_contexts))
+    def word_pieces(words: Column, shared: Column) -> Column:
+        return F.transform(words, lambda word, i: piece(word, of_word(shared, _word_features(words, i))))
+
+    def of_parts(parts: Column) -> Column:
+        def of_part(part: Column, index: Column) -> Column:
+            def of_words(words: Column) -> Column:
+                return let(of_run(_run_features(words, parts, index)), lambda shared: word_pieces(words, shared))
+
+            as_words = let(all_matches(part, _SPACED_WORD), of_words)
+            return F.when(index % 2 == 1, as_words).otherwise(F.array(piece(part, F.lit(None))))
+
+        return F.flatten(F.transform(parts, of_part))
+
+    return or_empty(let(gaps_and_matches(text, _RUN), of_parts))
 
 
 def _starts(pieces: Column) -> Column:
-    return start_offsets(F.transform(pieces, lambda piece: F.length(piece["text"])))
+    return start_offsets(F.transform(pieces["text"], F.length))
+
 
+def _labelled_words(text: Column, people: Column) -> Column:
+    """The ``features`` of each capitalised word, and as its ``label`` whether it begins in a person's span."""
 
-def _labelled_words(pieces: Column, people: Column) -> Column:
     def example(piece: Column, start: Column) -> Column:
         is_name = F.exists(people, lambda span: (span["start_char"] <= start) & (start < span["end_char"]))
-        features = piece["features"]
+        features = piece["value"]
         return F.when(features.isNotNull(), F.struct(features.alias("features"), is_name.alias("label")))
 
-    return F.array_compact(F.zip_with(pieces, _starts(pieces), example))
+    with_features = _pieces(text, lambda shared: shared, F.concat)
+    return F.array_compact(let(with_features, lambda pieces: F.zip_with(pieces, _starts(pieces), example)))
 
 
-def _join_names(words: Column) -> Column:
-    """The entities that stretches of consecutive ``is_name`` pieces form."""
+def _join_names(pieces: Column) -> Column:
+    """The entities that stretches of consecutive pieces with the value true form."""
 
     def edges(step: int) -> Column:
-        def index_at_edge(word: Column, index: Column) -> Column:
-            return F.when(word["is_name"] & ~F.get(words, index + step)["is_name"].eqNullSafe(True), index)
+        def index_at_edge(piece: Column, index: Column) -> Column:
+            return F.when(piece["value"] & ~F.get(pieces, index + step)["value"].eqNullSafe(True), index)
+
+        return F.array_compact(F.transform(pieces, index_at_edge))
 
-        return F.array_compact(F.transform(words, index_at_edge))
+    def with_starts(starts: Column) -> Column:
+        def join(first: Column, last: Column) -> Column:
+            words = F.transform(F.sequence(first, last), lambda index: pieces[index]["text"])
+            end = starts[last] + F.length(F.rtrim(pieces[last]["text"]))
+            return entity(starts[first], end, F.lit(PERSON), F.rtrim(F.concat_ws("", words)))
 
-    def join(first: Column, last: Column) -> Column:
-        mention = F.rtrim(F.concat_ws("", F.transform(F.sequence(first, last), lambda i: words[i]["text"])))
-        start = words[first]["start"]
-        return entity(start, start + F.length(mention), F.lit(PERSON), mention)
+        return F.zip_with(edges(-1), edges(1), join)
 
-    return F.zip_with(edges(-1), edges(1), join)
+    return let(_starts(pieces), with_starts)
 
 
 @dataclass(frozen=True)
@@ -108,19 +124,14 @@ class PersonTagger:
     def fit(cls, passages: DataFrame) -> "PersonTagger":
         """Learn from rows of ``text`` and ``spans``. Unmarked rows (null) and invalid spans are ignored."""
         text = F.col("text")
-        marked = passages.dropna(subset=["text", "spans"]).select(
-            _pieces(text).alias("pieces"), people_among(marked_entities(text, F.col("spans"))).alias("people")
-        )
-        examples = let(F.col("people"), lambda people: _labelled_words(F.col("pieces"), people))
-        return cls(LinearScorer.fit(marked.select(F.inline(examples))))
+        examples = let(person_spans(text, F.col("spans")), lambda people: _labelled_words(text, people))
+        return cls(LinearScorer.fit(passages.dropna(subset=["text", "spans"]).select(F.inline(examples))))
 
     def __call__(self, text: Column) -> Column:
-        def judge(piece: Column, start: Column) -> Column:
-            is_name = self.scorer.margin(piece["features"]) > 0
-            return F.struct(piece["text"].alias("text"), start.alias("start"), is_name.alias("is_name"))
+        def is_name(run_margin: Column, features: Column) -> Column:
+            return self.scorer.margin(features, start=run_margin) > 0
 
-        judged = let(_pieces(text), lambda pieces: F.zip_with(pieces, _starts(pieces), judge))
-        return let(judged, _join_names)
+        return let(_pieces(text, self.scorer.margin, is_name), _join_names)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the tagger for other jobs. An existing path is an error."""

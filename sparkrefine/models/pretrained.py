@@ -35,23 +35,24 @@ def pretrained_tagger(load_model: Callable[[], EntityModel]) -> Tagger:
     return tag_entities.asNondeterministic()
 
 
-def spacy_tagger(model: str = "en_core_web_sm") -> Tagger:
-    """A tagger for a spaCy pipeline, given by package name or by a path that every executor can read."""
+def load_spacy_model(name: str) -> EntityModel:
+    """A spaCy pipeline with everything switched off that finding entities does not need."""
+    try:
+        import spacy
+    except ImportError as error:
+        raise ImportError(f"install spaCy and {name} on the executors to use this tagger") from error
+    pipeline = spacy.load(name)
+    needed = {"tok2vec", "transformer", "entity_ruler", "ner"}
+    pipeline.select_pipes(enable=[part for part in pipeline.pipe_names if part in needed])
 
-    def load() -> EntityModel:
-        try:
-            import spacy
-        except ImportError as error:
-            raise ImportError(f"install spaCy and {model} on the executors to use this tagger") from error
-        pipeline = spacy.load(model)
-        needed = {"tok2vec", "transformer", "entity_ruler", "ner"}
-        pipeline.select_pipes(enable=[name for name in pipeline.pipe_names if name in needed])
+    def find_spans(texts: list[str]) -> Iterator[list[tuple[int, int, str]]]:
+        pipeline.max_length = max(map(len, texts), default=0) + 1
+        for document in pipeline.pipe(texts):
+            yield [(found.start_char, found.end_char, found.label_) for found in document.ents]
 
-        def find_spans(texts: list[str]) -> Iterator[list[tuple[int, int, str]]]:
-            pipeline.max_length = max(map(len, texts), default=0) + 1
-            for document in pipeline.pipe(texts):
-                yield [(found.start_char, found.end_char, found.label_) for found in document.ents]
+    return find_spans
 
-        return find_spans
 
-    return pretrained_tagger(load)
+def spacy_tagger(name: str = "en_core_web_sm") -> Tagger:
+    """A tagger for a spaCy pipeline, given by package name or by a path that every executor can read."""
+    return pretrained_tagger(lambda: load_spacy_model(name))

@@ -21,6 +21,9 @@ _INITIAL = r"\p{Lu}\."
 _COMPOUND = rf"{_CAPITAL}{_LETTER}*+(?:(?:['’](?!s{WORD_END})|\p{{Pd}}){_LETTER}++)*+"
 _NICKNAME = r"(?: ?\([A-Za-z. ]{1,14}\))?+"
 
+# Where a name may begin. The first two tests only rule out most positions cheaply.
+NAME_START = rf"(?<![a-z])(?![\x00-@]|[a-z]{{6}}){WORD_START}"
+
 # One word of a name, with the particles before it and a nickname after it: 'van der Vorn', 'Zelia (ZO)'.
 NAME_WORD = f"{_PARTICLES}(?:{_INITIAL}|{_COMPOUND}){_NICKNAME}"
 
@@ -31,9 +34,9 @@ _LEADING_WORDS = "a after an and at both by dr for from in mr mrs ms of on our p
 def tag_capitalised_runs(text: Column) -> Column:
     """The runs of capitalised words that hold no role word, title, article or company form."""
     common = "|".join([*ROLE_WORDS, *_LEADING_WORDS])
-    word = rf"(?!(?!{_INITIAL})(?:(?i:{common})|{'|'.join(STOP_WORDS)}){WORD_END}){NAME_WORD}"
+    word = rf"(?={_PARTICLES}{_CAPITAL})(?!(?!{_INITIAL})(?:(?i:{common})|{'|'.join(STOP_WORDS)}){WORD_END}){NAME_WORD}"
     return F.transform(
-        located_matches(text, f"{WORD_START}{word}(?: {word})++"),
+        located_matches(text, f"{NAME_START}{word}(?: {word})++"),
         lambda run: entity(
             run["start_char"], run["start_char"] + F.length(run["match"]), F.lit(PERSON), run["match"]
         ),

@@ -27,6 +27,13 @@ def require_schema(df: DataFrame, expected: StructType) -> DataFrame:
     return df
 
 
+def require_same_columns(one: StructType, other: StructType) -> None:
+    """Raise ``ValueError`` unless both schemas have the same names and types, in whatever order."""
+    differences = column_types(one).items() ^ column_types(other).items()
+    if differences:
+        raise ValueError(f"tables differ in their columns: {sorted(differences)}")
+
+
 def refuse_rows(df: DataFrame, condition: Column, message: Column | str) -> DataFrame:
     """Make any job that reads a row meeting the condition fail. The check needs no pass of its own."""
     return df.where(F.when(condition, F.raise_error(message).isNull()).otherwise(True))

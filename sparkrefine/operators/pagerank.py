@@ -17,20 +17,31 @@ from sparkrefine.sources.workspace import materialize
 STEPS_PER_PASS = 6
 MAX_PASSES = 50
 
+# A shared group has strength 0, which tells it from a private one of the same number.
+_POOL = ["group", "strength"]
 
-def _seats(rosters: DataFrame) -> DataFrame:
-    """One row per member and shared group, plus one for a private group of which the member is the ``owner``.
+
+def _memberships(rosters: DataFrame) -> DataFrame:
+    n_others = (F.array_size("members") - 1).alias("n_others")
+    return rosters.where(n_others > 0).select("group", n_others, F.explode("members").alias("member"))
+
+
+def _numbered_members(rosters: DataFrame) -> DataFrame:
+    """Each member's ``strength``, ``n_groups`` and a ``node`` number, which is cheaper to join on than a name."""
+    counts = F.sum("n_others").alias("strength"), F.count("*").alias("n_groups")
+    members = _memberships(rosters).groupBy("member").agg(*counts)
+    return materialize(members.withColumn("node", F.monotonically_increasing_id()), "members")
+
+
+def _seats(rosters: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per node and shared group, plus one for a private group that has the node's ``strength``.
 
     The private group has a negative ``weight``, which takes the member's own payments back out. It also
-    carries the member's ``strength`` and values through a step, so that a step reads the ranks only once.
+    carries the member's values through a step, so that a step reads the ranks only once.
     """
-    shared = rosters.where(F.array_size("members") > 1).select(
-        "group", (F.array_size("members") - 1).alias("n_others"), F.explode("members").alias("member")
-    )
-    private = shared.groupBy("member").agg(F.sum("n_others").alias("strength"), (-F.count("*")).alias("weight"))
-    return shared.select("member", "group", F.lit(1).alias("weight")).unionByName(
-        private.withColumn("owner", F.col("member")), allowMissingColumns=True
-    )
+    shared = lookup(_memberships(rosters), members, ["member"], "inner").select("node", "group", F.lit(0), F.lit(1))
+    private = members.select("node", F.col("node").alias("group"), "strength", (-F.col("n_groups")).alias("weight"))
+    return materialize(private.union(shared), "seats")
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
@@ -46,29 +57,28 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
 
 
 def _step(ranks: DataFrame, seats: DataFrame, base: float, damping: float, extrapolation: float) -> DataFrame:
-    payments = ranks.select("member", (F.col("rank") / F.col("strength")).alias("payment"), "previous")
+    payments = ranks.selectExpr("node", "rank / strength AS payment", "previous")
     pools = (
-        lookup(seats, payments, ["member"], "inner")
-        .groupBy("group", "owner")
+        lookup(seats, payments, ["node"], "inner")
+        .groupBy(*_POOL)
         .agg(F.sum("payment").alias("pool"), F.max("previous").alias("previous"))
     )
-    is_private = F.col("owner").isNotNull()
     received = (
-        lookup(seats, pools, ["group", "owner"], "inner")
-        .groupBy("member")
+        lookup(seats, pools, _POOL, "inner")
+        .groupBy("node")
         .agg(
-            F.max("strength").alias("strength"),
-            (base + damping * F.sum(F.col("weight") * F.col("pool"))).alias("target"),
-            F.max(F.col("pool") * F.col("strength")).alias("current"),
-            F.max(F.when(is_private, F.col("previous"))).alias("previous"),
+            F.expr("max(strength) AS strength"),
+            F.expr(f"{base}D + {damping}D * sum(weight * pool) AS target"),
+            F.expr("sum(strength * pool) AS current"),
+            F.expr("sum(sign(strength) * previous) AS previous"),
         )
     )
-    return received.select(
-        "member",
+    return received.selectExpr(
+        "node",
         "strength",
-        (extrapolation * F.col("target") + (1 - extrapolation) * F.col("previous")).alias("rank"),
-        F.col("current").alias("previous"),
-        F.abs(F.col("target") - F.col("current")).alias("residual"),
+        f"previous + {extrapolation}D * (target - previous) AS rank",
+        "current AS previous",
+        "abs(target - current) AS residual",
     )
 
 
@@ -86,16 +96,16 @@ def _relative_error_bound(ranks: DataFrame, base: float, damping: float) -> floa
 def shared_group_pagerank(rosters: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
     """The ``strength`` and ``rank`` of each ``member`` who shares a group with anyone.
 
-    ``rosters`` has one row per unique ``group`` with its distinct ``members``. A tie weighs as much as the
+    ``rosters`` has one row per unique integer ``group`` with its distinct ``members``. A tie weighs as much as the
     number of groups its two members share, and strength is the sum of a member's ties. The ranks add up to
     1, and iteration stops once each is known to be within ``tolerance`` of its exact value, relatively.
     """
-    seats = materialize(_seats(rosters), "seats")
-    members = seats.where(F.col("owner").isNotNull()).select("member", "strength")
+    members = _numbered_members(rosters)
     n_members, total_strength = members.agg(F.count("*"), F.sum("strength")).first()
     if n_members == 0:
-        return members.withColumn("rank", F.lit(0.0))
+        return members.select("member", "strength", F.lit(0.0).alias("rank"))
 
+    seats = _seats(rosters, members)
     base = (1 - damping) / n_members
     first_guess = base + damping * F.col("strength") / total_strength
     ranks = members.withColumns({"rank": first_guess, "previous": first_guess})
@@ -105,5 +115,6 @@ def shared_group_pagerank(rosters: DataFrame, damping: float = 0.85, tolerance:
             ranks = _step(ranks, seats, base, damping, extrapolation)
         ranks = materialize(ranks, "ranks")
         if _relative_error_bound(ranks, base, damping) <= tolerance:
-            return ranks.select("member", "strength", F.col("previous").alias("rank"))
+            settled = ranks.select("node", F.col("previous").alias("rank"))
+            return members.join(settled, "node").select("member", "strength", "rank")
     raise RuntimeError(f"ranks are not within {tolerance} after {MAX_PASSES * STEPS_PER_PASS} steps")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkrefine.operators.checks import column_types
+from sparkrefine.operators.checks import column_types, require_same_columns
 from sparkrefine.operators.columns import column
 
 
@@ -57,9 +57,7 @@ def union_evolving(tables: Sequence[DataFrame]) -> DataFrame:
 def union_strict(tables: Sequence[DataFrame]) -> DataFrame:
     """Stack tables that have the same column names and types; anything else raises ``ValueError``."""
     for table in tables[1:]:
-        differences = column_types(tables[0].schema).items() ^ column_types(table.schema).items()
-        if differences:
-            raise ValueError(f"tables differ in their columns: {sorted(differences)}")
+        require_same_columns(tables[0].schema, table.schema)
     return _union_all(tables)
 
 

@@ -12,44 +12,51 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkrefine.sources.workspace import task_count
+
 MAX_DISTANCE = 2
-SEGMENTS = 7
+SEGMENTS = 6
 
 
-def _signatures(df: DataFrame, name: str, growths: tuple[int, ...]) -> DataFrame:
-    """The distinct signatures of each string, supposing that each edited piece grew by one of ``growths``."""
-    cases = ", ".join(
-        f"array({first}, {second}, {first_growth}, {second_growth})"
+def _cases(growths: tuple[int, ...]) -> Column:
+    """Each way to edit two pieces: which they are, the shift of the text between them, and the total growth."""
+    cases = {
+        (first, second, shift if second > first + 1 else 0, shift + more)
         for first, second in combinations(range(SEGMENTS), 2)
-        for first_growth, second_growth in product(growths, repeat=2)
-    )
-    text = F.col(name)
-
-    def signature(case: Column) -> Column:
-        first, second, shift, second_growth = (F.get(case, index) for index in range(4))
-        length = F.col("_length") - shift - second_growth
+        for shift, more in product(growths, repeat=2)
+    }
+    return F.expr(f"array({', '.join(f'struct{case}' for case in sorted(cases))})")
 
-        def start_of(piece: Column) -> Column:
-            return (length * piece / SEGMENTS).cast("int")
 
-        head = F.left(text, start_of(first))
-        middle = F.substring(text, start_of(first + 1) + shift + 1, start_of(second) - start_of(first + 1))
-        tail = F.right(text, length - start_of(second + 1))
-        return F.xxhash64(length, first, second, head, middle, tail)
-
-    signatures = F.array_distinct(F.transform(F.expr(f"array({cases})"), signature))
-    return df.withColumn("_length", F.length(text)).select(name, F.explode(signatures).alias("_signature"))
+def _signatures(df: DataFrame, name: str, growths: tuple[int, ...]) -> DataFrame:
+    """The signatures of each distinct string, supposing that each edited piece grew by one of ``growths``."""
+    text, first, second = F.col(name), F.col("_first"), F.col("_second")
+    length = F.col("_length") - F.col("_growth")
+
+    def start_of(piece: Column) -> Column:
+        return (length * piece / SEGMENTS).cast("int")
+
+    head = F.substring(text, 1, start_of(first))
+    middle = F.substring(text, start_of(first + 1) + F.col("_shift") + 1, start_of(second) - start_of(first + 1))
+    tail = F.right(text, length - start_of(second + 1))
+    # Few bytes turn into many rows here, so the number of tasks is fixed rather than fitted to the input.
+    strings = df.dropna().distinct().repartition(task_count(df.sparkSession))
+    return (
+        strings.withColumn("_length", F.length(text))
+        .select("*", F.inline(_cases(growths)).alias("_first", "_second", "_shift", "_growth"))
+        .select(name, F.xxhash64(length, first, second, head, middle, tail).alias("_signature"))
+    )
 
 
 def near_matches(probes: DataFrame, known: DataFrame) -> DataFrame:
     """Every pair of a probe and a known string at Levenshtein distance 1 or 2, with its ``edit_distance``.
 
-    Each table has one string column, named differently. Probes cost about five times more than known
-    strings, so pass the smaller table first.
+    Each table has one string column, named differently. A probe has about eight times as many signatures as
+    a known string, so pass the smaller table first.
     """
     (probe,), (target,) = probes.columns, known.columns
-    candidates = _signatures(probes.dropna().distinct(), probe, (-1, 0, 1)).join(
-        _signatures(known.dropna().distinct(), target, (0,)).hint("merge"), "_signature"
-    )
+    # Spark's size estimate ignores how rows multiply, so it must not choose a broadcast by it.
+    index = _signatures(known, target, (0,)).hint("merge")
+    candidates = _signatures(probes, probe, (-1, 0, 1)).join(index, "_signature")
     distance = F.levenshtein(probe, target, MAX_DISTANCE).alias("edit_distance")
     return candidates.select(probe, target, distance).where(F.col("edit_distance") > 0).distinct()

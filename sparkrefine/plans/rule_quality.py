@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrefine.functions.name_rules import located_initials, located_nicknames
-from sparkrefine.functions.spans import marked_entities, people_among
+from sparkrefine.functions.spans import person_spans
 
 RULES = {"nickname": located_nicknames, "initials": located_initials}
 
@@ -17,7 +17,7 @@ def rule_quality(passages: DataFrame) -> DataFrame:
     """Each rule's precision and recall, a match being correct if a marked person begins where it does."""
     text = F.col("text")
     starts = passages.dropna(subset=["text", "spans"]).select(
-        F.array_distinct(people_among(marked_entities(text, F.col("spans")))["start_char"]).alias("marked"),
+        F.array_distinct(person_spans(text, F.col("spans"))["start_char"]).alias("marked"),
         *(find(text)["start_char"].alias(name) for name, find in RULES.items()),
     )
     counts = (

@@ -15,12 +15,11 @@ from sparkrefine.operators.ordering import rank_globally
 from sparkrefine.operators.relational import union_evolving
 from sparkrefine.plans.runs import Run
 from sparkrefine.sources.parquet import scan_dated_files
-from sparkrefine.sources.schemas import SALES_FILE
+from sparkrefine.sources.schemas import SALES_EXPORT, SALES_FILE, SELLER_RANKING
 from sparkrefine.sources.sinks import read_csv, read_parquet, write_csv, write_partitioned
 
 EXPORT_PARTITIONS = ("year", "month", "id")
 MONEY_TOTAL = "decimal(38,2)"
-RANKING_SCHEMA = f"id bigint, revenue {MONEY_TOTAL}, row_num bigint"
 
 
 def row_count() -> Column:
@@ -95,8 +94,7 @@ def sales_export(facts: DataFrame, path: str) -> None:
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The published export, with year and month as zero-padded text."""
-    no_rows = stamp_batch_date(spark.createDataFrame([], SALES_FILE), F.lit(None).cast("string"))
-    return read_parquet(spark, path, export_rows(add_revenue(no_rows)).schema)
+    return read_parquet(spark, path, SALES_EXPORT)
 
 
 def run_sales_job(spark: SparkSession, days: Mapping[str, str | None], destination: str) -> DataFrame:
@@ -113,7 +111,7 @@ def run_sales_job(spark: SparkSession, days: Mapping[str, str | None], destinati
 
     revenue = F.coalesce(total_revenue(), F.lit(0)).alias("revenue")
     written = {
-        "ranking": (read_csv(spark, ranking, RANKING_SCHEMA), [revenue]),
+        "ranking": (read_csv(spark, ranking, SELLER_RANKING), [revenue]),
         "titles": (titles, [total_units("units")]),
         "export": (read_export(spark, export), [revenue, total_units()]),
     }

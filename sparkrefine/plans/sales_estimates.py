@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrefine.operators.columns import filter_non_empty
+from sparkrefine.operators.relational import lookup
 from sparkrefine.plans.sales import row_count
+from sparkrefine.sources.workspace import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -15,6 +17,7 @@ _EXACT_AS_DOUBLE = 1e13
 
 # The frequent-items sketch miscounts by at most this many times the rows, divided by the items it tracks.
 _FREQUENT_ITEMS_ERROR = 3.5
+_MERGE_BRANCHES = 1000
 
 
 def titles_per_seller(facts: DataFrame, precision: int = 13) -> DataFrame:
@@ -23,27 +26,62 @@ def titles_per_seller(facts: DataFrame, precision: int = 13) -> DataFrame:
     return facts.groupBy("id").agg(F.hll_sketch_estimate(sketch).alias("n_titles"))
 
 
+def _exact_amounts(facts: DataFrame, estimates: DataFrame) -> DataFrame:
+    """For each day, a map from its given estimates back to a revenue that each of them stands for."""
+    amounts = facts.select("batch_date", F.col("revenue").cast("double").alias("estimate"), "revenue")
+    return (
+        lookup(amounts, estimates, ["batch_date", "estimate"], "semi")
+        .groupBy("batch_date", "estimate")
+        .agg(F.min("revenue").alias("revenue"))
+        .groupBy("batch_date")
+        .agg(F.map_from_entries(F.collect_list(F.struct("estimate", "revenue"))).alias("exact"))
+    )
+
+
 def revenue_quantiles(facts: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Each batch day's row count and estimated quantiles of revenue per row; each is a value that occurs."""
+    """Each batch day's row count and estimated quantiles of revenue per row; each is a value that occurs.
+
+    The sketch holds doubles. Only if a quantile has more digits than those keep are the facts read again.
+    """
     revenue = F.col("revenue")
     sketch = F.percentile_approx(revenue.cast("double"), list(QUANTILES.values()), math.ceil(1 / rank_error))
-    days = facts.groupBy("batch_date").agg(row_count(), sketch.alias("estimates"))
-    exact_type = facts.schema["revenue"].dataType
-    values = (F.get("estimates", index).cast(exact_type).alias(name) for index, name in enumerate(QUANTILES))
-    return days.select("batch_date", "n_rows", *values)
+    days = materialize(facts.groupBy("batch_date").agg(row_count(), sketch.alias("estimates")), "quantiles")
+    estimates = {name: F.get("estimates", index) for index, name in enumerate(QUANTILES)}
+    values = {name: estimate.cast(facts.schema["revenue"].dataType) for name, estimate in estimates.items()}
+
+    inexact = days.select("batch_date", F.explode("estimates").alias("estimate"))
+    inexact = inexact.where(F.abs("estimate") >= _EXACT_AS_DOUBLE)
+    if not inexact.isEmpty():
+        days = lookup(days, _exact_amounts(facts, inexact), ["batch_date"])
+        values = {name: F.coalesce(F.col("exact")[estimates[name]], value) for name, value in values.items()}
+    return days.withColumns(values).select("batch_date", "n_rows", *QUANTILES)
 
 
 def frequent_titles(rows: DataFrame, min_share: float = 0.005, max_error: float = 0.0004) -> DataFrame:
     """The titles on at least ``min_share`` of the titled rows, with counts off by at most ``max_error`` of them.
 
-    No such title is missed; one that falls short by less than twice the error may be listed too.
+    No such title is missed; one that falls short by less than twice the error may be listed too. The sketches
+    of the input partitions are merged in two levels, so that no task has to merge them all.
     """
     threshold = min_share - max_error
-    tracked, listed = math.ceil(_FREQUENT_ITEMS_ERROR / max_error), math.ceil(1 / (threshold - max_error))
-    top = F.call_function("approx_top_k", F.col("title"), F.lit(listed), F.lit(max(tracked, listed)))
-    summary = filter_non_empty(rows, "title").agg(F.count("*").alias("n_titled"), top.alias("top"))
+    listed = math.ceil(1 / (threshold - max_error))
+    tracked = F.lit(max(listed, math.ceil(_FREQUENT_ITEMS_ERROR / max_error)))
+    # Spark cannot combine zero sketches, so one null title, which counts for nothing, is always there.
+    no_title = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(None).cast("string"))
+    titles = filter_non_empty(rows, "title").select("title").union(no_title)
+    branches = (
+        titles.withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy("branch")
+        .agg(
+            F.count("title").alias("n_titled"),
+            F.call_function("approx_top_k_accumulate", F.col("title"), tracked).alias("sketch"),
+        )
+    )
+    sketch = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", sketch, F.lit(listed + 1))
     return (
-        summary.select("n_titled", F.inline("top"))
-        .where(F.col("count") >= threshold * F.col("n_titled"))
-        .select(F.col("item").alias("title"), F.col("count").alias("n_rows"))
+        branches.agg(F.sum("n_titled").alias("n_titled"), top.alias("top"))
+        .select("n_titled", F.inline("top").alias("title", "n_rows"))
+        .where(F.col("title").isNotNull() & (F.col("n_rows") >= threshold * F.col("n_titled")))
+        .drop("n_titled")
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sparkrefine.functions.decoding import web_text
 from sparkrefine.functions.scoring import confidence
-from sparkrefine.functions.spans import marked_entities
+from sparkrefine.functions.spans import marked_people
 from sparkrefine.functions.text import trimmed
 from sparkrefine.operators import people, text
 from sparkrefine.operators.arrays import explode_numbered
@@ -22,7 +22,7 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _hand_marked(passage: Column) -> Column:
     """A tagger that answers with the spans marked by hand."""
-    return marked_entities(passage, F.col("spans"))
+    return marked_people(passage, F.col("spans"))
 
 
 def decode_web_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrefine.operators.checks import require_same_columns
 from sparkrefine.operators.relational import lookup, newest_by_key
 from sparkrefine.sources import commits
 
@@ -56,17 +57,18 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
         """In one commit, insert or replace ``rows`` and remove the rows of ``removed_keys``."""
-        n_folders = len(self._live_folders())
-        if n_folders == 0:
+        folders = self._live_folders()
+        if not folders:
             self.replace_all(rows)
             return
+        require_same_columns(self.spark.read.parquet(folders[-1]).schema, rows.schema)
         changes = rows.withColumn("_removed", F.lit(False))
         if removed_keys is not None:
             removals = removed_keys.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         with commits.commit(self.spark, self.path, "delta") as folder:
             changes.write.parquet(folder)
-        if n_folders >= self.max_deltas:
+        if len(folders) >= self.max_deltas:
             self.replace_all(self.read())
 
     def winners(self, rows: DataFrame, by: str, beats: Callable[[Column, Column], Column]) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from sparkrefine.operators.dates import stamp_batch_date
 from sparkrefine.sources import filesystem
+from sparkrefine.sources.workspace import few_listing_tasks
 
 
 def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
@@ -17,7 +18,8 @@ def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType |
     Without a schema, every footer is read to find all columns.
     """
     reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
-    return reader.parquet(*paths)
+    with few_listing_tasks(spark):
+        return reader.parquet(*paths)
 
 
 def scan_dated_files(spark: SparkSession, days: Mapping[str, str | None], schema: StructType) -> DataFrame:

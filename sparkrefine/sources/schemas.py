@@ -38,6 +38,16 @@ SALES_FILE = _schema(
     rating=DoubleType(),
 )
 
+SALES_EXPORT = _schema(
+    **_columns_of(SALES_FILE),
+    batch_date=TimestampNTZType(),
+    revenue=DecimalType(23, 2),
+    year=_TEXT,
+    month=_TEXT,
+)
+
+SELLER_RANKING = _schema(id=LongType(), revenue=DecimalType(38, 2), row_num=LongType())
+
 # What a scraper delivers for one article, on either site.
 ARTICLE = _schema(
     url=_TEXT,

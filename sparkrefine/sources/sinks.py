@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sparkrefine.operators.columns import column, select_columns
+from sparkrefine.sources.workspace import few_listing_tasks
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A written dataset in the schema's column order. The schema keeps a partition value '07' as text."""
-    return select_columns(spark.read.schema(schema).parquet(path), schema.names)
+    with few_listing_tasks(spark):
+        return select_columns(spark.read.schema(schema).parquet(path), schema.names)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = False) -> DataFrame:
     """A folder that :func:`write_csv` wrote."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     may_span_lines = any(field.dataType.typeName() == "string" for field in schema)
     # With the default null value, the quoted empty string that the writer emits for '' would be read as null.
     return spark.read.csv(path, schema, header=header, multiLine=may_span_lines, nullValue="\0")

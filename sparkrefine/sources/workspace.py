@@ -1,11 +1,14 @@
-"""Intermediate tables in the folder that all executors share."""
+"""What the jobs use of the cluster: the folder that all executors share, and its parallelism."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,3 +45,19 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage should have: the shuffle partitions, or the cores if those are more."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, list folders with a few tasks per core, unless the session has its own setting.
+
+    By default Spark starts a task for each folder, and scheduling those takes longer than listing them.
+    """
+    if spark.conf.get(_LISTING_TASKS_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS_SETTING, 2 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS_SETTING)

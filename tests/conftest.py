@@ -21,9 +21,36 @@ def odd_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.ODD_ROWS)
 
 
-@pytest.fixture(scope="session", params=["odd", "empty", "sf0.001"])
-def data_dir(request, data_root, odd_dir, tmp_path_factory):
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return odd_tables.write(tmp_path_factory.mktemp("empty"), odd_tables.NO_ROWS)
+
+
+@pytest.fixture(params=["odd", "empty", "generated"])
+def data_dir(request, data_root, odd_dir, empty_dir):
     """Hand-made odd tables, tables without rows, and generated ones."""
-    if request.param == "empty":
-        return odd_tables.write(tmp_path_factory.mktemp("empty"), odd_tables.NO_ROWS)
-    return odd_dir if request.param == "odd" else f"{data_root}/{request.param}"
+    return {"odd": odd_dir, "empty": empty_dir, "generated": f"{data_root}/sf0.001"}[request.param]
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings until the test ends."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure):
+    """Small tables are neither broadcast nor merged into one partition, as large ones would not be."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False})
