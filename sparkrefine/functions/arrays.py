@@ -15,6 +15,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def computed_once(name: str) -> Column:
+    """An array column, to be passed to ``explode`` or ``inline`` if it was costly to compute.
+
+    For a bare column, Spark adds a filter on its size and repeats the whole computation in that filter.
+    """
+    return F.flatten(F.array(name))
+
+
 def or_empty(values: Column) -> Column:
     """The array, or an empty one in place of null."""
     return F.coalesce(values, F.array())

@@ -2,6 +2,9 @@
 
 Spark has no built-in for these, so they run in Arrow UDFs. A JVM-side test blanks every value that the
 UDF could not change, and only the rest is sent to Python.
+
+The UDFs are declared nondeterministic although they are not. Otherwise the optimiser copies a call into
+later filters, and the regular expressions between two calls into every use of their result.
 """
 
 import html
@@ -44,7 +47,7 @@ def _decode_where(needed: Column, text: Column, decode: Callable) -> Column:
     def decode_texts(batch: pa.Array) -> pa.Array:
         return pa.array([decode(value) for value in batch.to_pylist()], pa.string())
 
-    return F.coalesce(decode_texts(F.when(needed, text)), text)
+    return F.coalesce(decode_texts.asNondeterministic()(F.when(needed, text)), text)
 
 
 def _decode_elements_where(needed: Column, texts: Column, decode: Callable) -> Column:
@@ -53,7 +56,7 @@ def _decode_elements_where(needed: Column, texts: Column, decode: Callable) -> C
         decoded = [values and [decode(value) for value in values] for values in batch.to_pylist()]
         return pa.array(decoded, pa.list_(pa.string()))
 
-    return F.coalesce(decode_lists(F.when(needed, texts)), texts)
+    return F.coalesce(decode_lists.asNondeterministic()(F.when(needed, texts)), texts)
 
 
 def _has_entity_or_accent(text: Column) -> Column:

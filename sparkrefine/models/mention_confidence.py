@@ -23,7 +23,7 @@ def _features(match: Column) -> Column:
 
 @dataclass(frozen=True)
 class MentionConfidence:
-    """Judges the matches of the initials rule by their spelling and the words around them."""
+    """Scores the matches of the initials rule by their spelling and the words around them."""
 
     scorer: LinearScorer
 

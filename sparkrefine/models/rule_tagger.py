@@ -35,8 +35,9 @@ def tag_capitalised_runs(text: Column) -> Column:
     """The runs of capitalised words that hold no role word, title, article or company form."""
     common = "|".join([*ROLE_WORDS, *_LEADING_WORDS])
     word = rf"(?={_PARTICLES}{_CAPITAL})(?!(?!{_INITIAL})(?:(?i:{common})|{'|'.join(STOP_WORDS)}){WORD_END}){NAME_WORD}"
+    runs = located_matches(text, f"{NAME_START}{word}(?: {word})*+")
     return F.transform(
-        located_matches(text, f"{NAME_START}{word}(?: {word})++"),
+        F.filter(runs, lambda run: run["match"].contains(" ")),
         lambda run: entity(
             run["start_char"], run["start_char"] + F.length(run["match"]), F.lit(PERSON), run["match"]
         ),

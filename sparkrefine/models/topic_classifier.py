@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from sparkrefine.functions.text import all_matches
 from sparkrefine.operators.columns import column
-from sparkrefine.sources.workspace import materialize
 
 # The model has one weight per label and word bucket. More labels get fewer buckets, which bounds its size.
 MAX_WEIGHTS = 1 << 23
@@ -39,7 +38,7 @@ class TopicClassifier:
     @classmethod
     def fit(cls, df: DataFrame, text: str, labels: str, smoothing: float = 0.2) -> "TopicClassifier":
         """Learn from a text column and a list column of distinct labels, which share the row's weight."""
-        examples = materialize(_with_words(df, text).select("_words", column(labels).alias("labels")), "topics")
+        examples = _with_words(df, text).select("_words", column(labels).alias("labels"))
         max_labels = MAX_WEIGHTS // MIN_BUCKETS
         found = examples.select(F.explode("labels")).distinct().take(max_labels + 1)
         if len(found) > max_labels:

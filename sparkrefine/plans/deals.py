@@ -38,7 +38,7 @@ def check_deal_types(briefs: DataFrame) -> DataFrame:
     return check_expected_value(briefs, "type", EXPECTED_TYPE)
 
 
-def judge_briefs(briefs: DataFrame) -> DataFrame:
+def classify_briefs(briefs: DataFrame) -> DataFrame:
     """Each fetch once, unchanged, with its ``status``: the first flaw, 'superseded' or 'loaded'."""
     published = F.col("datepublished")
     flaw = (
@@ -58,12 +58,12 @@ def load_briefs(briefs: DataFrame, destination: str) -> DataFrame:
 
     Returns every fetch with its status.
     """
-    judged = materialize(judge_briefs(briefs), "briefs")
-    flawed = judged.where(~F.col("status").isin("loaded", "superseded"))
+    classified = materialize(classify_briefs(briefs), "briefs")
+    flawed = classified.where(~F.col("status").isin("loaded", "superseded"))
     write_parquet(flawed.withColumnRenamed("status", "reason"), f"{destination}/quarantine")
 
     readable = (
-        judged.transform(parse_date_as, "datepublished", "published_on", strict=False)
+        classified.transform(parse_date_as, "datepublished", "published_on", strict=False)
         .transform(decode_web_text, "headline", "text")
         .transform(decode_string_array, *LIST_COLUMNS)
     )

@@ -13,21 +13,28 @@ from pyspark.sql import functions as F
 from sparkrefine.functions.decoding import name_key
 from sparkrefine.functions.spans import Tagger
 from sparkrefine.functions.text import single_spaced
+from sparkrefine.operators.columns import filter_non_empty
 from sparkrefine.operators.components import connected_components, ties_by_shared_value
 from sparkrefine.operators.people import find_people
 from sparkrefine.operators.relational import lookup
-from sparkrefine.operators.text import prepare_text, with_non_empty_key
 from sparkrefine.plans.lawyer_network import teams
 from sparkrefine.plans.lawyers import labels_of, linked_ids
 from sparkrefine.plans.name_matching import initial_and_surname
+from sparkrefine.plans.news import with_clean_text
 from sparkrefine.sources.workspace import materialize
 
 # What each kind of clue is worth. A kind counts once per candidate, so each outweighs all weaker ones.
 CLUE_WEIGHTS = {"link": 8, "colleagues": 4, "office": 2, "practice": 1}
 
+# An article that links more people than this is a list, such as of promotions, and shows no one's colleagues.
+MAX_COLLEAGUES = 64
+
+# All mentions of one form in one article are decided together.
+_CASE = ["scrape_id", "form"]
+
 
 def _given_and_surname(key: Column) -> Column:
-    return F.regexp_replace(F.regexp_extract(key, ".* .*", 0), " .* ", " ")
+    return F.regexp_replace(F.regexp_extract(key, "^.* .*", 0), " .* ", " ")
 
 
 def _clues(**values_by_kind: Column) -> Column:
@@ -41,7 +48,7 @@ def _clues(**values_by_kind: Column) -> Column:
 
 def _digest_articles(articles: DataFrame, tagger: Tagger | None) -> DataFrame:
     """All that the later steps need of an article, stored so that its text is read once."""
-    found = find_people(prepare_text(articles, "text"), "clean_text", tagger)
+    found = find_people(with_clean_text(articles), "clean_text", tagger)
     names = F.transform(F.concat("lawyer_names", "people"), lambda name: F.trim(single_spaced(name)))
     digest = found.select(
         "scrape_id",
@@ -58,7 +65,7 @@ def _mentions(digests: DataFrame) -> DataFrame:
     keyed = names.withColumn("key", name_key(F.col("mention")))
     is_abbreviated = F.col("mention").rlike(r"^(?:\p{Lu}\.?){1,4} .*\p{Ll}")
     form = F.when(is_abbreviated, initial_and_surname(F.col("key"))).otherwise(_given_and_surname(F.col("key")))
-    return materialize(with_non_empty_key(keyed, form, "form").drop("key"), "mentions")
+    return materialize(filter_non_empty(keyed.withColumn("form", form), "form").drop("key"), "mentions")
 
 
 def _describe_profiles(profiles: DataFrame, team_of: DataFrame) -> DataFrame:
@@ -72,29 +79,28 @@ def _describe_profiles(profiles: DataFrame, team_of: DataFrame) -> DataFrame:
     return materialize(described.join(team_of, "profile_id", "full"), "profile-clues")
 
 
-def _article_clues(digests: DataFrame, described: DataFrame) -> DataFrame:
-    links = digests.select("scrape_id", F.explode("members").alias("profile_id"))
-    of_lawyers = lookup(links, described, ["profile_id"]).select(
-        "scrape_id", _clues(link=F.array("profile_id"), colleagues=F.array("team_id"), office=F.col("offices"))
-    )
+def _article_clues(digests: DataFrame, linked: DataFrame) -> DataFrame:
+    team = F.when(F.col("n_linked") <= MAX_COLLEAGUES, F.col("team_id"))
+    of_lawyers = linked.select("scrape_id", _clues(colleagues=F.array(team), office=F.col("offices")))
     return of_lawyers.union(digests.select("scrape_id", _clues(practice=F.col("areas")))).distinct()
 
 
-def _elect(contested: DataFrame, candidates: DataFrame, article_clues: DataFrame) -> DataFrame:
-    """For each article and form, the namesake with the most weight of clues, unless there is a tie."""
-    own_clues = _clues(
-        link=F.array("profile_id"),
-        colleagues=F.array("team_id"),
-        office=F.col("offices"),
-        practice=F.col("practices"),
-    )
+def _votes(contested: DataFrame, candidates: DataFrame, linked: DataFrame, article_clues: DataFrame) -> DataFrame:
+    """One row per article, contested form and clue, with the clue's ``kind`` and the namesake it ``elected``."""
+    own_clues = _clues(colleagues=F.array("team_id"), office=F.col("offices"), practice=F.col("practices"))
     telling = (
         candidates.select("form", "profile_id", own_clues)
         .groupBy("form", "kind", "clue")
         .agg(F.min("profile_id").alias("elected"), F.count("*").alias("n_holders"))
         .where(F.col("n_holders") == 1)
     )
-    votes = lookup(contested.join(article_clues, "scrape_id"), telling, ["form", "kind", "clue"], "inner")
+    by_context = lookup(contested.join(article_clues, "scrape_id"), telling, ["form", "kind", "clue"], "inner")
+    by_link = linked.select("scrape_id", F.explode("forms").alias("form"), F.lit("link"), "profile_id")
+    return by_context.select(*_CASE, "kind", "elected").union(by_link.join(contested, _CASE, "semi"))
+
+
+def _winners(votes: DataFrame) -> DataFrame:
+    """For each article and form, the namesake with the most weight of clues, unless there is a tie."""
     weight = F.map_from_arrays(F.lit(list(CLUE_WEIGHTS)), F.lit(list(CLUE_WEIGHTS.values())))[F.col("kind")]
     scores = votes.groupBy("scrape_id", "form", "elected").agg(
         F.bit_or(weight).alias("score"), F.max_by("kind", weight).alias("kind")
@@ -130,14 +136,16 @@ def disambiguate_mentions(articles: DataFrame, profiles: DataFrame, tagger: Tagg
     mentions = _mentions(digests)
     team_of = teams(digests.select(F.col("scrape_id").alias("group"), "members")).drop("team_size")
     described = _describe_profiles(profiles, team_of)
-    article_clues = _article_clues(digests, described)
+    links = digests.select("scrape_id", F.array_size("members").alias("n_linked"), F.explode("members"))
+    linked = lookup(links.withColumnRenamed("col", "profile_id"), described, ["profile_id"])
+    article_clues = _article_clues(digests, linked)
 
     candidates = described.withColumn("form", F.explode("forms"))
     namesakes = candidates.groupBy("form").agg(F.count("*").alias("n_candidates"), F.min("profile_id").alias("only"))
     cases = lookup(mentions.select("scrape_id", "form").distinct(), namesakes, ["form"]).na.fill(0, ["n_candidates"])
     n_candidates = F.col("n_candidates")
-    winners = _elect(cases.where(n_candidates > 1).select("scrape_id", "form"), candidates, article_clues)
-    decided = cases.join(winners, ["scrape_id", "form"], "left").select(
+    winners = _winners(_votes(cases.where(n_candidates > 1).select(*_CASE), candidates, linked, article_clues))
+    decided = cases.join(winners, _CASE, "left").select(
         "scrape_id",
         "form",
         n_candidates,
@@ -152,7 +160,7 @@ def disambiguate_mentions(articles: DataFrame, profiles: DataFrame, tagger: Tagg
     strangers = _group_strangers(decided.where(F.col("profile_id").isNull()), article_clues)
     person_id = F.coalesce("profile_id", "stranger_id").alias("person_id")
     return (
-        mentions.join(decided, ["scrape_id", "form"])
-        .join(strangers, ["scrape_id", "form"], "left")
+        mentions.join(decided, _CASE)
+        .join(strangers, _CASE, "left")
         .select("scrape_id", "mention", person_id, "profile_id", "n_candidates", "basis")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrefine.functions.arrays import distinct_keys
+from sparkrefine.functions.arrays import computed_once, distinct_keys
 from sparkrefine.functions.dates import dashed_date
 from sparkrefine.functions.text import label_key, last_segment
 from sparkrefine.operators.ordering import rank_globally
@@ -67,8 +67,8 @@ def office_coverage(articles: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     return (
         lookup(links, profiles.select("id", labels_of("locations").alias("offices")), ["id"], "inner")
-        .withColumn("office", F.explode(F.array_compact("offices")))
-        .withColumn("capability", F.explode(F.array_compact("areas")))
+        .withColumn("office", F.explode(computed_once("offices")))
+        .withColumn("capability", F.explode(computed_once("areas")))
         .groupBy("office", "capability")
         .agg(F.count_distinct("scrape_id").alias("n_articles"), F.count_distinct("id").alias("n_lawyers"))
     )

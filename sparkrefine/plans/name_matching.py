@@ -4,16 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrefine.functions.aliases import alias_definitions
-from sparkrefine.functions.arrays import distinct_keys
+from sparkrefine.functions.arrays import computed_once, distinct_keys
 from sparkrefine.functions.decoding import name_key, name_keys
 from sparkrefine.functions.name_rules import nickname_matches
 from sparkrefine.functions.sentences import sentences_with_role
+from sparkrefine.operators.columns import filter_non_empty
 from sparkrefine.operators.people import find_people
 from sparkrefine.operators.relational import lookup
 from sparkrefine.operators.similarity import near_matches
-from sparkrefine.operators.text import prepare_text, with_non_empty_key
+from sparkrefine.operators.text import person_name_key
 from sparkrefine.plans.lawyers import linked_ids
-from sparkrefine.plans.news import FROM_LINK, FROM_TEXT
+from sparkrefine.plans.news import FROM_LINK, FROM_TEXT, with_clean_text
 from sparkrefine.sources.workspace import materialize
 
 
@@ -22,7 +23,7 @@ def initial_and_surname(key: Column) -> Column:
 
     A key of one word gives ''.
     """
-    return F.regexp_replace(F.regexp_extract(key, ".* .*", 0), "(?<=^.).* ", " ")
+    return F.regexp_replace(F.regexp_extract(key, "^.* .*", 0), "^(.).* ", "$1 ")
 
 
 def _credited_keys(articles: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def _credited_keys(articles: DataFrame) -> DataFrame:
 
 
 def _profile_keys(profiles: DataFrame) -> DataFrame:
-    keyed = with_non_empty_key(profiles, name_key(F.col("name")), "name_key")
+    keyed = filter_non_empty(person_name_key(profiles, "name", "name_key"), "name_key")
     return keyed.select("name_key", F.col("id").alias("profile_id"))
 
 
@@ -54,16 +55,16 @@ def suggest_profiles(articles: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def reconcile_sources(articles: DataFrame, profiles: DataFrame) -> DataFrame:
     """For each article and person, whether the links, the text or both name them."""
-    names = profiles.select("id", initial_and_surname(name_key(F.col("name"))).alias("person_key"))
+    person_key = initial_and_surname(name_key(F.col("name"))).alias("person_key")
+    names = profiles.select("id", person_key)
     links = articles.select("scrape_id", F.explode(linked_ids()).alias("id"))
     linked = lookup(links, names, ["id"], "inner").select("scrape_id", "person_key", F.lit(True).alias("linked"))
 
-    people = find_people(prepare_text(articles, "text"), "clean_text")
-    named = people.select("scrape_id", F.explode(F.array_compact("people")).alias("person")).select(
-        "scrape_id", initial_and_surname(name_key(F.col("person"))), F.lit(False)
-    )
+    people = find_people(with_clean_text(articles), "clean_text")
+    mentions = people.select("scrape_id", F.explode(computed_once("people")).alias("name"))
+    named = mentions.select("scrape_id", person_key, F.lit(False).alias("linked"))
     counts = (
-        with_non_empty_key(linked.union(named), F.col("person_key"), "person_key")
+        filter_non_empty(linked.unionByName(named), "person_key")
         .groupBy("scrape_id", "person_key")
         .agg(F.count_if("linked").alias("n_linked"), F.count_if(~F.col("linked")).alias("n_text"))
     )
@@ -74,6 +75,6 @@ def reconcile_sources(articles: DataFrame, profiles: DataFrame) -> DataFrame:
 def alias_dictionary(articles: DataFrame) -> DataFrame:
     """Each alias and canonical name that a text defines, and how many different names the alias stands for."""
     nicknames = F.flatten(F.transform(sentences_with_role(F.col("clean_text")), nickname_matches))
-    defined = prepare_text(articles, "text").select(F.inline(F.array_distinct(alias_definitions(nicknames))))
+    defined = with_clean_text(articles).select(F.inline(F.array_distinct(alias_definitions(nicknames))))
     entries = materialize(defined.groupBy("alias_name", "canonical").agg(F.count("*").alias("n_articles")), "aliases")
     return lookup(entries, entries.groupBy("alias_name").agg(F.count("*").alias("n_canonicals")), ["alias_name"])

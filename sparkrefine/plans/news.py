@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrefine.functions.arrays import or_empty
+from sparkrefine.functions.arrays import computed_once, or_empty
 from sparkrefine.functions.dates import utc_literal, utc_time
 from sparkrefine.functions.spans import Tagger
 from sparkrefine.operators.arrays import drop_empty_array_columns
@@ -26,7 +26,7 @@ from sparkrefine.operators.text import (
 from sparkrefine.plans.runs import Run
 from sparkrefine.sources.records import Records, from_records
 from sparkrefine.sources.schemas import ARTICLE
-from sparkrefine.sources.workspace import materialize
+from sparkrefine.sources.workspace import materialize, spread_if_small
 
 RAW_COLUMNS = ("headline", "datepublished", "lawyer_names", "lawyer_link", "text", "url")
 LIST_COLUMNS = ("capabilities", "lawyer_link", "lawyer_names")
@@ -74,6 +74,11 @@ def news_clean(
     return decode_articles(newest, site, at)
 
 
+def with_clean_text(clean: DataFrame) -> DataFrame:
+    """Clean articles with their ``clean_text``, laid out for the costly work of finding people in it."""
+    return prepare_text(spread_if_small(clean), "text")
+
+
 def _line(link: Column | None, source: str, score: Column, person: Column | None) -> Column:
     return F.struct(
         F.lit(link).cast("string").alias("lawyer_link"),
@@ -85,7 +90,7 @@ def _line(link: Column | None, source: str, score: Column, person: Column | None
 
 def with_people_lines(clean: DataFrame, tagger: Tagger | None = None, min_confidence: float = 0.0) -> DataFrame:
     """Replace each article's text and lists by ``lines``: one per profile link and one per person named."""
-    extracted = extract_people(prepare_text(clean, "text"), "clean_text", ("names", "scores"), min_confidence, tagger)
+    extracted = extract_people(with_clean_text(clean), "clean_text", ("names", "scores"), min_confidence, tagger)
     links = F.array_compact(or_empty(F.col("lawyer_link")))
     lines = F.concat(
         F.transform(links, lambda link: _line(link, FROM_LINK, F.lit(1.0), None)),
@@ -97,8 +102,7 @@ def with_people_lines(clean: DataFrame, tagger: Tagger | None = None, min_confid
 def unnest_people_lines(articles: DataFrame) -> DataFrame:
     """The article-person table of articles that :func:`with_people_lines` prepared."""
     article = F.col("id").alias("article_id"), "site_page", "datepublished", "headline", "url", LOAD_TIME_COLUMN
-    # Unnesting the bare column would make Spark add a filter that computes the lines a second time.
-    return person_name_key(articles.select(*article, F.inline(F.array_compact("lines"))), "persons_ml")
+    return person_name_key(articles.select(*article, F.inline(computed_once("lines"))), "persons_ml")
 
 
 def news_people(clean: DataFrame, tagger: Tagger | None = None, min_confidence: float = 0.0) -> DataFrame:

@@ -1,7 +1,5 @@
 """Follow articles across loads: merge a later load into the stored table, and find edits between scrapes."""
 
-from operator import gt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ CONTENT_COLUMNS = ("headline", "datepublished", "text", *LIST_COLUMNS)
 
 def merge_articles(table: KeyedTable, clean: DataFrame) -> None:
     """Store each identity's newest article, unless the table has that scrape or a later one."""
-    table.upsert(table.winners(newest_by_key(clean, ARTICLE_KEY, "scrape_id"), "scrape_id", gt))
+    table.upsert(table.newer_than_stored(newest_by_key(clean, ARTICLE_KEY, "scrape_id"), "scrape_id"))
 
 
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:

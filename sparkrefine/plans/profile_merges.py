@@ -33,9 +33,9 @@ def merge_headers(table: KeyedTable, headers: DataFrame) -> DataFrame:
         .otherwise("unchanged")
     )
     compared = incoming.join(stored, "id", "left").withColumn("merge_action", action).drop("stored_hash")
-    judged = materialize(compared, "header-merge")
-    table.upsert(judged.where(F.col("merge_action") != "unchanged").drop("merge_action"))
-    return table.read().join(judged.select("id", "merge_action"), "id", "left").na.fill("absent", ["merge_action"])
+    classified = materialize(compared, "header-merge")
+    table.upsert(classified.where(F.col("merge_action") != "unchanged").drop("merge_action"))
+    return table.read().join(classified.select("id", "merge_action"), "id", "left").na.fill("absent", ["merge_action"])
 
 
 def _office_pairs(lines: DataFrame) -> DataFrame:
@@ -65,10 +65,10 @@ def sync_locations(table: KeyedTable, lines: DataFrame) -> DataFrame:
     )
     crawled_ids = crawled.select("id", F.lit(True).alias("was_crawled")).distinct()
     compared = lookup(pairs, crawled_ids, ["id"]).select(*LOCATION_KEY, action.alias("merge_action"))
-    judged = materialize(compared, "location-sync")
+    classified = materialize(compared, "location-sync")
 
     def having(wanted: str) -> DataFrame:
-        return judged.where(F.col("merge_action") == wanted).select(*LOCATION_KEY)
+        return classified.where(F.col("merge_action") == wanted).select(*LOCATION_KEY)
 
     table.upsert(having("added"), removed_keys=having("removed"))
-    return judged
+    return classified

@@ -11,7 +11,6 @@ from sparkrefine.functions.decoding import web_text
 from sparkrefine.functions.text import label_key
 from sparkrefine.operators.columns import filter_non_empty, filter_not_null
 from sparkrefine.operators.ordering import rank_globally, rank_within
-from sparkrefine.operators.text import with_non_empty_key
 from sparkrefine.plans.sales import (
     EXPORT_PARTITIONS,
     MONEY_TOTAL,
@@ -26,9 +25,17 @@ from sparkrefine.plans.sales import (
 def title_ranking(rows: DataFrame) -> DataFrame:
     """All products ranked by revenue, with the spellings of a title merged and unknown revenue last."""
     by_spelling = add_revenue(filter_non_empty(rows, "title")).groupBy("title", "id").agg(total_revenue())
-    merged = with_non_empty_key(by_spelling, label_key(web_text(F.col("title"))), "title_norm")
-    titles = merged.groupBy("title_norm").agg(F.count_distinct("id").alias("n_sellers"), total_revenue())
-    return rank_globally(titles, "revenue", ["title_norm"])
+    # A filter on the key itself would be moved below the grouping and compute the key again.
+    titles = (
+        by_spelling.withColumn("title_norm", label_key(web_text(F.col("title"))))
+        .groupBy("title_norm")
+        .agg(
+            F.count_distinct("id").alias("n_sellers"),
+            total_revenue(),
+            F.bool_or(F.col("title_norm") != "").alias("is_named"),
+        )
+    )
+    return rank_globally(titles.where("is_named").drop("is_named"), "revenue", ["title_norm"])
 
 
 def top_titles(facts: DataFrame, count: int = 5) -> DataFrame:
@@ -46,6 +53,7 @@ def daily_rank_moves(facts: DataFrame) -> DataFrame:
     """Each seller's rank on each batch day, and the places gained since the batch day before."""
     ranked = rank_within(_daily_revenue(facts), ["batch_date"], "revenue", ["id"])
     days = ranked.select("batch_date").distinct()
+    # This window sees one row per batch day.
     days = days.withColumn("day_before", F.lag("batch_date").over(Window.orderBy("batch_date")))
 
     last_seen = F.lag(F.struct("batch_date", "row_num")).over(Window.partitionBy("id").orderBy("batch_date"))

@@ -40,7 +40,7 @@ CONFIG_EXPORT_TABLES_SQL = f"""
 WITH entries AS (
     SELECT table_name, count(*) AS n_entries, any_value(column_name0) AS listed
     FROM (SELECT DISTINCT * FROM column_config) GROUP BY table_name),
-judged AS (
+classified AS (
     SELECT *, [c FOR c IN listed IF list_contains(real_columns, lower(c)) IS NOT TRUE] AS strange,
            CASE WHEN real_columns IS NULL THEN 'unknown_table' WHEN n_entries > 1 THEN 'ambiguous'
                 WHEN coalesce(len(listed), 0) = 0 THEN 'no_columns' WHEN len(strange) > 0 THEN 'unknown_column'
@@ -48,5 +48,5 @@ judged AS (
     FROM entries LEFT JOIN ({_TABLE_FACTS}) USING (table_name))
 SELECT table_name, status, if(status = 'unknown_column', strange, []) AS unknown_columns,
        if(status = 'ok', n_rows, NULL) AS n_rows
-FROM judged
+FROM classified
 """

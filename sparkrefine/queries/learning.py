@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrefine.functions.arrays import computed_once
 from sparkrefine.models.mention_confidence import MentionConfidence
 from sparkrefine.models.person_tagger import PersonTagger
 from sparkrefine.models.pretrained import spacy_tagger
@@ -77,5 +78,5 @@ def tag_people_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
         _log.warning("%s is not set, so capitalised words are taken for names", ENTITY_MODEL_SETTING)
     prepared = prepare_text(read_spread(spark, data_dir, "news_scrapes").select("scrape_id", "text"), "text")
     tagged = tag_people(prepared, "clean_text", spacy_tagger(model) if model else tag_capitalised_runs)
-    lines = explode_numbered(tagged, F.array_compact("tagged_names"), "person_no", "person")
+    lines = explode_numbered(tagged, computed_once("tagged_names"), "person_no", "person")
     return lines.select("scrape_id", "person_no", "person", F.lit(model or "capitalised words").alias("tagger"))

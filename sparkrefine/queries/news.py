@@ -143,13 +143,13 @@ def article_credit_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ARTICLE_CREDIT_PAIRS_SQL = """
-WITH judged AS (
+WITH classified AS (
     SELECT *, coalesce(len(lawyer_names), 0) AS n,
            CASE WHEN n <> coalesce(len(lawyer_link), 0) THEN 'uneven' WHEN n = 0 THEN 'empty' ELSE 'paired' END
                AS status
     FROM news_scrapes)
 SELECT scrape_id, pos, lawyer_names[pos] AS lawyer_name, lawyer_link[pos] AS lawyer_link, status
-FROM (SELECT *, unnest(if(status = 'paired', generate_series(1, n), [0]))::INTEGER AS pos FROM judged)
+FROM (SELECT *, unnest(if(status = 'paired', generate_series(1, n), [0]))::INTEGER AS pos FROM classified)
 """
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrefine.functions.arrays import computed_once
 from sparkrefine.functions.decoding import web_text
 from sparkrefine.functions.scoring import confidence
 from sparkrefine.functions.spans import marked_people
@@ -66,7 +67,7 @@ def initials_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each passage's people from its marked spans and the rules, with aliases resolved and no repeats."""
     found = people.find_people(read_spread(spark, data_dir, "annotated_passages"), "text", _hand_marked)
-    lines = explode_numbered(found, F.array_compact("people"), "person_no", "person")
+    lines = explode_numbered(found, computed_once("people"), "person_no", "person")
     return lines.select("passage_id", "person_no", "person")
 
 

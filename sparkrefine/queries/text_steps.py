@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrefine.functions.arrays import computed_once
 from sparkrefine.models.rule_tagger import tag_capitalised_runs
 from sparkrefine.operators import arrays, people, text
 from sparkrefine.queries import sql_parts
@@ -99,7 +100,7 @@ def _scored_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person that the rules find in a fetched brief, with their confidence."""
-    return _scored_people(spark, data_dir).select("fetch_id", F.inline(F.array_compact("people")))
+    return _scored_people(spark, data_dir).select("fetch_id", F.inline(computed_once("people")))
 
 
 def filter_by_score(spark: SparkSession, data_dir: str) -> DataFrame:

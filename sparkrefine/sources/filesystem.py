@@ -3,8 +3,6 @@
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-SUCCESS_MARKER = "_SUCCESS"
-
 
 def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -1,54 +1,70 @@
 """A Parquet table with one row per key, changed by writing only the rows that differ."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrefine.operators.checks import require_same_columns
 from sparkrefine.operators.relational import lookup, newest_by_key
-from sparkrefine.sources import commits
+from sparkrefine.sources import commits, filesystem
+
+# A new snapshot is written once the deltas have grown to this part of the old one. The cost of rewriting is
+# thereby proportional to the changes made, however large the table is.
+_MAX_DELTA_SHARE = 0.25
 
 
 class KeyedTable:
     """A snapshot followed by deltas, each of them one commit. Null counts as a key value.
 
-    Files are never changed, so a DataFrame from :meth:`read` keeps showing the table as it was then. After
-    ``max_deltas`` changes a new snapshot is written; folders before it are no longer read.
+    Files are never changed, so a DataFrame from :meth:`read` keeps showing the table as it was then. Every
+    ``check_every`` deltas, the table sees whether a new snapshot is due; folders before that are not read again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_deltas: int = 16):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], check_every: int = 16):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self.max_deltas = max_deltas
+        self.check_every = check_every
 
-    def _live_folders(self) -> list[str]:
-        """The deltas from the newest back, and last the snapshot that they change."""
-        folders = []
+    def _live_folders(self) -> tuple[str | None, list[str]]:
+        """The newest snapshot, if there is one, and the deltas since."""
+        deltas = []
         for folder in commits.newest_first(self.spark, self.path):
-            folders.append(folder)
             if folder.endswith(".snapshot"):
-                break
-        return folders
+                return folder, deltas
+            deltas.append(folder)
+        return None, deltas
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._live_folders())
+        return any(commits.newest_first(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """The current rows. Small deltas are broadcast, so the snapshot is then read without a shuffle."""
-        folders = self._live_folders()
-        if not folders:
+        snapshot, deltas = self._live_folders()
+        if snapshot is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        snapshot = self.spark.read.parquet(folders.pop())
-        if not folders:
-            return snapshot
-        deltas = self.spark.read.schema(snapshot.withColumn("_removed", F.lit(True)).schema).parquet(*folders)
-        untouched = lookup(snapshot, deltas.select(*self.keys), self.keys, "anti")
-        if len(folders) > 1:
-            deltas = newest_by_key(deltas.withColumn("_file", F.col("_metadata.file_path")), self.keys, "_file")
-        return untouched.unionByName(deltas.where(~F.col("_removed")).select(*snapshot.columns))
+        rows = self.spark.read.parquet(snapshot)
+        if not deltas:
+            return rows
+        changes = self.spark.read.schema(rows.withColumn("_removed", F.lit(True)).schema).parquet(*deltas)
+        untouched = lookup(rows, changes.select(*self.keys), self.keys, "anti")
+        if len(deltas) > 1:
+            changes = newest_by_key(changes.withColumn("_file", F.col("_metadata.file_path")), self.keys, "_file")
+        return untouched.unionByName(changes.where(~F.col("_removed")).select(*rows.columns))
+
+    def stored_for(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with the keys of the given ones. If those are few, the table is not shuffled."""
+        return lookup(self.read(), rows.select(*self.keys), self.keys, "semi")
+
+    def newer_than_stored(self, rows: DataFrame, version: str) -> DataFrame:
+        """Those of the rows whose key is new, or whose ``version`` is higher than the stored one."""
+        if not self.exists():
+            return rows
+        stored = self.stored_for(rows).select(*self.keys, F.col(version).alias("_stored"))
+        is_newer = F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))
+        return lookup(rows, stored, self.keys).where(is_newer).drop("_stored")
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -56,25 +72,21 @@ class KeyedTable:
             rows.write.parquet(folder)
 
     def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
-        """In one commit, insert or replace ``rows`` and remove the rows of ``removed_keys``."""
-        folders = self._live_folders()
-        if not folders:
+        """In one commit, insert or replace ``rows``, whose keys are distinct, and remove ``removed_keys``."""
+        snapshot, deltas = self._live_folders()
+        if snapshot is None:
             self.replace_all(rows)
             return
-        require_same_columns(self.spark.read.parquet(folders[-1]).schema, rows.schema)
+        require_same_columns(self.spark.read.parquet(snapshot).schema, rows.schema)
         changes = rows.withColumn("_removed", F.lit(False))
         if removed_keys is not None:
             removals = removed_keys.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         with commits.commit(self.spark, self.path, "delta") as folder:
             changes.write.parquet(folder)
-        if len(folders) >= self.max_deltas:
-            self.replace_all(self.read())
 
-    def winners(self, rows: DataFrame, by: str, beats: Callable[[Column, Column], Column]) -> DataFrame:
-        """The rows whose key is new, or whose value in ``by`` beats that of the stored row."""
-        if not self.exists():
-            return rows
-        stored = self.read().select(*self.keys, F.struct(by).alias("_stored"))
-        wins = F.col("_stored").isNull() | beats(F.col(by), F.col("_stored")[by])
-        return lookup(rows, stored, self.keys).where(wins).drop("_stored")
+        deltas.append(folder)
+        if len(deltas) % self.check_every == 0:
+            snapshot_size, *delta_sizes = (filesystem.size_in_bytes(self.spark, f) for f in [snapshot, *deltas])
+            if sum(delta_sizes) > _MAX_DELTA_SHARE * snapshot_size:
+                self.replace_all(self.read())

@@ -37,8 +37,8 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "error
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], only_present: bool = False) -> None:
     """Write a Parquet dataset in folders by the given columns, in place of all that it held.
 
-    With ``only_present``, just the partitions that have rows in ``df`` are replaced. Rebalancing gives a
-    small partition one file and splits a hot one over many tasks.
+    With ``only_present``, just the partitions that have rows in ``df`` are replaced. Rebalancing splits a hot
+    partition over many tasks, and as a rule gives a small one a single file.
     """
     (
         df.hint("rebalance", *map(column, by))

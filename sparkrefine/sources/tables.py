@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkrefine.sources import filesystem
 from sparkrefine.sources.schemas import TABLES
+from sparkrefine.sources.workspace import spread_if_small
 
 # A table with less than this per core has too few Parquet row groups to give every core one.
-_ROW_GROUP_BYTES = 64 * 1024 * 1024
+_ROW_GROUP_MEGABYTES = 64
 
 
 def table_path(folder: str, name: str) -> str:
@@ -25,13 +25,5 @@ def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, for costly work on each row that no shuffle precedes.
-
-    A small table in few files is dealt out to all cores. A large one is read as it lies, without a shuffle.
-    """
-    table = read_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    if len(table.inputFiles()) >= cores:
-        return table
-    is_small = filesystem.size_in_bytes(spark, table_path(folder, name)) < cores * _ROW_GROUP_BYTES
-    return table.repartition(cores) if is_small else table
+    """Like :func:`read_table`, for costly work on each row that no shuffle precedes."""
+    return spread_if_small(read_table(spark, folder, name), _ROW_GROUP_MEGABYTES)

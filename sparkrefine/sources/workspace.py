@@ -4,9 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkrefine.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -47,6 +50,19 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def spread_if_small(df: DataFrame, megabytes_per_core: int = 2) -> DataFrame:
+    """Deal the rows out to all cores if they come from a few small files; a large input is left as it lies.
+
+    Spark sizes tasks by bytes, which leaves most cores idle when few bytes need much work, as texts do.
+    """
+    spark, files = df.sparkSession, df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return df
+    megabytes = sum(filesystem.size_in_bytes(spark, unquote(file)) for file in files) / 2**20
+    return df.repartition(cores) if megabytes < cores * megabytes_per_core else df
+
+
 @contextmanager
 def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
     """Within the block, list folders with a few tasks per core, unless the session has its own setting.

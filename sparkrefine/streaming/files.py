@@ -8,16 +8,21 @@ from pyspark.sql.types import StructType
 
 from sparkrefine.sources.keyed_table import KeyedTable
 
+# By default the source ignores a file that was last modified a week before the newest one.
+_ANY_AGE = "36500d"
 
-def read_arrivals(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder, or of a single file, under a declared schema."""
-    reader = spark.readStream.schema(schema)
-    # By default the source ignores a file whose modification time is a week older than the newest one's.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+
+def read_arrivals(spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
+    """The rows of the Parquet files that appear in a folder, or of a single file, under a declared schema.
+
+    A backlog is worked off in batches of ``batch_bytes``, so that a stop loses little work. The default is one
+    gigabyte per core.
+    """
+    reader = (
+        spark.readStream.schema(schema)
+        .option("maxBytesPerTrigger", batch_bytes or spark.sparkContext.defaultParallelism * 2**30)
+        .option("maxFileAge", _ANY_AGE)
+    )
     # The source takes a single file only if its path is a pattern.
     return reader.parquet(re.sub(r"\.parquet$", "[.]parquet", path))
 

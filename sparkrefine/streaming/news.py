@@ -6,7 +6,6 @@ so late and replayed scrapes change nothing, and are dropped before any text is
 
 from collections.abc import Callable
 from datetime import datetime
-from operator import gt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ def _maintain(
 ) -> DataStreamWriter:
     def merge(delivery: DataFrame, _batch_id: int) -> None:
         newest = newest_by_key(delivery.withColumn("source_url", F.col("url")), SOURCE_KEY, "scrape_id")
-        fresh = table.winners(newest, "scrape_id", gt)
+        fresh = table.newer_than_stored(newest, "scrape_id")
         table.upsert(to_stored_rows(decode_articles(fresh, site, at, keep=SOURCE_KEY)))
 
     return scrapes.writeStream.foreachBatch(merge)

@@ -35,7 +35,7 @@ def maintain_profile_changes(records: DataFrame, table: KeyedTable) -> DataStrea
         sighting = F.struct("crawl_date", "record_id", "hash_cols")
         touched = sightings(delivery).groupBy("id").agg(F.collect_list(sighting).alias("seen"))
         if table.exists():
-            touched = touched.join(table.read().select("id", "timeline"), "id", "left")
+            touched = touched.join(table.stored_for(touched).select("id", "timeline"), "id", "left")
             touched = touched.withColumn("seen", F.coalesce(F.concat("seen", "timeline"), "seen"))
         seen = F.col("seen")
         last_of_each_date = F.filter(

@@ -17,7 +17,6 @@ def local_session():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
         },

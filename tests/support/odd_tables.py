@@ -88,14 +88,34 @@ SITE = "https://firm.example/news/"
 NEWS_SCRAPES = [
     (1, SITE + "a", "A &amp;amp; B", "2024-7-1", TEXTS[0], ["M&amp;A"], _links("ana"), ["Ana Vorn"], june(3)),
     (9, SITE + "a", "A & B", "2024-7-1", TEXTS[0], ["M&A"], _links("ana"), ["Ana Vorn"], june(25)),
-    (15, SITE + "a", "A & B", "2024-7-1", TEXTS[1], ["M&A", None], _links("ana", "bo"), ["Ana Vorn", "Bo Kell"], june(4)),
+    (
+        15,
+        SITE + "a",
+        "A & B",
+        "2024-7-1",
+        TEXTS[1],
+        ["M&A", None],
+        _links("ana", "bo"),
+        ["Ana Vorn", "Bo Kell"],
+        june(4),
+    ),
     (2, SITE + "caf%C3%A9", "Café", "2024-02-30", TEXTS[2], ["Tax", " tax "], _links("ana", "bo", "ana"), [], june(5)),
     (3, SITE + "café", None, "", TEXTS[0], ["Tax", "--", ""], _links("bo", "cy"), ["Bö Kel", None], june(26)),
     (4, None, "no url", None, TEXTS[4], None, None, None, june(6)),
     (5, None, "no url", " 2024-07-01", TEXTS[3], [], [None, "/people/", "bare"], ["李明", "", " R2 & D2 "], june(27)),
     (6, SITE + "b/", "slash", "0000-01-01", TEXTS[5], ["Tax"], _links("ana", "bo", "dead"), ["A B C D (E)"], june(7)),
     (7, SITE + "c/", "slash", "2024-07-01\n", TEXTS[6], ["Banking"], [], None, june(24, 0)),
-    (8, SITE + "d?x=1&copy=2", "query", "0001-1-1", TEXTS[4], ["Banking"], _links("z%C3%A9"), ["Z&eacute; O’Vorn-Kel"], june(8)),
+    (
+        8,
+        SITE + "d?x=1&copy=2",
+        "query",
+        "0001-1-1",
+        TEXTS[4],
+        ["Banking"],
+        _links("z%C3%A9"),
+        ["Z&eacute; O’Vorn-Kel"],
+        june(8),
+    ),
     (10, SITE + "e", None, "2024-07-01T10:00", None, None, None, None, june(9)),
     (11, SITE + "e", "", "2024-07-01T10:00", "", [], [], [], june(10)),
     (12, SITE + "e", "", "２０２４-07-01", "", [None], [], [], june(11)),
@@ -109,7 +129,18 @@ DEAL_BRIEFS = [
     (1, "Deal Brief", _BRIEF + "1", "A &amp; B", "2024-07-01", TEXTS[0], ["Tax"], _links("ana", "di"), None, june(3)),
     (1, "Deal Brief", _BRIEF + "1", "A &amp; B", "2024-07-01", TEXTS[0], ["Tax"], _links("ana", "di"), None, june(3)),
     (2, f"\tDEAL BRIEF{NO_BREAK}", _BRIEF + "1", "newer", None, TEXTS[2], ["Tax"], _links("di"), [], june(3, 23)),
-    (3, "deal  brief", _BRIEF + "1", "newest but bad", "2024-07-01", TEXTS[1], ["T%61x"], _links("di", "ana"), [], june(4, 0)),
+    (
+        3,
+        "deal  brief",
+        _BRIEF + "1",
+        "newest but bad",
+        "2024-07-01",
+        TEXTS[1],
+        ["T%61x"],
+        _links("di", "ana"),
+        [],
+        june(4, 0),
+    ),
     (4, None, None, None, "never", None, None, None, None, june(4)),
     (5, "deal brief", "", "no url", "2024-7-2", TEXTS[4], [], [], [], june(5)),
     (6, "deal brief", None, "no url", "never", TEXTS[3], [], [], [], june(5)),
@@ -118,7 +149,8 @@ DEAL_BRIEFS = [
 
 
 def _profile(path, name, email=None, locations=None, **more):
-    return {"id": path, "url": f"https://firm.example/{path}", "name": name, "email": email, "locations": locations, **more}
+    url = f"https://firm.example/{path}"
+    return {"id": path, "url": url, "name": name, "email": email, "locations": locations, **more}
 
 
 def _record(number, day, *args, **more):
@@ -193,9 +225,19 @@ _FAR = "team" + " " * 116 + "Ana Vorn" + " " * 117 + "teamwork " + "x" * 200 + "
 ANNOTATED_PASSAGES = [
     (1, TEXTS[0], [_span(TEXTS[0], " RJ Vale "), _span(TEXTS[0], "Okafor"), _span(TEXTS[0], "CD Moreno")], False),
     (2, TEXTS[1], [_span(TEXTS[1], "AB Vorn"), _span(TEXTS[1], "AB Vorn"), _span(TEXTS[1], "Ana (AB) Vorn")], False),
-    (3, TEXTS[2], [None, (None, 3, "PERSON"), (5, 2, "PERSON"), (-1, 4, "PERSON"), (0, 999, "PERSON"), (0, 6, None)], False),
+    (
+        3,
+        TEXTS[2],
+        [None, (None, 3, "PERSON"), (5, 2, "PERSON"), (-1, 4, "PERSON"), (0, 999, "PERSON"), (0, 6, None)],
+        False,
+    ),
     (4, TEXTS[3], [_span(TEXTS[3], "IO Glename"), _span(TEXTS[3], "XY", "ORG"), (1, 2147483647, "ORG")], True),
-    (5, _FAR, [_span(_FAR, "bo  o'kel"), _span(_FAR, "Ana Vorn"), _span(_FAR, "Vorn", "person"), _span(_FAR, "Bo O’Kel")], True),
+    (
+        5,
+        _FAR,
+        [_span(_FAR, "bo  o'kel"), _span(_FAR, "Ana Vorn"), _span(_FAR, "Vorn", "person"), _span(_FAR, "Bo O’Kel")],
+        True,
+    ),
     (6, TEXTS[6], None, True),
     (7, None, [(0, 1, "PERSON")], True),
     (8, TEXTS[4], [], False),

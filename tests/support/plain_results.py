@@ -268,7 +268,9 @@ def capability_monthly_trend(folder):
         day = text.day_of(article.datepublished)
         return day and day.replace(day=1)
 
-    cells = grouped(((area, month(a)), linked(a)) for a in articles(folder) for area in keys(a.capabilities, text.label))
+    cells = grouped(
+        ((area, month(a)), linked(a)) for a in articles(folder) for area in keys(a.capabilities, text.label)
+    )
     return [(*cell, len(rosters), len(set().union(*rosters))) for cell, rosters in cells.items()]
 
 

@@ -29,7 +29,8 @@ ARTICLES = [
 def decided(spark):
     lists = "lawyer_names array<string>, lawyer_link array<string>, capabilities array<string>"
     articles = spark.createDataFrame(ARTICLES, f"scrape_id bigint, {lists}, text string")
-    profiles = spark.createDataFrame(PROFILES, "id string, name string, locations array<string>, practices array<string>")
+    lists = "locations array<string>, practices array<string>"
+    profiles = spark.createDataFrame(PROFILES, f"id string, name string, {lists}")
     return {row[:2]: row for row in disambiguate_mentions(articles, profiles).collect()}
 
 

@@ -25,7 +25,7 @@ def random_rosters(seed):
     """Small groups of neighbours, a few large ones, one member who is in many, and some repeats."""
     chance = random.Random(seed)
     members = [f"m{number:02d}" for number in range(60)]
-    small = [chance.sample(members[start : start + 5], chance.randrange(4)) for start in chance.choices(range(40), k=90)]
+    small = [chance.sample(members[at : at + 5], chance.randrange(4)) for at in chance.choices(range(40), k=90)]
     large = [chance.sample(members[20:], chance.randrange(5, 25)) for _ in range(6)]
     return [roster + ["hot"] * (chance.random() < 0.3) for roster in small + large + small[:5] + large[:1]]
 
@@ -60,7 +60,9 @@ def test_pairs_are_whole_when_rosters_span_many_tiles(spark, as_if_large):
     assert_rows(shared_groups(as_table(spark, rosters), tile=3), plain_results.pair_counts(rosters))
 
 
-@pytest.mark.parametrize(("tile", "min_shared", "share"), [(3, 2, Fraction(1, 5)), (1, 1, Fraction(1, 3)), (10, 3, Fraction(1, 9))])
+@pytest.mark.parametrize(
+    ("tile", "min_shared", "share"), [(3, 2, Fraction(1, 5)), (1, 1, Fraction(1, 3)), (10, 3, Fraction(1, 9))]
+)
 def test_close_ties_are_exact_wherever_crowds_begin(spark, tile, min_shared, share):
     rosters = random_rosters(tile)
     pairs = plain_results.pair_counts(rosters)

@@ -22,7 +22,7 @@ def plan(spark, odd_dir, configure):
 
 @pytest.fixture
 def hot_rows(spark, configure):
-    """Rows of which half have one key, under size limits that make that key count as hot."""
+    """Rows of which most have one key, under size limits that only this key's task exceeds."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -31,7 +31,7 @@ def hot_rows(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
         }
     )
-    return materialize(spark.range(0, 100_000, 1, 8).selectExpr("id", "id % 2 * (id % 101) AS key"), "hot")
+    return materialize(spark.range(0, 100_000, 1, 8).selectExpr("id", "if(id % 5 = 0, id % 101, 0) AS key"), "hot")
 
 
 def test_filters_and_projections_reach_the_scan(plan):
@@ -75,6 +75,11 @@ def test_the_name_rules_run_once(plan, name):
     assert plan(name).count("[A-Za-z.]{1,10}") == 1
 
 
+@pytest.mark.parametrize("name", ["news_people_rules", "people_source_reconcile", "prepare_article_text"])
+def test_a_text_is_folded_once(plan, name):
+    assert plan(name).count(r"\n\n+") == 1
+
+
 @pytest.mark.parametrize("name", ["profiles_header", "profile_location_lines"])
 def test_documents_are_parsed_once(plan, name):
     assert plan(name).count("from_json(") == 1
@@ -90,7 +95,8 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(hot_rows):
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_partitioned_write_splits_only_the_hot_partition(hot_rows, tmp_path):
+def test_a_partitioned_write_splits_only_the_task_of_the_hot_key(hot_rows, tmp_path):
     write_partitioned(hot_rows, str(tmp_path), ["key"])
     assert len(list(tmp_path.glob("key=0/*.parquet"))) > 1
-    assert len(list(tmp_path.glob("key=1/*.parquet"))) == 1
+    in_other_tasks = hot_rows.select("key").distinct().where("pmod(hash(key), 8) <> pmod(hash(0L), 8)").collect()
+    assert {len(list(tmp_path.glob(f"key={key}/*.parquet"))) for (key,) in in_other_tasks} == {1}

@@ -95,7 +95,7 @@ def test_a_partitioned_write_replaces_everything_or_just_its_partitions(spark, t
 
 
 def test_a_keyed_table_follows_its_changes_through_snapshots(spark, tmp_path):
-    table, model = KeyedTable(spark, str(tmp_path), ["key"], max_deltas=3), {}
+    table, model = KeyedTable(spark, str(tmp_path), ["key"], check_every=3), {}
     changes = [({"a": 1, None: 1}, []), ({"b": 2}, ["a"]), ({"a": 3, None: 3}, []), ({}, ["b"]), ({"b": 5}, [None])]
     for rows, removed in changes:
         table.upsert(

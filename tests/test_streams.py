@@ -46,7 +46,7 @@ def replayed(spark, tmp_path):
         table = TableThatStopsOnce(spark, str(tmp_path / "table"), keys)
 
         def resume():
-            arrivals = read_arrivals(spark, str(tmp_path / "in"), TABLES[name], files_per_batch=1)
+            arrivals = read_arrivals(spark, str(tmp_path / "in"), TABLES[name], batch_bytes=1)
             run_available(maintain(arrivals, table, *args), str(tmp_path / "checkpoint"))
 
         for number in deliveries(name, tmp_path / "in"):

@@ -72,7 +72,8 @@ def test_the_load_time_is_one_utc_moment(spark):
 
 
 def test_the_two_hashes_cover_opposite_columns_in_table_order(spark):
-    table = spark.createDataFrame([("u", None, ["b", "a", "b"], 7)], "url string, name string, tags array<string>, id int")
+    schema = "url string, name string, tags array<string>, id int"
+    table = spark.createDataFrame([("u", None, ["b", "a", "b"], 7)], schema)
     assert hashing.key_hash(table, ["ID", "url", "absent"]).first().hash_cols == sha("u", 7)
     assert hashing.payload_hash(table, ["ID", "url", "absent"]).first().hash_cols == sha("", "b,a")
 
