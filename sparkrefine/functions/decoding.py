@@ -8,6 +8,7 @@ later filters, and the regular expressions between two calls into every use of t
 """
 
 import html
+import re
 import sys
 import unicodedata
 from collections.abc import Callable
@@ -28,6 +29,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ENTITY_PATTERN = "&[A-Za-z0-9#]+;"
 
 
+def _resolve_entities(text: str) -> str:
+    try:
+        return html.unescape(text)
+    except ValueError:
+        # Python refuses to read numbers of thousands of digits. Eight already lie beyond Unicode.
+        return html.unescape(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
+
+
 def _decoder(*normal_forms: str, percent: bool = False) -> Callable[[str | None], str | None]:
     """A function that resolves entities and then normalises, once for each of the given forms."""
 
@@ -36,7 +45,7 @@ def _decoder(*normal_forms: str, percent: bool = False) -> Callable[[str | None]
             return None
         text = unquote(text) if percent else text
         for form in normal_forms:
-            text = unicodedata.normalize(form, html.unescape(text))
+            text = unicodedata.normalize(form, _resolve_entities(text))
         return text
 
     return decode

@@ -13,7 +13,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrefine.sources.workspace import materialize
+from sparkrefine.workspace import materialize
 
 # The number of weights, whatever the amount of training data.
 N_BUCKETS = 1 << 15

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrefine.operators.relational import lookup
-from sparkrefine.sources.workspace import materialize
+from sparkrefine.workspace import materialize
 
 
 def _smallest_neighbours(edges: DataFrame, node: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrefine.operators.relational import lookup
-from sparkrefine.sources.workspace import materialize
+from sparkrefine.workspace import materialize
 
 # No row is ever expanded into more than TILE x TILE pairs; a group with more members counts as a crowd.
 TILE = 64

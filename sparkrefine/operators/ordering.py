@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkrefine.operators.columns import column
 from sparkrefine.operators.relational import lookup
-from sparkrefine.sources.workspace import materialize, task_count
+from sparkrefine.workspace import materialize, task_count
 
 
 def _of_slice(values: Sequence) -> Column:

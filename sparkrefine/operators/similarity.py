@@ -12,7 +12,7 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrefine.sources.workspace import task_count
+from sparkrefine.workspace import task_count
 
 MAX_DISTANCE = 2
 SEGMENTS = 6

@@ -11,7 +11,7 @@ from sparkrefine.operators.relational import newest_by_key, union_strict
 from sparkrefine.operators.text import decode_string_array, decode_web_text
 from sparkrefine.plans.news import LIST_COLUMNS
 from sparkrefine.sources.sinks import write_parquet
-from sparkrefine.sources.workspace import materialize
+from sparkrefine.workspace import materialize
 
 EXPECTED_TYPE = "deal brief"
 

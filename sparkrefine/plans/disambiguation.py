@@ -21,7 +21,7 @@ from sparkrefine.plans.lawyer_network import teams
 from sparkrefine.plans.lawyers import labels_of, linked_ids
 from sparkrefine.plans.name_matching import initial_and_surname
 from sparkrefine.plans.news import with_clean_text
-from sparkrefine.sources.workspace import materialize
+from sparkrefine.workspace import materialize
 
 # What each kind of clue is worth. A kind counts once per candidate, so each outweighs all weaker ones.
 CLUE_WEIGHTS = {"link": 8, "colleagues": 4, "office": 2, "practice": 1}

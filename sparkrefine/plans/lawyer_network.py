@@ -9,7 +9,7 @@ from sparkrefine.operators.components import connected_components
 from sparkrefine.operators.cooccurrence import close_ties, shared_groups
 from sparkrefine.operators.pagerank import shared_group_pagerank
 from sparkrefine.plans.lawyers import linked_ids
-from sparkrefine.sources.workspace import materialize
+from sparkrefine.workspace import materialize
 
 # Two lawyers work closely together if they share this many articles, and this part of all that either has.
 MIN_SHARED_ARTICLES = 2

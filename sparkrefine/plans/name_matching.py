@@ -15,7 +15,7 @@ from sparkrefine.operators.similarity import near_matches
 from sparkrefine.operators.text import person_name_key
 from sparkrefine.plans.lawyers import linked_ids
 from sparkrefine.plans.news import FROM_LINK, FROM_TEXT, with_clean_text
-from sparkrefine.sources.workspace import materialize
+from sparkrefine.workspace import materialize
 
 
 def initial_and_surname(key: Column) -> Column:

@@ -26,7 +26,7 @@ from sparkrefine.operators.text import (
 from sparkrefine.plans.runs import Run
 from sparkrefine.sources.records import Records, from_records
 from sparkrefine.sources.schemas import ARTICLE
-from sparkrefine.sources.workspace import materialize, spread_if_small
+from sparkrefine.workspace import materialize, spread_if_small
 
 RAW_COLUMNS = ("headline", "datepublished", "lawyer_names", "lawyer_link", "text", "url")
 LIST_COLUMNS = ("capabilities", "lawyer_link", "lawyer_names")

@@ -10,7 +10,7 @@ from sparkrefine.operators.relational import lookup
 from sparkrefine.plans.profile_crawls import current_profiles
 from sparkrefine.plans.profiles import ADDRESS_COLUMNS, profile_locations
 from sparkrefine.sources.keyed_table import KeyedTable
-from sparkrefine.sources.workspace import materialize
+from sparkrefine.workspace import materialize
 
 HEADER_KEY = ["id"]
 LOCATION_KEY = ["id", "locations_norm"]

@@ -16,7 +16,7 @@ from sparkrefine.operators.text import id_from_path, normalize_label
 from sparkrefine.plans.runs import Run
 from sparkrefine.sources.json_documents import listed_files, read_documents, strict_records
 from sparkrefine.sources.schemas import PROFILE
-from sparkrefine.sources.workspace import materialize
+from sparkrefine.workspace import materialize
 
 # These say where a profile is rather than what it holds, so they stay out of the change hash.
 ADDRESS_COLUMNS = ("id", "url")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkrefine.sources import filesystem
+from sparkrefine import filesystem
 from sparkrefine.sources.sinks import read_parquet, write_parquet
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkrefine.operators.columns import filter_non_empty
 from sparkrefine.operators.relational import lookup
 from sparkrefine.plans.sales import row_count
-from sparkrefine.sources.workspace import materialize
+from sparkrefine.workspace import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -20,10 +20,13 @@ _FREQUENT_ITEMS_ERROR = 3.5
 _MERGE_BRANCHES = 1000
 
 
-def titles_per_seller(facts: DataFrame, precision: int = 13) -> DataFrame:
-    """Each seller's estimated number of different titles, from 2 ** ``precision`` HyperLogLog registers."""
-    sketch = F.hll_sketch_agg(F.nullif("title", F.lit("")), precision)
-    return facts.groupBy("id").agg(F.hll_sketch_estimate(sketch).alias("n_titles"))
+def titles_per_seller(facts: DataFrame, precision: int = 12) -> DataFrame:
+    """Each seller's estimated number of different titles, from the 2 ** ``precision`` smallest of their hashes.
+
+    The count is exact up to that number, and never depends on the order or the repeats of rows.
+    """
+    sketch = F.theta_sketch_agg(F.nullif("title", F.lit("")), precision)
+    return facts.groupBy("id").agg(F.theta_sketch_estimate(sketch).alias("n_titles"))
 
 
 def _exact_amounts(facts: DataFrame, estimates: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from sparkrefine.plans.sales import (
 )
 from sparkrefine.sources import commits
 from sparkrefine.sources.sinks import write_parquet, write_partitioned
-from sparkrefine.sources.workspace import materialize
+from sparkrefine.workspace import materialize
 
 # How Spark spells a null partition value in a folder name.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkrefine.operators.checks import refuse_nulls
 from sparkrefine.plans.column_config import export_configured_tables, select_from_config
 from sparkrefine.sources.tables import read_as_stored, read_table
-from sparkrefine.sources.workspace import scratch_path
+from sparkrefine.workspace import scratch_path
 
 CONFIGURABLE_TABLES = (
     "ledger_entries",

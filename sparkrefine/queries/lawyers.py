@@ -7,7 +7,7 @@ from sparkrefine.plans.deals import stack_feeds
 from sparkrefine.plans.disambiguation import disambiguate_mentions
 from sparkrefine.queries.inputs import articles, briefs, profiles
 from sparkrefine.sources.sinks import write_parquet
-from sparkrefine.sources.workspace import scratch_path
+from sparkrefine.workspace import scratch_path
 
 
 def article_links_to_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from sparkrefine.plans import news
 from sparkrefine.plans.lawyers import labels_of
 from sparkrefine.queries import inputs
 from sparkrefine.sources.tables import read_spread
-from sparkrefine.sources.workspace import materialize, scratch_path
+from sparkrefine.workspace import materialize, scratch_path
 
 ENTITY_MODEL_SETTING = "spark.sparkrefine.entityModel"
 

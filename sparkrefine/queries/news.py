@@ -13,7 +13,7 @@ from sparkrefine.queries import inputs, sql_parts
 from sparkrefine.sources.keyed_table import KeyedTable
 from sparkrefine.sources.sinks import write_parquet
 from sparkrefine.sources.tables import read_as_stored, read_table
-from sparkrefine.sources.workspace import scratch_path
+from sparkrefine.workspace import scratch_path
 
 
 def news_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from sparkrefine.plans import sales, sales_loads
 from sparkrefine.queries import inputs, sql_parts
 from sparkrefine.sources.sinks import write_csv
 from sparkrefine.sources.tables import read_table
-from sparkrefine.sources.workspace import scratch_path
+from sparkrefine.workspace import scratch_path
 
 
 def seller_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkrefine.plans import sales, sales_estimates, sales_quality, sales_reports
 from sparkrefine.queries import inputs, sql_parts
 from sparkrefine.sources.tables import read_table
-from sparkrefine.sources.workspace import scratch_path
+from sparkrefine.workspace import scratch_path
 
 
 def listing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from sparkrefine.sources.keyed_table import KeyedTable
 from sparkrefine.sources.schemas import TABLES
 from sparkrefine.sources.sinks import read_parquet
 from sparkrefine.sources.tables import read_table, table_path
-from sparkrefine.sources.workspace import scratch_path
 from sparkrefine.streaming import deals, news, profiles, sales
 from sparkrefine.streaming.files import read_arrivals, run_available
+from sparkrefine.workspace import scratch_path
 
 
 def _arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

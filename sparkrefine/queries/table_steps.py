@@ -9,7 +9,7 @@ from sparkrefine.plans.news import FROM_LINK, RAW_COLUMNS
 from sparkrefine.queries import inputs, sql_parts
 from sparkrefine.sources import sinks
 from sparkrefine.sources.tables import read_table
-from sparkrefine.sources.workspace import scratch_path
+from sparkrefine.workspace import scratch_path
 
 
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:

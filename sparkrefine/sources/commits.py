@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from sparkrefine.sources import filesystem
+from sparkrefine import filesystem
 
 _MARKER = "_COMMITTED"
 _FOLDER_NAME = re.compile(r"(\d{10})\.\w+")

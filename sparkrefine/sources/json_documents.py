@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 
 from sparkrefine.functions.arrays import let
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "failed"}
 
 
 def read_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -63,7 +63,7 @@ def strict_records(body: Column, schema: StructType) -> Column:
     Unknown keys are ignored and missing keys give null.
     """
     untyped = StructType([StructField(name, VariantType()) for name in schema.names])
-    envelope = StructType().add("records", ArrayType(ArrayType(untyped))).add("seal", "string")
+    envelope = StructType().add("records", ArrayType(ArrayType(untyped))).add("seal", "string").add("failed", "string")
     # The parser only reaches the seal if the body is one complete value with nothing after it.
     seal = F.xxhash64(body).cast("string")
     sealed = F.concat(F.lit('{"records":['), body, F.lit('],"seal":"'), seal, F.lit('"}'))
@@ -74,10 +74,10 @@ def strict_records(body: Column, schema: StructType) -> Column:
 
     def checked(parsed: Column) -> Column:
         records = F.get(parsed["records"], 0)
-        is_one_array = (parsed["seal"] == seal) & (F.array_size(parsed["records"]) == 1)
+        is_one_array = parsed["failed"].isNull() & (parsed["seal"] == seal) & (F.array_size(parsed["records"]) == 1)
         return F.when(is_one_array & F.forall(records, is_sound), records.cast(ArrayType(schema)))
 
-    return let(F.from_json(sealed, envelope, _STANDARD_JSON), checked)
+    return let(F.from_json(sealed, envelope, _OPTIONS), checked)
 
 
 def scan_json(spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None) -> DataFrame:

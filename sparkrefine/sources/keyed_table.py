@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrefine import filesystem
 from sparkrefine.operators.checks import require_same_columns
 from sparkrefine.operators.relational import lookup, newest_by_key
-from sparkrefine.sources import commits, filesystem
+from sparkrefine.sources import commits
 
 # A new snapshot is written once the deltas have grown to this part of the old one. The cost of rewriting is
 # thereby proportional to the changes made, however large the table is.

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparkrefine import filesystem
 from sparkrefine.operators.dates import stamp_batch_date
-from sparkrefine.sources import filesystem
-from sparkrefine.sources.workspace import few_listing_tasks
+from sparkrefine.workspace import few_listing_tasks
 
 
 def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sparkrefine.operators.columns import column, select_columns
-from sparkrefine.sources.workspace import few_listing_tasks
+from sparkrefine.workspace import few_listing_tasks
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

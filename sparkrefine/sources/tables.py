@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkrefine.sources.schemas import TABLES
-from sparkrefine.sources.workspace import spread_if_small
+from sparkrefine.workspace import spread_if_small
 
 # A table with less than this per core has too few Parquet row groups to give every core one.
 _ROW_GROUP_MEGABYTES = 64

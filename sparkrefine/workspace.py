@@ -8,7 +8,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkrefine.sources import filesystem
+from sparkrefine import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

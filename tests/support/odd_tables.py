@@ -207,6 +207,7 @@ FLAWED_BODIES = [
     '[{"id": "a/b", "admitted": 2147483648}]',
     '[{"id": "a/b", "name": true}]',
     '[{"id": "a/b", "bio": {"text": "x"}}]',
+    '[{"id": "a/b", "bio": {"twice": 1, "twice": 2}}]',
     '[{"id": "a/b", "locations": "Oskholm"}]',
     '[{"id": "a/b", "locations": ["Oskholm", 1]}]',
     '[{"id": "a/b", "awards": [[]]}]',

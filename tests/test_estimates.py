@@ -24,6 +24,7 @@ def test_titles_of_sellers_with_more_than_a_sketch_can_list(spark):
     facts = spark.range(600_000).selectExpr("id % 3 AS id", "string(id % 300000) AS title")
     found = dict(sales_estimates.titles_per_seller(facts).collect())
     assert found == pytest.approx(dict.fromkeys(range(3), 100_000), rel=0.05)
+    assert dict(sales_estimates.titles_per_seller(facts.distinct().coalesce(1)).collect()) == found
 
 
 def test_revenue_quantiles(spark, data_dir):

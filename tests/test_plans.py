@@ -9,7 +9,7 @@ from sparkrefine.operators.people import extract_people
 from sparkrefine.operators.relational import lookup
 from sparkrefine.sources.sinks import write_partitioned
 from sparkrefine.sources.tables import read_table
-from sparkrefine.sources.workspace import materialize
+from sparkrefine.workspace import materialize
 from tests.support.catalogue import QUERIES
 from tests.support.frames import plan_of
 

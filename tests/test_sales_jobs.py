@@ -48,7 +48,7 @@ def test_a_seller_without_prices_ranks_last_unless_nulls_are_filled(spark):
 
 def test_a_stopped_job_writes_only_what_is_missing(spark, days, tmp_path):
     out = tmp_path / "out"
-    with pytest.raises(Stopped), stop_at("sparkrefine.sources.filesystem.touch", call=3):
+    with pytest.raises(Stopped), stop_at("sparkrefine.filesystem.touch", call=3):
         sales.run_sales_job(spark, days, str(out))
     finished = files_under(out / "ranking") | files_under(out / "titles")
     assert_rows(sales.run_sales_job(spark, days, str(out)), SUMMARY)
@@ -71,7 +71,7 @@ def test_the_command_line_runs_the_job(spark, days, tmp_path, capsys):
 
 def test_each_file_is_loaded_once_across_stops_and_reruns(spark, rows, files, tmp_path):
     sales_loads.load_new_files(rows, files.where("file_id < 4"), str(tmp_path))
-    with pytest.raises(Stopped), stop_at("sparkrefine.sources.filesystem.touch"):
+    with pytest.raises(Stopped), stop_at("sparkrefine.filesystem.touch"):
         sales_loads.load_new_files(rows, files, str(tmp_path))
     assert sales_loads.loaded_files(spark, str(tmp_path)).count() == 3
 

@@ -16,7 +16,7 @@ from tests.support.frames import assert_rows
 from tests.support.stops import Stopped, files_under, stop_at
 
 AT = inputs.LOAD_TIME
-MARKING = "sparkrefine.sources.filesystem.touch"
+MARKING = "sparkrefine.filesystem.touch"
 
 # A made-up scraped record.
 RECORD = {

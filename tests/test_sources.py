@@ -1,3 +1,5 @@
+import json
+import random
 from datetime import date
 from types import SimpleNamespace
 
@@ -7,13 +9,13 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql.types import StructType
 
-from sparkrefine.sources.json_documents import scan_json
+from sparkrefine.sources.json_documents import scan_json, strict_records
 from sparkrefine.sources.keyed_table import KeyedTable
 from sparkrefine.sources.parquet import scan_dated_files, scan_parquet
 from sparkrefine.sources.records import from_records, from_rows
 from sparkrefine.sources.sinks import read_parquet, write_csv, write_partitioned
-from sparkrefine.sources.workspace import materialize, shared_folder
-from tests.support.frames import assert_rows
+from sparkrefine.workspace import materialize, shared_folder
+from tests.support.frames import assert_rows, values_of
 from tests.support.stops import Stopped, files_under, stop_at
 
 
@@ -51,6 +53,40 @@ def test_a_flawed_json_document_is_named(spark, tmp_path):
         scan_json(spark, str(tmp_path), StructType.fromDDL("id int")).collect()
 
 
+def expected_records(body):
+    def is_text(value):
+        return value is None or isinstance(value, str)
+
+    def fits(name, year, tags):
+        is_year = year is None or (type(year) is int and -(2**31) <= year < 2**31)
+        return is_text(name) and is_year and (tags is None or (type(tags) is list and all(map(is_text, tags))))
+
+    try:
+        document = json.loads(body)
+        records = [(item.get("a"), item.get("n"), item.get("t")) for item in document]
+    except (ValueError, TypeError, AttributeError):
+        return None
+    return records if type(document) is list and all(fits(*record) for record in records) else None
+
+
+def test_randomly_damaged_documents_are_taken_exactly_if_they_are_still_sound(spark):
+    chance = random.Random(8)
+    tokens = '[ { "a" : "x" , "n" : 7 , "t" : [ "y" , null ] } , { "other" : { "a" : 1 } } ]'.split()
+    strays = [*tokens, "", "", " ", "\n", '""', "[]", "{}", "true", "1.0", "1e2", "-", "0", "99999999999", "//"]
+
+    def damaged():
+        parts = list(tokens)
+        for _ in range(chance.randrange(3)):
+            place = chance.randrange(len(parts) + 1)
+            parts[place : place + chance.choice([0, 1, 1, 1, 5])] = [chance.choice(strays)]
+        return "".join(parts)
+
+    bodies = sorted({damaged() for _ in range(8000)})
+    schema = StructType.fromDDL("a string, n int, t array<string>")
+    found = values_of(spark, lambda body: strict_records(body, schema), bodies)
+    assert [body for body, records in zip(bodies, found) if records != expected_records(body)] == []
+
+
 def test_records_come_as_rows_or_as_columns(spark):
     as_rows = from_records(spark, [{"url": "a", "tags": []}, {"n": 2, "url": None, "note": None}])
     as_columns = from_records(spark, {"url": ["a", None], "tags": [[], None], "n": [None, 2], "note": [None, None]})
@@ -111,7 +147,7 @@ def test_a_stopped_change_is_invisible_and_does_not_block_the_next(spark, tmp_pa
     with pytest.raises(FileNotFoundError):
         table.read()
     table.upsert(spark.range(1))
-    with pytest.raises(Stopped), stop_at("sparkrefine.sources.filesystem.touch"):
+    with pytest.raises(Stopped), stop_at("sparkrefine.filesystem.touch"):
         table.upsert(spark.range(5, 7))
     assert_rows(table.read(), [(0,)])
     table.upsert(spark.range(2))

@@ -31,6 +31,7 @@ EXAMPLES = {
         "&amp;amp;": "&",
         "&amp;amp;amp;": "&amp;",
         "&copy=1": "©=1",
+        f"&#{'0' * 5000}65;&#{'9' * 5000};": "A\N{REPLACEMENT CHARACTER}",
         "<b>ﬁrm</b>": "<b>firm</b>",
     },
     one_line: {"merg-\n er": "merger", "End.\r\n\r\nNext": "End.. Next", f" a{NO_BREAK}\tb\nc\rd ": "a b c\rd"},
