@@ -6,7 +6,7 @@ a list. It is read more than once, so pass a stored table.
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrefine.operators.relational import lookup
@@ -79,10 +79,10 @@ def close_ties(rosters: DataFrame, min_shared: int, min_share: Fraction, tile: i
     All other candidates come from small groups, and their shared crowds are then counted by lookup.
     """
 
-    def enough(n_shared, n_groups):
+    def enough(n_shared: Column, n_groups: Column) -> Column:
         return (n_shared >= min_shared) & (n_shared * min_share.denominator >= n_groups * min_share.numerator)
 
-    def is_close(n_shared):
+    def is_close(n_shared: Column) -> Column:
         return enough(n_shared, F.col("n_groups_a") + F.col("n_groups_b") - n_shared)
 
     is_crowd = F.array_size("members") > tile
@@ -98,13 +98,13 @@ def close_ties(rosters: DataFrame, min_shared: int, min_share: Fraction, tile: i
 
     candidates = (
         _shared_counts(rosters.where(~is_crowd), tile)
-        .unionByName(in_crowds.withColumn("n_shared", F.lit(0)))
+        .unionByName(in_crowds.withColumnRenamed("n_shared", "in_crowds"), allowMissingColumns=True)
         .groupBy(*_PAIR)
-        .agg(F.sum("n_shared").alias("n_small"))
+        .agg(F.coalesce(F.sum("n_shared"), F.lit(0)).alias("in_small"), F.sum("in_crowds").alias("in_crowds"))
     )
-    at_most = F.col("n_small") + F.least("n_crowds_a", "n_crowds_b")
+    at_most = F.col("in_small") + F.coalesce("in_crowds", F.least("n_crowds_a", "n_crowds_b"))
     hopeful = materialize(_describe_both(candidates, members).where(is_close(at_most)), "candidates")
 
-    verified = hopeful.join(_shared_crowds(hopeful, crowd_seats).groupBy(*_PAIR).count(), _PAIR, "left")
-    n_shared = F.col("n_small") + F.coalesce("count", F.lit(0))
-    return verified.where(is_close(n_shared)).select(*_PAIR, n_shared.alias("n_shared"))
+    looked_up = _shared_crowds(hopeful.where(F.col("in_crowds").isNull()), crowd_seats).groupBy(*_PAIR).count()
+    n_shared = F.col("in_small") + F.coalesce("in_crowds", "count", F.lit(0))
+    return hopeful.join(looked_up, _PAIR, "left").where(is_close(n_shared)).select(*_PAIR, n_shared.alias("n_shared"))

@@ -1,5 +1,8 @@
 """Watch the deal feed for days on which it delivers anything but deal briefs."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,12 +14,23 @@ from sparkrefine.streaming.files import upsert_into
 DAY_KEY = ["fetch_date"]
 
 
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """A stream de-duplicates only after its shuffle, so a flood of copies is first thinned where it is read."""
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_per_batch, rows.schema)
+
+
 def maintain_type_counts(briefs: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Keep each day's numbers of records and of violations in a table.
 
     A copy may arrive at any later time, so there is no watermark and the state holds every ``fetch_id``.
     """
     day = F.col("fetched_at").cast("date").alias("fetch_date")
-    fetches = briefs.select("fetch_id", day, has_wrong_type().alias("wrong")).dropDuplicates(["fetch_id"])
+    records = briefs.select("fetch_id", day, has_wrong_type().alias("wrong"))
+    fetches = _without_nearby_copies(records).dropDuplicates(["fetch_id"])
     days = fetches.groupBy(*DAY_KEY).agg(F.count("*").alias("n_records"), F.count_if("wrong").alias("n_violations"))
     return upsert_into(table, days.withColumn("ok", F.col("n_violations") == 0))

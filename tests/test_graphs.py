@@ -78,6 +78,11 @@ def test_a_huge_group_is_never_expanded_into_pairs(spark):
     assert shared_group_pagerank(rosters).where("abs(rank * 100000 - 1) < 0.001").count() == len(crowd)
 
 
+def test_copies_of_a_crowd_are_expanded_once(spark):
+    rosters = spark.range(30_000).selectExpr("id AS group", "sequence(1, 200) AS members")
+    assert_rows(close_ties(rosters, 2, Fraction(1, 5)).groupBy("n_shared").count(), [(30_000, 200 * 199 // 2)])
+
+
 def test_pagerank_with_a_star_and_a_path_whose_plain_iteration_oscillates(spark):
     star = [["hub", f"leaf{number}"] for number in range(40)]
     path = [[f"p{number}", f"p{number + 1}"] for number in range(20)]

@@ -86,6 +86,12 @@ def test_deal_type_counts(replayed, odd_dir):
     assert_matches_sql(table.read(), streams.STREAM_DEAL_TYPE_MONITOR_SQL, odd_dir)
 
 
+def test_a_raw_table_may_be_a_folder_of_files(spark, odd_dir, tmp_path):
+    list(deliveries("deal_briefs", tmp_path / "deal_briefs.parquet"))
+    days = streams.stream_deal_type_monitor(spark, str(tmp_path))
+    assert_matches_sql(days, streams.STREAM_DEAL_TYPE_MONITOR_SQL, odd_dir)
+
+
 def test_facts_are_appended_once(spark, odd_dir, tmp_path):
     rows, files = (read_table(spark, odd_dir, name) for name in ("listing_rows", "listing_files"))
     for _ in deliveries("listing_rows", tmp_path / "in"):
