@@ -1,7 +1,7 @@
 """Percent escapes, HTML entities and Unicode normal forms.
 
 Spark has no built-in for these, so they run in Arrow UDFs. A JVM-side test blanks every value that the
-UDF could not change, and only the rest is sent to Python.
+UDF could not change, and Python decodes each distinct value of the rest once per batch.
 
 The UDFs are declared nondeterministic although they are not. Otherwise the optimiser copies a call into
 later filters, and the regular expressions between two calls into every use of their result.
@@ -26,8 +26,11 @@ from sparkrefine.functions.text import is_ascii
 # The UDFs travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# What counts as a whole entity when deciding whether prose needs decoding.
 ENTITY_PATTERN = "&[A-Za-z0-9#]+;"
 
+Decoder = Callable[[pa.Array], pa.Array]
+
 
 def _resolve_entities(text: str) -> str:
     try:
@@ -37,33 +40,34 @@ def _resolve_entities(text: str) -> str:
         return html.unescape(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
 
 
-def _decoder(*normal_forms: str, percent: bool = False) -> Callable[[str | None], str | None]:
+def _decoder(*normal_forms: str, percent: bool = False) -> Decoder:
     """A function that resolves entities and then normalises, once for each of the given forms."""
 
-    def decode(text: str | None) -> str | None:
-        if text is None:
-            return None
+    def decode_one(text: str) -> str:
         text = unquote(text) if percent else text
         for form in normal_forms:
             text = unicodedata.normalize(form, _resolve_entities(text))
         return text
 
+    def decode(texts: pa.Array) -> pa.Array:
+        distinct = texts.dictionary_encode()
+        return pa.array(map(decode_one, distinct.dictionary.to_pylist()), texts.type).take(distinct.indices)
+
     return decode
 
 
-def _decode_where(needed: Column, text: Column, decode: Callable) -> Column:
+def _decode_where(needed: Column, text: Column, decode: Decoder) -> Column:
     @F.arrow_udf(StringType())
     def decode_texts(batch: pa.Array) -> pa.Array:
-        return pa.array([decode(value) for value in batch.to_pylist()], pa.string())
+        return decode(batch)
 
     return F.coalesce(decode_texts.asNondeterministic()(F.when(needed, text)), text)
 
 
-def _decode_elements_where(needed: Column, texts: Column, decode: Callable) -> Column:
+def _decode_elements_where(needed: Column, texts: Column, decode: Decoder) -> Column:
     @F.arrow_udf(ArrayType(StringType()))
     def decode_lists(batch: pa.Array) -> pa.Array:
-        decoded = [values and [decode(value) for value in values] for values in batch.to_pylist()]
-        return pa.array(decoded, pa.list_(pa.string()))
+        return pa.ListArray.from_arrays(batch.offsets, decode(batch.values), mask=batch.is_null())
 
     return F.coalesce(decode_lists.asNondeterministic()(F.when(needed, texts)), texts)
 

@@ -4,18 +4,24 @@ Offsets count code points from 0 and exclude the end.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sparkrefine.functions.arrays import let, or_empty
-from sparkrefine.functions.text import trimmed
+from sparkrefine.functions.text import all_matches, trimmed
 
 PERSON = "PERSON"
 
 # Maps a text column to the array of its entities.
 Tagger = Callable[[Column], Column]
 
+# Maps a start and an end offset to the text between them.
+Excerpt = Callable[[Column, Column], Column]
+
+_BLOCK = 2048
+
 
 def entity(start: Column, end: Column, label: Column, mention: Column) -> Column:
     """One entity."""
@@ -29,9 +35,20 @@ def is_valid_span(start: Column, end: Column, text_length: Column) -> Column:
     return (start >= 0) & (start < end) & (end <= text_length)
 
 
-def covered_text(text: Column, start: Column, end: Column) -> Column:
-    """The text between two offsets."""
-    return F.substring(text, start + 1, end - start)
+def with_excerpts(text: Column, body: Callable[[Excerpt], Column]) -> Column:
+    """Pass ``body`` a function that gives the text between two offsets.
+
+    ``substring`` walks a text from its start, which is quadratic over the spans of a long one. So a long text
+    is cut into blocks once, and an excerpt reads only the blocks it lies in.
+    """
+
+    def excerpt(blocks: Column, start: Column, end: Column) -> Column:
+        first, last = ((offset / _BLOCK).cast("int") for offset in (start, end))
+        nearby = F.concat_ws("", F.slice(blocks, first + 1, last - first + 1))
+        return F.substring(nearby, start % _BLOCK + 1, end - start)
+
+    cut = F.when(F.octet_length(text) > _BLOCK, all_matches(text, f"(?s).{{1,{_BLOCK}}}+")).otherwise(F.array(text))
+    return let(cut, lambda blocks: body(partial(excerpt, blocks)))
 
 
 def person_spans(text: Column, spans: Column) -> Column:
@@ -49,11 +66,12 @@ def person_spans(text: Column, spans: Column) -> Column:
 def marked_people(text: Column, spans: Column) -> Column:
     """The :func:`person_spans` as entities."""
 
-    def as_entity(span: Column) -> Column:
+    def as_entity(span: Column, excerpt: Excerpt) -> Column:
         start, end = span["start_char"], span["end_char"]
-        return entity(start, end, span["label"], covered_text(text, start, end))
+        return entity(start, end, span["label"], excerpt(start, end))
 
-    return F.transform(person_spans(text, spans), as_entity)
+    people = person_spans(text, spans)
+    return with_excerpts(text, lambda excerpt: F.transform(people, lambda span: as_entity(span, excerpt)))
 
 
 def full_names(entities: Column) -> Column:

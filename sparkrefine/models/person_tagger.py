@@ -83,15 +83,27 @@ def _starts(pieces: Column) -> Column:
 
 
 def _labelled_words(text: Column, people: Column) -> Column:
-    """The ``features`` of each capitalised word, and as its ``label`` whether it begins in a person's span."""
+    """The ``features`` of each capitalised word, and as its ``label`` whether it begins in a person's span.
 
-    def example(piece: Column, start: Column) -> Column:
-        is_name = F.exists(people, lambda span: (span["start_char"] <= start) & (start < span["end_char"]))
-        features = piece["value"]
-        return F.when(features.isNotNull(), F.struct(features.alias("features"), is_name.alias("label")))
+    Words and the ends of spans are sorted into one sequence, along which the open spans are counted.
+    """
+
+    def event(offset: Column, opened: int, features: Column | None = None) -> Column:
+        return F.struct(offset.alias("offset"), F.lit(features).alias("features"), F.lit(opened).alias("opened"))
+
+    def word_events(pieces: Column) -> Column:
+        return F.zip_with(_starts(pieces), pieces["value"], lambda start, features: event(start, 0, features))
 
-    with_features = _pieces(text, lambda shared: shared, F.concat)
-    return F.array_compact(let(with_features, lambda pieces: F.zip_with(pieces, _starts(pieces), example)))
+    def example(features: Column, n_open: Column) -> Column:
+        return F.when(features.isNotNull(), F.struct(features.alias("features"), (n_open > 0).alias("label")))
+
+    words = let(_pieces(text, lambda shared: shared, F.concat), word_events)
+    ends = F.transform(people, lambda span: F.array(event(span["start_char"], 1), event(span["end_char"], -1)))
+    # Null features sort first, so a span opens or closes before the word at the same offset is looked at.
+    sequence = F.sort_array(F.concat(words, F.flatten(ends)))
+    return F.array_compact(
+        let(sequence, lambda events: F.zip_with(events["features"], start_offsets(events["opened"]), example))
+    )
 
 
 def _join_names(pieces: Column) -> Column:
@@ -124,7 +136,7 @@ class PersonTagger:
     def fit(cls, passages: DataFrame) -> "PersonTagger":
         """Learn from rows of ``text`` and ``spans``. Unmarked rows (null) and invalid spans are ignored."""
         text = F.col("text")
-        examples = let(person_spans(text, F.col("spans")), lambda people: _labelled_words(text, people))
+        examples = _labelled_words(text, person_spans(text, F.col("spans")))
         return cls(LinearScorer.fit(passages.dropna(subset=["text", "spans"]).select(F.inline(examples))))
 
     def __call__(self, text: Column) -> Column:

@@ -13,7 +13,7 @@ from sparkrefine.functions.arrays import let
 from sparkrefine.functions.name_rules import STOP_WORDS, initials_matches, nickname_matches
 from sparkrefine.functions.scoring import DEFAULT_WEIGHTS, Weights, confidence, shape_score
 from sparkrefine.functions.sentences import ROLE_WORDS, has_role_word, sentences, sentences_with_role
-from sparkrefine.functions.spans import Tagger, covered_text, full_names, is_valid_span
+from sparkrefine.functions.spans import Excerpt, Tagger, full_names, is_valid_span, with_excerpts
 from sparkrefine.operators.arrays import explode_numbered, filter_by_score, unzip_structs
 from sparkrefine.operators.columns import column
 
@@ -92,26 +92,26 @@ def find_people(
 
 
 def flag_role_context(
-    df: DataFrame,
-    text: str,
-    start: str,
-    end: str,
-    radius: int = ROLE_RADIUS,
-    role_words: Sequence[str] = ROLE_WORDS,
+    df: DataFrame, text: str, spans: str, radius: int = ROLE_RADIUS, role_words: Sequence[str] = ROLE_WORDS
 ) -> DataFrame:
-    """Add a span's ``mention`` and ``near_role``: whether a role word lies within ``radius`` characters.
+    """Replace a text and its list of spans by a row per span: ``span_no``, ``mention`` and ``near_role``.
 
-    Both are null for a span that does not fit the text.
+    ``near_role`` tells whether a role word lies within ``radius`` characters of the span. It is null, like
+    the mention, for a span that does not fit the text.
     """
-    body, first, last = column(text), column(start), column(end)
-    valid = is_valid_span(first, last, F.length(body))
-    window = covered_text(body, F.greatest(first - radius, F.lit(0)), last + radius)
-    return df.withColumns(
-        {
-            "mention": F.when(valid, covered_text(body, first, last)),
-            "near_role": F.when(valid, has_role_word(window, role_words)),
-        }
-    )
+
+    def flags(excerpt: Excerpt, length: Column) -> Column:
+        def flag(span: Column) -> Column:
+            start, end = span["start_char"], span["end_char"]
+            near_role = has_role_word(excerpt(F.greatest(start - radius, F.lit(0)), end + radius), role_words)
+            found = F.struct(excerpt(start, end).alias("mention"), near_role.alias("near_role"))
+            return F.when(is_valid_span(start, end, length), found)
+
+        return F.transform(column(spans), flag)
+
+    body = column(text)
+    flagged = with_excerpts(body, lambda excerpt: let(F.length(body), lambda length: flags(excerpt, length)))
+    return explode_numbered(df, flagged, "span_no", "_flag").select("*", "_flag.*").drop(text, spans, "_flag")
 
 
 def name_shape_score(df: DataFrame, name: str, out: str = "shape") -> DataFrame:

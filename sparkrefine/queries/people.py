@@ -73,8 +73,7 @@ def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_context_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each marked span, and whether a role word stands within 120 characters of it."""
-    spans = explode_numbered(read_spread(spark, data_dir, "annotated_passages"), F.col("spans"), "span_no", "span")
-    flagged = people.flag_role_context(spans.select("*", "span.*"), "text", "start_char", "end_char")
+    flagged = people.flag_role_context(read_spread(spark, data_dir, "annotated_passages"), "text", "spans")
     return flagged.select("passage_id", "span_no", "mention", "near_role")
 
 

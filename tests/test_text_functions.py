@@ -15,7 +15,7 @@ from sparkrefine.functions.name_rules import initials_matches, located_initials,
 from sparkrefine.functions.scoring import Weights, confidence, shape_score
 from sparkrefine.functions.sentences import has_role_word, sentences
 from sparkrefine.functions.text import label_key, last_segment, one_line
-from sparkrefine.operators.people import extract_people, find_people, resolve_aliases
+from sparkrefine.operators.people import extract_people, find_people, flag_role_context, resolve_aliases
 from sparkrefine.operators.text import prepare_text
 from tests.support import plain_text
 from tests.support.frames import assert_rows, values_of
@@ -131,6 +131,17 @@ def test_every_person_of_a_very_long_text_is_found_in_order(spark):
     assert found.score_ml == [0.895] * len(surnames)
 
 
+def test_spans_are_read_anywhere_in_a_long_text(spark):
+    text = "".join(f"📎é\n{number} {'team' if number % 50 == 0 else ''} " for number in range(3000))
+    spans = [(0, len(text)), *((start, start + 9) for start in range(0, len(text) - 9, 8))]
+    table = spark.createDataFrame([(text, spans)], "text string, spans array<struct<start_char: int, end_char: int>>")
+    expected = [
+        (number, text[start:end], plain_text.has_role(text[:start][-120:] + text[start : end + 120]))
+        for number, (start, end) in enumerate(spans, 1)
+    ]
+    assert_rows(flag_role_context(table, "text", "spans"), expected)
+
+
 @pytest.mark.parametrize("unit", [" ", "\n", "-", "- ", "a", "A", "Aa-", "Aa'", "AB ", ". ", "&a", "("])
 def test_long_runs_of_one_pattern_neither_stall_nor_overflow(spark, unit):
     text = f"team x{unit * 100_000}x. The team thanked XY Vorn."
