@@ -4,7 +4,8 @@ Spark has no built-in for these, so they run in Arrow UDFs. A JVM-side test blan
 UDF could not change, and Python decodes each distinct value of the rest once per batch.
 
 The UDFs are declared nondeterministic although they are not. Otherwise the optimiser copies a call into
-later filters, and the regular expressions between two calls into every use of their result.
+later filters, and the regular expressions between two calls into every use of their result. So put a
+decoded value in a column before aggregating or joining on it.
 """
 
 import html

@@ -29,13 +29,17 @@ _ABBREVIATION = "[A-Za-z]|Mr|Mrs|Ms|Dr|Prof|St"
 _CUT = rf"(?U)\s(?:(?<=\n)|(?<=[.!?;]\s)(?<!{WORD_START}(?:{_ABBREVIATION})\.\s))"
 
 
+def _pieces(text: Column) -> Column:
+    return or_empty(F.split(text, _CUT))
+
+
 def sentences(text: Column) -> Column:
     """The trimmed, non-empty sentences of a text, in order; none for null.
 
     A sentence ends at a line feed, and at '.', '!', '?' or ';' before white space, unless the full stop
     belongs to an initial or a title.
     """
-    return F.array_remove(F.transform(or_empty(F.split(text, _CUT)), trimmed), "")
+    return F.array_remove(F.transform(_pieces(text), trimmed), "")
 
 
 def located_sentences(text: Column) -> Column:
@@ -47,7 +51,7 @@ def located_sentences(text: Column) -> Column:
             starts, pieces, lambda start, piece: F.struct(start.alias("start_char"), piece.alias("sentence"))
         )
 
-    return let(or_empty(F.split(text, _CUT)), locate)
+    return let(_pieces(text), locate)
 
 
 def has_role_word(text: Column, role_words: Sequence[str] = ROLE_WORDS) -> Column:
@@ -61,4 +65,4 @@ def has_role_word(text: Column, role_words: Sequence[str] = ROLE_WORDS) -> Colum
 
 def sentences_with_role(text: Column, role_words: Sequence[str] = ROLE_WORDS) -> Column:
     """The :func:`sentences` that hold a role word."""
-    return F.filter(sentences(text), lambda sentence: has_role_word(sentence, role_words))
+    return F.transform(F.filter(_pieces(text), lambda piece: has_role_word(piece, role_words)), trimmed)

@@ -4,7 +4,8 @@ A mention is first reduced to a *form*: 'orvia kelvorn' for a full name and 'o k
 that one profile has needs no more. Among namesakes, the article's *clues* decide: the profiles it links to,
 their teams and offices, and its practice areas. A clue votes for the one namesake that has it, and says
 nothing if several do. Since that is settled per form and clue beforehand, no mention is ever compared with
-every namesake. Mentions that get no profile are grouped by form and by the teams around them.
+every namesake. A form that no profile has is taken for a misspelling if the article links to someone with
+nearly that name. Mentions that are left without a profile are grouped by form and by the teams around them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from sparkrefine.operators.columns import filter_non_empty
 from sparkrefine.operators.components import connected_components, ties_by_shared_value
 from sparkrefine.operators.people import find_people
 from sparkrefine.operators.relational import lookup
+from sparkrefine.operators.similarity import near_matches
 from sparkrefine.plans.lawyer_network import teams
 from sparkrefine.plans.lawyers import labels_of, linked_ids
 from sparkrefine.plans.name_matching import initial_and_surname
@@ -24,7 +26,7 @@ from sparkrefine.plans.news import with_clean_text
 from sparkrefine.workspace import materialize
 
 # What each kind of clue is worth. A kind counts once per candidate, so each outweighs all weaker ones.
-CLUE_WEIGHTS = {"link": 8, "colleagues": 4, "office": 2, "practice": 1}
+CLUE_WEIGHTS = {"link": 16, "spelling": 8, "colleagues": 4, "office": 2, "practice": 1}
 
 # An article that links more people than this is a list, such as of promotions, and shows no one's colleagues.
 MAX_COLLEAGUES = 64
@@ -69,24 +71,33 @@ def _mentions(digests: DataFrame) -> DataFrame:
 
 
 def _describe_profiles(profiles: DataFrame, team_of: DataFrame) -> DataFrame:
-    keyed = profiles.withColumn("key", name_key(F.col("name")))
-    described = keyed.select(
+    """Each profile's ``forms`` and clues. A double surname also goes by its first half."""
+    key = F.col("key")
+    shortened = F.when(F.col("name").rlike(r"\p{Pd}[\p{L}\p{M}]++$"), F.regexp_replace(key, " [a-z]+$", ""))
+    forms = (form(name) for name in (key, shortened) for form in (_given_and_surname, initial_and_surname))
+    described = profiles.withColumn("key", name_key(F.col("name"))).select(
         F.col("id").alias("profile_id"),
-        F.array_distinct(F.array(_given_and_surname(F.col("key")), initial_and_surname(F.col("key")))).alias("forms"),
+        F.array_distinct(F.array_compact(F.array(*forms))).alias("forms"),
         labels_of("locations").alias("offices"),
         labels_of("practices").alias("practices"),
     )
     return materialize(described.join(team_of, "profile_id", "full"), "profile-clues")
 
 
+def _linked_profiles(digests: DataFrame, described: DataFrame) -> DataFrame:
+    n_linked = F.array_size("members").alias("n_linked")
+    links = digests.select("scrape_id", n_linked, F.explode("members").alias("profile_id"))
+    return lookup(links, described, ["profile_id"])
+
+
 def _article_clues(digests: DataFrame, linked: DataFrame) -> DataFrame:
     team = F.when(F.col("n_linked") <= MAX_COLLEAGUES, F.col("team_id"))
     of_lawyers = linked.select("scrape_id", _clues(colleagues=F.array(team), office=F.col("offices")))
     return of_lawyers.union(digests.select("scrape_id", _clues(practice=F.col("areas")))).distinct()
 
 
-def _votes(contested: DataFrame, candidates: DataFrame, linked: DataFrame, article_clues: DataFrame) -> DataFrame:
-    """One row per article, contested form and clue, with the clue's ``kind`` and the namesake it ``elected``."""
+def _context_votes(contested: DataFrame, candidates: DataFrame, article_clues: DataFrame) -> DataFrame:
+    """A vote for each clue of an article that just one of the namesakes has."""
     own_clues = _clues(colleagues=F.array("team_id"), office=F.col("offices"), practice=F.col("practices"))
     telling = (
         candidates.select("form", "profile_id", own_clues)
@@ -94,35 +105,62 @@ def _votes(contested: DataFrame, candidates: DataFrame, linked: DataFrame, artic
         .agg(F.min("profile_id").alias("elected"), F.count("*").alias("n_holders"))
         .where(F.col("n_holders") == 1)
     )
-    by_context = lookup(contested.join(article_clues, "scrape_id"), telling, ["form", "kind", "clue"], "inner")
-    by_link = linked.select("scrape_id", F.explode("forms").alias("form"), F.lit("link"), "profile_id")
-    return by_context.select(*_CASE, "kind", "elected").union(by_link.join(contested, _CASE, "semi"))
+    votes = lookup(contested.join(article_clues, "scrape_id"), telling, ["form", "kind", "clue"], "inner")
+    return votes.select(*_CASE, "kind", "elected")
+
+
+def _link_votes(contested: DataFrame, unknown: DataFrame, candidates: DataFrame, linked: DataFrame) -> DataFrame:
+    """A vote for each profile that an article links to and that has the form, or nearly has an unknown one."""
+    near = near_matches(unknown.select("form"), candidates.select(F.col("form").alias("meant")))
+    misspelt = lookup(unknown, near, ["form"], "inner").select(*_CASE, "meant", F.lit("spelling").alias("kind"))
+    as_written = contested.select(*_CASE, F.col("form").alias("meant"), F.lit("link").alias("kind"))
+    linked_forms = linked.select("scrape_id", F.explode("forms").alias("meant"), F.col("profile_id").alias("elected"))
+    return as_written.union(misspelt).join(linked_forms, ["scrape_id", "meant"]).select(*_CASE, "kind", "elected")
 
 
 def _winners(votes: DataFrame) -> DataFrame:
     """For each article and form, the namesake with the most weight of clues, unless there is a tie."""
     weight = F.map_from_arrays(F.lit(list(CLUE_WEIGHTS)), F.lit(list(CLUE_WEIGHTS.values())))[F.col("kind")]
-    scores = votes.groupBy("scrape_id", "form", "elected").agg(
+    scores = votes.groupBy(*_CASE, "elected").agg(
         F.bit_or(weight).alias("score"), F.max_by("kind", weight).alias("kind")
     )
     # The winner is alone at the top if the highest score has the same first and last candidate.
     return (
-        scores.groupBy("scrape_id", "form")
+        scores.groupBy(*_CASE)
         .agg(
             F.max(F.struct("score", "elected", "kind")).alias("last"),
             F.min(F.struct(-F.col("score"), "elected")).alias("first"),
         )
         .where(F.col("last.elected") == F.col("first.elected"))
-        .select("scrape_id", "form", "last.elected", "last.kind")
+        .select(*_CASE, "last.elected", "last.kind")
+    )
+
+
+def _decide(mentions: DataFrame, described: DataFrame, linked: DataFrame, article_clues: DataFrame) -> DataFrame:
+    """For each article and form: ``n_candidates``, the chosen ``profile_id`` and the ``basis`` of the choice."""
+    n_candidates = F.col("n_candidates")
+    candidates = described.withColumn("form", F.explode("forms"))
+    namesakes = candidates.groupBy("form").agg(F.count("*").alias("n_candidates"), F.min("profile_id").alias("only"))
+    cases = materialize(lookup(mentions.select(*_CASE).distinct(), namesakes, ["form"]).na.fill(0), "cases")
+
+    contested, unknown = (cases.where(which).select(*_CASE) for which in (n_candidates > 1, n_candidates == 0))
+    by_context = _context_votes(contested, candidates, article_clues)
+    winners = _winners(by_context.union(_link_votes(contested, unknown, candidates, linked)))
+    without_vote = F.when(n_candidates == 0, "unknown").when(n_candidates == 1, "name").otherwise("ambiguous")
+    return cases.join(winners, _CASE, "left").select(
+        *_CASE,
+        n_candidates,
+        F.when(n_candidates == 1, F.col("only")).otherwise(F.col("elected")).alias("profile_id"),
+        F.coalesce("kind", without_vote).alias("basis"),
     )
 
 
 def _group_strangers(unlinked: DataFrame, article_clues: DataFrame) -> DataFrame:
     """A ``stranger_id`` that is shared by mentions of one form whose articles are connected through teams."""
-    nodes = unlinked.select(F.concat_ws("#", "form", "scrape_id").alias("node"), "scrape_id", "form")
+    nodes = unlinked.select(F.concat_ws("#", "form", "scrape_id").alias("node"), *_CASE)
     around = nodes.join(article_clues.where(F.col("kind") == "colleagues"), "scrape_id")
     grouped = connected_components(nodes, ties_by_shared_value(around, "node", ["form", "clue"]))
-    return grouped.select("scrape_id", "form", F.col("component").alias("stranger_id"))
+    return grouped.select(*_CASE, F.col("component").alias("stranger_id"))
 
 
 def disambiguate_mentions(articles: DataFrame, profiles: DataFrame, tagger: Tagger | None = None) -> DataFrame:
@@ -136,26 +174,9 @@ def disambiguate_mentions(articles: DataFrame, profiles: DataFrame, tagger: Tagg
     mentions = _mentions(digests)
     team_of = teams(digests.select(F.col("scrape_id").alias("group"), "members")).drop("team_size")
     described = _describe_profiles(profiles, team_of)
-    links = digests.select("scrape_id", F.array_size("members").alias("n_linked"), F.explode("members"))
-    linked = lookup(links.withColumnRenamed("col", "profile_id"), described, ["profile_id"])
-    article_clues = _article_clues(digests, linked)
-
-    candidates = described.withColumn("form", F.explode("forms"))
-    namesakes = candidates.groupBy("form").agg(F.count("*").alias("n_candidates"), F.min("profile_id").alias("only"))
-    cases = lookup(mentions.select("scrape_id", "form").distinct(), namesakes, ["form"]).na.fill(0, ["n_candidates"])
-    n_candidates = F.col("n_candidates")
-    winners = _winners(_votes(cases.where(n_candidates > 1).select(*_CASE), candidates, linked, article_clues))
-    decided = cases.join(winners, _CASE, "left").select(
-        "scrape_id",
-        "form",
-        n_candidates,
-        F.when(n_candidates == 1, F.col("only")).otherwise(F.col("elected")).alias("profile_id"),
-        F.when(n_candidates == 0, "unknown")
-        .when(n_candidates == 1, "name")
-        .otherwise(F.coalesce("kind", F.lit("ambiguous")))
-        .alias("basis"),
-    )
-    decided = materialize(decided, "decisions")
+    linked = _linked_profiles(digests, described)
+    article_clues = materialize(_article_clues(digests, linked), "article-clues")
+    decided = materialize(_decide(mentions, described, linked, article_clues), "decisions")
 
     strangers = _group_strangers(decided.where(F.col("profile_id").isNull()), article_clues)
     person_id = F.coalesce("profile_id", "stranger_id").alias("person_id")

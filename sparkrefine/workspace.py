@@ -17,15 +17,16 @@ _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.paralleli
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Where the setting is missing, a local session gets a temporary folder. On a cluster that is an error,
-    because no other machine could read such a folder.
+    Where the setting is missing, the context's checkpoint folder serves, and a local session without one gets
+    a temporary folder. On a cluster that is an error, because no other machine could read such a folder.
     """
     context = spark.sparkContext
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        return f"{configured.rstrip('/')}/sparkrefine-{context.applicationId}"
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="sparkrefine-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="sparkrefine-"))
     return context.getCheckpointDir()
 
 

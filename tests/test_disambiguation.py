@@ -10,7 +10,7 @@ PROFILES = [
     ("ana-1", "Ana Vorn", ["Oskholm"], ["Tax", "Banking"]),
     ("ana-2", "Ána B. Vorn", ["Frevgard"], ["Energy", "Banking"]),
     ("bo", "Bo Kel", ["Oskholm"], []),
-    ("cy", "Cy Dorn", ["OSKHOLM!"], None),
+    ("cy", "Cy Dorn–Holm", ["OSKHOLM!"], None),
     ("di", None, None, None),
 ]
 ARTICLES = [
@@ -22,6 +22,7 @@ ARTICLES = [
     (6, ["Ana Vorn"], ["di"], ["Banking"], None),
     (7, ["Ana Vorn"], [], ["Tax", "Energy"], None),
     (8, ["Eve Tane"], ["ana-2"], [], None),
+    (9, ["Anna Vron", "Anna Vorn", "Bo Kell"], ["ana-1"], [], "The team thanked CD Dorn–Holm."),
 ]
 
 
@@ -46,6 +47,10 @@ def decided(spark):
         ((6, "Ana Vorn"), None, "ambiguous"),
         ((7, "Ana Vorn"), None, "ambiguous"),
         ((8, "Eve Tane"), None, "unknown"),
+        ((9, "Anna Vorn"), "ana-1", "spelling"),
+        ((9, "Anna Vron"), None, "unknown"),
+        ((9, "Bo Kell"), None, "unknown"),
+        ((9, "CD Dorn"), "cy", "name"),
     ],
 )
 def test_the_strongest_telling_clue_decides(decided, mention, profile_id, basis):
