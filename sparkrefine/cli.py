@@ -1,7 +1,8 @@
-"""Run the sales, profile, news and deal jobs from the command line."""
+"""Run the sales, profile, news and deal jobs from the command line. @FILE reads arguments, one per line."""
 
 import argparse
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,13 @@ def _dated_path(argument: str) -> tuple[str, str]:
     return path, day
 
 
+def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return pkgutil.resolve_name(f"sparkrefine.queries.{name}")
+    except AttributeError as error:
+        raise argparse.ArgumentTypeError(f"there is no query {name}") from error
+
+
 def _sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_sales_job(spark, dict(args.files), args.destination)
 
@@ -51,11 +59,15 @@ def _train_tagger(spark: SparkSession, args: argparse.Namespace) -> None:
     PersonTagger.fit(spark.read.parquet(args.source)).save(spark, args.destination)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    args.query(spark, args.source).write.parquet(args.destination)
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="sparkrefine", description=__doc__)
+    parser = argparse.ArgumentParser(prog="sparkrefine", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, job, summary: str, source: str | None = None) -> argparse.ArgumentParser:
+    def command(name: str, job: Callable, summary: str, source: str | None = None) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(job=job)
         if source:
@@ -76,6 +88,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--run-id", help="with the same load time, continue a stopped run of this id")
     command("deals", _deals, "load valid deal briefs and quarantine the rest", "Parquet fetches")
     command("train-tagger", _train_tagger, "learn a person tagger", "Parquet passages with text and spans")
+    query = command("query", _query, "store the result of a ready-made query", "the folder of raw tables")
+    query.add_argument("query", type=_named_query, help="module and name, such as lawyers.lawyer_teams")
     return parser
 
 

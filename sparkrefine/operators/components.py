@@ -56,4 +56,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def ties_by_shared_value(df: DataFrame, node: str, values: list[str]) -> DataFrame:
     """Edges that connect all nodes with equal ``values``: one per row, to the smallest of those nodes."""
     smallest = df.groupBy(*values).agg(F.min(node).alias("smallest"))
-    return lookup(df, smallest, values, "inner").select(node, "smallest")
+    return lookup(df, smallest, values).select(node, "smallest")

@@ -68,7 +68,7 @@ def _shared_crowds(pairs: DataFrame, crowd_seats: DataFrame) -> DataFrame:
         F.when(a_has_fewer, F.col("member_b")).otherwise(F.col("member_a")).alias("partner"),
     )
     visited = lookup(probes, crowd_seats, ["member"], "inner").withColumn("member", F.col("partner"))
-    return lookup(visited, crowd_seats, ["group", "member"], "semi").select(*_PAIR)
+    return lookup(visited, crowd_seats.hint("merge"), ["group", "member"], "semi").select(*_PAIR)
 
 
 def close_ties(rosters: DataFrame, min_shared: int, min_share: Fraction, tile: int = TILE) -> DataFrame:

@@ -17,6 +17,9 @@ from sparkrefine.workspace import materialize
 STEPS_PER_PASS = 6
 MAX_PASSES = 50
 
+# A seat is four numbers, so a hash table of this many takes about 100 MB. More are shuffled instead.
+MAX_BROADCAST_SEATS = 1_000_000
+
 # A shared group has strength 0, which tells it from a private one of the same number.
 _POOL = ["group", "strength"]
 
@@ -101,11 +104,13 @@ def shared_group_pagerank(rosters: DataFrame, damping: float = 0.85, tolerance:
     1, and iteration stops once each is known to be within ``tolerance`` of its exact value, relatively.
     """
     members = _numbered_members(rosters)
-    n_members, total_strength = members.agg(F.count("*"), F.sum("strength")).first()
+    n_members, n_memberships, total_strength = members.agg(F.count("*"), F.sum("n_groups"), F.sum("strength")).first()
     if n_members == 0:
         return members.select("member", "strength", F.lit(0.0).alias("rank"))
 
     seats = _seats(rosters, members)
+    if n_members + n_memberships <= MAX_BROADCAST_SEATS:
+        seats = F.broadcast(seats)
     base = (1 - damping) / n_members
     first_guess = base + damping * F.col("strength") / total_strength
     ranks = members.withColumns({"rank": first_guess, "previous": first_guess})

@@ -64,11 +64,15 @@ def union_strict(tables: Sequence[DataFrame]) -> DataFrame:
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table with the same key columns; null keys match each other.
 
-    Spark broadcasts a side only after checking its size. Beyond that it shuffles, and adaptive execution
-    splits the hot keys of ``rows`` over many tasks. It does that only when both sides were shuffled for the
-    join itself, and a plain equality would reuse the partitioning of an aggregated ``other``. The null-safe
-    comparison prevents that reuse.
+    Unless the caller marks it so, ``rows`` is not broadcast: Spark would go by the size of its files,
+    which says little about a table that repeats values or was unnested. It may broadcast ``other`` by that size
+    in a left, semi or anti join, so ``other`` should hold distinct rows.
+
+    In a shuffled join, adaptive execution splits the hot keys of ``rows`` over many tasks. It does that only when
+    both sides were shuffled for the join itself, and a plain equality would reuse the partitioning of an
+    aggregated ``other``. The null-safe comparison prevents that reuse.
     """
     twins = {key: f"_other_key_{index}" for index, key in enumerate(keys)}
     same_key = [column(key).eqNullSafe(column(twin)) for key, twin in twins.items()]
-    return rows.join(other.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
+    other = other.withColumnsRenamed(twins)
+    return rows.join(other.hint("merge") if how == "inner" else other, same_key, how).drop(*twins.values())

@@ -66,7 +66,7 @@ def office_coverage(articles: DataFrame, profiles: DataFrame) -> DataFrame:
         "scrape_id", "areas", F.explode(linked_ids()).alias("id")
     )
     return (
-        lookup(links, profiles.select("id", labels_of("locations").alias("offices")), ["id"], "inner")
+        lookup(links, profiles.select("id", labels_of("locations").alias("offices")), ["id"])
         .withColumn("office", F.explode(computed_once("offices")))
         .withColumn("capability", F.explode(computed_once("areas")))
         .groupBy("office", "capability")

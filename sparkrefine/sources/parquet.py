@@ -22,6 +22,13 @@ def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType |
         return reader.parquet(*paths)
 
 
+def files_fingerprint(spark: SparkSession, paths: Sequence[str]) -> int | None:
+    """A number that changes when a file under the paths is added, removed or rewritten. No content is read."""
+    with few_listing_tasks(spark):
+        files = spark.read.format("binaryFile").load(list(paths))
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
 def scan_dated_files(spark: SparkSession, days: Mapping[str, str | None], schema: StructType) -> DataFrame:
     """Read Parquet files and add the ``batch_date`` that ``days`` gives for each path, as yyyyMMdd.
 

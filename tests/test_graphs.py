@@ -83,7 +83,9 @@ def test_copies_of_a_crowd_are_expanded_once(spark):
     assert_rows(close_ties(rosters, 2, Fraction(1, 5)).groupBy("n_shared").count(), [(30_000, 200 * 199 // 2)])
 
 
-def test_pagerank_with_a_star_and_a_path_whose_plain_iteration_oscillates(spark):
+@pytest.mark.parametrize("max_broadcast", [0, 10_000])
+def test_pagerank_with_a_star_and_a_path_whose_plain_iteration_oscillates(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr("sparkrefine.operators.pagerank.MAX_BROADCAST_SEATS", max_broadcast)
     star = [["hub", f"leaf{number}"] for number in range(40)]
     path = [[f"p{number}", f"p{number + 1}"] for number in range(20)]
     rosters = random_rosters(5) + star + path

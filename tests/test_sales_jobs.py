@@ -62,6 +62,20 @@ def test_other_files_replace_every_output(spark, days, tmp_path):
     assert_rows(summary, [("ranking", 3, 28, None), ("titles", 0, None, 0), ("export", 3, 28, 6)])
 
 
+def test_a_file_that_was_sent_again_under_its_name_is_not_taken_for_done(spark, days, tmp_path):
+    sales.run_sales_job(spark, days, str(tmp_path / "out"))
+    pq.write_table(as_arrow(BATCHES["20240701"]).slice(0, 0), tmp_path / "20240701.parquet")
+    summary = sales.run_sales_job(spark, days, str(tmp_path / "out"))
+    assert_rows(summary, [("ranking", 3, 28, None), ("titles", 0, None, 0), ("export", 3, 28, 6)])
+
+
+def test_the_command_line_stores_a_query(spark, odd_dir, rows, tmp_path):
+    main(["query", odd_dir, "sales.units_by_title", "--destination", str(tmp_path / "out")])
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), sales.units_by_title(rows).collect())
+    with pytest.raises(SystemExit):
+        main(["query", odd_dir, "sales.no_such_query", "--destination", str(tmp_path / "other")])
+
+
 def test_the_command_line_runs_the_job(spark, days, tmp_path, capsys):
     main(["sales", *(f"{day}={path}" for path, day in days.items()), "--destination", str(tmp_path / "out")])
     assert "78.00" in capsys.readouterr().out
