@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sparkrefine.functions.arrays import element_count
 from sparkrefine.operators.checks import refuse_nulls
 from sparkrefine.operators.columns import resolve_names, select_columns
-from sparkrefine.sources.sinks import write_parquet
+from sparkrefine.sources.outputs import Outputs
 
 
 def configured_columns(config: DataFrame, table_name: str) -> list[str]:
@@ -66,10 +66,10 @@ def export_configured_tables(config: DataFrame, tables: Mapping[str, DataFrame],
     A bad entry writes nothing and does not stop the others. Only sound entries are collected, of which there
     is at most one per given table.
     """
-    checked = check_config(config, tables)
+    checked, outputs = check_config(config, tables), Outputs(config.sparkSession, destination)
     n_rows = F.lit(None).cast("bigint")
     for name, listed in checked.where(F.col("status") == "ok").select("table_name", "columns").collect():
         trimmed = select_columns(tables[name], dict.fromkeys(resolve_names(tables[name], listed)))
-        written = write_parquet(trimmed, f"{destination}/{name}")
+        written = outputs.table(name, trimmed)
         n_rows = F.when(F.col("table_name") == name, written.agg(F.count("*")).scalar()).otherwise(n_rows)
     return checked.select("table_name", "status", "unknown_columns", n_rows.alias("n_rows"))

@@ -10,7 +10,7 @@ from sparkrefine.operators.dates import parse_date_as
 from sparkrefine.operators.relational import newest_by_key, union_strict
 from sparkrefine.operators.text import decode_string_array, decode_web_text
 from sparkrefine.plans.news import LIST_COLUMNS
-from sparkrefine.sources.sinks import write_parquet
+from sparkrefine.sources.outputs import Outputs
 from sparkrefine.workspace import materialize
 
 EXPECTED_TYPE = "deal brief"
@@ -58,16 +58,17 @@ def load_briefs(briefs: DataFrame, destination: str) -> DataFrame:
 
     Returns every fetch with its status.
     """
+    outputs = Outputs(briefs.sparkSession, destination)
     classified = materialize(classify_briefs(briefs), "briefs")
     flawed = classified.where(~F.col("status").isin("loaded", "superseded"))
-    write_parquet(flawed.withColumnRenamed("status", "reason"), f"{destination}/quarantine")
+    outputs.table("quarantine", flawed.withColumnRenamed("status", "reason"))
 
     readable = (
         classified.transform(parse_date_as, "datepublished", "published_on", strict=False)
         .transform(decode_web_text, "headline", "text")
         .transform(decode_string_array, *LIST_COLUMNS)
     )
-    write_parquet(readable.where(F.col("status") == "loaded").drop("status"), f"{destination}/briefs")
+    outputs.table("briefs", readable.where(F.col("status") == "loaded").drop("status"))
     return readable.select("fetch_id", "status", "url", "headline", "published_on")
 
 

@@ -23,7 +23,7 @@ from sparkrefine.operators.text import (
     person_name_key,
     prepare_text,
 )
-from sparkrefine.plans.runs import Run
+from sparkrefine.sources.outputs import Outputs
 from sparkrefine.sources.records import Records, from_records
 from sparkrefine.sources.schemas import ARTICLE
 from sparkrefine.workspace import materialize, spread_if_small
@@ -158,15 +158,14 @@ def run_news_job(
     tagger: Tagger | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Write ``clean``, ``raw`` and ``people`` from a table of scrapes or from records, and describe each.
+    """Publish ``clean``, ``raw`` and ``people`` from a table of scrapes or from records, and describe each.
 
-    Every run replaces the outputs. Given the ``run_id`` and load time of a stopped run, it keeps those that
-    were finished.
+    Given the ``run_id`` and load time of a stopped run, the job writes only the outputs that are missing.
     """
     at = utc_time(at)
     table, version = _checked_scrapes(spark, scrapes)
-    run = Run(spark, destination, run_id and f"{run_id} {at}")
-    clean = run.table("clean", news_clean(table, site, at, version))
-    raw = run.table("raw", news_raw(table, at))
-    people = run.table("people", news_people(clean, tagger))
+    outputs = Outputs(spark, destination, run_id and f"{run_id} {at}")
+    clean = outputs.table("clean", news_clean(table, site, at, version))
+    raw = outputs.table("raw", news_raw(table, at))
+    people = outputs.table("people", news_people(clean, tagger))
     return describe_news_tables(NewsTables(clean, raw, people), at)

@@ -13,7 +13,7 @@ from sparkrefine.operators.arrays import (
 )
 from sparkrefine.operators.dates import parse_date_as
 from sparkrefine.operators.relational import union_strict
-from sparkrefine.sources.sinks import write_parquet
+from sparkrefine.sources.outputs import Outputs
 
 CREDIT_LISTS = ("lawyer_names", "lawyer_link")
 
@@ -51,7 +51,7 @@ def credit_pairs(scrapes: DataFrame, strict: bool = False) -> DataFrame:
 def export_without_empty_lists(tables: Mapping[str, DataFrame], destination: str) -> DataFrame:
     """Write each table less the list columns that never hold an element, and report on every list column."""
     for name, table in tables.items():
-        write_parquet(drop_empty_array_columns(table), f"{destination}/{name}")
+        Outputs(table.sparkSession, destination).table(name, drop_empty_array_columns(table))
     counts = [array_element_counts(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()]
     return union_strict(counts).withColumn("dropped", F.col("n_elements") == 0)
 

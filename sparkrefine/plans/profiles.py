@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrefine.functions.dates import utc_time
@@ -13,8 +13,8 @@ from sparkrefine.operators.dates import stamp_sync_time
 from sparkrefine.operators.hashing import payload_hash
 from sparkrefine.operators.relational import dedupe_by_key, union_evolving
 from sparkrefine.operators.text import id_from_path, normalize_label
-from sparkrefine.plans.runs import Run
 from sparkrefine.sources.json_documents import listed_files, read_documents, strict_records
+from sparkrefine.sources.outputs import Outputs
 from sparkrefine.sources.schemas import PROFILE
 from sparkrefine.workspace import materialize
 
@@ -81,13 +81,12 @@ def run_profiles_job(
     at: datetime | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Write ``raw``, ``header``, ``locations`` and ``rejected`` from JSON files, and describe each.
+    """Publish ``raw``, ``header``, ``locations`` and ``rejected`` from JSON files, and describe each.
 
-    Every run replaces the outputs. Given the ``run_id`` and load time of a stopped run, it keeps those that
-    were finished.
+    Given the ``run_id`` and load time of a stopped run, the job writes only the outputs that are missing.
     """
     at = utc_time(at)
-    run = Run(spark, destination, run_id and f"{run_id} {at}")
+    outputs = Outputs(spark, destination, run_id and f"{run_id} {at}")
     documents = read_documents(spark, source)
     parsed = parse_documents(documents)
     records = accepted_records(parsed)
@@ -98,8 +97,9 @@ def run_profiles_job(
     }
     empty_files = listed_files(documents).join(parsed, "file_name", "anti").withColumn("body", F.lit(""))
 
-    def describe(name: str, table: DataFrame, *measures) -> DataFrame:
-        return run.table(name, table).agg(F.lit(name).alias("output_name"), F.count("*").alias("n_rows"), *measures)
+    def publish(name: str, table: DataFrame, *measures: Column) -> DataFrame:
+        written = outputs.table(name, table)
+        return written.agg(F.lit(name).alias("output_name"), F.count("*").alias("n_rows"), *measures)
 
-    described = [describe(name, table, F.count_distinct("id").alias("n_ids")) for name, table in tables.items()]
-    return union_evolving([*described, describe("rejected", rejected_documents(parsed).unionByName(empty_files))])
+    described = [publish(name, table, F.count_distinct("id").alias("n_ids")) for name, table in tables.items()]
+    return union_evolving([*described, publish("rejected", rejected_documents(parsed).unionByName(empty_files))])

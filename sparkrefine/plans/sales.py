@@ -13,7 +13,7 @@ from sparkrefine.operators.columns import column, fill_defaults, filter_non_empt
 from sparkrefine.operators.dates import add_year_month, stamp_batch_date
 from sparkrefine.operators.ordering import rank_globally
 from sparkrefine.operators.relational import union_evolving
-from sparkrefine.plans.runs import Run
+from sparkrefine.sources.outputs import Outputs
 from sparkrefine.sources.parquet import files_fingerprint, scan_dated_files
 from sparkrefine.sources.schemas import SALES_EXPORT, SALES_FILE, SELLER_RANKING
 from sparkrefine.sources.sinks import read_csv, read_parquet, write_csv, write_partitioned
@@ -98,16 +98,17 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def run_sales_job(spark: SparkSession, days: Mapping[str, str | None], destination: str) -> DataFrame:
-    """Write ``ranking`` (CSV), ``titles`` and ``export`` under the destination and describe each.
+    """Publish ``ranking`` (CSV), ``titles`` and ``export`` under the destination and describe each.
 
     ``days`` maps each delivered file to its yyyyMMdd. Started again with the same, unchanged files, the job
-    writes only the outputs that are missing. With any others it replaces them all.
+    writes only the outputs that are missing. With any others it writes a new version of each.
     """
     facts = consolidate_files(spark, days)
-    run = Run(spark, destination, json.dumps([files_fingerprint(spark, list(days)), dict(days)], sort_keys=True))
-    ranking = run.output("ranking", lambda path: write_csv(seller_ranking(facts), path, mode="overwrite"))
-    titles = run.table("titles", units_by_title(facts))
-    export = run.output("export", lambda path: sales_export(facts, path))
+    run_id = json.dumps([files_fingerprint(spark, list(days)), dict(days)], sort_keys=True)
+    outputs = Outputs(spark, destination, run_id)
+    ranking = outputs.publish("ranking", lambda path: write_csv(seller_ranking(facts), path))
+    titles = outputs.table("titles", units_by_title(facts))
+    export = outputs.publish("export", lambda path: sales_export(facts, path))
 
     revenue = F.coalesce(total_revenue(), F.lit(0)).alias("revenue")
     written = {

@@ -55,10 +55,10 @@ def load_new_files(rows: DataFrame, offered_files: DataFrame, path: str) -> None
         if pending.isEmpty():
             return
     with commits.commit(spark, path, "load") as folder:
-        taken = write_parquet(pending, f"{folder}/files", mode="error")
+        taken = write_parquet(pending, f"{folder}/files")
         # Unlike the join, this range reaches the scan, which then skips the row groups of other files.
         in_range = F.col("file_id").between(*taken.agg(F.min("file_id"), F.max("file_id")).first())
-        write_parquet(facts_of_files(rows.where(in_range), taken), f"{folder}/facts", mode="error")
+        write_parquet(facts_of_files(rows.where(in_range), taken), f"{folder}/facts")
 
 
 def load_report(spark: SparkSession, path: str) -> DataFrame:

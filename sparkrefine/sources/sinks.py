@@ -22,9 +22,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool =
     return spark.read.csv(path, schema, header=header, multiLine=may_span_lines, nullValue="\0")
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write a Parquet folder, by default in place of what it held, and return the written table."""
-    df.write.parquet(path, mode=mode)
+def write_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet folder and return the written table. An existing destination is an error."""
+    df.write.parquet(path)
     return read_parquet(df.sparkSession, path, df.schema)
 
 

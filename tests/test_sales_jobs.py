@@ -1,4 +1,5 @@
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -6,6 +7,7 @@ import pytest
 
 from sparkrefine.cli import main
 from sparkrefine.plans import sales, sales_loads
+from sparkrefine.sources.outputs import Outputs
 from sparkrefine.sources.tables import read_table
 from tests.support.frames import assert_rows
 from tests.support.stops import Stopped, files_under, stop_at
@@ -53,13 +55,16 @@ def test_a_stopped_job_writes_only_what_is_missing(spark, days, tmp_path):
     finished = files_under(out / "ranking") | files_under(out / "titles")
     assert_rows(sales.run_sales_job(spark, days, str(out)), SUMMARY)
     assert finished.items() <= files_under(out).items()
-    assert len(list(out.glob("export/year=2024/month=0[78]/id=*/*.parquet"))) == 6
+    export = Path(Outputs(spark, str(out)).latest("export"))
+    assert len(list(export.glob("year=2024/month=0[78]/id=*/*.parquet"))) == 6
 
 
-def test_other_files_replace_every_output(spark, days, tmp_path):
+def test_other_files_give_a_new_version_of_every_output(spark, days, tmp_path):
     sales.run_sales_job(spark, days, str(tmp_path / "out"))
+    earlier = files_under(tmp_path)
     summary = sales.run_sales_job(spark, dict(list(days.items())[1:]), str(tmp_path / "out"))
     assert_rows(summary, [("ranking", 3, 28, None), ("titles", 0, None, 0), ("export", 3, 28, 6)])
+    assert earlier.items() <= files_under(tmp_path).items()
 
 
 def test_a_file_that_was_sent_again_under_its_name_is_not_taken_for_done(spark, days, tmp_path):

@@ -10,6 +10,7 @@ from sparkrefine.plans import deals, news, news_changes, news_quality, profile_m
 from sparkrefine.plans.column_config import export_configured_tables
 from sparkrefine.queries import inputs
 from sparkrefine.sources.keyed_table import KeyedTable
+from sparkrefine.sources.outputs import Outputs
 from sparkrefine.sources.tables import read_table, table_path
 from tests.support import odd_tables, plain_results
 from tests.support.frames import assert_rows
@@ -37,7 +38,7 @@ def odd(spark, odd_dir):
 
 @pytest.fixture
 def written(spark, tmp_path):
-    return lambda name: spark.read.parquet(str(tmp_path / name))
+    return Outputs(spark, str(tmp_path)).read
 
 
 @pytest.fixture
@@ -66,7 +67,7 @@ def test_the_profile_job_stamps_one_load_time(spark, crawl, tmp_path, written):
     assert len({row.syncstartdatetime for name in ("raw", "header") for row in written(name).collect()}) == 1
 
 
-def test_merging_headers_writes_only_changes_and_is_repeatable(spark, odd, odd_dir, tmp_path, written):
+def test_merging_headers_writes_only_changes_and_is_repeatable(spark, odd, odd_dir, tmp_path):
     table = KeyedTable(spark, str(tmp_path), profile_merges.HEADER_KEY)
     table.replace_all(profile_merges.headers_from_crawls(odd("profile_crawls")))
     before, records = table.read().collect(), inputs.newest_crawl(spark, odd_dir)
@@ -75,7 +76,7 @@ def test_merging_headers_writes_only_changes_and_is_repeatable(spark, odd, odd_d
     assert_rows(table.read(), before)
 
     merged = profile_merges.merge_headers(table, profiles.profiles_header(records, AT)).drop("merge_action").collect()
-    assert_rows(written(max(tmp_path.glob("*.delta")).name).select("id"), [("cy",), ("new",)])
+    assert_rows(spark.read.parquet(str(max(tmp_path.glob("*.delta")))).select("id"), [("cy",), ("new",)])
     again = profile_merges.merge_headers(table, profiles.profiles_header(records, datetime(2025, 1, 1)))
     assert {row.merge_action for row in again.collect()} == {"unchanged", "absent"}
     assert_rows(table.read(), merged)
@@ -120,7 +121,7 @@ def test_the_news_job_checks_its_input_before_writing(spark, odd, tmp_path):
 
 
 def test_a_news_job_that_is_rerun_after_a_stop_doubles_nothing(spark, odd, odd_dir, tmp_path):
-    with pytest.raises(Stopped), stop_at("sparkrefine.plans.runs.write_parquet", call=3):
+    with pytest.raises(Stopped), stop_at(MARKING, call=3):
         main(["news", table_path(odd_dir, "news_scrapes"), "--site", "newsroom", "--destination", str(tmp_path)])
     summary = news.run_news_job(spark, odd("news_scrapes"), str(tmp_path), "newsroom", AT)
     assert_rows(summary, plain_results.news_full_run(odd_dir))
