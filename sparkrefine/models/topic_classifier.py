@@ -2,70 +2,72 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkrefine.functions.text import all_matches
+from sparkrefine.functions.text import all_matches, one_line
 from sparkrefine.operators.columns import column
+from sparkrefine.workspace import materialize
 
-# The model has one weight per label and word bucket. More labels get fewer buckets, which bounds its size.
+# The model has one weight per label and word. More labels get a smaller vocabulary, which bounds its size.
 MAX_WEIGHTS = 1 << 23
-MAX_BUCKETS = 1 << 16
-MIN_BUCKETS = 1 << 10
+MAX_VOCABULARY = 1 << 16
+MAX_LABELS = 1 << 13
 
 
 def _with_words(df: DataFrame, text: str) -> DataFrame:
-    words = all_matches(F.lower(F.coalesce(column(text), F.lit(""))), r"[\p{L}\p{M}]{2,}")
+    words = all_matches(F.lower(one_line(F.coalesce(column(text), F.lit("")))), r"[\p{L}\p{M}]{2,}")
     return df.withColumn("_words", F.array_distinct(words))
 
 
-def _with_vector(df: DataFrame, n_buckets: int) -> DataFrame:
-    return HashingTF(numFeatures=n_buckets, inputCol="_words", outputCol="_vector").transform(df)
+def _vectorizer(examples: DataFrame, size: int) -> CountVectorizerModel:
+    """Counts the most widespread words. One that occurs in a single text teaches nothing about others."""
+    counts = examples.select(F.explode("_words").alias("word")).groupBy("word").count().where("count > 1")
+    vocabulary = [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)]
+    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "_words", "_vector")
 
 
 @dataclass(frozen=True)
 class TopicClassifier:
     """Complement naive Bayes (Rennie et al., 2003) over the distinct words of a text.
 
-    It trains in one pass and, unlike the plain kind, does not favour the frequent labels.
+    It trains by counting, without iterations, and unlike the plain kind does not favour the frequent labels.
     """
 
     labels: tuple[str, ...]
-    model: NaiveBayesModel | None
+    model: PipelineModel | None
 
     @classmethod
-    def fit(cls, df: DataFrame, text: str, labels: str, smoothing: float = 0.2) -> "TopicClassifier":
+    def fit(cls, df: DataFrame, text: str, labels: str) -> "TopicClassifier":
         """Learn from a text column and a list column of distinct labels, which share the row's weight."""
-        examples = _with_words(df, text).select("_words", column(labels).alias("labels"))
-        max_labels = MAX_WEIGHTS // MIN_BUCKETS
-        found = examples.select(F.explode("labels")).distinct().take(max_labels + 1)
-        if len(found) > max_labels:
-            raise ValueError(f"cannot learn more than {max_labels} different labels")
-        names = sorted(row[0] for row in found)
+        examples = materialize(_with_words(df, text).select("_words", column(labels).alias("labels")), "topics")
+        names = sorted(row[0] for row in examples.select(F.explode("labels")).distinct().take(MAX_LABELS + 1))
+        if len(names) > MAX_LABELS:
+            raise ValueError(f"cannot learn more than {MAX_LABELS} different labels")
         if not names:
             return cls((), None)
 
-        weighted = _with_vector(examples, min(MAX_BUCKETS, MAX_WEIGHTS // len(names))).select(
-            "_vector", F.try_divide(F.lit(1), F.array_size("labels")).alias("weight"), F.explode("labels")
-        )
-        indexed = weighted.withColumn("label", F.array_position(F.lit(names), F.col("col")) - 1)
+        vectorizer = _vectorizer(examples, min(MAX_VOCABULARY, MAX_WEIGHTS // len(names)))
+        weight = F.try_divide(F.lit(1), F.array_size("labels")).alias("weight")
+        weighted = vectorizer.transform(examples).select("_vector", weight, F.explode("labels").alias("name"))
         learner = NaiveBayes(
+            modelType="complement",
             featuresCol="_vector",
             weightCol="weight",
             predictionCol="_prediction",
             probabilityCol="",
             rawPredictionCol="",
-            modelType="complement",
-            smoothing=smoothing,
         )
-        return cls(tuple(names), learner.fit(indexed))
+        bayes = learner.fit(weighted.withColumn("label", F.array_position(F.lit(names), F.col("name")) - 1))
+        return cls(tuple(names), PipelineModel([vectorizer, bayes]))
 
     def predict(self, df: DataFrame, text: str, out: str) -> DataFrame:
         """Add the likeliest label of each text; null if there was nothing to learn from."""
         if self.model is None:
             return df.withColumn(out, F.lit(None).cast("string"))
-        predicted = self.model.transform(_with_vector(_with_words(df, text), self.model.numFeatures))
         label = F.get(F.lit(list(self.labels)), F.col("_prediction").cast("int"))
-        return predicted.withColumn(out, label).drop("_words", "_vector", "_prediction")
+        predicted = self.model.transform(_with_words(df, text)).withColumn(out, label)
+        return predicted.drop("_words", "_vector", "_prediction")
