@@ -4,7 +4,7 @@ The files have no seller column, so ``id`` stands for the seller throughout.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +57,9 @@ def with_batch_date(rows: DataFrame, files: DataFrame) -> DataFrame:
     return rows.join(dated_files(files).select("file_id", "batch_date"), "file_id", "left")
 
 
-def sales_consolidated(batches: Mapping[str, DataFrame], fill: bool = True) -> DataFrame:
-    """One fact table from batches with drifting columns, each given under its day as yyyyMMdd."""
-    return sales_facts(union_evolving([stamp_batch_date(rows, day) for day, rows in batches.items()]), fill)
+def sales_consolidated(batches: Iterable[tuple[str, DataFrame]], fill: bool = True) -> DataFrame:
+    """One fact table from batches with drifting columns, each paired with its yyyyMMdd; days may repeat."""
+    return sales_facts(union_evolving([stamp_batch_date(rows, day) for day, rows in batches]), fill)
 
 
 def consolidate_files(spark: SparkSession, days: Mapping[str, str | None], fill: bool = True) -> DataFrame:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,12 +57,13 @@ def spread_if_small(df: DataFrame, megabytes_per_core: int = 2) -> DataFrame:
 
     Spark sizes tasks by bytes, which leaves most cores idle when few bytes need much work, as texts do.
     """
-    spark, files = df.sparkSession, df.inputFiles()
+    spark, files = df.sparkSession, [] if df.isStreaming else df.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if not 0 < len(files) < cores:
         return df
-    megabytes = sum(filesystem.size_in_bytes(spark, unquote(file)) for file in files) / 2**20
-    return df.repartition(cores) if megabytes < cores * megabytes_per_core else df
+    running_sizes = accumulate(filesystem.size_in_bytes(spark, unquote(file)) for file in files)
+    is_small = all(size < cores * megabytes_per_core * 2**20 for size in running_sizes)
+    return df.repartition(cores) if is_small else df
 
 
 @contextmanager

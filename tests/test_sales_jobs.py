@@ -42,7 +42,7 @@ def files(spark, odd_dir):
 
 
 def test_a_seller_without_prices_ranks_last_unless_nulls_are_filled(spark):
-    batches = {day: spark.createDataFrame(as_arrow(batch)) for day, batch in BATCHES.items()}
+    batches = [(day, spark.createDataFrame(as_arrow(batch))) for day, batch in BATCHES.items()]
     filled, as_delivered = (sales.seller_ranking(sales.sales_consolidated(batches, fill)) for fill in (True, False))
     assert_rows(filled, [(1, 40, 1), (2, 40, 2), (3, 0, 3), (4, -2, 4)])
     assert_rows(as_delivered, [(1, 40, 1), (2, 40, 2), (4, -2, 3), (3, None, 4)])
