@@ -1,5 +1,7 @@
 """Follow articles across loads: merge a later load into the stored table, and find edits between scrapes."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,16 +9,22 @@ from sparkrefine.functions.decoding import web_text, web_texts
 from sparkrefine.operators.columns import filter_not_null
 from sparkrefine.operators.ordering import with_previous
 from sparkrefine.operators.relational import newest_by_key
-from sparkrefine.plans.news import LIST_COLUMNS
+from sparkrefine.plans.news import LIST_COLUMNS, decode_articles
 from sparkrefine.sources.keyed_table import KeyedTable
 
 ARTICLE_KEY = ["hash_cols"]
 CONTENT_COLUMNS = ("headline", "datepublished", "text", *LIST_COLUMNS)
 
 
-def merge_articles(table: KeyedTable, clean: DataFrame) -> None:
-    """Store each identity's newest article, unless the table has that scrape or a later one."""
-    table.upsert(table.newer_than_stored(newest_by_key(clean, ARTICLE_KEY, "scrape_id"), "scrape_id"))
+def merge_scrapes(table: KeyedTable, scrapes: DataFrame, site: str, at: datetime | None = None) -> None:
+    """Store each identity's newest scrape as a clean article, unless the table has that scrape or a later one.
+
+    Within a site the identity follows from the decoded url, so one shuffle on that removes both the repeats of
+    a url and its other encodings.
+    """
+    addressed = scrapes.withColumn("_address", F.coalesce(web_text(F.col("url")), F.lit("")))
+    newest = newest_by_key(addressed, ["_address"], "scrape_id").drop("_address")
+    table.upsert(table.newer_than_stored(decode_articles(newest, site, at), "scrape_id"))
 
 
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -21,10 +21,17 @@ from sparkrefine.workspace import materialize
 # How Spark spells a null partition value in a folder name.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _CONCURRENT_WRITES = 16
+_MAX_IDS_IN_FILTER = 1000
 
 
 def facts_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The dated facts of just the listed files, each with its ``file_id``."""
+    """The dated facts of just the listed files, each with its ``file_id``.
+
+    The ids of a few files are also given to the scan, which can then skip the rest of the history.
+    """
+    some_ids = [file.file_id for file in files.select("file_id").take(_MAX_IDS_IN_FILTER + 1)]
+    if len(some_ids) <= _MAX_IDS_IN_FILTER:
+        rows = rows.where(F.col("file_id").isin(some_ids))
     return sales_facts(rows.join(dated_files(files).select("file_id", "batch_date"), "file_id"))
 
 
@@ -56,9 +63,7 @@ def load_new_files(rows: DataFrame, offered_files: DataFrame, path: str) -> None
             return
     with commits.commit(spark, path, "load") as folder:
         taken = write_parquet(pending, f"{folder}/files")
-        # Unlike the join, this range reaches the scan, which then skips the row groups of other files.
-        in_range = F.col("file_id").between(*taken.agg(F.min("file_id"), F.max("file_id")).first())
-        write_parquet(facts_of_files(rows.where(in_range), taken), f"{folder}/facts")
+        write_parquet(facts_of_files(rows, taken), f"{folder}/facts")
 
 
 def load_report(spark: SparkSession, path: str) -> DataFrame:
@@ -101,7 +106,9 @@ def correct_export(rows: DataFrame, published_files: DataFrame, wanted_files: Da
     touched = export_rows(facts_of_files(rows, changed)).select(*EXPORT_PARTITIONS).distinct()
     touched = materialize(touched, "touched-partitions")
 
-    rebuilt = lookup(export_rows(facts_of_files(rows, wanted)).drop("file_id"), touched, EXPORT_PARTITIONS, "semi")
+    months = ["year", "month"]
+    same_months = lookup(export_rows(dated_files(wanted)), touched.select(*months).distinct(), months, "semi")
+    rebuilt = lookup(export_rows(facts_of_files(rows, same_months)), touched, EXPORT_PARTITIONS, "semi").drop("file_id")
     write_partitioned(rebuilt, path, EXPORT_PARTITIONS, only_present=True)
     still_filled = rebuilt.select(*EXPORT_PARTITIONS).distinct()
     _overwrite_with_no_rows(lookup(touched, still_filled, EXPORT_PARTITIONS, "anti"), rebuilt, path)

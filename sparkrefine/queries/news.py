@@ -60,13 +60,10 @@ def news_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store what was scraped before the earlier load time, merge the rest in, and show what became of each."""
     scrapes = read_table(spark, data_dir, "news_scrapes")
     is_early = F.col("scraped_at") < utc_literal(inputs.EARLIER_LOAD_TIME)
-    first = news.news_clean(scrapes.where(is_early), inputs.NEWS_SITE, inputs.EARLIER_LOAD_TIME)
-    second = news.news_clean(scrapes.where(~is_early), inputs.NEWS_SITE, inputs.LOAD_TIME)
-
     table = KeyedTable(spark, scratch_path(spark, "articles"), news_changes.ARTICLE_KEY)
-    news_changes.merge_articles(table, first)
+    news_changes.merge_scrapes(table, scrapes.where(is_early), inputs.NEWS_SITE, inputs.EARLIER_LOAD_TIME)
     before = table.read()
-    news_changes.merge_articles(table, second)
+    news_changes.merge_scrapes(table, scrapes.where(~is_early), inputs.NEWS_SITE, inputs.LOAD_TIME)
     return news_changes.merge_actions(before, table.read()).select(
         "hash_cols", "scrape_id", "url", "id", "headline", "lawyer_link", LOAD_TIME_COLUMN, "merge_action"
     )

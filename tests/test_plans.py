@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkrefine.operators.people import extract_people
 from sparkrefine.operators.relational import lookup
+from sparkrefine.plans.sales_loads import facts_of_files
 from sparkrefine.sources.sinks import write_partitioned
 from sparkrefine.sources.tables import read_table
 from sparkrefine.workspace import materialize
@@ -39,6 +40,11 @@ def test_filters_and_projections_reach_the_scan(plan):
     assert "ReadSchema: struct<title:string,sales:int>" in plan("units_by_title")
 
 
+def test_loading_a_few_files_does_not_scan_the_others(spark, odd_dir):
+    rows, files = (read_table(spark, odd_dir, name) for name in ("listing_rows", "listing_files"))
+    assert "In(file_id, [1,2])" in plan_of(facts_of_files(rows, files.where("batch_day = '20240603'")))
+
+
 @pytest.mark.parametrize("name", ["article_links_to_profiles", "capability_monthly_trend", "news_key_collisions"])
 def test_reports_on_clean_articles_do_not_read_their_text(plan, name):
     assert "text:string" not in plan(name)

@@ -129,10 +129,10 @@ def test_a_news_job_that_is_rerun_after_a_stop_doubles_nothing(spark, odd, odd_d
 
 def test_merging_old_or_repeated_articles_alters_nothing(spark, odd, tmp_path):
     table, scrapes = KeyedTable(spark, str(tmp_path), news_changes.ARTICLE_KEY), odd("news_scrapes")
-    news_changes.merge_articles(table, news.news_clean(scrapes, "site", AT))
+    news_changes.merge_scrapes(table, scrapes, "site", AT)
     stored = table.read().collect()
     for load in scrapes, scrapes.where("scrape_id < 5"):
-        news_changes.merge_articles(table, news.news_clean(load, "site", datetime(2025, 1, 1)))
+        news_changes.merge_scrapes(table, load, "site", datetime(2025, 1, 1))
     assert_rows(table.read(), stored)
 
 
