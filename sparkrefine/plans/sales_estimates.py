@@ -69,22 +69,19 @@ def frequent_titles(rows: DataFrame, min_share: float = 0.005, max_error: float
     threshold = min_share - max_error
     listed = math.ceil(1 / (threshold - max_error))
     tracked = F.lit(max(listed, math.ceil(_FREQUENT_ITEMS_ERROR / max_error)))
-    # Spark cannot combine zero sketches, so one null title, which counts for nothing, is always there.
-    no_title = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(None).cast("string"))
-    titles = filter_non_empty(rows, "title").select("title").union(no_title)
     branches = (
-        titles.withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        filter_non_empty(rows, "title")
+        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
         .groupBy("branch")
-        .agg(
-            F.count("title").alias("n_titled"),
-            F.call_function("approx_top_k_accumulate", F.col("title"), tracked).alias("sketch"),
-        )
+        .agg(row_count(), F.call_function("approx_top_k_accumulate", F.col("title"), tracked).alias("sketch"))
     )
     sketch = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    top = F.call_function("approx_top_k_estimate", sketch, F.lit(listed + 1))
+    top = F.call_function("approx_top_k_estimate", sketch, F.lit(listed))
+    # Without a group, a task that has no sketch would still have to combine one, and Spark fails at that.
     return (
-        branches.agg(F.sum("n_titled").alias("n_titled"), top.alias("top"))
+        branches.groupBy(F.lit("all"))
+        .agg(F.sum("n_rows").alias("n_titled"), top.alias("top"))
         .select("n_titled", F.inline("top").alias("title", "n_rows"))
-        .where(F.col("title").isNotNull() & (F.col("n_rows") >= threshold * F.col("n_titled")))
+        .where(F.col("n_rows") >= threshold * F.col("n_titled"))
         .drop("n_titled")
     )
