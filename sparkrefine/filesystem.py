@@ -1,4 +1,7 @@
-"""The few file system calls that Spark's readers and writers do not offer. None of them removes anything."""
+"""The few file system calls that Spark's readers and writers do not offer."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -35,6 +38,19 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+@contextmanager
+def own_folder(spark: SparkSession, path: str) -> Iterator[None]:
+    """Make a folder and remove it when the block ends. One that is already there is refused, and so never removed."""
+    file_system, location = _open(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    try:
+        yield
+    finally:
+        file_system.delete(location, True)
+
+
 def full_uris(spark: SparkSession, paths: list[str]) -> list[str]:
     """The paths spelled as a scan reports them in ``_metadata.file_path``."""
     path_class = spark._jvm.org.apache.hadoop.fs.Path

@@ -7,7 +7,7 @@ adds edges, and the number of passes grows with the logarithm of a component's s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkrefine.operators.relational import lookup
+from sparkrefine.operators.relational import lookup, salted_lookup
 from sparkrefine.workspace import materialize
 
 
@@ -35,20 +35,27 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return degrees.where((F.col("end") == 0) & (F.col("degree") > 1)).isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add ``component``, the smallest connected node, and ``component_size`` to a table of distinct nodes.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``node, component``: each node that is connected to a smaller one, with the smallest of those.
 
-    The node is the first column of ``nodes``. The first two columns of ``edges`` tie two of them, in either
-    order; repeats and loops do no harm.
+    The first two columns of ``edges`` tie two nodes, in either order; repeats and loops do no harm.
     """
-    node, (one, other) = nodes.columns[0], edges.columns[:2]
+    one, other = edges.columns[:2]
     oriented = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     stars = materialize(oriented.where(F.col("high") != F.col("low")).distinct(), "components")
     while not _is_star_forest(stars):
         stars = materialize(_small_star(_large_star(stars)), "components")
+    return stars.toDF("node", "component")
 
-    sizes = stars.groupBy(F.col("low").alias("component")).agg((F.count("*") + 1).alias("component_size"))
-    labelled = lookup(nodes, stars.toDF(node, "component"), [node])
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add ``component``, the smallest connected node, and ``component_size`` to a table of distinct nodes.
+
+    The node is the first column of ``nodes``; ``edges`` is as for :func:`component_roots`.
+    """
+    node, roots = nodes.columns[0], component_roots(edges)
+    sizes = roots.groupBy("component").agg((F.count("*") + 1).alias("component_size"))
+    labelled = lookup(nodes, roots.toDF(node, "component"), [node])
     labelled = labelled.withColumn("component", F.coalesce("component", node))
     return lookup(labelled, sizes, ["component"]).na.fill(1, ["component_size"])
 
@@ -56,4 +63,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def ties_by_shared_value(df: DataFrame, node: str, values: list[str]) -> DataFrame:
     """Edges that connect all nodes with equal ``values``: one per row, to the smallest of those nodes."""
     smallest = df.groupBy(*values).agg(F.min(node).alias("smallest"))
-    return lookup(df, smallest, values).select(node, "smallest")
+    return salted_lookup(df, smallest, values, spread_by=[node]).select(node, "smallest")

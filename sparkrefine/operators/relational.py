@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkrefine.operators.checks import column_types, require_same_columns
 from sparkrefine.operators.columns import column
+from sparkrefine.workspace import task_count
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column] | None = None) -> DataFrame:
@@ -76,3 +77,21 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     same_key = [column(key).eqNullSafe(column(twin)) for key, twin in twins.items()]
     other = other.withColumnsRenamed(twins)
     return rows.join(other.hint("merge") if how == "inner" else other, same_key, how).drop(*twins.values())
+
+
+def salt(df: DataFrame, spread_by: Sequence[str]) -> Column:
+    """A number below the task count that follows from the given columns, so that a retried task agrees on it."""
+    return F.pmod(F.xxhash64(*map(column, spread_by)), F.lit(task_count(df.sparkSession)))
+
+
+def salted_lookup(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Like :func:`lookup`, but a hot key is always dealt out to all tasks, by the columns ``spread_by``.
+
+    A row of ``other`` is copied only for the salts that its key really has, so rare keys cost no copies. The keys
+    of ``rows`` are read twice; store a table that is costly to compute.
+    """
+    salted = rows.withColumn("_salt", salt(rows, spread_by))
+    copies = lookup(salted.select(*map(column, keys), "_salt").distinct(), other, keys, "inner")
+    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")

@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from itertools import accumulate
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
+from itertools import accumulate, count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,9 @@ from sparkrefine import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,15 +39,41 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Within the block, use these settings wherever the session has none of its own."""
+    missing = [name for name in values if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, values[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    """Once the table is written nothing reads its shuffle files again, so Spark is told to free them."""
+    with settings(df.sparkSession, {_FREE_SHUFFLES_SETTING: True}):
+        df.write.parquet(path, compression="zstd")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write the table to the shared folder and read it back.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the copy can be
     read by column, and Spark knows its true size when it chooses a join.
     """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _store(df, scratch_path(df.sparkSession, label))
+
+
+@contextmanager
+def interim_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Yield a function like :func:`materialize` whose tables are removed when the block ends."""
+    folder, numbers = scratch_path(spark, label), count()
+    with filesystem.own_folder(spark, folder):
+        yield lambda df: _store(df, f"{folder}/{next(numbers)}")
 
 
 def task_count(spark: SparkSession) -> int:
@@ -66,17 +95,9 @@ def spread_if_small(df: DataFrame, megabytes_per_core: int = 2) -> DataFrame:
     return df.repartition(cores) if is_small else df
 
 
-@contextmanager
-def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, list folders with a few tasks per core, unless the session has its own setting.
 
     By default Spark starts a task for each folder, and scheduling those takes longer than listing them.
     """
-    if spark.conf.get(_LISTING_TASKS_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS_SETTING, 2 * spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_LISTING_TASKS_SETTING)
+    return settings(spark, {_LISTING_TASKS_SETTING: 2 * spark.sparkContext.defaultParallelism})
