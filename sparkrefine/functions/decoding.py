@@ -5,7 +5,7 @@ UDF could not change, and Python decodes each distinct value of the rest once pe
 
 The UDFs are declared nondeterministic although they are not. Otherwise the optimiser copies a call into
 later filters, and the regular expressions between two calls into every use of their result. So put a
-decoded value in a column before aggregating or joining on it.
+decoded value in a column before aggregating or joining on it, and filter rows before decoding them.
 """
 
 import html
@@ -30,15 +30,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # What counts as a whole entity when deciding whether prose needs decoding.
 ENTITY_PATTERN = "&[A-Za-z0-9#]+;"
 
+_NUMERIC_REFERENCE = re.compile("&#([0-9]+|[xX][0-9a-fA-F]+);?")
+
 Decoder = Callable[[pa.Array], pa.Array]
 
 
+def _numbered_character(digits: str) -> str:
+    """HTML5 keeps the control codes and non-characters for which Python's resolver gives nothing."""
+    # Eight digits already lie beyond Unicode, and Python refuses to read thousands.
+    number = int(digits.lstrip("xX0")[:8] or "0", 16 if digits[0] in "xX" else 10)
+    return html.unescape(f"&#{number};") or chr(number)
+
+
 def _resolve_entities(text: str) -> str:
-    try:
-        return html.unescape(text)
-    except ValueError:
-        # Python refuses to read numbers of thousands of digits. Eight already lie beyond Unicode.
-        return html.unescape(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
+    pieces = _NUMERIC_REFERENCE.split(text)
+    return "".join(_numbered_character(piece) if i % 2 else html.unescape(piece) for i, piece in enumerate(pieces))
 
 
 def _decoder(*normal_forms: str, percent: bool = False) -> Decoder:

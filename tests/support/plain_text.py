@@ -12,8 +12,9 @@ from urllib.parse import unquote
 
 import regex
 
-from sparkrefine.functions.name_rules import STOP_WORDS
-from sparkrefine.functions.sentences import ROLE_WORDS
+# The words that mark a role, and the abbreviations that are no initials.
+ROLE_WORDS = ["partner", "partners", "associate", "associates", "counsel", "led by", "team", "director", "directors"]
+STOP_WORDS = "PC GMBH BV NV SPL PLC LLP LLC INC SA SAS AIIB US UAE UK USA ESG IPO".split()
 
 SPACES = "".join(regex.findall(r"\p{White_Space}", "".join(map(chr, range(0x3001)))))
 TITLES = {"Mr", "Mrs", "Ms", "Dr", "Prof", "St", *ascii_letters}

@@ -31,6 +31,10 @@ EXAMPLES = {
         "&amp;amp;": "&",
         "&amp;amp;amp;": "&amp;",
         "&copy=1": "©=1",
+        "a&#1;&#11;&#x7f;&#xFFFE;b": "a\x01\x0b\x7f￾b",
+        "&#0;&#xD800;&#x110000;": "\N{REPLACEMENT CHARACTER}" * 3,
+        "&#128;&#X81;&#65b&#;&#x;": "€\x81Ab&#;&#x;",
+        "&#38;#38;#38;": "&#38;",
         f"&#{'0' * 5000}65;&#{'9' * 5000};": "A\N{REPLACEMENT CHARACTER}",
         "<b>ﬁrm</b>": "<b>firm</b>",
     },
