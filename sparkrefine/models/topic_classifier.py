@@ -2,72 +2,72 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrefine.functions.text import all_matches, one_line
 from sparkrefine.operators.columns import column
+from sparkrefine.operators.relational import lookup
 from sparkrefine.workspace import materialize
 
-# The model has one weight per label and word. More labels get a smaller vocabulary, which bounds its size.
-MAX_WEIGHTS = 1 << 23
-MAX_VOCABULARY = 1 << 16
-MAX_LABELS = 1 << 13
 
-
-def _with_words(df: DataFrame, text: str) -> DataFrame:
-    words = all_matches(F.lower(one_line(F.coalesce(column(text), F.lit("")))), r"[\p{L}\p{M}]{2,}")
-    return df.withColumn("_words", F.array_distinct(words))
-
-
-def _vectorizer(examples: DataFrame, size: int) -> CountVectorizerModel:
-    """Counts the most widespread words. One that occurs in a single text teaches nothing about others."""
-    counts = examples.select(F.explode("_words").alias("word")).groupBy("word").count().where("count > 1")
-    vocabulary = [row.word for row in counts.orderBy(F.desc("count"), "word").take(size)]
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], "_words", "_vector")
+def _words(text: Column) -> Column:
+    return F.array_distinct(all_matches(F.lower(one_line(F.coalesce(text, F.lit("")))), r"[\p{L}\p{M}]{2,}"))
 
 
 @dataclass(frozen=True)
 class TopicClassifier:
     """Complement naive Bayes (Rennie et al., 2003) over the distinct words of a text.
 
-    It trains by counting, without iterations, and unlike the plain kind does not favour the frequent labels.
+    It trains by counting, without iterations, and unlike the plain kind does not favour the frequent labels. The
+    model is three tables, so neither words nor labels are limited. A label's score for a text is its ``rate`` for
+    each word of the ``vocabulary`` in the text, plus the ``gain`` of each that was seen with that label.
     """
 
-    labels: tuple[str, ...]
-    model: PipelineModel | None
+    vocabulary: DataFrame
+    gains: DataFrame
+    labels: DataFrame
 
     @classmethod
     def fit(cls, df: DataFrame, text: str, labels: str) -> "TopicClassifier":
-        """Learn from a text column and a list column of distinct labels, which share the row's weight."""
-        examples = materialize(_with_words(df, text).select("_words", column(labels).alias("labels")), "topics")
-        names = sorted(row[0] for row in examples.select(F.explode("labels")).distinct().take(MAX_LABELS + 1))
-        if len(names) > MAX_LABELS:
-            raise ValueError(f"cannot learn more than {MAX_LABELS} different labels")
-        if not names:
-            return cls((), None)
-
-        vectorizer = _vectorizer(examples, min(MAX_VOCABULARY, MAX_WEIGHTS // len(names)))
-        weight = F.try_divide(F.lit(1), F.array_size("labels")).alias("weight")
-        weighted = vectorizer.transform(examples).select("_vector", weight, F.explode("labels").alias("name"))
-        learner = NaiveBayes(
-            modelType="complement",
-            featuresCol="_vector",
-            weightCol="weight",
-            predictionCol="_prediction",
-            probabilityCol="",
-            rawPredictionCol="",
-        )
-        bayes = learner.fit(weighted.withColumn("label", F.array_position(F.lit(names), F.col("name")) - 1))
-        return cls(tuple(names), PipelineModel([vectorizer, bayes]))
+        """Learn from a text column and a list column of distinct labels, which share the row's weight.
+
+        A word that occurs in a single text teaches nothing about others, and stays out of the vocabulary.
+        """
+        tagged = df.select(_words(column(text)).alias("words"), column(labels).alias("labels"))
+        examples = materialize(tagged.where(F.array_size("labels") > 0), "topic-examples")
+        counted = examples.select(F.explode("words").alias("word")).groupBy("word").count()
+        vocabulary = materialize(counted.where(F.col("count") > 1), "topic-words")
+        n_words, n_uses = vocabulary.agg(F.count("*"), F.sum("count")).first()
+
+        shares = examples.select("words", (1 / F.array_size("labels")).alias("share"), F.explode("labels").alias("label"))
+        together = shares.withColumn("word", F.explode("words")).groupBy("word", "label").agg(F.sum("share").alias("own"))
+        gain = F.log1p("count") - F.log1p(F.col("count") - F.col("own"))
+        gains = materialize(together.join(vocabulary, "word").withColumn("gain", gain), "topic-gains")
+
+        sizes = shares.groupBy("label").agg(F.count("*").alias("n_texts"))
+        totals = sizes.join(gains.groupBy("label").agg(F.sum("own").alias("own")), "label", "left").na.fill(0.0)
+        rate = F.log(F.greatest((n_uses or 0) + n_words - F.col("own"), F.lit(1.0)))
+        return cls(vocabulary, gains, materialize(totals.select("label", "n_texts", rate.alias("rate")), "topic-labels"))
 
     def predict(self, df: DataFrame, text: str, out: str) -> DataFrame:
-        """Add the likeliest label of each text; null if there was nothing to learn from."""
-        if self.model is None:
-            return df.withColumn(out, F.lit(None).cast("string"))
-        label = F.get(F.lit(list(self.labels)), F.col("_prediction").cast("int"))
-        predicted = self.model.transform(_with_words(df, text)).withColumn(out, label)
-        return predicted.drop("_words", "_vector", "_prediction")
+        """Add the likeliest label of each text: the commonest if no word is known, null if there are no labels."""
+        rarest, commonest = self.labels.agg(
+            F.max(F.struct("rate", "label")).label, F.max(F.struct("n_texts", "label")).label
+        ).first()
+        keyed = df.withColumn("_text", F.unhex(F.sha2(column(text), 256)))
+        words = keyed.select("_text", F.explode(_words(column(text))).alias("word")).distinct()
+
+        # Of the labels that share no word with a text, only the one with the highest rate can win. Pairing it with
+        # every word makes it a candidate, and counts the text's known words on the way.
+        stand_by = self.vocabulary.select("word", F.lit(rarest).cast("string"), F.lit(0.0), F.lit(1))
+        weights = self.gains.select("word", "label", "gain", F.lit(0).alias("is_counted")).union(stand_by)
+        sums = lookup(words, weights, ["word"]).groupBy("_text", "label")
+        sums = materialize(sums.agg(F.sum("gain").alias("gain"), F.sum("is_counted").alias("n_known")), "topic-sums")
+
+        n_known = sums.where(F.col("n_known") > 0).select("_text", "n_known")
+        candidates = lookup(sums.drop("n_known"), self.labels, ["label"]).join(n_known, "_text")
+        score = F.round(F.col("gain") + F.col("n_known") * F.col("rate"), 9)
+        best = candidates.groupBy("_text").agg(F.max(F.struct(score, "label")).label.alias("_label"))
+        label = F.coalesce("_label", F.lit(commonest))
+        return lookup(keyed, best, ["_text"]).withColumn(out, label).drop("_text", "_label")

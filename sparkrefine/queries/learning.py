@@ -1,32 +1,20 @@
-"""Queries that train a model on the tables, or apply one to them."""
-
-import logging
+"""Queries that train a model on the tables and apply it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrefine.functions.arrays import computed_once
 from sparkrefine.models.mention_confidence import MentionConfidence
 from sparkrefine.models.person_tagger import PersonTagger
-from sparkrefine.models.pretrained import spacy_tagger
-from sparkrefine.models.rule_tagger import tag_capitalised_runs
 from sparkrefine.models.topic_classifier import TopicClassifier
-from sparkrefine.operators.arrays import explode_numbered
-from sparkrefine.operators.people import tag_people
-from sparkrefine.operators.text import prepare_text
 from sparkrefine.plans import news
 from sparkrefine.plans.lawyers import labels_of
 from sparkrefine.queries import inputs
 from sparkrefine.sources.tables import read_spread
 from sparkrefine.workspace import materialize, scratch_path
 
-ENTITY_MODEL_SETTING = "spark.sparkrefine.entityModel"
-
 # Of the tagged articles, one in this many is kept out of training to measure the classifier.
 HOLDOUT_ONE_IN = 5
 
-_log = logging.getLogger(__name__)
-
 
 def _training_and_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The passages to learn from, and the held-out ones without their spans."""
@@ -65,18 +53,3 @@ def capability_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     classifier = TopicClassifier.fit(articles.where(is_training), "content", "tags")
     suggested = classifier.predict(articles.where(~is_training), "content", "capability")
     return suggested.select("scrape_id", has_tags.alias("held_out"), "capability")
-
-
-def tag_people_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names of more than one word that an entity model finds in each prepared article text.
-
-    The model is the spaCy pipeline that ``spark.sparkrefine.entityModel`` names. Where none is set, runs of
-    capitalised words stand in for it; the ``tagger`` column tells which was used.
-    """
-    model = spark.conf.get(ENTITY_MODEL_SETTING, None)
-    if not model:
-        _log.warning("%s is not set, so capitalised words are taken for names", ENTITY_MODEL_SETTING)
-    prepared = prepare_text(read_spread(spark, data_dir, "news_scrapes").select("scrape_id", "text"), "text")
-    tagged = tag_people(prepared, "clean_text", spacy_tagger(model) if model else tag_capitalised_runs)
-    lines = explode_numbered(tagged, computed_once("tagged_names"), "person_no", "person")
-    return lines.select("scrape_id", "person_no", "person", F.lit(model or "capitalised words").alias("tagger"))

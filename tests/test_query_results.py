@@ -21,7 +21,6 @@ WITHOUT_ONE_ANSWER = {
     "news_people",
     "person_tagger",
     "tag_people",
-    "tag_people_pretrained",
 }
 
 
