@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrefine.operators.relational import lookup
+from sparkrefine.operators.relational import dedupe_by_key, lookup
 from sparkrefine.workspace import materialize
 
 # No row is ever expanded into more than TILE x TILE pairs; a group with more members counts as a crowd.
@@ -71,12 +71,32 @@ def _shared_crowds(pairs: DataFrame, crowd_seats: DataFrame) -> DataFrame:
     return lookup(visited, crowd_seats.hint("merge"), ["group", "member"], "semi").select(*_PAIR)
 
 
-def close_ties(rosters: DataFrame, min_shared: int, min_share: Fraction, tile: int = TILE) -> DataFrame:
+def _leaders(regulars: DataFrame) -> DataFrame:
+    """For each set of crowds, the member with the fewest groups among those who are in just these crowds."""
+    return dedupe_by_key(regulars, ["crowds"], [F.col("n_groups"), F.col("member")])
+
+
+def _best_leaders(leaders: DataFrame, in_crowds: DataFrame, min_share: Fraction) -> DataFrame:
+    """For each set of ``crowds``, the leader whom a member of it can be close to despite the most other groups."""
+    alone = leaders.select("member", "member", "n_crowds")
+    offers = _describe_both(in_crowds.union(in_crowds.select("member_b", "member_a", "n_shared")).union(alone), leaders)
+    room = F.col("n_shared") * (min_share.denominator + min_share.numerator) - F.col("n_groups_b") * min_share.numerator
+    best = dedupe_by_key(offers, ["crowds_a"], [room.desc(), F.col("member_b")])
+    return best.select(F.col("crowds_a").alias("crowds"), "member_b", "n_groups_b", "n_shared")
+
+
+def close_ties(
+    rosters: DataFrame, min_shared: int, min_share: Fraction, tile: int = TILE, only_connecting: bool = False
+) -> DataFrame:
     """The pairs that share at least ``min_shared`` groups, these being ``min_share`` of the groups of any.
 
-    The result is exact, yet crowds are not expanded into pairs. Two members who share nothing but crowds can
-    only be close if crowds make up that share of the groups of each, so only such regulars are paired there.
-    All other candidates come from small groups, and their shared crowds are then counted by lookup.
+    Two members who share nothing but crowds can only be close if crowds make up that share of the groups of each,
+    so only such regulars are paired there. All other candidates come from small groups, and their shared crowds are
+    then counted by lookup.
+
+    With ``only_connecting``, the result is just enough of the ties to connect the same members. Regulars who are in
+    exactly the same crowds then count as one, their leader, who has the fewest groups: whoever is close to one of
+    them through crowds alone is close to the leader too. A crowd that is repeated thus costs one tie per member.
     """
 
     def enough(n_shared: Column, n_groups: Column) -> Column:
@@ -86,15 +106,17 @@ def close_ties(rosters: DataFrame, min_shared: int, min_share: Fraction, tile: i
         return enough(n_shared, F.col("n_groups_a") + F.col("n_groups_b") - n_shared)
 
     is_crowd = F.array_size("members") > tile
-    seats = rosters.select("group", is_crowd.alias("is_crowd"), F.explode("members").alias("member"))
-    counts = F.count("*").alias("n_groups"), F.count_if("is_crowd").alias("n_crowds")
+    seats = rosters.select(F.when(is_crowd, F.col("group")).alias("crowd"), F.explode("members").alias("member"))
+    halves = (F.bit_xor(F.when(F.col("crowd").isNotNull(), F.xxhash64(F.lit(seed), "crowd"))) for seed in (0, 1))
+    counts = F.count("*").alias("n_groups"), F.count("crowd").alias("n_crowds"), F.array(*halves).alias("crowds")
     members = materialize(seats.groupBy("member").agg(*counts), "members")
     crowd_seats = rosters.where(is_crowd).select("group", F.explode("members").alias("member"))
 
     regulars = members.where(enough(F.col("n_crowds"), F.col("n_groups")))
-    regular_seats = lookup(crowd_seats, regulars, ["member"], "semi")
-    regular_rosters = regular_seats.groupBy("group").agg(F.collect_list("member").alias("members"))
-    in_crowds = _shared_counts(regular_rosters, tile).where(F.col("n_shared") >= min_shared)
+    paired = _leaders(regulars) if only_connecting else regulars
+    paired_seats = lookup(crowd_seats, paired, ["member"], "semi")
+    paired_rosters = paired_seats.groupBy("group").agg(F.collect_list("member").alias("members"))
+    in_crowds = materialize(_shared_counts(paired_rosters, tile).where(F.col("n_shared") >= min_shared), "crowd-ties")
 
     candidates = (
         _shared_counts(rosters.where(~is_crowd), tile)
@@ -103,8 +125,15 @@ def close_ties(rosters: DataFrame, min_shared: int, min_share: Fraction, tile: i
         .agg(F.coalesce(F.sum("n_shared"), F.lit(0)).alias("in_small"), F.sum("in_crowds").alias("in_crowds"))
     )
     at_most = F.col("in_small") + F.coalesce("in_crowds", F.least("n_crowds_a", "n_crowds_b"))
-    hopeful = materialize(_describe_both(candidates, members).where(is_close(at_most)), "candidates")
+    hopeful = materialize(_describe_both(candidates, members.drop("crowds")).where(is_close(at_most)), "candidates")
 
     looked_up = _shared_crowds(hopeful.where(F.col("in_crowds").isNull()), crowd_seats).groupBy(*_PAIR).count()
     n_shared = F.col("in_small") + F.coalesce("in_crowds", "count", F.lit(0))
-    return hopeful.join(looked_up, _PAIR, "left").where(is_close(n_shared)).select(*_PAIR, n_shared.alias("n_shared"))
+    ties = hopeful.join(looked_up, _PAIR, "left").where(is_close(n_shared)).select(*_PAIR, n_shared.alias("n_shared"))
+    if not only_connecting:
+        return ties
+
+    followers = regulars.select(F.col("member").alias("member_a"), F.col("n_groups").alias("n_groups_a"), "crowds")
+    led = lookup(followers, _best_leaders(paired, in_crowds, min_share), ["crowds"])
+    led = led.where(is_close(F.col("n_shared")) & (F.col("member_a") != F.col("member_b")))
+    return ties.union(led.select(F.least(*_PAIR), F.greatest(*_PAIR), "n_shared"))

@@ -31,7 +31,7 @@ def teams(
 ) -> DataFrame:
     """Each linked lawyer's team: all who are connected by chains of close collaboration."""
     lawyers = rosters.select(F.explode("members").alias("profile_id")).distinct()
-    ties = close_ties(rosters, min_shared, min_part)
+    ties = close_ties(rosters, min_shared, min_part, only_connecting=True)
     return connected_components(lawyers, ties).toDF("profile_id", "team_id", "team_size")
 
 

@@ -11,6 +11,7 @@ from sparkrefine.operators.components import connected_components
 from sparkrefine.operators.cooccurrence import close_ties, shared_groups
 from sparkrefine.operators.pagerank import shared_group_pagerank
 from sparkrefine.operators.similarity import near_matches
+from sparkrefine.plans.lawyer_network import teams
 from sparkrefine.queries.lawyers import lawyer_influence_rank
 from tests.support import plain_results
 from tests.support.frames import assert_rows
@@ -70,6 +71,19 @@ def test_close_ties_are_exact_wherever_crowds_begin(spark, tile, min_shared, sha
     assert expected
     assert_rows(close_ties(as_table(spark, rosters), min_shared, share, tile), expected)
 
+    connecting = close_ties(as_table(spark, rosters), min_shared, share, tile, only_connecting=True).collect()
+    members = sorted({member for roster in rosters for member in roster})
+    found, wanted = (plain_results.components(members, [tie[:2] for tie in ties]) for ties in (connecting, expected))
+    assert set(connecting) <= set(expected) and sorted(found) == sorted(wanted)
+
+
+def test_a_repeated_huge_group_is_one_team_without_its_pairs(spark):
+    # Members also have up to nine articles of their own; nine are too many for a close tie.
+    crowds = spark.range(-2, 0).selectExpr("id AS group", "sequence(0L, 99999L) AS members")
+    own = spark.range(1_000_000).where("id % 10 < id div 10 % 10").selectExpr("id", "array(id div 10)")
+    assert close_ties(crowds.union(own), 2, Fraction(1, 5), only_connecting=True).count() == 89_999
+    assert_rows(teams(crowds.union(own)).groupBy("team_size").count(), [(90_000, 90_000), (1, 10_000)])
+
 
 def test_a_huge_group_is_never_expanded_into_pairs(spark):
     crowd = [f"m{number}" for number in range(100_000)]
