@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sparkrefine.functions.decoding import name_key
 from sparkrefine.functions.spans import Tagger
 from sparkrefine.functions.text import single_spaced
+from sparkrefine.models.rule_tagger import tag_capitalised_runs
 from sparkrefine.operators.columns import filter_non_empty
 from sparkrefine.operators.components import connected_components, ties_by_shared_value
 from sparkrefine.operators.people import find_people
@@ -26,17 +27,23 @@ from sparkrefine.plans.news import with_clean_text
 from sparkrefine.workspace import materialize
 
 # What each kind of clue is worth. A kind counts once per candidate, so each outweighs all weaker ones.
+# Between candidates with the same kinds, the one whom more of the article's people and areas support wins.
 CLUE_WEIGHTS = {"link": 16, "spelling": 8, "colleagues": 4, "office": 2, "practice": 1}
 
-# An article that links more people than this is a list, such as of promotions, and shows no one's colleagues.
-MAX_COLLEAGUES = 64
-
 # All mentions of one form in one article are decided together.
 _CASE = ["scrape_id", "form"]
 
 
+def _with_key(df: DataFrame, name: str) -> DataFrame:
+    """Add the name's ``key``: its ASCII words, or its case-folded words if it is wholly in another script."""
+    folded = F.trim(F.regexp_replace(F.lower(F.upper(name)), r"[^\p{L}\p{M}]+", " "))
+    keyed = df.withColumn("key", name_key(F.col(name)))
+    return keyed.withColumn("key", F.when(F.col("key") != "", F.col("key")).otherwise(folded))
+
+
 def _given_and_surname(key: Column) -> Column:
-    return F.regexp_replace(F.regexp_extract(key, "^.* .*", 0), " .* ", " ")
+    """A single word is a whole name only in a script without case, such as Chinese."""
+    return F.regexp_replace(F.regexp_extract(key, r"^.* .*|^\p{Lo}.+", 0), " .* ", " ")
 
 
 def _clues(**values_by_kind: Column) -> Column:
@@ -64,7 +71,7 @@ def _digest_articles(articles: DataFrame, tagger: Tagger | None) -> DataFrame:
 def _mentions(digests: DataFrame) -> DataFrame:
     """Each article's names that could be a person's, with their ``form``."""
     names = digests.select("scrape_id", F.explode("names").alias("mention")).where(~F.col("mention").contains("&"))
-    keyed = names.withColumn("key", name_key(F.col("mention")))
+    keyed = _with_key(names, "mention")
     is_abbreviated = F.col("mention").rlike(r"^(?:\p{Lu}\.?){1,4} .*\p{Ll}")
     form = F.when(is_abbreviated, initial_and_surname(F.col("key"))).otherwise(_given_and_surname(F.col("key")))
     return materialize(filter_non_empty(keyed.withColumn("form", form), "form").drop("key"), "mentions")
@@ -73,9 +80,9 @@ def _mentions(digests: DataFrame) -> DataFrame:
 def _describe_profiles(profiles: DataFrame, team_of: DataFrame) -> DataFrame:
     """Each profile's ``forms`` and clues. A double surname also goes by its first half."""
     key = F.col("key")
-    shortened = F.when(F.col("name").rlike(r"\p{Pd}[\p{L}\p{M}]++$"), F.regexp_replace(key, " [a-z]+$", ""))
+    shortened = F.when(F.col("name").rlike(r"\p{Pd}[\p{L}\p{M}]++$"), F.regexp_replace(key, " [^ ]+$", ""))
     forms = (form(name) for name in (key, shortened) for form in (_given_and_surname, initial_and_surname))
-    described = profiles.withColumn("key", name_key(F.col("name"))).select(
+    described = _with_key(profiles, "name").select(
         F.col("id").alias("profile_id"),
         F.array_distinct(F.array_compact(F.array(*forms))).alias("forms"),
         labels_of("locations").alias("offices"),
@@ -85,15 +92,14 @@ def _describe_profiles(profiles: DataFrame, team_of: DataFrame) -> DataFrame:
 
 
 def _linked_profiles(digests: DataFrame, described: DataFrame) -> DataFrame:
-    n_linked = F.array_size("members").alias("n_linked")
-    links = digests.select("scrape_id", n_linked, F.explode("members").alias("profile_id"))
-    return lookup(links, described, ["profile_id"])
+    return lookup(digests.select("scrape_id", F.explode("members").alias("profile_id")), described, ["profile_id"])
 
 
 def _article_clues(digests: DataFrame, linked: DataFrame) -> DataFrame:
-    team = F.when(F.col("n_linked") <= MAX_COLLEAGUES, F.col("team_id"))
-    of_lawyers = linked.select("scrape_id", _clues(colleagues=F.array(team), office=F.col("offices")))
-    return of_lawyers.union(digests.select("scrape_id", _clues(practice=F.col("areas")))).distinct()
+    """Each article's clues, with their ``support``: how many of its people and areas give each."""
+    of_lawyers = linked.select("scrape_id", _clues(colleagues=F.array("team_id"), office=F.col("offices")))
+    clues = of_lawyers.union(digests.select("scrape_id", _clues(practice=F.col("areas"))))
+    return clues.groupBy("scrape_id", "kind", "clue").agg(F.count("*").alias("support"))
 
 
 def _context_votes(contested: DataFrame, candidates: DataFrame, article_clues: DataFrame) -> DataFrame:
@@ -106,7 +112,7 @@ def _context_votes(contested: DataFrame, candidates: DataFrame, article_clues: D
         .where(F.col("n_holders") == 1)
     )
     votes = lookup(contested.join(article_clues, "scrape_id"), telling, ["form", "kind", "clue"], "inner")
-    return votes.select(*_CASE, "kind", "elected")
+    return votes.select(*_CASE, "kind", "elected", "support")
 
 
 def _link_votes(contested: DataFrame, unknown: DataFrame, candidates: DataFrame, linked: DataFrame) -> DataFrame:
@@ -115,21 +121,22 @@ def _link_votes(contested: DataFrame, unknown: DataFrame, candidates: DataFrame,
     misspelt = lookup(unknown, near, ["form"], "inner").select(*_CASE, "meant", F.lit("spelling").alias("kind"))
     as_written = contested.select(*_CASE, F.col("form").alias("meant"), F.lit("link").alias("kind"))
     linked_forms = linked.select("scrape_id", F.explode("forms").alias("meant"), F.col("profile_id").alias("elected"))
-    return as_written.union(misspelt).join(linked_forms, ["scrape_id", "meant"]).select(*_CASE, "kind", "elected")
+    votes = as_written.union(misspelt).join(linked_forms, ["scrape_id", "meant"])
+    return votes.select(*_CASE, "kind", "elected", F.lit(1).alias("support"))
 
 
 def _winners(votes: DataFrame) -> DataFrame:
     """For each article and form, the namesake with the most weight of clues, unless there is a tie."""
     weight = F.map_from_arrays(F.lit(list(CLUE_WEIGHTS)), F.lit(list(CLUE_WEIGHTS.values())))[F.col("kind")]
     scores = votes.groupBy(*_CASE, "elected").agg(
-        F.bit_or(weight).alias("score"), F.max_by("kind", weight).alias("kind")
+        F.bit_or(weight).alias("score"), F.sum("support").alias("support"), F.max_by("kind", weight).alias("kind")
     )
     # The winner is alone at the top if the highest score has the same first and last candidate.
     return (
         scores.groupBy(*_CASE)
         .agg(
-            F.max(F.struct("score", "elected", "kind")).alias("last"),
-            F.min(F.struct(-F.col("score"), "elected")).alias("first"),
+            F.max(F.struct("score", "support", "elected", "kind")).alias("last"),
+            F.min(F.struct(-F.col("score"), -F.col("support"), "elected")).alias("first"),
         )
         .where(F.col("last.elected") == F.col("first.elected"))
         .select(*_CASE, "last.elected", "last.kind")
@@ -163,12 +170,16 @@ def _group_strangers(unlinked: DataFrame, article_clues: DataFrame) -> DataFrame
     return grouped.select(*_CASE, F.col("component").alias("stranger_id"))
 
 
-def disambiguate_mentions(articles: DataFrame, profiles: DataFrame, tagger: Tagger | None = None) -> DataFrame:
+def disambiguate_mentions(
+    articles: DataFrame, profiles: DataFrame, tagger: Tagger | None = tag_capitalised_runs
+) -> DataFrame:
     """One row per clean article and name in its credits or text, with the person it means.
 
     ``person_id`` is equal for mentions of the same person; it is the ``profile_id`` if there is one.
     ``n_candidates`` counts the profiles with that name. ``basis`` is 'name' if there was only one, else the
     strongest kind of clue that decided, or 'ambiguous' or 'unknown' for a mention without a profile.
+
+    The default ``tagger`` takes every run of capitalised words, so companies and places are among the 'unknown'.
     """
     digests = _digest_articles(articles, tagger)
     mentions = _mentions(digests)

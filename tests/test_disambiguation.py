@@ -3,6 +3,7 @@
 import pytest
 
 from sparkrefine.plans.disambiguation import disambiguate_mentions
+from sparkrefine.queries import inputs
 from sparkrefine.queries.lawyers import mention_disambiguation
 from tests.support import plain_results, plain_text
 
@@ -12,7 +13,13 @@ PROFILES = [
     ("bo", "Bo Kel", ["Oskholm"], []),
     ("cy", "Cy Dorn–Holm", ["OSKHOLM!"], None),
     ("di", None, None, None),
+    ("zoe", "Zoe Tane", [], []),
+    ("ivan", "Иван Петров", [], []),
+    ("li", "李明", [], []),
 ]
+ARTICLE = (
+    "scrape_id bigint, lawyer_names array<string>, lawyer_link array<string>, capabilities array<string>, text string"
+)
 ARTICLES = [
     (1, ["Ana Vorn", "Bo Kel"], ["ana-2", "bo"], ["Tax"], None),
     (2, [], ["ana-2", "bo"], [], "The team thanked AB Vorn."),
@@ -23,13 +30,14 @@ ARTICLES = [
     (7, ["Ana Vorn"], [], ["Tax", "Energy"], None),
     (8, ["Eve Tane"], ["ana-2"], [], None),
     (9, ["Anna Vron", "Anna Vorn", "Bo Kell"], ["ana-1"], [], "The team thanked CD Dorn–Holm."),
+    (10, ["Ana Vorn"], ["bo", *(f"other-{number}" for number in range(200))], ["Tax"], None),
+    (11, ["ИВАН ПЕТРОВ", "李明", "Анна Орлова"], [], [], "The team was led by partner Zoe Tane."),
 ]
 
 
 @pytest.fixture(scope="module")
 def decided(spark):
-    lists = "lawyer_names array<string>, lawyer_link array<string>, capabilities array<string>"
-    articles = spark.createDataFrame(ARTICLES, f"scrape_id bigint, {lists}, text string")
+    articles = spark.createDataFrame(ARTICLES, ARTICLE)
     lists = "locations array<string>, practices array<string>"
     profiles = spark.createDataFrame(PROFILES, f"id string, name string, {lists}")
     return {row[:2]: row for row in disambiguate_mentions(articles, profiles).collect()}
@@ -51,6 +59,11 @@ def decided(spark):
         ((9, "Anna Vron"), None, "unknown"),
         ((9, "Bo Kell"), None, "unknown"),
         ((9, "CD Dorn"), "cy", "name"),
+        ((10, "Ana Vorn"), "ana-2", "colleagues"),
+        ((11, "Zoe Tane"), "zoe", "name"),
+        ((11, "ИВАН ПЕТРОВ"), "ivan", "name"),
+        ((11, "李明"), "li", "name"),
+        ((11, "Анна Орлова"), None, "unknown"),
     ],
 )
 def test_the_strongest_telling_clue_decides(decided, mention, profile_id, basis):
@@ -78,3 +91,25 @@ def test_credited_names_mostly_lead_to_the_profile_linked_beside_them(spark, dat
         if chosen.get((article.scrape_id, name)) and plain_text.tail(link) in plain_results.profiles(data_dir)
     ]
     assert sum(agreements) >= 0.95 * len(agreements)
+
+
+def test_namesakes_are_told_apart_when_their_own_link_is_hidden(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    profiles = plain_results.profiles(folder)
+    by_name = plain_results.grouped((plain_text.key_of(record.name), short) for short, record in profiles.items())
+    truth, articles = {}, []
+    for article in plain_results.articles(folder):
+        number, names, links = article.scrape_id, article.lawyer_names, list(map(plain_text.tail, article.lawyer_link))
+        credits = zip(names, links) if number % 2 and len(names) == len(links) else []
+        namesakes = {name: by_name.get(plain_text.key_of(name), []) for name in names}
+        hidden = {name: link for name, link in credits if name and link in namesakes[name] and len(namesakes[name]) > 1}
+        truth |= {(number, " ".join(name.split())): link for name, link in hidden.items()}
+        visible = [link for link in links if link not in hidden.values()]
+        articles.append((number, names, visible, article.capabilities, None))
+
+    rows = disambiguate_mentions(spark.createDataFrame(articles, ARTICLE), inputs.profiles(spark, folder)).collect()
+    chosen = {row[:2]: row.profile_id for row in rows if row.n_candidates > 1 and row[:2] in truth}
+    resolved = {case: profile for case, profile in chosen.items() if profile}
+    assert len(chosen) >= 40
+    assert len(resolved) >= 0.8 * len(chosen)
+    assert len(resolved.items() & truth.items()) >= 0.9 * len(resolved)
