@@ -58,15 +58,18 @@ def reconcile_sources(articles: DataFrame, profiles: DataFrame) -> DataFrame:
     person_key = initial_and_surname(name_key(F.col("name"))).alias("person_key")
     names = profiles.select("id", person_key)
     links = articles.select("scrape_id", F.explode(linked_ids()).alias("id"))
-    linked = lookup(links, names, ["id"], "inner").select("scrape_id", "person_key", F.lit(True).alias("linked"))
+    linked = lookup(links, names, ["id"]).select("scrape_id", "person_key", F.lit(True).alias("linked"))
 
     people = find_people(with_clean_text(articles), "clean_text")
     mentions = people.select("scrape_id", F.explode(computed_once("people")).alias("name"))
     named = mentions.select("scrape_id", person_key, F.lit(False).alias("linked"))
+    # Dead links are dropped only after counting, which keeps the lookup free to broadcast a small table of names.
+    has_key, is_linked = F.col("person_key") != "", F.col("linked")
     counts = (
-        filter_non_empty(linked.unionByName(named), "person_key")
+        linked.unionByName(named)
         .groupBy("scrape_id", "person_key")
-        .agg(F.count_if("linked").alias("n_linked"), F.count_if(~F.col("linked")).alias("n_text"))
+        .agg(F.count_if(has_key & is_linked).alias("n_linked"), F.count_if(has_key & ~is_linked).alias("n_text"))
+        .where(F.col("n_linked") + F.col("n_text") > 0)
     )
     found_in = F.when(F.col("n_text") == 0, FROM_LINK).when(F.col("n_linked") == 0, FROM_TEXT).otherwise("both")
     return counts.withColumn("found_in", found_in)

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkrefine.operators.people import extract_people
-from sparkrefine.operators.relational import lookup
+from sparkrefine.operators.relational import lookup, salted_lookup
+from sparkrefine.plans.lawyers import links_to_profiles, office_coverage
+from sparkrefine.plans.name_matching import reconcile_sources
 from sparkrefine.plans.sales_loads import facts_of_files
+from sparkrefine.queries import inputs
 from sparkrefine.sources.sinks import write_partitioned
 from sparkrefine.sources.tables import read_table
 from sparkrefine.workspace import materialize
@@ -101,6 +104,33 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(hot_rows):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_salted_lookup_deals_the_hot_key_out_without_adaptive_execution(hot_rows, configure):
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 32})
+    joined = salted_lookup(hot_rows, hot_rows.groupBy("key").count(), ["key"], spread_by=["id"])
+    per_task = [n_rows for _, n_rows in joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect()]
+    assert sum(per_task) == 100_000 and max(per_task) < 15_000
+
+
+@pytest.mark.parametrize("report", [links_to_profiles, office_coverage, reconcile_sources])
+def test_a_hot_lawyer_is_split_unless_the_profiles_are_small_enough_to_broadcast(
+    spark, data_root, hot_rows, configure, report
+):
+    articles = hot_rows.selectExpr(
+        "id AS scrape_id", "array(string(key)) AS lawyer_link", "array('Tax') AS capabilities", "'' AS text"
+    )
+    profiles = inputs.profiles(spark, f"{data_root}/sf0.001")
+    profiles = profiles.withColumn("id", F.replace("id", F.lit(profiles.first().id), F.lit("0")))
+
+    def executed_plan():
+        result = report(articles, profiles)
+        assert result.collect()
+        return plan_of(result)
+
+    assert "skew=true" in executed_plan()
+    configure({"spark.sql.adaptive.autoBroadcastJoinThreshold": "100k"})
+    assert "BroadcastHashJoin" in executed_plan()
+
+
 def test_a_partitioned_write_splits_only_the_task_of_the_hot_key(hot_rows, tmp_path):
     write_partitioned(hot_rows, str(tmp_path), ["key"])
     assert len(list(tmp_path.glob("key=0/*.parquet"))) > 1
