@@ -4,7 +4,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -12,6 +13,10 @@ def _open(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def _sequence(spark: SparkSession, array: JavaObject) -> JavaObject:
+    return spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(array)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _open(spark, path)
@@ -23,7 +28,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _open(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined in the JVM, any number of names take one call to fetch.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in _sequence(spark, paths).mkString("\0").split("\0") if path)
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -57,3 +64,14 @@ def full_uris(spark: SparkSession, paths: list[str]) -> list[str]:
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     qualified = (path.getFileSystem(settings).makeQualified(path) for path in map(path_class, paths))
     return [path_class(path.toString()).toUri().toString() for path in qualified]
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``file_name`` of every file behind a scan, even an empty one, spelled as in ``_metadata.file_path``.
+
+    The table is made from the listing that the scan holds in the JVM; no name passes through Python.
+    """
+    spark = scan.sparkSession
+    names = _sequence(spark, scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).select(F.regexp_replace("value", r"^(\w+):///", "$1:/").alias("file_name"))

@@ -4,18 +4,19 @@ The files have no seller column, so ``id`` stands for the seller throughout.
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkrefine.operators.columns import column, fill_defaults, filter_non_empty
 from sparkrefine.operators.dates import add_year_month, stamp_batch_date
 from sparkrefine.operators.ordering import rank_globally
 from sparkrefine.operators.relational import union_evolving
 from sparkrefine.sources.outputs import Outputs
-from sparkrefine.sources.parquet import files_fingerprint, scan_dated_files
-from sparkrefine.sources.schemas import SALES_EXPORT, SALES_FILE, SELLER_RANKING
+from sparkrefine.sources.parquet import files_fingerprint, scan_dated_files, scan_parquet
+from sparkrefine.sources.schemas import SALES_FILE, SELLER_RANKING
 from sparkrefine.sources.sinks import read_csv, read_parquet, write_csv, write_partitioned
 
 EXPORT_PARTITIONS = ("year", "month", "id")
@@ -62,9 +63,20 @@ def sales_consolidated(batches: Iterable[tuple[str, DataFrame]], fill: bool = Tr
     return sales_facts(union_evolving([stamp_batch_date(rows, day) for day, rows in batches]), fill)
 
 
-def consolidate_files(spark: SparkSession, days: Mapping[str, str | None], fill: bool = True) -> DataFrame:
-    """One fact table from Parquet files with drifting columns; ``days`` maps each path to its yyyyMMdd."""
-    return sales_facts(scan_dated_files(spark, days, SALES_FILE), fill)
+def delivered_schema(spark: SparkSession, paths: Sequence[str]) -> StructType:
+    """The usual columns of a sales file, followed by any others that these Parquet files bring."""
+    found = scan_parquet(spark, paths).schema if paths else []
+    return StructType([*SALES_FILE, *(field for field in found if field.name.lower() not in SALES_FILE.names)])
+
+
+def consolidate_files(
+    spark: SparkSession, days: Mapping[str, str | None], fill: bool = True, schema: StructType | None = None
+) -> DataFrame:
+    """One fact table from Parquet files with drifting columns; ``days`` maps each path to its yyyyMMdd.
+
+    Every delivered column is kept, unless a ``schema`` declares which to read. That also spares reading all footers.
+    """
+    return sales_facts(scan_dated_files(spark, days, schema or delivered_schema(spark, list(days))), fill)
 
 
 def revenue_by_seller(facts: DataFrame, key: str = "id") -> DataFrame:
@@ -92,19 +104,25 @@ def sales_export(facts: DataFrame, path: str) -> None:
     write_partitioned(export_rows(facts), path, EXPORT_PARTITIONS)
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The published export, with year and month as zero-padded text."""
-    return read_parquet(spark, path, SALES_EXPORT)
+def read_export(spark: SparkSession, path: str, schema: StructType = SALES_FILE) -> DataFrame:
+    """The published export of files with the given columns, with year and month as zero-padded text."""
+    no_rows = spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    no_facts = add_revenue(no_rows.withColumn("batch_date", F.lit(None).cast("date")))
+    return read_parquet(spark, path, export_rows(no_facts).schema)
 
 
-def run_sales_job(spark: SparkSession, days: Mapping[str, str | None], destination: str) -> DataFrame:
+def run_sales_job(
+    spark: SparkSession, days: Mapping[str, str | None], destination: str, schema: StructType | None = None
+) -> DataFrame:
     """Publish ``ranking`` (CSV), ``titles`` and ``export`` under the destination and describe each.
 
     ``days`` maps each delivered file to its yyyyMMdd. Started again with the same, unchanged files, the job
-    writes only the outputs that are missing. With any others it writes a new version of each.
+    writes only the outputs that are missing. With any others it writes a new version of each. The export has every
+    column that the files bring, or those of ``schema``.
     """
-    facts = consolidate_files(spark, days)
-    run_id = json.dumps([files_fingerprint(spark, list(days)), dict(days)], sort_keys=True)
+    schema = schema or delivered_schema(spark, list(days))
+    facts = consolidate_files(spark, days, schema=schema)
+    run_id = json.dumps([files_fingerprint(spark, list(days)), dict(days), schema.json()], sort_keys=True)
     outputs = Outputs(spark, destination, run_id)
     ranking = outputs.publish("ranking", lambda path: write_csv(seller_ranking(facts), path))
     titles = outputs.table("titles", units_by_title(facts))
@@ -114,7 +132,7 @@ def run_sales_job(spark: SparkSession, days: Mapping[str, str | None], destinati
     written = {
         "ranking": (read_csv(spark, ranking, SELLER_RANKING), [revenue]),
         "titles": (titles, [total_units("units")]),
-        "export": (read_export(spark, export), [revenue, total_units()]),
+        "export": (read_export(spark, export, schema), [revenue, total_units()]),
     }
     return union_evolving(
         [df.agg(F.lit(name).alias("output_name"), row_count(), *sums) for name, (df, sums) in written.items()]

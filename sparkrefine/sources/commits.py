@@ -5,7 +5,7 @@ behind has no marker, so readers skip it. One writer at a time is assumed.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -27,6 +27,18 @@ def newest_first(spark: SparkSession, path: str) -> Iterator[str]:
             yield f"{path}/{name}"
 
 
+def unmerged(spark: SparkSession, path: str, level_of: Callable[[str], float]) -> Iterator[str]:
+    """Like :func:`newest_first`, where each folder replaces all older ones of a lower level.
+
+    Those are told by their names, so they cost no call to the file system.
+    """
+    level = 0
+    for name in reversed(_folder_names(spark, path)):
+        if level_of(name) >= level and filesystem.exists(spark, f"{path}/{name}/{_MARKER}"):
+            level = level_of(name)
+            yield f"{path}/{name}"
+
+
 @contextmanager
 def commit(spark: SparkSession, path: str, kind: str) -> Iterator[str]:
     """Yield a new folder named ``<number>.<kind>`` and commit it if the block ends without an error."""

@@ -7,7 +7,6 @@ as a variant, which keeps its JSON type, and a document with any flaw is rejecte
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -21,6 +20,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
+from sparkrefine.filesystem import listed_files
 from sparkrefine.functions.arrays import let
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "failed"}
@@ -32,18 +32,26 @@ def read_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame
     return texts.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
 
 
-def listed_files(documents: DataFrame) -> DataFrame:
-    """The ``file_name`` of every file behind :func:`read_documents`, even the empty ones that a scan skips."""
-    names = [uri.replace(":///", ":/", 1) for uri in documents.inputFiles()]
-    return documents.sparkSession.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+def empty_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Like :func:`read_documents`, for the files of no bytes, which every scan skips. No content is read."""
+    files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
+    scanned = files.select(F.col("_metadata.file_path").alias("file_name"))
+    return listed_files(files).join(scanned, "file_name", "anti").withColumn("body", F.lit(""))
+
+
+def _untyped(data_type: DataType) -> DataType:
+    """The declared nesting of objects, with a variant for each value in them."""
+    if isinstance(data_type, StructType):
+        return StructType([StructField(field.name, _untyped(field.dataType)) for field in data_type])
+    if isinstance(data_type, ArrayType) and (element := _untyped(data_type.elementType)) != VariantType():
+        return ArrayType(element)
+    return VariantType()
 
 
 def _json_types(data_type: DataType) -> str:
     """A pattern for the variant types that may stand for a declared type; JSON null always may."""
     if isinstance(data_type, ArrayType):
         return f"VOID|ARRAY<(?:{_json_types(data_type.elementType)})>"
-    if isinstance(data_type, StructType):
-        return "VOID|OBJECT<.*>"
     if isinstance(data_type, IntegralType):
         return "VOID|BIGINT"
     if isinstance(data_type, NumericType):
@@ -52,6 +60,10 @@ def _json_types(data_type: DataType) -> str:
 
 
 def _fits(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        return F.array_min(F.array(*(_fits(value[field.name], field.dataType) for field in data_type)))
+    if _untyped(data_type) != VariantType():
+        return value.isNull() | F.forall(value, lambda element: _fits(element, data_type.elementType))
     has_type = F.schema_of_variant(value).rlike(rf"\A(?:{_json_types(data_type)})\z")
     in_range = F.is_variant_null(value) | value.try_cast(data_type).isNotNull()
     return value.isNull() | (has_type & in_range)
@@ -60,17 +72,16 @@ def _fits(value: Column, data_type: DataType) -> Column:
 def strict_records(body: Column, schema: StructType) -> Column:
     """The array of records in a document, or null unless it is an array of objects that fit the schema.
 
-    Unknown keys are ignored and missing keys give null.
+    At any depth, unknown keys are ignored and missing keys give null.
     """
-    untyped = StructType([StructField(name, VariantType()) for name in schema.names])
+    untyped = _untyped(schema)
     envelope = StructType().add("records", ArrayType(ArrayType(untyped))).add("seal", "string").add("failed", "string")
     # The parser only reaches the seal if the body is one complete value with nothing after it.
     seal = F.xxhash64(body).cast("string")
     sealed = F.concat(F.lit('{"records":['), body, F.lit('],"seal":"'), seal, F.lit('"}'))
 
     def is_sound(record: Column) -> Column:
-        fields = (_fits(record[field.name], field.dataType) for field in schema)
-        return record.isNotNull() & F.array_min(F.array(*fields))
+        return record.isNotNull() & _fits(record, schema)
 
     def checked(parsed: Column) -> Column:
         records = F.get(parsed["records"], 0)
@@ -83,8 +94,11 @@ def strict_records(body: Column, schema: StructType) -> Column:
 def scan_json(spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None) -> DataFrame:
     """The records of JSON documents, which may span lines. A flawed document fails the job.
 
-    Without a schema, Spark infers one and applies its own, more forgiving rules.
+    Without a schema, Spark infers one and applies its own, more forgiving rules. An empty file raises
+    ``ValueError`` at once.
     """
+    if empty := empty_documents(spark, paths).first():
+        raise ValueError(f"empty JSON document: {empty.file_name}")
     if schema is None:
         return spark.read.json(paths, multiLine=True, mode="FAILFAST")
     parsed = read_documents(spark, paths).withColumn("records", strict_records(F.col("body"), schema))

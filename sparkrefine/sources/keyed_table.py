@@ -1,12 +1,17 @@
 """A Parquet table with one row per key, changed by writing only the rows that differ."""
 
+import math
+import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkrefine import filesystem
 from sparkrefine.operators.checks import require_same_columns
+from sparkrefine.operators.columns import column
 from sparkrefine.operators.relational import lookup, newest_by_key
 from sparkrefine.sources import commits
 
@@ -14,28 +19,112 @@ from sparkrefine.sources import commits
 # thereby proportional to the changes made, however large the table is.
 _MAX_DELTA_SHARE = 0.25
 
+_SNAPSHOT_LEVEL = math.inf
+_LAYER_NAME = re.compile(r"\.(?:snapshot|delta(\d*))(?:_(\d+))?$")
+
+
+class _Layer(NamedTuple):
+    """A committed folder. With several buckets, it has a subfolder for each remainder of the keys' hashes."""
+
+    folder: str
+    level: float
+    n_buckets: int
+
+    @classmethod
+    def named(cls, folder: str) -> "_Layer":
+        level, n_buckets = _LAYER_NAME.search(folder).groups()
+        return cls(folder, _SNAPSHOT_LEVEL if level is None else int(level or 0), int(n_buckets or 1))
+
 
 class KeyedTable:
     """A snapshot followed by deltas, each of them one commit. Null counts as a key value.
 
-    Files are never changed, so a DataFrame from :meth:`read` keeps showing the table as it was then. Every
-    ``check_every`` deltas, the table sees whether a new snapshot is due; folders before that are not read again.
+    Every ``check_every`` deltas of one level are merged into one of the next, or into a new snapshot if that is due,
+    so the number of folders to read grows only with the logarithm of the changes. A folder of more than
+    ``bucket_bytes`` is laid out in buckets of keys, of which a lookup reads just those it needs.
+
+    Files are never changed, so a DataFrame from :meth:`read` keeps showing the table as it was then.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], check_every: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], check_every: int = 8, bucket_bytes: int = 32 * 2**20
+    ):
+        if check_every < 2:
+            raise ValueError("a merge takes at least two deltas")
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.check_every = check_every
-
-    def _live_folders(self) -> tuple[str | None, list[str]]:
-        """The newest snapshot, if there is one, and the deltas since."""
-        deltas = []
-        for folder in commits.newest_first(self.spark, self.path):
-            if folder.endswith(".snapshot"):
-                return folder, deltas
-            deltas.append(folder)
-        return None, deltas
+        self.bucket_bytes = bucket_bytes
+
+    def _layers(self) -> list[_Layer]:
+        """The deltas that count, newest first, and then the snapshot."""
+        layers = []
+        for folder in commits.unmerged(self.spark, self.path, lambda name: _Layer.named(name).level):
+            layers.append(_Layer.named(folder))
+            if layers[-1].level == _SNAPSHOT_LEVEL:
+                return layers
+        raise FileNotFoundError(f"no table has been written to {self.path}")
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*map(column, self.keys)), F.lit(n_buckets))
+
+    def _scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*folders, recursiveFileLookup=True)
+
+    def _schema(self, snapshot: _Layer) -> StructType:
+        return self._scan([snapshot.folder if snapshot.n_buckets == 1 else f"{snapshot.folder}/columns"]).schema
+
+    def _folders(self, layer: _Layer, hashes: set[int] | None) -> list[str]:
+        if hashes is None or layer.n_buckets == 1:
+            return [layer.folder]
+        wanted = {f"_bucket={value % layer.n_buckets}" for value in hashes}
+        return [f"{layer.folder}/{name}" for name in filesystem.child_names(self.spark, layer.folder) if name in wanted]
+
+    def _changes(self, deltas: Sequence[_Layer], schema: StructType, hashes: set[int] | None = None) -> DataFrame:
+        """All rows of the deltas, with ``_removed`` and the ``_file`` that orders them."""
+        folders = [folder for delta in deltas for folder in self._folders(delta, hashes)]
+        changes = self._scan(folders, StructType(list(schema)).add("_removed", "boolean"))
+        return changes.withColumn("_file", F.col("_metadata.file_path"))
+
+    def _current(self, layers: Sequence[_Layer], hashes: set[int] | None = None) -> DataFrame:
+        *deltas, snapshot = layers
+        rows = self._scan(self._folders(snapshot, hashes), self._schema(snapshot))
+        if not deltas:
+            return rows
+        changes = self._changes(deltas, rows.schema, hashes)
+        untouched = lookup(rows, changes.select(*self.keys), self.keys, "anti")
+        newest = newest_by_key(changes, self.keys, "_file") if len(deltas) > 1 else changes
+        return untouched.unionByName(newest.where(~F.col("_removed")).select(*rows.columns))
+
+    def _size(self, layers: Sequence[_Layer]) -> int:
+        return sum(filesystem.size_in_bytes(self.spark, layer.folder) for layer in layers)
+
+    def _write(self, rows: DataFrame, kind: str, expected_bytes: int = 0) -> _Layer:
+        """Bucket counts are powers of two, so a key's bucket in a smaller layer follows from that in a larger one."""
+        n_buckets = 2 ** (expected_bytes // self.bucket_bytes).bit_length()
+        with commits.commit(self.spark, self.path, kind if n_buckets == 1 else f"{kind}_{n_buckets}") as folder:
+            if n_buckets == 1:
+                rows.write.parquet(folder)
+            else:
+                bucketed = rows.withColumn("_bucket", self._bucket(n_buckets)).hint("rebalance", "_bucket")
+                bucketed.write.parquet(folder, partitionBy="_bucket")
+                rows.limit(0).write.parquet(f"{folder}/columns")
+        return _Layer.named(folder)
+
+    def _merge_deltas(self) -> None:
+        while True:
+            *deltas, snapshot = layers = self._layers()
+            lowest = [delta for delta in deltas if delta.level == deltas[0].level]
+            is_oversized = bool(deltas) and deltas[0].level == 0 and self._size(deltas[:1]) > self.bucket_bytes
+            if len(lowest) < self.check_every and not is_oversized:
+                return
+            if self._size(deltas) > _MAX_DELTA_SHARE * self._size([snapshot]):
+                self._write(self._current(layers), "snapshot", self._size(layers))
+            else:
+                merged = newest_by_key(self._changes(lowest, self._schema(snapshot)), self.keys, "_file")
+                self._write(merged.drop("_file"), f"delta{lowest[0].level + 1}", self._size(lowest))
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -43,51 +132,42 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Small deltas are broadcast, so the snapshot is then read without a shuffle."""
-        snapshot, deltas = self._live_folders()
-        if snapshot is None:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        rows = self.spark.read.parquet(snapshot)
-        if not deltas:
-            return rows
-        changes = self.spark.read.schema(rows.withColumn("_removed", F.lit(True)).schema).parquet(*deltas)
-        untouched = lookup(rows, changes.select(*self.keys), self.keys, "anti")
-        if len(deltas) > 1:
-            changes = newest_by_key(changes.withColumn("_file", F.col("_metadata.file_path")), self.keys, "_file")
-        return untouched.unionByName(changes.where(~F.col("_removed")).select(*rows.columns))
+        return self._current(self._layers())
 
     def stored_for(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with the keys of the given ones. If those are few, the table is not shuffled."""
-        return lookup(self.read(), rows.select(*self.keys), self.keys, "semi")
-
-    def newer_than_stored(self, rows: DataFrame, version: str) -> DataFrame:
-        """Those of the rows whose key is new, or whose ``version`` is higher than the stored one."""
+        """The stored rows with the keys of the given ones. Only the buckets of those keys are read."""
+        layers, keys, hashes = self._layers(), rows.select(*self.keys), None
+        if (n_buckets := max(layer.n_buckets for layer in layers)) > 1:
+            stored_keys = self._scan([], self._schema(layers[-1])).select(*self.keys)
+            hashes = {row[0] for row in keys.to(stored_keys.schema).select(self._bucket(n_buckets)).distinct().collect()}
+        return lookup(self._current(layers, hashes), keys, self.keys, "semi")
+
+    def newer_than_stored(self, rows: DataFrame, version: str, carry: Sequence[str] = ()) -> DataFrame:
+        """Those of the rows whose key is new, or whose ``version`` is higher than the stored one.
+
+        The stored columns named in ``carry`` are added; they are null for a new key.
+        """
         if not self.exists():
-            return rows
-        stored = self.stored_for(rows).select(*self.keys, F.col(version).alias("_stored"))
+            return rows.withColumns({name: F.lit(None) for name in carry})
+        stored = self.stored_for(rows).select(*self.keys, F.col(version).alias("_stored"), *carry)
         is_newer = F.col("_stored").isNull() | (F.col(version) > F.col("_stored"))
         return lookup(rows, stored, self.keys).where(is_newer).drop("_stored")
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        with commits.commit(self.spark, self.path, "snapshot") as folder:
-            rows.write.parquet(folder)
+        """Make these rows the whole table. If they turn out to be many, they are then laid out in buckets."""
+        written = [self._write(rows, "snapshot")]
+        if (size := self._size(written)) > self.bucket_bytes:
+            self._write(self._current(written), "snapshot", size)
 
     def upsert(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
         """In one commit, insert or replace ``rows``, whose keys are distinct, and remove ``removed_keys``."""
-        snapshot, deltas = self._live_folders()
-        if snapshot is None:
+        if not self.exists():
             self.replace_all(rows)
             return
-        require_same_columns(self.spark.read.parquet(snapshot).schema, rows.schema)
+        require_same_columns(self._schema(self._layers()[-1]), rows.schema)
         changes = rows.withColumn("_removed", F.lit(False))
         if removed_keys is not None:
             removals = removed_keys.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        with commits.commit(self.spark, self.path, "delta") as folder:
-            changes.write.parquet(folder)
-
-        deltas.append(folder)
-        if len(deltas) % self.check_every == 0:
-            snapshot_size, *delta_sizes = (filesystem.size_in_bytes(self.spark, f) for f in [snapshot, *deltas])
-            if sum(delta_sizes) > _MAX_DELTA_SHARE * snapshot_size:
-                self.replace_all(self.read())
+        self._write(changes, "delta")
+        self._merge_deltas()

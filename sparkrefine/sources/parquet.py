@@ -36,9 +36,16 @@ def scan_dated_files(spark: SparkSession, days: Mapping[str, str | None], schema
     find their date through the path of the file they came from.
     """
     rows = scan_parquet(spark, list(days), schema)
-    day_of = dict(zip(filesystem.full_uris(spark, list(days)), days.values()))
-    files = [uri.replace(":///", ":/", 1) for uri in rows.inputFiles()]
-    file_days = [day_of[file if file in day_of else file.rpartition("/")[0]] for file in files]
-    calendar = pa.table({"_file": pa.array(files, pa.string()), "_day": pa.array(file_days, pa.string())})
-    dates = stamp_batch_date(spark.createDataFrame(calendar), F.col("_day")).drop("_day")
-    return rows.withColumn("_file", F.col("_metadata.file_path")).join(dates, "_file", "left").drop("_file")
+    uris, text = filesystem.full_uris(spark, list(days)), pa.string()
+    calendar = pa.table({"path": pa.array(uris, text), "day": pa.array(days.values(), text)})
+    dates = stamp_batch_date(spark.createDataFrame(calendar), F.col("day")).drop("day")
+
+    file = F.col("_metadata.file_path")
+    folder = F.left(file, F.length(file) - F.length(F.substring_index(file, "/", -1)) - 1)
+    return (
+        rows.withColumns({"_file": file, "_folder": folder})
+        .join(dates.toDF("_file", "_of_file"), "_file", "left")
+        .join(dates.toDF("_folder", "_of_folder"), "_folder", "left")
+        .withColumn("batch_date", F.coalesce("_of_file", "_of_folder"))
+        .drop("_file", "_folder", "_of_file", "_of_folder")
+    )

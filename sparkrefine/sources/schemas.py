@@ -28,7 +28,7 @@ def _columns_of(schema: StructType) -> dict[str, DataType]:
     return {field.name: field.dataType for field in schema}
 
 
-# Every column that a delivered sales file may have.
+# The usual columns of a delivered sales file.
 SALES_FILE = _schema(
     id=LongType(),
     title=_TEXT,
@@ -38,14 +38,6 @@ SALES_FILE = _schema(
     rating=DoubleType(),
 )
 
-SALES_EXPORT = _schema(
-    **_columns_of(SALES_FILE),
-    batch_date=TimestampNTZType(),
-    revenue=DecimalType(23, 2),
-    year=_TEXT,
-    month=_TEXT,
-)
-
 SELLER_RANKING = _schema(id=LongType(), revenue=DecimalType(38, 2), row_num=LongType())
 
 # What a scraper delivers for one article, on either site.

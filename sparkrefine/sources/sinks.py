@@ -1,13 +1,21 @@
 """Writers, and readers for what they wrote."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkrefine.operators.columns import column, select_columns
 from sparkrefine.workspace import few_listing_tasks
 
+# Rows end in a line feed and quotes are doubled. Left to guess the row ending, the reader may take one from a value.
+_CSV_DIALECT = {"lineSep": "\n", "escape": '"', "encoding": "UTF-8"}
+
+# Null is an empty field. As the only field it would be a blank line, which is no row, so then it is spelled out.
+_LONE_NULL = r"\N"
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A written dataset in the schema's column order. The schema keeps a partition value '07' as text."""
@@ -15,11 +23,22 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
         return select_columns(spark.read.schema(schema).parquet(path), schema.names)
 
 
+def _respelled(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    """In a lone text column, a value that looks like the null marker is stored with one more backslash."""
+    if [data_type for _, data_type in df.dtypes] != ["string"]:
+        return df
+    return df.select(F.regexp_replace(column(df.columns[0]), pattern, replacement).alias(df.columns[0]))
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = False) -> DataFrame:
     """A folder that :func:`write_csv` wrote."""
     may_span_lines = any(field.dataType.typeName() == "string" for field in schema)
-    # With the default null value, the quoted empty string that the writer emits for '' would be read as null.
-    return spark.read.csv(path, schema, header=header, multiLine=may_span_lines, nullValue="\0")
+    # An empty field is always read as null. Naming a marker that no value equals keeps the quoted '' apart from it.
+    marker = _LONE_NULL if len(schema) == 1 else uuid.uuid4().hex
+    # Left unset, this option is the NUL character, which the reader would then drop from quoted values.
+    reader = spark.read.option("charToEscapeQuoteEscaping", '"')
+    rows = reader.csv(path, schema, header=header, multiLine=may_span_lines, nullValue=marker, **_CSV_DIALECT)
+    return _respelled(rows, r"\A\\(\\+N)\z", "$1")
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -30,7 +49,15 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "error") -> DataFrame:
     """Write a CSV folder and return the written table. By default an existing destination is an error."""
-    df.write.csv(path, mode, header=header, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    _respelled(df, r"\A\\+N\z", r"\\$0").write.csv(
+        path,
+        mode,
+        header=header,
+        nullValue=_LONE_NULL if len(df.columns) == 1 else "",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        **_CSV_DIALECT,
+    )
     return read_csv(df.sparkSession, path, df.schema, header)
 
 
@@ -45,3 +72,13 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str], only_present:
         .write.option("partitionOverwriteMode", "dynamic" if only_present else "static")
         .parquet(path, mode="overwrite", partitionBy=list(by))
     )
+
+
+def empty_partitions(partitions: DataFrame, path: str) -> None:
+    """Overwrite the listed partitions of a dataset with no rows, all in one job.
+
+    A dynamic overwrite replaces only partitions that it is given a row for. The CSV writer emits nothing for a row of
+    one null, so each folder is left with a file of no bytes, which scans skip.
+    """
+    blanks = partitions.withColumn("_blank", F.lit(None).cast("string"))
+    blanks.write.option("partitionOverwriteMode", "dynamic").partitionBy(*partitions.columns).csv(path, "overwrite")

@@ -1,3 +1,4 @@
+import hashlib
 import json
 import random
 from datetime import date
@@ -6,10 +7,12 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import Phase, example, given, settings
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql.types import StructType
 
-from sparkrefine.sources.json_documents import scan_json, strict_records
+from sparkrefine.sources.json_documents import empty_documents, scan_json, strict_records
 from sparkrefine.sources.keyed_table import KeyedTable
 from sparkrefine.sources.parquet import scan_dated_files, scan_parquet
 from sparkrefine.sources.records import from_records, from_rows
@@ -53,6 +56,27 @@ def test_a_flawed_json_document_is_named(spark, tmp_path):
         scan_json(spark, str(tmp_path), StructType.fromDDL("id int")).collect()
 
 
+@pytest.mark.parametrize("fields", ["id int", None])
+def test_an_empty_json_document_is_named(spark, tmp_path, fields):
+    (tmp_path / "día 1+%.json").write_text('[{"id": 1}]')
+    (tmp_path / "void.json").touch()
+    with pytest.raises(ValueError, match="void.json"):
+        scan_json(spark, str(tmp_path), fields and StructType.fromDDL(fields))
+    assert empty_documents(spark, str(tmp_path)).count() == 1
+
+
+def test_nested_fields_are_judged_as_strictly_as_others(spark):
+    schema = StructType.fromDDL("photo struct<width int, formats array<string>>, posts array<struct<year int>>")
+    sound = {
+        '[{"photo": {"width": 3, "formats": ["png", null], "other": {"width": "x"}}}]': [((3, ["png", None]), None)],
+        '[{"photo": {}, "posts": [{"year": 1}, null]}, {"photo": null}]': [((None, None), [(1,), None]), (None, None)],
+    }
+    photos = ['"x"', '""', "[]", "3", '{"width": "3"}', '{"width": 3.5}', '{"width": 3000000000}', '{"formats": [1]}']
+    flawed = [f'[{{"photo": {photo}}}]' for photo in photos] + ['[{"posts": [{"year": "1"}]}]', '[{"posts": {}}]']
+    found = values_of(spark, lambda body: strict_records(body, schema), [*sound, *flawed])
+    assert found == [*sound.values(), *[None] * len(flawed)]
+
+
 def expected_records(body):
     def is_text(value):
         return value is None or isinstance(value, str)
@@ -119,6 +143,23 @@ def test_csv_has_no_header_and_leaves_an_existing_folder_alone(spark, tmp_path):
     assert files_under(tmp_path) == before
 
 
+CSV_TEXTS = st.none() | st.lists(st.sampled_from([*'\r\n"\\, #Né\0', "\r\n", '""', r"\N"]), max_size=5).map("".join)
+
+
+@pytest.mark.parametrize("schema", ["memo string", "memo string, n int, note string"])
+@settings(max_examples=5, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate])
+@given(memos=st.lists(CSV_TEXTS, min_size=30, max_size=100), header=st.booleans())
+@example(memos=["a\r\nb", "x", "\r", "\n", '"', "\\", '\\"', "", None, None, " ", r"\N", r"\\N", "\0"], header=False)
+def test_csv_gives_back_every_row(spark, tmp_path_factory, schema, memos, header):
+    rows = [(memo, memo and len(memo) or None, memos[-place])[: schema.count(",") + 1] for place, memo in enumerate(memos)]
+    table = spark.createDataFrame(rows, schema).coalesce(1)
+    assert_rows(write_csv(table, str(tmp_path_factory.mktemp("csv") / "out"), header), rows)
+
+
+def test_csv_keeps_the_nulls_of_a_lone_number_column(spark, tmp_path):
+    assert_rows(write_csv(spark.sql("SELECT explode(array(1, NULL, 2))"), str(tmp_path / "out")), zip([1, None, 2]))
+
+
 def test_a_partitioned_write_replaces_everything_or_just_its_partitions(spark, tmp_path):
     def write(rows, **options):
         table = spark.createDataFrame(rows, "month string, n int")
@@ -142,6 +183,24 @@ def test_a_keyed_table_follows_its_changes_through_snapshots(spark, tmp_path):
     assert len(list(tmp_path.glob("*.snapshot"))) == 2
 
 
+def test_small_changes_to_a_large_table_read_few_buckets_of_few_folders(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], check_every=3, bucket_bytes=100_000)
+    table.upsert(spark.range(50_000).selectExpr("id", "md5(string(id)) AS value"))
+    for number in range(14):
+        table.upsert(spark.sql(f"SELECT {number % 10}L AS id, '{number}' AS value"), spark.sql(f"SELECT {100 + number}L id"))
+
+    def folders(rows):
+        return {file.removeprefix(tmp_path.as_uri()).split("/")[1] for file in rows.inputFiles()}
+
+    def buckets(rows):
+        return {file.split("/")[-2] for file in rows.inputFiles() if "_bucket=" in file}
+
+    found = table.stored_for(spark.sql("SELECT explode(array(3, 100, 777)) AS id"))
+    assert_rows(found, [(3, "13"), (777, hashlib.md5(b"777").hexdigest())])
+    assert len(buckets(found)) <= 3 and len(buckets(table.read())) >= 16
+    assert len(folders(table.read())) == 5 and table.read().count() == 50_000 - 14
+
+
 def test_a_stopped_change_is_invisible_and_does_not_block_the_next(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     with pytest.raises(FileNotFoundError):
