@@ -1,7 +1,5 @@
 """Keep stored sales tables in step with deliveries: append new files and correct for re-sent ones."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,23 +13,22 @@ from sparkrefine.plans.sales import (
     total_revenue,
 )
 from sparkrefine.sources import commits
-from sparkrefine.sources.sinks import write_parquet, write_partitioned
+from sparkrefine.sources.sinks import empty_partitions, write_parquet, write_partitioned
 from sparkrefine.workspace import materialize
 
-# How Spark spells a null partition value in a folder name.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_CONCURRENT_WRITES = 16
 _MAX_IDS_IN_FILTER = 1000
 
 
 def facts_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
     """The dated facts of just the listed files, each with its ``file_id``.
 
-    The ids of a few files are also given to the scan, which can then skip the rest of the history.
+    The scan is given the files' ids, or the range of very many, so that it can skip the rest of the history.
     """
     some_ids = [file.file_id for file in files.select("file_id").take(_MAX_IDS_IN_FILTER + 1)]
     if len(some_ids) <= _MAX_IDS_IN_FILTER:
         rows = rows.where(F.col("file_id").isin(some_ids))
+    else:
+        rows = rows.where(F.col("file_id").between(*files.agg(F.min("file_id"), F.max("file_id")).first()))
     return sales_facts(rows.join(dated_files(files).select("file_id", "batch_date"), "file_id"))
 
 
@@ -82,19 +79,6 @@ def last_versions(files: DataFrame) -> DataFrame:
     return dedupe_by_key(files, ["batch_day", "file_name"], [F.desc("arrived_at"), F.desc("file_id")])
 
 
-def _overwrite_with_no_rows(partitions: DataFrame, like: DataFrame, path: str) -> None:
-    """A dynamic overwrite only replaces partitions that it has rows for, so each of these is written alone."""
-    no_rows = like.drop(*EXPORT_PARTITIONS).limit(0)
-
-    def overwrite(values: tuple) -> None:
-        spelled = (_NULL_PARTITION if value is None else value for value in values)
-        folder = "/".join(f"{name}={value}" for name, value in zip(EXPORT_PARTITIONS, spelled))
-        no_rows.write.parquet(f"{path}/{folder}", mode="overwrite")
-
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        list(pool.map(overwrite, partitions.select(*EXPORT_PARTITIONS).toLocalIterator()))
-
-
 def correct_export(rows: DataFrame, published_files: DataFrame, wanted_files: DataFrame, path: str) -> None:
     """Turn an export of ``published_files`` into one of ``wanted_files``, replacing as little as possible.
 
@@ -108,7 +92,8 @@ def correct_export(rows: DataFrame, published_files: DataFrame, wanted_files: Da
 
     months = ["year", "month"]
     same_months = lookup(export_rows(dated_files(wanted)), touched.select(*months).distinct(), months, "semi")
-    rebuilt = lookup(export_rows(facts_of_files(rows, same_months)), touched, EXPORT_PARTITIONS, "semi").drop("file_id")
+    rebuilt = lookup(export_rows(facts_of_files(rows, same_months)), touched, EXPORT_PARTITIONS, "semi")
+    rebuilt = materialize(rebuilt.drop("file_id"), "rebuilt-partitions")
     write_partitioned(rebuilt, path, EXPORT_PARTITIONS, only_present=True)
     still_filled = rebuilt.select(*EXPORT_PARTITIONS).distinct()
-    _overwrite_with_no_rows(lookup(touched, still_filled, EXPORT_PARTITIONS, "anti"), rebuilt, path)
+    empty_partitions(lookup(touched, still_filled, EXPORT_PARTITIONS, "anti"), path)

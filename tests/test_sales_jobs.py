@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from sparkrefine.cli import main
-from sparkrefine.plans import sales, sales_loads
+from sparkrefine.plans import growing_export, sales, sales_loads
 from sparkrefine.sources.outputs import Outputs
+from sparkrefine.sources.schemas import SALES_FILE
 from sparkrefine.sources.tables import read_table
 from tests.support.frames import assert_rows
 from tests.support.stops import Stopped, files_under, stop_at
@@ -107,7 +108,7 @@ def test_a_correction_leaves_other_partitions_alone_and_survives_a_stop(spark, r
     sales.sales_export(sales_loads.facts_of_files(rows, first).drop("file_id"), str(tmp_path))
     untouched = files_under(tmp_path / "year=2024/month=07") | files_under(tmp_path / "year=2024/month=06/id=2")
 
-    with pytest.raises(Stopped), stop_at("sparkrefine.plans.sales_loads._overwrite_with_no_rows"):
+    with pytest.raises(Stopped), stop_at("sparkrefine.plans.sales_loads.empty_partitions"):
         sales_loads.correct_export(rows, first, last, str(tmp_path))
     sales_loads.correct_export(rows, first, last, str(tmp_path))
 
@@ -115,3 +116,48 @@ def test_a_correction_leaves_other_partitions_alone_and_survives_a_stop(spark, r
     corrected = sales.read_export(spark, str(tmp_path))
     fresh = sales.export_rows(sales_loads.facts_of_files(rows, last))
     assert_rows(corrected, fresh.select(corrected.columns).collect())
+
+
+def test_emptying_many_partitions_takes_no_more_jobs_than_emptying_few(spark, tmp_path):
+    def jobs_to_empty(n_sellers):
+        path = str(tmp_path / str(n_sellers))
+        rows = spark.range(n_sellers + 1).selectExpr("id", "1.00::decimal(12,2) price", "1 sales", "sign(id)::long file_id")
+        first, last = (spark.sql(f"SELECT {number}L AS file_id, '20240701' AS batch_day") for number in (1, 0))
+        sales.sales_export(sales_loads.facts_of_files(rows, first).drop("file_id"), path)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", path)
+        sales_loads.correct_export(rows, first, last, path)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert_rows(sales.read_export(spark, path).select("id"), [(0,)])
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(path))
+
+    assert jobs_to_empty(4) == jobs_to_empty(400)
+
+
+@pytest.fixture
+def wider_day(tmp_path):
+    path = tmp_path / "wider.parquet"
+    pq.write_table(as_arrow(BATCHES["20240701"]).append_column("channel", [["web", None, "shop"]]), path)
+    return {str(path): "20240703"}
+
+
+def test_a_seventh_column_reaches_the_export_unless_a_schema_leaves_it_out(spark, days, wider_day, tmp_path):
+    sales.run_sales_job(spark, days | wider_day, str(tmp_path / "out"))
+    path = Outputs(spark, str(tmp_path / "out")).latest("export")
+    export = sales.read_export(spark, path, sales.delivered_schema(spark, list(wider_day)))
+    assert_rows(export.groupBy("channel").count(), [("web", 1), ("shop", 1), ("", 7)])
+    assert "channel" not in sales.consolidate_files(spark, wider_day, schema=SALES_FILE).columns
+
+
+def test_a_growing_export_widens_and_takes_each_file_once(spark, days, wider_day, tmp_path):
+    path = str(tmp_path / "out")
+    growing_export.add_files(spark, days, path)
+    assert "channel" not in growing_export.read(spark, path).columns
+    with pytest.raises(Stopped), stop_at("sparkrefine.filesystem.touch"):
+        growing_export.add_files(spark, wider_day, path)
+    growing_export.add_files(spark, days | wider_day, path)
+
+    written = files_under(tmp_path)
+    growing_export.add_files(spark, wider_day, path)
+    assert files_under(tmp_path) == written
+    fresh = sales.export_rows(sales.consolidate_files(spark, days | wider_day))
+    assert_rows(growing_export.read(spark, path).select(fresh.columns), fresh.collect())
