@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sparkrefine.functions.spans import Tagger
 from sparkrefine.models.person_tagger import PersonTagger
@@ -15,6 +16,7 @@ from sparkrefine.plans.news import run_news_job
 from sparkrefine.plans.profiles import run_profiles_job
 from sparkrefine.plans.sales import run_sales_job
 from sparkrefine.session import build_session
+from sparkrefine.sources.schemas import PROFILE
 
 
 def _dated_path(argument: str) -> tuple[str, str]:
@@ -33,11 +35,12 @@ def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
 
 
 def _sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return run_sales_job(spark, dict(args.files), args.destination)
+    return run_sales_job(spark, dict(args.files), args.destination, args.schema and StructType.fromDDL(args.schema))
 
 
 def _profiles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return run_profiles_job(spark, args.source, args.destination, args.load_time, args.run_id)
+    schema = StructType.fromDDL(args.schema) if args.schema else PROFILE
+    return run_profiles_job(spark, args.source, args.destination, args.load_time, args.run_id, schema)
 
 
 def _chosen_tagger(spark: SparkSession, args: argparse.Namespace) -> Tagger | None:
@@ -78,6 +81,8 @@ def _parser() -> argparse.ArgumentParser:
     sales = command("sales", _sales, "write the seller ranking, title totals and partitioned export")
     sales.add_argument("files", nargs="+", type=_dated_path, metavar="yyyyMMdd=PATH", help="a Parquet delivery")
     profiles = command("profiles", _profiles, "write the raw, header and location tables", "JSON files")
+    for sub in sales, profiles:
+        sub.add_argument("--schema", help="the fields to read, such as 'id string, photo struct<width: int>'")
     news = command("news", _news, "write the clean, raw and article-person tables", "Parquet scrapes")
     news.add_argument("--site", required=True, help="the label of the scraped site")
     taggers = news.add_mutually_exclusive_group()

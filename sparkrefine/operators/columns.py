@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 
 def column(name: str) -> Column:
@@ -31,6 +31,13 @@ def array_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, ArrayType)]
 
 
+def scalar_values(value: Column, data_type: DataType) -> list[Column]:
+    """The value itself, or for a struct its fields at any depth, in their order. Lists are left out."""
+    if isinstance(data_type, StructType):
+        return [leaf for field in data_type for leaf in scalar_values(value[field.name], field.dataType)]
+    return [] if isinstance(data_type, ArrayType) else [value]
+
+
 def select_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Project onto the named columns in the given order; a missing name is an error."""
     return df.select(*map(column, resolve_names(df, names)))

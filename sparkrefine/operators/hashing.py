@@ -1,7 +1,7 @@
 """Identity hashes and change hashes.
 
-Columns enter a hash in the table's order, a list as its distinct elements. Keys that the table lacks are
-ignored.
+Columns enter a hash in the table's order, a list as its distinct elements and a struct as its scalar fields.
+Keys that the table lacks are ignored.
 """
 
 from collections.abc import Iterable
@@ -10,12 +10,16 @@ from pyspark.sql import Column, DataFrame
 
 from sparkrefine.functions.arrays import distinct_text
 from sparkrefine.functions.hashing import fields_hash
-from sparkrefine.operators.columns import array_columns, column
+from sparkrefine.operators.columns import array_columns, column, scalar_values
 
 
 def _hash_of(df: DataFrame, names: Iterable[str]) -> Column:
-    lists = array_columns(df)
-    return fields_hash(distinct_text(column(name)) if name in lists else column(name) for name in names)
+    def fields_of(name: str) -> list[Column]:
+        if name in array_columns(df):
+            return [distinct_text(column(name))]
+        return scalar_values(column(name), df.schema[name].dataType)
+
+    return fields_hash(field for name in names for field in fields_of(name))
 
 
 def key_hash(df: DataFrame, keys: Iterable[str], out: str = "hash_cols") -> DataFrame:

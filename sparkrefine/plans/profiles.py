@@ -5,15 +5,22 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkrefine.functions.dates import utc_time
 from sparkrefine.operators.arrays import explode_array
-from sparkrefine.operators.columns import array_columns, column, drop_array_columns, select_keys_and_array
+from sparkrefine.operators.columns import (
+    array_columns,
+    column,
+    drop_array_columns,
+    scalar_values,
+    select_keys_and_array,
+)
 from sparkrefine.operators.dates import stamp_sync_time
 from sparkrefine.operators.hashing import payload_hash
 from sparkrefine.operators.relational import dedupe_by_key, union_evolving
 from sparkrefine.operators.text import id_from_path, normalize_label
-from sparkrefine.sources.json_documents import listed_files, read_documents, strict_records
+from sparkrefine.sources.json_documents import empty_documents, read_documents, strict_records
 from sparkrefine.sources.outputs import Outputs
 from sparkrefine.sources.schemas import PROFILE
 from sparkrefine.workspace import materialize
@@ -22,9 +29,9 @@ from sparkrefine.workspace import materialize
 ADDRESS_COLUMNS = ("id", "url")
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
+def parse_documents(documents: DataFrame, schema: StructType = PROFILE) -> DataFrame:
     """Parse each ``body`` once and store the result: its ``records``, or null and the body if it is flawed."""
-    parsed = documents.withColumn("records", strict_records(F.col("body"), PROFILE))
+    parsed = documents.withColumn("records", strict_records(F.col("body"), schema))
     return materialize(parsed.withColumn("body", F.when(F.col("records").isNull(), F.col("body"))), "profiles")
 
 
@@ -38,9 +45,9 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
     return parsed.select(F.inline("records"))
 
 
-def profile_records(documents: DataFrame) -> DataFrame:
+def profile_records(documents: DataFrame, schema: StructType = PROFILE) -> DataFrame:
     """Like :func:`accepted_records` straight from the documents, for jobs that need not see the rejects."""
-    return documents.select(F.inline(strict_records(F.col("body"), PROFILE)))
+    return documents.select(F.inline(strict_records(F.col("body"), schema)))
 
 
 def profiles_raw(records: DataFrame, at: datetime | None = None) -> DataFrame:
@@ -49,14 +56,22 @@ def profiles_raw(records: DataFrame, at: datetime | None = None) -> DataFrame:
 
 
 def profiles_header(records: DataFrame, at: datetime | None = None) -> DataFrame:
-    """One row per short id, without the lists, with a hash of the content and the load time."""
-    header = dedupe_by_key(drop_array_columns(id_from_path(records, "id")), ["id"])
+    """One row per short id, without the lists, with a hash of the content and the load time.
+
+    Of an id's records, the first by their scalar values is kept, nested ones included, ascending with nulls last.
+    """
+    rows = drop_array_columns(id_from_path(records, "id"))
+    scalars = [leaf for field in rows.drop("id").schema for leaf in scalar_values(column(field.name), field.dataType)]
+    nested = [column(field.name) for field in rows.schema if isinstance(field.dataType, StructType)]
+    header = dedupe_by_key(rows, ["id"], [value.asc_nulls_last() for value in [*scalars, *nested]])
     return stamp_sync_time(payload_hash(header, ADDRESS_COLUMNS), at)
 
 
 def profile_locations(records: DataFrame) -> DataFrame:
     """One row per record and location, raw and normalised; a record without any gives one row of nulls."""
     lists = select_keys_and_array(id_from_path(records, "id"), ["id"], "locations")
+    if not array_columns(lists):
+        lists = lists.withColumn("locations", F.lit(None).cast("array<string>"))
     return normalize_label(explode_array(lists, "locations"), "locations")
 
 
@@ -80,26 +95,27 @@ def run_profiles_job(
     destination: str,
     at: datetime | None = None,
     run_id: str | None = None,
+    schema: StructType = PROFILE,
 ) -> DataFrame:
     """Publish ``raw``, ``header``, ``locations`` and ``rejected`` from JSON files, and describe each.
 
+    ``schema`` declares a record, with a text ``id`` among its fields; the header and its hash follow from it.
     Given the ``run_id`` and load time of a stopped run, the job writes only the outputs that are missing.
     """
     at = utc_time(at)
     outputs = Outputs(spark, destination, run_id and f"{run_id} {at}")
-    documents = read_documents(spark, source)
-    parsed = parse_documents(documents)
+    parsed = parse_documents(read_documents(spark, source), schema)
     records = accepted_records(parsed)
     tables = {
         "raw": profiles_raw(records, at),
         "header": profiles_header(records, at),
         "locations": profile_locations(records),
     }
-    empty_files = listed_files(documents).join(parsed, "file_name", "anti").withColumn("body", F.lit(""))
+    rejected = rejected_documents(parsed).unionByName(empty_documents(spark, source))
 
     def publish(name: str, table: DataFrame, *measures: Column) -> DataFrame:
         written = outputs.table(name, table)
         return written.agg(F.lit(name).alias("output_name"), F.count("*").alias("n_rows"), *measures)
 
     described = [publish(name, table, F.count_distinct("id").alias("n_ids")) for name, table in tables.items()]
-    return union_evolving([*described, publish("rejected", rejected_documents(parsed).unionByName(empty_files))])
+    return union_evolving([*described, publish("rejected", rejected)])

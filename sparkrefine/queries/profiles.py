@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkrefine.operators.text import id_from_path
 from sparkrefine.plans import profile_crawls, profile_merges, profiles
+from sparkrefine.plans.field_inventory import field_inventory
 from sparkrefine.queries import inputs, sql_parts
 from sparkrefine.sources.keyed_table import KeyedTable
 from sparkrefine.sources.sinks import write_parquet
@@ -165,3 +166,29 @@ reached AS (
     SELECT reached.id, b.id FROM reached JOIN addresses a ON a.id = reached.other JOIN addresses b USING (email))
 SELECT id, min(other) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY id
 """
+
+
+def profile_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and value type in the newest crawl's documents, declared or not."""
+    return field_inventory(read_spread(spark, data_dir, "profile_files"))
+
+
+PROFILE_FIELD_INVENTORY_SQL = """
+WITH RECURSIVE documents AS (SELECT file_no, if(json_valid(body), body, 'null') AS body FROM profile_files),
+records AS (
+    SELECT file_no, unnest(json_extract(body, '$[*]')) AS item,
+           generate_subscripts(json_extract(body, '$[*]'), 1) AS record_no
+    FROM documents WHERE json_type(body) = 'ARRAY' AND list_has_all(['OBJECT'], json_type(body, '$[*]'))),
+walk AS (
+    SELECT file_no, record_no, NULL::VARCHAR AS field_path, item FROM records
+    UNION ALL
+    SELECT file_no, record_no,
+           if(json_type(item) = 'ARRAY', field_path || '[]', concat_ws('.', field_path, child.key)), child.value
+    FROM walk, json_each(item) child WHERE json_type(item) IN ('ARRAY', 'OBJECT'))
+SELECT field_path,
+       CASE WHEN json_type(item) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            WHEN json_type(item) = 'VARCHAR' THEN 'string' ELSE coalesce(lower(json_type(item)), 'null') END AS json_type,
+       count(*) AS n_values, count(DISTINCT (file_no, record_no)) AS n_records, count(DISTINCT file_no) AS n_files,
+       min(file_no) AS first_file_no
+FROM walk WHERE field_path IS NOT NULL GROUP BY ALL
+"""

@@ -8,11 +8,12 @@ from pyspark.errors import PySparkException
 from sparkrefine.cli import main
 from sparkrefine.plans import deals, news, news_changes, news_quality, profile_merges, profiles
 from sparkrefine.plans.column_config import export_configured_tables
+from sparkrefine.plans.field_inventory import field_inventory
 from sparkrefine.queries import inputs
 from sparkrefine.sources.keyed_table import KeyedTable
 from sparkrefine.sources.outputs import Outputs
 from sparkrefine.sources.tables import read_table, table_path
-from tests.support import odd_tables, plain_results
+from tests.support import odd_tables, plain_results, plain_text
 from tests.support.frames import assert_rows
 from tests.support.stops import Stopped, files_under, stop_at
 
@@ -62,6 +63,22 @@ def test_the_profile_job_quarantines_flawed_and_empty_files_and_resumes(spark, c
     assert files_under(tmp_path / "raw") == finished
 
 
+def test_the_profile_job_takes_its_columns_and_hash_from_a_declared_schema(spark, tmp_path, written):
+    (tmp_path / "in.json").write_text(
+        '[{"id": "p/ana", "photo": {"width": null, "tags": ["a"]}}, {"id": "ana", "photo": {"width": 9, "tags": ["z"]}}]'
+    )
+    schema = "id string, desk string, photo struct<tags: array<string>, width: int>"
+    main(["profiles", str(tmp_path / "in.json"), "--schema", schema, "--destination", str(tmp_path)])
+    assert_rows(written("header").drop("syncstartdatetime"), [("ana", None, (["z"], 9), plain_text.sha(None, 9))])
+
+
+def test_the_field_inventory_walks_to_any_depth_and_takes_the_last_of_a_repeated_key(spark):
+    bodies = ['[{"a": 1, "\\u0061": [[true, true], {"b": null}]}, {"a[].b": null}]', '[{"a": NaN}]', '[{"a": 1}, 2]']
+    found = field_inventory(spark.createDataFrame(enumerate(bodies), "file_no long, body string"))
+    counts = [("a", "array", 1, 1), ("a[]", "array", 1, 1), ("a[]", "object", 1, 1), ("a[][]", "boolean", 2, 1)]
+    assert_rows(found, [(*row, 1, 0) for row in [*counts, ("a[].b", "null", 2, 2)]])
+
+
 def test_the_profile_job_stamps_one_load_time(spark, crawl, tmp_path, written):
     main(["profiles", crawl, "--destination", str(tmp_path)])
     assert len({row.syncstartdatetime for name in ("raw", "header") for row in written(name).collect()}) == 1
