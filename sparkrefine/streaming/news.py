@@ -20,6 +20,10 @@ from sparkrefine.sources.keyed_table import KeyedTable
 SOURCE_KEY = ("source_url",)
 
 
+def _newest(delivery: DataFrame) -> DataFrame:
+    return newest_by_key(delivery.withColumn("source_url", F.col("url")), SOURCE_KEY, "scrape_id")
+
+
 def _maintain(
     scrapes: DataFrame,
     table: KeyedTable,
@@ -28,8 +32,7 @@ def _maintain(
     to_stored_rows: Callable[[DataFrame], DataFrame],
 ) -> DataStreamWriter:
     def merge(delivery: DataFrame, _batch_id: int) -> None:
-        newest = newest_by_key(delivery.withColumn("source_url", F.col("url")), SOURCE_KEY, "scrape_id")
-        fresh = table.newer_than_stored(newest, "scrape_id")
+        fresh = table.newer_than_stored(_newest(delivery), "scrape_id")
         table.upsert(to_stored_rows(decode_articles(fresh, site, at, keep=SOURCE_KEY)))
 
     return scrapes.writeStream.foreachBatch(merge)
@@ -42,6 +45,29 @@ def maintain_clean_articles(
     return _maintain(scrapes, table, site, at, lambda clean: clean)
 
 
+def maintain_audited_articles(
+    scrapes: DataFrame, table: KeyedTable, site: str, at: datetime | None = None
+) -> DataStreamWriter:
+    """Like :func:`maintain_clean_articles`, for scrapes that carry the ``delivery_no`` they came with.
+
+    An article keeps the number of the last delivery that wrote it, and ``n_writes`` counts those that did. Deliveries
+    are merged one by one, so the counts do not depend on how the stream cuts them into batches.
+    """
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        # A batch without rows is merged too, so that the table comes to exist.
+        for (number,) in sorted(batch.select("delivery_no").distinct().collect()) or [(0,)]:
+            delivery = batch.where(F.col("delivery_no") == number).drop("delivery_no")
+            fresh = table.newer_than_stored(_newest(delivery), "scrape_id", carry=["delivery_no", "n_writes"])
+            is_another = ~F.col("delivery_no").eqNullSafe(number)
+            n_writes = F.coalesce("n_writes", F.lit(0)) + is_another.cast("int")
+            counted = fresh.withColumns({"delivery_no": F.lit(number), "n_writes": n_writes})
+            clean = decode_articles(counted, site, at, keep=SOURCE_KEY)
+            table.upsert(clean.select(*clean.drop("delivery_no", "n_writes").columns, "delivery_no", "n_writes"))
+
+    return scrapes.writeStream.foreachBatch(merge)
+
+
 def current_articles(table: KeyedTable) -> DataFrame:
     """The clean table that :func:`maintain_clean_articles` keeps."""
     return table.read().drop(*SOURCE_KEY)

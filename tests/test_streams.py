@@ -4,6 +4,7 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from sparkrefine.queries import inputs, streams
 from sparkrefine.sources.keyed_table import KeyedTable
@@ -71,6 +72,25 @@ def test_clean_articles(replayed, odd_dir):
     assert_rows(news.current_articles(table), plain_results.news_clean(odd_dir))
 
 
+def test_writes_are_counted_once_across_a_stop_within_a_batch_and_a_split_delivery(spark, odd_dir, tmp_path):
+    table = TableThatStopsOnce(spark, str(tmp_path / "table"), news.SOURCE_KEY)
+    scrape = read_table(spark, odd_dir, "news_scrapes").limit(1)
+    schema = scrape.withColumn("delivery_no", F.lit(0)).schema
+
+    def deliver(*scrapes):
+        for number, url, scrape_id in scrapes:
+            values = {"url": F.lit(url), "scrape_id": F.lit(scrape_id).cast("long"), "delivery_no": F.lit(number)}
+            scrape.withColumns(values).write.parquet(str(tmp_path / "in"), mode="append")
+        arrivals = read_arrivals(spark, str(tmp_path / "in"), schema)
+        run_available(news.maintain_audited_articles(arrivals, table, "newsroom"), str(tmp_path / "checkpoint"))
+
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        deliver((1, "a", 2), (1, "b", 9), (2, "a", 3), (2, "b", 1), (3, "a", 4))
+    deliver((3, "a", 5), (4, "a", 2))
+    found = news.current_articles(table).select("url", "scrape_id", "delivery_no", "n_writes")
+    assert_rows(found, [("a", 5, 3, 3), ("b", 9, 1, 1)])
+
+
 def test_people_lines(replayed, odd_dir):
     table = replayed("news_scrapes", news.SOURCE_KEY, news.maintain_people_lines, "newsroom", inputs.LOAD_TIME)
     assert_rows(news.current_people_lines(table), plain_results.news_people_rules(odd_dir))
