@@ -14,8 +14,8 @@ Pairs that are known to be connected are never compared, and a task emits one ed
 copies costs time in proportion to its size.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from sparkrefine.llm.census import Entries, tally_windows
 from sparkrefine.llm.documents import whole_text
-from sparkrefine.llm.voronoi import N_PIVOTS, WORTHWHILE, Region
+from sparkrefine.llm.voronoi import N_PIVOTS, WORTHWHILE, ListingRegion, Region
 from sparkrefine.llm.words import Windows, as_lists, hash_windows, offsets_of, split_words
-from sparkrefine.operators.components import component_roots, ties_by_shared_value
+from sparkrefine.operators.components import component_roots
 from sparkrefine.operators.relational import dedupe_by_key, lookup, salted_lookup
 from sparkrefine.workspace import Store, interim_tables, materialize
 
@@ -36,6 +36,9 @@ _MEASURED = "region long, node long, label long, size long, shingles array<long>
 
 # A set's load is its shingles and this much more, which also bounds the number of sets in a task.
 _LOAD_PER_SET = 256
+TASK_LOAD = 2**20
+
+RegionOf = Callable[[pa.Table], Region]
 
 
 def _load() -> Column:
@@ -62,11 +65,20 @@ def _shingle_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return tally_windows(counted, shingles_of, np.add, report, schema)
 
 
-def _islands(sets: DataFrame) -> DataFrame:
-    """The first regions. A set that is alone on its island is left out."""
+def _islands(sets: DataFrame, percent: int) -> DataFrame:
+    """The first regions. A set that is alone on its island is left out.
+
+    The smaller set of a link shares a larger part of itself, so a shorter prefix of it must meet the other's. Pages
+    that have too much of their own around one template thus form no island at all.
+    """
     candidates = sets.where(F.col("n_prefix") > 0)
-    prefixes = candidates.select("node", F.explode(F.slice("shingles", 1, F.col("n_prefix"))).alias("shingle"))
-    roots = component_roots(ties_by_shared_value(prefixes, "node", ["shingle"]))
+
+    def rarest(count: Column) -> DataFrame:
+        return candidates.select("node", F.explode(F.slice("shingles", 1, F.greatest(count, F.lit(0)))).alias("shingle"))
+
+    overlap_as_smaller = F.expr(f"(size * {2 * percent} + {99 + percent}) div {100 + percent}")
+    anchors = rarest(F.size("shingles") - overlap_as_smaller + 1).groupBy("shingle").agg(F.min("node").alias("anchor"))
+    roots = component_roots(salted_lookup(rarest(F.col("n_prefix")), anchors, ["shingle"], ["node"]).drop("shingle"))
     regions = roots.union(roots.select("component", "component").distinct()).toDF("node", "region")
     return lookup(candidates, regions, ["node"], "inner").withColumn("label", F.col("node")).select(*_MEMBER)
 
@@ -82,30 +94,26 @@ def _survey(members: DataFrame, keys: list[str]) -> DataFrame:
     return groups.withColumn("pairs", F.col("load").cast("double") * F.col("loose_load"))
 
 
-def _join_in_tasks(members: DataFrame, keys: list[str], percent: int) -> DataFrame:
-    """Edges from each node to the smallest one that it is connected to within its group."""
+def _join_in_tasks(members: DataFrame, keys: list[str], region_of: RegionOf) -> DataFrame:
+    """The edges within each group of members."""
 
     def join(group: pa.Table) -> pa.Table:
-        region = Region(group.sort_by("node"), percent)
+        region = region_of(group.sort_by("node"))
         region.join()
-        _, first, which = np.unique(region.labels, return_index=True, return_inverse=True)
-        return pa.table({"node": region.nodes, "other": region.nodes[first][which]})
+        return pa.table(list(region.edges()), names=["node", "other"])
 
     return members.select(*dict.fromkeys([*keys, *_MEMBER])).groupBy(*keys).applyInArrow(join, "node long, other long")
 
 
-def _measure_block(block: pa.Table, percent: int) -> pa.Table:
+def _measure_block(block: pa.Table, region_of: RegionOf) -> pa.Table:
     """A block's members with their links to the region's pivots, and their cells. The pivots need no cell."""
     block = block.sort_by([("is_pivot", "descending"), ("node", "ascending")])
-    pivots, others = np.split(np.arange(len(block)), [pc.sum(block["is_pivot"]).as_py()])
-    region = Region(block, percent)
+    region, pivots = region_of(block), np.arange(pc.sum(block["is_pivot"]).as_py())
     region.sweep(pivots)
-    linked, cells = region.split(pivots, others)
-
-    linked = np.vstack([region.labels[pivots, None] == region.labels[pivots], linked])
-    cells = np.vstack([np.zeros((len(pivots), cells.shape[1]), bool), cells])
+    linked, cells = region.split(pivots, np.arange(len(block)))
+    cells[pivots] = False
     columns = {name: block[name] for name in _MEMBER} | {
-        "label": np.where(linked.any(axis=1), region.labels[linked.argmax(axis=1)], region.labels),
+        "label": region.labels_after(linked),
         "ties": as_lists(region.nodes[np.nonzero(linked)[1]], offsets_of(linked.sum(axis=1))),
         "cells": as_lists(np.nonzero(cells)[1], offsets_of(cells.sum(axis=1))),
     }
@@ -116,7 +124,7 @@ def _n_blocks(load: Column, task_load: int) -> Column:
     return F.greatest(F.ceil(load / task_load), F.lit(1))
 
 
-def _measure_against_pivots(members: DataFrame, percent: int, task_load: int) -> DataFrame:
+def _measure_against_pivots(members: DataFrame, region_of: RegionOf, task_load: int) -> DataFrame:
     """Draw pivots for each region, and send them to each of its blocks.
 
     Sets without a shingle of their own are drawn first, as the original among near copies is one of them.
@@ -129,7 +137,7 @@ def _measure_against_pivots(members: DataFrame, percent: int, task_load: int) ->
 
     def measure(block: pa.Table) -> pa.Table:
         is_drawn = pc.is_in(block["node"], block.filter(block["is_pivot"])["node"].combine_chunks())
-        return _measure_block(block.filter(pc.equal(is_drawn, block["is_pivot"])), percent)
+        return _measure_block(block.filter(pc.equal(is_drawn, block["is_pivot"])), region_of)
 
     blocks = copies.union(dealt).toDF(*_MEMBER, "block", "is_pivot")
     return blocks.groupBy("region", "block").applyInArrow(measure, _MEASURED)
@@ -146,17 +154,17 @@ def _tiles(members: DataFrame, task_load: int) -> DataFrame:
     return paired.withColumns({"low": F.least("own", "partner"), "high": F.greatest("own", "partner")})
 
 
-def _join_regions(members: DataFrame, percent: int, task_load: int, store: Store) -> Iterator[DataFrame]:
-    """Tables of edges that together connect the members of each region as all their links do."""
+def _join_regions(members: DataFrame, region_of: RegionOf, task_load: int, store: Store) -> Iterator[DataFrame]:
+    """Tables that together hold the edges within all regions."""
     while True:
         regions = store(_survey(members, ["region"]).where(F.col("pairs") > 0))
         small, large = regions.where(F.col("load") <= task_load), regions.where(F.col("load") > task_load)
-        yield _join_in_tasks(lookup(members, small, ["region"], "left_semi"), ["region"], percent)
+        yield _join_in_tasks(lookup(members, small, ["region"], "left_semi"), ["region"], region_of)
         if large.isEmpty():
             return
 
         crowded = salted_lookup(members, large, ["region"], ["node"], "inner")
-        measured = store(_measure_against_pivots(crowded, percent, task_load))
+        measured = store(_measure_against_pivots(crowded, region_of, task_load))
         yield measured.select("node", F.explode("ties").alias("other"))
 
         others = measured.where(F.size("cells") > 0)
@@ -168,7 +176,7 @@ def _join_regions(members: DataFrame, percent: int, task_load: int, store: Store
 
         others = salted_lookup(others, unsettled, ["region"], ["node"], "inner")
         if n_tiled:
-            yield _join_in_tasks(_tiles(others.where(~cells_pay), task_load), ["region", "low", "high"], percent)
+            yield _join_in_tasks(_tiles(others.where(~cells_pay), task_load), ["region", "low", "high"], region_of)
         if not n_split:
             return
         children = others.where(cells_pay).withColumn("cell", F.explode("cells"))
@@ -179,21 +187,50 @@ def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
 
 
-def group_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 75, task_load: int = 2**20) -> DataFrame:
-    """``digest, n_shingles, component_id`` for each distinct text; see :func:`near_duplicate_groups`.
-
-    ``task_load`` is about the number of shingles that one task holds at a time. It does not change the result.
-    """
+def _nodes_and_sets(docs: DataFrame, shingle_words: int, percent: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """``digest, doc_id, node`` for each distinct text, with its smallest id, and the shingle sets of the nodes."""
     if not 0 < percent <= 100 or shingle_words < 1:
         raise ValueError("percent lies between 1 and 100, and a shingle has at least one word")
-    spark = docs.sparkSession
     rows = docs.select(_digest(), "doc_id", whole_text().alias("text"))
     firsts = dedupe_by_key(rows, ["digest"], [F.asc_nulls_last("doc_id")])
-    with interim_tables(spark, "jaccard-join") as store:
-        with interim_tables(spark, "distinct-texts") as store_briefly:
-            texts = store_briefly(firsts.withColumn("node", F.monotonically_increasing_id()))
-            sets, nodes = store(_shingle_sets(texts, shingle_words, percent)), store(texts.drop("text"))
-        edges = reduce(DataFrame.union, _join_regions(store(_islands(sets)), percent, task_load, store))
+    with interim_tables(docs.sparkSession, "distinct-texts") as store_briefly:
+        texts = store_briefly(firsts.withColumn("node", F.monotonically_increasing_id()))
+        return store(texts.drop("text")), store(_shingle_sets(texts, shingle_words, percent))
+
+
+def similar_pairs(docs: DataFrame, shingle_words: int = 5, percent: int = 75, task_load: int = TASK_LOAD) -> DataFrame:
+    """``doc_a, doc_b`` for every link between two different texts, each named as by :func:`first_copies`.
+
+    Links are those of :func:`near_duplicate_groups`. Their number is quadratic in a group of near copies, so use that
+    function where the groups are all that is needed.
+    """
+    with interim_tables(docs.sparkSession, "jaccard-join") as store:
+        nodes, sets = _nodes_and_sets(docs, shingle_words, percent, store)
+        found = _join_regions(store(_islands(sets, percent)), partial(ListingRegion, percent=percent), task_load, store)
+        ends = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
+        links = reduce(DataFrame.union, found).where(F.col("node") != F.col("other")).select(*ends).distinct()
+        for end in "ab":
+            links = lookup(links, nodes.select(F.col("node").alias(end), F.col("doc_id").alias(f"id_{end}")), [end])
+        ids = F.sort_array(F.array("id_a", "id_b"))
+        return materialize(links.select(ids[0].alias("doc_a"), ids[1].alias("doc_b")), "similar-pairs")
+
+
+def first_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id, first_copy_id`` for each row: the smallest id with the very same text, null counting as empty."""
+    rows = materialize(docs.select("doc_id", _digest()), "text-digests")
+    firsts = rows.groupBy("digest").agg(F.min("doc_id").alias("first_copy_id"))
+    return salted_lookup(rows, firsts, ["digest"], ["doc_id"]).drop("digest")
+
+
+def group_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 75, task_load: int = TASK_LOAD) -> DataFrame:
+    """``digest, n_shingles, component_id`` for each distinct text; see :func:`near_duplicate_groups`.
+
+    ``task_load`` is about the number of shingles that one task holds at a time. It does not change the result.
+    """
+    with interim_tables(docs.sparkSession, "jaccard-join") as store:
+        nodes, sets = _nodes_and_sets(docs, shingle_words, percent, store)
+        found = _join_regions(store(_islands(sets, percent)), partial(Region, percent=percent), task_load, store)
+        edges = reduce(DataFrame.union, found)
 
         nodes = nodes.join(sets.select("node", "size"), "node").join(component_roots(edges), "node", "left")
         nodes = store(nodes.withColumn("component", F.coalesce("component", "node")))

@@ -111,3 +111,31 @@ class Region:
 
     def _pairs_left(self, members: np.ndarray) -> int:
         return int(self._loose(members).sum()) * len(members)
+
+    def edges(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each node with the first one that it is connected to."""
+        _, first, which = np.unique(self.labels, return_index=True, return_inverse=True)
+        return self.nodes, self.nodes[first][which]
+
+    def labels_after(self, linked: np.ndarray) -> np.ndarray:
+        """The labels once each set has taken that of the first pivot it is linked to. The pivots are the first rows."""
+        return np.where(linked.any(axis=1), self.labels[linked.argmax(axis=1)], self.labels)
+
+
+class ListingRegion(Region):
+    """Records every link instead of merging labels, so no pair is skipped for being connected already."""
+
+    def __init__(self, members: pa.Table, percent: int):
+        super().__init__(members, percent)
+        self._links = [np.empty((2, 0), np.int64)]
+
+    def _connect(self, pivot: int, partners: np.ndarray) -> None:
+        self._links.append(np.stack([np.full(len(partners), pivot), partners]))
+
+    def edges(self) -> tuple[np.ndarray, np.ndarray]:
+        """The two ends of each link; one that lies in several cells is repeated."""
+        return tuple(self.nodes[np.hstack(self._links)])
+
+    def labels_after(self, linked: np.ndarray) -> np.ndarray:
+        """The labels as they were."""
+        return self.labels

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from sparkrefine.llm import jaccard_join
-from sparkrefine.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from sparkrefine.llm.jaccard_join import drop_near_duplicates, first_copies, near_duplicate_groups, similar_pairs
 from sparkrefine.llm.voronoi import Region
 from tests.llm import corpus, plain
 from tests.support.frames import assert_rows
@@ -20,6 +20,11 @@ def scattered_sets(seed, count):
     return [{start, *(x for x in range(start, start + 40) if chance.random() < 0.9)} for start in starts]
 
 
+def links_of(sets, percent):
+    pairs = combinations(range(len(sets)), 2)
+    return [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+
+
 def region_of(sets, percent):
     nodes = np.arange(len(sets))
     members = {"node": nodes, "label": nodes, "size": [*map(len, sets)], "shingles": [*map(list, sets)]}
@@ -39,7 +44,7 @@ def test_a_region_is_joined_exactly(seed, percent):
 def test_every_linked_pair_meets_in_a_cell(percent):
     sets = scattered_sets(9, 600)
     cells = region_of(sets, percent).split(np.arange(16), np.arange(600)).cells
-    links = [(a, b) for a, b in combinations(range(600), 2) if len(sets[a] & sets[b]) * 100 >= percent * len(sets[a] | sets[b])]
+    links = links_of(sets, percent)
     assert links and all((cells[a] & cells[b]).any() for a, b in links)
 
 
@@ -79,3 +84,11 @@ def test_a_huge_group_of_near_copies_is_settled_by_its_pivots(spark):
     with patch.object(jaccard_join, "_tiles") as tiles:
         assert_rows(near_duplicate_groups(docs).groupBy("component_id").count(), [(0, 20_000)])
     assert not tiles.called
+
+
+def test_every_link_between_different_texts_is_listed_once(spark):
+    sets = sorted({frozenset(own) for own in scattered_sets(8, 200)}, key=sorted)
+    texts = [" ".join(map(str, sorted(own))) for own in sets]
+    docs = corpus.documents(spark, [*enumerate(texts), (900, texts[3]), (901, None), (902, "")])
+    assert_rows(similar_pairs(docs, shingle_words=1, task_load=20_000), links_of(sets, 75))
+    assert_rows(first_copies(docs).where("doc_id <> first_copy_id"), [(900, 3), (902, 901)])
