@@ -102,21 +102,27 @@ class LineIndex:
             merged = self.spark.read.parquet(*(run.folder for run in lowest))
             self._write(merged.repartition(self.n_buckets, *_HASH), live[0].level + 1)
 
-    def unseen(self, lines: DataFrame) -> DataFrame:
-        """The hashes of these lines that no run holds, each with the smallest ``doc_id`` that has it."""
-        fresh = lines.groupBy(*_HASH).agg(F.min("doc_id").alias("doc_id")).repartition(self.n_buckets, *_HASH)
-        for run in self.live_runs():
-            fresh = fresh.join(self._read(run).hint("merge"), _HASH, "left_anti")
-        return fresh
+    def unseen(self, hashes: DataFrame) -> DataFrame:
+        """Those of these distinct hashes that no run holds, dealt out by bucket."""
+        runs = self.live_runs()
+        for run in runs:
+            hashes = hashes.join(self._read(run).hint("merge"), _HASH, "left_anti")
+        return hashes if runs else hashes.repartition(self.n_buckets, *_HASH)
 
     def add(self, lines: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return what is :meth:`unseen`. A batch that was added before gets its first answer again."""
+        """Store and return the :meth:`unseen` hashes of these lines, each with the smallest ``doc_id`` that has it.
+
+        A batch that was added before gets its first answer again.
+        """
         if batch_id < 0:
             raise ValueError("a batch id is not negative")
         run = next((run for run in self._committed() if run.batch_id == batch_id), None)
         if run is None:
             self._compact()
-            run = self._write(self.unseen(lines), 0, batch_id)
+            # Unless it is stored, the optimiser may aggregate after the joins, which a common line would then skew.
+            with interim_tables(self.spark, "line-batch") as store:
+                firsts = store(lines.groupBy(*_HASH).agg(F.min("doc_id").alias("doc_id")))
+                run = self._write(self.unseen(firsts), 0, batch_id)
         return self._read(run)
 
 

@@ -48,4 +48,4 @@ def test_batches_meet_few_runs_and_survive_stops_and_replays(spark, tmp_path, co
 
     configure({"spark.sql.legacy.bucketedTableScan.outputOrdering": True})
     plan = plan_of(index().unseen(hash_lines(corpus.documents(spark, rows), 10)))
-    assert (plan.count("SortMergeJoin"), plan.count("Sort ["), plan.count("Exchange")) == (2, 1, 2)
+    assert (plan.count("SortMergeJoin"), plan.count("Sort ["), plan.count("Exchange")) == (2, 1, 1)
