@@ -1,5 +1,6 @@
 """Tokenizers inside tasks: loaded once per worker from a file that only the submitting machine needs to have."""
 
+import os
 from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple, TypeVar
@@ -17,6 +18,7 @@ Built = TypeVar("Built")
 
 _IDS = pa.list_(pa.uint32())
 _BYTES_PER_CALL = 2**16
+_WORDS_PER_CALL = 64
 _REMEMBERED_BYTES = 64 * 2**20
 
 
@@ -47,6 +49,8 @@ class JsonEncoder:
     """A ``tokenizers`` file, without added special tokens, truncation or padding."""
 
     def __init__(self, file: bytes):
+        # Spark already runs a task on each core; the library's own threads would only contend with them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -86,6 +90,19 @@ class WordwiseEncoder(JsonEncoder):
         if self.encode(probe) != super().encode(probe):
             raise ValueError("this tokenizer does not encode a text word by word")
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """A call costs more than a word, so words go in as short lines, and offsets tell which token is whose."""
+        ids, token_starts, counts, spelled = [], [], [], words.to_pylist()
+        for first in range(0, len(spelled), _WORDS_PER_CALL):
+            line = " ".join(spelled[first : first + _WORDS_PER_CALL])
+            encoding = self._tokenizer.encode(line, add_special_tokens=False)
+            ids += encoding.ids
+            token_starts += [start for start, _ in encoding.offsets]
+            counts.append(len(encoding))
+        word_starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
+        positions = np.repeat(word_starts[:-1:_WORDS_PER_CALL], counts) + token_starts
+        return as_lists(np.array(ids, np.uint32), np.searchsorted(positions, word_starts))
+
     def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
         """The ids of each of these distinct words."""
         if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
@@ -97,7 +114,7 @@ class WordwiseEncoder(JsonEncoder):
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, vocabulary.take(new)])
-        self._ids = pa.concat_arrays([self._ids, super().encode(vocabulary.take(new))])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(vocabulary.take(new))])
         return self._ids.take(places)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
