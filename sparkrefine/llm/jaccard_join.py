@@ -74,7 +74,8 @@ def _islands(sets: DataFrame, percent: int) -> DataFrame:
     candidates = sets.where(F.col("n_prefix") > 0)
 
     def rarest(count: Column) -> DataFrame:
-        return candidates.select("node", F.explode(F.slice("shingles", 1, F.greatest(count, F.lit(0)))).alias("shingle"))
+        prefix = F.slice("shingles", 1, F.greatest(count, F.lit(0)))
+        return candidates.select("node", F.explode(prefix).alias("shingle"))
 
     overlap_as_smaller = F.expr(f"(size * {2 * percent} + {99 + percent}) div {100 + percent}")
     anchors = rarest(F.size("shingles") - overlap_as_smaller + 1).groupBy("shingle").agg(F.min("node").alias("anchor"))

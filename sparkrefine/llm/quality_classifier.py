@@ -6,7 +6,8 @@ pass over all documents, which sums a small matrix, refits them exactly. Labels
 view and weigh the two in the final score.
 """
 
-from collections.abc import Iterator, Sequence
+import string
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkrefine.llm.documents import whole_text
-from sparkrefine.llm.views import CONTENT_SLOTS, METADATA_SLOTS, content_view, metadata_view
+from sparkrefine.llm.documents import WORD, whole_text
+from sparkrefine.llm.views import CONTENT_SLOTS, CUE_SLOTS, METADATA_SLOTS, Cues, content_view, metadata_view
 from sparkrefine.llm.words import flat, text_slices
 from sparkrefine.operators.relational import lookup
 from sparkrefine.workspace import interim_tables, materialize
@@ -27,8 +28,11 @@ _TEACHER = {"content": "metadata", "metadata": "content"}
 _HELD_BACK_ONE_IN = 5
 _RIDGE = 0.1
 
-# With few labels held back, calibration stays near these: a margin of 1 is fairly sure, and the views count alike.
-_USUAL_SCALE, _USUAL_BLEND = (3.0, 0.0), (0.7, 0.7, 0.0)
+# A word is a cue if its chi-squared value, with Yates's correction, is beyond what chance gives one word in 100,000.
+_CUE_SIGNIFICANCE = 19.5
+
+# With few labels held back, calibration stays near these: a margin of 1 is fairly sure, and content counts most.
+_USUAL_SCALE, _USUAL_BLEND = (3.0, 0.0), (1.5, 0.3, 0.0)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -72,27 +76,45 @@ class QualityModel:
     blend: np.ndarray
     n_pseudo_labels: dict[str, int]
 
-    def score(self, described: DataFrame, min_probability: float = 0.5) -> DataFrame:
-        """``doc_id, quality_score, kept, content_score, metadata_score`` for rows of :func:`describe_documents`."""
+    def probabilities(self, inputs: dict[str, np.ndarray]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The probability of label 1 by both views together, and by each."""
+        log_odds = {view: inputs[view] @ self.weights[view] for view in VIEWS}
+        blended = _with_constant(*log_odds.values()) @ self.blend
+        return _sigmoid(blended).round(6), {view: _sigmoid(own).round(6) for view, own in log_odds.items()}
+
+    def score(self, described: DataFrame, further: Mapping[str, "QualityModel"] | None = None) -> DataFrame:
+        """``doc_id, quality_score, kept, content_score, metadata_score`` for rows of :func:`describe_documents`.
+
+        A document is kept if its score is at least a half. Each ``further`` model adds ``<name>_score``.
+        """
+        further = further or {}
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                log_odds = {view: inputs @ self.weights[view] for view, inputs in _inputs(batch).items()}
-                chances = _sigmoid(_with_constant(*log_odds.values()) @ self.blend).round(6)
-                verdict = {"doc_id": batch["doc_id"], "quality_score": chances, "kept": chances >= min_probability}
-                yield pa.record_batch(verdict | {f"{view}_score": _sigmoid(x).round(6) for view, x in log_odds.items()})
-
-        schema = "doc_id long, quality_score double, kept boolean, content_score double, metadata_score double"
+                inputs = _inputs(batch)
+                chances, others = self.probabilities(inputs)
+                others |= {name: model.probabilities(inputs)[0] for name, model in further.items()}
+                verdict = {"doc_id": batch["doc_id"], "quality_score": chances, "kept": chances >= 0.5}
+                yield pa.record_batch(verdict | {f"{name}_score": scores for name, scores in others.items()})
+
+        other_scores = ", ".join(f"`{name}_score` double" for name in [*VIEWS, *further])
+        schema = f"doc_id long, quality_score double, kept boolean, {other_scores}"
         return described.select("doc_id", *VIEWS).mapInArrow(predict, schema)
 
 
-def describe_documents(docs: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
-    """``doc_id, content, metadata``: both views of each whole text. ``tags`` names columns of page metadata."""
+def describe_documents(docs: DataFrame, tags: Sequence[str] = TAGS, cues: Cues = ()) -> DataFrame:
+    """``doc_id, content, metadata``: both views of each whole text.
+
+    ``tags`` names columns of page metadata, and ``cues`` come from :func:`choose_cues`. A model scores only
+    documents that were described with the same ones as those it learned from.
+    """
+    if len(cues) > CUE_SLOTS:
+        raise ValueError(f"the content view has room for {CUE_SLOTS} groups of cues")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             tag_hashes = flat(batch["tags"])[0].reshape(len(batch), len(tags))
-            views = {"content": content_view(batch["text"]), "metadata": metadata_view(batch["text"], tag_hashes)}
+            views = {"content": content_view(batch["text"], cues), "metadata": metadata_view(batch["text"], tag_hashes)}
             yield pa.record_batch({"doc_id": batch["doc_id"]} | {name: [*map(bytes, x)] for name, x in views.items()})
 
     tag_hashes = F.array(*(F.xxhash64(F.lit(name), name) for name in tags)).cast("array<long>")
@@ -104,12 +126,37 @@ def _is_held_back() -> Column:
     return (F.col("target") != 0) & (F.pmod(F.xxhash64("doc_id"), F.lit(_HELD_BACK_ONE_IN)) == 0)
 
 
-def _calibration_sample(examples: DataFrame, max_rows: int) -> pa.Table:
+def _targets(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id, target``: 1 or -1 by the majority of an id's labels, and 0 for a tie."""
+    votes = labels.select(F.col("doc_id").cast("long"), (2 * F.col(label).cast("double") - 1).alias("vote")).dropna()
+    return votes.groupBy("doc_id").agg(F.signum(F.sum("vote")).alias("target"))
+
+
+def _sample(labelled: DataFrame, max_rows: int) -> DataFrame:
     """Thinning the rows first keeps what the tasks send near ``max_rows`` in all."""
-    held_back = examples.where(_is_held_back())
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit("calibration"), "doc_id"), 11) / 2.0**53
-    thinned = held_back.where(lot * held_back.count() < max_rows)
-    return thinned.orderBy(lot, *VIEWS).limit(max_rows).toArrow()
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "doc_id"), 11) / 2.0**53
+    return labelled.where(lot * labelled.count() < max_rows).orderBy(lot, *labelled.columns).limit(max_rows)
+
+
+def choose_cues(docs: DataFrame, labels: DataFrame, label: str, max_rows: int = 10_000) -> Cues:
+    """The words that tell a label, in up to five groups by the share of their documents that have it.
+
+    They are learned from at most ``max_rows`` labelled documents, none of them held back.
+    """
+    training = _targets(labels, label).where((F.col("target") != 0) & ~_is_held_back())
+    sample = _sample(training, max_rows).toArrow()
+    share = float(np.mean(sample["target"].to_numpy() > 0)) if len(sample) else 0.0
+    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+    bare_words = F.array_distinct(F.transform(words, lambda word: F.btrim(word, F.lit(string.punctuation))))
+    texts = docs.select("doc_id", "text").join(F.broadcast(docs.sparkSession.createDataFrame(sample)), "doc_id")
+
+    uses = texts.select("target", F.explode(bare_words).alias("word"))
+    counted = uses.groupBy("word").agg(F.count("*").alias("n"), F.avg((F.col("target") + 1) / 2).alias("share"))
+    deviation = F.greatest(F.abs(F.col("share") - share) * F.col("n") - 0.5, F.lit(0.0))
+    variance = share * (1 - share) * F.col("n") * F.greatest(1 - F.col("n") / len(sample), F.lit(0.0))
+    telling = counted.where(deviation**2 > _CUE_SIGNIFICANCE * variance)
+    groups = telling.groupBy(F.round(4 * F.col("share"))).agg(F.collect_list("word"))
+    return [group for _, group in sorted(groups.collect())]
 
 
 def _moments(examples: DataFrame, teachers: QualityModel | None, confidence: float, pseudo_weight: float):
@@ -174,22 +221,27 @@ def co_train(
     Of several labels for one id the majority counts; a tie, a null label or a null id leaves a document unlabelled.
     Without any labels, all scores are 0.5.
     """
-    votes = labels.select(F.col("doc_id").cast("long"), (2 * F.col(label).cast("double") - 1).alias("vote")).dropna()
-    targets = votes.groupBy("doc_id").agg(F.signum(F.sum("vote")).alias("target"))
+    targets = _targets(labels, label)
     with interim_tables(described.sparkSession, "co-training") as store:
         examples = store(lookup(described.select("doc_id", *VIEWS), targets, ["doc_id"]).na.fill(0.0, ["target"]))
-        held_back, training = _calibration_sample(examples, max_calibration_rows), examples.where(~_is_held_back())
+        held_back = _sample(examples.where(_is_held_back()), max_calibration_rows).toArrow()
+        training = examples.where(~_is_held_back())
         model = None
         for _ in range(1 + exchanges):
             model = _solve(_moments(training, model, confidence, pseudo_weight), held_back)
         return model
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, tags: Sequence[str] = TAGS, **options) -> DataFrame:
-    """Train by :func:`co_train` and return :meth:`QualityModel.score` for every row, labelled or not.
+def classify_quality(
+    docs: DataFrame, labels: DataFrame, tags: Sequence[str] = TAGS, further_labels: Sequence[str] = (), **options
+) -> DataFrame:
+    """Learn ``quality`` by :func:`co_train` and return :meth:`QualityModel.score` for every row, labelled or not.
 
-    A null text is empty and a null tag is a value like any other. Ids may be null or repeated, and other columns are
-    ignored.
+    ``further_labels``, such as toxicity, are learned the same way and reported beside the verdict. A null text is
+    empty and a null tag is a value like any other. Ids may be null or repeated, and other columns are ignored.
     """
-    described = materialize(describe_documents(docs, tags), "document-views")
-    return co_train(described, labels, **options).score(described)
+    names = ["quality", *further_labels]
+    cues = [group for name in names for group in choose_cues(docs, labels, name)]
+    described = materialize(describe_documents(docs, tags, cues), "document-views")
+    models = {name: co_train(described, labels, name, **options) for name in names}
+    return models.pop("quality").score(described, models)

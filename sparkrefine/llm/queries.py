@@ -92,8 +92,9 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's probability of being good, by a classifier co-trained from the labelled ones."""
-    return quality_classifier.classify_quality(read_documents(spark, folder), read_as_stored(spark, folder, "labels"))
+    """Each document's probabilities of being good and of being toxic, co-trained from the labelled ones."""
+    labels = read_as_stored(spark, folder, "labels")
+    return quality_classifier.classify_quality(read_documents(spark, folder), labels, further_labels=["toxic"])
 
 
 REPEATED_PASSAGES_SQL = r"""

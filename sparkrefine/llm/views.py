@@ -1,19 +1,25 @@
 """Two views of a document for co-training, each a fixed number of bytes: what it says, and what kind of page it is."""
 
+import string
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sparkrefine.llm.words import changes, hash_strings, split_words
+from sparkrefine.llm.words import Words, changes, hash_strings, split_words
 
 _BYTE_SLOTS, _WORD_SLOTS = 128, 125
 
-CONTENT_SLOTS = _BYTE_SLOTS + _WORD_SLOTS + 3
+CUE_SLOTS = 20
+CONTENT_SLOTS = _BYTE_SLOTS + _WORD_SLOTS + CUE_SLOTS + 3
 METADATA_SLOTS = 256
 
 # The metadata view has this many slots for each layout measure; the hashed tags share the rest.
 _STEPS = 20
 
+Cues = Sequence[Sequence[str]]
+
 
 def _as_bytes(shares: np.ndarray) -> np.ndarray:
     return np.rint(255 * shares).astype(np.uint8)
@@ -33,8 +39,18 @@ def _distinct_per_row(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> tupl
     return np.bincount(owners, minlength=n_rows), commonest
 
 
-def content_view(texts: pa.Array) -> np.ndarray:
-    """The mix of bytes, the mix of hashed words, and how varied the words and word pairs are."""
+def _cue_marks(words: Words, cues: Cues) -> np.ndarray:
+    """For each text and group of cues, whether it has one of them, whatever the case and outer punctuation."""
+    bare, rows = pc.utf8_trim(pc.utf8_lower(words.vocabulary), string.punctuation), words.rows()
+    marks = np.zeros((len(words.offsets) - 1, CUE_SLOTS))
+    for slot, group in enumerate(cues):
+        is_cue = pc.is_in(bare, pa.array(group, bare.type)).to_numpy(zero_copy_only=False)
+        marks[rows[is_cue[words.codes]], slot] = 1
+    return marks
+
+
+def content_view(texts: pa.Array, cues: Cues) -> np.ndarray:
+    """The mix of bytes, the mix of hashed words, the cue words, and how varied the words and word pairs are."""
     encoded = texts.cast(pa.large_binary()).to_pylist()
     byte_counts = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in encoded])
     byte_counts[:, 0] += byte_counts[:, _BYTE_SLOTS:].sum(axis=1)
@@ -47,7 +63,8 @@ def content_view(texts: pa.Array) -> np.ndarray:
     n_distinct, commonest = _distinct_per_row(rows, hashes, len(texts))
     n_pairs, _ = _distinct_per_row(rows, 3 * hashes + np.roll(hashes, 1) * ~changes(rows), len(texts))
     variety = np.column_stack([n_distinct, commonest, n_pairs]) / np.maximum(np.diff(words.offsets), 1)[:, None]
-    return _as_bytes(np.hstack([_root_shares(byte_counts[:, :_BYTE_SLOTS]), _root_shares(word_counts), variety]))
+    mixes = _root_shares(byte_counts[:, :_BYTE_SLOTS]), _root_shares(word_counts)
+    return _as_bytes(np.hstack([*mixes, _cue_marks(words, cues), variety]))
 
 
 def metadata_view(texts: pa.Array, tag_hashes: np.ndarray) -> np.ndarray:
@@ -58,12 +75,13 @@ def metadata_view(texts: pa.Array, tag_hashes: np.ndarray) -> np.ndarray:
     codec = pa.Codec("zstd", compression_level=1)
     n_stored = np.array([len(codec.compress(text.as_buffer())) for text in texts])
     n_bytes = pc.binary_length(texts).to_numpy() + 1.0
-    n_lines, n_gaps = (pc.count_substring(texts, mark).to_numpy() + 1.0 for mark in "\n ")
+    n_lines, n_gaps, n_cells = (pc.count_substring(texts, mark).to_numpy() + 1.0 for mark in "\n |")
     measures = [
         np.log2(n_bytes),
         np.log2(n_lines),
         1.5 * np.log2(n_bytes / n_lines),
         1.5 * n_bytes / n_gaps,
+        10 * (n_cells - 1) / n_gaps,
         24 * n_stored / n_bytes,
         3 * n_stored / n_gaps,
         40 * (n_bytes / (pc.utf8_length(texts).to_numpy() + 1) - 1),

@@ -38,7 +38,8 @@ def benchmark_of(spark, items):
 def test_copies_and_consistent_refills_are_found_however_full_the_sieve(spark, monkeypatch, sieve_bits):
     monkeypatch.setattr("sparkrefine.llm.decontamination._SIEVE_BITS", sieve_bits)
     texts = [" ".join([*corpus.words(1, 20), insert, *corpus.words(2, 20)]) for insert in INSERTS]
-    flagged = sorted(flag_contaminated(corpus.documents(spark, enumerate(texts)), benchmark_of(spark, BENCHMARK)).collect())
+    docs = corpus.documents(spark, enumerate(texts))
+    flagged = sorted(flag_contaminated(docs, benchmark_of(spark, BENCHMARK)).collect())
     assert [[(p.item_id, p.is_verbatim) for p in row.passages] for row in flagged] == [
         [match] if match else [] for match in INSERTS.values()
     ]
@@ -48,7 +49,8 @@ def test_copies_and_consistent_refills_are_found_however_full_the_sieve(spark, m
 
 def test_lists_of_numbers_or_names_are_no_template(spark):
     items = [(1, "1 2 3 4 5 6 7 8 9 10 11"), (2, " ".join(corpus.words(3, 12)).title())]
-    docs = corpus.documents(spark, enumerate(["5 9 2 8 1 7 3 6 4 0 12", " ".join(corpus.words(4, 30)).title(), items[0][1]]))
+    texts = ["5 9 2 8 1 7 3 6 4 0 12", " ".join(corpus.words(4, 30)).title(), items[0][1]]
+    docs = corpus.documents(spark, enumerate(texts))
     assert_rows(drop_contaminated(docs, benchmark_of(spark, items)).select("doc_id"), [(0,), (1,)])
 
 

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -25,11 +27,14 @@ def test_base_measures_of_odd_rows_equal_brute_force(docs, rows):
     assert not bag(kept) - bag(docs.collect())
 
 
-def test_junk_goes_but_one_objection_does_not_reject_prose(spark):
-    without_function_words = ". ".join(" ".join(corpus.words(seed, 12)) for seed in range(10))
-    judged = judge_quality(corpus.documents(spark, [*MIXED, (601, without_function_words)])).collect()
+def test_junk_goes_but_a_rule_that_often_stands_alone_does_not_reject_prose(spark):
+    def in_another_language(number):
+        return re.sub(r"\b(the|of|and|to|in|is)\b", r"\1ek", corpus.prose(number))
+
+    foreign = [(number, in_another_language(number)) for number in range(601, 900, 5)]
+    judged = judge_quality(corpus.documents(spark, MIXED + foreign)).collect()
     assert all(row.kept == bool(row.doc_id % 5) for row in judged)
-    assert max(judged).votes.count(BAD) == 1
+    assert all(row.votes.count(BAD) == 1 for row in judged if row.doc_id > 600)
 
 
 def test_a_corpus_without_junk_is_kept_whole(spark):
@@ -61,11 +66,11 @@ def test_without_labels_all_documents_are_kept(spark):
 
 def test_the_views_teach_each_other_a_kind_of_junk_that_no_label_shows(spark):
     def text(number):
-        kinds = [corpus.junk(4 * number), " ".join(corpus.prose(number).split()[:110] + ["buy", "now"] * 20)]
-        return corpus.prose(number) if number % 3 else kinds[number >= 300]
+        spam = ["buy", "now"] if number >= 300 else ["zap", "fix"]
+        return " ".join([corpus.prose(number), *(corpus.words(number, 2) if number % 3 else spam) * 20])
 
     rows = [(number, text(number), "site" if number % 3 else "farm") for number in range(900)]
-    described = materialize(describe_documents(corpus.documents(spark, rows), ["source"] * 1), "test-views")
+    described = materialize(describe_documents(corpus.documents(spark, rows), ["source"]), "test-views")
     labels = spark.createDataFrame([(number, int(number % 3 > 0)) for number in range(300)], LABELS)
     alone, together = (co_train(described, labels, exchanges=n, confidence=0.6) for n in (0, 3))
 
@@ -84,3 +89,11 @@ def test_both_filters_agree_with_labels_they_have_not_seen(spark, data_root):
         shares = verdicts.join(unseen, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
         kept = dict(shares.collect())
         assert kept[1] >= 0.97 and kept[0] <= 0.1
+
+
+def test_toxicity_is_learned_where_the_labels_cover_its_vocabulary(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    unseen = labels.where("doc_id % 4 = 0")
+    scored = classify_quality(docs, labels.subtract(unseen), further_labels=["toxic"])
+    flagged = scored.join(unseen, "doc_id").groupBy("toxic").agg(F.expr("avg(int(toxic_score >= 0.5))"))
+    assert dict(flagged.collect()) == {0: pytest.approx(0, abs=0.02), 1: pytest.approx(1, abs=0.2)}
