@@ -40,15 +40,16 @@ class TopicClassifier:
         vocabulary = materialize(counted.where(F.col("count") > 1), "topic-words")
         n_words, n_uses = vocabulary.agg(F.count("*"), F.sum("count")).first()
 
-        shares = examples.select("words", (1 / F.array_size("labels")).alias("share"), F.explode("labels").alias("label"))
-        together = shares.withColumn("word", F.explode("words")).groupBy("word", "label").agg(F.sum("share").alias("own"))
+        shares = examples.withColumn("share", 1 / F.array_size("labels")).withColumn("label", F.explode("labels"))
+        uses = shares.withColumn("word", F.explode("words"))
+        together = uses.groupBy("word", "label").agg(F.sum("share").alias("own"))
         gain = F.log1p("count") - F.log1p(F.col("count") - F.col("own"))
         gains = materialize(together.join(vocabulary, "word").withColumn("gain", gain), "topic-gains")
 
         sizes = shares.groupBy("label").agg(F.count("*").alias("n_texts"))
         totals = sizes.join(gains.groupBy("label").agg(F.sum("own").alias("own")), "label", "left").na.fill(0.0)
         rate = F.log(F.greatest((n_uses or 0) + n_words - F.col("own"), F.lit(1.0)))
-        return cls(vocabulary, gains, materialize(totals.select("label", "n_texts", rate.alias("rate")), "topic-labels"))
+        return cls(vocabulary, gains, materialize(totals.withColumn("rate", rate).drop("own"), "topic-labels"))
 
     def predict(self, df: DataFrame, text: str, out: str) -> DataFrame:
         """Add the likeliest label of each text: the commonest if no word is known, null if there are no labels."""

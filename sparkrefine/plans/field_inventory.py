@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _JSON_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
-_FIELD = pa.struct({"field_path": pa.string(), "json_type": pa.string(), "n_values": pa.int64(), "n_records": pa.int64()})
+_FIELD = pa.struct(
+    {"field_path": pa.string(), "json_type": pa.string(), "n_values": pa.int64(), "n_records": pa.int64()}
+)
 
 
 def _refuse(constant: str) -> None:

@@ -187,7 +187,8 @@ walk AS (
     FROM walk, json_each(item) child WHERE json_type(item) IN ('ARRAY', 'OBJECT'))
 SELECT field_path,
        CASE WHEN json_type(item) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
-            WHEN json_type(item) = 'VARCHAR' THEN 'string' ELSE coalesce(lower(json_type(item)), 'null') END AS json_type,
+            WHEN json_type(item) = 'VARCHAR' THEN 'string'
+            ELSE coalesce(lower(json_type(item)), 'null') END AS json_type,
        count(*) AS n_values, count(DISTINCT (file_no, record_no)) AS n_records, count(DISTINCT file_no) AS n_files,
        min(file_no) AS first_file_no
 FROM walk WHERE field_path IS NOT NULL GROUP BY ALL

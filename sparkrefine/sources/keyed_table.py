@@ -138,8 +138,8 @@ class KeyedTable:
         """The stored rows with the keys of the given ones. Only the buckets of those keys are read."""
         layers, keys, hashes = self._layers(), rows.select(*self.keys), None
         if (n_buckets := max(layer.n_buckets for layer in layers)) > 1:
-            stored_keys = self._scan([], self._schema(layers[-1])).select(*self.keys)
-            hashes = {row[0] for row in keys.to(stored_keys.schema).select(self._bucket(n_buckets)).distinct().collect()}
+            as_stored = keys.to(self._scan([], self._schema(layers[-1])).select(*self.keys).schema)
+            hashes = {row[0] for row in as_stored.select(self._bucket(n_buckets)).distinct().collect()}
         return lookup(self._current(layers, hashes), keys, self.keys, "semi")
 
     def newer_than_stored(self, rows: DataFrame, version: str, carry: Sequence[str] = ()) -> DataFrame:

@@ -121,7 +121,8 @@ def test_a_correction_leaves_other_partitions_alone_and_survives_a_stop(spark, r
 def test_emptying_many_partitions_takes_no_more_jobs_than_emptying_few(spark, tmp_path):
     def jobs_to_empty(n_sellers):
         path = str(tmp_path / str(n_sellers))
-        rows = spark.range(n_sellers + 1).selectExpr("id", "1.00::decimal(12,2) price", "1 sales", "sign(id)::long file_id")
+        sellers = spark.range(n_sellers + 1)
+        rows = sellers.selectExpr("id", "1.00::decimal(12,2) AS price", "1 AS sales", "sign(id)::long AS file_id")
         first, last = (spark.sql(f"SELECT {number}L AS file_id, '20240701' AS batch_day") for number in (1, 0))
         sales.sales_export(sales_loads.facts_of_files(rows, first).drop("file_id"), path)
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", path)

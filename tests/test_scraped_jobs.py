@@ -65,7 +65,8 @@ def test_the_profile_job_quarantines_flawed_and_empty_files_and_resumes(spark, c
 
 def test_the_profile_job_takes_its_columns_and_hash_from_a_declared_schema(spark, tmp_path, written):
     (tmp_path / "in.json").write_text(
-        '[{"id": "p/ana", "photo": {"width": null, "tags": ["a"]}}, {"id": "ana", "photo": {"width": 9, "tags": ["z"]}}]'
+        '[{"id": "p/ana", "photo": {"width": null, "tags": ["a"]}},'
+        ' {"id": "ana", "photo": {"width": 9, "tags": ["z"]}}]'
     )
     schema = "id string, desk string, photo struct<tags: array<string>, width: int>"
     main(["profiles", str(tmp_path / "in.json"), "--schema", schema, "--destination", str(tmp_path)])

@@ -151,7 +151,8 @@ CSV_TEXTS = st.none() | st.lists(st.sampled_from([*'\r\n"\\, #Né\0', "\r\n", '"
 @given(memos=st.lists(CSV_TEXTS, min_size=30, max_size=100), header=st.booleans())
 @example(memos=["a\r\nb", "x", "\r", "\n", '"', "\\", '\\"', "", None, None, " ", r"\N", r"\\N", "\0"], header=False)
 def test_csv_gives_back_every_row(spark, tmp_path_factory, schema, memos, header):
-    rows = [(memo, memo and len(memo) or None, memos[-place])[: schema.count(",") + 1] for place, memo in enumerate(memos)]
+    n_columns = len(schema.split(","))
+    rows = [(memo, place % 3 or None, memos[-place])[:n_columns] for place, memo in enumerate(memos)]
     table = spark.createDataFrame(rows, schema).coalesce(1)
     assert_rows(write_csv(table, str(tmp_path_factory.mktemp("csv") / "out"), header), rows)
 
@@ -187,7 +188,8 @@ def test_small_changes_to_a_large_table_read_few_buckets_of_few_folders(spark, t
     table = KeyedTable(spark, str(tmp_path), ["id"], check_every=3, bucket_bytes=100_000)
     table.upsert(spark.range(50_000).selectExpr("id", "md5(string(id)) AS value"))
     for number in range(14):
-        table.upsert(spark.sql(f"SELECT {number % 10}L AS id, '{number}' AS value"), spark.sql(f"SELECT {100 + number}L id"))
+        changed = spark.sql(f"SELECT {number % 10}L AS id, '{number}' AS value")
+        table.upsert(changed, removed_keys=spark.range(100 + number, 101 + number))
 
     def folders(rows):
         return {file.removeprefix(tmp_path.as_uri()).split("/")[1] for file in rows.inputFiles()}
