@@ -8,8 +8,12 @@ as arrays, in parcels, and only those with news travel back:
 2. Each bucket combines the tallies, and answers the slices whose tally has changed. The number of buckets follows
    from the size of the corpus, so a bucket holds about a million entries at any scale.
 3. Each slice merges the answers with the repeats that it found itself.
+
+With very many buckets, a slice would have only an entry or two for each. Parcels then change hands at relays, each of
+which serves some slices and some buckets, so that nobody sends more parcels than the square root of the bucket count.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -24,9 +28,13 @@ from sparkrefine.llm.words import Windows, as_lists, changes, flat, text_slices
 from sparkrefine.workspace import task_count
 
 _TEXT_BYTES_PER_BUCKET = 6 * 2**20
+_MAX_BUCKETS_WITHOUT_RELAYS = 2**14
 
-# ``documents`` is set only in the one parcel that a slice sends to itself.
-_PARCEL = "address long, sender long, hashes array<long>, rows array<short>, tallies array<long>, documents binary"
+# Slices have negative addresses. ``senders`` names the slice that asked: once if it is the same for all entries, else
+# for each. ``documents`` is set only in the one parcel that a slice sends to itself.
+_PARCEL = (
+    "address long, senders array<long>, hashes array<long>, rows array<short>, tallies array<long>, documents binary"
+)
 
 
 class Entries(NamedTuple):
@@ -41,28 +49,65 @@ class Entries(NamedTuple):
         return Entries(*(values[which] for values in self))
 
 
-def _pack(entries: Entries, addresses: np.ndarray, offsets: np.ndarray, sender: int, documents=None) -> pa.RecordBatch:
+class _Routes(NamedTuple):
+    """``relay_width`` is the number of buckets that a relay serves, and 0 if there are no relays."""
+
+    n_buckets: int
+    relay_width: int
+
+    def buckets(self, hashes: np.ndarray) -> np.ndarray:
+        return ((hashes.view(np.uint64) >> 16) % self.n_buckets).astype(np.min_scalar_type(self.n_buckets))
+
+    def relays(self, hashes: np.ndarray, senders: np.ndarray) -> np.ndarray:
+        lanes = ((senders >> 32) + 65_537 * senders.astype(np.int32).astype(np.int64)) % self.relay_width
+        return self.buckets(hashes).astype(np.int64) // self.relay_width * self.relay_width + lanes
+
+
+def _pack(
+    entries: Entries, addresses: np.ndarray, offsets: np.ndarray, senders: np.ndarray, documents: bytes | None = None
+) -> pa.RecordBatch:
+    if len(senders) == 1:
+        listed_senders = as_lists(np.repeat(senders, len(addresses)), np.arange(len(offsets)))
+    else:
+        listed_senders = as_lists(senders, offsets)
     return pa.record_batch(
         {
             "address": addresses.astype(np.int64),
-            "sender": np.full(len(addresses), sender, np.int64),
+            "senders": listed_senders,
             **{name: as_lists(values, offsets) for name, values in entries._asdict().items()},
             "documents": pa.repeat(pa.scalar(documents, pa.binary()), len(addresses)),
         }
     )
 
 
-def _scatter(entries: Entries, addresses: np.ndarray, sender: int) -> pa.RecordBatch:
+def _scatter(entries: Entries, addresses: np.ndarray, senders: np.ndarray) -> pa.RecordBatch:
     """One parcel for each address that has entries."""
     order = np.argsort(addresses, kind="stable")
     starts = np.flatnonzero(changes(addresses[order]))
-    return _pack(entries.take(order), addresses[order[starts]], np.append(starts, len(order)), sender)
+    senders = senders if len(senders) == 1 else senders[order]
+    return _pack(entries.take(order), addresses[order[starts]], np.append(starts, len(order)), senders)
 
 
 def _unpack(parcels: pa.Table) -> Entries:
     return Entries(*(flat(parcels[name])[0] for name in Entries._fields))
 
 
+def _senders(parcels: pa.Table) -> np.ndarray:
+    """The sender of each entry."""
+    senders, n_listed = flat(parcels["senders"])
+    return np.repeat(senders, np.repeat(pc.list_value_length(parcels["hashes"]).to_numpy() // n_listed, n_listed))
+
+
+def _hand_on(parcels: DataFrame, handle: Callable[[Entries, np.ndarray], pa.RecordBatch]) -> DataFrame:
+    """Deliver the parcels, and give those that ``handle`` makes of each address's entries and their senders."""
+
+    def receive(arrived: pa.Table) -> pa.Table:
+        is_for_a_slice = arrived["address"][0].as_py() < 0
+        return arrived if is_for_a_slice else pa.table(handle(_unpack(arrived), _senders(arrived)))
+
+    return parcels.groupBy("address").applyInArrow(receive, _PARCEL)
+
+
 def _combined(entries: Entries, combine: np.ufunc) -> np.ndarray:
     """For entries sorted by hash, the combined tally of each one's hash."""
     first = changes(entries.hashes)
@@ -76,7 +121,7 @@ def _serialized(batch: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _ask(batch: pa.RecordBatch, windows: Windows, combine: np.ufunc, n_buckets: int, sender: int):
+def _ask(batch: pa.RecordBatch, windows: Windows, combine: np.ufunc, routes: _Routes, address: int):
     """A slice's parcels for the buckets, and one for itself with its documents and its own repeats."""
     own = Entries(windows.hashes, windows.rows.astype(np.int16), batch["tally"].to_numpy()[windows.rows])
     order = np.argsort(own.hashes, kind="stable")
@@ -87,27 +132,30 @@ def _ask(batch: pa.RecordBatch, windows: Windows, combine: np.ufunc, n_buckets:
     # In the order of the documents, row numbers and tallies come in runs, which the shuffle compresses.
     questions = local.take(first)
     questions = questions.take(np.argsort(questions.rows, kind="stable"))
-    buckets = (questions.hashes.view(np.uint64) >> 16) % n_buckets
-    yield _scatter(questions, buckets.astype(np.min_scalar_type(n_buckets)), sender)
+    sender = np.array([address])
+    first_stops = routes.relays(questions.hashes, sender) if routes.relay_width else routes.buckets(questions.hashes)
+    yield _scatter(questions, first_stops, sender)
 
     repeats = local.take(~first | (local.tallies != distinct.tallies))
     sizes = np.bincount(distinct.rows, minlength=len(batch))
     documents = _serialized(batch.drop_columns("text").append_column("n_distinct", pa.array(sizes)))
-    yield _pack(repeats, np.array([sender]), np.array([0, len(repeats.rows)]), sender, documents)
+    yield _pack(repeats, sender, np.array([0, len(repeats.rows)]), sender, documents)
 
 
-def _answer(parcels: pa.Table, combine: np.ufunc) -> pa.Table:
-    """A bucket's answers. Slices have negative addresses, and what they send to themselves is passed on."""
-    address = parcels["address"][0].as_py()
-    if address < 0:
-        return parcels
-    questions = _unpack(parcels)
-    senders = np.repeat(parcels["sender"].to_numpy(), pc.list_value_length(parcels["hashes"]).to_numpy())
+def _answer(questions: Entries, senders: np.ndarray, combine: np.ufunc, routes: _Routes) -> pa.RecordBatch:
+    """A bucket's answers, for the entries whose tally has changed."""
     order = np.argsort(questions.hashes)
     totals = np.empty_like(questions.tallies)
     totals[order] = _combined(questions.take(order), combine)
     news = totals != questions.tallies
-    return pa.table(_scatter(questions._replace(tallies=totals).take(news), senders[news], address))
+    answers, senders = questions._replace(tallies=totals).take(news), senders[news]
+    if routes.relay_width:
+        return _scatter(answers, routes.relays(answers.hashes, senders), senders)
+    return _send_home(answers, senders)
+
+
+def _send_home(answers: Entries, senders: np.ndarray) -> pa.RecordBatch:
+    return _scatter(answers, senders, np.zeros(1, np.int64))
 
 
 def _merge(parcels: pa.Table) -> tuple[pa.Table, Entries]:
@@ -142,12 +190,17 @@ def tally_windows(
     """
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(n_bytes // _TEXT_BYTES_PER_BUCKET, task_count(docs.sparkSession))
+    routes = _Routes(n_buckets, math.isqrt(n_buckets) if n_buckets > _MAX_BUCKETS_WITHOUT_RELAYS else 0)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_slice = TaskContext.get().partitionId() << 32
         for number, batch in enumerate(text_slices(batches), first_slice):
-            yield from _ask(batch, windows_of(batch["text"]), combine, n_buckets, sender=-1 - number)
-
-    questions = docs.sortWithinPartitions(*docs.drop("text").columns).mapInArrow(ask, _PARCEL)
-    answers = questions.groupBy("address").applyInArrow(lambda parcels: _answer(parcels, combine), _PARCEL)
-    return answers.groupBy("address").applyInArrow(lambda parcels: report(*_merge(parcels)), schema)
+            yield from _ask(batch, windows_of(batch["text"]), combine, routes, address=-1 - number)
+
+    parcels = docs.sortWithinPartitions(*docs.drop("text").columns).mapInArrow(ask, _PARCEL)
+    if routes.relay_width:
+        parcels = _hand_on(parcels, lambda entries, senders: _scatter(entries, routes.buckets(entries.hashes), senders))
+    parcels = _hand_on(parcels, lambda entries, senders: _answer(entries, senders, combine, routes))
+    if routes.relay_width:
+        parcels = _hand_on(parcels, _send_home)
+    return parcels.groupBy("address").applyInArrow(lambda arrived: report(*_merge(arrived)), schema)

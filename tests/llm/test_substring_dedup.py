@@ -18,8 +18,9 @@ def test_odd_rows_equal_brute_force_and_keep_their_other_columns(docs, rows):
     assert_rows(found, [(*row, "row", "a.b") for row in plain.without_repeated_passages(rows, 13)])
 
 
-@pytest.mark.parametrize("window", [1, 6])
-def test_overlapping_and_adjacent_repeats_across_many_slices(spark, monkeypatch, as_if_large, window):
+@pytest.mark.parametrize(("window", "most_direct"), [(1, 1000), (6, 1000), (6, 0)])
+def test_overlapping_and_adjacent_repeats_across_many_slices(spark, monkeypatch, as_if_large, window, most_direct):
+    monkeypatch.setattr(census, "_MAX_BUCKETS_WITHOUT_RELAYS", most_direct)
     monkeypatch.setattr("sparkrefine.llm.words.SLICE_BYTES", 300)
     chance = random.Random(window)
     rows = [(chance.randrange(90), " ".join(chance.choices("abcd", k=chance.randrange(50)))) for _ in range(100)]
@@ -37,5 +38,13 @@ def test_windows_hash_alike_exactly_if_their_words_are_equal():
 
 def test_a_passage_that_all_documents_share_leaves_a_slice_once():
     batch = pa.record_batch({"text": [" ".join(corpus.words(1, 20))] * 1000, "tally": np.arange(1000)})
-    questions, _ = census._ask(batch, hash_windows(split_words(batch["text"]), 13), np.minimum, 4, sender=-1)
+    windows = hash_windows(split_words(batch["text"]), 13)
+    questions, _ = census._ask(batch, windows, np.minimum, census._Routes(4, 0), address=-1)
     assert questions["tallies"].flatten().to_pylist() == [0] * 8
+
+
+def test_a_slice_sends_few_parcels_however_many_buckets_there_are():
+    batch = pa.record_batch({"text": [" ".join(corpus.words(1, 100_000))], "tally": [1]})
+    windows = hash_windows(split_words(batch["text"]), 13)
+    questions, _ = census._ask(batch, windows, np.add, census._Routes(16_000_000, 4000), address=-1)
+    assert len(questions) == 4000
