@@ -46,7 +46,10 @@ def _load() -> Column:
 
 
 def _shingle_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """``node, size, n_prefix, shingles``: the shared shingles, rarest first, of each set with enough for a link."""
+    """Replace each text by its set's ``size`` and, if enough for a link are shared, those ``shingles``, rarest first.
+
+    Any set that it is linked to has one of the first ``n_prefix``.
+    """
 
     def shingles_of(batch: pa.Array) -> Windows:
         return hash_windows(split_words(pc.ascii_lower(batch)), width, keep_short=True)
@@ -58,11 +61,11 @@ def _shingle_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
         entries = entries.take(n_prefix[entries.rows] > 0)
         rarest_first = entries.hashes[np.lexsort([entries.tallies, entries.rows])]
         shingles = as_lists(rarest_first, offsets_of(n_shared * (n_prefix > 0)))
-        return pa.table({"node": documents["node"], "size": sizes, "n_prefix": n_prefix, "shingles": shingles})
+        names = {name: documents[name] for name in ("digest", "doc_id", "node")}
+        return pa.table(names | {"size": sizes, "n_prefix": n_prefix, "shingles": shingles})
 
-    counted = texts.select("node", "text", F.lit(1).cast("long").alias("tally"))
-    schema = "node long, size long, n_prefix long, shingles array<long>"
-    return tally_windows(counted, shingles_of, np.add, report, schema)
+    schema = "digest binary, doc_id long, node long, size long, n_prefix long, shingles array<long>"
+    return tally_windows(texts.withColumn("tally", F.lit(1).cast("long")), shingles_of, np.add, report, schema)
 
 
 def _islands(sets: DataFrame, percent: int) -> DataFrame:
@@ -188,15 +191,15 @@ def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
 
 
-def _nodes_and_sets(docs: DataFrame, shingle_words: int, percent: int, store: Store) -> tuple[DataFrame, DataFrame]:
-    """``digest, doc_id, node`` for each distinct text, with its smallest id, and the shingle sets of the nodes."""
+def _distinct_sets(docs: DataFrame, shingle_words: int, percent: int, store: Store) -> DataFrame:
+    """The shingle set of each distinct text, with its ``digest``, its smallest ``doc_id`` and a ``node`` number."""
     if not 0 < percent <= 100 or shingle_words < 1:
         raise ValueError("percent lies between 1 and 100, and a shingle has at least one word")
-    rows = docs.select(_digest(), "doc_id", whole_text().alias("text"))
+    rows = docs.select(_digest(), F.col("doc_id").cast("long"), whole_text().alias("text"))
     firsts = dedupe_by_key(rows, ["digest"], [F.asc_nulls_last("doc_id")])
     with interim_tables(docs.sparkSession, "distinct-texts") as store_briefly:
         texts = store_briefly(firsts.withColumn("node", F.monotonically_increasing_id()))
-        return store(texts.drop("text")), store(_shingle_sets(texts, shingle_words, percent))
+        return store(_shingle_sets(texts, shingle_words, percent))
 
 
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, percent: int = 75, task_load: int = TASK_LOAD) -> DataFrame:
@@ -206,12 +209,12 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, percent: int = 75, ta
     function where the groups are all that is needed.
     """
     with interim_tables(docs.sparkSession, "jaccard-join") as store:
-        nodes, sets = _nodes_and_sets(docs, shingle_words, percent, store)
+        sets = _distinct_sets(docs, shingle_words, percent, store)
         found = _join_regions(store(_islands(sets, percent)), partial(ListingRegion, percent=percent), task_load, store)
         ends = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
         links = reduce(DataFrame.union, found).where(F.col("node") != F.col("other")).select(*ends).distinct()
         for end in "ab":
-            links = lookup(links, nodes.select(F.col("node").alias(end), F.col("doc_id").alias(f"id_{end}")), [end])
+            links = lookup(links, sets.select(F.col("node").alias(end), F.col("doc_id").alias(f"id_{end}")), [end])
         ids = F.sort_array(F.array("id_a", "id_b"))
         return materialize(links.select(ids[0].alias("doc_a"), ids[1].alias("doc_b")), "similar-pairs")
 
@@ -229,15 +232,13 @@ def group_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 75, task
     ``task_load`` is about the number of shingles that one task holds at a time. It does not change the result.
     """
     with interim_tables(docs.sparkSession, "jaccard-join") as store:
-        nodes, sets = _nodes_and_sets(docs, shingle_words, percent, store)
+        sets = _distinct_sets(docs, shingle_words, percent, store)
         found = _join_regions(store(_islands(sets, percent)), partial(Region, percent=percent), task_load, store)
-        edges = reduce(DataFrame.union, found)
-
-        nodes = nodes.join(sets.select("node", "size"), "node").join(component_roots(edges), "node", "left")
-        nodes = store(nodes.withColumn("component", F.coalesce("component", "node")))
-        smallest = nodes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-        named = salted_lookup(nodes, smallest, ["component"], ["node"])
-        return materialize(named.select("digest", F.col("size").alias("n_shingles"), "component_id"), "text-groups")
+        nodes = sets.drop("n_prefix", "shingles").join(component_roots(reduce(DataFrame.union, found)), "node", "left")
+        nodes = materialize(nodes.withColumn("component", F.coalesce("component", "node")), "text-groups")
+    smallest = nodes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = salted_lookup(nodes, smallest, ["component"], ["node"])
+    return named.select("digest", F.col("size").alias("n_shingles"), "component_id")
 
 
 def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
