@@ -180,11 +180,12 @@ records AS (
            generate_subscripts(json_extract(body, '$[*]'), 1) AS record_no
     FROM documents WHERE json_type(body) = 'ARRAY' AND list_has_all(['OBJECT'], json_type(body, '$[*]'))),
 walk AS (
-    SELECT file_no, record_no, NULL::VARCHAR AS field_path, item FROM records
+    SELECT file_no, record_no, []::VARCHAR[] AS place, NULL::VARCHAR AS field_path, item FROM records
     UNION ALL
-    SELECT file_no, record_no,
+    SELECT file_no, record_no, list_append(place, child.key),
            if(json_type(item) = 'ARRAY', field_path || '[]', concat_ws('.', field_path, child.key)), child.value
-    FROM walk, json_each(item) child WHERE json_type(item) IN ('ARRAY', 'OBJECT'))
+    FROM walk, json_each(item) child WHERE json_type(item) IN ('ARRAY', 'OBJECT')
+    QUALIFY row_number() OVER (PARTITION BY file_no, record_no, place, child.key ORDER BY child.id DESC) = 1)
 SELECT field_path,
        CASE WHEN json_type(item) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
             WHEN json_type(item) = 'VARCHAR' THEN 'string'
