@@ -88,9 +88,10 @@ def _islands(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _survey(members: DataFrame, keys: list[str]) -> DataFrame:
-    """For each group: its ``load``, its heaviest label, the load of the others, and so the ``pairs`` left."""
-    labels = members.groupBy(*keys, "label").agg(F.sum(_load()).alias("load"))
+    """For each group: its least size, its load, its heaviest label, the others' load, and so the ``pairs`` left."""
+    labels = members.groupBy(*keys, "label").agg(F.sum(_load()).alias("load"), F.min("size").alias("size"))
     groups = labels.groupBy(*keys).agg(
+        F.min("size").alias("least_size"),
         F.sum("load").alias("load"),
         F.max(F.struct("load", "label")).label.alias("main_label"),
         (F.sum("load") - F.max("load")).alias("loose_load"),
@@ -131,9 +132,10 @@ def _n_blocks(load: Column, task_load: int) -> Column:
 def _measure_against_pivots(members: DataFrame, region_of: RegionOf, task_load: int) -> DataFrame:
     """Draw pivots for each region, and send them to each of its blocks.
 
-    Sets without a shingle of their own are drawn first, as the original among near copies is one of them.
+    The sets with the least of their own are drawn first: the original among near copies, or the barest page around a
+    template. These are linked to the most others.
     """
-    draw = Window.partitionBy("region").orderBy(F.col("size") > F.size("shingles"), F.xxhash64("region", "node"))
+    draw = Window.partitionBy("region").orderBy(F.col("size") / F.size("shingles"), F.xxhash64("region", "node"))
     pivots = members.withColumn("draw", F.row_number().over(draw)).where(F.col("draw") <= N_PIVOTS)
     n_blocks = _n_blocks(F.col("load"), task_load)
     copies = pivots.select(*_MEMBER, F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"), F.lit(True))
@@ -158,8 +160,10 @@ def _tiles(members: DataFrame, task_load: int) -> DataFrame:
     return paired.withColumns({"low": F.least("own", "partner"), "high": F.greatest("own", "partner")})
 
 
-def _join_regions(members: DataFrame, region_of: RegionOf, task_load: int, store: Store) -> Iterator[DataFrame]:
-    """Tables that together hold the edges within all regions."""
+def _join(sets: DataFrame, kind: type[Region], percent: int, task_load: int, store: Store) -> Iterator[DataFrame]:
+    """Tables that together hold the edges within all regions, from the islands down."""
+    members, region_of = store(_islands(sets, percent)), partial(kind, percent=percent)
+    may_link = F.size("shingles").cast("long") * (100 + percent) >= percent * (F.col("size") + F.col("least_size"))
     while True:
         regions = store(_survey(members, ["region"]).where(F.col("pairs") > 0))
         small, large = regions.where(F.col("load") <= task_load), regions.where(F.col("load") > task_load)
@@ -167,7 +171,7 @@ def _join_regions(members: DataFrame, region_of: RegionOf, task_load: int, store
         if large.isEmpty():
             return
 
-        crowded = salted_lookup(members, large, ["region"], ["node"], "inner")
+        crowded = salted_lookup(members, large, ["region"], ["node"], "inner").where(may_link)
         measured = store(_measure_against_pivots(crowded, region_of, task_load))
         yield measured.select("node", F.explode("ties").alias("other"))
 
@@ -210,7 +214,7 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, percent: int = 75, ta
     """
     with interim_tables(docs.sparkSession, "jaccard-join") as store:
         sets = _distinct_sets(docs, shingle_words, percent, store)
-        found = _join_regions(store(_islands(sets, percent)), partial(ListingRegion, percent=percent), task_load, store)
+        found = _join(sets, ListingRegion, percent, task_load, store)
         ends = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
         links = reduce(DataFrame.union, found).where(F.col("node") != F.col("other")).select(*ends).distinct()
         for end in "ab":
@@ -233,7 +237,7 @@ def group_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 75, task
     """
     with interim_tables(docs.sparkSession, "jaccard-join") as store:
         sets = _distinct_sets(docs, shingle_words, percent, store)
-        found = _join_regions(store(_islands(sets, percent)), partial(Region, percent=percent), task_load, store)
+        found = _join(sets, Region, percent, task_load, store)
         nodes = sets.drop("n_prefix", "shingles").join(component_roots(reduce(DataFrame.union, found)), "node", "left")
         nodes = materialize(nodes.withColumn("component", F.coalesce("component", "node")), "text-groups")
     smallest = nodes.groupBy("component").agg(F.min("doc_id").alias("component_id"))

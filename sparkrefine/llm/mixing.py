@@ -53,7 +53,7 @@ def source_targets(sources: DataFrame, total_share: float, max_epochs: float) ->
     """Add ``target``: each source's part, by ``weight``, of ``total_share`` times the sum of ``source_size``.
 
     A target stops at ``max_epochs`` times the source's size, and the excess is shared among the others until none is
-    above. Each pass brings one row to the driver, however many sources there are.
+    above. Each pass collects a single number, however many sources there are.
     """
     weight, ceiling = F.greatest("weight", F.lit(0.0)), F.col("source_size") * float(max_epochs)
     level = 0.0

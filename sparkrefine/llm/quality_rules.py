@@ -26,8 +26,8 @@ STOP_WORDS = """
     el los las y del se por con para no su al
 """.split()
 
-# Before any data is seen: how often a rule votes bad, abstains and votes good on a good document. It is the other
-# way round on a bad one. The belief weighs as much as one document.
+# Before any data is seen: how often a rule votes bad, abstains and votes good on a good document. On a bad one the
+# order is reversed. The belief weighs as much as one document.
 _BELIEF = np.array([0.02, 0.38, 0.6])
 _MAX_PASSES, _TOLERANCE = 500, 1e-9
 

@@ -2,7 +2,7 @@
 
 Near its edges a chunk may be tokenised differently from the whole text. Two neighbours are therefore spliced at a
 boundary inside their overlap that both have and that no token can span. Documents with an overlap that has no such
-boundary go round again with wider overlaps, in the worst case until one chunk is the whole text.
+boundary are cut again with wider overlaps, in the worst case until one chunk is the whole text.
 """
 
 from collections.abc import Callable, Iterator

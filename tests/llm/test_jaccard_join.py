@@ -78,11 +78,16 @@ def test_regions_beyond_one_task_are_split_again_or_tiled_and_lose_no_link(spark
     assert tiles.called and joins.call_count - tiles.call_count > 1
 
 
-def test_a_huge_group_of_near_copies_is_settled_by_its_pivots(spark):
-    original = " ".join(corpus.words(7, 60))
-    docs = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{original} ', if(id % 3 = 0, 0, id)) AS text")
+def test_huge_groups_of_near_copies_and_of_pages_around_a_template_are_settled_by_their_pivots(spark):
+    original, template = (" ".join(corpus.words(seed, 64)) for seed in (7, 8))
+    copies = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{original} ', if(id % 3 = 0, 0, id)) AS text")
+
+    # Pages have 3 to 20 words of their own. Those with 18 or more are too far even from the barest.
+    own_words = "array_join(transform(sequence(0, 2 + id % 18), n -> id || '-' || n), ' ')"
+    pages = spark.range(36_000, 54_000).selectExpr("id", f"concat('{template} ', {own_words})")
     with patch.object(jaccard_join, "_tiles") as tiles:
-        assert_rows(near_duplicate_groups(docs).groupBy("component_id").count(), [(0, 20_000)])
+        groups = near_duplicate_groups(copies.union(pages)).groupBy("component_id").count()
+    assert_rows(groups.where("count > 1"), [(0, 20_000), (36_000, 15_000)])
     assert not tiles.called
 
 
