@@ -171,7 +171,10 @@ def _group_strangers(unlinked: DataFrame, article_clues: DataFrame) -> DataFrame
 
 
 def disambiguate_mentions(
-    articles: DataFrame, profiles: DataFrame, tagger: Tagger | None = tag_capitalised_runs
+    articles: DataFrame,
+    profiles: DataFrame,
+    tagger: Tagger | None = tag_capitalised_runs,
+    team_of: DataFrame | None = None,
 ) -> DataFrame:
     """One row per clean article and name in its credits or text, with the person it means.
 
@@ -180,11 +183,13 @@ def disambiguate_mentions(
     strongest kind of clue that decided, or 'ambiguous' or 'unknown' for a mention without a profile.
 
     The default ``tagger`` takes every run of capitalised words, so companies and places are among the 'unknown'.
+    ``team_of`` is a stored table of ``profile_id`` and ``team_id``; without one, teams are found from the articles.
     """
     digests = _digest_articles(articles, tagger)
     mentions = _mentions(digests)
-    team_of = teams(digests.select(F.col("scrape_id").alias("group"), "members")).drop("team_size")
-    described = _describe_profiles(profiles, team_of)
+    if team_of is None:
+        team_of = teams(digests.select(F.col("scrape_id").alias("group"), "members"))
+    described = _describe_profiles(profiles, team_of.select("profile_id", "team_id"))
     linked = _linked_profiles(digests, described)
     article_clues = materialize(_article_clues(digests, linked), "article-clues")
     decided = materialize(_decide(mentions, described, linked, article_clues), "decisions")
