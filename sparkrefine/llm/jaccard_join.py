@@ -87,7 +87,7 @@ def _islands(sets: DataFrame, percent: int) -> DataFrame:
     return lookup(candidates, regions, ["node"], "inner").withColumn("label", F.col("node")).select(*_MEMBER)
 
 
-def _survey(members: DataFrame, keys: list[str]) -> DataFrame:
+def _weigh(members: DataFrame, keys: list[str]) -> DataFrame:
     """For each group: its least size, its load, its heaviest label, the others' load, and so the ``pairs`` left."""
     labels = members.groupBy(*keys, "label").agg(F.sum(_load()).alias("load"), F.min("size").alias("size"))
     groups = labels.groupBy(*keys).agg(
@@ -161,11 +161,14 @@ def _tiles(members: DataFrame, task_load: int) -> DataFrame:
 
 
 def _join(sets: DataFrame, kind: type[Region], percent: int, task_load: int, store: Store) -> Iterator[DataFrame]:
-    """Tables that together hold the edges within all regions, from the islands down."""
+    """Tables that together hold the edges within all regions, from the islands down.
+
+    A set leaves a large region at once if all its shared shingles would not link it to even the smallest member.
+    """
     members, region_of = store(_islands(sets, percent)), partial(kind, percent=percent)
     may_link = F.size("shingles").cast("long") * (100 + percent) >= percent * (F.col("size") + F.col("least_size"))
     while True:
-        regions = store(_survey(members, ["region"]).where(F.col("pairs") > 0))
+        regions = store(_weigh(members, ["region"]).where(F.col("pairs") > 0))
         small, large = regions.where(F.col("load") <= task_load), regions.where(F.col("load") > task_load)
         yield _join_in_tasks(lookup(members, small, ["region"], "left_semi"), ["region"], region_of)
         if large.isEmpty():
@@ -176,9 +179,9 @@ def _join(sets: DataFrame, kind: type[Region], percent: int, task_load: int, sto
         yield measured.select("node", F.explode("ties").alias("other"))
 
         others = measured.where(F.size("cells") > 0)
-        cells = _survey(others.withColumn("cell", F.explode("cells")), ["region", "cell"])
+        cells = _weigh(others.withColumn("cell", F.explode("cells")), ["region", "cell"])
         in_cells = cells.groupBy("region").agg(F.sum("pairs").alias("pairs_in_cells"))
-        unsettled = store(_survey(others, ["region"]).where(F.col("pairs") > 0).join(in_cells, "region"))
+        unsettled = store(_weigh(others, ["region"]).where(F.col("pairs") > 0).join(in_cells, "region"))
         cells_pay = F.col("pairs_in_cells") <= WORTHWHILE * F.col("pairs")
         n_split, n_tiled = unsettled.agg(F.count_if(cells_pay), F.count_if(~cells_pay)).first()
 
@@ -231,7 +234,7 @@ def first_copies(docs: DataFrame) -> DataFrame:
 
 
 def group_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 75, task_load: int = TASK_LOAD) -> DataFrame:
-    """``digest, n_shingles, component_id`` for each distinct text; see :func:`near_duplicate_groups`.
+    """``digest, n_shingles, component_id`` and a ``component`` number per distinct text; see :func:`near_duplicate_groups`.
 
     ``task_load`` is about the number of shingles that one task holds at a time. It does not change the result.
     """
@@ -242,7 +245,7 @@ def group_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 75, task
         nodes = materialize(nodes.withColumn("component", F.coalesce("component", "node")), "text-groups")
     smallest = nodes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = salted_lookup(nodes, smallest, ["component"], ["node"])
-    return named.select("digest", F.col("size").alias("n_shingles"), "component_id")
+    return named.select("digest", F.col("size").alias("n_shingles"), "component_id", "component")
 
 
 def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -261,15 +264,15 @@ def near_duplicate_groups(docs: DataFrame, **options) -> DataFrame:
     A text without words, or null, is linked with nothing. Rows with one id are each judged by their own text. A row
     without an id links like any other, and a group of only such rows has a null id. Other columns are ignored.
     """
-    return _with_groups(docs.select("doc_id", _digest()), group_texts(docs, **options)).drop("digest")
+    return _with_groups(docs.select("doc_id", _digest()), group_texts(docs, **options)).drop("digest", "component")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Of each group of :func:`near_duplicate_groups`, the document with the smallest id, unchanged.
 
-    Of rows that agree in id and text, one stays. A group whose smallest id is null or has several texts keeps each.
+    If several rows of a group have that id, or none has any, one of them stays, the same on every run.
     """
     grouped = _with_groups(docs.select("doc_id", _digest(), F.struct("*").alias("row")), group_texts(docs, **options))
     firsts = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    other_columns = F.to_json(F.col("row").dropFields("text"))
-    return dedupe_by_key(firsts, ["doc_id", "digest"], [other_columns]).select("row.*")
+    tie_break = [F.col("digest"), F.to_json(F.col("row").dropFields("text"))]
+    return dedupe_by_key(firsts, ["component", "doc_id"], tie_break).select("row.*")

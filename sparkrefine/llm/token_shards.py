@@ -124,7 +124,10 @@ def write_token_shards(
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each shard: ``shard, file, n_documents, n_tokens``, and ``start``, the ids of all shards before."""
+    """``shard, file, n_documents, n_tokens``, and ``start``, the ids of all shards before.
+
+    There is one row for each task that wrote, so a single window can sum them.
+    """
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))
     return spark.read.parquet(f"{path}/manifest").withColumn("start", start)

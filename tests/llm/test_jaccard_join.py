@@ -58,6 +58,11 @@ def test_the_first_of_each_group_stays_once_and_unchanged(spark):
     assert_rows(drop_near_duplicates(corpus.documents(spark, rows)), corpus.documents(spark, firsts).collect())
 
 
+def test_one_row_stays_of_near_copies_that_share_an_id_or_have_none(spark):
+    rows = [(doc_id, corpus.prose(doc_id or 0) + ending) for doc_id in (1, None) for ending in ("", " more")]
+    assert_rows(drop_near_duplicates(corpus.documents(spark, rows)).select("doc_id"), [(1,), (None,)])
+
+
 def test_a_link_needs_exactly_three_quarters_and_chains_connect(spark):
     words = corpus.words(5, 100)
     rows = [(doc_id, " ".join(words[: 4 + size])) for doc_id, size in [(4, 64), (3, 48), (2, 36), (1, 26)]]
