@@ -14,6 +14,9 @@ from sparkrefine.llm.queries import MIX, export_token_ids, read_documents
 from sparkrefine.sources.tables import read_as_stored
 from sparkrefine.workspace import materialize, scratch_path
 
+# The session setting that names a new folder for the token shards. Without it they go to the shared folder.
+SHARDS_SETTING = "spark.sparkrefine.tokenShards"
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the weakly supervised rules reject, null and empty texts among them."""
@@ -36,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row to token shards in the shared folder, and return each one's place and checksum."""
-    return export_token_ids(docs, scratch_path(spark, "token-shards"))
+    """Write every row to token shards, and return each one's place and checksum."""
+    return export_token_ids(docs, spark.conf.get(SHARDS_SETTING, None) or scratch_path(spark, "token-shards"))
 
 
 STAGES = [
