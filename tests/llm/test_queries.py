@@ -47,9 +47,11 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, folder):
     assert_rows(tables[-1], plain.exported(mixed))
 
 
-def test_the_pipeline_takes_odd_tables(spark, docs, rows, tmp_path):
+def test_the_pipeline_takes_odd_tables(spark, docs, rows, tmp_path, configure):
+    configure({corpus_pipeline.SHARDS_SETTING: str(tmp_path / "shards")})
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     benchmark = spark.createDataFrame([(1, corpus.prose(5)[:200]), (None, None)], "item_id long, text string")
     benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
     written = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert written == ({-5, 6, 7, 10, None} if len(rows) > 2 else set())
+    assert any(tmp_path.glob("shards/*.ids")) == bool(written)
