@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from sparkrefine.functions.arrays import let
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
-_CONTROL = "<|"
+TURNS_PER_PART = 256
 
+_CONTROL = "<|"
 _AMPERSAND, _CONTROL_ESCAPE, _LINE_FEED = ("&", "&amp;"), (_CONTROL, "&lt;|"), ("\n", "&#10;")
 
 # The escapes for a role and for a text, from none to all. The last level can express any content.
@@ -90,8 +91,17 @@ def _loss_spans(sources: Column, escaped: Column, loss_roles: Sequence[str]) ->
     return F.aggregate(F.sequence(F.lit(0), F.size(sources) - 1), nothing, step).spans
 
 
+def _turn_number() -> Column:
+    return F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+
+
+def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part in which :func:`format_conversations` renders a row."""
+    return F.call_function("div", _turn_number(), F.lit(turns_per_part))
+
+
 def format_conversations(
-    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 256
+    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """Render rows of ``conv_id, turn, role, text`` as ``conv_id, part, formatted, loss_spans, n_turns, n_escaped``.
 
@@ -103,10 +113,10 @@ def format_conversations(
     A null role or text is empty. Turns without a number come last, tied turns are ordered by role and text, and
     repeated rows are all rendered. Rows without ``conv_id`` form one conversation. Other columns are ignored.
     """
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     source = _turn(F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
-    numbered = turns.select("conv_id", number.alias("number"), source.alias("source"))
-    parts = numbered.groupBy("conv_id", F.expr(f"number div {turns_per_part:d}").alias("part")).agg(
+    place = part_of_turn(turns_per_part).alias("part"), _turn_number().alias("number")
+    numbered = turns.select("conv_id", *place, source.alias("source"))
+    parts = numbered.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list(F.struct("number", "source"))).source.alias("sources")
     )
     sources, escaped, formatted = F.col("sources"), F.col("escaped"), F.col("formatted")
