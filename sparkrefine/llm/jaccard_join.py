@@ -234,7 +234,7 @@ def first_copies(docs: DataFrame) -> DataFrame:
 
 
 def group_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 75, task_load: int = TASK_LOAD) -> DataFrame:
-    """``digest, n_shingles, component_id`` and a ``component`` number per distinct text; see :func:`near_duplicate_groups`.
+    """``digest, n_shingles, component_id`` and a ``component`` number for each distinct text.
 
     ``task_load`` is about the number of shingles that one task holds at a time. It does not change the result.
     """
