@@ -2,18 +2,19 @@
 
 Both sides are cut into word windows, which are hashed as they stand and as templates, and joined on the hash. Matches
 with one item at one offset form a passage. A passage that matches only as a template counts if its slots are
-consistent: where the item repeats a value, the document repeats one too.
+consistent: where the item repeats a value, the document repeats one too. A slot may take any number of words, so
+"Ada" can become "Dr. Zel Marun", and "25" "twenty five".
 """
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrefine.llm.documents import IDENTITY, attach, identified_texts, whole_text, without
-from sparkrefine.llm.templates import WINDOW_COLUMNS, Templates
+from sparkrefine.llm.templates import WINDOW_COLUMNS, canonical_forms
 from sparkrefine.llm.words import text_slices
 from sparkrefine.operators.relational import dedupe_by_key, salted_lookup
 from sparkrefine.workspace import interim_tables, materialize
@@ -30,17 +31,18 @@ def _item_windows(benchmark: DataFrame, window: int, min_words: int) -> DataFram
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            templates = Templates(batch["text"])
-            own_width = np.minimum(templates.lengths(), window)
-            for windows in templates.windows(np.unique(own_width[own_width >= min_words]).tolist()):
-                fits = own_width[templates.rows_of(windows.starts)] == windows.width
-                yield templates.describe(batch.drop_columns("text"), windows, fits)
+            for form in canonical_forms(batch["text"]):
+                own_width = np.minimum(form.lengths(), window)
+                for windows in form.windows(np.unique(own_width[own_width >= min_words]).tolist()):
+                    fits = own_width[form.rows_of(windows.starts)] == windows.width
+                    yield form.describe(batch.drop_columns("text"), windows, fits)
 
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     windows = items.mapInArrow(cut, f"item_id long, {WINDOW_COLUMNS}")
     pattern = F.transform("slots", lambda value: F.array_position("slots", value))
     order = [F.asc_nulls_last("item_id"), F.col("start"), F.col("slots")]
-    return dedupe_by_key(windows.withColumn("pattern", pattern), [*_MATCH_ON, "pattern"], order).drop("pattern")
+    firsts = dedupe_by_key(windows.withColumn("pattern", pattern), [*_MATCH_ON, "pattern"], order)
+    return firsts.drop("pattern", "start", "stop")
 
 
 def _sieve(item_windows: DataFrame, n_windows: int) -> np.ndarray:
@@ -68,10 +70,10 @@ def _suspect_windows(docs: DataFrame, widths: Sequence[int], sieve: np.ndarray)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            templates = Templates(batch["text"])
-            for windows in templates.windows(widths):
-                suspects = _passes(shared_sieve.value, windows.hashes)
-                yield templates.describe(batch.drop_columns("text"), windows, suspects)
+            for form in canonical_forms(batch["text"]):
+                for windows in form.windows(widths):
+                    suspects = _passes(shared_sieve.value, windows.hashes)
+                    yield form.describe(batch.drop_columns("text"), windows, suspects)
 
     return identified_texts(docs).mapInArrow(cut, f"doc_id long, text_hash long, {WINDOW_COLUMNS}")
 
@@ -81,6 +83,21 @@ def _consistency(bindings: Column) -> Column:
     return F.coalesce(F.try_divide(F.size(F.array_distinct(bindings.item_slots)), F.size(bindings)), F.lit(1.0))
 
 
+def _merged(passages: DataFrame) -> DataFrame:
+    """Unite the overlapping passages of one item, such as a copy that matches both as it stands and as a template."""
+    in_order = Window.partitionBy(*IDENTITY, "item_id").orderBy("start")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = passages.withColumn("is_apart", F.col("start") >= reached)
+    numbered = marked.withColumn("number", F.count_if("is_apart").over(in_order))
+    united = numbered.groupBy(*IDENTITY, "item_id", "number").agg(
+        F.min("start").alias("start"),
+        F.max("stop").alias("stop"),
+        F.bool_or("is_verbatim").alias("is_verbatim"),
+        F.min("consistency").alias("consistency"),
+    )
+    return united.drop("number")
+
+
 def find_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, min_words: int = 6, min_consistency: float = 0.9
 ) -> DataFrame:
@@ -91,7 +108,8 @@ def find_benchmark_passages(
     the first. ``start`` and ``stop`` count the document's words that are more than punctuation.
 
     ``is_verbatim`` says that some window matched with its very values, case and outer punctuation aside. Such a passage
-    always counts; any other needs ``min_consistency``. Repeated rows give their passages once.
+    always counts; any other needs ``min_consistency``. Passages of one item that overlap are given as one, and repeated
+    rows give theirs once.
     """
     if not 1 <= min_words <= window:
         raise ValueError("min_words lies between 1 and the window")
@@ -100,16 +118,17 @@ def find_benchmark_passages(
         n_windows, widths = items.agg(F.count("*"), F.collect_set("width")).first()
         suspects = store(_suspect_windows(docs, sorted(widths), _sieve(items, n_windows)))
 
-        known = items.drop("width").withColumnsRenamed({"start": "item_start", "slots": "item_slots"})
+        known = items.drop("width").withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
         matches = salted_lookup(suspects, known, _MATCH_ON, spread_by=IDENTITY, how="inner")
-        passages = matches.groupBy(*IDENTITY, "item_id", (F.col("start") - F.col("item_start")).alias("offset")).agg(
+        offset = (F.col("place") - F.col("item_place")).alias("offset")
+        passages = matches.groupBy(*IDENTITY, "item_id", "is_verbatim", offset).agg(
             F.min("start").alias("start"),
-            F.max(F.col("start") + F.col("width")).alias("stop"),
-            F.bool_or("is_verbatim").alias("is_verbatim"),
+            F.max("stop").alias("stop"),
             F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("bindings"),
         )
         judged = passages.withColumn("consistency", _consistency(F.col("bindings"))).drop("offset", "bindings")
-        return materialize(judged.where(F.col("is_verbatim") | (F.col("consistency") >= min_consistency)), "passages")
+        convincing = judged.where(F.col("is_verbatim") | (F.col("consistency") >= min_consistency))
+        return materialize(_merged(convincing), "passages")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

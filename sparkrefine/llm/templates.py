@@ -25,6 +25,9 @@ UNIT_NAMES = """
 # These change along with a name, but are no parameter of their own.
 PRONOUNS = "he she they him her them his hers their theirs himself herself themselves".split()
 
+# The full stop after these does not end a name.
+TITLES = "mr mrs ms dr prof st".split()
+
 # Words that are capitalised because they open a sentence.
 OPENERS = """
     a an the this that these those there it i we you each every all some if when while after before then so and but
@@ -32,77 +35,111 @@ OPENERS = """
 """.split()
 
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’‚“”„…–—€£¥°"
-_NUMERAL = r"^\d[\d.,:/]*\pL{0,4}$"
-_PLACEHOLDERS = ["<number>", "<unit>", "<pronoun>", "<name>"]
+_SPELLED = f"(?:{'|'.join(NUMBER_WORDS)})"
+_NUMERAL = rf"^(?:\d[\d.,:/]*\pL{{0,4}}|{_SPELLED}(?:-{_SPELLED})*)$"
+
+_PLACEHOLDERS = ["<word>", "<number>", "<unit>", "<pronoun>", "<name>"]
+_WORD, _NUMBER, _UNIT, _PRONOUN, _NAME = range(len(_PLACEHOLDERS))
+
+# A window's place and width count the tokens of its form, its start and stop the words of its text.
+WINDOW_COLUMNS = "is_verbatim boolean, hash long, place long, width long, start long, stop long, slots array<long>"
 
 
 def _marks(condition: pa.Array) -> np.ndarray:
     return condition.to_numpy(zero_copy_only=False)
 
 
+def _among(words: pa.Array, choices: Sequence[str]) -> np.ndarray:
+    return _marks(pc.is_in(words, value_set=pa.array(choices, words.type)))
+
+
 class Candidates(NamedTuple):
-    """Windows of one width in one form: the position of each one's first word in the batch, and its hash."""
+    """Windows of one width: the position of each one's first token in the batch, and its hash."""
 
-    is_verbatim: bool
     width: int
     starts: np.ndarray
     hashes: np.ndarray
 
 
-class Templates:
-    """The canonical form of a batch of texts. Each distinct word is classified once."""
-
-    def __init__(self, texts: pa.Array):
-        words = split_words(texts)
-        bare = pc.utf8_trim(words.vocabulary, _PUNCTUATION)
-        folded = pc.utf8_lower(bare)
+class Form(NamedTuple):
+    """A batch of texts as one sequence of tokens, of which text ``i`` has those from ``offsets[i]`` on.
 
-        def among(choices: Sequence[str]) -> np.ndarray:
-            return _marks(pc.is_in(folded, value_set=pa.array(choices, folded.type)))
+    Token ``t`` covers the words from ``bounds[t]`` up to ``bounds[t + 1]``. Its value hashes those words, and its
+    symbol is either that value or a placeholder.
+    """
 
-        is_number = among(NUMBER_WORDS) | _marks(pc.match_substring_regex(folded, _NUMERAL))
-        is_unit = among([*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)])
-        is_pronoun = among(PRONOUNS)
-        is_capitalised = _marks(pc.utf8_is_upper(pc.utf8_slice_codeunits(bare, 0, 1)))
-        is_name = is_capitalised & ~_marks(pc.utf8_is_upper(bare)) & ~among(OPENERS)
-
-        values = hash_strings(folded)
-        forms = np.select([is_number, is_unit, is_pronoun, is_name], hash_strings(pa.array(_PLACEHOLDERS)), values)
-        self._words = words.only((pc.binary_length(bare).to_numpy() > 0)[words.codes])
-        self._values, self._forms = values[self._words.codes], forms[self._words.codes]
-        self._is_slot = ((forms != values) & ~is_pronoun)[self._words.codes]
+    is_verbatim: bool
+    symbols: np.ndarray
+    values: np.ndarray
+    is_slot: np.ndarray
+    bounds: np.ndarray
+    offsets: np.ndarray
 
     def lengths(self) -> np.ndarray:
-        """The number of words of each text."""
-        return np.diff(self._words.offsets)
+        """The number of tokens of each text."""
+        return np.diff(self.offsets)
+
+    def rows_of(self, starts: np.ndarray) -> np.ndarray:
+        """The number of the text in which each token lies."""
+        return np.searchsorted(self.offsets, starts, side="right") - 1
 
     def windows(self, widths: Sequence[int]) -> Iterator[Candidates]:
-        """All windows, as they stand and as templates. A template of more placeholders than words proves nothing."""
-        verbatim, canonical = RabinKarp(self._values), RabinKarp(self._forms)
-        placeholders = offsets_of(self._forms != self._values)
+        """All windows but those of more placeholders than words, which prove nothing."""
+        rolling, placeholders = RabinKarp(self.symbols), offsets_of(self.symbols != self.values)
         for width in widths:
-            starts = ranges(self._words.offsets[:-1], np.maximum(self.lengths() - width + 1, 0))
-            yield Candidates(True, width, starts, verbatim.of(starts, width))
-            starts = starts[2 * (placeholders[starts + width] - placeholders[starts]) <= width]
-            yield Candidates(False, width, starts, canonical.of(starts, width))
-
-    def rows_of(self, starts: np.ndarray) -> np.ndarray:
-        """The number of the text in which each position lies."""
-        return np.searchsorted(self._words.offsets, starts, side="right") - 1
+            starts = ranges(self.offsets[:-1], np.maximum(self.lengths() - width + 1, 0))
+            if not self.is_verbatim:
+                starts = starts[2 * (placeholders[starts + width] - placeholders[starts]) <= width]
+            yield Candidates(width, starts, rolling.of(starts, width))
 
     def describe(self, keys: pa.RecordBatch, windows: Candidates, chosen: np.ndarray) -> pa.RecordBatch:
         """A row for each chosen window: its text's ``keys``, then the columns of ``WINDOW_COLUMNS``."""
         starts = windows.starts[chosen]
         rows, places = self.rows_of(starts), starts[:, None] + np.arange(windows.width)
-        is_slot = self._is_slot[places]
+        is_slot, first_word = self.is_slot[places], self.bounds[self.offsets[rows]]
         columns = {
-            "is_verbatim": np.full(len(starts), windows.is_verbatim),
+            "is_verbatim": np.full(len(starts), self.is_verbatim),
             "hash": windows.hashes[chosen],
-            "start": starts - self._words.offsets[rows],
+            "place": starts - self.offsets[rows],
             "width": np.full(len(starts), windows.width),
-            "slots": as_lists(self._values[places[is_slot]].view(np.int64), offsets_of(is_slot.sum(axis=1))),
+            "start": self.bounds[starts] - first_word,
+            "stop": self.bounds[starts + windows.width] - first_word,
+            "slots": as_lists(self.values[places[is_slot]].view(np.int64), offsets_of(is_slot.sum(axis=1))),
         }
         return pa.record_batch({name: keys[name].take(rows) for name in keys.column_names} | columns)
 
 
-WINDOW_COLUMNS = "is_verbatim boolean, hash long, start long, width long, slots array<long>"
+def _kinds(bare: pa.Array, folded: pa.Array) -> np.ndarray:
+    is_capitalised = _marks(pc.utf8_is_upper(pc.utf8_slice_codeunits(bare, 0, 1))) & ~_marks(pc.utf8_is_upper(bare))
+    signs = {
+        _NUMBER: _marks(pc.match_substring_regex(folded, _NUMERAL)),
+        _UNIT: _among(folded, [*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)]),
+        _PRONOUN: _among(folded, PRONOUNS),
+        _NAME: is_capitalised & ~_among(folded, OPENERS),
+    }
+    return np.select([*signs.values()], [*signs], _WORD).astype(np.int8)
+
+
+def canonical_forms(texts: pa.Array) -> Iterator[Form]:
+    """The texts word by word as they stand, and then as templates. Each distinct word is classified once.
+
+    In a template, neighbouring words of a number or a name fill one slot, unless punctuation parts them.
+    """
+    words = split_words(texts)
+    bare = pc.utf8_trim(words.vocabulary, _PUNCTUATION)
+    folded = pc.utf8_lower(bare)
+    runs_on = _marks(pc.equal(words.vocabulary, pc.utf8_rtrim(words.vocabulary, _PUNCTUATION))) | _among(folded, TITLES)
+    words = words.only((pc.binary_length(bare).to_numpy() > 0)[words.codes])
+    values, kinds = hash_strings(folded)[words.codes], _kinds(bare, folded)[words.codes]
+    is_slot = (kinds != _WORD) & (kinds != _PRONOUN)
+    yield Form(True, values, values, is_slot, np.arange(len(values) + 1), words.offsets)
+
+    may_continue = ((kinds == _NUMBER) | (kinds == _NAME)) & runs_on[words.codes]
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = ~may_continue[:-1] | (kinds[:-1] != kinds[1:])
+    is_bound[words.offsets] = True
+    bounds = np.flatnonzero(is_bound)
+    firsts = bounds[:-1]
+    values, kinds = np.add.reduceat(values, firsts), kinds[firsts]
+    symbols = np.where(kinds == _WORD, values, hash_strings(pa.array(_PLACEHOLDERS))[kinds])
+    yield Form(False, symbols, values, is_slot[firsts], bounds, np.searchsorted(bounds, words.offsets))

@@ -1,5 +1,7 @@
 """The questions and names here are made up."""
 
+import random
+
 import pytest
 
 from sparkrefine.llm.decontamination import drop_contaminated, flag_contaminated
@@ -10,7 +12,8 @@ QUESTION = (
     "{a} walks {x} {u} to the mill every morning while {b} rides {y} {u} on an old bicycle. "
     "If {c} stops halfway to rest {p} feet, how many more {v} than {d} has {e} covered by noon?"
 )
-ORIGINAL = QUESTION.format(a="Orvia", b="Tem", c="Orvia", d="Orvia", e="Tem", x=3, y=12, u="km", v="km", p="her")
+UNITS = {"u": "km", "v": "km", "p": "her"}
+ORIGINAL = QUESTION.format(a="Orvia", b="Tem", c="Orvia", d="Orvia", e="Tem", x=3, y=12, **UNITS)
 REFILLED = QUESTION.format(a="Zel", b="Bo", c="Zel", d="Zel", e="Bo", x="1,250.5", y="nine", u="m", v="m", p="his")
 MUDDLED = QUESTION.format(a="Zel", b="Bo", c="Cy", d="Di", e="Eve", x=4, y=5, u="miles", v="grams", p="their")
 SHORT = "Which river flows past the oldest mill?"
@@ -47,6 +50,32 @@ def test_copies_and_consistent_refills_are_found_however_full_the_sieve(spark, m
     assert flagged[4].passages == [(20, 20 + len(REFILLED.split()), 7, False, 1.0)]
 
 
+def test_a_slot_takes_any_number_of_words_on_either_side(spark):
+    names = ["Zel", "Bo Tarn", "Dr. Ilse Marun", "Cy Ode Ferrow"]
+    numbers = ["7", "twenty-five", "two hundred forty", "3 million", "1 1/2"]
+
+    def refill(seed):
+        chance = random.Random(seed)
+        (one, other), (x, y) = chance.sample(names, 2), chance.sample(numbers, 2)
+        return QUESTION.format(a=one, b=other, c=one, d=one, e=other, x=x, y=y, u="yards", v="yards", p="his")
+
+    item = QUESTION.format(a="Orvia Lun", b="Tem", c="Orvia Lun", d="Orvia Lun", e="Tem", x="sixty six", y=2, **UNITS)
+    muddled = QUESTION.format(a="Bo Tarn", b="Zel", c="Bo Ode", d="Cy Tarn", e="Eve", x=4, y=5, u="m", v="g", p="his")
+    texts = [*map(refill, range(40)), muddled]
+    docs = corpus.documents(spark, enumerate(f"Set by Ana Vorn: {text} Answer it." for text in texts))
+    assert_rows(
+        flag_contaminated(docs, benchmark_of(spark, [(1, item)])).select("doc_id", "passages"),
+        [(n, [(4, 4 + len(text.split()), 1, False, 1.0)] * (text != muddled)) for n, text in enumerate(texts)],
+    )
+
+
+def test_each_copy_is_one_passage_even_if_only_part_of_it_is_verbatim(spark):
+    size, changed = len(ORIGINAL.split()), ORIGINAL.replace("12", "one dozen")
+    docs = corpus.documents(spark, [(1, f"{ORIGINAL} {changed}")])
+    (row,) = flag_contaminated(docs, benchmark_of(spark, BENCHMARK)).collect()
+    assert row.passages == [(0, size, 7, True, 1.0), (size, 2 * size + 1, 7, True, 1.0)]
+
+
 def test_lists_of_numbers_or_names_are_no_template(spark):
     items = [(1, "1 2 3 4 5 6 7 8 9 10 11"), (2, " ".join(corpus.words(3, 12)).title())]
     texts = ["5 9 2 8 1 7 3 6 4 0 12", " ".join(corpus.words(4, 30)).title(), items[0][1]]
