@@ -209,6 +209,17 @@ def _distinct_sets(docs: DataFrame, shingle_words: int, percent: int, store: Sto
         return store(_shingle_sets(texts, shingle_words, percent))
 
 
+def _links(sets: DataFrame, columns: list[str], percent: int, task_load: int, store: Store) -> DataFrame:
+    """Each link between two of the sets once, with the given columns of its ends in the structs ``a`` and ``b``."""
+    found = reduce(DataFrame.union, _join(sets, ListingRegion, percent, task_load, store))
+    ends = F.least("node", "other").alias("node_a"), F.greatest("node", "other").alias("node_b")
+    links = found.where(F.col("node") != F.col("other")).select(*ends).distinct()
+    for end in "ab":
+        described = sets.select(F.col("node").alias(f"node_{end}"), F.struct(*columns).alias(end))
+        links = lookup(links, described, [f"node_{end}"])
+    return links.select("a", "b")
+
+
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, percent: int = 75, task_load: int = TASK_LOAD) -> DataFrame:
     """``doc_a, doc_b`` for every link between two different texts, each named as by :func:`first_copies`.
 
@@ -216,16 +227,28 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, percent: int = 75, ta
     function where the groups are all that is needed.
     """
     with interim_tables(docs.sparkSession, "jaccard-join") as store:
-        sets = _distinct_sets(docs, shingle_words, percent, store)
-        found = _join(sets, ListingRegion, percent, task_load, store)
-        ends = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
-        links = reduce(DataFrame.union, found).where(F.col("node") != F.col("other")).select(*ends).distinct()
-        for end in "ab":
-            links = lookup(links, sets.select(F.col("node").alias(end), F.col("doc_id").alias(f"id_{end}")), [end])
-        ids = F.sort_array(F.array("id_a", "id_b"))
+        links = _links(_distinct_sets(docs, shingle_words, percent, store), ["doc_id"], percent, task_load, store)
+        ids = F.sort_array(F.array("a.doc_id", "b.doc_id"))
         return materialize(links.select(ids[0].alias("doc_a"), ids[1].alias("doc_b")), "similar-pairs")
 
 
+def count_links(docs: DataFrame, shingle_words: int = 5, percent: int = 75, task_load: int = TASK_LOAD) -> DataFrame:
+    """``doc_id, n_links`` for each row: how many other rows it is linked with, its exact copies included.
+
+    Copies are counted without being paired; different texts cost as much as in :func:`similar_pairs`. A text without
+    words, or null, has no links. Ids may be null or repeated, and other columns are ignored.
+    """
+    rows = materialize(docs.select("doc_id", _digest()), "text-digests")
+    with interim_tables(docs.sparkSession, "jaccard-join") as store:
+        sets, copies = _distinct_sets(docs, shingle_words, percent, store), store(rows.groupBy("digest").count())
+        links = store(_links(sets, ["digest"], percent, task_load, store))
+        both_ways = links.select("a.digest", "b.digest").union(links.select("b.digest", "a.digest"))
+        with_itself = both_ways.union(sets.where(F.col("size") > 0).select("digest", "digest")).toDF("own", "digest")
+        totals = lookup(with_itself, copies, ["digest"]).groupBy("own").agg(F.sum("count") - 1)
+        totals = materialize(totals.toDF("digest", "n_links"), "link-counts")
+    return salted_lookup(rows, totals, ["digest"], ["doc_id"]).drop("digest").na.fill(0, ["n_links"])
+
+
 def first_copies(docs: DataFrame) -> DataFrame:
     """``doc_id, first_copy_id`` for each row: the smallest id with the very same text, null counting as empty."""
     rows = materialize(docs.select("doc_id", _digest()), "text-digests")

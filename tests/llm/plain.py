@@ -66,9 +66,19 @@ def connected_sets(sets, percent):
     return groups
 
 
-def near_duplicate_groups(rows, width=5, percent=75):
+def shingle_sets(rows, width):
     texts = [words_of((text or "").translate(LOWER)) for _, text in rows]
-    sets = [set(windows_of(words, min(width, len(words))) if words else []) for words in texts]
+    return [set(windows_of(words, min(width, len(words))) if words else []) for words in texts]
+
+
+def link_counts(rows, width=5, percent=75):
+    sets = shingle_sets(rows, width)
+    for (doc_id, _), own in zip(rows, sets):
+        yield doc_id, sum(100 * len(own & other) >= percent * len(own | other) for other in sets) - 1 if own else 0
+
+
+def near_duplicate_groups(rows, width=5, percent=75):
+    sets = shingle_sets(rows, width)
     for (doc_id, _), own, group in zip(rows, sets, connected_sets(sets, percent)):
         yield doc_id, len(own), min((rows[place][0] for place in group if rows[place][0] is not None), default=None)
 

@@ -7,7 +7,13 @@ import pyarrow as pa
 import pytest
 
 from sparkrefine.llm import jaccard_join
-from sparkrefine.llm.jaccard_join import drop_near_duplicates, first_copies, near_duplicate_groups, similar_pairs
+from sparkrefine.llm.jaccard_join import (
+    count_links,
+    drop_near_duplicates,
+    first_copies,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from sparkrefine.llm.voronoi import Region
 from tests.llm import corpus, plain
 from tests.support.frames import assert_rows
@@ -52,6 +58,10 @@ def test_odd_rows_equal_brute_force(docs, rows):
     assert_rows(near_duplicate_groups(docs), plain.near_duplicate_groups(rows))
 
 
+def test_link_counts_of_odd_rows_equal_brute_force(docs, rows):
+    assert_rows(count_links(docs), plain.link_counts(rows))
+
+
 def test_the_first_of_each_group_stays_once_and_unchanged(spark):
     rows = corpus.odd_rows()
     firsts = {row for row, (doc_id, _, first) in zip(rows, plain.near_duplicate_groups(rows)) if doc_id == first}
