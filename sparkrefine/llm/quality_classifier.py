@@ -233,15 +233,23 @@ def co_train(
 
 
 def classify_quality(
-    docs: DataFrame, labels: DataFrame, tags: Sequence[str] = TAGS, further_labels: Sequence[str] = (), **options
+    docs: DataFrame,
+    labels: DataFrame,
+    tags: Sequence[str] = TAGS,
+    further_labels: Sequence[str] = (),
+    max_cue_rows: int = 10_000,
+    **options,
 ) -> DataFrame:
     """Learn ``quality`` by :func:`co_train` and return :meth:`QualityModel.score` for every row, labelled or not.
 
-    ``further_labels``, such as toxicity, are learned the same way and reported beside the verdict. A null text is
-    empty and a null tag is a value like any other. Ids may be null or repeated, and other columns are ignored.
+    ``further_labels``, such as toxicity, are learned the same way and reported beside the verdict. Each label's cue
+    words come from at most ``max_cue_rows`` labelled documents.
+
+    A null text is empty and a null tag is a value like any other. Ids may be null or repeated, and other columns are
+    ignored.
     """
     names = ["quality", *further_labels]
-    cues = [group for name in names for group in choose_cues(docs, labels, name)]
+    cues = [group for name in names for group in choose_cues(docs, labels, name, max_cue_rows)]
     described = materialize(describe_documents(docs, tags, cues), "document-views")
     models = {name: co_train(described, labels, name, **options) for name in names}
     return models.pop("quality").score(described, models)
