@@ -4,15 +4,24 @@ Each stage takes the session, what the stage before it kept, and the folder of i
 rows of the documents table, unchanged. Null, empty and repeated values are treated as each operator documents.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkrefine.llm.decontamination import drop_contaminated
 from sparkrefine.llm.jaccard_join import drop_near_duplicates
 from sparkrefine.llm.mixing import mix_sources
 from sparkrefine.llm.quality_rules import keep_good_documents
 from sparkrefine.llm.queries import MIX, export_token_ids, read_documents
+from sparkrefine.operators.relational import union_strict
+from sparkrefine.session import build_session
+from sparkrefine.sources.outputs import Outputs
+from sparkrefine.sources.parquet import files_fingerprint
 from sparkrefine.sources.tables import read_as_stored
-from sparkrefine.workspace import materialize, scratch_path
+from sparkrefine.workspace import materialize, scratch_path, settings
 
 # The session setting that names a new folder for the token shards. Without it they go to the shared folder.
 SHARDS_SETTING = "spark.sparkrefine.tokenShards"
@@ -58,3 +67,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def _write_stage(stage: Callable, docs: DataFrame, sf_dir: str, folder: str) -> None:
+    with settings(docs.sparkSession, {SHARDS_SETTING: f"{folder}/shards"}):
+        stage(docs.sparkSession, docs, sf_dir).write.parquet(f"{folder}/rows", compression="zstd")
+
+
+def publish(spark: SparkSession, sf_dir: str, destination: str) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result under the destination. Returns ``stage, n_rows, folder``.
+
+    A stage's folder holds its ``rows``, and the last one's also the ``shards``, unless ``SHARDS_SETTING`` is set.
+    Started again on the same, unchanged files, the job goes on after the last stage that it finished. On any others it
+    writes a new version of each.
+    """
+    inputs = [f"{sf_dir}/{table}.parquet" for table in ("documents", "benchmark")]
+    outputs = Outputs(spark, destination, run_id=str(files_fingerprint(spark, inputs)))
+    docs, report = read_documents(spark, sf_dir), []
+    for name, stage in STAGES:
+        folder = outputs.publish(name, partial(_write_stage, stage, docs, sf_dir))
+        docs = spark.read.parquet(f"{folder}/rows")
+        report.append(docs.agg(F.lit(name), F.count("*"), F.lit(folder)).toDF("stage", "n_rows", "folder"))
+    return union_strict(report)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run :func:`publish` from the command line, and print its report."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token shards. Run it again after a stop.")
+    parser.add_argument("source", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--destination", required=True, help="the folder to write to")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("sparkrefine-corpus")
+    publish(spark, args.source, args.destination).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

@@ -8,9 +8,11 @@ import pytest
 
 import corpus_pipeline
 from sparkrefine.llm import queries
+from sparkrefine.llm.token_shards import read_token_shards
 from sparkrefine.workspace import materialize
 from tests.llm import corpus, plain
 from tests.support.frames import assert_rows, bag
+from tests.support.stops import Stopped, files_under, stop_at
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +57,29 @@ def test_the_pipeline_takes_odd_tables(spark, docs, rows, tmp_path, configure):
     written = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert written == ({-5, 6, 7, 10, None} if len(rows) > 2 else set())
     assert any(tmp_path.glob("shards/*.ids")) == bool(written)
+
+
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, tmp_path):
+    source, destination = tmp_path / "in", tmp_path / "out"
+    good = [(number, corpus.prose(number), "web") for number in range(6)]
+    docs = corpus.documents(spark, [*good, (6, corpus.prose(1), "web"), (7, "too short", "web")])
+    docs.write.parquet(str(source / "documents.parquet"))
+    benchmark = spark.createDataFrame([(1, corpus.prose(5)[:200])], "item_id long, text string")
+    benchmark.write.parquet(str(source / "benchmark.parquet"))
+
+    # The stop comes when the shards are written, but their stage is not yet finished.
+    with stop_at("sparkrefine.llm.token_shards.read_token_shards"), pytest.raises(Stopped):
+        corpus_pipeline.main([str(source), "--destination", str(destination)])
+    before = files_under(destination)
+    report = corpus_pipeline.publish(spark, str(source), str(destination)).collect()
+
+    changed = {file for file, _ in files_under(destination).items() ^ before.items()}
+    assert {file.relative_to(destination).parts[0] for file in changed} == {"token_ids"}
+    assert [stage.n_rows for stage in report[:3]] == [7, 6, 5]
+    mixed = spark.read.parquet(f"{report[3].folder}/rows").select("doc_id", "text").collect()
+    stored = read_token_shards(spark, f"{report[4].folder}/shards")
+    assert_rows(stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids)"), plain.exported(mixed))
+
+    benchmark.write.parquet(str(source / "benchmark.parquet"), mode="append")
+    with stop_at("corpus_pipeline.keep_good_documents"), pytest.raises(Stopped):
+        corpus_pipeline.publish(spark, str(source), str(destination))
