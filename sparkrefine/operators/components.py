@@ -64,3 +64,26 @@ def ties_by_shared_value(df: DataFrame, node: str, values: list[str]) -> DataFra
     """Edges that connect all nodes with equal ``values``: one per row, to the smallest of those nodes."""
     smallest = df.groupBy(*values).agg(F.min(node).alias("smallest"))
     return salted_lookup(df, smallest, values, spread_by=[node]).select(node, "smallest")
+
+
+def ties_by_overlap(nodes: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Edges that connect the nodes of one group whose holders have a value in common.
+
+    The columns of ``nodes`` are a node, its group and its holder; ``holdings`` has distinct rows of a holder and a
+    value. Holders with the same values count as one, and a group's widest holder is only searched for the values of
+    the others. So a holder with many nodes and many values does not cost their product, however often it is repeated.
+    """
+    holdings = holdings.toDF("holder", "value")
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "value")) for seed in (0, 1))
+    holders = holdings.groupBy("holder").agg(F.array(*halves).alias("digest"), F.count("*").alias("width"))
+    placed = materialize(lookup(nodes.toDF("node", "group", "holder"), holders, ["holder"], "inner"), "placed-nodes")
+
+    leaders = placed.groupBy("group", "digest").agg(F.min(F.struct("width", "node", "holder")).alias("own"))
+    widest = leaders.groupBy("group").agg(F.max("own").alias("widest"))
+    others = lookup(leaders, widest, ["group"]).where(F.col("own") != F.col("widest"))
+    held = materialize(lookup(others.select("group", "own.*", "widest"), holdings, ["holder"], "inner"), "held-values")
+
+    probes = held.withColumn("holder", F.col("widest.holder"))
+    to_widest = lookup(probes, holdings.hint("merge"), ["holder", "value"], "semi").select("node", "widest.node")
+    among_equals = ties_by_shared_value(placed, "node", ["group", "digest"])
+    return among_equals.union(ties_by_shared_value(held, "node", ["group", "value"])).union(to_widest)

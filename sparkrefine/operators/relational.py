@@ -79,6 +79,24 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(other.hint("merge") if how == "inner" else other, same_key, how).drop(*twins.values())
 
 
+def shared_values(pairs: DataFrame, left: DataFrame, right: DataFrame, values: Sequence[str]) -> DataFrame:
+    """One row for each pair of keys and ``values`` that both keys have, with the other columns of both tables.
+
+    ``pairs`` has two columns: the key of ``left`` and that of ``right``. Each pair is expanded by its key with fewer
+    rows, and those are looked up for the other. A key with many partners and many values never costs their product.
+    """
+    one, other = pairs.columns
+    for key, table, size in (one, left, "_n_left"), (other, right, "_n_right"):
+        pairs = lookup(pairs, table.groupBy(key).agg(F.count("*").alias(size)), [key])
+
+    def found(chosen: Column, key: str, expanded: DataFrame, partner: str, searched: DataFrame) -> DataFrame:
+        probes = lookup(pairs.where(chosen).select(one, other), expanded, [key], "inner")
+        return lookup(probes, searched, [partner, *values], "inner")
+
+    from_left = F.col("_n_left") <= F.col("_n_right")
+    return found(from_left, one, left, other, right).unionByName(found(~from_left, other, right, one, left))
+
+
 def salt(df: DataFrame, spread_by: Sequence[str]) -> Column:
     """A number below the task count that follows from the given columns, so that a retried task agrees on it."""
     return F.pmod(F.xxhash64(*map(column, spread_by)), F.lit(task_count(df.sparkSession)))

@@ -16,9 +16,9 @@ from sparkrefine.functions.spans import Tagger
 from sparkrefine.functions.text import single_spaced
 from sparkrefine.models.rule_tagger import tag_capitalised_runs
 from sparkrefine.operators.columns import filter_non_empty
-from sparkrefine.operators.components import connected_components, ties_by_shared_value
+from sparkrefine.operators.components import connected_components, ties_by_overlap
 from sparkrefine.operators.people import find_people
-from sparkrefine.operators.relational import lookup
+from sparkrefine.operators.relational import lookup, shared_values
 from sparkrefine.operators.similarity import near_matches
 from sparkrefine.plans.lawyer_network import teams
 from sparkrefine.plans.lawyers import labels_of, linked_ids
@@ -111,7 +111,7 @@ def _context_votes(contested: DataFrame, candidates: DataFrame, article_clues: D
         .agg(F.min("profile_id").alias("elected"), F.count("*").alias("n_holders"))
         .where(F.col("n_holders") == 1)
     )
-    votes = lookup(contested.join(article_clues, "scrape_id"), telling, ["form", "kind", "clue"], "inner")
+    votes = shared_values(contested, article_clues, materialize(telling, "telling-clues"), ["kind", "clue"])
     return votes.select(*_CASE, "kind", "elected", "support")
 
 
@@ -165,8 +165,8 @@ def _decide(mentions: DataFrame, described: DataFrame, linked: DataFrame, articl
 def _group_strangers(unlinked: DataFrame, article_clues: DataFrame) -> DataFrame:
     """A ``stranger_id`` that is shared by mentions of one form whose articles are connected through teams."""
     nodes = unlinked.select(F.concat_ws("#", "form", "scrape_id").alias("node"), *_CASE)
-    around = nodes.join(article_clues.where(F.col("kind") == "colleagues"), "scrape_id")
-    grouped = connected_components(nodes, ties_by_shared_value(around, "node", ["form", "clue"]))
+    around = article_clues.where(F.col("kind") == "colleagues").select("scrape_id", "clue")
+    grouped = connected_components(nodes, ties_by_overlap(nodes.select("node", "form", "scrape_id"), around))
     return grouped.select(*_CASE, F.col("component").alias("stranger_id"))
 
 

@@ -2,14 +2,15 @@
 
 import random
 from fractions import Fraction
-from itertools import pairwise, product
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
 
-from sparkrefine.operators.components import connected_components
+from sparkrefine.operators.components import connected_components, ties_by_overlap
 from sparkrefine.operators.cooccurrence import close_ties, shared_groups
 from sparkrefine.operators.pagerank import shared_group_pagerank
+from sparkrefine.operators.relational import shared_values
 from sparkrefine.operators.similarity import near_matches
 from sparkrefine.plans.lawyer_network import teams
 from sparkrefine.queries.lawyers import lawyer_influence_rank
@@ -56,6 +57,48 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     assert_rows(found, plain_results.components(range(500), edges))
 
 
+def random_holdings(chance, n_holders, n_values):
+    return [set(chance.sample(range(n_values), chance.choice([0, 1, 2, 3, 12]))) for _ in range(n_holders)]
+
+
+def as_holdings(spark, sets, key):
+    rows = [(holder, value) for holder, values in enumerate(sets) for value in values]
+    return spark.createDataFrame(rows, f"{key} bigint, value bigint").coalesce(2)
+
+
+def test_shared_values_are_exact_and_wide_keys_on_either_side_cost_no_product(spark):
+    chance, wide = random.Random(5), spark.range(100, 100_100)
+    lefts, rights = random_holdings(chance, 20, 15), random_holdings(chance, 20, 15)
+    pairs = chance.sample(list(product(range(20), repeat=2)), 150)
+    # The key -1 of either side has 100,000 values, and as many partners with one of them each.
+    many = wide.selectExpr("-1", "id").union(wide.select("id", "id"))
+    many_pairs = wide.selectExpr("-1", "id").union(wide.selectExpr("id", "-1"))
+    found = shared_values(
+        spark.createDataFrame(pairs, "a bigint, b bigint").coalesce(2).union(many_pairs),
+        as_holdings(spark, lefts, "a").union(many),
+        as_holdings(spark, rights, "b").union(many),
+        ["value"],
+    )
+    expected = [(a, b, value) for a, b in pairs for value in lefts[a] & rights[b]]
+    assert_rows(found, expected + [row for n in range(100, 100_100) for row in ((-1, n, n), (n, -1, n))])
+
+
+def test_overlapping_holders_connect_just_the_nodes_of_one_group(spark):
+    chance = random.Random(6)
+    held = random_holdings(chance, 30, 40) * 2
+    nodes = [(node, *place) for node, place in enumerate(chance.sample(list(product(range(40), range(60))), 250))]
+    edges = [(a[0], b[0]) for a, b in combinations(nodes, 2) if a[1] == b[1] and held[a[2]] & held[b[2]]]
+    table = spark.createDataFrame(nodes, "id bigint, name bigint, page bigint").coalesce(2)
+    found = connected_components(table.select("id"), ties_by_overlap(table, as_holdings(spark, held, "page")))
+    assert_rows(found, plain_results.components(range(250), edges))
+
+
+def test_a_repeated_holder_of_very_many_nodes_and_values_costs_one_tie_per_node(spark):
+    nodes = spark.range(200_000).selectExpr("id", "id div 2 AS name", "id % 2 AS page")
+    ties = ties_by_overlap(nodes, nodes.select("page", "name"))
+    assert_rows(ties, [(node, node - node % 2) for node in range(200_000)])
+
+
 def test_pairs_are_whole_when_rosters_span_many_tiles(spark, as_if_large):
     rosters = random_rosters(4)
     assert_rows(shared_groups(as_table(spark, rosters), tile=3), plain_results.pair_counts(rosters))
