@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrefine.functions.arrays import let
+from sparkrefine.operators.ordering import rank_within
+from sparkrefine.operators.relational import lookup
+from sparkrefine.workspace import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TURNS_PER_PART = 256
@@ -95,9 +98,32 @@ def _turn_number() -> Column:
     return F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
 
 
-def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
-    """The part in which :func:`format_conversations` renders a row."""
-    return F.call_function("div", _turn_number(), F.lit(turns_per_part))
+def _part(number: Column, turns_per_part: int) -> Column:
+    return F.call_function("div", number, F.lit(turns_per_part))
+
+
+def has_several_parts(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """An aggregate over a conversation's rows: whether :func:`format_conversations` renders it in several parts."""
+    part = _part(_turn_number(), turns_per_part)
+    return (F.min(part) < F.max(part)) | (F.count("*") > turns_per_part)
+
+
+def _deal_into_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """``conv_id, number, source, part``, with at most ``turns_per_part`` rows in a part.
+
+    Turn numbers give the parts without a sort. Where tied or missing ones would overfill a part, the turns of that
+    conversation are numbered anew by a parallel sort.
+    """
+    source = _turn(F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
+    numbered = turns.select("conv_id", _turn_number().alias("number"), source.alias("source"))
+    part = _part(F.col("number"), turns_per_part)
+    overfull = numbered.groupBy("conv_id", part).count().where(F.col("count") > turns_per_part)
+    crowded_ids = materialize(overfull.select("conv_id").distinct(), "crowded-conversations")
+    if not crowded_ids.isEmpty():
+        sound, crowded = (lookup(numbered, crowded_ids, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+        ranked = rank_within(crowded, ["conv_id"], "conv_id", tie_break=["number", "source"])
+        numbered = sound.union(ranked.select("conv_id", F.col("row_num") - 1, "source"))
+    return numbered.withColumn("part", part)
 
 
 def format_conversations(
@@ -106,16 +132,16 @@ def format_conversations(
     """Render rows of ``conv_id, turn, role, text`` as ``conv_id, part, formatted, loss_spans, n_turns, n_escaped``.
 
     ``loss_spans`` covers the texts of the ``loss_roles``, in code points of ``formatted`` from 0 with the stop
-    excluded. Each ``turns_per_part`` turn numbers make one part, so a huge conversation is spread over many rows and
-    tasks; its parts, joined in order, are its whole rendering. Each part is parsed once more as a whole, and the job
-    fails rather than emit one that differs from its source.
+    excluded. A part has at most ``turns_per_part`` turns, however they are numbered, so a huge conversation is spread
+    over many rows and tasks; its parts, joined in order, are its whole rendering. Each part is parsed once more as a
+    whole, and the job fails rather than emit one that differs from its source.
 
     A null role or text is empty. Turns without a number come last, tied turns are ordered by role and text, and
     repeated rows are all rendered. Rows without ``conv_id`` form one conversation. Other columns are ignored.
     """
-    source = _turn(F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
-    place = part_of_turn(turns_per_part).alias("part"), _turn_number().alias("number")
-    numbered = turns.select("conv_id", *place, source.alias("source"))
+    if turns_per_part < 1:
+        raise ValueError("a part has at least one turn")
+    numbered = _deal_into_parts(turns, turns_per_part)
     parts = numbered.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list(F.struct("number", "source"))).source.alias("sources")
     )

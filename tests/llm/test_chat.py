@@ -3,9 +3,10 @@
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
-from sparkrefine.llm.chat import format_conversations, masked_texts, parse_turns
+from sparkrefine.llm.chat import format_conversations, has_several_parts, masked_texts, parse_turns
 from tests.support.frames import assert_rows, plan_of, values_of
 
 TURNS = "conv_id long, turn long, role string, text string, source string, part string"
@@ -68,5 +69,17 @@ def test_a_huge_conversation_is_spread_over_parts_without_python(spark):
     assert plan_of(parts).count("Exchange") == 1 and "Python" not in plan_of(parts)
 
 
+@pytest.mark.parametrize(("conv_id", "n_numbers"), [(1, 3), (None, 0)])
+def test_tied_or_missing_turn_numbers_overfill_no_part(spark, conv_id, n_numbers):
+    crowd = [(conv_id, place % n_numbers if n_numbers else None, "user", f"{place % 2000}") for place in range(2600)]
+    turns = as_table(spark, [*crowd, (2, 0, "user", "a"), (2, 0, "user", "a"), (3, 0, "user", "b"), (3, 300, "", "c")])
+    parts = format_conversations(turns).select("conv_id", "part", parse_turns(F.col("formatted")))
+
+    ordered = [turn[2:] for turn in sorted(crowd, key=lambda turn: (turn[1] or 0, turn[3]))]
+    others = [(2, 0, [("user", "a")] * 2), (3, 0, [("user", "b")]), (3, 1, [("", "c")])]
+    assert_rows(parts, [*others, *((conv_id, part, ordered[256 * part :][:256]) for part in range(11))])
+    assert_rows(turns.groupBy("conv_id").agg(has_several_parts()), [(conv_id, True), (2, False), (3, True)])
+
+
 def test_no_turns_give_no_conversations(spark):
     assert_rows(format_conversations(as_table(spark, [])), [])
