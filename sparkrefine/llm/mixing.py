@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrefine.llm.documents import IDENTITY, WORD, attach, identified, whole_text
-from sparkrefine.operators.ordering import rank_globally
+from sparkrefine.operators.ordering import rank_globally, rank_within
 from sparkrefine.operators.relational import lookup
 from sparkrefine.workspace import interim_tables, materialize, task_count
 
 # A quality that is lower, null or not a number counts as this, so that every document can still be drawn.
 MIN_QUALITY = 1e-6
 
+# Rows that agree in these columns draw one key, and are planned as one unit.
+_UNIT = [*IDENTITY, "source"]
+
 Weigher = Callable[[DataFrame], DataFrame]
 """Adds ``weight`` to a table of ``source`` and ``source_size``."""
 
@@ -81,7 +84,10 @@ def _size_before(partition: Sequence[str], order: Sequence[str]) -> Column:
 
 
 def _select(units: DataFrame, targets: DataFrame) -> DataFrame:
-    """Prefix sums within bands plus the totals of earlier bands, so no task sorts a whole source."""
+    """Each unit's whole ``epochs``, and ``n_drawn``: how many of its rows are taken once more.
+
+    Prefix sums are taken within bands and added to the totals of earlier bands, so no task sorts a whole source.
+    """
     bands = units.groupBy("source", "band").agg(F.sum("unit_size").alias("unit_size"))
     bands = bands.select("source", "band", _size_before(["source"], ["band"]).alias("before_band"))
     placed = lookup(units, lookup(bands, targets, ["source"]), ["source", "band"])
@@ -89,9 +95,32 @@ def _select(units: DataFrame, targets: DataFrame) -> DataFrame:
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     budget = F.col("target") - epochs * F.col("source_size")
     before = F.col("before_band") + _size_before(["source", "band"], ["key", *IDENTITY])
-    copies = epochs + (before + F.col("unit_size") / 2 < budget).cast("long")
-    chosen = placed.select(*IDENTITY, "source", "size", "source_size", "target", copies.alias("copies"))
-    return chosen.withColumn("taken", F.col("copies") * F.col("size"))
+    n_fitting = F.ceil(F.try_divide((budget - before) * F.col("n_rows"), F.col("unit_size")) - 0.5)
+    n_drawn = F.when(before < budget, F.least(n_fitting, F.col("n_rows"))).otherwise(0)
+    counts = "n_rows", epochs.alias("epochs"), n_drawn.alias("n_drawn")
+    return placed.select(*_UNIT, "size", "source_size", "target", *counts)
+
+
+def _with_copies(docs: DataFrame, plan: DataFrame, is_drawn: Column) -> DataFrame:
+    copies = F.col("epochs") + is_drawn.cast("long")
+    chosen = plan.select(*_UNIT, "size", "source_size", "target", copies.alias("copies"))
+    return attach(docs, chosen.withColumn("taken", F.col("copies") * F.col("size")), more_keys=["source"])
+
+
+def _apply_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """Give each row its copies. Only the rows of a unit in which a budget ends are numbered, by a parallel sort."""
+    is_drawn = F.col("n_drawn") > 0
+    divided = plan.where(is_drawn & (F.col("n_drawn") < F.col("n_rows")))
+    if divided.isEmpty():
+        return _with_copies(docs, plan, is_drawn)
+
+    divided, rows = materialize(divided, "divided-units"), identified(docs, "source", F.struct("*").alias("row"))
+    undivided, repeats = (lookup(rows, divided, _UNIT, how) for how in ("left_anti", "left_semi"))
+    ranked = rank_within(repeats.withColumn("rest", F.to_json(F.col("row").dropFields("text"))), _UNIT, "rest", [])
+    ranked, fits = lookup(ranked, divided, _UNIT), F.col("row_num") <= F.col("n_drawn")
+    as_planned = undivided.select("row.*").union(ranked.where(fits).select("row.*"))
+    beyond_budget = ranked.where(~fits).select("row.*")
+    return _with_copies(as_planned, plan, is_drawn).union(_with_copies(beyond_budget, divided, F.lit(False)))
 
 
 def plan_mix(
@@ -109,8 +138,8 @@ def plan_mix(
     words (pass a token count for token budgets; null counts as 0) and ``quality`` to :func:`prose_share`. A document
     is drawn if its middle lies within the budget, so a source misses its target by at most half a document.
 
-    Keys follow from id, text and ``seed`` alone, so reruns agree. Rows that agree in id, text and source are drawn
-    together, as one document of their joint size. A source without any words gets no copies.
+    Keys follow from id, text and ``seed`` alone, so reruns agree. Rows that agree in id, text and source share a key;
+    if the budget ends among them, as many are drawn as fit. A source without any words gets no copies.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)) if size is None else size
     quality = (prose_share() if quality is None else quality).cast("double")
@@ -122,14 +151,17 @@ def plan_mix(
     )
     with interim_tables(docs.sparkSession, "mix") as store:
         units = store(
-            measured.groupBy(*IDENTITY, "source").agg(
-                F.max("size").alias("size"), F.sum("size").alias("unit_size"), F.max("quality").alias("quality")
+            measured.groupBy(*_UNIT).agg(
+                F.count("*").alias("n_rows"),
+                F.max("size").alias("size"),
+                F.sum("size").alias("unit_size"),
+                F.max("quality").alias("quality"),
             )
         )
         sources = store(units.groupBy("source").agg(F.sum("unit_size").alias("source_size")))
         targets = source_targets(weigh(sources), total_share, max_epochs)
         plan = materialize(_select(_draw_keys(units, seed), targets), "mix-plan")
-    return attach(docs, plan, more_keys=["source"])
+    return _apply_plan(docs, plan)
 
 
 def mix_sources(docs: DataFrame, weigh: Weigher, **options) -> DataFrame:

@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from sparkrefine.llm.mixing import cycled_weights, mix_sources, named_weights, plan_mix, source_targets
 from sparkrefine.llm.queries import MIX
-from tests.llm import plain
+from tests.llm import corpus, plain
 from tests.support.frames import assert_rows, bag
 
 
 def assert_targets_are_met(planned, weights, total_share):
     sizes, taken, largest = Counter(), Counter(), Counter()
-    for (source, _, size), n_rows in Counter((row.source, row.doc_id, row["size"]) for row in planned).items():
-        sizes[source] += size * n_rows
-        largest[source] = max(largest[source], size * n_rows)
+    for row in planned:
+        sizes[row.source] += row["size"]
+        largest[row.source] = max(largest[row.source], row["size"])
     ordered = sorted(sizes, key=lambda source: (source is None, source))
     targets = plain.source_targets(sizes, {s: weights[i % len(weights)] for i, s in enumerate(ordered)}, total_share, 2)
     for row in planned:
@@ -51,6 +51,19 @@ def test_a_hot_source_meets_its_target_and_good_documents_are_drawn_more_often(s
     assert left_out[0] < 0.85 * left_out[1]
 
 
+def test_a_budget_that_ends_among_repeated_rows_takes_as_many_as_fit(spark):
+    rows = [(None, "one two three", None)] * 400 + [(7, "one two", "a")] * 200 + [(8, None, "a")] * 5
+    docs = corpus.documents(spark, rows + [(doc_id, "one", "b") for doc_id in range(10, 610)])
+    planned = plan_mix(docs, cycled_weights([1]), total_share=0.9).collect()
+    assert len(planned) == 1205 and {row["a.b"] for row in planned} == {"a.b"}
+    assert_targets_are_met(planned, [1], 0.9)
+    assert Counter(row.copies for row in planned if row.doc_id is None) == {1: 220, 0: 180}
+
+    mixed = mix_sources(docs, cycled_weights([1]), total_share=0.9)
+    assert mixed.dtypes == docs.dtypes
+    assert_rows(mixed.where("text IS NOT NULL").groupBy("source").count(), [(None, 220), ("a", 330), ("b", 660)])
+
+
 @pytest.mark.parametrize(("total_share", "expected"), [(1, [20, 200, 940, 0]), (3, [20, 200, 2000, 0]), (0, [0] * 4)])
 def test_the_excess_of_full_sources_is_shared_out_until_none_is_above(spark, total_share, expected):
     sources = spark.createDataFrame(zip(["a", "b", None, "c"], [10, 100, 1000, 50]), "source string, source_size long")
