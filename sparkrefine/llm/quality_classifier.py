@@ -6,6 +6,7 @@ pass over all documents, which sums a small matrix, refits them exactly. Labels
 view and weigh the two in the final score.
 """
 
+import math
 import string
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -28,6 +29,9 @@ _TEACHER = {"content": "metadata", "metadata": "content"}
 _HELD_BACK_ONE_IN = 5
 _RIDGE = 0.1
 
+# A task sends about a megabyte of sums however little it reads, so it is given up to this many examples.
+_EXAMPLES_PER_TASK = 2**20
+
 # A word is a cue if its chi-squared value, with Yates's correction, is beyond what chance gives one word in 100,000.
 _CUE_SIGNIFICANCE = 19.5
 
@@ -159,6 +163,12 @@ def choose_cues(docs: DataFrame, labels: DataFrame, label: str, max_rows: int =
     return [group for _, group in sorted(groups.collect())]
 
 
+def _in_few_tasks(examples: DataFrame) -> DataFrame:
+    """A task for each core, and more as the corpus grows, so that a lost task is quickly made up for."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    return examples.coalesce(max(cores, math.ceil(examples.count() / _EXAMPLES_PER_TASK)))
+
+
 def _moments(examples: DataFrame, teachers: QualityModel | None, confidence: float, pseudo_weight: float):
     """For each view, the weighted sums of products of its inputs, its target and a mark for pseudo-labels."""
     sure = np.log(confidence / (1 - confidence))
@@ -182,8 +192,7 @@ def _moments(examples: DataFrame, teachers: QualityModel | None, confidence: flo
         return parts[:1].set_column(2, "sums", pa.array([total]))
 
     schema = "view string, row long, sums array<double>"
-    one_task_per_core = examples.coalesce(examples.sparkSession.sparkContext.defaultParallelism)
-    partial_sums = one_task_per_core.mapInArrow(add_up, schema)
+    partial_sums = examples.mapInArrow(add_up, schema)
     totals = sorted(partial_sums.groupBy("view", "row").applyInArrow(merge, schema).collect())
     return {
         view: np.array([row.sums for row in totals if row.view == view] or np.zeros((n_slots + 3, n_slots + 3)))
@@ -225,7 +234,7 @@ def co_train(
     with interim_tables(described.sparkSession, "co-training") as store:
         examples = store(lookup(described.select("doc_id", *VIEWS), targets, ["doc_id"]).na.fill(0.0, ["target"]))
         held_back = _sample(examples.where(_is_held_back()), max_calibration_rows).toArrow()
-        training = examples.where(~_is_held_back())
+        training = _in_few_tasks(examples).where(~_is_held_back())
         model = None
         for _ in range(1 + exchanges):
             model = _solve(_moments(training, model, confidence, pseudo_weight), held_back)
