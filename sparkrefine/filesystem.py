@@ -1,6 +1,6 @@
 """The few file system calls that Spark's readers and writers do not offer."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -45,17 +45,23 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-@contextmanager
-def own_folder(spark: SparkSession, path: str) -> Iterator[None]:
-    """Make a folder and remove it when the block ends. One that is already there is refused, and so never removed."""
+def make_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Make a folder and return a function that removes it. One that is already there is refused, so never removed."""
     file_system, location = _open(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
+    return lambda: file_system.delete(location, True)
+
+
+@contextmanager
+def own_folder(spark: SparkSession, path: str) -> Iterator[None]:
+    """Make a folder as :func:`make_folder` does, and remove it when the block ends."""
+    remove = make_folder(spark, path)
     try:
         yield
     finally:
-        file_system.delete(location, True)
+        remove()
 
 
 def full_uris(spark: SparkSession, paths: list[str]) -> list[str]:

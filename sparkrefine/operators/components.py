@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrefine.operators.relational import lookup, salted_lookup
-from sparkrefine.workspace import materialize
+from sparkrefine.workspace import materialize, successive_tables
 
 
 def _smallest_neighbours(edges: DataFrame, node: str) -> DataFrame:
@@ -38,13 +38,15 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def component_roots(edges: DataFrame) -> DataFrame:
     """``node, component``: each node that is connected to a smaller one, with the smallest of those.
 
-    The first two columns of ``edges`` tie two nodes, in either order; repeats and loops do no harm.
+    The first two columns of ``edges`` tie two nodes, in either order; repeats and loops do no harm. Only the table of
+    the last pass stays stored.
     """
     one, other = edges.columns[:2]
     oriented = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    stars = materialize(oriented.where(F.col("high") != F.col("low")).distinct(), "components")
+    store = successive_tables("components")
+    stars = store(oriented.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(stars):
-        stars = materialize(_small_star(_large_star(stars)), "components")
+        stars = store(_small_star(_large_star(stars)))
     return stars.toDF("node", "component")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrefine.operators.relational import lookup
-from sparkrefine.workspace import materialize
+from sparkrefine.workspace import materialize, successive_tables
 
 STEPS_PER_PASS = 6
 MAX_PASSES = 50
@@ -114,11 +114,11 @@ def shared_group_pagerank(rosters: DataFrame, damping: float = 0.85, tolerance:
     base = (1 - damping) / n_members
     first_guess = base + damping * F.col("strength") / total_strength
     ranks = members.withColumns({"rank": first_guess, "previous": first_guess})
-    weights = _chebyshev_weights(damping)
+    weights, store = _chebyshev_weights(damping), successive_tables("ranks")
     for _ in range(MAX_PASSES):
         for extrapolation in islice(weights, STEPS_PER_PASS):
             ranks = _step(ranks, seats, base, damping, extrapolation)
-        ranks = materialize(ranks, "ranks")
+        ranks = store(ranks)
         if _relative_error_bound(ranks, base, damping) <= tolerance:
             settled = ranks.select("node", F.col("previous").alias("rank"))
             return members.join(settled, "node").select("member", "strength", "rank")

@@ -127,7 +127,11 @@ def news_tables(
     at: datetime | None = None,
     tagger: Tagger | None = None,
 ) -> NewsTables:
-    """All three tables with one load time. The clean table is computed once, for itself and for the people."""
+    """All three tables with one load time. The clean table is computed once, for itself and for the people.
+
+    It is stored for that. Call this, and write the tables, within a :func:`sparkrefine.workspace.table_lifetime` to
+    free the copy afterwards. :func:`run_news_job` needs none.
+    """
     at = utc_time(at)
     table, version = _checked_scrapes(spark, scrapes)
     clean = materialize(news_clean(table, site, at, version), "news-clean")

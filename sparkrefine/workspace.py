@@ -4,10 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from itertools import accumulate, count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkrefine import filesystem
 
@@ -15,8 +17,12 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 Store = Callable[[DataFrame], DataFrame]
 
+_lifetime_folder: ContextVar[str | None] = ContextVar("lifetime_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -59,13 +65,53 @@ def _store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _table_path(spark: SparkSession, label: str) -> str:
+    return f"{_lifetime_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write the table to the shared folder and read it back.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the copy can be
-    read by column, and Spark knows its true size when it chooses a join.
+    read by column, and Spark knows its true size when it chooses a join. It lasts until the innermost
+    :func:`table_lifetime` ends, and outside any it stays.
+    """
+    return _store(df, _table_path(df.sparkSession, label))
+
+
+@contextmanager
+def table_lifetime(spark: SparkSession, label: str = "kept") -> Iterator[Store]:
+    """When the block ends, remove every table that an operator stored within it on this thread.
+
+    Write or collect the results inside the block. The yielded function stores a table that outlives it::
+
+        with table_lifetime(spark) as keep:
+            leaders = keep(rank_globally(totals, "revenue", ["id"]).where("row_num <= 100"))
+
+    The tables lie in a new folder of the block's own, and nothing else is removed. Blocks may be nested.
     """
-    return _store(df, scratch_path(df.sparkSession, label))
+    kept, numbers, folder = _table_path(spark, label), count(), scratch_path(spark, "lifetime")
+    with filesystem.own_folder(spark, folder):
+        outer = _lifetime_folder.set(folder)
+        try:
+            yield lambda df: _store(df, f"{kept}-{next(numbers)}")
+        finally:
+            _lifetime_folder.reset(outer)
+
+
+def successive_tables(label: str) -> Store:
+    """A function like :func:`materialize` for a loop: once a table is written, the one before it is removed."""
+    removers = []
+
+    def store(df: DataFrame) -> DataFrame:
+        folder = _table_path(df.sparkSession, label)
+        removers.append(filesystem.make_folder(df.sparkSession, folder))
+        stored = _store(df, f"{folder}/rows")
+        while len(removers) > 1:
+            removers.pop(0)()
+        return stored
+
+    return store
 
 
 @contextmanager
@@ -81,6 +127,16 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, amount: int, amount_per_task: int) -> int:
+    """:func:`task_count`, or as many more as it takes to keep a task's share of the data from growing."""
+    return max(task_count(spark), -(-amount // amount_per_task))
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the rows take at most ``MAX_BROADCAST_BYTES`` as JSON. They are measured, so pass a stored table."""
+    return (df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def spread_if_small(df: DataFrame, megabytes_per_core: int = 2) -> DataFrame:
     """Deal the rows out to all cores if they come from a few small files; a large input is left as it lies.
 
