@@ -10,7 +10,7 @@ from sparkrefine.functions.name_rules import located_initials
 from sparkrefine.functions.spans import person_spans
 from sparkrefine.models.context import context_features
 from sparkrefine.models.linear import LinearScorer, hashed_features
-from sparkrefine.operators.columns import column
+from sparkrefine.operators.columns import column, unused_name
 
 
 def _features(match: Column) -> Column:
@@ -46,6 +46,7 @@ class MentionConfidence:
 
     def score(self, df: DataFrame, name: str) -> DataFrame:
         """Replace a text by one row per match: its ``start_char``, ``mention`` and ``probability``."""
-        matches = df.withColumn("_match", F.explode(located_initials(column(name))))
-        probability = self.scorer.probability(_features(F.col("_match"))).alias("probability")
-        return matches.select("*", "_match.start_char", "_match.mention", probability).drop(name, "_match")
+        match = unused_name("_match", df.columns)
+        matches = df.withColumn(match, F.explode(located_initials(column(name))))
+        probability = self.scorer.probability(_features(F.col(match))).alias("probability")
+        return matches.select("*", f"{match}.start_char", f"{match}.mention", probability).drop(name, match)

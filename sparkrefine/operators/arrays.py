@@ -1,20 +1,22 @@
 """Operators on list columns: unnesting, counting, joining, filtering and unzipping."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrefine.functions.arrays import distinct_text, element_count, or_empty
 from sparkrefine.operators.checks import refuse_rows
-from sparkrefine.operators.columns import array_columns, column
+from sparkrefine.operators.columns import array_columns, column, unused_name
 
 
-def _unnest(df: DataFrame, values: Column, position: str | None) -> DataFrame:
-    rows = df.select("*", F.posexplode_outer(values).alias("_index", "_element"))
-    if position:
-        rows = rows.withColumn(position, F.coalesce(F.col("_index") + 1, F.lit(0)))
-    return rows.drop("_index")
+def _unnest(
+    df: DataFrame, values: Column, position: str | None, replacements: Callable[[Column], dict[str, Column]]
+) -> DataFrame:
+    index, element = (unused_name(name, [*df.columns, position]) for name in ("_index", "_element"))
+    rows = df.select("*", F.posexplode_outer(values).alias(index, element))
+    numbering = {position: F.coalesce(F.col(index) + 1, F.lit(0))} if position else {}
+    return rows.withColumns(numbering | replacements(F.col(element))).drop(index, element)
 
 
 def explode_array(df: DataFrame, name: str, position: str | None = None) -> DataFrame:
@@ -22,7 +24,7 @@ def explode_array(df: DataFrame, name: str, position: str | None = None) -> Data
 
     ``position`` names a column for the element's place from 1, which is 0 where there is no element.
     """
-    return _unnest(df, column(name), position).withColumn(name, F.col("_element")).drop("_element")
+    return _unnest(df, column(name), position, lambda element: {name: element})
 
 
 def lengths_differ(names: Sequence[str]) -> Column:
@@ -34,8 +36,7 @@ def explode_aligned(df: DataFrame, names: Sequence[str], position: str | None =
     """Like :func:`explode_array` for several lists side by side. Lists of unequal length fail the job."""
     aligned = refuse_rows(df, lengths_differ(names), f"lists differ in length: {', '.join(names)}")
     zipped = F.arrays_zip(*(or_empty(column(name)).alias(name) for name in names))
-    elements = {name: F.col("_element")[name] for name in names}
-    return _unnest(aligned, zipped, position).withColumns(elements).drop("_element")
+    return _unnest(aligned, zipped, position, lambda element: {name: element[name] for name in names})
 
 
 def explode_numbered(df: DataFrame, values: Column, number: str, element: str) -> DataFrame:
@@ -79,4 +80,5 @@ def unzip_structs(df: DataFrame, name: str, out_names: Sequence[str]) -> DataFra
     """Replace a list of structs by one aligned list per field, named by ``out_names`` in field order."""
     fields = df.select(column(name)).schema[0].dataType.elementType.names
     lists = {out: column(name)[field] for field, out in zip(fields, out_names, strict=True)}
-    return df.withColumns(lists).drop(*({name} - set(out_names)))
+    is_replaced = name.lower() in map(str.lower, out_names)
+    return df.withColumns(lists) if is_replaced else df.withColumns(lists).drop(name)

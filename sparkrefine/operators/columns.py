@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from sparkrefine.functions.order_keys import order_key
+
 
 def column(name: str) -> Column:
     """The column with exactly this name, whatever characters it holds."""
@@ -26,6 +28,19 @@ def resolve_names(df: DataFrame, names: Iterable[str]) -> list[str]:
     return [spelling[name.lower()] for name in names]
 
 
+def unused_name(wanted: str, taken: Iterable[str | None]) -> str:
+    """A name for a working column: ``wanted``, lengthened until it is none of the ``taken`` ones in any case."""
+    folded = {name.lower() for name in taken if name}
+    while wanted.lower() in folded:
+        wanted += "_"
+    return wanted
+
+
+def sortable_columns(df: DataFrame, names: Iterable[str]) -> list[Column]:
+    """The named columns as keys that Spark can sort and group by, even if they hold maps or variants."""
+    return [order_key(column(name), df.schema[name].dataType) for name in resolve_names(df, names)]
+
+
 def array_columns(df: DataFrame) -> list[str]:
     """The names of the table's list columns."""
     return [field.name for field in df.schema if isinstance(field.dataType, ArrayType)]

@@ -1,21 +1,17 @@
 """Ranks, running totals and previous rows, without sending a whole table or group through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkrefine.operators.columns import column
+from sparkrefine.operators.columns import column, sortable_columns, unused_name
 from sparkrefine.operators.relational import lookup
 from sparkrefine.workspace import materialize, task_count
 
 
-def _of_slice(values: Sequence) -> Column:
-    return F.get(F.lit(list(values)), F.col("_slice"))
-
-
 def rank_globally(
     df: DataFrame,
     measure: str,
@@ -31,23 +27,27 @@ def rank_globally(
 
     A parallel sort cuts the table into consecutive slices, which are stored so that a retried task sees the
     same ones. Each slice then only needs the totals of those before it: one small row per task is collected.
+    The result reads that sorted copy; call this within a :func:`sparkrefine.workspace.table_lifetime` to free it.
     """
-    order = [*map(column, leading), column(measure).desc_nulls_last(), *map(column, tie_break)]
-    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    order = [*sortable_columns(df, leading), column(measure).desc_nulls_last(), *sortable_columns(df, tie_break)]
+    slice_no, place = (unused_name(name, [*df.columns, out, running_total]) for name in ("_slice", "_place"))
+    places = {slice_no: F.spark_partition_id(), place: F.monotonically_increasing_id()}
     sliced = materialize(df.orderBy(*order).withColumns(places), "sorted")
 
     amount = F.coalesce(column(measure), F.lit(0)) if running_total else F.lit(0)
-    summary = sliced.groupBy("_slice").agg(F.min("_place"), F.count("*"), F.sum(amount))
+    summary = sliced.groupBy(slice_no).agg(F.min(place), F.count("*"), F.sum(amount))
     found = {row[0]: row[1:] for row in summary.collect()}
     first_places, sizes, totals = zip(*(found.get(i, (0, 0, 0)) for i in range(max(found, default=0) + 1)))
 
-    shifts = [first_rank - first for first_rank, first in zip(accumulate(sizes, initial=1), first_places)]
-    ranked = sliced.withColumn(out, F.col("_place") + _of_slice(shifts))
+    def of_slice(values: Iterable) -> Column:
+        return F.get(F.lit(list(values)), F.col(slice_no))
+
+    shifts = (first_rank - first for first_rank, first in zip(accumulate(sizes, initial=1), first_places))
+    added = {out: F.col(place) + of_slice(shifts)}
     if running_total:
-        so_far = Window.partitionBy("_slice").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-        earlier = _of_slice(accumulate(totals, initial=0))
-        ranked = ranked.withColumn(running_total, earlier + F.sum(amount).over(so_far))
-    return ranked.drop(*places)
+        so_far = Window.partitionBy(slice_no).orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
+        added[running_total] = of_slice(accumulate(totals, initial=0)) + F.sum(amount).over(so_far)
+    return sliced.withColumns(added).drop(*places)
 
 
 def rank_within(
@@ -55,8 +55,9 @@ def rank_within(
 ) -> DataFrame:
     """Like :func:`rank_globally`, starting from 1 in each group. A group may be of any size."""
     ranked = rank_globally(df, measure, tie_break, out, leading=groups)
-    starts = ranked.groupBy(*map(column, groups)).agg(F.min(column(out)).alias("_start"))
-    return lookup(ranked, starts, groups).withColumn(out, column(out) - F.col("_start") + 1).drop("_start")
+    start = unused_name("_start", ranked.columns)
+    starts = ranked.groupBy(*map(column, groups)).agg(F.min(column(out)).alias(start))
+    return lookup(ranked, starts, groups).withColumn(out, column(out) - F.col(start) + 1).drop(start)
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str]) -> DataFrame:
@@ -69,13 +70,14 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, values: Sequen
     n_bands = max(task_count(df.sparkSession), 2)
     cuts = df.approxQuantile(order, [band / n_bands for band in range(1, n_bands)], 0.25 / n_bands)
     splits = sorted({float("-inf"), 0.0, *cuts, float("inf")})
-    banded = Bucketizer(splits=splits, inputCol=order, outputCol="_band").transform(df)
+    band, following = (unused_name(name, df.columns) for name in ("_band", "_next"))
+    banded = Bucketizer(splits=splits, inputCol=order, outputCol=band).transform(df)
 
     row = F.struct(*map(column, values))
-    in_band = Window.partitionBy(*map(column, keys), "_band").orderBy(column(order))
-    lagged = banded.withColumns({"previous": F.lag(row).over(in_band), "_next": F.lead(order).over(in_band)})
+    in_band = Window.partitionBy(*map(column, keys), band).orderBy(column(order))
+    lagged = banded.withColumns({"previous": F.lag(row).over(in_band), following: F.lead(order).over(in_band)})
 
-    inner_band = F.when(F.col("previous").isNotNull() & F.col("_next").isNotNull(), F.col("_band"))
+    inner_band = F.when(F.col("previous").isNotNull() & F.col(following).isNotNull(), F.col(band))
     across_bands = Window.partitionBy(*map(column, keys), inner_band).orderBy(column(order))
     linked = lagged.withColumn("previous", F.coalesce("previous", F.lag(row).over(across_bands)))
-    return linked.drop("_band", "_next")
+    return linked.drop(band, following)

@@ -15,11 +15,17 @@ from sparkrefine.functions.scoring import DEFAULT_WEIGHTS, Weights, confidence,
 from sparkrefine.functions.sentences import ROLE_WORDS, has_role_word, sentences, sentences_with_role
 from sparkrefine.functions.spans import Excerpt, Tagger, full_names, is_valid_span, with_excerpts
 from sparkrefine.operators.arrays import explode_numbered, filter_by_score, unzip_structs
-from sparkrefine.operators.columns import column
+from sparkrefine.operators.columns import column, unused_name
 
 ROLE_RADIUS = 120
 
 
+def _explode_fields(df: DataFrame, structs: Column, number: str) -> DataFrame:
+    """Like :func:`explode_numbered` for a list of structs, whose fields become columns."""
+    element = unused_name("_element", df.columns)
+    return explode_numbered(df, structs, number, element).select("*", f"{element}.*").drop(element)
+
+
 def split_sentences(df: DataFrame, name: str) -> DataFrame:
     """Replace a text column by one row per ``sentence``, numbered from 1 in ``sentence_no``."""
     return explode_numbered(df, sentences(column(name)), "sentence_no", "sentence").drop(name)
@@ -32,8 +38,7 @@ def role_sentences(df: DataFrame, name: str, role_words: Sequence[str] = ROLE_WO
 
 def nickname_mentions(df: DataFrame, name: str = "sentence") -> DataFrame:
     """Replace a sentence by a row per 'First (Nick) Last': ``match_no``, ``canonical`` and two aliases."""
-    matches = explode_numbered(df, nickname_matches(column(name)), "match_no", "_match")
-    return matches.select("*", "_match.*").drop(name, "_match")
+    return _explode_fields(df, nickname_matches(column(name)), "match_no").drop(name)
 
 
 def initials_mentions(
@@ -82,13 +87,12 @@ def find_people(
 ) -> DataFrame:
     """Add the list of a text's people: the tagger's names, then the rules', resolved and without repeats."""
     tagged = full_names(tagger(column(name))) if tagger else F.array()
-    found = df.withColumn("_found", _rule_findings(column(name), role_words, stop_words)).withColumns(
-        {
-            "_candidates": F.concat(tagged, F.flatten("_found.candidates")),
-            "_aliases": F.flatten("_found.aliases"),
-        }
+    working = [unused_name(wanted, [*df.columns, out]) for wanted in ("_found", "_candidates", "_aliases")]
+    found, candidates, aliases = working
+    listed = df.withColumn(found, _rule_findings(column(name), role_words, stop_words)).withColumns(
+        {candidates: F.concat(tagged, F.flatten(f"{found}.candidates")), aliases: F.flatten(f"{found}.aliases")}
     )
-    return resolve_aliases(found, "_candidates", "_aliases", out).drop("_found", "_candidates", "_aliases")
+    return resolve_aliases(listed, candidates, aliases, out).drop(*working)
 
 
 def flag_role_context(
@@ -111,7 +115,7 @@ def flag_role_context(
 
     body = column(text)
     flagged = with_excerpts(body, lambda excerpt: let(F.length(body), lambda length: flags(excerpt, length)))
-    return explode_numbered(df, flagged, "span_no", "_flag").select("*", "_flag.*").drop(text, spans, "_flag")
+    return _explode_fields(df, flagged, "span_no").drop(text, spans)
 
 
 def name_shape_score(df: DataFrame, name: str, out: str = "shape") -> DataFrame:
@@ -138,5 +142,6 @@ def extract_people(
     tagger: Tagger | None = None,
 ) -> DataFrame:
     """Add two aligned lists: the people of a text who reach ``min_confidence``, and their confidences."""
-    scored = score_mentions(find_people(df, name, tagger, out="_people"), "_people")
-    return unzip_structs(filter_by_score(scored, "_people", min_confidence), "_people", out_names)
+    people = unused_name("_people", [*df.columns, *out_names])
+    scored = score_mentions(find_people(df, name, tagger, out=people), people)
+    return unzip_structs(filter_by_score(scored, people, min_confidence), people, out_names)

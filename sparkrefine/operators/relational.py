@@ -6,22 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkrefine.operators.checks import column_types, require_same_columns
-from sparkrefine.operators.columns import column
-from sparkrefine.workspace import task_count
+from sparkrefine.operators.columns import column, sortable_columns, unused_name
+from sparkrefine.workspace import fits_broadcast, task_count
 
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column] | None = None) -> DataFrame:
     """Keep one whole row per key, null counting as a key: the first by ``order_by``.
 
     By default rows are ordered by all other columns, ascending with nulls last, so the choice does not
-    depend on the partitioning. Spark applies the limit before the shuffle too: of a hot key, each input
-    partition sends one row.
+    depend on the partitioning. Keys and other columns may be of any type; maps are compared by their sorted entries.
+    Spark applies the limit before the shuffle too: of a hot key, each input partition sends one row.
     """
-    order = order_by or [column(name).asc_nulls_last() for name in df.drop(*keys).columns]
-    if not order:
-        return df.distinct()
-    place = F.row_number().over(Window.partitionBy(*map(column, keys)).orderBy(*order))
-    return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    same_key, place = sortable_columns(df, keys), unused_name("_place", df.columns)
+    order = order_by or [key.asc_nulls_last() for key in sortable_columns(df, df.drop(*keys).columns)] or same_key
+    numbered = df.withColumn(place, F.row_number().over(Window.partitionBy(*same_key).orderBy(*order)))
+    return numbered.where(F.col(place) == 1).drop(place)
 
 
 def newest_by_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -73,7 +72,8 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     both sides were shuffled for the join itself, and a plain equality would reuse the partitioning of an
     aggregated ``other``. The null-safe comparison prevents that reuse.
     """
-    twins = {key: f"_other_key_{index}" for index, key in enumerate(keys)}
+    taken = [*rows.columns, *other.columns]
+    twins = {key: unused_name(f"_other_key_{index}", taken) for index, key in enumerate(keys)}
     same_key = [column(key).eqNullSafe(column(twin)) for key, twin in twins.items()]
     other = other.withColumnsRenamed(twins)
     return rows.join(other.hint("merge") if how == "inner" else other, same_key, how).drop(*twins.values())
@@ -110,6 +110,14 @@ def salted_lookup(
     A row of ``other`` is copied only for the salts that its key really has, so rare keys cost no copies. The keys
     of ``rows`` are read twice; store a table that is costly to compute.
     """
-    salted = rows.withColumn("_salt", salt(rows, spread_by))
-    copies = lookup(salted.select(*map(column, keys), "_salt").distinct(), other, keys, "inner")
-    return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    lot = unused_name("_salt", [*rows.columns, *other.columns])
+    salted = rows.withColumn(lot, salt(rows, spread_by))
+    copies = lookup(salted.select(*map(column, keys), lot).distinct(), other, keys, "inner")
+    return lookup(salted, copies, [*keys, lot], how).drop(lot)
+
+
+def sized_lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """A left :func:`lookup` in a stored table, broadcast if it is measured to be small and salted otherwise."""
+    if fits_broadcast(other):
+        return lookup(rows, F.broadcast(other), keys)
+    return salted_lookup(rows, other, keys, spread_by)

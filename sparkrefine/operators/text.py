@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType
 
 from sparkrefine.functions.decoding import name_key, name_keys, plain_prose, web_text, web_texts
 from sparkrefine.functions.text import label_key, last_segment, one_line
-from sparkrefine.operators.columns import column, resolve_names
+from sparkrefine.operators.columns import column, resolve_names, unused_name
 
 
 def id_from_path(df: DataFrame, name: str, out: str = "id") -> DataFrame:
@@ -42,7 +42,7 @@ def prepare_text(df: DataFrame, name: str, keep_flat: bool = False) -> DataFrame
 
     With ``keep_flat``, the line as it was before resolving stays too, as ``flat_<name>``.
     """
-    flat = f"flat_{name}"
+    flat = f"flat_{name}" if keep_flat else unused_name("_flat", df.columns)
     prepared = flatten_text(df, name, flat).withColumn(f"clean_{name}", plain_prose(column(flat)))
     return prepared if keep_flat else prepared.drop(flat)
 

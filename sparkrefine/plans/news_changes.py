@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrefine.functions.decoding import web_text, web_texts
-from sparkrefine.operators.columns import filter_not_null
+from sparkrefine.operators.columns import filter_not_null, unused_name
 from sparkrefine.operators.ordering import with_previous
 from sparkrefine.operators.relational import newest_by_key
 from sparkrefine.plans.news import LIST_COLUMNS, decode_articles
@@ -22,8 +22,9 @@ def merge_scrapes(table: KeyedTable, scrapes: DataFrame, site: str, at: datetime
     Within a site the identity follows from the decoded url, so one shuffle on that removes both the repeats of
     a url and its other encodings.
     """
-    addressed = scrapes.withColumn("_address", F.coalesce(web_text(F.col("url")), F.lit("")))
-    newest = newest_by_key(addressed, ["_address"], "scrape_id").drop("_address")
+    address = unused_name("_address", scrapes.columns)
+    addressed = scrapes.withColumn(address, F.coalesce(web_text(F.col("url")), F.lit("")))
+    newest = newest_by_key(addressed, [address], "scrape_id").drop(address)
     table.upsert(table.newer_than_stored(decode_articles(newest, site, at), "scrape_id"))
 
 

@@ -19,6 +19,9 @@ from sparkrefine.sources import commits
 # thereby proportional to the changes made, however large the table is.
 _MAX_DELTA_SHARE = 0.25
 
+# The stored layout has columns of these names, so a table cannot.
+_RESERVED = {"_bucket", "_file", "_metadata", "_removed", "_stored"}
+
 _SNAPSHOT_LEVEL = math.inf
 _LAYER_NAME = re.compile(r"\.(?:snapshot|delta(\d*))(?:_(\d+))?$")
 
@@ -155,6 +158,8 @@ class KeyedTable:
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make these rows the whole table. If they turn out to be many, they are then laid out in buckets."""
+        if reserved := sorted(_RESERVED.intersection(map(str.lower, rows.columns))):
+            raise ValueError(f"a keyed table cannot have columns named {reserved}")
         written = [self._write(rows, "snapshot")]
         if (size := self._size(written)) > self.bucket_bytes:
             self._write(self._current(written), "snapshot", size)
