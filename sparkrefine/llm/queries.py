@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from sparkrefine.llm import (
     decontamination,
+    filter_audit,
     jaccard_join,
     line_dedup,
+    lm_scoring,
     mixing,
     quality_classifier,
     quality_rules,
@@ -19,6 +21,7 @@ from sparkrefine.llm import (
     token_counts,
     token_shards,
 )
+from sparkrefine.llm.documents import WORD, whole_text
 from sparkrefine.sources.tables import read_as_stored
 from sparkrefine.workspace import scratch_path, spread_if_small
 
@@ -97,6 +100,65 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality_classifier.classify_quality(read_documents(spark, folder), labels, further_labels=["toxic"])
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source, what five filters remove in each of their orders, and how many good and toxic documents.
+
+    A is for short texts, B for few distinct words, C for many capitals, D for symbols and E for exact copies.
+    """
+    text = whole_text()
+    words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    filters = {
+        "A": F.size(words) < 50,
+        "B": 100 * F.size(F.array_distinct(words)).cast("long") < 65 * F.size(words).cast("long"),
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 5 * F.length(text).cast("long"),
+        "D": text.rlike("[#$%&*|]"),
+        "E": filter_audit.RepeatOf(text),
+    }
+    docs, labels = read_documents(spark, folder), read_as_stored(spark, folder, "labels")
+    losses = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    return filter_audit.audit_orders(filter_audit.count_failures(docs, filters, "source", labels, losses), [*filters])
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log-probability under a trigram model learned from nine tenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return lm_scoring.score_documents(read_documents(spark, folder), held_out, order=3, pseudo_count=0.1)
+
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS letter), orders AS (
+    SELECT letter AS filter_order FROM letters
+    UNION ALL SELECT filter_order || letter FROM orders, letters WHERE NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS is_good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS is_toxic,
+           if(len(words) < 50, 'A', '') || if(100 * len(list_distinct(words)) < 65 * len(words), 'B', '')
+           || if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', '')
+           || if(regexp_matches(body, '[#$%&*|]'), 'D', '')
+           || if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '') AS failed
+    FROM texts
+), steps AS (
+    SELECT *, contains(failed, filter_order[step]) AS fails_here,
+           translate(failed, filter_order[:step - 1], '') <> failed AS is_gone
+    FROM judged, orders, (SELECT unnest([1, 2, 3, 4, 5]) AS step) WHERE length(filter_order) = 5
+), counted AS (
+    SELECT part, filter_order, step,
+           count(*) FILTER (NOT fails_here AND NOT is_gone) AS kept,
+           count(*) FILTER (fails_here AND NOT is_gone) AS removed,
+           count(*) FILTER (fails_here AND is_gone) AS redundant,
+           count(*) FILTER (failed = filter_order[step]) AS unique_fails,
+           count(*) FILTER (fails_here AND NOT is_gone AND is_good) AS good_lost,
+           count(*) FILTER (fails_here AND NOT is_gone AND is_toxic) AS toxic_lost
+    FROM steps GROUP BY ALL
+)
+SELECT *, sum(removed) OVER (PARTITION BY part, filter_order[step])::BIGINT AS shapley FROM counted
+"""
+
 REPEATED_PASSAGES_SQL = r"""
 WITH texts AS (
     SELECT row_number() OVER () AS row_no, doc_id,

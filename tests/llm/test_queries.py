@@ -22,12 +22,17 @@ def folder(data_root):
 
 @pytest.mark.parametrize(
     ("query", "sql"),
-    [(queries.repeated_passages, queries.REPEATED_PASSAGES_SQL), (queries.repeated_lines, queries.REPEATED_LINES_SQL)],
-    ids=["passages", "lines"],
+    [
+        (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
+        (queries.repeated_lines, queries.REPEATED_LINES_SQL),
+        (queries.filter_interactions, queries.FILTER_INTERACTIONS_SQL),
+    ],
+    ids=["passages", "lines", "filters"],
 )
 def test_a_query_equals_its_sql(spark, folder, query, sql):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        for name in "documents", "labels":
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         found, expected = query(spark, folder), connection.sql(sql)
         assert found.columns == expected.columns
         assert_rows(found, expected.fetchall())
