@@ -43,7 +43,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     one, other = edges.columns[:2]
     oriented = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    store = successive_tables("components")
+    store = successive_tables(edges.sparkSession, "components")
     stars = store(oriented.where(F.col("high") != F.col("low")).distinct())
     while not _is_star_forest(stars):
         stars = store(_small_star(_large_star(stars)))

@@ -114,7 +114,7 @@ def shared_group_pagerank(rosters: DataFrame, damping: float = 0.85, tolerance:
     base = (1 - damping) / n_members
     first_guess = base + damping * F.col("strength") / total_strength
     ranks = members.withColumns({"rank": first_guess, "previous": first_guess})
-    weights, store = _chebyshev_weights(damping), successive_tables("ranks")
+    weights, store = _chebyshev_weights(damping), successive_tables(rosters.sparkSession, "ranks")
     for _ in range(MAX_PASSES):
         for extrapolation in islice(weights, STEPS_PER_PASS):
             ranks = _step(ranks, seats, base, damping, extrapolation)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from sparkrefine.operators.checks import column_types, require_same_columns
@@ -121,3 +121,13 @@ def sized_lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_
     if fits_broadcast(other):
         return lookup(rows, F.broadcast(other), keys)
     return salted_lookup(rows, other, keys, spread_by)
+
+
+def dealt_groups(df: DataFrame, key: str, n_tasks: int) -> GroupedData:
+    """Group by a long ``key``, and deal consecutive keys to the tasks in turn. The rows get a column ``task``.
+
+    Where groups are few and large, hashing would give some tasks several and others none. The upper half of the key
+    moves the turn on, so the numbers of ``monotonically_increasing_id`` spread too.
+    """
+    task = F.pmod(column(key) % 2**32 + 7 * F.shiftright(column(key), 32), F.lit(n_tasks)).cast("int")
+    return df.withColumn("task", task).repartitionById(n_tasks, "task").groupBy("task", column(key))

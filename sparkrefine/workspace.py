@@ -65,7 +65,8 @@ def _store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _table_path(spark: SparkSession, label: str) -> str:
+def interim_path(spark: SparkSession, label: str) -> str:
+    """Like :func:`scratch_path`, for files that are to go when the innermost :func:`table_lifetime` ends."""
     return f"{_lifetime_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
@@ -76,7 +77,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     read by column, and Spark knows its true size when it chooses a join. It lasts until the innermost
     :func:`table_lifetime` ends, and outside any it stays.
     """
-    return _store(df, _table_path(df.sparkSession, label))
+    return _store(df, interim_path(df.sparkSession, label))
 
 
 @contextmanager
@@ -90,7 +91,7 @@ def table_lifetime(spark: SparkSession, label: str = "kept") -> Iterator[Store]:
 
     The tables lie in a new folder of the block's own, and nothing else is removed. Blocks may be nested.
     """
-    kept, numbers, folder = _table_path(spark, label), count(), scratch_path(spark, "lifetime")
+    kept, numbers, folder = interim_path(spark, label), count(), scratch_path(spark, "lifetime")
     with filesystem.own_folder(spark, folder):
         outer = _lifetime_folder.set(folder)
         try:
@@ -99,13 +100,16 @@ def table_lifetime(spark: SparkSession, label: str = "kept") -> Iterator[Store]:
             _lifetime_folder.reset(outer)
 
 
-def successive_tables(label: str) -> Store:
-    """A function like :func:`materialize` for a loop: once a table is written, the one before it is removed."""
-    removers = []
+def successive_tables(spark: SparkSession, label: str) -> Store:
+    """A function like :func:`materialize` for a loop: once a table is written, the one before it is removed.
+
+    The last one has the lifetime in which this call is made.
+    """
+    stem, numbers, removers = interim_path(spark, label), count(), []
 
     def store(df: DataFrame) -> DataFrame:
-        folder = _table_path(df.sparkSession, label)
-        removers.append(filesystem.make_folder(df.sparkSession, folder))
+        folder = f"{stem}-{next(numbers)}"
+        removers.append(filesystem.make_folder(spark, folder))
         stored = _store(df, f"{folder}/rows")
         while len(removers) > 1:
             removers.pop(0)()
