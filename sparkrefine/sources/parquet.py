@@ -1,25 +1,99 @@
-"""Parquet files whose columns drift from one delivery to the next."""
+"""Parquet files whose columns and types drift from one delivery to the next."""
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NullType, StructField, StructType
 
 from sparkrefine import filesystem
+from sparkrefine.operators.columns import column, unused_name
 from sparkrefine.operators.dates import stamp_batch_date
+from sparkrefine.operators.relational import union_strict
+from sparkrefine.sources.footers import literal_path, read_footers
+from sparkrefine.sources.widening import as_stored, common_type, widened
+from sparkrefine.task_files import REACHABLE
 from sparkrefine.workspace import few_listing_tasks
 
 
+def list_parquet(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """A scan that opens no file. Its only columns are those of partition folders."""
+    with few_listing_tasks(spark):
+        return spark.read.schema(StructType()).parquet(*paths)
+
+
+def _layouts(spark: SparkSession, footers: DataFrame) -> list[tuple[Row, StructType]]:
+    """One example of each layout, with the schema that Spark gives it."""
+
+    def schema_of(example: Row) -> StructType:
+        fields = spark.read.parquet(literal_path(example.file_name)).schema
+        return StructType([StructField(own.name, NullType()) if own.name in example.untyped else own for own in fields])
+
+    examples = footers.dropna().groupBy("layout", "untyped").agg(F.min("file_name").alias("file_name")).collect()
+    with ThreadPoolExecutor(8) as pool:
+        return list(zip(examples, pool.map(schema_of, examples)))
+
+
+def _with_origin(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, str]:
+    name, origin = unused_name("_origin", columns), rows.metadataColumn("_metadata")
+    address = F.struct(*(origin[part].alias(part) for part in ("file_path", "row_index")))
+    return rows.select("*", address.alias(name)), name
+
+
+def _scan_widened(reader: DataFrameReader, paths: Sequence[str], stored: StructType, common: StructType) -> DataFrame:
+    typed = StructType([field for field in stored if field.dataType != NullType()])
+    rows, origin = _with_origin(reader.schema(typed).parquet(*paths), common.names)
+
+    def convert(own: StructField, field: StructField) -> Column:
+        if own.dataType == NullType():
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        problem = F.lit(f"column {field.name} would lose digits as {field.dataType.simpleString()} in ")
+        complaint = F.concat(problem, F.col(origin)["file_path"])
+        return widened(column(own.name), own.dataType, field.dataType, complaint).alias(field.name)
+
+    return rows.select(*map(convert, stored, common), origin)
+
+
+def scan_with_origin(spark: SparkSession, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
+    """Like :func:`scan_parquet`, with a last column that holds each row's ``file_path`` and ``row_index``."""
+    with few_listing_tasks(spark):
+        if schema or (paths and not re.match(REACHABLE, *filesystem.full_uris(spark, paths[:1]))):
+            reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
+            rows = reader.parquet(*paths)
+            return _with_origin(rows, rows.columns)[0]
+
+        listing = list_parquet(spark, paths)
+        footers, partition_columns = read_footers(listing), listing.schema
+        layouts = _layouts(spark, footers)
+        in_files = common_type({"": StructType()} | {example.file_name: own for example, own in layouts})
+        common = StructType([*(own for own in in_files if own.name not in partition_columns.names), *partition_columns])
+        groups = defaultdict(list)
+        for example, own in layouts:
+            groups[as_stored(common, own)].append(example.layout)
+        if len(groups) <= 1:
+            return _scan_widened(spark.read, paths, next(iter(groups), common), common)
+
+        files = dict(footers.groupBy("layout").agg(F.collect_list("file_name")).collect())
+        reader = spark.read.option("basePath", paths[0]) if partition_columns else spark.read
+        members = ([literal_path(file) for layout in own for file in files[layout]] for own in groups.values())
+        return union_strict([_scan_widened(reader, own, stored, common) for stored, own in zip(groups, members)])
+
+
 def scan_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
-    """Read files in one scan, lining up their columns by name in any case; absent columns are null.
+    """Read files as one table, lining up their columns by name in any case; absent columns are null.
 
-    Without a schema, every footer is read to find all columns.
+    Without a schema, tasks read every footer, and each column gets the type of
+    :func:`sparkrefine.sources.widening.common_type`. Types that cannot be reconciled raise ``ValueError`` at once, and
+    a value that would change fails the job; both name the column and the file. The plan has one scan for each
+    combination of types, however many files there are. Only if there are several do the files' names pass through
+    Python. On a store that PyArrow cannot open, Spark merges the footers itself and refuses all differing types.
     """
-    reader = spark.read.schema(schema) if schema else spark.read.option("mergeSchema", True)
-    with few_listing_tasks(spark):
-        return reader.parquet(*paths)
+    rows = scan_with_origin(spark, paths, schema)
+    return rows.drop(rows.columns[-1])
 
 
 def files_fingerprint(spark: SparkSession, paths: Sequence[str]) -> int | None:
@@ -29,23 +103,35 @@ def files_fingerprint(spark: SparkSession, paths: Sequence[str]) -> int | None:
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
-def scan_dated_files(spark: SparkSession, days: Mapping[str, str | None], schema: StructType) -> DataFrame:
-    """Read Parquet files and add the ``batch_date`` that ``days`` gives for each path, as yyyyMMdd.
+def scan_dated_files(
+    spark: SparkSession,
+    days: Mapping[str, str | None],
+    schema: StructType | None = None,
+    file_ids: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Read files as :func:`scan_parquet` does, and add the ``batch_date`` that ``days`` gives each path as yyyyMMdd.
 
-    A path is a file, or a folder of part files. However many there are, the plan has a single scan: rows
-    find their date through the path of the file they came from.
+    With ``file_ids``, each path's ``file_id`` is added too. A path is a file, or a folder of part files. Rows find
+    theirs by a join on the file they came from, so more paths add no scans.
     """
-    rows = scan_parquet(spark, list(days), schema)
-    uris, text = filesystem.full_uris(spark, list(days)), pa.string()
-    calendar = pa.table({"path": pa.array(uris, text), "day": pa.array(days.values(), text)})
-    dates = stamp_batch_date(spark.createDataFrame(calendar), F.col("day")).drop("day")
+    register = {"path": filesystem.full_uris(spark, list(days)), "day": days.values()}
+    register = {name: pa.array(values, pa.string()) for name, values in register.items()}
+    if file_ids is not None:
+        register["file_id"] = pa.array([file_ids[path] for path in days], pa.int64())
+    dated = stamp_batch_date(spark.createDataFrame(pa.table(register)), F.col("day")).drop("day")
+    added = dated.drop("path").columns
+    labels = dated.select("path", F.struct(*added))
 
-    file = F.col("_metadata.file_path")
-    folder = F.left(file, F.length(file) - F.length(F.substring_index(file, "/", -1)) - 1)
+    rows = scan_with_origin(spark, list(days), schema)
+    *_, origin = rows.columns
+    working = [unused_name(name, rows.columns) for name in ("_file", "_folder", "_of_file", "_of_folder")]
+    file, folder, of_file, of_folder = working
+    path = F.col(origin)["file_path"]
+    parent = F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
     return (
-        rows.withColumns({"_file": file, "_folder": folder})
-        .join(dates.toDF("_file", "_of_file"), "_file", "left")
-        .join(dates.toDF("_folder", "_of_folder"), "_folder", "left")
-        .withColumn("batch_date", F.coalesce("_of_file", "_of_folder"))
-        .drop("_file", "_folder", "_of_file", "_of_folder")
+        rows.withColumns({file: path, folder: parent})
+        .join(labels.toDF(file, of_file), file, "left")
+        .join(labels.toDF(folder, of_folder), folder, "left")
+        .withColumns({name: F.coalesce(of_file, of_folder)[name] for name in added})
+        .drop(origin, *working)
     )
