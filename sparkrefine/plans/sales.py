@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NullType, NumericType, StructType
 
 from sparkrefine.operators.columns import column, fill_defaults, filter_non_empty
 from sparkrefine.operators.dates import add_year_month, stamp_batch_date
@@ -16,21 +16,29 @@ from sparkrefine.operators.ordering import rank_globally
 from sparkrefine.operators.relational import union_evolving
 from sparkrefine.sources.outputs import Outputs
 from sparkrefine.sources.parquet import files_fingerprint, scan_dated_files, scan_parquet
-from sparkrefine.sources.schemas import SALES_FILE, SELLER_RANKING
-from sparkrefine.sources.sinks import read_csv, read_parquet, write_csv, write_partitioned
+from sparkrefine.sources.schemas import SALES_FILE
+from sparkrefine.sources.sinks import append_partitioned, read_csv, read_parquet, write_csv, write_partitioned
+from sparkrefine.workspace import settings, table_lifetime
 
 EXPORT_PARTITIONS = ("year", "month", "id")
 MONEY_TOTAL = "decimal(38,2)"
 
+# Left to itself, Spark rounds a product of wide decimals to six places.
+_KEEP_DECIMAL_PLACES = {"spark.sql.decimalOperations.allowPrecisionLoss": False}
+
 
 def row_count() -> Column:
     """The aggregate ``n_rows``."""
     return F.count("*").alias("n_rows")
 
 
-def total_revenue() -> Column:
-    """The aggregate ``revenue``: an exact sum, null if no row has a revenue."""
-    return F.sum("revenue").cast(MONEY_TOTAL).alias("revenue")
+def total_revenue(places: int = 2) -> Column:
+    """The aggregate ``revenue``: an exact sum with so many decimal places, null if no row has a revenue."""
+    return F.sum("revenue").cast(f"decimal(38,{places})").alias("revenue")
+
+
+def _revenue_places(facts: DataFrame) -> int:
+    return max(getattr(facts.schema["revenue"].dataType, "scale", 0), 2)
 
 
 def total_units(name: str = "sales") -> Column:
@@ -63,25 +71,42 @@ def sales_consolidated(batches: Iterable[tuple[str, DataFrame]], fill: bool = Tr
     return sales_facts(union_evolving([stamp_batch_date(rows, day) for day, rows in batches]), fill)
 
 
+def _usual_columns_first(rows: DataFrame) -> DataFrame:
+    """The usual columns of a sales file, followed by any others. One that no file has gets its usual type."""
+    types = {field.name.lower(): field.dataType for field in rows.schema if field.dataType != NullType()}
+    if wrong := [name for name in ("price", "sales") if name in types and not isinstance(types[name], NumericType)]:
+        raise ValueError(f"no file holds numbers in {wrong}")
+    usual = ((F.col(own.name) if own.name in types else F.lit(None).cast(own.dataType)) for own in SALES_FILE)
+    others = [name for name in rows.columns if name.lower() in types.keys() - SALES_FILE.names]
+    return rows.select(*usual, *map(column, others)).toDF(*SALES_FILE.names, *others)
+
+
 def delivered_schema(spark: SparkSession, paths: Sequence[str]) -> StructType:
-    """The usual columns of a sales file, followed by any others that these Parquet files bring."""
-    found = scan_parquet(spark, paths).schema if paths else []
-    return StructType([*SALES_FILE, *(field for field in found if field.name.lower() not in SALES_FILE.names)])
+    """The columns of these sales files, in types that hold the values of all."""
+    return _usual_columns_first(scan_parquet(spark, paths)).schema
 
 
 def consolidate_files(
-    spark: SparkSession, days: Mapping[str, str | None], fill: bool = True, schema: StructType | None = None
+    spark: SparkSession,
+    days: Mapping[str, str | None],
+    fill: bool = True,
+    schema: StructType | None = None,
+    file_ids: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """One fact table from Parquet files with drifting columns; ``days`` maps each path to its yyyyMMdd.
+    """One fact table from Parquet files with drifting columns and types; ``days`` maps each path to its yyyyMMdd.
 
-    Every delivered column is kept, unless a ``schema`` declares which to read. That also spares reading all footers.
+    Every delivered column is kept, widened so that no value and no revenue loses a digit. A column that is text in one
+    file and a number in another raises ``ValueError``, which names both. A ``schema`` declares what to read instead,
+    which spares reading all footers. With ``file_ids``, each row gets the ``file_id`` of its path.
     """
-    return sales_facts(scan_dated_files(spark, days, schema or delivered_schema(spark, list(days))), fill)
+    rows = scan_dated_files(spark, days, schema, file_ids)
+    with settings(spark, _KEEP_DECIMAL_PLACES):
+        return sales_facts(rows if schema else _usual_columns_first(rows), fill)
 
 
 def revenue_by_seller(facts: DataFrame, key: str = "id") -> DataFrame:
     """Each seller's total revenue."""
-    return facts.groupBy(column(key)).agg(total_revenue())
+    return facts.groupBy(column(key)).agg(total_revenue(_revenue_places(facts)))
 
 
 def seller_ranking(facts: DataFrame) -> DataFrame:
@@ -104,6 +129,11 @@ def sales_export(facts: DataFrame, path: str) -> None:
     write_partitioned(export_rows(facts), path, EXPORT_PARTITIONS)
 
 
+def append_to_export(facts: DataFrame, path: str) -> None:
+    """Add facts to an export, in files of their own."""
+    append_partitioned(export_rows(facts), path, EXPORT_PARTITIONS)
+
+
 def read_export(spark: SparkSession, path: str, schema: StructType = SALES_FILE) -> DataFrame:
     """The published export of files with the given columns, with year and month as zero-padded text."""
     no_rows = spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
@@ -120,19 +150,19 @@ def run_sales_job(
     writes only the outputs that are missing. With any others it writes a new version of each. The export has every
     column that the files bring, or those of ``schema``.
     """
-    schema = schema or delivered_schema(spark, list(days))
     facts = consolidate_files(spark, days, schema=schema)
-    run_id = json.dumps([files_fingerprint(spark, list(days)), dict(days), schema.json()], sort_keys=True)
+    run_id = json.dumps([files_fingerprint(spark, list(days)), dict(days), facts.schema.json()], sort_keys=True)
     outputs = Outputs(spark, destination, run_id)
-    ranking = outputs.publish("ranking", lambda path: write_csv(seller_ranking(facts), path))
+    with table_lifetime(spark):
+        ranking = outputs.publish("ranking", lambda path: write_csv(seller_ranking(facts), path))
     titles = outputs.table("titles", units_by_title(facts))
     export = outputs.publish("export", lambda path: sales_export(facts, path))
 
-    revenue = F.coalesce(total_revenue(), F.lit(0)).alias("revenue")
+    revenue = F.coalesce(total_revenue(_revenue_places(facts)), F.lit(0)).alias("revenue")
     written = {
-        "ranking": (read_csv(spark, ranking, SELLER_RANKING), [revenue]),
+        "ranking": (read_csv(spark, ranking, revenue_by_seller(facts).schema.add("row_num", "long")), [revenue]),
         "titles": (titles, [total_units("units")]),
-        "export": (read_export(spark, export, schema), [revenue, total_units()]),
+        "export": (read_parquet(spark, export, export_rows(facts).schema), [revenue, total_units()]),
     }
     return union_evolving(
         [df.agg(F.lit(name).alias("output_name"), row_count(), *sums) for name, (df, sums) in written.items()]

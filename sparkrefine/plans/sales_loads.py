@@ -1,6 +1,8 @@
-"""Keep stored sales tables in step with deliveries: append new files and correct for re-sent ones."""
+"""Keep stored sales tables in step with deliveries: append new files, correct for re-sent ones, and tidy up."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrefine.operators.relational import dedupe_by_key, lookup
@@ -13,8 +15,9 @@ from sparkrefine.plans.sales import (
     total_revenue,
 )
 from sparkrefine.sources import commits
-from sparkrefine.sources.sinks import empty_partitions, write_parquet, write_partitioned
-from sparkrefine.workspace import materialize
+from sparkrefine.sources.partitions import PartitionedDataset
+from sparkrefine.sources.sinks import write_parquet, write_partitioned
+from sparkrefine.workspace import materialize, table_lifetime
 
 _MAX_IDS_IN_FILTER = 1000
 
@@ -79,21 +82,42 @@ def last_versions(files: DataFrame) -> DataFrame:
     return dedupe_by_key(files, ["batch_day", "file_name"], [F.desc("arrived_at"), F.desc("file_id")])
 
 
-def correct_export(rows: DataFrame, published_files: DataFrame, wanted_files: DataFrame, path: str) -> None:
+def correct_export(
+    rows: DataFrame, published_files: DataFrame, wanted_files: DataFrame, path: str, archive: str | None = None
+) -> None:
     """Turn an export of ``published_files`` into one of ``wanted_files``, replacing as little as possible.
 
     Only partitions with rows of a file that goes or comes are written. They are rebuilt from the delivered
-    rows rather than from the export, so a correction that was stopped can simply be run again.
+    rows rather than from the export, so a correction that was stopped can simply be run again. Partitions that are
+    left without rows move to the ``archive``, by default the path with ".archive" appended.
     """
+    export = PartitionedDataset(rows.sparkSession, path, EXPORT_PARTITIONS, archive)
+    export.finish_swaps()
     published, wanted = (files.select("file_id", "batch_day") for files in (published_files, wanted_files))
     changed = published.join(wanted, "file_id", "anti").union(wanted.join(published, "file_id", "anti"))
-    touched = export_rows(facts_of_files(rows, changed)).select(*EXPORT_PARTITIONS).distinct()
-    touched = materialize(touched, "touched-partitions")
-
-    months = ["year", "month"]
-    same_months = lookup(export_rows(dated_files(wanted)), touched.select(*months).distinct(), months, "semi")
-    rebuilt = lookup(export_rows(facts_of_files(rows, same_months)), touched, EXPORT_PARTITIONS, "semi")
-    rebuilt = materialize(rebuilt.drop("file_id"), "rebuilt-partitions")
-    write_partitioned(rebuilt, path, EXPORT_PARTITIONS, only_present=True)
-    still_filled = rebuilt.select(*EXPORT_PARTITIONS).distinct()
-    empty_partitions(lookup(touched, still_filled, EXPORT_PARTITIONS, "anti"), path)
+    with table_lifetime(rows.sparkSession):
+        touched = export_rows(facts_of_files(rows, changed)).select(*EXPORT_PARTITIONS).distinct()
+        touched = materialize(touched, "touched-partitions")
+
+        months = ["year", "month"]
+        same_months = lookup(export_rows(dated_files(wanted)), touched.select(*months).distinct(), months, "semi")
+        rebuilt = lookup(export_rows(facts_of_files(rows, same_months)), touched, EXPORT_PARTITIONS, "semi")
+        rebuilt = materialize(rebuilt.drop("file_id"), "rebuilt-partitions")
+        write_partitioned(rebuilt, path, EXPORT_PARTITIONS, only_present=True)
+        still_filled = rebuilt.select(*EXPORT_PARTITIONS).distinct()
+        export.retire(materialize(lookup(touched, still_filled, EXPORT_PARTITIONS, "anti"), "emptied-partitions"))
+
+
+def maintain_export(
+    spark: SparkSession, path: str, first_month: str, rows_per_file: int, archive: str | None = None
+) -> DataFrame:
+    """Retire the export's months before ``first_month`` (yyyy-MM), and merge or split the files of the others.
+
+    Undated rows stay. :meth:`PartitionedDataset.maintain` describes the result, and what happens after a stop.
+    """
+    first = datetime.strptime(first_month, "%Y-%m")
+
+    def is_expired(partition: Column) -> Column:
+        return 12 * partition["year"].cast("int") + partition["month"].cast("int") < 12 * first.year + first.month
+
+    return PartitionedDataset(spark, path, EXPORT_PARTITIONS, archive).maintain(rows_per_file, is_expired)

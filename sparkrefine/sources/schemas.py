@@ -38,8 +38,6 @@ SALES_FILE = _schema(
     rating=DoubleType(),
 )
 
-SELLER_RANKING = _schema(id=LongType(), revenue=DecimalType(38, 2), row_num=LongType())
-
 # What a scraper delivers for one article, on either site.
 ARTICLE = _schema(
     url=_TEXT,

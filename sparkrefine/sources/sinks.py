@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,24 +61,21 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "error
     return read_csv(df.sparkSession, path, df.schema, header)
 
 
+def _by_partition(df: DataFrame, by: Sequence[str]) -> DataFrameWriter:
+    """Rebalancing splits a hot partition over many tasks, and as a rule gives a small one a single file."""
+    return df.hint("rebalance", *map(column, by)).write.partitionBy(*by)
+
+
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], only_present: bool = False) -> None:
     """Write a Parquet dataset in folders by the given columns, in place of all that it held.
 
-    With ``only_present``, just the partitions that have rows in ``df`` are replaced. Rebalancing splits a hot
-    partition over many tasks, and as a rule gives a small one a single file.
+    With ``only_present``, just the partitions that have rows in ``df`` are replaced. To take partitions out, see
+    :class:`sparkrefine.sources.partitions.PartitionedDataset`.
     """
-    (
-        df.hint("rebalance", *map(column, by))
-        .write.option("partitionOverwriteMode", "dynamic" if only_present else "static")
-        .parquet(path, mode="overwrite", partitionBy=list(by))
-    )
+    writer = _by_partition(df, by).option("partitionOverwriteMode", "dynamic" if only_present else "static")
+    writer.parquet(path, mode="overwrite")
 
 
-def empty_partitions(partitions: DataFrame, path: str) -> None:
-    """Overwrite the listed partitions of a dataset with no rows, all in one job.
-
-    A dynamic overwrite replaces only partitions that it is given a row for. The CSV writer emits nothing for a row of
-    one null, so each folder is left with a file of no bytes, which scans skip.
-    """
-    blanks = partitions.withColumn("_blank", F.lit(None).cast("string"))
-    blanks.write.option("partitionOverwriteMode", "dynamic").partitionBy(*partitions.columns).csv(path, "overwrite")
+def append_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Add rows to a dataset like that of :func:`write_partitioned`, in files of their own."""
+    _by_partition(df, by).parquet(path, mode="append")

@@ -1,6 +1,7 @@
 """A session for the tests, and ways to look at DataFrames."""
 
 import math
+import uuid
 from collections import Counter
 
 import duckdb
@@ -64,3 +65,14 @@ def values_of(spark, expression, inputs, data_type="string"):
 def plan_of(df):
     """The physical plan as text; after ``collect`` it is the one that adaptive execution ran."""
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def count_jobs(spark, work):
+    """How many Spark jobs a call starts."""
+    group, context = uuid.uuid4().hex, spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))

@@ -108,7 +108,7 @@ def test_a_correction_leaves_other_partitions_alone_and_survives_a_stop(spark, r
     sales.sales_export(sales_loads.facts_of_files(rows, first).drop("file_id"), str(tmp_path))
     untouched = files_under(tmp_path / "year=2024/month=07") | files_under(tmp_path / "year=2024/month=06/id=2")
 
-    with pytest.raises(Stopped), stop_at("sparkrefine.plans.sales_loads.empty_partitions"):
+    with pytest.raises(Stopped), stop_at("sparkrefine.sources.partitions.PartitionedDataset.retire"):
         sales_loads.correct_export(rows, first, last, str(tmp_path))
     sales_loads.correct_export(rows, first, last, str(tmp_path))
 
@@ -118,22 +118,6 @@ def test_a_correction_leaves_other_partitions_alone_and_survives_a_stop(spark, r
     assert_rows(corrected, fresh.select(corrected.columns).collect())
 
 
-def test_emptying_many_partitions_takes_no_more_jobs_than_emptying_few(spark, tmp_path):
-    def jobs_to_empty(n_sellers):
-        path = str(tmp_path / str(n_sellers))
-        sellers = spark.range(n_sellers + 1)
-        rows = sellers.selectExpr("id", "1.00::decimal(12,2) AS price", "1 AS sales", "sign(id)::long AS file_id")
-        first, last = (spark.sql(f"SELECT {number}L AS file_id, '20240701' AS batch_day") for number in (1, 0))
-        sales.sales_export(sales_loads.facts_of_files(rows, first).drop("file_id"), path)
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", path)
-        sales_loads.correct_export(rows, first, last, path)
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-        assert_rows(sales.read_export(spark, path).select("id"), [(0,)])
-        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(path))
-
-    assert jobs_to_empty(4) == jobs_to_empty(400)
-
-
 @pytest.fixture
 def wider_day(tmp_path):
     path = tmp_path / "wider.parquet"
