@@ -15,6 +15,7 @@ from sparkrefine.plans.deals import load_briefs
 from sparkrefine.plans.news import run_news_job
 from sparkrefine.plans.profiles import run_profiles_job
 from sparkrefine.plans.sales import run_sales_job
+from sparkrefine.plans.sales_loads import maintain_export
 from sparkrefine.session import build_session
 from sparkrefine.sources.schemas import PROFILE
 
@@ -38,9 +39,13 @@ def _sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_sales_job(spark, dict(args.files), args.destination, args.schema and StructType.fromDDL(args.schema))
 
 
+def _maintain_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return maintain_export(spark, args.destination, args.first_month, args.rows_per_file, args.archive)
+
+
 def _profiles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     schema = StructType.fromDDL(args.schema) if args.schema else PROFILE
-    return run_profiles_job(spark, args.source, args.destination, args.load_time, args.run_id, schema)
+    return run_profiles_job(spark, args.source, args.destination, args.load_time, args.run_id, schema, args.numbered)
 
 
 def _chosen_tagger(spark: SparkSession, args: argparse.Namespace) -> Tagger | None:
@@ -80,7 +85,12 @@ def _parser() -> argparse.ArgumentParser:
 
     sales = command("sales", _sales, "write the seller ranking, title totals and partitioned export")
     sales.add_argument("files", nargs="+", type=_dated_path, metavar="yyyyMMdd=PATH", help="a Parquet delivery")
+    upkeep = command("maintain-export", _maintain_export, "retire an export's old months and merge its small files")
+    upkeep.add_argument("--first-month", required=True, metavar="yyyy-MM", help="the first month to keep")
+    upkeep.add_argument("--rows-per-file", required=True, type=int, help="the most rows that a file may hold")
+    upkeep.add_argument("--archive", help="where retired and replaced files go; DESTINATION.archive by default")
     profiles = command("profiles", _profiles, "write the raw, header and location tables", "JSON files")
+    profiles.add_argument("--numbered", action="store_true", help="give each raw row its file and its number there")
     for sub in sales, profiles:
         sub.add_argument("--schema", help="the fields to read, such as 'id string, photo struct<width: int>'")
     news = command("news", _news, "write the clean, raw and article-person tables", "Parquet scrapes")

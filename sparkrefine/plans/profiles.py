@@ -18,12 +18,13 @@ from sparkrefine.operators.columns import (
 )
 from sparkrefine.operators.dates import stamp_sync_time
 from sparkrefine.operators.hashing import payload_hash
-from sparkrefine.operators.relational import dedupe_by_key, union_evolving
+from sparkrefine.operators.relational import dedupe_by_key, lookup, union_evolving
 from sparkrefine.operators.text import id_from_path, normalize_label
-from sparkrefine.sources.json_documents import empty_documents, read_documents, strict_records
+from sparkrefine.sources.json_documents import empty_documents, strict_records
+from sparkrefine.sources.json_sections import read_sections
 from sparkrefine.sources.outputs import Outputs
 from sparkrefine.sources.schemas import PROFILE
-from sparkrefine.workspace import materialize
+from sparkrefine.workspace import materialize, table_lifetime
 
 # These say where a profile is rather than what it holds, so they stay out of the change hash.
 ADDRESS_COLUMNS = ("id", "url")
@@ -45,6 +46,11 @@ def accepted_records(parsed: DataFrame) -> DataFrame:
     return parsed.select(F.inline("records"))
 
 
+def _numbered_records(sections: DataFrame) -> DataFrame:
+    records = sections.select("file_name", "first_record", F.posexplode("records").alias("place", "record"))
+    return records.select("file_name", (F.col("first_record") + F.col("place")).alias("record_no"), "record.*")
+
+
 def profile_records(documents: DataFrame, schema: StructType = PROFILE) -> DataFrame:
     """Like :func:`accepted_records` straight from the documents, for jobs that need not see the rejects."""
     return documents.select(F.inline(strict_records(F.col("body"), schema)))
@@ -96,26 +102,38 @@ def run_profiles_job(
     at: datetime | None = None,
     run_id: str | None = None,
     schema: StructType = PROFILE,
+    numbered: bool = False,
+    **limits: int,
 ) -> DataFrame:
-    """Publish ``raw``, ``header``, ``locations`` and ``rejected`` from JSON files, and describe each.
+    """Publish ``raw``, ``header``, ``locations`` and ``rejected`` from JSON files of any size, and describe each.
+
+    ``schema`` declares a record, with a text ``id`` among its fields; the header and its hash follow from it. With
+    ``numbered``, each raw row starts with its ``file_name`` and its ``record_no`` there, from 1.
+
+    Large files are read in sections by :func:`sparkrefine.sources.json_sections.read_sections`, which takes the
+    ``limits``. A flaw in any section rejects the whole file. ``rejected`` has its ``file_name``, and the ``offset`` and
+    ``body`` of its first flawed section, which for a small file is all of it.
 
-    ``schema`` declares a record, with a text ``id`` among its fields; the header and its hash follow from it.
     Given the ``run_id`` and load time of a stopped run, the job writes only the outputs that are missing.
     """
     at = utc_time(at)
     outputs = Outputs(spark, destination, run_id and f"{run_id} {at}")
-    parsed = parse_documents(read_documents(spark, source), schema)
-    records = accepted_records(parsed)
-    tables = {
-        "raw": profiles_raw(records, at),
-        "header": profiles_header(records, at),
-        "locations": profile_locations(records),
-    }
-    rejected = rejected_documents(parsed).unionByName(empty_documents(spark, source))
 
     def publish(name: str, table: DataFrame, *measures: Column) -> DataFrame:
         written = outputs.table(name, table)
         return written.agg(F.lit(name).alias("output_name"), F.count("*").alias("n_rows"), *measures)
 
-    described = [publish(name, table, F.count_distinct("id").alias("n_ids")) for name, table in tables.items()]
-    return union_evolving([*described, publish("rejected", rejected)])
+    with table_lifetime(spark):
+        parsed = parse_documents(read_sections(spark, source, **limits), schema)
+        flawed = dedupe_by_key(rejected_documents(parsed).drop("first_record"), ["file_name"], [F.col("offset")])
+        flawed = materialize(flawed, "flawed-documents")
+        sound = lookup(parsed, flawed.select("file_name"), ["file_name"], "anti")
+        records = accepted_records(sound)
+        tables = {
+            "raw": profiles_raw(_numbered_records(sound) if numbered else records, at),
+            "header": profiles_header(records, at),
+            "locations": profile_locations(records),
+        }
+        described = [publish(name, table, F.count_distinct("id").alias("n_ids")) for name, table in tables.items()]
+        rejected = flawed.unionByName(empty_documents(spark, source).withColumn("offset", F.lit(0)))
+        return union_evolving([*described, publish("rejected", rejected)])

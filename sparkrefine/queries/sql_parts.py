@@ -89,9 +89,9 @@ SOUND_DOCUMENTS = """(
             ELSE json_type(content) = 'VARCHAR' END)
     SELECT * FROM documents ANTI JOIN flawed USING (file_no) WHERE json_type(body) = 'ARRAY')"""
 
-_PROFILE_TYPES = """{"id": "VARCHAR", "url": "VARCHAR", "name": "VARCHAR", "job_title": "VARCHAR",
+PROFILE_TYPES = """{"id": "VARCHAR", "url": "VARCHAR", "name": "VARCHAR", "job_title": "VARCHAR",
     "email": "VARCHAR", "admitted": "INTEGER", "bio": "VARCHAR",
     "locations": ["VARCHAR"], "practices": ["VARCHAR"], "awards": ["VARCHAR"]}"""
 
 NEWEST_CRAWL = f"""(
-    SELECT profile.* FROM (SELECT unnest(from_json(body, '[{_PROFILE_TYPES}]')) AS profile FROM {SOUND_DOCUMENTS}))"""
+    SELECT profile.* FROM (SELECT unnest(from_json(body, '[{PROFILE_TYPES}]')) AS profile FROM {SOUND_DOCUMENTS}))"""

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     DataType,
     IntegralType,
     NumericType,
+    StringType,
     StructField,
     StructType,
     VariantType,
@@ -22,18 +23,14 @@ from pyspark.sql.types import (
 
 from sparkrefine.filesystem import listed_files
 from sparkrefine.functions.arrays import let
+from sparkrefine.sources.json_sections import read_sections
+from sparkrefine.workspace import interim_path
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "failed"}
 
 
-def read_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One row per file, with its full ``file_name`` and its whole text as ``body``."""
-    texts = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
-    return texts.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body"))
-
-
 def empty_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Like :func:`read_documents`, for the files of no bytes, which every scan skips. No content is read."""
+    """``file_name`` and an empty ``body`` for the files of no bytes, which every scan skips. No content is read."""
     files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
     scanned = files.select(F.col("_metadata.file_path").alias("file_name"))
     return listed_files(files).join(scanned, "file_name", "anti").withColumn("body", F.lit(""))
@@ -69,38 +66,50 @@ def _fits(value: Column, data_type: DataType) -> Column:
     return value.isNull() | (has_type & in_range)
 
 
+def _one_value(body: Column, data_type: DataType) -> Column:
+    """The body parsed as the type, or null unless it is one complete JSON value with nothing after it."""
+    envelope = StructType().add("values", ArrayType(data_type)).add("seal", "string").add("failed", "string")
+    # Only after such a value does the parser reach the seal.
+    seal = F.xxhash64(body).cast("string")
+    sealed = F.concat(F.lit('{"values":['), body, F.lit('],"seal":"'), seal, F.lit('"}'))
+
+    def checked(parsed: Column) -> Column:
+        is_whole = parsed["failed"].isNull() & (parsed["seal"] == seal) & (F.array_size(parsed["values"]) == 1)
+        return F.when(is_whole, F.get(parsed["values"], 0))
+
+    return let(F.from_json(sealed, envelope, _OPTIONS), checked)
+
+
 def strict_records(body: Column, schema: StructType) -> Column:
     """The array of records in a document, or null unless it is an array of objects that fit the schema.
 
     At any depth, unknown keys are ignored and missing keys give null.
     """
-    untyped = _untyped(schema)
-    envelope = StructType().add("records", ArrayType(ArrayType(untyped))).add("seal", "string").add("failed", "string")
-    # The parser only reaches the seal if the body is one complete value with nothing after it.
-    seal = F.xxhash64(body).cast("string")
-    sealed = F.concat(F.lit('{"records":['), body, F.lit('],"seal":"'), seal, F.lit('"}'))
 
-    def is_sound(record: Column) -> Column:
-        return record.isNotNull() & _fits(record, schema)
+    def checked(records: Column) -> Column:
+        all_fit = F.forall(records, lambda record: record.isNotNull() & _fits(record, schema))
+        return F.when(all_fit, records.cast(ArrayType(schema)))
 
-    def checked(parsed: Column) -> Column:
-        records = F.get(parsed["records"], 0)
-        is_one_array = parsed["failed"].isNull() & (parsed["seal"] == seal) & (F.array_size(parsed["records"]) == 1)
-        return F.when(is_one_array & F.forall(records, is_sound), records.cast(ArrayType(schema)))
+    return let(_one_value(body, ArrayType(_untyped(schema))), checked)
 
-    return let(F.from_json(sealed, envelope, _OPTIONS), checked)
 
+def scan_json(
+    spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None, **limits: int
+) -> DataFrame:
+    """The records of JSON documents of any size and layout. A flaw anywhere fails the job, and its file is named.
 
-def scan_json(spark: SparkSession, paths: str | Sequence[str], schema: StructType | None = None) -> DataFrame:
-    """The records of JSON documents, which may span lines. A flawed document fails the job.
+    A large file is shared among tasks by :func:`sparkrefine.sources.json_sections.read_sections`, which takes the
+    ``limits``. An empty file raises ``ValueError`` at once.
 
-    Without a schema, Spark infers one and applies its own, more forgiving rules. An empty file raises
-    ``ValueError`` at once.
+    Without a schema, a document need only be JSON. Its sections are then stored as lines, from which Spark infers the
+    types by its own, more forgiving rules.
     """
     if empty := empty_documents(spark, paths).first():
         raise ValueError(f"empty JSON document: {empty.file_name}")
-    if schema is None:
-        return spark.read.json(paths, multiLine=True, mode="FAILFAST")
-    parsed = read_documents(spark, paths).withColumn("records", strict_records(F.col("body"), schema))
-    failure = F.raise_error(F.concat(F.lit("unreadable JSON document: "), F.col("file_name")))
-    return parsed.select(F.inline(F.coalesce("records", failure)))
+    sections, body = read_sections(spark, paths, **limits), F.col("body")
+    failure = F.raise_error(F.format_string("unreadable JSON document: %s, from byte %d on", "file_name", "offset"))
+    if schema is not None:
+        return sections.select(F.inline(F.coalesce(strict_records(body, schema), failure)))
+    lines, is_json = interim_path(spark, "json-lines"), _one_value(body, StringType()).isNotNull()
+    sections.select(F.when(is_json, F.translate(body, "\r\n", "  ")).otherwise(failure)).write.text(lines)
+    return spark.read.json(lines, mode="FAILFAST")
