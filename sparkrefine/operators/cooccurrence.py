@@ -4,12 +4,13 @@ The input is a table of rosters: one row per unique ``group``, with its distinct
 a list. It is read more than once, so pass a stored table.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkrefine.operators.relational import dedupe_by_key, lookup
+from sparkrefine.operators.relational import dedupe_by_key, lookup, shared_values
 from sparkrefine.workspace import materialize
 
 # No row is ever expanded into more than TILE x TILE pairs; a group with more members counts as a crowd.
@@ -71,6 +72,32 @@ def _shared_crowds(pairs: DataFrame, crowd_seats: DataFrame) -> DataFrame:
     return lookup(visited, crowd_seats.hint("merge"), ["group", "member"], "semi").select(*_PAIR)
 
 
+def _as_rosters(seats: DataFrame) -> DataFrame:
+    return seats.groupBy("group").agg(F.sort_array(F.collect_list("member")).alias("members"))
+
+
+def _crowd_ties(
+    crowd_seats: DataFrame, regulars: DataFrame, enough: Callable[[Column, Column], Column], tile: int
+) -> DataFrame:
+    """``n_shared``, the common crowds, for all pairs of regulars that could be close through crowds alone.
+
+    Take each member's crowds from the smallest to the largest. At the first one that a close pair shares, both still
+    have enough crowds to come. So members are paired only in those rarest crowds of theirs, and the largest are just
+    looked up. Crowds with the same regulars count as one.
+    """
+    rosters = _as_rosters(lookup(crowd_seats, regulars, ["member"], "semi"))
+    distinct = rosters.groupBy("members").agg(F.min("group").alias("group"), F.count("*").alias("n_copies"))
+    seats = distinct.withColumn("size", F.array_size("members")).withColumn("member", F.explode("members"))
+    n_to_come = F.sum("n_copies").over(Window.partitionBy("member").orderBy(F.desc("size"), "group"))
+    seats = lookup(seats, regulars, ["member"]).withColumn("is_rare", enough(n_to_come, F.col("n_groups")))
+    seats = materialize(seats.select("member", "group", "n_copies", "is_rare"), "crowd-seats")
+
+    pairs = _shared_counts(_as_rosters(seats.where("is_rare")), tile).select(*_PAIR)
+    of_a, of_b = (seats.drop("is_rare").withColumnRenamed("member", side) for side in _PAIR)
+    shared = shared_values(pairs, of_a, of_b.drop("n_copies"), ["group"])
+    return shared.groupBy(*_PAIR).agg(F.sum("n_copies").alias("n_shared"))
+
+
 def _leaders(regulars: DataFrame) -> DataFrame:
     """For each set of crowds, the member with the fewest groups among those who are in just these crowds."""
     return dedupe_by_key(regulars, ["crowds"], [F.col("n_groups"), F.col("member")])
@@ -91,8 +118,8 @@ def close_ties(
     """The pairs that share at least ``min_shared`` groups, these being ``min_share`` of the groups of any.
 
     Two members who share nothing but crowds can only be close if crowds make up that share of the groups of each,
-    so only such regulars are paired there. All other candidates come from small groups, and their shared crowds are
-    then counted by lookup.
+    so only such regulars are paired there, and only in their rarest crowds. All other candidates come from small
+    groups, and their shared crowds are then counted by lookup.
 
     With ``only_connecting``, the result is just enough of the ties to connect the same members. Regulars who are in
     exactly the same crowds then count as one, their leader, who has the fewest groups: whoever is close to one of
@@ -114,9 +141,8 @@ def close_ties(
 
     regulars = members.where(enough(F.col("n_crowds"), F.col("n_groups")))
     paired = _leaders(regulars) if only_connecting else regulars
-    paired_seats = lookup(crowd_seats, paired, ["member"], "semi")
-    paired_rosters = paired_seats.groupBy("group").agg(F.collect_list("member").alias("members"))
-    in_crowds = materialize(_shared_counts(paired_rosters, tile).where(F.col("n_shared") >= min_shared), "crowd-ties")
+    in_crowds = _crowd_ties(crowd_seats, paired, enough, tile).where(F.col("n_shared") >= min_shared)
+    in_crowds = materialize(in_crowds, "crowd-ties")
 
     candidates = (
         _shared_counts(rosters.where(~is_crowd), tile)

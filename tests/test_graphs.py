@@ -6,6 +6,7 @@ from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sparkrefine.operators.components import connected_components, ties_by_overlap
 from sparkrefine.operators.cooccurrence import close_ties, shared_groups
@@ -128,6 +129,14 @@ def test_a_repeated_huge_group_is_one_team_without_its_pairs(spark):
     assert_rows(teams(crowds.union(own)).groupBy("team_size").count(), [(90_000, 90_000), (1, 10_000)])
 
 
+def test_overlapping_huge_crowds_list_no_pairs_although_their_members_differ_in_smaller_ones(spark):
+    huge = spark.range(2).selectExpr("-1 - id AS group", "sequence(20000 * id, 20000 * id + 99999) AS members")
+    small = spark.range(59_999).selectExpr("id", "sequence(2 * id, 2 * id + 3)")
+    ties = close_ties(huge.union(small), 3, Fraction(1, 5), tile=3, only_connecting=True)
+    # Each even member shares all groups with the next. Those in both crowds also share three with the next but one.
+    assert_rows(ties.groupBy(F.col("member_b") - F.col("member_a")).count(), [(1, 59_998), (2, 39_999)])
+
+
 def test_a_huge_group_is_never_expanded_into_pairs(spark):
     crowd = [f"m{number}" for number in range(100_000)]
     rosters = as_table(spark, [crowd, ["m1", "m2"]])
