@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrefine.functions.text import all_matches, one_line
-from sparkrefine.operators.columns import column
-from sparkrefine.operators.relational import lookup
-from sparkrefine.workspace import materialize
+from sparkrefine.operators.columns import column, unused_name
+from sparkrefine.operators.relational import lookup, sized_lookup
+from sparkrefine.workspace import materialize, table_lifetime
 
 
 def _words(text: Column) -> Column:
@@ -20,12 +20,11 @@ class TopicClassifier:
     """Complement naive Bayes (Rennie et al., 2003) over the distinct words of a text.
 
     It trains by counting, without iterations, and unlike the plain kind does not favour the frequent labels. The
-    model is three tables, so neither words nor labels are limited. A label's score for a text is its ``rate`` for
-    each word of the ``vocabulary`` in the text, plus the ``gain`` of each that was seen with that label.
+    model is two tables, so neither words nor labels are limited. A label's score for a text is its ``rate`` for each
+    word of the ``vocabulary`` in the text, plus the ``gain`` that the word's one row lists for that label.
     """
 
     vocabulary: DataFrame
-    gains: DataFrame
     labels: DataFrame
 
     @classmethod
@@ -35,40 +34,51 @@ class TopicClassifier:
         A word that occurs in a single text teaches nothing about others, and stays out of the vocabulary.
         """
         tagged = df.select(_words(column(text)).alias("words"), column(labels).alias("labels"))
-        examples = materialize(tagged.where(F.array_size("labels") > 0), "topic-examples")
-        counted = examples.select(F.explode("words").alias("word")).groupBy("word").count()
-        vocabulary = materialize(counted.where(F.col("count") > 1), "topic-words")
-        n_words, n_uses = vocabulary.agg(F.count("*"), F.sum("count")).first()
-
-        shares = examples.withColumn("share", 1 / F.array_size("labels")).withColumn("label", F.explode("labels"))
-        uses = shares.withColumn("word", F.explode("words"))
-        together = uses.groupBy("word", "label").agg(F.sum("share").alias("own"))
-        gain = F.log1p("count") - F.log1p(F.col("count") - F.col("own"))
-        gains = materialize(together.join(vocabulary, "word").withColumn("gain", gain), "topic-gains")
-
-        sizes = shares.groupBy("label").agg(F.count("*").alias("n_texts"))
-        totals = sizes.join(gains.groupBy("label").agg(F.sum("own").alias("own")), "label", "left").na.fill(0.0)
-        rate = F.log(F.greatest((n_uses or 0) + n_words - F.col("own"), F.lit(1.0)))
-        return cls(vocabulary, gains, materialize(totals.withColumn("rate", rate).drop("own"), "topic-labels"))
+        with table_lifetime(df.sparkSession, "topic-model") as keep:
+            examples = materialize(tagged.where(F.array_size("labels") > 0), "examples")
+            counted = examples.select(F.explode("words").alias("word")).groupBy("word").count()
+            common = materialize(counted.where(F.col("count") > 1), "words")
+            n_words, n_uses = common.agg(F.count("*"), F.sum("count")).first()
+
+            shares = examples.withColumn("share", 1 / F.array_size("labels")).withColumn("label", F.explode("labels"))
+            uses = shares.withColumn("word", F.explode("words"))
+            together = uses.groupBy("word", "label").agg(F.sum("share").alias("own")).join(common, "word")
+            gain = (F.log1p("count") - F.log1p(F.col("count") - F.col("own"))).alias("gain")
+            gains = F.collect_list(F.struct("label", "own", gain)).alias("gains")
+            vocabulary = keep(together.groupBy("word").agg(gains))
+
+            sizes = shares.groupBy("label").agg(F.count("*").alias("n_texts"))
+            owned = vocabulary.select(F.inline("gains")).groupBy("label").agg(F.sum("own").alias("own"))
+            totals = sizes.join(owned, "label", "left").na.fill(0.0)
+            rate = F.log(F.greatest((n_uses or 0) + n_words - F.col("own"), F.lit(1.0)))
+            return cls(vocabulary, keep(totals.withColumn("rate", rate).drop("own")))
+
+    def weigh_words(self, texts: DataFrame) -> DataFrame:
+        """``digest, word, gains`` for each distinct word of each row of ``digest, text``.
+
+        The vocabulary is broadcast if it is measured to be small. Otherwise a common word is dealt out to all tasks.
+        """
+        words = texts.select("digest", F.explode(_words(F.col("text"))).alias("word"))
+        return sized_lookup(words, self.vocabulary, ["word"], spread_by=["digest"])
 
     def predict(self, df: DataFrame, text: str, out: str) -> DataFrame:
         """Add the likeliest label of each text: the commonest if no word is known, null if there are no labels."""
         rarest, commonest = self.labels.agg(
             F.max(F.struct("rate", "label")).label, F.max(F.struct("n_texts", "label")).label
         ).first()
-        keyed = df.withColumn("_text", F.unhex(F.sha2(column(text), 256)))
-        words = keyed.select("_text", F.explode(_words(column(text))).alias("word")).distinct()
-
-        # Of the labels that share no word with a text, only the one with the highest rate can win. Pairing it with
-        # every word makes it a candidate, and counts the text's known words on the way.
-        stand_by = self.vocabulary.select("word", F.lit(rarest).cast("string"), F.lit(0.0), F.lit(1))
-        weights = self.gains.select("word", "label", "gain", F.lit(0).alias("is_counted")).union(stand_by)
-        sums = lookup(words, weights, ["word"]).groupBy("_text", "label")
-        sums = materialize(sums.agg(F.sum("gain").alias("gain"), F.sum("is_counted").alias("n_known")), "topic-sums")
-
-        n_known = sums.where(F.col("n_known") > 0).select("_text", "n_known")
-        candidates = lookup(sums.drop("n_known"), self.labels, ["label"]).join(n_known, "_text")
+        digest, chosen = (unused_name(name, [*df.columns, out]) for name in ("_digest", "_label"))
+        keyed = df.withColumn(digest, F.unhex(F.sha2(column(text), 256)))
+        texts = keyed.select(digest, column(text)).distinct().toDF("digest", "text")
+
+        # Of the labels that share no word with a text, only the one with the highest rate can win. Adding it to every
+        # known word makes it a candidate, and counts those words on the way.
+        stand_by = F.struct(F.lit(rarest), F.lit(0), F.lit(0)).cast("struct<label string, own double, gain double>")
+        weights = self.weigh_words(texts).select("digest", F.inline(F.concat("gains", F.array(stand_by))))
+        totals = F.sum("gain").alias("gain"), F.count_if(F.col("own") == 0).alias("n_known")
+        sums = materialize(weights.groupBy("digest", "label").agg(*totals), "topic-sums")
+
+        n_known = sums.where(F.col("n_known") > 0).select("digest", "n_known")
+        candidates = lookup(sums.drop("n_known"), self.labels, ["label"]).join(n_known, "digest")
         score = F.round(F.col("gain") + F.col("n_known") * F.col("rate"), 9)
-        best = candidates.groupBy("_text").agg(F.max(F.struct(score, "label")).label.alias("_label"))
-        label = F.coalesce("_label", F.lit(commonest))
-        return lookup(keyed, best, ["_text"]).withColumn(out, label).drop("_text", "_label")
+        best = candidates.groupBy("digest").agg(F.max(F.struct(score, "label")).label).toDF(digest, chosen)
+        return lookup(keyed, best, [digest]).withColumn(out, F.coalesce(chosen, F.lit(commonest))).drop(digest, chosen)
