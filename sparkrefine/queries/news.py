@@ -13,7 +13,7 @@ from sparkrefine.queries import inputs, sql_parts
 from sparkrefine.sources.keyed_table import KeyedTable
 from sparkrefine.sources.sinks import write_parquet
 from sparkrefine.sources.tables import read_as_stored, read_table
-from sparkrefine.workspace import scratch_path
+from sparkrefine.workspace import scratch_path, table_lifetime
 
 
 def news_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +46,9 @@ def news_people_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the clean, raw and people tables without publishing them, and describe each."""
     scrapes = read_table(spark, data_dir, "news_scrapes")
-    tables = news.news_tables(spark, scrapes, inputs.NEWS_SITE, inputs.LOAD_TIME)
-    return news.describe_news_tables(tables, inputs.LOAD_TIME)
+    with table_lifetime(spark, "news-summary") as keep:
+        tables = news.news_tables(spark, scrapes, inputs.NEWS_SITE, inputs.LOAD_TIME)
+        return keep(news.describe_news_tables(tables, inputs.LOAD_TIME))
 
 
 def news_full_run(spark: SparkSession, data_dir: str) -> DataFrame:

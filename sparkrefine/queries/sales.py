@@ -8,7 +8,7 @@ from sparkrefine.plans import sales, sales_loads
 from sparkrefine.queries import inputs, sql_parts
 from sparkrefine.sources.sinks import write_csv
 from sparkrefine.sources.tables import read_table
-from sparkrefine.workspace import scratch_path
+from sparkrefine.workspace import scratch_path, table_lifetime
 
 
 def seller_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,8 @@ SELLER_RANKING_SQL = f"SELECT id, revenue, row_num FROM {sql_parts.SELLER_RANKS}
 
 def seller_ranking_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the seller ranking to a new CSV folder without header, and return what the folder holds."""
-    return write_csv(seller_ranking(spark, data_dir), scratch_path(spark, "seller-ranking"))
+    with table_lifetime(spark):
+        return write_csv(seller_ranking(spark, data_dir), scratch_path(spark, "seller-ranking"))
 
 
 SELLER_RANKING_CSV_SQL = SELLER_RANKING_SQL

@@ -173,6 +173,28 @@ QUALIFY row_number() OVER (PARTITION BY belnr ORDER BY number, not_show, amount,
 """
 
 
+def dedupe_with_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With each ledger line's filled fields as one map: the entries of each document's first line by that map."""
+    ledger = read_table(spark, data_dir, "ledger_entries")
+    names = ledger.drop("belnr").columns
+    fields = F.map_from_arrays(F.lit(names), F.array(*(F.col(name).cast("string") for name in names)))
+    lines = ledger.select("belnr", F.map_filter(fields, lambda _, content: content.isNotNull()).alias("fields"))
+    firsts = relational.dedupe_by_key(lines, ["belnr"])
+    return firsts.select("belnr", F.explode_outer("fields").alias("field", "content"))
+
+
+DEDUPE_WITH_MAPS_SQL = """
+WITH lines AS (
+    SELECT belnr, list_filter([['amount', amount::VARCHAR], ['memo', memo], ['not_show', not_show::VARCHAR],
+                               ['number', number::VARCHAR], ['posted_on', posted_on::VARCHAR]],
+                              lambda entry: entry[2] IS NOT NULL) AS entries
+    FROM ledger_entries
+), firsts AS (SELECT belnr, min(entries) AS entries FROM lines GROUP BY belnr)
+SELECT belnr, entry[1] AS field, entry[2] AS content
+FROM (SELECT belnr, unnest(if(len(entries) > 0, entries, [NULL])) AS entry FROM firsts)
+"""
+
+
 def rank_globally(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ledger documents ranked by their total amount."""
     documents = read_table(spark, data_dir, "ledger_entries").groupBy("belnr").agg(F.sum("amount").alias("amount"))
