@@ -102,47 +102,52 @@ def _part(number: Column, turns_per_part: int) -> Column:
     return F.call_function("div", number, F.lit(turns_per_part))
 
 
-def has_several_parts(turns_per_part: int = TURNS_PER_PART) -> Column:
-    """An aggregate over a conversation's rows: whether :func:`format_conversations` renders it in several parts."""
-    part = _part(_turn_number(), turns_per_part)
-    return (F.min(part) < F.max(part)) | (F.count("*") > turns_per_part)
+def long_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """A stored table of each ``conv_id`` that :func:`format_conversations` renders in several parts. No text is read.
+
+    It ``is_crowded`` if tied or missing turn numbers would overfill a part.
+    """
+    parts = turns.groupBy("conv_id", _part(_turn_number(), turns_per_part)).count()
+    sized = parts.groupBy("conv_id").agg((F.max("count") > turns_per_part).alias("is_crowded"), F.count("*").alias("n"))
+    return materialize(sized.where(F.col("is_crowded") | (F.col("n") > 1)).drop("n"), "long-conversations")
 
 
-def _deal_into_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _deal_into_parts(turns: DataFrame, long_ones: DataFrame, turns_per_part: int) -> DataFrame:
     """``conv_id, number, source, part``, with at most ``turns_per_part`` rows in a part.
 
-    Turn numbers give the parts without a sort. Where tied or missing ones would overfill a part, the turns of that
-    conversation are numbered anew by a parallel sort.
+    Turn numbers give the parts without a sort. The turns of a crowded conversation are numbered anew by a parallel one.
     """
     source = _turn(F.coalesce("role", F.lit("")), F.coalesce("text", F.lit("")))
     numbered = turns.select("conv_id", _turn_number().alias("number"), source.alias("source"))
-    part = _part(F.col("number"), turns_per_part)
-    overfull = numbered.groupBy("conv_id", part).count().where(F.col("count") > turns_per_part)
-    crowded_ids = materialize(overfull.select("conv_id").distinct(), "crowded-conversations")
-    if not crowded_ids.isEmpty():
+    if not (crowded_ids := long_ones.where("is_crowded")).isEmpty():
         sound, crowded = (lookup(numbered, crowded_ids, ["conv_id"], how) for how in ("left_anti", "left_semi"))
         ranked = rank_within(crowded, ["conv_id"], "conv_id", tie_break=["number", "source"])
         numbered = sound.union(ranked.select("conv_id", F.col("row_num") - 1, "source"))
-    return numbered.withColumn("part", part)
+    return numbered.withColumn("part", _part(F.col("number"), turns_per_part))
 
 
 def format_conversations(
-    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = TURNS_PER_PART
+    turns: DataFrame,
+    loss_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
+    long_ones: DataFrame | None = None,
 ) -> DataFrame:
     """Render rows of ``conv_id, turn, role, text`` as ``conv_id, part, formatted, loss_spans, n_turns, n_escaped``.
 
     ``loss_spans`` covers the texts of the ``loss_roles``, in code points of ``formatted`` from 0 with the stop
     excluded. A part has at most ``turns_per_part`` turns, however they are numbered, so a huge conversation is spread
     over many rows and tasks; its parts, joined in order, are its whole rendering. Each part is parsed once more as a
-    whole, and the job fails rather than emit one that differs from its source.
+    whole, and the job fails rather than emit one that differs from its source. ``long_ones`` spares the count of
+    :func:`long_conversations` where it has been made.
 
     A null role or text is empty. Turns without a number come last, tied turns are ordered by role and text, and
-    repeated rows are all rendered. Rows without ``conv_id`` form one conversation. Other columns are ignored.
+    repeated rows are all rendered. Rows without ``conv_id`` form one conversation. Other columns are ignored, and an
+    empty table gives no rows.
     """
     if turns_per_part < 1:
         raise ValueError("a part has at least one turn")
-    numbered = _deal_into_parts(turns, turns_per_part)
-    parts = numbered.groupBy("conv_id", "part").agg(
+    long_ones = long_conversations(turns, turns_per_part) if long_ones is None else long_ones
+    parts = _deal_into_parts(turns, long_ones, turns_per_part).groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list(F.struct("number", "source"))).source.alias("sources")
     )
     sources, escaped, formatted = F.col("sources"), F.col("escaped"), F.col("formatted")
@@ -159,3 +164,44 @@ def format_conversations(
         F.size(sources).alias("n_turns"),
         F.size(changed).alias("n_escaped"),
     )
+
+
+def _read_back(parts: DataFrame) -> DataFrame:
+    """Each part parsed where it lies: its turns ``spelled`` as role and text on lines, and its text under ``loss``."""
+    formatted, line_feed = F.col("formatted"), F.lit("\n")
+    spelled = F.transform("turns", lambda turn: F.concat(turn.role, line_feed, turn.text, line_feed))
+    return parts.withColumn("turns", parse_turns(formatted)).select(
+        "conv_id",
+        "part",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+        F.array_join(spelled, "").alias("spelled"),
+        F.array_join(masked_texts(formatted, F.col("loss_spans")), "").alias("loss"),
+    )
+
+
+def round_trip_digests(turns: DataFrame) -> DataFrame:
+    """Format the conversations, and describe each by what is parsed back, for comparison with another system's output.
+
+    The columns are ``conv_id, n_turns, turns_sha256`` (of each role and text, followed by a line feed), ``loss_chars,
+    loss_sha256`` (of all text under the loss mask) and ``formatted_chars``.
+
+    A SHA-256 cannot be taken in pieces. So the bytes to be hashed, and only those of a conversation of several parts,
+    are gathered in one row, which Spark limits to 2 GB. :func:`format_conversations` has no such limit.
+    """
+    long_ones = long_conversations(turns)
+    short, long = (lookup(turns, long_ones, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    whole = _read_back(format_conversations(short, long_ones=long_ones.limit(0))).drop("part")
+    if not long_ones.isEmpty():
+        sums = (F.sum(name) for name in ("n_turns", "formatted_chars"))
+        in_order = F.sort_array(F.collect_list(F.struct("part", "spelled", "loss")))
+        pieces = _read_back(format_conversations(long, long_ones=long_ones)).groupBy("conv_id")
+        whole = whole.union(pieces.agg(*sums, F.array_join(in_order.spelled, ""), F.array_join(in_order.loss, "")))
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2("spelled", 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )

@@ -1,14 +1,19 @@
 """What the operators must return, computed by brute force over pairs of id and text."""
 
+import hashlib
+import math
 import re
+import struct
+import unicodedata
 import zlib
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from xxhash import xxh64_intdigest
 
 from tests.llm.corpus import vocabulary
 
@@ -101,6 +106,49 @@ def source_targets(sizes, weights, total_share, max_epochs):
     return targets
 
 
+def _draw_key(doc_id, text):
+    """Spark's xxhash64 starts from 42, and hashes each argument with the hash so far as its seed."""
+    lot = 42
+    for data in struct.pack("<i", 0), struct.pack("<q", doc_id), struct.pack("<Q", xxh64_intdigest(text.encode(), 42)):
+        lot = xxh64_intdigest(data, lot)
+    n_prose = sum(character in SPACES or unicodedata.category(character)[0] in "LM" for character in text)
+    return -math.log(((lot >> 12) + 0.5) / 2**52) / max(n_prose / max(len(text), 1), 1e-6)
+
+
+def source_mix(rows):
+    """Id, size, source size, target and taken words for triples of id, text and source, under weights 3, 1 and 2."""
+    sources = defaultdict(list)
+    for doc_id, text, source in rows:
+        sources[source].append((_draw_key(doc_id, text or ""), doc_id, len(words_of(text))))
+    sizes = {source: sum(size for *_, size in own) for source, own in sources.items()}
+    weights = {s: [3, 1, 2][place % 3] for place, s in enumerate(sorted(sources, key=lambda s: (s is None, s)))}
+    for source, target in source_targets(sizes, weights, 1.5, 2).items():
+        epochs, budget = divmod(target, sizes[source] or 1)
+        for _, doc_id, size in sorted(sources[source]):
+            yield doc_id, size, sizes[source], float(target), size * int(epochs + (size / 2 < budget))
+            budget -= size
+
+
+def posteriors(all_votes):
+    """The label model's probability for each document, by expectation-maximisation over the documents one by one."""
+    belief, n_rules = {-1: 0.02, 0: 0.38, 1: 0.6}, len(all_votes[0])
+    chances, change = [max(1 - votes.count(-1) / 2, 0) for votes in all_votes], 1
+    while change > 1e-11:
+        n_good, on_good, on_bad = sum(chances), Counter(), Counter()
+        for votes, chance in zip(all_votes, chances):
+            on_good.update(dict.fromkeys(enumerate(votes), chance))
+            on_bad.update(dict.fromkeys(enumerate(votes), 1 - chance))
+        factors = {}
+        for rule, vote in product(range(n_rules), belief):
+            if_good = (on_good[rule, vote] + belief[vote]) / (n_good + 1)
+            if_bad = (on_bad[rule, vote] + belief[-vote]) / (len(chances) - n_good + 1)
+            factors[rule, vote] = (min if vote < 0 else max)(if_good / if_bad, 1)
+        prior = max((n_good + 1) / (len(chances) - n_good + 1), 1)
+        updated = [1 - 1 / (1 + prior * math.prod(map(factors.get, enumerate(votes)))) for votes in all_votes]
+        chances, change = updated, math.dist(updated, chances)
+    return chances
+
+
 def library_encoder(name):
     if name.endswith(".model"):
         return SentencePieceProcessor(model_file=vocabulary(name)).encode
@@ -114,3 +162,17 @@ def exported(rows):
         ids = np.array(encode(text) + [1], "<u4")
         yield doc_id, start, len(ids), zlib.crc32(ids)
         start += len(ids)
+
+
+def sha(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def chat_digests(turns):
+    conversations = defaultdict(list)
+    for conv_id, turn, role, text in turns:
+        conversations[conv_id].append((turn is None, turn, role or "", text or ""))
+    for conv_id, own in conversations.items():
+        said = [row[2:] for row in sorted(own)]
+        loss = "".join(text for role, text in said if role == "assistant")
+        yield conv_id, len(said), sha("".join(f"{role}\n{text}\n" for role, text in said)), len(loss), sha(loss)

@@ -6,7 +6,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sparkrefine.llm.chat import format_conversations, has_several_parts, masked_texts, parse_turns
+from sparkrefine.llm.chat import format_conversations, long_conversations, masked_texts, parse_turns, round_trip_digests
+from tests.llm import plain
 from tests.support.frames import assert_rows, plan_of, values_of
 
 TURNS = "conv_id long, turn long, role string, text string, source string, part string"
@@ -78,7 +79,14 @@ def test_tied_or_missing_turn_numbers_overfill_no_part(spark, conv_id, n_numbers
     ordered = [turn[2:] for turn in sorted(crowd, key=lambda turn: (turn[1] or 0, turn[3]))]
     others = [(2, 0, [("user", "a")] * 2), (3, 0, [("user", "b")]), (3, 1, [("", "c")])]
     assert_rows(parts, [*others, *((conv_id, part, ordered[256 * part :][:256]) for part in range(11))])
-    assert_rows(turns.groupBy("conv_id").agg(has_several_parts()), [(conv_id, True), (2, False), (3, True)])
+    assert_rows(long_conversations(turns), [(conv_id, True), (3, False)])
+
+
+def test_digests_of_generated_long_and_crowded_conversations_equal_those_of_their_sources(spark, data_root):
+    generated = spark.read.parquet(f"{data_root}/sf0.001/conversations.parquet")
+    long = spark.range(1400).selectExpr("-1 - id % 2", "id % 2 * id", "if(id % 3 = 0, NULL, 'assistant')", "id || '<|'")
+    turns = generated.union(long)
+    assert_rows(round_trip_digests(turns).drop("formatted_chars"), plain.chat_digests(turns.collect()))
 
 
 def test_no_turns_give_no_conversations(spark):
