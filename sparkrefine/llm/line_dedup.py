@@ -177,7 +177,8 @@ def dedupe_lines(docs: DataFrame, min_chars: int = 10, n_batches: int = 4, fanou
 
     Every input row is returned: ``text`` becomes the other lines joined by line feeds, and ``n_lines`` and
     ``n_dropped`` are added. The first document with a key keeps all its lines with it, and so do other rows with
-    that id. A row without an id neither loses lines nor costs others any.
+    that id. A row without an id neither loses lines nor costs others any. A null text is one empty line, the added
+    columns replace any of their name, and an empty table gives no rows.
 
     The table goes through a new :class:`LineIndex` in up to ``n_batches`` ranges of ascending ids. Where these are
     cut does not change the result.

@@ -58,7 +58,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """Remove each word covered by a run of ``window`` words that a document with a smaller id has too.
 
     Every input row is returned. ``text`` becomes the kept words joined by one space, and ``n_words``, ``n_removed``
-    and ``removed``, the maximal intervals as word positions from 0 with the stop excluded, are added.
+    and ``removed``, the maximal intervals as word positions from 0 with the stop excluded, are added in place of
+    any columns of those names. A null text has no words, and an empty table gives no rows.
 
     Words are compared as they are, and windows are judged on the input. Repeats within a document, or between rows
     with one id, stay. A row without an id neither loses words nor costs others any. Windows are compared by 64-bit

@@ -95,7 +95,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 2**16,
 
     A ``.model`` file is read by sentencepiece and any other by tokenizers. No special tokens are added, and nothing is
     truncated or padded. Texts of more than ``chunk_chars`` code points are counted in chunks; neither that size nor
-    ``overlap`` changes a count. A null text is empty, ids may be null or repeated, and other columns are ignored.
+    ``overlap`` changes a count. A null text is empty, ids may be null or repeated, other columns are ignored, and an
+    empty table gives no rows.
     """
     if min(chunk_chars, overlap) < 1:
         raise ValueError("chunks and overlaps have at least one character")
