@@ -10,6 +10,8 @@ import math
 import string
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrefine.llm.documents import WORD, whole_text
-from sparkrefine.llm.views import CONTENT_SLOTS, CUE_SLOTS, METADATA_SLOTS, Cues, content_view, metadata_view
+from sparkrefine.llm.views import Cues, content_view, metadata_view
 from sparkrefine.llm.words import flat, text_slices
 from sparkrefine.operators.relational import lookup
 from sparkrefine.workspace import interim_tables, materialize
 
-VIEWS = {"content": CONTENT_SLOTS, "metadata": METADATA_SLOTS}
+VIEWS = ("content", "metadata")
 TAGS = ("source", "lang")
 
 _TEACHER = {"content": "metadata", "metadata": "content"}
@@ -47,19 +49,19 @@ def _with_constant(*columns: np.ndarray) -> np.ndarray:
     return np.column_stack([*columns, np.ones(len(columns[0]))])
 
 
-def _inputs(examples: pa.RecordBatch | pa.Table) -> dict[str, np.ndarray]:
+def _inputs(examples: pa.RecordBatch | pa.Table, widths: Mapping[str, int]) -> dict[str, np.ndarray]:
     """Each view as a matrix with a row for each example."""
     raw = {view: np.frombuffer(b"".join(examples[view].to_pylist()), np.uint8) for view in VIEWS}
-    return {view: _with_constant(raw[view].reshape(-1, n_slots) / 255) for view, n_slots in VIEWS.items()}
+    return {view: _with_constant(raw[view].reshape(len(examples), widths[view]) / 255) for view in VIEWS}
 
 
-def _fit_logistic(inputs: np.ndarray, targets: np.ndarray, usual: Sequence[float]) -> np.ndarray:
-    """Logistic weights for targets of -1 and 1, drawn towards ``usual`` by a standard normal prior."""
+def _loss(inputs: np.ndarray, targets: np.ndarray, usual: Sequence[float], weights: np.ndarray) -> float:
+    return np.logaddexp(0, -targets * (inputs @ weights)).sum() + ((weights - usual) ** 2).sum() / 2
 
-    def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, -targets * (inputs @ weights)).sum() + ((weights - usual) ** 2).sum() / 2
 
-    weights = np.array(usual)
+def _fit_logistic(inputs: np.ndarray, targets: np.ndarray, usual: Sequence[float]) -> np.ndarray:
+    """Logistic weights for targets of -1 and 1, drawn towards ``usual`` by a standard normal prior."""
+    weights, loss = np.array(usual), partial(_loss, inputs, targets, usual)
     for _ in range(50):
         chances = _sigmoid(inputs @ weights)
         slope = inputs.T @ (chances - (targets > 0)) + weights - usual
@@ -72,6 +74,19 @@ def _fit_logistic(inputs: np.ndarray, targets: np.ndarray, usual: Sequence[float
     return weights
 
 
+def _fit_rising(inputs: np.ndarray, targets: np.ndarray, usual: Sequence[float]) -> np.ndarray:
+    """Like :func:`_fit_logistic`, where no weight but the last is negative: a view's approval never lowers a score.
+
+    The best such weights are the free optimum with some of them held at zero, so each choice of those is tried.
+    """
+    candidates = []
+    for is_free in product([True, False], repeat=len(usual) - 1):
+        weights, free = np.zeros(len(usual)), np.array([*is_free, True])
+        weights[free] = _fit_logistic(inputs[:, free], targets, np.array(usual)[free])
+        candidates += [weights] if (weights[:-1] >= 0).all() else []
+    return min(candidates, key=lambda weights: _loss(inputs, targets, usual, weights))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Each view's weights, which give calibrated log-odds; how the views blend; and the pseudo-labels each has had."""
@@ -95,7 +110,7 @@ class QualityModel:
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                inputs = _inputs(batch)
+                inputs = _inputs(batch, {view: len(own) - 1 for view, own in self.weights.items()})
                 chances, others = self.probabilities(inputs)
                 others |= {name: model.probabilities(inputs)[0] for name, model in further.items()}
                 verdict = {"doc_id": batch["doc_id"], "quality_score": chances, "kept": chances >= 0.5}
@@ -112,8 +127,6 @@ def describe_documents(docs: DataFrame, tags: Sequence[str] = TAGS, cues: Cues =
     ``tags`` names columns of page metadata, and ``cues`` come from :func:`choose_cues`. A model scores only
     documents that were described with the same ones as those it learned from.
     """
-    if len(cues) > CUE_SLOTS:
-        raise ValueError(f"the content view has room for {CUE_SLOTS} groups of cues")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -169,17 +182,21 @@ def _in_few_tasks(examples: DataFrame) -> DataFrame:
     return examples.coalesce(max(cores, math.ceil(examples.count() / _EXAMPLES_PER_TASK)))
 
 
-def _moments(examples: DataFrame, teachers: QualityModel | None, confidence: float, pseudo_weight: float):
+def _moments(
+    examples: DataFrame, widths: dict[str, int], teachers: QualityModel | None, confidence: float, pseudo_weight: float
+) -> dict[str, np.ndarray]:
     """For each view, the weighted sums of products of its inputs, its target and a mark for pseudo-labels."""
     sure = np.log(confidence / (1 - confidence))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for batch in batches:
-            inputs, given = _inputs(batch), batch["target"].to_numpy()
+            inputs, given = _inputs(batch, widths), batch["target"].to_numpy()
+            opinions = {view: inputs[view] @ teachers.weights[view] if teachers else 0 * given for view in VIEWS}
             for view, teacher in _TEACHER.items():
-                opinion = inputs[teacher] @ teachers.weights[teacher] if teachers else np.zeros(len(batch))
-                is_pseudo = (given == 0) & (np.abs(opinion) > sure)
+                opinion = opinions[teacher]
+                objection = np.maximum(-np.sign(opinion) * opinions[view], 0)
+                is_pseudo = (given == 0) & (np.abs(opinion) - objection > sure)
                 used = is_pseudo | (given != 0)
                 rows = np.column_stack([inputs[view], np.where(is_pseudo, np.sign(opinion), given), is_pseudo])[used]
                 rows[is_pseudo[used], :-1] *= pseudo_weight**0.5
@@ -196,18 +213,19 @@ def _moments(examples: DataFrame, teachers: QualityModel | None, confidence: flo
     totals = sorted(partial_sums.groupBy("view", "row").applyInArrow(merge, schema).collect())
     return {
         view: np.array([row.sums for row in totals if row.view == view] or np.zeros((n_slots + 3, n_slots + 3)))
-        for view, n_slots in VIEWS.items()
+        for view, n_slots in widths.items()
     }
 
 
 def _solve(moments: dict[str, np.ndarray], held_back: pa.Table) -> QualityModel:
     """Fit each view by ridge regression, scale it by Platt's method, and fit the blend."""
-    inputs, targets, weights = _inputs(held_back), held_back["target"].to_numpy(), {}
+    inputs = _inputs(held_back, {view: len(sums) - 3 for view, sums in moments.items()})
+    targets, weights = held_back["target"].to_numpy(), {}
     for view, sums in moments.items():
         margin = np.linalg.solve(sums[:-2, :-2] + _RIDGE * np.eye(len(sums) - 2), sums[:-2, -2])
-        scale, shift = _fit_logistic(_with_constant(inputs[view] @ margin), targets, _USUAL_SCALE)
+        scale, shift = _fit_rising(_with_constant(inputs[view] @ margin), targets, _USUAL_SCALE)
         weights[view] = np.append(scale * margin[:-1], scale * margin[-1] + shift)
-    blend = _fit_logistic(_with_constant(*(inputs[view] @ weights[view] for view in VIEWS)), targets, _USUAL_BLEND)
+    blend = _fit_rising(_with_constant(*(inputs[view] @ weights[view] for view in VIEWS)), targets, _USUAL_BLEND)
     return QualityModel(weights, blend, {view: round(sums[-1, -1]) for view, sums in moments.items()})
 
 
@@ -222,8 +240,9 @@ def co_train(
 ) -> QualityModel:
     """Learn from rows of :func:`describe_documents` and a table of ``doc_id`` and a ``label`` of 0 or 1.
 
-    A view passes on a pseudo-label when its calibrated probability exceeds ``confidence``; such an example weighs
-    ``pseudo_weight`` of a labelled one. Pseudo-labels are given anew in each exchange, so an early mistake can heal.
+    A view passes on a pseudo-label when its calibrated probability exceeds ``confidence`` even after the other's
+    objection, if any, is taken off. A weak view thus cannot teach away what a strong one has found. Such an example
+    weighs ``pseudo_weight`` of a labelled one. Pseudo-labels are given anew in each exchange, so a mistake can heal.
     A fifth of the labels is held back, and at most ``max_calibration_rows`` of those are used to calibrate. Everything
     else covers all documents.
 
@@ -235,9 +254,10 @@ def co_train(
         examples = store(lookup(described.select("doc_id", *VIEWS), targets, ["doc_id"]).na.fill(0.0, ["target"]))
         held_back = _sample(examples.where(_is_held_back()), max_calibration_rows).toArrow()
         training = _in_few_tasks(examples).where(~_is_held_back())
-        model = None
+        example = examples.select(*VIEWS).first()
+        model, widths = None, {view: len(example[view]) if example else 0 for view in VIEWS}
         for _ in range(1 + exchanges):
-            model = _solve(_moments(training, model, confidence, pseudo_weight), held_back)
+            model = _solve(_moments(training, widths, model, confidence, pseudo_weight), held_back)
         return model
 
 
@@ -254,8 +274,8 @@ def classify_quality(
     ``further_labels``, such as toxicity, are learned the same way and reported beside the verdict. Each label's cue
     words come from at most ``max_cue_rows`` labelled documents.
 
-    A null text is empty and a null tag is a value like any other. Ids may be null or repeated, and other columns are
-    ignored.
+    A null text is empty and a null tag is a value like any other. Ids may be null or repeated, other columns are
+    ignored, and an empty table gives no rows. Labels of a single class put every document in that class.
     """
     names = ["quality", *further_labels]
     cues = [group for name in names for group in choose_cues(docs, labels, name, max_cue_rows)]

@@ -1,4 +1,8 @@
-"""Two views of a document for co-training, each a fixed number of bytes: what it says, and what kind of page it is."""
+"""Two views of a document for co-training, each a row of bytes: what it says, and what kind of page it is.
+
+They share no feature. The metadata view sees only a page's tags, its size and where its lines break, so replacing
+every other byte of a text leaves it as it is.
+"""
 
 import string
 from collections.abc import Sequence
@@ -9,13 +13,9 @@ import pyarrow.compute as pc
 
 from sparkrefine.llm.words import Words, changes, hash_strings, split_words
 
-_BYTE_SLOTS, _WORD_SLOTS = 128, 125
-
-CUE_SLOTS = 20
-CONTENT_SLOTS = _BYTE_SLOTS + _WORD_SLOTS + CUE_SLOTS + 3
-METADATA_SLOTS = 256
+_BYTE_SLOTS, _WORD_SLOTS, _TAG_SLOTS = 128, 125, 96
 
-# The metadata view has this many slots for each layout measure; the hashed tags share the rest.
+# A measure is given as a mark for one of this many ranges.
 _STEPS = 20
 
 Cues = Sequence[Sequence[str]]
@@ -42,15 +42,36 @@ def _distinct_per_row(rows: np.ndarray, hashes: np.ndarray, n_rows: int) -> tupl
 def _cue_marks(words: Words, cues: Cues) -> np.ndarray:
     """For each text and group of cues, whether it has one of them, whatever the case and outer punctuation."""
     bare, rows = pc.utf8_trim(pc.utf8_lower(words.vocabulary), string.punctuation), words.rows()
-    marks = np.zeros((len(words.offsets) - 1, CUE_SLOTS))
+    marks = np.zeros((len(words.offsets) - 1, len(cues)))
     for slot, group in enumerate(cues):
         is_cue = pc.is_in(bare, pa.array(group, bare.type)).to_numpy(zero_copy_only=False)
         marks[rows[is_cue[words.codes]], slot] = 1
     return marks
 
 
+def _marks(measures: Sequence[np.ndarray], more_slots: np.ndarray | None = None, n_more: int = 0) -> np.ndarray:
+    """A row of length 1 with a mark for the range of each measure, and for each of ``more_slots`` after those."""
+    slots = np.minimum(np.column_stack(measures), _STEPS - 1).astype(int) + _STEPS * np.arange(len(measures))
+    if more_slots is not None:
+        slots = np.hstack([slots, _STEPS * len(measures) + more_slots])
+    marks = np.zeros((len(slots), _STEPS * len(measures) + n_more))
+    np.put_along_axis(marks, slots, slots.shape[1] ** -0.5, axis=1)
+    return marks
+
+
+def _texture(texts: pa.Array) -> np.ndarray:
+    """How long the words are, how many table cells there are, how well a text compresses, and how far from ASCII."""
+    codec = pa.Codec("zstd", compression_level=1)
+    n_stored = np.array([len(codec.compress(text.as_buffer())) for text in texts])
+    n_bytes = pc.binary_length(texts).to_numpy() + 1.0
+    n_gaps, n_cells = (pc.count_substring(texts, mark).to_numpy() + 1.0 for mark in " |")
+    bytes_per_char = n_bytes / (pc.utf8_length(texts).to_numpy() + 1)
+    per_gap = [1.5 * n_bytes / n_gaps, 10 * (n_cells - 1) / n_gaps, 3 * n_stored / n_gaps]
+    return _marks([*per_gap, 24 * n_stored / n_bytes, 40 * (bytes_per_char - 1)])
+
+
 def content_view(texts: pa.Array, cues: Cues) -> np.ndarray:
-    """The mix of bytes, the mix of hashed words, the cue words, and how varied the words and word pairs are."""
+    """The mixes of bytes and of hashed words, how varied words and word pairs are, the texture, and the cues."""
     encoded = texts.cast(pa.large_binary()).to_pylist()
     byte_counts = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in encoded])
     byte_counts[:, 0] += byte_counts[:, _BYTE_SLOTS:].sum(axis=1)
@@ -64,31 +85,11 @@ def content_view(texts: pa.Array, cues: Cues) -> np.ndarray:
     n_pairs, _ = _distinct_per_row(rows, 3 * hashes + np.roll(hashes, 1) * ~changes(rows), len(texts))
     variety = np.column_stack([n_distinct, commonest, n_pairs]) / np.maximum(np.diff(words.offsets), 1)[:, None]
     mixes = _root_shares(byte_counts[:, :_BYTE_SLOTS]), _root_shares(word_counts)
-    return _as_bytes(np.hstack([*mixes, _cue_marks(words, cues), variety]))
+    return _as_bytes(np.hstack([*mixes, variety, _texture(texts), _cue_marks(words, cues)]))
 
 
 def metadata_view(texts: pa.Array, tag_hashes: np.ndarray) -> np.ndarray:
-    """Marks for a page's tags, such as source and language, and for the ranges of its size and layout measures.
-
-    These are what a crawl index records of a page without reading it.
-    """
-    codec = pa.Codec("zstd", compression_level=1)
-    n_stored = np.array([len(codec.compress(text.as_buffer())) for text in texts])
-    n_bytes = pc.binary_length(texts).to_numpy() + 1.0
-    n_lines, n_gaps, n_cells = (pc.count_substring(texts, mark).to_numpy() + 1.0 for mark in "\n |")
-    measures = [
-        np.log2(n_bytes),
-        np.log2(n_lines),
-        1.5 * np.log2(n_bytes / n_lines),
-        1.5 * n_bytes / n_gaps,
-        10 * (n_cells - 1) / n_gaps,
-        24 * n_stored / n_bytes,
-        3 * n_stored / n_gaps,
-        40 * (n_bytes / (pc.utf8_length(texts).to_numpy() + 1) - 1),
-    ]
-    steps = np.minimum(np.column_stack(measures), _STEPS - 1).astype(int) + _STEPS * np.arange(len(measures))
-    first_tag_slot = _STEPS * len(measures)
-    slots = np.hstack([steps, first_tag_slot + tag_hashes % (METADATA_SLOTS - first_tag_slot)])
-    marks = np.zeros((len(texts), METADATA_SLOTS))
-    np.put_along_axis(marks, slots, slots.shape[1] ** -0.5, axis=1)
-    return _as_bytes(marks)
+    """Marks for a page's tags, such as source and language, and for its bytes, its lines and their mean length."""
+    n_bytes, n_lines = pc.binary_length(texts).to_numpy() + 1.0, pc.count_substring(texts, "\n").to_numpy() + 1.0
+    sizes = [np.log2(n_bytes), np.log2(n_lines), 1.5 * np.log2(n_bytes / n_lines)]
+    return _as_bytes(_marks(sizes, tag_hashes % _TAG_SLOTS, _TAG_SLOTS))
