@@ -5,15 +5,16 @@ measured, counted and scored with DataFrame functions only. The fit needs just t
 pattern of votes, of which k rules allow at most 3 ** k.
 """
 
+import warnings
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrefine.functions.arrays import let
-from sparkrefine.llm.documents import IDENTITY, WHITE_SPACE, WORD, identified_texts, without
+from sparkrefine.llm.documents import IDENTITY, WHITE_SPACE, WORD, identified, whole_text
 from sparkrefine.workspace import materialize
 
 BAD, ABSTAIN, GOOD = -1, 0, 1
@@ -29,7 +30,7 @@ STOP_WORDS = """
 # Before any data is seen: how often a rule votes bad, abstains and votes good on a good document. On a bad one the
 # order is reversed. The belief weighs as much as one document.
 _BELIEF = np.array([0.02, 0.38, 0.6])
-_MAX_PASSES, _TOLERANCE = 500, 1e-9
+_TOLERANCE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -73,11 +74,15 @@ def _repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > 3, let(F.sort_array(windows), count_covered)).otherwise(0)
 
 
-def measure_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_hash`` and the counts that the rules look at, each over the whole text."""
+def measure_texts(docs: DataFrame, with_row: bool = False) -> DataFrame:
+    """``doc_id``, ``text_hash`` and the counts that the rules look at, each over the whole text.
+
+    ``with_row`` keeps the input row too, as the struct ``row``.
+    """
+    carried = [*IDENTITY, "row"] if with_row else IDENTITY
     words, lines, marks = F.col("words"), F.col("lines"), F.col("marks")
-    parts = identified_texts(docs).select(
-        *IDENTITY,
+    parts = identified(docs, whole_text().alias("text"), F.struct("*").alias("row")).select(
+        *carried,
         F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"),
         F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "").alias("lines"),
         F.regexp_replace("text", r"[a-z\s\p{Ll}\p{Lo}\p{M}]+", "").alias("marks"),
@@ -95,7 +100,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "n_odd_marks": F.regexp_count(marks, F.lit(r"""[^\p{L}\p{N}\p{Pd}\p{Pi}\p{Pf}.,;:?'"()]""")),
         "n_sentence_ends": F.regexp_count(marks, F.lit("[.!?。]")),
     }
-    return parts.select(*IDENTITY, *(count.cast("long").alias(name) for name, count in counts.items()))
+    return parts.select(*carried, *(count.cast("long").alias(name) for name, count in counts.items()))
 
 
 @dataclass(frozen=True)
@@ -106,10 +111,11 @@ class LabelModel:
     good_share: float
     if_good: np.ndarray
     if_bad: np.ndarray
+    has_converged: bool = True
 
     @classmethod
-    def fit(cls, measures: DataFrame, rules: Sequence[Rule] = RULES) -> "LabelModel":
-        """Estimate the model from the votes on all documents."""
+    def fit(cls, measures: DataFrame, rules: Sequence[Rule] = RULES, max_passes: int = 20_000) -> "LabelModel":
+        """Estimate the model from the votes on all documents. If it has not settled in ``max_passes``, it says so."""
         patterns = sorted(measures.groupBy(_votes(rules)).count().collect())
         choices = np.array([votes for votes, _ in patterns], int).reshape(len(patterns), len(rules)) - BAD
         cast, counts = np.eye(3)[choices], np.array([count for _, count in patterns], float)
@@ -119,15 +125,16 @@ class LabelModel:
 
         # A document that two rules object to starts as bad, one with a single objection as undecided.
         chances = np.maximum(1 - cast[:, :, 0].sum(axis=1) / 2, 0)
-        for _ in range(_MAX_PASSES):
+        for _ in range(max_passes):
             good, bad = counts * chances, counts * (1 - chances)
             share = (good.sum() + 1) / (counts.sum() + 2)
             model = cls(rules, share, vote_rates(good, _BELIEF), vote_rates(bad, _BELIEF[::-1]))
             log_odds = model.prior_log_odds() + np.tensordot(cast, model.evidence(), 2)
             before, chances = chances, np.exp(-np.logaddexp(0, -log_odds))
             if np.allclose(before, chances, rtol=0, atol=_TOLERANCE):
-                break
-        return model
+                return model
+        warnings.warn(f"the label model has not converged in {max_passes} passes", RuntimeWarning, stacklevel=2)
+        return replace(model, has_converged=False)
 
     def prior_log_odds(self) -> float:
         """Never below even, so that it takes a rule's objection to reject a document."""
@@ -162,15 +169,17 @@ def judge_quality(
     min_probability: float = 0.5,
     min_words: int = 50,
     max_repeat_percent: int = 50,
+    with_row: bool = False,
 ) -> DataFrame:
     """For each row, :func:`measure_texts` and ``base_failed``, ``votes``, ``quality_probability`` and ``kept``.
 
     A text fails the base if it has fewer than ``min_words``, as null and empty ones do, or if more than
     ``max_repeat_percent`` of them are in repeated three-word windows. Any other is kept if the label model gives it
-    ``min_probability`` or more, so one unreliable rule cannot reject it. The verdict depends on the text alone; ids
-    may be null or repeated, and other columns are ignored.
+    ``min_probability`` or more, so one unreliable rule cannot reject it. A verdict depends on the text and on the
+    corpus that the model is fitted to, in which every row counts. Ids may be null or repeated, other columns are
+    ignored, and an empty table gives no rows.
     """
-    measures = materialize(measure_texts(docs), "text-measures")
+    measures = materialize(measure_texts(docs, with_row), "text-measures")
     model = LabelModel.fit(measures, rules)
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     return (
@@ -181,5 +190,8 @@ def judge_quality(
 
 
 def keep_good_documents(docs: DataFrame, **options) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, unchanged."""
-    return without(docs, judge_quality(docs, **options).where(~F.col("kept")))
+    """The rows that :func:`judge_quality` keeps, unchanged.
+
+    They are stored beside their measures, so the fitted model is a filter on a scan and no text is shuffled.
+    """
+    return judge_quality(docs, with_row=True, **options).where("kept").select("row.*")

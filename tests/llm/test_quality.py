@@ -1,13 +1,16 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sparkrefine.llm.quality_classifier import classify_quality, co_train, describe_documents
+from sparkrefine.llm import queries
+from sparkrefine.llm.quality_classifier import VIEWS, choose_cues, classify_quality, co_train, describe_documents
 from sparkrefine.llm.quality_rules import BAD, LabelModel, Rule, judge_quality, keep_good_documents
+from sparkrefine.llm.views import content_view, metadata_view
 from sparkrefine.workspace import materialize
-from tests.llm import corpus, plain
+from tests.llm import corpus, plain, plain_cotraining
 from tests.support.frames import assert_rows, bag
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -49,7 +52,9 @@ def test_accuracies_are_recovered_without_labels(spark):
     table = spark.createDataFrame(votes.tolist(), list("abcde"))
     model = LabelModel.fit(table, [Rule(name, f"{name} < 0", f"{name} > 0") for name in "abcde"])
     assert list(model.accuracies().values()) == pytest.approx(accuracies, abs=0.02)
-    assert model.good_share == pytest.approx(0.7, abs=0.02)
+    assert model.good_share == pytest.approx(0.7, abs=0.02) and model.has_converged
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        assert not LabelModel.fit(table, model.rules, max_passes=2).has_converged
 
 
 def test_the_classifier_scores_every_odd_row_whatever_the_labels(spark, docs, rows):
@@ -64,6 +69,34 @@ def test_without_labels_all_documents_are_kept(spark):
     assert_rows(scored.select("quality_score", "kept").distinct(), [(0.5, True)])
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_class_put_all_documents_in_it(spark, label):
+    labels = spark.createDataFrame([(number, label) for number in range(30)], LABELS)
+    scored = classify_quality(corpus.documents(spark, MIXED[:60]), labels, exchanges=1)
+    assert_rows(scored.groupBy("kept").count(), [(bool(label), 60)])
+
+
+def test_the_metadata_view_does_not_read_the_text_and_the_content_view_takes_any_number_of_cues():
+    texts = pa.array([text for _, text in MIXED[:20]])
+    blotted = pa.array([re.sub(b".", b"x", text.as_py().encode()).decode() for text in texts])
+    tags = np.ones((20, 2), int)
+    assert np.array_equal(metadata_view(texts, tags), metadata_view(blotted, tags))
+    assert content_view(texts, [["the"]] * 70)[1, -70:].all()
+
+
+def test_the_ready_made_scores_equal_co_training_on_whole_matrices(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels"))
+    cues = [group for label in ("quality", "toxic") for group in choose_cues(docs, labels, label)]
+    described = describe_documents(docs, cues=cues).withColumn("lot", F.pmod(F.xxhash64("doc_id"), F.lit(5)))
+    known = described.join(labels, "doc_id", "left").toPandas().sort_values("doc_id")
+    views = {view: np.array([[*own] for own in known[view]]) for view in VIEWS}
+    found = queries.quality_scores(spark, f"{data_root}/sf0.01").toPandas().sort_values("doc_id")
+    for names in ["quality", *VIEWS], ["toxic"]:
+        targets = (2 * known[names[0]] - 1).fillna(0).to_numpy()
+        expected = plain_cotraining.scores(views, targets, (known["lot"].to_numpy() == 0) & (targets != 0))
+        assert np.allclose(found[[f"{name}_score" for name in names]], expected[:, : len(names)], atol=1e-5)
+
+
 def test_the_views_teach_each_other_a_kind_of_junk_that_no_label_shows(spark):
     def text(number):
         spam = ["buy", "now"] if number >= 300 else ["zap", "fix"]
