@@ -1,48 +1,71 @@
 """Find benchmark items in documents, even where their numbers, names and units have been changed.
 
-Both sides are cut into word windows, which are hashed as they stand and as templates, and joined on the hash. Matches
-with one item at one offset form a passage. A passage that matches only as a template counts if its slots are
-consistent: where the item repeats a value, the document repeats one too. A slot may take any number of words, so
-"Ada" can become "Dr. Zel Marun", and "25" "twenty five".
+Both sides are cut into windows, of their words as they stand and of their templates, and joined on the windows' hashes.
+A window of words settles the matter. A template window, which is a run between two names, is an *anchor*: the item's
+whole template is laid over the document there, and the passage counts if its slots are consistent, so that where the
+item repeats a value the document repeats one too. "Ada" can become "dr. zel marun", and "25" "twenty five".
+
+Each item is judged by itself, so adding one never clears a document. Only hashes, and short excerpts around anchors,
+leave the task that reads a text.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from sparkrefine.llm.documents import IDENTITY, attach, identified_texts, whole_text, without
-from sparkrefine.llm.templates import WINDOW_COLUMNS, canonical_forms
-from sparkrefine.llm.words import text_slices
-from sparkrefine.operators.relational import dedupe_by_key, salted_lookup
-from sparkrefine.workspace import interim_tables, materialize
+from sparkrefine.llm.addresses import address_of, addressable, is_among
+from sparkrefine.llm.alignment import MAX_NAME_WORDS, Alignment
+from sparkrefine.llm.documents import IDENTITY, attach, identified_texts, whole_text
+from sparkrefine.llm.templates import NAME, TOKEN, Reading, Stream, Template
+from sparkrefine.llm.words import as_lists, changes, text_slices
+from sparkrefine.operators.relational import dedupe_by_key, lookup, salted_lookup
+from sparkrefine.workspace import materialize, table_lifetime
 
 # The sieve has 1,024 bits for each benchmark window, within these bounds (8 KB to 32 MB). A fuller sieve lets more
 # windows through to the join, and changes no result.
 _SIEVE_BITS = (16, 28)
 
 _MATCH_ON = ["is_verbatim", "hash"]
+_WINDOWS = "array<struct<hash long, width long, place long>>"
+_ITEM = f"item_id long, symbols array<long>, slots array<int>, verbatim {_WINDOWS}, anchors {_WINDOWS}"
+_SUSPECT = f"is_verbatim boolean, windows {_WINDOWS}, excerpt binary"
 
 
-def _item_windows(benchmark: DataFrame, window: int, min_words: int) -> DataFrame:
-    """The benchmark's windows. Of those that agree in hash and in which slots are equal, the first stands for all."""
+def _read_items(benchmark: DataFrame, window: int) -> DataFrame:
+    """Each item's template and windows. One of fewer words than a window has is a single window."""
+    schema = to_arrow_schema(StructType.fromDDL(_ITEM))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows_at(symbols: np.ndarray, places: Collection[tuple[int, int]]) -> list[tuple[int, int, int]]:
+        hashes = dict(Stream(symbols, np.array([0, len(symbols)])).stretches({width for _, width in places}))
+        return [(hashes[width][start], width, start) for start, width in places]
+
+    def describe(reading: Reading, row: int, item_id: int | None) -> dict:
+        words, template = reading.words.symbols[slice(*reading.words.offsets[row : row + 2])], reading.template(row)
+        width = min(len(words), window)
+        return template._asdict() | {
+            "item_id": item_id,
+            "verbatim": windows_at(words, [(start, width) for start in range(len(words) - width + 1) if width]),
+            "anchors": windows_at(np.array(template.symbols, np.int64), template.anchors(window)),
+        }
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            for form in canonical_forms(batch["text"]):
-                own_width = np.minimum(form.lengths(), window)
-                for windows in form.windows(np.unique(own_width[own_width >= min_words]).tolist()):
-                    fits = own_width[form.rows_of(windows.starts)] == windows.width
-                    yield form.describe(batch.drop_columns("text"), windows, fits)
+            reading, items = Reading(batch["text"]), enumerate(batch["item_id"].to_pylist())
+            yield pa.RecordBatch.from_pylist([describe(reading, *item) for item in items], schema)
 
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    windows = items.mapInArrow(cut, f"item_id long, {WINDOW_COLUMNS}")
-    pattern = F.transform("slots", lambda value: F.array_position("slots", value))
-    order = [F.asc_nulls_last("item_id"), F.col("start"), F.col("slots")]
-    firsts = dedupe_by_key(windows.withColumn("pattern", pattern), [*_MATCH_ON, "pattern"], order)
-    return firsts.drop("pattern", "start", "stop")
+    return benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).mapInArrow(read, _ITEM)
+
+
+def _item_windows(items: DataFrame, templates: DataFrame) -> DataFrame:
+    """``is_verbatim, hash, width, place, owner``: the first item with a window of words, or an anchor's template."""
+    words = items.select(F.inline("verbatim"), "item_id").groupBy("hash", "width").agg(F.min("item_id").alias("owner"))
+    anchors = templates.select(F.lit(False).alias("is_verbatim"), F.inline("anchors"), "owner")
+    return anchors.union(words.select(F.lit(True), "hash", "width", F.lit(0), "owner"))
 
 
 def _sieve(item_windows: DataFrame, n_windows: int) -> np.ndarray:
@@ -64,32 +87,73 @@ def _passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return places[(words >> (hashes >> 20 & 63)) & (words >> (hashes >> 26 & 63)) & 1 == 1]
 
 
-def _suspect_windows(docs: DataFrame, widths: Sequence[int], sieve: np.ndarray) -> DataFrame:
-    """The windows of the documents that pass the sieve; all others never leave their task."""
-    shared_sieve = docs.sparkSession.sparkContext.broadcast(sieve)
+def _sift(stream: Stream, widths: Collection[int], sieve: np.ndarray) -> np.ndarray:
+    """Hashes, widths, places and texts of the windows that pass the sieve, in the order of their places."""
+    found = [np.empty((4, 0), np.int64)]
+    for width, hashes in stream.stretches(widths):
+        places = _passes(sieve, hashes)
+        rows = stream.rows_of(places)
+        fits = places + width <= stream.offsets[rows + 1]
+        found.append(np.stack([hashes[places], np.full(len(places), width), places, rows])[:, fits])
+    found = np.hstack(found)
+    return found[:, np.argsort(found[2], kind="stable")]
+
+
+def _suspects(texts: DataFrame, widths: dict[bool, list[int]], sieve: np.ndarray, reach: int) -> DataFrame:
+    """The windows of the texts that pass the sieve, in groups that start within ``reach`` tokens.
+
+    Anchors come with an ``excerpt`` that has ``reach`` tokens more on either side, and their places count from there.
+    """
+    shared_sieve = texts.sparkSession.sparkContext.broadcast(sieve)
+
+    def grouped(keys: pa.RecordBatch, reading: Reading, is_verbatim: bool) -> pa.RecordBatch:
+        stream = reading.words if is_verbatim else reading.tokens
+        hashes, own_widths, places, rows = _sift(stream, widths[is_verbatim], shared_sieve.value)
+        offsets = np.append(np.flatnonzero(changes(rows) | changes(places // reach)), len(places))
+        rows = rows[offsets[:-1]]
+        firsts, excerpts = stream.offsets[rows], [None] * len(rows)
+        if not is_verbatim:
+            firsts = np.maximum(places[offsets[:-1]] - reach, firsts)
+            lasts = np.minimum(places[offsets[1:] - 1] + reach, stream.offsets[rows + 1])
+            excerpts = [reading.excerpt(*extent).tobytes() for extent in zip(rows, firsts, lasts)]
+        windows = {"hash": hashes, "width": own_widths, "place": places - np.repeat(firsts, np.diff(offsets))}
+        found = {
+            "is_verbatim": np.full(len(rows), is_verbatim),
+            "windows": as_lists(pa.record_batch(windows).to_struct_array(), offsets),
+            "excerpt": pa.array(excerpts, pa.binary()),
+        }
+        return pa.record_batch({name: keys[name].take(rows) for name in keys.column_names} | found)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            for form in canonical_forms(batch["text"]):
-                for windows in form.windows(widths):
-                    suspects = _passes(shared_sieve.value, windows.hashes)
-                    yield form.describe(batch.drop_columns("text"), windows, suspects)
+            reading = Reading(batch["text"])
+            yield from (grouped(batch.drop_columns("text"), reading, is_verbatim) for is_verbatim in widths)
+
+    return texts.mapInArrow(cut, StructType([*texts.drop("text").schema, *StructType.fromDDL(_SUSPECT)]))
 
-    return identified_texts(docs).mapInArrow(cut, f"doc_id long, text_hash long, {WINDOW_COLUMNS}")
 
+def _align(seeds: DataFrame, window: int) -> DataFrame:
+    """Add a row of ``start, stop, consistency`` for each passage that a template and an excerpt have in common."""
+    passage = pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("consistency", pa.float64())])
 
-def _consistency(bindings: Column) -> Column:
-    """The item's distinct slot values over the distinct pairs they form with the document's; 1 without slots."""
-    return F.coalesce(F.try_divide(F.size(F.array_distinct(bindings.item_slots)), F.size(bindings)), F.lit(1.0))
+    def passages_of(symbols: list[int], slots: list[int], excerpt: bytes, pairs: list[list[int]]) -> list[tuple]:
+        return [*Alignment(Template(symbols, slots), np.frombuffer(excerpt, TOKEN)).passages(pairs, window)]
 
+    @F.arrow_udf("array<struct<start long, stop long, consistency double>>")
+    def align(symbols: pa.Array, slots: pa.Array, excerpts: pa.Array, pairs: pa.Array) -> pa.Array:
+        rows = zip(symbols, slots, excerpts, pairs)
+        return pa.array([passages_of(*(value.as_py() for value in row)) for row in rows], pa.list_(passage))
 
-def _merged(passages: DataFrame) -> DataFrame:
+    return seeds.select("*", F.inline_outer(align("symbols", "slots", "excerpt", "pairs")))
+
+
+def _merged(passages: DataFrame, keys: list[str]) -> DataFrame:
     """Unite the overlapping passages of one item, such as a copy that matches both as it stands and as a template."""
-    in_order = Window.partitionBy(*IDENTITY, "item_id").orderBy("start")
+    in_order = Window.partitionBy(*keys, "item_id").orderBy("start")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = passages.withColumn("is_apart", F.col("start") >= reached)
+    marked = passages.distinct().withColumn("is_apart", F.col("start") >= reached)
     numbered = marked.withColumn("number", F.count_if("is_apart").over(in_order))
-    united = numbered.groupBy(*IDENTITY, "item_id", "number").agg(
+    united = numbered.groupBy(*keys, "item_id", "number").agg(
         F.min("start").alias("start"),
         F.max("stop").alias("stop"),
         F.bool_or("is_verbatim").alias("is_verbatim"),
@@ -98,43 +162,62 @@ def _merged(passages: DataFrame) -> DataFrame:
     return united.drop("number")
 
 
-def find_benchmark_passages(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, min_words: int = 6, min_consistency: float = 0.9
-) -> DataFrame:
+def _find_passages(texts: DataFrame, benchmark: DataFrame, window: int = 10, min_consistency: float = 0.9) -> DataFrame:
+    """The stored passages in a table of ``text`` and the columns that name each text."""
+    if window < 1:
+        raise ValueError("a window has at least one word")
+    keys = texts.drop("text").columns
+    with table_lifetime(texts.sparkSession, "passages") as keep:
+        items = materialize(_read_items(benchmark, window), "items")
+        anchored = items.where(F.size("anchors") > 0).drop("verbatim")
+        templates = dedupe_by_key(anchored, ["symbols", "slots"], [F.asc_nulls_last("item_id")])
+        templates = materialize(templates.withColumn("owner", F.monotonically_increasing_id()), "templates")
+        known = materialize(_item_windows(items, templates), "item-windows")
+
+        kinds = known.groupBy("is_verbatim").agg(F.collect_set("width"), F.count("*")).collect()
+        n_names = F.size(F.filter("symbols", lambda symbol: symbol == NAME))
+        reach = templates.agg(F.max(F.size("symbols") + (MAX_NAME_WORDS - 1) * n_names)).first()[0] or window
+        sieve = _sieve(known, sum(count for *_, count in kinds))
+        suspects = _suspects(texts, {is_verbatim: widths for is_verbatim, widths, _ in kinds}, sieve, reach)
+        suspects = materialize(suspects.withColumn("suspect", F.monotonically_increasing_id()), "suspects")
+
+        windows = suspects.select(*keys, "suspect", "is_verbatim", F.inline("windows"))
+        known = known.select(*_MATCH_ON, "owner", F.col("place").alias("item_place"))
+        matches = materialize(salted_lookup(windows, known, _MATCH_ON, ["suspect"], "inner"), "matches")
+        extent = "place", F.col("place") + F.col("width")
+        copied = matches.where("is_verbatim").select(*keys, "owner", *extent, "is_verbatim", F.lit(1.0))
+
+        pairs = F.sort_array(F.collect_list(F.array("item_place", "place"))).alias("pairs")
+        seeds = matches.where(~F.col("is_verbatim")).groupBy("suspect", "owner").agg(pairs)
+        seeds = lookup(salted_lookup(seeds, templates, ["owner"], ["suspect"]), suspects, ["suspect"], "inner")
+        refilled = _align(seeds, window).where(F.col("consistency") >= min_consistency)
+        refilled = refilled.select(*keys, "item_id", "start", "stop", "is_verbatim", "consistency")
+        return keep(_merged(refilled.union(copied), keys))
+
+
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """``doc_id, text_hash, item_id, start, stop, is_verbatim, consistency`` for each passage taken from a benchmark.
 
-    ``benchmark`` has ``item_id`` and ``text``. An item of fewer than ``window`` words must match as a whole; one of
-    fewer than ``min_words``, or null, is no evidence and is ignored. Wording that several items share is credited to
-    the first. ``start`` and ``stop`` count the document's words that are more than punctuation.
+    ``benchmark`` has ``item_id`` and ``text``. Case and outer punctuation never matter, and in scripts without spaces
+    each character is a word. ``start`` and ``stop`` count the document's words that are more than punctuation.
+
+    A passage ``is_verbatim`` if it has ``window`` (10) words of an item in a row, or all of a shorter one, however
+    short. Otherwise it has as many tokens of the item's template besides the names, half of them words, or all of them;
+    and its slots reach ``min_consistency`` (0.9). A name may be filled by up to six words other than function words.
+    They need capitals only if the item has less than half a window besides, which would match common phrases.
 
-    ``is_verbatim`` says that some window matched with its very values, case and outer punctuation aside. Such a passage
-    always counts; any other needs ``min_consistency``. Passages of one item that overlap are given as one, and repeated
-    rows give theirs once.
+    Wording that several items share, and a whole template with its pattern of equal slots, is credited to the first
+    item. Overlapping passages of one item are given as one, and repeated rows give theirs once. Null and empty texts
+    and items match nothing, and other columns are ignored.
     """
-    if not 1 <= min_words <= window:
-        raise ValueError("min_words lies between 1 and the window")
-    with interim_tables(docs.sparkSession, "decontamination") as store:
-        items = store(_item_windows(benchmark, window, min_words))
-        n_windows, widths = items.agg(F.count("*"), F.collect_set("width")).first()
-        suspects = store(_suspect_windows(docs, sorted(widths), _sieve(items, n_windows)))
-
-        known = items.drop("width").withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
-        matches = salted_lookup(suspects, known, _MATCH_ON, spread_by=IDENTITY, how="inner")
-        offset = (F.col("place") - F.col("item_place")).alias("offset")
-        passages = matches.groupBy(*IDENTITY, "item_id", "is_verbatim", offset).agg(
-            F.min("start").alias("start"),
-            F.max("stop").alias("stop"),
-            F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("bindings"),
-        )
-        judged = passages.withColumn("consistency", _consistency(F.col("bindings"))).drop("offset", "bindings")
-        convincing = judged.where(F.col("is_verbatim") | (F.col("consistency") >= min_consistency))
-        return materialize(_merged(convincing), "passages")
+    return _find_passages(identified_texts(docs), benchmark, **options)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Add ``contaminated`` and ``n_passages``, and ``passages`` as :func:`find_benchmark_passages` finds them.
 
-    Every row is judged by its own text, so ids may be null or repeated. Null and empty texts are clean.
+    Every row is judged by its own text, so ids may be null or repeated. Null and empty texts are clean. The added
+    columns replace any of their name, and an empty table gives no rows.
     """
     found = find_benchmark_passages(docs, benchmark, **options)
     passage = F.struct("start", "stop", "item_id", "is_verbatim", "consistency")
@@ -149,5 +232,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The rows, unchanged, in which :func:`find_benchmark_passages` finds nothing."""
-    return without(docs, find_benchmark_passages(docs, benchmark, **options))
+    """The rows, unchanged, in which :func:`find_benchmark_passages` finds nothing. No text is shuffled."""
+    docs = addressable(docs)
+    passages = _find_passages(docs.select(*address_of(docs), whole_text().alias("text")), benchmark, **options)
+    return docs.where(~is_among(docs, passages))

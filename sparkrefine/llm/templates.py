@@ -1,13 +1,13 @@
 """Texts as templates: words without case and outer punctuation, with typed slots for numbers, names and units."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sparkrefine.llm.words import RabinKarp, as_lists, hash_strings, offsets_of, ranges, split_words
+from sparkrefine.llm.words import Words, hash_strings, offsets_of, split_words
 
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
@@ -28,21 +28,31 @@ PRONOUNS = "he she they him her them his hers their theirs himself herself thems
 # The full stop after these does not end a name.
 TITLES = "mr mrs ms dr prof st".split()
 
-# Words that are capitalised because they open a sentence.
+# Words that are no name, even where they are capitalised because they open a sentence.
 OPENERS = """
     a an the this that these those there it i we you each every all some if when while after before then so and but
     in on at of for from to by with how what which who why where is are was were do does did can find calculate
 """.split()
 
-_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’‚“”„…–—€£¥°"
+_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’‚“”„…–—€£¥°、。「」『』《》！（），：；？"
 _SPELLED = f"(?:{'|'.join(NUMBER_WORDS)})"
 _NUMERAL = rf"^(?:\d[\d.,:/]*\pL{{0,4}}|{_SPELLED}(?:-{_SPELLED})*)$"
 
-_PLACEHOLDERS = ["<word>", "<number>", "<unit>", "<pronoun>", "<name>"]
-_WORD, _NUMBER, _UNIT, _PRONOUN, _NAME = range(len(_PLACEHOLDERS))
+# Scripts without spaces between their words. Each of their characters counts as a word.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
-# A window's place and width count the tokens of its form, its start and stop the words of its text.
-WINDOW_COLUMNS = "is_verbatim boolean, hash long, place long, width long, start long, stop long, slots array<long>"
+_WORD, _NUMBER, _UNIT, _PRONOUN = range(4)
+_PLACEHOLDERS = hash_strings(pa.array(["<name>", "<number>", "<unit>", "<pronoun>"])).view(np.int64)
+NAME, _, _, PRONOUN = PLACEHOLDERS = _PLACEHOLDERS.tolist()
+
+# A token's traits: it could be part of a name, it is written like one, and no punctuation follows it.
+MAY_BE_NAME, CAPITALISED, RUNS_ON = 1, 2, 4
+
+# The value hashes a token's words, and the symbol is that value or a placeholder. Start and stop count words.
+TOKEN = np.dtype([("symbol", "i8"), ("value", "i8"), ("start", "i4"), ("stop", "i4"), ("traits", "u1")])
+
+_ANCHOR_TOKENS = 6
+_ODD_FACTOR = 0x1E3779B97F4A7C15
 
 
 def _marks(condition: pa.Array) -> np.ndarray:
@@ -53,93 +63,127 @@ def _among(words: pa.Array, choices: Sequence[str]) -> np.ndarray:
     return _marks(pc.is_in(words, value_set=pa.array(choices, words.type)))
 
 
-class Candidates(NamedTuple):
-    """Windows of one width: the position of each one's first token in the batch, and its hash."""
+def _case_folded(words: pa.Array) -> pa.Array:
+    """Two letters do not come back from upper case as they were."""
+    return pc.replace_substring(pc.replace_substring(pc.utf8_lower(words), "ß", "ss"), "ς", "σ")
 
-    width: int
-    starts: np.ndarray
-    hashes: np.ndarray
 
+def _split(texts: pa.Array) -> Words:
+    words = split_words(texts)
+    others = words.vocabulary.filter(pc.invert(pc.string_is_ascii(words.vocabulary)))
+    if pc.any(pc.match_substring_regex(others, _UNSPACED)).as_py():
+        return split_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+    return words
 
-class Form(NamedTuple):
-    """A batch of texts as one sequence of tokens, of which text ``i`` has those from ``offsets[i]`` on.
 
-    Token ``t`` covers the words from ``bounds[t]`` up to ``bounds[t + 1]``. Its value hashes those words, and its
-    symbol is either that value or a placeholder.
-    """
+class Stream(NamedTuple):
+    """The hashed words or tokens of a batch of texts, of which text ``i`` has those from ``offsets[i]`` on."""
 
-    is_verbatim: bool
     symbols: np.ndarray
-    values: np.ndarray
-    is_slot: np.ndarray
-    bounds: np.ndarray
     offsets: np.ndarray
 
-    def lengths(self) -> np.ndarray:
-        """The number of tokens of each text."""
-        return np.diff(self.offsets)
-
-    def rows_of(self, starts: np.ndarray) -> np.ndarray:
-        """The number of the text in which each token lies."""
-        return np.searchsorted(self.offsets, starts, side="right") - 1
-
-    def windows(self, widths: Sequence[int]) -> Iterator[Candidates]:
-        """All windows but those of more placeholders than words, which prove nothing."""
-        rolling, placeholders = RabinKarp(self.symbols), offsets_of(self.symbols != self.values)
-        for width in widths:
-            starts = ranges(self.offsets[:-1], np.maximum(self.lengths() - width + 1, 0))
-            if not self.is_verbatim:
-                starts = starts[2 * (placeholders[starts + width] - placeholders[starts]) <= width]
-            yield Candidates(width, starts, rolling.of(starts, width))
-
-    def describe(self, keys: pa.RecordBatch, windows: Candidates, chosen: np.ndarray) -> pa.RecordBatch:
-        """A row for each chosen window: its text's ``keys``, then the columns of ``WINDOW_COLUMNS``."""
-        starts = windows.starts[chosen]
-        rows, places = self.rows_of(starts), starts[:, None] + np.arange(windows.width)
-        is_slot, first_word = self.is_slot[places], self.bounds[self.offsets[rows]]
-        columns = {
-            "is_verbatim": np.full(len(starts), self.is_verbatim),
-            "hash": windows.hashes[chosen],
-            "place": starts - self.offsets[rows],
-            "width": np.full(len(starts), windows.width),
-            "start": self.bounds[starts] - first_word,
-            "stop": self.bounds[starts + windows.width] - first_word,
-            "slots": as_lists(self.values[places[is_slot]].view(np.int64), offsets_of(is_slot.sum(axis=1))),
-        }
-        return pa.record_batch({name: keys[name].take(rows) for name in keys.column_names} | columns)
+    def stretches(self, widths: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
+        """For each width, the hash of the stretch from every place on, even if it runs into the next text."""
+        hashes = self.symbols
+        for width in range(1, max(widths, default=0) + 1):
+            if width > 1:
+                hashes = hashes[:-1] * _ODD_FACTOR + self.symbols[width - 1 :]
+            if width in widths:
+                yield width, hashes
 
+    def rows_of(self, places: np.ndarray) -> np.ndarray:
+        """The number of the text in which each place lies."""
+        return np.searchsorted(self.offsets, places, side="right") - 1
 
-def _kinds(bare: pa.Array, folded: pa.Array) -> np.ndarray:
-    is_capitalised = _marks(pc.utf8_is_upper(pc.utf8_slice_codeunits(bare, 0, 1))) & ~_marks(pc.utf8_is_upper(bare))
-    signs = {
-        _NUMBER: _marks(pc.match_substring_regex(folded, _NUMERAL)),
-        _UNIT: _among(folded, [*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)]),
-        _PRONOUN: _among(folded, PRONOUNS),
-        _NAME: is_capitalised & ~_among(folded, OPENERS),
-    }
-    return np.select([*signs.values()], [*signs], _WORD).astype(np.int8)
 
+class Reading:
+    """A batch of texts as ``words``, and as ``tokens`` in which numbers, units and pronouns are placeholders.
 
-def canonical_forms(texts: pa.Array) -> Iterator[Form]:
-    """The texts word by word as they stand, and then as templates. Each distinct word is classified once.
+    Neither depends on case. Neighbouring words of a number are one token, unless punctuation parts them. Each distinct
+    word is classified once.
+    """
 
-    In a template, neighbouring words of a number or a name fill one slot, unless punctuation parts them.
+    def __init__(self, texts: pa.Array):
+        words = _split(texts)
+        bare = pc.utf8_trim(words.vocabulary, _PUNCTUATION)
+        folded, self._n_chars = _case_folded(bare), pc.utf8_length(bare).to_numpy()
+        signs = {
+            _NUMBER: _marks(pc.match_substring_regex(folded, _NUMERAL)),
+            _UNIT: _among(folded, [*UNIT_SYMBOLS, *UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES)]),
+            _PRONOUN: _among(folded, PRONOUNS),
+        }
+        kinds = np.select([*signs.values()], [*signs], _WORD).astype(np.int8)
+        may_be_name = np.isin(kinds, [_WORD, _UNIT]) & ~_among(folded, OPENERS)
+        is_capitalised = _marks(pc.utf8_is_upper(pc.utf8_slice_codeunits(bare, 0, 1))) & ~_marks(pc.utf8_is_upper(bare))
+        ends_bare = _marks(pc.equal(words.vocabulary, pc.utf8_rtrim(words.vocabulary, _PUNCTUATION)))
+        runs_on = ends_bare | _among(folded, TITLES)
+        self._traits = MAY_BE_NAME * may_be_name + CAPITALISED * is_capitalised + RUNS_ON * runs_on
+
+        words = words.only((self._n_chars > 0)[words.codes])
+        values, kinds, self._codes = hash_strings(folded).view(np.int64)[words.codes], kinds[words.codes], words.codes
+        is_bound = np.ones(len(values) + 1, bool)
+        is_bound[1:-1] = ~((kinds[:-1] == _NUMBER) & (kinds[1:] == _NUMBER) & runs_on[words.codes[:-1]])
+        is_bound[words.offsets] = True
+        self._bounds = np.flatnonzero(is_bound)
+        symbols = np.where(kinds == _WORD, values, _PLACEHOLDERS[kinds])[self._bounds[:-1]]
+        self.words = Stream(values, words.offsets)
+        self.tokens = Stream(symbols, np.searchsorted(self._bounds, words.offsets))
+
+    def excerpt(self, row: int, first: int, last: int) -> np.ndarray:
+        """The tokens from ``first`` up to ``last``, which lie in the text ``row``, as ``TOKEN`` records."""
+        bounds = self._bounds[first : last + 1]
+        values = np.add.reduceat(self.words.symbols[bounds[0] : bounds[-1]], bounds[:-1] - bounds[0])
+        in_text, traits = bounds - self.words.offsets[row], self._traits[self._codes[bounds[:-1]]]
+        return np.rec.fromarrays([self.tokens.symbols[first:last], values, in_text[:-1], in_text[1:], traits], TOKEN)
+
+    def template(self, row: int) -> "Template":
+        """A text as a benchmark item, in which each run of capitalised words is a name."""
+        first, last = self.tokens.offsets[row : row + 2]
+        n_chars = self._n_chars[self._codes[self._bounds[first:last]]].tolist()
+        symbols, values, weights, continues = [], [], [], False
+        for (symbol, value, _, _, traits), weight in zip(self.excerpt(row, first, last).tolist(), n_chars):
+            is_name = symbol == value and traits & MAY_BE_NAME and traits & CAPITALISED
+            if is_name and continues:
+                values[-1] += value
+            else:
+                symbols.append(NAME if is_name else symbol)
+                values.append(value)
+                weights.append(weight + 1 if symbols[-1] == value else 1)
+            continues = is_name and traits & RUNS_ON
+        numbers = {}
+        is_slot = (symbol in PLACEHOLDERS and symbol != PRONOUN for symbol in symbols)
+        slots = [numbers.setdefault(value, len(numbers)) if own else -1 for value, own in zip(values, is_slot)]
+        return Template(symbols, slots, weights)
+
+
+class Template(NamedTuple):
+    """A benchmark item's symbols. ``slots`` numbers the distinct values of its slots, and is -1 elsewhere.
+
+    ``weights`` guesses how rare each token is.
     """
-    words = split_words(texts)
-    bare = pc.utf8_trim(words.vocabulary, _PUNCTUATION)
-    folded = pc.utf8_lower(bare)
-    runs_on = _marks(pc.equal(words.vocabulary, pc.utf8_rtrim(words.vocabulary, _PUNCTUATION))) | _among(folded, TITLES)
-    words = words.only((pc.binary_length(bare).to_numpy() > 0)[words.codes])
-    values, kinds = hash_strings(folded)[words.codes], _kinds(bare, folded)[words.codes]
-    is_slot = (kinds != _WORD) & (kinds != _PRONOUN)
-    yield Form(True, values, values, is_slot, np.arange(len(values) + 1), words.offsets)
-
-    may_continue = ((kinds == _NUMBER) | (kinds == _NAME)) & runs_on[words.codes]
-    is_bound = np.ones(len(values) + 1, bool)
-    is_bound[1:-1] = ~may_continue[:-1] | (kinds[:-1] != kinds[1:])
-    is_bound[words.offsets] = True
-    bounds = np.flatnonzero(is_bound)
-    firsts = bounds[:-1]
-    values, kinds = np.add.reduceat(values, firsts), kinds[firsts]
-    symbols = np.where(kinds == _WORD, values, hash_strings(pa.array(_PLACEHOLDERS))[kinds])
-    yield Form(False, symbols, values, is_slot[firsts], bounds, np.searchsorted(bounds, words.offsets))
+
+    symbols: list[int]
+    slots: list[int]
+    weights: Sequence[int] = ()
+
+    def anchors(self, window: int) -> set[tuple[int, int]]:
+        """The start and width of runs without a name, such that every stretch that could count holds one.
+
+        Such a stretch has ``window`` tokens other than names, half as many of them words, or else is the whole item.
+        An item without any slot is no template, nor is one without any word.
+        """
+        symbols, weights = np.array(self.symbols, np.int64), offsets_of(self.weights)
+        n_others, n_words = offsets_of(symbols != NAME), offsets_of(~np.isin(symbols, _PLACEHOLDERS))
+        if n_words[-1] in (0, len(symbols)):
+            return set()
+        places, names = np.arange(len(symbols)), np.append(np.flatnonzero(symbols == NAME), len(symbols))
+        run_stops = np.minimum(names[np.searchsorted(names, places)], places + _ANCHOR_TOKENS)
+        stops = np.maximum(np.searchsorted(n_others, n_others + window), np.searchsorted(n_words, n_words + window / 2))
+        stretches = [(start, stop) for start, stop in enumerate(stops) if stop <= len(symbols)] or [(0, len(symbols))]
+
+        def rarest_run(start: int, stop: int) -> tuple[int, int]:
+            ends = np.minimum(run_stops[start:stop], stop)
+            best = int(np.argmax(weights[ends] - weights[start:stop]))
+            return start + best, int(ends[best]) - start - best
+
+        return {rarest_run(*stretch) for stretch in stretches}

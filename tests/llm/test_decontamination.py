@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from sparkrefine.llm.decontamination import drop_contaminated, flag_contaminated
-from tests.llm import corpus
+from sparkrefine.llm.decontamination import drop_contaminated, find_benchmark_passages, flag_contaminated
+from tests.llm import corpus, plain_templates
 from tests.support.frames import assert_rows
 
 QUESTION = (
@@ -16,6 +16,7 @@ UNITS = {"u": "km", "v": "km", "p": "her"}
 ORIGINAL = QUESTION.format(a="Orvia", b="Tem", c="Orvia", d="Orvia", e="Tem", x=3, y=12, **UNITS)
 REFILLED = QUESTION.format(a="Zel", b="Bo", c="Zel", d="Zel", e="Bo", x="1,250.5", y="nine", u="m", v="m", p="his")
 MUDDLED = QUESTION.format(a="Zel", b="Bo", c="Cy", d="Di", e="Eve", x=4, y=5, u="miles", v="grams", p="their")
+CASES = str, str.lower, str.upper
 SHORT = "Which river flows past the oldest mill?"
 BENCHMARK = [(7, ORIGINAL), (8, ORIGINAL), (9, SHORT), (10, "Too short to tell"), (11, None), (None, "")]
 
@@ -29,7 +30,11 @@ INSERTS = {
     MUDDLED: None,
     " ".join(ORIGINAL.split()[:9]): None,
     " ".join(reversed(ORIGINAL.split())): None,
-    "Too short to tell": None,
+    "too short, to TELL": (10, True),
+    "Too short to": None,
+    REFILLED.lower(): (7, False),
+    REFILLED.upper(): (7, False),
+    MUDDLED.lower(): None,
 }
 
 
@@ -93,3 +98,65 @@ def test_odd_rows_are_judged_by_their_own_text_to_its_end(spark, docs):
 def test_an_empty_benchmark_flags_nothing(spark):
     flagged = flag_contaminated(corpus.documents(spark, [(1, ORIGINAL), (None, None)]), benchmark_of(spark, []))
     assert_rows(flagged.select("doc_id", "contaminated", "n_passages"), [(1, False, 0), (None, False, 0)])
+
+
+def in_prose(text):
+    return f"{corpus.prose(text, 8)}. {text} {corpus.prose(text[::-1], 8)}"
+
+
+def flagged_ids(spark, texts, items):
+    found = find_benchmark_passages(corpus.documents(spark, enumerate(texts)), benchmark_of(spark, enumerate(items)))
+    return {(row.doc_id, row.item_id) for row in found.collect()}
+
+
+def test_twin_short_unspaced_and_slot_heavy_items_are_found_in_any_case(spark):
+    walk = "{} walks {} km to the mill while {} rides {} km on a bicycle. After {} hours, how far has {} gone by noon?"
+    pairs = [
+        (walk.format("Ada", 3, "Bo", 9, 2, "Ada"), walk.format("Zel Marun", 4, "Cy", 8, 5, "Zel Marun")),
+        (walk.format("Ada", 3, "Bo", 9, 2, "Bo"), walk.format("Zel", 4, "Dr. Cy Ode", 8, 5, "Dr. Cy Ode")),
+        ("Who wrote Amber Fields first?", "Who wrote Amber Fields first?"),
+        ("李明有3个苹果，他吃了1个，还剩几个？", "问：李明有12个苹果，他吃了5个，还剩几个？答案如下。"),
+        ("哪条河最长？", "请问哪条河最长呢"),
+        ("Tom has 3 kg, Sue has 5 kg, Al has 9 kg. Total?", "Zel has 4 lb, Bo Tarn has 6 lb, Cy has one lb. Total?"),
+    ]
+    items, copies = zip(*pairs)
+    texts = [in_prose(case(copy)) for copy in copies for case in CASES]
+    found = flagged_ids(spark, [*texts, "Who wrote Grey Mills first?", "ask who wrote the letter first"], items)
+    assert {(number, number // 3) for number in range(18)} | {(18, 2)} <= found
+    assert not {(0, 1), (3, 0), (19, 2)} & found
+
+
+def made_up_question(seed):
+    """A function that fills a question of its own with random values, or with a new one in every slot."""
+    chance = random.Random(seed)
+    slots = [*chance.choices("ABxyu", k=chance.randint(2, 9)), "A", "A", "x", "x"]
+    words = corpus.words(f"question {seed}", 40) + "the of has and".split() * 4
+    chance.shuffle(slots)
+    pattern = [part for slot in slots for part in (*chance.sample(words, seed % 4 + 1), slot)]
+    names = ["Zel", "Bo Tarn", "Dr. Ilse Marun", "Cy", "Orvia", "Tem Lun", "Ana", "Miles Ode", "Di", "Eve", "Kel"]
+    numbers = [*map(str, range(20, 29)), "3.5", "two hundred", "sixty-six"]
+    choices = {"A": names, "B": names, "x": numbers, "y": numbers, "u": ["km", "hours", "kg", "dollars"]}
+
+    def fill(is_consistent=True):
+        drawn = [*chance.sample(names, 2), *chance.sample(numbers, 2), chance.choice(choices["u"])]
+        allowed = {slot: [value] for slot, value in zip(choices, drawn)} if is_consistent else choices
+        return " ".join(chance.choice(allowed.get(part, [part])) for part in pattern) + " then?"
+
+    return fill
+
+
+def test_refills_of_many_questions_equal_brute_force_and_more_items_clear_no_document(spark):
+    questions = [made_up_question(seed) for seed in range(40)]
+    items = [fill().replace("Miles", "Milo") for fill in questions]
+    refills = [case(fill()) for fill in questions for case in CASES]
+    doubtful = [text for fill in questions for text in (fill(is_consistent=False), fill()[20:], fill()[:-25].lower())]
+    strangers = [made_up_question(seed)() for seed in range(100, 200)]
+    texts = [*map(in_prose, refills + doubtful + strangers)]
+
+    found = flagged_ids(spark, texts, items)
+    assert found == plain_templates.contaminated(texts, items)
+    assert {(number, number // 3) for number in range(len(refills))} <= found
+    assert max(found)[0] < len(refills + doubtful)
+
+    twins = [fill(is_consistent=False) for fill in questions]
+    assert {number for number, _ in found} <= {number for number, _ in flagged_ids(spark, texts, twins + items)}
