@@ -19,6 +19,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def text_bytes(docs: DataFrame) -> int:
+    """The size of all texts together."""
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def identified(docs: DataFrame, *more: str | Column) -> DataFrame:
     """The columns ``doc_id`` and ``text_hash``, followed by ``more``."""
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("text_hash"), *more)
@@ -45,13 +50,11 @@ def attach(
     joined = lookup(identified(docs, *more_keys, F.struct("*").alias("row")), findings, keys)
     found = {name: F.col(name) for name in findings.columns if name not in keys}
     added = derive(F.coalesce("row.text", F.lit("")), found) if derive else F.struct(*found.values())
-    both = joined.select("row", added.alias("added"))
-    replaced = both.schema["added"].dataType.names
-    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in replaced]
-    return both.select(*kept, "added.*")
+    return unpack_rows(joined, added)
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``doc_id`` and ``text_hash`` are not in ``rejected``."""
-    rows = identified(docs, F.struct("*").alias("row"))
-    return lookup(rows, rejected.select(*IDENTITY).distinct(), IDENTITY, "left_anti").select("row.*")
+def unpack_rows(rows: DataFrame, added: Column) -> DataFrame:
+    """The fields of the struct ``row``, followed by those of the struct ``added``, which replace any of their name."""
+    both = rows.select("row", added.alias("added"))
+    own, replaced = (field.dataType.names for field in both.schema)
+    return both.select(*(F.col("row")[name].alias(name) for name in own if name.lower() not in replaced), "added.*")

@@ -2,7 +2,8 @@
 
 The sample is that of Efraimidis and Spirakis, "Weighted random sampling with a reservoir" (2006): each document draws
 an exponential key divided by its quality, and those with the smallest keys are taken until the budget is used up.
-Only DataFrame functions are used.
+Narrow rows settle the last key taken of each source. Every document then compares its own key with that, so no text
+is shuffled. Only DataFrame functions are used.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,16 +11,16 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkrefine.llm.documents import IDENTITY, WORD, attach, identified, whole_text
+from sparkrefine.llm.documents import IDENTITY, WORD, identified, unpack_rows, whole_text
 from sparkrefine.operators.ordering import rank_globally, rank_within
-from sparkrefine.operators.relational import lookup
-from sparkrefine.workspace import interim_tables, materialize, task_count
+from sparkrefine.operators.relational import lookup, sized_lookup
+from sparkrefine.workspace import materialize, table_lifetime, task_count
 
 # A quality that is lower, null or not a number counts as this, so that every document can still be drawn.
 MIN_QUALITY = 1e-6
 
-# Rows that agree in these columns draw one key, and are planned as one unit.
-_UNIT = [*IDENTITY, "source"]
+# The order in which a source's rows are drawn. Those that agree in all of it are planned as one unit.
+_DRAW = ["key", *IDENTITY, "size"]
 
 Weigher = Callable[[DataFrame], DataFrame]
 """Adds ``weight`` to a table of ``source`` and ``source_size``."""
@@ -69,13 +70,23 @@ def source_targets(sources: DataFrame, total_share: float, max_epochs: float) ->
         level = raised
 
 
-def _draw_keys(units: DataFrame, seed: int) -> DataFrame:
-    """Add ``key``, and ``band``, which cuts the keys into ascending ranges that are about equally full."""
+def _draw_keys(docs: DataFrame, quality: Column, size: Column, seed: int) -> DataFrame:
+    """Each ``row`` with its ``source``, its ``quality`` and the columns of ``_DRAW``."""
+    measured = identified(
+        docs,
+        "source",
+        F.struct("*").alias("row"),
+        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
+        F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(MIN_QUALITY)).alias("quality"),
+    )
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *IDENTITY), 12) + 0.5) / 2.0**52
-    key = -F.log(uniform) / F.col("quality")
+    return measured.withColumn("key", -F.log(uniform) / F.col("quality"))
+
+
+def _with_bands(units: DataFrame) -> DataFrame:
+    """Add ``band``, which cuts the keys into ascending ranges that are about equally full."""
     typical_quality = units.agg(F.percentile_approx("quality", 0.5, 100)).first()[0] or 1.0
-    band = F.floor(-F.expm1(-key * typical_quality) * task_count(units.sparkSession))
-    return units.withColumns({"key": key, "band": band})
+    return units.withColumn("band", F.floor(-F.expm1(-F.col("key") * typical_quality) * task_count(units.sparkSession)))
 
 
 def _size_before(partition: Sequence[str], order: Sequence[str]) -> Column:
@@ -83,8 +94,8 @@ def _size_before(partition: Sequence[str], order: Sequence[str]) -> Column:
     return F.coalesce(F.sum("unit_size").over(earlier), F.lit(0))
 
 
-def _select(units: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each unit's whole ``epochs``, and ``n_drawn``: how many of its rows are taken once more.
+def _cut_offs(units: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each source: its whole ``epochs``, and the ``last`` unit of which ``n_drawn`` rows are taken once more.
 
     Prefix sums are taken within bands and added to the totals of earlier bands, so no task sorts a whole source.
     """
@@ -94,33 +105,26 @@ def _select(units: DataFrame, targets: DataFrame) -> DataFrame:
 
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     budget = F.col("target") - epochs * F.col("source_size")
-    before = F.col("before_band") + _size_before(["source", "band"], ["key", *IDENTITY])
+    before = F.col("before_band") + _size_before(["source", "band"], _DRAW)
     n_fitting = F.ceil(F.try_divide((budget - before) * F.col("n_rows"), F.col("unit_size")) - 0.5)
-    n_drawn = F.when(before < budget, F.least(n_fitting, F.col("n_rows"))).otherwise(0)
-    counts = "n_rows", epochs.alias("epochs"), n_drawn.alias("n_drawn")
-    return placed.select(*_UNIT, "size", "source_size", "target", *counts)
-
-
-def _with_copies(docs: DataFrame, plan: DataFrame, is_drawn: Column) -> DataFrame:
-    copies = F.col("epochs") + is_drawn.cast("long")
-    chosen = plan.select(*_UNIT, "size", "source_size", "target", copies.alias("copies"))
-    return attach(docs, chosen.withColumn("taken", F.col("copies") * F.col("size")), more_keys=["source"])
-
-
-def _apply_plan(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Give each row its copies. Only the rows of a unit in which a budget ends are numbered, by a parallel sort."""
-    is_drawn = F.col("n_drawn") > 0
-    divided = plan.where(is_drawn & (F.col("n_drawn") < F.col("n_rows")))
-    if divided.isEmpty():
-        return _with_copies(docs, plan, is_drawn)
-
-    divided, rows = materialize(divided, "divided-units"), identified(docs, "source", F.struct("*").alias("row"))
-    undivided, repeats = (lookup(rows, divided, _UNIT, how) for how in ("left_anti", "left_semi"))
-    ranked = rank_within(repeats.withColumn("rest", F.to_json(F.col("row").dropFields("text"))), _UNIT, "rest", [])
-    ranked, fits = lookup(ranked, divided, _UNIT), F.col("row_num") <= F.col("n_drawn")
-    as_planned = undivided.select("row.*").union(ranked.where(fits).select("row.*"))
-    beyond_budget = ranked.where(~fits).select("row.*")
-    return _with_copies(as_planned, plan, is_drawn).union(_with_copies(beyond_budget, divided, F.lit(False)))
+    n_drawn = F.when(before < budget, F.least(n_fitting, F.col("n_rows")))
+    drawn = F.when(F.col("n_drawn") > 0, F.struct(F.struct(*_DRAW).alias("draw"), "n_drawn", "n_rows"))
+    counted = placed.withColumns({"epochs": epochs, "n_drawn": n_drawn})
+    return counted.groupBy("source", "source_size", "target", "epochs").agg(F.max(drawn).alias("last"))
+
+
+def _mark_drawn(keyed: DataFrame, cut_offs: DataFrame) -> DataFrame:
+    """Add ``is_drawn``. Only the rows of a unit in which a budget ends are numbered, by a parallel sort."""
+    rows = sized_lookup(keyed, cut_offs, ["source"], spread_by=IDENTITY)
+    rows = rows.withColumn("is_drawn", F.coalesce(F.struct(*_DRAW) <= F.col("last.draw"), F.lit(False)))
+    ends_within = F.col("last.n_drawn") < F.col("last.n_rows")
+    if cut_offs.where(ends_within).isEmpty():
+        return rows
+    is_divided = F.struct(*_DRAW).eqNullSafe(F.when(ends_within, F.col("last.draw")))
+    repeats = rows.where(is_divided).withColumn("rest", F.to_json(F.col("row").dropFields("text")))
+    ranked = rank_within(repeats, ["source"], "rest", [])
+    ranked = ranked.withColumn("is_drawn", F.col("row_num") <= F.col("last.n_drawn"))
+    return rows.where(~is_divided).union(ranked.select(rows.columns))
 
 
 def plan_mix(
@@ -139,29 +143,19 @@ def plan_mix(
     is drawn if its middle lies within the budget, so a source misses its target by at most half a document.
 
     Keys follow from id, text and ``seed`` alone, so reruns agree. Rows that agree in id, text and source share a key;
-    if the budget ends among them, as many are drawn as fit. A source without any words gets no copies.
+    if the budget ends among them, as many are drawn as fit. A source without any words gets no copies, and an empty
+    table gives no rows. The added columns replace any of their name.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)) if size is None else size
-    quality = (prose_share() if quality is None else quality).cast("double")
-    measured = identified(
-        docs,
-        "source",
-        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-        F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(MIN_QUALITY)).alias("quality"),
-    )
-    with interim_tables(docs.sparkSession, "mix") as store:
-        units = store(
-            measured.groupBy(*_UNIT).agg(
-                F.count("*").alias("n_rows"),
-                F.max("size").alias("size"),
-                F.sum("size").alias("unit_size"),
-                F.max("quality").alias("quality"),
-            )
-        )
-        sources = store(units.groupBy("source").agg(F.sum("unit_size").alias("source_size")))
-        targets = source_targets(weigh(sources), total_share, max_epochs)
-        plan = materialize(_select(_draw_keys(units, seed), targets), "mix-plan")
-    return _apply_plan(docs, plan)
+    keyed = _draw_keys(docs, prose_share() if quality is None else quality, size, seed)
+    with table_lifetime(docs.sparkSession, "cut-offs") as keep:
+        totals = F.count("*").alias("n_rows"), F.sum("size").alias("unit_size"), F.max("quality").alias("quality")
+        units = materialize(keyed.groupBy("source", *_DRAW).agg(*totals), "units")
+        sources = materialize(units.groupBy("source").agg(F.sum("unit_size").alias("source_size")), "sources")
+        cut_offs = keep(_cut_offs(_with_bands(units), source_targets(weigh(sources), total_share, max_epochs)))
+    copies = F.col("epochs") + F.col("is_drawn").cast("long")
+    added = F.struct("size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+    return unpack_rows(_mark_drawn(keyed, cut_offs), added)
 
 
 def mix_sources(docs: DataFrame, weigh: Weigher, **options) -> DataFrame:
