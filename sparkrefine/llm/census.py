@@ -15,6 +15,7 @@ which serves some slices and some buckets, so that nobody sends more parcels tha
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,12 +23,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from sparkrefine.llm.documents import text_bytes
 from sparkrefine.llm.words import Windows, as_lists, changes, flat, text_slices
-from sparkrefine.workspace import task_count
+from sparkrefine.operators.relational import dealt_groups
+from sparkrefine.workspace import tasks_for
 
 _TEXT_BYTES_PER_BUCKET = 6 * 2**20
+_TEXT_BYTES_PER_TASK = 96 * 2**20
 _MAX_BUCKETS_WITHOUT_RELAYS = 2**14
 
 # Slices have negative addresses. ``senders`` names the slice that asked: once if it is the same for all entries, else
@@ -98,14 +101,14 @@ def _senders(parcels: pa.Table) -> np.ndarray:
     return np.repeat(senders, np.repeat(pc.list_value_length(parcels["hashes"]).to_numpy() // n_listed, n_listed))
 
 
-def _hand_on(parcels: DataFrame, handle: Callable[[Entries, np.ndarray], pa.RecordBatch]) -> DataFrame:
+def _hand_on(parcels: DataFrame, handle: Callable[[Entries, np.ndarray], pa.RecordBatch], n_tasks: int) -> DataFrame:
     """Deliver the parcels, and give those that ``handle`` makes of each address's entries and their senders."""
 
     def receive(arrived: pa.Table) -> pa.Table:
         is_for_a_slice = arrived["address"][0].as_py() < 0
-        return arrived if is_for_a_slice else pa.table(handle(_unpack(arrived), _senders(arrived)))
+        return arrived.drop_columns("task") if is_for_a_slice else pa.table(handle(_unpack(arrived), _senders(arrived)))
 
-    return parcels.groupBy("address").applyInArrow(receive, _PARCEL)
+    return dealt_groups(parcels, "address", n_tasks).applyInArrow(receive, _PARCEL)
 
 
 def _combined(entries: Entries, combine: np.ufunc) -> np.ndarray:
@@ -176,6 +179,7 @@ def tally_windows(
     combine: np.ufunc,
     report: Callable[[pa.Table, Entries], pa.Table],
     schema: str,
+    n_bytes: int | None = None,
 ) -> DataFrame:
     """Combine, for each window hash, the ``tally`` of all documents that hold it, and report to the documents.
 
@@ -186,10 +190,12 @@ def tally_windows(
     distinct windows as ``n_distinct``, and those of their windows, by ascending hash, whose combined tally differs
     from the document's own.
 
-    Rows are sorted within their partition first, so a task that is run again cuts the same slices.
+    Rows are sorted within their partition first, so a task that is run again cuts the same slices. Buckets and
+    tasks are sized by the bytes of the texts, which are measured unless ``n_bytes`` gives them.
     """
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(n_bytes // _TEXT_BYTES_PER_BUCKET, task_count(docs.sparkSession))
+    n_bytes = text_bytes(docs) if n_bytes is None else n_bytes
+    n_tasks = tasks_for(docs.sparkSession, n_bytes, _TEXT_BYTES_PER_TASK)
+    n_buckets = n_tasks * max(round(n_bytes / n_tasks / _TEXT_BYTES_PER_BUCKET), 1)
     routes = _Routes(n_buckets, math.isqrt(n_buckets) if n_buckets > _MAX_BUCKETS_WITHOUT_RELAYS else 0)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,10 +203,11 @@ def tally_windows(
         for number, batch in enumerate(text_slices(batches), first_slice):
             yield from _ask(batch, windows_of(batch["text"]), combine, routes, address=-1 - number)
 
+    def to_buckets(entries: Entries, senders: np.ndarray) -> pa.RecordBatch:
+        return _scatter(entries, routes.buckets(entries.hashes), senders)
+
+    answer = partial(_answer, combine=combine, routes=routes)
     parcels = docs.sortWithinPartitions(*docs.drop("text").columns).mapInArrow(ask, _PARCEL)
-    if routes.relay_width:
-        parcels = _hand_on(parcels, lambda entries, senders: _scatter(entries, routes.buckets(entries.hashes), senders))
-    parcels = _hand_on(parcels, lambda entries, senders: _answer(entries, senders, combine, routes))
-    if routes.relay_width:
-        parcels = _hand_on(parcels, _send_home)
-    return parcels.groupBy("address").applyInArrow(lambda arrived: report(*_merge(arrived)), schema)
+    for handle in [to_buckets, answer, _send_home] if routes.relay_width else [answer]:
+        parcels = _hand_on(parcels, handle, n_tasks)
+    return dealt_groups(parcels, "address", n_tasks).applyInArrow(lambda arrived: report(*_merge(arrived)), schema)

@@ -24,13 +24,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkrefine import filesystem
-from sparkrefine.llm.documents import IDENTITY, identified_texts
+from sparkrefine.llm.documents import IDENTITY, identified_texts, text_bytes
 from sparkrefine.llm.encoders import JsonEncoder, WordwiseEncoder, per_worker
 from sparkrefine.llm.pfor import BLOCK, WORD, decode, encode
 from sparkrefine.llm.words import bounded_runs, flat, offsets_of, text_slices
-from sparkrefine.workspace import task_count
+from sparkrefine.workspace import tasks_for
 
 MAGIC = b"PFORIDS1"
+TEXT_BYTES_PER_SHARD = 256 * 2**20
 
 _FOOTER = "<qq8s"
 _LONG = np.dtype("<i8")
@@ -97,10 +98,11 @@ def write_token_shards(
 
     ``path`` must be on a store that all executors reach and that PyArrow can open; a finished output there is an
     error. Set ``wordwise`` for a tokenizer that drops white space. At the default ``percentile`` a block has at most
-    three exceptions, which always cost less than the bit they save.
+    three exceptions, which always cost less than the bit they save. There is a shard for each task of the session, and
+    more where one would take over ``TEXT_BYTES_PER_SHARD``.
 
     A null or empty text gives just the end id. Every row is written: rows with one id next to each other, ordered by
-    a hash of their text, and rows without an id last. Other columns are ignored.
+    a hash of their text, and rows without an id last. Other columns are ignored, and an empty table has no shards.
     """
     spark = docs.sparkSession
     (uri,) = filesystem.full_uris(spark, [path])
@@ -118,7 +120,8 @@ def write_token_shards(
         yield pa.RecordBatch.from_pylist([entry])
 
     order = [F.col(name).asc_nulls_last() for name in IDENTITY]
-    ordered = identified_texts(docs).repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)
+    n_shards = tasks_for(spark, text_bytes(docs), TEXT_BYTES_PER_SHARD)
+    ordered = identified_texts(docs).repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
     manifest = ordered.mapInArrow(write, "shard long, file string, n_documents long, n_tokens long")
     manifest.write.parquet(f"{path}/manifest")
 
@@ -162,5 +165,6 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
             with store.open_input_file(f"{folder}/{entry['file']}") as file:
                 yield from _read_documents(Shard(file), entry["start"])
 
-    shards = read_manifest(spark, path).repartition(task_count(spark))
+    manifest = read_manifest(spark, path)
+    shards = manifest.repartition(max(manifest.count(), 1))
     return shards.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
