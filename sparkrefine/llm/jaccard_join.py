@@ -3,7 +3,7 @@
 Unrelated texts are all at distance 1 from each other, where no pivot tells them apart. So the space is first cut into
 islands that provably no link leaves, and the Voronoi join of :mod:`sparkrefine.llm.voronoi` works on those:
 
-1. Identical texts become one node.
+1. Identical texts become one node. They are found by their digests, so no text is ever shuffled.
 2. All shingles are counted. Those that occur once add to no intersection, so only their number is kept.
 3. Two linked sets share one of the rarest shingles of each (the prefix principle of Chaudhuri et al., ICDE 2006).
    Sets that such shingles connect are an island, and each island is a first region.
@@ -14,6 +14,7 @@ Pairs that are known to be connected are never compared, and a task emits one ed
 copies costs time in proportion to its size.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
@@ -23,13 +24,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkrefine.llm.addresses import ADDRESS, address_of, addressable, is_among
 from sparkrefine.llm.census import Entries, tally_windows
 from sparkrefine.llm.documents import whole_text
 from sparkrefine.llm.voronoi import N_PIVOTS, WORTHWHILE, ListingRegion, Region
 from sparkrefine.llm.words import Windows, as_lists, hash_windows, offsets_of, split_words
 from sparkrefine.operators.components import component_roots
 from sparkrefine.operators.relational import dedupe_by_key, lookup, salted_lookup
-from sparkrefine.workspace import Store, interim_tables, materialize
+from sparkrefine.workspace import materialize, table_lifetime, task_count
 
 _MEMBER = ["region", "node", "label", "size", "shingles"]
 _MEASURED = "region long, node long, label long, size long, shingles array<long>, ties array<long>, cells array<long>"
@@ -38,6 +40,9 @@ _MEASURED = "region long, node long, label long, size long, shingles array<long>
 _LOAD_PER_SET = 256
 TASK_LOAD = 2**20
 
+# A region is also split if it exceeds an even share of all tasks, unless it is too small to be worth a further pass.
+_LEAST_LOAD_TO_SPLIT = 2**16
+
 RegionOf = Callable[[pa.Table], Region]
 
 
@@ -45,7 +50,7 @@ def _load() -> Column:
     return F.size("shingles").cast("long") + _LOAD_PER_SET
 
 
-def _shingle_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _shingle_sets(texts: DataFrame, n_bytes: int, width: int, percent: int) -> DataFrame:
     """Replace each text by its set's ``size`` and, if enough for a link are shared, those ``shingles``, rarest first.
 
     Any set that it is linked to has one of the first ``n_prefix``.
@@ -61,11 +66,11 @@ def _shingle_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
         entries = entries.take(n_prefix[entries.rows] > 0)
         rarest_first = entries.hashes[np.lexsort([entries.tallies, entries.rows])]
         shingles = as_lists(rarest_first, offsets_of(n_shared * (n_prefix > 0)))
-        names = {name: documents[name] for name in ("digest", "doc_id", "node")}
+        names = {name: documents[name] for name in ("digest", "doc_id")}
         return pa.table(names | {"size": sizes, "n_prefix": n_prefix, "shingles": shingles})
 
-    schema = "digest binary, doc_id long, node long, size long, n_prefix long, shingles array<long>"
-    return tally_windows(texts.withColumn("tally", F.lit(1).cast("long")), shingles_of, np.add, report, schema)
+    schema = "digest binary, doc_id long, size long, n_prefix long, shingles array<long>"
+    return tally_windows(texts.withColumn("tally", F.lit(1).cast("long")), shingles_of, np.add, report, schema, n_bytes)
 
 
 def _islands(sets: DataFrame, percent: int) -> DataFrame:
@@ -160,22 +165,27 @@ def _tiles(members: DataFrame, task_load: int) -> DataFrame:
     return paired.withColumns({"low": F.least("own", "partner"), "high": F.greatest("own", "partner")})
 
 
-def _join(sets: DataFrame, kind: type[Region], percent: int, task_load: int, store: Store) -> Iterator[DataFrame]:
+def _join(sets: DataFrame, kind: type[Region], percent: int, task_load: int) -> Iterator[DataFrame]:
     """Tables that together hold the edges within all regions, from the islands down.
 
     A set leaves a large region at once if all its shared shingles would not link it to even the smallest member.
     """
-    members, region_of = store(_islands(sets, percent)), partial(kind, percent=percent)
+    store, region_of = partial(materialize, label="regions"), partial(kind, percent=percent)
+    members, n_tasks = store(_islands(sets, percent)), task_count(sets.sparkSession)
+    whole_load = members.agg(F.sum(_load())).first()[0] or 0
+    # Blocks meet in pairs in tiles, so the square root of their number fills all tasks.
+    shares = whole_load // n_tasks, whole_load // math.isqrt(n_tasks)
+    block_load, tile_load = (min(task_load, max(share, _LEAST_LOAD_TO_SPLIT)) for share in shares)
     may_link = F.size("shingles").cast("long") * (100 + percent) >= percent * (F.col("size") + F.col("least_size"))
     while True:
         regions = store(_weigh(members, ["region"]).where(F.col("pairs") > 0))
-        small, large = regions.where(F.col("load") <= task_load), regions.where(F.col("load") > task_load)
+        small, large = regions.where(F.col("load") <= block_load), regions.where(F.col("load") > block_load)
         yield _join_in_tasks(lookup(members, small, ["region"], "left_semi"), ["region"], region_of)
         if large.isEmpty():
             return
 
         crowded = salted_lookup(members, large, ["region"], ["node"], "inner").where(may_link)
-        measured = store(_measure_against_pivots(crowded, region_of, task_load))
+        measured = store(_measure_against_pivots(crowded, region_of, block_load))
         yield measured.select("node", F.explode("ties").alias("other"))
 
         others = measured.where(F.size("cells") > 0)
@@ -187,7 +197,7 @@ def _join(sets: DataFrame, kind: type[Region], percent: int, task_load: int, sto
 
         others = salted_lookup(others, unsettled, ["region"], ["node"], "inner")
         if n_tiled:
-            yield _join_in_tasks(_tiles(others.where(~cells_pay), task_load), ["region", "low", "high"], region_of)
+            yield _join_in_tasks(_tiles(others.where(~cells_pay), tile_load), ["region", "low", "high"], region_of)
         if not n_split:
             return
         children = others.where(cells_pay).withColumn("cell", F.explode("cells"))
@@ -198,20 +208,26 @@ def _digest() -> Column:
     return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
 
 
-def _distinct_sets(docs: DataFrame, shingle_words: int, percent: int, store: Store) -> DataFrame:
+def _index_texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """A stored table of each row's ``doc_id``, address, ``digest`` and ``n_bytes``."""
+    n_bytes = F.octet_length(whole_text()).alias("n_bytes")
+    return materialize(docs.select(F.col("doc_id").cast("long"), *address_of(docs), _digest(), n_bytes, *more), "index")
+
+
+def _distinct_sets(docs: DataFrame, index: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The shingle set of each distinct text, with its ``digest``, its smallest ``doc_id`` and a ``node`` number."""
     if not 0 < percent <= 100 or shingle_words < 1:
         raise ValueError("percent lies between 1 and 100, and a shingle has at least one word")
-    rows = docs.select(_digest(), F.col("doc_id").cast("long"), whole_text().alias("text"))
-    firsts = dedupe_by_key(rows, ["digest"], [F.asc_nulls_last("doc_id")])
-    with interim_tables(docs.sparkSession, "distinct-texts") as store_briefly:
-        texts = store_briefly(firsts.withColumn("node", F.monotonically_increasing_id()))
-        return store(_shingle_sets(texts, shingle_words, percent))
+    firsts = materialize(dedupe_by_key(index, ["digest"], [F.asc_nulls_last("doc_id"), *map(F.col, ADDRESS)]), "firsts")
+    texts = docs.where(is_among(docs, firsts)).select(_digest(), F.col("doc_id").cast("long"), whole_text())
+    n_bytes = firsts.agg(F.sum("n_bytes")).first()[0] or 0
+    sets = _shingle_sets(texts.toDF("digest", "doc_id", "text"), n_bytes, shingle_words, percent)
+    return materialize(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
 
-def _links(sets: DataFrame, columns: list[str], percent: int, task_load: int, store: Store) -> DataFrame:
+def _links(sets: DataFrame, columns: list[str], percent: int, task_load: int) -> DataFrame:
     """Each link between two of the sets once, with the given columns of its ends in the structs ``a`` and ``b``."""
-    found = reduce(DataFrame.union, _join(sets, ListingRegion, percent, task_load, store))
+    found = reduce(DataFrame.union, _join(sets, ListingRegion, percent, task_load))
     ends = F.least("node", "other").alias("node_a"), F.greatest("node", "other").alias("node_b")
     links = found.where(F.col("node") != F.col("other")).select(*ends).distinct()
     for end in "ab":
@@ -226,10 +242,11 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, percent: int = 75, ta
     Links are those of :func:`near_duplicate_groups`. Their number is quadratic in a group of near copies, so use that
     function where the groups are all that is needed.
     """
-    with interim_tables(docs.sparkSession, "jaccard-join") as store:
-        links = _links(_distinct_sets(docs, shingle_words, percent, store), ["doc_id"], percent, task_load, store)
+    with table_lifetime(docs.sparkSession, "similar-pairs") as keep:
+        docs = addressable(docs)
+        links = _links(_distinct_sets(docs, _index_texts(docs), shingle_words, percent), ["doc_id"], percent, task_load)
         ids = F.sort_array(F.array("a.doc_id", "b.doc_id"))
-        return materialize(links.select(ids[0].alias("doc_a"), ids[1].alias("doc_b")), "similar-pairs")
+        return keep(links.select(ids[0].alias("doc_a"), ids[1].alias("doc_b")))
 
 
 def count_links(docs: DataFrame, shingle_words: int = 5, percent: int = 75, task_load: int = TASK_LOAD) -> DataFrame:
@@ -238,15 +255,16 @@ def count_links(docs: DataFrame, shingle_words: int = 5, percent: int = 75, task
     Copies are counted without being paired; different texts cost as much as in :func:`similar_pairs`. A text without
     words, or null, has no links. Ids may be null or repeated, and other columns are ignored.
     """
-    rows = materialize(docs.select("doc_id", _digest()), "text-digests")
-    with interim_tables(docs.sparkSession, "jaccard-join") as store:
-        sets, copies = _distinct_sets(docs, shingle_words, percent, store), store(rows.groupBy("digest").count())
-        links = store(_links(sets, ["digest"], percent, task_load, store))
-        both_ways = links.select("a.digest", "b.digest").union(links.select("b.digest", "a.digest"))
-        with_itself = both_ways.union(sets.where(F.col("size") > 0).select("digest", "digest")).toDF("own", "digest")
+    with table_lifetime(docs.sparkSession, "link-counts") as keep:
+        docs = addressable(docs)
+        index = _index_texts(docs)
+        sets, copies = _distinct_sets(docs, index, shingle_words, percent), index.groupBy("digest").count()
+        ways = (F.struct(F.col(own).digest.alias("own"), f"{other}.digest") for own, other in ("ab", "ba"))
+        both_ways = _links(sets, ["digest"], percent, task_load).select(F.inline(F.array(*ways)))
+        with_itself = both_ways.union(sets.where(F.col("size") > 0).select("digest", "digest"))
         totals = lookup(with_itself, copies, ["digest"]).groupBy("own").agg(F.sum("count") - 1)
-        totals = materialize(totals.toDF("digest", "n_links"), "link-counts")
-    return salted_lookup(rows, totals, ["digest"], ["doc_id"]).drop("digest").na.fill(0, ["n_links"])
+        counted = salted_lookup(index, totals.toDF("digest", "n_links"), ["digest"], ADDRESS)
+        return keep(counted.select("doc_id", "n_links").na.fill(0, ["n_links"]))
 
 
 def first_copies(docs: DataFrame) -> DataFrame:
@@ -256,25 +274,19 @@ def first_copies(docs: DataFrame) -> DataFrame:
     return salted_lookup(rows, firsts, ["digest"], ["doc_id"]).drop("digest")
 
 
-def group_texts(docs: DataFrame, shingle_words: int = 5, percent: int = 75, task_load: int = TASK_LOAD) -> DataFrame:
-    """``digest, n_shingles, component_id`` and a ``component`` number for each distinct text.
-
-    ``task_load`` is about the number of shingles that one task holds at a time. It does not change the result.
-    """
-    with interim_tables(docs.sparkSession, "jaccard-join") as store:
-        sets = _distinct_sets(docs, shingle_words, percent, store)
-        found = _join(sets, Region, percent, task_load, store)
-        nodes = sets.drop("n_prefix", "shingles").join(component_roots(reduce(DataFrame.union, found)), "node", "left")
-        nodes = materialize(nodes.withColumn("component", F.coalesce("component", "node")), "text-groups")
+def _with_groups(
+    docs: DataFrame, index: DataFrame, shingle_words: int = 5, percent: int = 75, task_load: int = TASK_LOAD
+) -> DataFrame:
+    """The index with each row's ``n_shingles``, ``component_id`` and a ``component`` number."""
+    sets = _distinct_sets(docs, index, shingle_words, percent)
+    roots = component_roots(reduce(DataFrame.union, _join(sets, Region, percent, task_load)))
+    nodes = sets.drop("n_prefix", "shingles").join(roots, "node", "left")
+    nodes = materialize(nodes.withColumn("component", F.coalesce("component", "node")), "text-groups")
     smallest = nodes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = salted_lookup(nodes, smallest, ["component"], ["node"])
-    return named.select("digest", F.col("size").alias("n_shingles"), "component_id", "component")
-
-
-def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    grouped = salted_lookup(rows, groups, ["digest"], ["doc_id"])
+    groups = named.select("digest", F.col("size").alias("n_shingles"), "component_id", "component")
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return grouped.withColumn("component_id", component_id)
+    return salted_lookup(index, groups, ["digest"], ADDRESS).withColumn("component_id", component_id)
 
 
 def near_duplicate_groups(docs: DataFrame, **options) -> DataFrame:
@@ -282,12 +294,16 @@ def near_duplicate_groups(docs: DataFrame, **options) -> DataFrame:
 
     A document's set is its distinct runs of ``shingle_words`` (5) words with A-Z in lower case; with fewer words, the
     whole sequence is its one shingle. Two sets are linked if their intersection is ``percent`` (75) or more of their
-    union. Shingles are compared by 64-bit hashes. The options are those of :func:`group_texts`.
+    union. Shingles are compared by 64-bit hashes. ``task_load`` is about the most shingles that one task holds at a
+    time, and does not change the result.
 
     A text without words, or null, is linked with nothing. Rows with one id are each judged by their own text. A row
-    without an id links like any other, and a group of only such rows has a null id. Other columns are ignored.
+    without an id links like any other, and a group of only such rows has a null id. Other columns are ignored, and an
+    empty table gives no rows.
     """
-    return _with_groups(docs.select("doc_id", _digest()), group_texts(docs, **options)).drop("digest", "component")
+    with table_lifetime(docs.sparkSession, "near-duplicates") as keep:
+        docs = addressable(docs)
+        return keep(_with_groups(docs, _index_texts(docs), **options).select("doc_id", "n_shingles", "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
@@ -295,7 +311,10 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
     If several rows of a group have that id, or none has any, one of them stays, the same on every run.
     """
-    grouped = _with_groups(docs.select("doc_id", _digest(), F.struct("*").alias("row")), group_texts(docs, **options))
-    firsts = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    tie_break = [F.col("digest"), F.to_json(F.col("row").dropFields("text"))]
-    return dedupe_by_key(firsts, ["component", "doc_id"], tie_break).select("row.*")
+    docs, rest = addressable(docs), F.xxhash64(F.to_json(F.struct("*").dropFields("text"))).alias("rest")
+    with table_lifetime(docs.sparkSession, "representatives") as keep:
+        grouped = _with_groups(docs, _index_texts(docs, rest), **options)
+        firsts = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+        staying = dedupe_by_key(firsts, ["component", "doc_id"], [F.col("digest"), F.col("rest")])
+        staying = keep(staying.select(*ADDRESS))
+    return docs.where(is_among(docs, staying))

@@ -106,6 +106,14 @@ def test_huge_groups_of_near_copies_and_of_pages_around_a_template_are_settled_b
     assert not tiles.called
 
 
+def test_a_group_that_would_fit_one_task_is_still_shared_among_several(spark):
+    original = " ".join(corpus.words(9, 64))
+    copies = spark.range(1500).selectExpr("id AS doc_id", f"concat('{original} ', id) AS text")
+    with patch.object(jaccard_join, "_measure_against_pivots", wraps=jaccard_join._measure_against_pivots) as measure:
+        assert_rows(near_duplicate_groups(copies).groupBy("component_id").count(), [(0, 1500)])
+    assert measure.call_args.args[2] < 1500 * (60 + 256) / 4 < jaccard_join.TASK_LOAD
+
+
 def test_every_link_between_different_texts_is_listed_once(spark):
     sets = sorted({frozenset(own) for own in scattered_sets(8, 200)}, key=sorted)
     texts = [" ".join(map(str, sorted(own))) for own in sets]
