@@ -1,7 +1,8 @@
 """From raw documents to training shards: quality rules, near duplicates, decontamination, mixing, token ids.
 
 Each stage takes the session, what the stage before it kept, and the folder of input tables. All but the last return
-rows of the documents table, unchanged. Null, empty and repeated values are treated as each operator documents.
+rows of the documents table, unchanged. Any column may be null, extra columns may have any name, and an empty table
+gives an empty one. Texts cross a shuffle only in the last stage, which has to sort them.
 """
 
 import argparse
@@ -21,34 +22,49 @@ from sparkrefine.session import build_session
 from sparkrefine.sources.outputs import Outputs
 from sparkrefine.sources.parquet import files_fingerprint
 from sparkrefine.sources.tables import read_as_stored
-from sparkrefine.workspace import materialize, scratch_path, settings
+from sparkrefine.workspace import scratch_path, settings, successive_tables, table_lifetime
 
 # The session setting that names a new folder for the token shards. Without it they go to the shared folder.
 SHARDS_SETTING = "spark.sparkrefine.tokenShards"
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the weakly supervised rules reject, null and empty texts among them."""
+    """Drop the documents that the weakly supervised rules reject, null and empty texts among them.
+
+    Repeated rows share one verdict.
+    """
     return keep_good_documents(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the smallest id, once."""
+    """Of each group of copies and near copies, keep the document with the smallest id, once.
+
+    A null id counts as the largest. A text without words is a copy of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark, as it stands or with other parameters."""
+    """Drop the documents that hold a passage of the benchmark, as it stands or with other parameters.
+
+    Each row is judged by its own whole text, whatever its id. Null and empty texts stay, and such items match nothing.
+    """
     return drop_contaminated(docs, read_as_stored(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document comes out as often as the mix takes it: up to twice."""
+    """Bring the sources to their weights. A document comes out as often as the mix takes it: up to twice.
+
+    Null is a source like any other, and a null text has no words. Of repeated rows, as many are drawn as fit.
+    """
     return mix_sources(docs, **MIX)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row to token shards, and return each one's place and checksum."""
+    """Write every row to token shards, and return each one's place and checksum.
+
+    A null or empty text is just the end id. Repeated rows are all written, and rows without an id come last.
+    """
     return export_token_ids(docs, spark.conf.get(SHARDS_SETTING, None) or scratch_path(spark, "token-shards"))
 
 
@@ -62,15 +78,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet, and the next stage reads that."""
-    docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    """Apply the stages to the folder's documents. Each result is written as Parquet, and the next stage reads that.
+
+    Once a result is written, the one before it and all that its stage stored on the way are removed.
+    """
+    docs, store = read_documents(spark, sf_dir), successive_tables(spark, "corpus")
+    for _, stage in STAGES:
+        with table_lifetime(spark):
+            docs = store(stage(spark, docs, sf_dir))
     return docs
 
 
 def _write_stage(stage: Callable, docs: DataFrame, sf_dir: str, folder: str) -> None:
-    with settings(docs.sparkSession, {SHARDS_SETTING: f"{folder}/shards"}):
+    with settings(docs.sparkSession, {SHARDS_SETTING: f"{folder}/shards"}), table_lifetime(docs.sparkSession):
         stage(docs.sparkSession, docs, sf_dir).write.parquet(f"{folder}/rows", compression="zstd")
 
 
