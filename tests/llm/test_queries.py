@@ -1,17 +1,22 @@
 """The ready-made queries and the pipeline, on generated tables."""
 
+import re
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from sparkrefine.llm import queries
+from sparkrefine.llm.quality_rules import judge_quality
 from sparkrefine.llm.token_shards import read_token_shards
-from sparkrefine.workspace import materialize
-from tests.llm import corpus, plain
+from sparkrefine.workspace import materialize, shared_folder
+from tests.llm import corpus, plain, plain_templates
 from tests.support.frames import assert_rows, bag
+from tests.support.plain_results import table
 from tests.support.stops import Stopped, files_under, stop_at
 
 
@@ -38,13 +43,70 @@ def test_a_query_equals_its_sql(spark, folder, query, sql):
         assert_rows(found, expected.fetchall())
 
 
-def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, folder):
+@pytest.fixture(scope="module")
+def texts(folder):
+    return [(row.doc_id, row.text or "") for row in table(folder, "documents")]
+
+
+def test_the_source_mix_draws_the_documents_that_a_plain_sort_does(spark, folder):
+    expected = plain.source_mix((row.doc_id, row.text, row.source) for row in table(folder, "documents"))
+    assert_rows(queries.source_mix(spark, folder).drop("source", "copies"), expected)
+
+
+def test_contamination_equals_brute_force(spark, folder, texts):
+    items = [item.text for item in table(folder, "benchmark")]
+    flagged = dict(plain_templates.contaminated([text for _, text in texts], items))
+    assert flagged
+    expected = [(doc_id, place in flagged) for place, (doc_id, _) in enumerate(texts)]
+    assert_rows(queries.benchmark_contamination(spark, folder).drop("n_passages"), expected)
+
+
+def test_token_ids_and_counts_equal_the_tokenizer_libraries(spark, folder, texts, monkeypatch):
+    monkeypatch.setattr("sparkrefine.llm.token_shards.TEXT_BYTES_PER_SHARD", 20_000)
+    exported = queries.token_id_export(spark, folder)
+    assert_rows(exported, plain.exported(texts))
+    assert exported.selectExpr("spark_partition_id()").distinct().count() > 12
+    encode = plain.library_encoder("piece_bpe_32k.model")
+    counts = [(doc_id, len(text.encode()), n_tokens := len(encode(text)), n_tokens > 4096) for doc_id, text in texts]
+    assert_rows(queries.document_token_counts(spark, folder), counts)
+
+
+def test_near_duplicates_equal_brute_force(spark, folder, texts):
+    assert_rows(queries.near_duplicates(spark, folder), plain.near_duplicate_groups(texts))
+
+
+def test_rule_verdicts_follow_from_plain_measures_and_a_plain_label_model(spark, folder, texts):
+    votes = dict(judge_quality(queries.read_documents(spark, folder)).select("doc_id", "votes").collect())
+    chances, found = dict(zip(votes, plain.posteriors([*votes.values()]))), queries.rule_verdicts(spark, folder)
+    measures = [(doc_id, *plain.base_measures(text)) for doc_id, text in texts]
+    assert_rows(found.drop("quality_probability"), [(*row, not row[-1] and chances[row[0]] >= 0.5) for row in measures])
+    assert dict(found.select("doc_id", "quality_probability").collect()) == pytest.approx(chances, abs=1e-6)
+
+
+@pytest.fixture
+def text_exchanges(monkeypatch, capsys, configure):
+    """A list that gets an entry for each exchange of texts or whole rows in what is written, with no join broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    write, found = DataFrameWriter.parquet, []
+
+    def explain_and_write(writer, *args, **options):
+        writer._df.explain("formatted")
+        inputs = re.findall(r"\) \w*Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+        found.extend(columns for columns in inputs if re.search(r"\b(?:text|row_*)#", columns))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return found
+
+
+def test_each_stage_works_on_what_the_one_before_kept_and_only_the_last_shuffles_texts(spark, folder, text_exchanges):
     tables = [spark.read.parquet(f"{folder}/documents.parquet")]
     for name, stage in corpus_pipeline.STAGES:
-        assert tables[-1].dtypes == tables[0].dtypes
+        assert tables[-1].dtypes == tables[0].dtypes and not text_exchanges
         tables.append(materialize(stage(spark, tables[-1], folder), name))
-    raw, good, unique, clean, mixed = ([row[:2] for row in table.collect()] for table in tables[:-1])
+    raw, good, unique, clean, mixed = ([row[:2] for row in kept.collect()] for kept in tables[:-1])
 
+    assert len(text_exchanges) == 1
     assert set(good) < {row for row in raw if not plain.base_measures(row[1])[-1]} and len(good) > 0.7 * len(raw)
     assert bag(row[:1] for row in unique) == bag({row[2:] for row in plain.near_duplicate_groups(good)})
     items = pq.read_table(f"{folder}/benchmark.parquet")["text"].to_pylist()
@@ -59,7 +121,10 @@ def test_the_pipeline_takes_odd_tables(spark, docs, rows, tmp_path, configure):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     benchmark = spark.createDataFrame([(1, corpus.prose(5)[:200]), (None, None)], "item_id long, text string")
     benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
     written = {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert len(set(shared.iterdir()) - before) == 1
     assert written == ({-5, 6, 7, 10, None} if len(rows) > 2 else set())
     assert any(tmp_path.glob("shards/*.ids")) == bool(written)
 
