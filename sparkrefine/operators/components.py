@@ -4,12 +4,16 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 adds edges, and the number of passes grows with the logarithm of a component's size, not with its diameter.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkrefine.functions.arrays import or_empty
 from sparkrefine.operators.relational import lookup, salted_lookup
 from sparkrefine.workspace import materialize, successive_tables
 
+# Of a group's holders with more than this many values, so many of the widest are searched instead of being listed.
+_FEW_VALUES, _N_SEARCHED = 8, 8
+
 
 def _smallest_neighbours(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("smallest"))
@@ -72,8 +76,9 @@ def ties_by_overlap(nodes: DataFrame, holdings: DataFrame) -> DataFrame:
     """Edges that connect the nodes of one group whose holders have a value in common.
 
     The columns of ``nodes`` are a node, its group and its holder; ``holdings`` has distinct rows of a holder and a
-    value. Holders with the same values count as one, and a group's widest holder is only searched for the values of
-    the others. So a holder with many nodes and many values does not cost their product, however often it is repeated.
+    value. Holders with the same values count as one, and a group's eight widest holders are only searched for the
+    values of the others. Whether two of those overlap is found once for all groups. So holders with many nodes and many
+    values do not cost their product, however often they are repeated, unless more than eight share their groups.
     """
     holdings = holdings.toDF("holder", "value")
     halves = (F.bit_xor(F.xxhash64(F.lit(seed), "value")) for seed in (0, 1))
@@ -81,11 +86,17 @@ def ties_by_overlap(nodes: DataFrame, holdings: DataFrame) -> DataFrame:
     placed = materialize(lookup(nodes.toDF("node", "group", "holder"), holders, ["holder"], "inner"), "placed-nodes")
 
     leaders = placed.groupBy("group", "digest").agg(F.min(F.struct("width", "node", "holder")).alias("own"))
-    widest = leaders.groupBy("group").agg(F.max("own").alias("widest"))
-    others = lookup(leaders, widest, ["group"]).where(F.col("own") != F.col("widest"))
-    held = materialize(lookup(others.select("group", "own.*", "widest"), holdings, ["holder"], "inner"), "held-values")
-
-    probes = held.withColumn("holder", F.col("widest.holder"))
-    to_widest = lookup(probes, holdings.hint("merge"), ["holder", "value"], "semi").select("node", "widest.node")
+    place = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("own")))
+    wide = leaders.where(F.col("own.width") > _FEW_VALUES).withColumn("place", place)
+    widest = wide.where(F.col("place") <= _N_SEARCHED).groupBy("group").agg(F.collect_list("own").alias("widest"))
+    leaders = materialize(lookup(leaders, widest, ["group"]), "holders")
+    is_listed = ~F.array_contains(or_empty(F.col("widest")), F.col("own"))
+
+    held = lookup(leaders.where(is_listed).select("group", "own.*"), holdings, ["holder"], "inner")
+    probes = leaders.withColumn("wider", F.explode("widest")).where(F.col("own") < F.col("wider"))
+    probes = probes.select("own.node", "wider.node", "own.holder", "wider.holder").toDF("node", "other", "holder", "by")
+    values = lookup(probes.select("holder", "by").distinct(), holdings, ["holder"], "inner")
+    overlapping = lookup(values, holdings.toDF("by", "value").hint("merge"), ["by", "value"], "semi").drop("value")
+    to_widest = lookup(probes, overlapping.distinct(), ["holder", "by"], "semi").select("node", "other")
     among_equals = ties_by_shared_value(placed, "node", ["group", "digest"])
     return among_equals.union(ties_by_shared_value(held, "node", ["group", "value"])).union(to_widest)

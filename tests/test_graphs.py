@@ -84,7 +84,9 @@ def test_shared_values_are_exact_and_wide_keys_on_either_side_cost_no_product(sp
     assert_rows(found, expected + [row for n in range(100, 100_100) for row in ((-1, n, n), (n, -1, n))])
 
 
-def test_overlapping_holders_connect_just_the_nodes_of_one_group(spark):
+@pytest.mark.parametrize("n_searched", [1, 8])
+def test_overlapping_holders_connect_just_the_nodes_of_one_group(spark, monkeypatch, n_searched):
+    monkeypatch.setattr("sparkrefine.operators.components._N_SEARCHED", n_searched)
     chance = random.Random(6)
     held = random_holdings(chance, 30, 40) * 2
     nodes = [(node, *place) for node, place in enumerate(chance.sample(list(product(range(40), range(60))), 250))]
@@ -100,6 +102,14 @@ def test_a_repeated_holder_of_very_many_nodes_and_values_costs_one_tie_per_node(
     assert_rows(ties, [(node, node - node % 2) for node in range(200_000)])
 
 
+def test_several_wide_holders_of_the_same_very_many_groups_cost_no_product(spark):
+    nodes = spark.range(300_000).selectExpr("id", "id div 3 AS name", "id % 3 AS page")
+    # The first two pages have a single value in common, and the third has none with either.
+    ties = ties_by_overlap(nodes, nodes.selectExpr("page", "name + 99999 * page * page")).toDF("one", "other")
+    kinds = F.expr("one % 3 + other % 3"), F.expr("one div 3 = other div 3")
+    assert_rows(ties.where("one <> other").groupBy(*kinds).count(), [(1, True, 100_000)])
+
+
 def test_pairs_are_whole_when_rosters_span_many_tiles(spark, as_if_large):
     rosters = random_rosters(4)
     assert_rows(shared_groups(as_table(spark, rosters), tile=3), plain_results.pair_counts(rosters))
