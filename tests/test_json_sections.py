@@ -97,3 +97,10 @@ def test_a_lost_quote_makes_no_task_read_the_rest_and_keeps_all_records_out_of_a
     (rejected,) = Outputs(spark, str(tmp_path)).read("rejected").collect()
     assert rejected.file_name.endswith("flawed.json") and rejected.body is None
     assert 0 <= crawl("flawed").index("flawed500") - rejected.offset <= 1100
+
+
+def test_a_file_that_is_larger_than_any_string_is_never_read_whole(spark, tmp_path):
+    with open(tmp_path / "huge.json", "wb") as file:
+        file.write(b'[{"n": 1}, ')
+        file.truncate(2**31 + 1)
+    assert_rows(read_sections(spark, str(tmp_path)).drop("file_name"), [(0, 1, '[{"n": 1}]'), (10, 2, None)])

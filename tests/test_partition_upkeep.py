@@ -132,7 +132,7 @@ def test_an_archive_inside_the_dataset_is_refused(spark, root):
 def test_a_correction_leaves_plain_parquet_and_retires_many_partitions_in_as_few_jobs_as_few(spark, tmp_path):
     def jobs_to_empty(n_sellers):
         root = tmp_path / str(n_sellers)
-        own_file = f"long(id < {n_sellers}) AS file_id"
+        own_file = f"bigint(id < {n_sellers}) AS file_id"
         rows = spark.range(n_sellers + 1).selectExpr("id", "id::decimal(12,2) AS price", "1 AS sales", own_file)
         first, last = (spark.sql(f"SELECT {number}L AS file_id, '20240701' AS batch_day") for number in (1, 0))
         sales.sales_export(sales_loads.facts_of_files(rows, first).drop("file_id"), str(root))
