@@ -141,6 +141,11 @@ def read_export(spark: SparkSession, path: str, schema: StructType = SALES_FILE)
     return read_parquet(spark, path, export_rows(no_facts).schema)
 
 
+def partition_totals(spark: SparkSession, path: str, *more: Column) -> DataFrame:
+    """The rows, units and revenue of each partition of an export, followed by ``more`` aggregates."""
+    return read_export(spark, path).groupBy(*EXPORT_PARTITIONS).agg(row_count(), total_units(), total_revenue(), *more)
+
+
 def run_sales_job(
     spark: SparkSession, days: Mapping[str, str | None], destination: str, schema: StructType | None = None
 ) -> DataFrame:

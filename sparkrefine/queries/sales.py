@@ -1,6 +1,6 @@
 """Queries that rank, export, load and correct the sales facts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrefine.functions.dates import utc_literal
@@ -56,17 +56,12 @@ SELECT title, coalesce(sum(sales), 0)::BIGINT AS units FROM listing_rows WHERE t
 """
 
 
-def _partition_totals(spark: SparkSession, export: str, *more: Column) -> DataFrame:
-    partitions = sales.read_export(spark, export).groupBy(*sales.EXPORT_PARTITIONS)
-    return partitions.agg(sales.row_count(), sales.total_units(), sales.total_revenue(), *more)
-
-
 def sales_export_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the facts in folders by year, month and seller, and total what each folder holds."""
     export = scratch_path(spark, "sales-export")
     sales.sales_export(inputs.dated_facts(spark, data_dir), export)
     span = F.min("batch_date").alias("first_batch"), F.max("batch_date").alias("last_batch")
-    return _partition_totals(spark, export, *span)
+    return sales.partition_totals(spark, export, *span)
 
 
 SALES_EXPORT_PARTITIONED_SQL = f"""
@@ -99,7 +94,7 @@ def sales_resent_files_overwrite(spark: SparkSession, data_dir: str) -> DataFram
     published = sales_loads.first_versions(files)
     sales.sales_export(sales_loads.facts_of_files(rows, published).drop("file_id"), export)
     sales_loads.correct_export(rows, published, sales_loads.last_versions(files), export)
-    return _partition_totals(spark, export)
+    return sales.partition_totals(spark, export)
 
 
 SALES_RESENT_FILES_OVERWRITE_SQL = f"""
@@ -110,21 +105,3 @@ WHERE file_id IN (
     QUALIFY row_number() OVER (PARTITION BY batch_day, file_name ORDER BY arrived_at DESC, file_id DESC) = 1)
 GROUP BY year, month, id
 """
-
-
-def sales_export_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the export by three loads, retire the months before 2024 and merge the small files; total each folder."""
-    rows, files = (read_table(spark, data_dir, name) for name in ("listing_rows", "listing_files"))
-    export = scratch_path(spark, "sales-export")
-    for load in range(3):
-        own_rows = sales.with_batch_date(rows.where(F.pmod("file_id", F.lit(3)) == load), files)
-        sales.append_to_export(sales.sales_facts(own_rows.drop("file_id")), export)
-    sales_loads.maintain_export(spark, export, first_month="2024-01", rows_per_file=10_000)
-    return _partition_totals(spark, export, F.count_if(F.col("_metadata.row_index") == 0).alias("n_files"))
-
-
-SALES_EXPORT_MAINTENANCE_SQL = f"""
-SELECT year, month, id, count(*) AS n_rows, sum(sales)::BIGINT AS units, sum(revenue) AS revenue,
-       ceil(count(*) / 10000)::BIGINT AS n_files
-FROM {sql_parts.FACTS} WHERE batch_date IS NULL OR batch_date >= DATE '2024-01-01' GROUP BY year, month, id
-"""
