@@ -81,3 +81,12 @@ def listed_files(scan: DataFrame) -> DataFrame:
     names = _sequence(spark, scan._jdf.inputFiles())
     listing = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     return DataFrame(listing.toDF(), spark).select(F.regexp_replace("value", r"^(\w+):///", "$1:/").alias("file_name"))
+
+
+def is_plain_parquet_scan(df: DataFrame) -> bool:
+    """Whether a table is just the rows of Parquet files, each of which it reads once."""
+    plan = df._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet":
+        return False
+    files = _sequence(df.sparkSession, plan.relation().inputFiles())
+    return files.distinct().size() == files.size()
