@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sparkrefine.llm.words import hash_strings, split_words
+from sparkrefine.llm.words import hash_strings, numbered, split_words
 
 BEGIN, END = 0, 1
 
@@ -55,22 +55,22 @@ class Grams(NamedTuple):
 
     def count(self, chosen: np.ndarray) -> np.ndarray:
         """How often each n-gram ends at one of the chosen tokens."""
-        return np.bincount(self.ending_at[chosen] + 1, minlength=len(self.words) + 1)[1:]
+        return np.bincount((self.ending_at + 1) * chosen, minlength=len(self.words) + 1)[1:]
 
 
 def grams_up_to(tokens: Tokens, order: int) -> list[Grams]:
     """The n-grams of each length from 1 to ``order``. None reaches beyond its text."""
     n_codes, codes = len(tokens.hashes), tokens.codes
-    empty = np.zeros(n_codes, np.int32)
+    empty, n_bits = np.zeros(n_codes, np.int32), n_codes.bit_length()
     levels = [Grams(empty, np.arange(n_codes), empty, tokens.hashes, codes)]
     while len(levels) < order:
         shorter = levels[-1]
-        places = np.flatnonzero((shorter.ending_at[:-1] >= 0) & (codes[1:] != BEGIN)) + 1
-        pairs = shorter.ending_at[places - 1].astype(np.int64) << 32 | codes[places]
-        distinct, numbers = np.unique(pairs, return_inverse=True)
-        contexts, words = (distinct >> 32).astype(np.int32), distinct.astype(np.int32)
+        has_gram = np.append(False, (shorter.ending_at[:-1] >= 0) & (codes[1:] != BEGIN))
+        pairs = shorter.ending_at[:-1].astype(np.int64) << n_bits | codes[1:]
+        distinct, numbers = numbered(pairs[has_gram[1:]].view(np.uint64))
+        contexts, words = (distinct >> n_bits).astype(np.int32), (distinct & 2**n_bits - 1).astype(np.int32)
         ending_at, suffixes = np.full(len(codes), -1, np.int32), np.empty(len(distinct), np.int32)
-        ending_at[places], suffixes[numbers] = numbers, shorter.ending_at[places]
+        ending_at[has_gram], suffixes[numbers] = numbers, shorter.ending_at[has_gram]
         hashes = shorter.hashes[contexts] * _ODD_FACTOR + tokens.hashes[words]
         levels.append(Grams(contexts, words, suffixes, hashes, ending_at))
     return levels
@@ -83,49 +83,51 @@ class Automaton:
     failure arc leads to the context without its oldest token, and weighs the share that the interpolation leaves to it.
     The root has an arc for every word. See Allauzen, Mohri and Roark, "Generalized algorithms for constructing
     statistical language models" (ACL 2003).
+
+    An n-gram has one number, as a state and as the arc from its context. So the arc that a state needs for the next
+    token is not searched for: it is the n-gram, one token longer than the state, that ends there.
     """
 
     def __init__(
         self, levels: Sequence[Grams], counts: Sequence[np.ndarray], unigram: np.ndarray, trust: Sequence[np.ndarray]
     ):
         """``counts`` are those of the whole corpus. ``trust`` is the weight that each n-gram has as a context."""
-        first_states = np.cumsum([_ROOT, 1, *(len(level.words) for level in levels)])
-        chances, arcs, failures = unigram, [], [([_ROOT], [0.0])]
+        firsts = np.cumsum([_ROOT, 1, *(len(level.words) for level in levels)]).tolist()
+        self._depths, self._has_arc = np.zeros(firsts[-2], np.int8), np.zeros(firsts[-1], bool)
+        self._targets, self._weights = np.zeros(firsts[-1], np.int32), np.zeros(firsts[-1])
+        self._failure_targets, self._failure_weights = np.zeros(firsts[-2], np.int32), np.zeros(firsts[-2])
+        chances = unigram
         for length, (level, count) in enumerate(zip(levels, counts), 1):
+            own, shorter = slice(*firsts[length : length + 2]), firsts[length - 1] + level.suffixes
             if length > 1:
                 share, n_context = trust[length - 2][level.contexts], counts[length - 2][level.contexts]
                 chances = share * count / np.maximum(n_context, 1) + (1 - share) * chances[level.suffixes]
-            targets = first_states[length - 1] + level.suffixes
+            self._has_arc[own], self._weights[own] = (count > 0) | (length == 1), np.log10(chances)
+            self._targets[own] = shorter
             if length < len(levels):
-                failures.append((targets, np.log10(1 - trust[length - 1])))
-                targets = np.where(count > 0, first_states[length] + np.arange(len(count)), _ROOT)
-            labels = (first_states[length - 1] + level.contexts) << 32 | level.words
-            has_arc = (count > 0) | (length == 1)
-            arcs.append((labels[has_arc], targets[has_arc], np.log10(chances[has_arc])))
-        self._labels, self._targets, self._weights = map(np.concatenate, zip(*arcs))
-        self._failure_targets, self._failure_weights = map(np.concatenate, zip(*failures))
-        self._memory = len(levels) - 1
-
-    def _step(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Move each state on by its word, failing until an arc takes it. Returns the weights passed on the way."""
-        weights, waiting = np.zeros(len(states)), np.arange(len(states))
-        while len(waiting):
-            here = states[waiting]
-            wanted = here << 32 | words[waiting]
-            arcs = np.minimum(np.searchsorted(self._labels, wanted), len(self._labels) - 1)
-            is_taken = self._labels[arcs] == wanted
-            weights[waiting] += np.where(is_taken, self._weights[arcs], self._failure_weights[here])
-            states[waiting] = np.where(is_taken, self._targets[arcs], self._failure_targets[here])
-            waiting = waiting[~is_taken]
-        return weights
-
-    def traverse(self, codes: np.ndarray) -> np.ndarray:
-        """The log10 probability of each token, from one walk from left to right.
+                self._depths[own], self._targets[own] = length, np.where(count > 0, np.r_[own], _ROOT)
+                self._failure_targets[own], self._failure_weights[own] = shorter, np.log10(1 - trust[length - 1])
+        self._arcs_at = [(own.ending_at + first) * (own.ending_at >= 0) for own, first in zip(levels, firsts[1:])]
+
+    def _step(self, states: np.ndarray, arcs_by_depth: np.ndarray) -> np.ndarray:
+        """Move each lane's state on by one token, failing until an arc takes it. Returns the weights on the way."""
+        weights, lanes = np.zeros(len(states)), np.arange(len(states))
+        arcs = arcs_by_depth[self._depths[states], lanes]
+        while len(lanes := lanes[~self._has_arc[arcs[lanes]]]):
+            weights[lanes] += self._failure_weights[states[lanes]]
+            states[lanes] = self._failure_targets[states[lanes]]
+            arcs[lanes] = arcs_by_depth[self._depths[states[lanes]], lanes]
+        states[:] = self._targets[arcs]
+        return weights + self._weights[arcs]
+
+    def traverse(self) -> np.ndarray:
+        """The log10 probability of each token of the slice, from one walk from left to right.
 
         The state depends only on the last few tokens, so a lane finds it by first reading those before its start.
         """
-        n_lanes = -(-len(codes) // _LANE)
-        padded = np.pad(codes, (self._memory, n_lanes * _LANE - len(codes)), constant_values=BEGIN)
-        states = np.full(n_lanes, _ROOT, np.int64)
-        steps = [self._step(states, padded[place::_LANE][:n_lanes]) for place in range(self._memory + _LANE)]
-        return np.column_stack(steps[self._memory :]).ravel()[: len(codes)]
+        n_tokens, memory = len(self._arcs_at[0]), len(self._arcs_at) - 1
+        n_lanes = -(-n_tokens // _LANE)
+        arcs = np.pad(self._arcs_at, [(0, 0), (memory, n_lanes * _LANE - n_tokens)], "edge")
+        states = np.full(n_lanes, _ROOT)
+        steps = [self._step(states, arcs[:, place::_LANE][:, :n_lanes]) for place in range(memory + _LANE)]
+        return np.array(steps[memory:]).T.ravel()[:n_tokens]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sparkrefine.llm.automaton import BEGIN, Automaton, Tokens, grams_up_to, tokenise
 from sparkrefine.llm.documents import whole_text
 from sparkrefine.llm.totals import Tally, by_address, packed, total_by_key, totals_in, unpacked
-from sparkrefine.llm.words import as_lists, text_slices
+from sparkrefine.llm.words import as_lists, ascending_order, text_slices
 from sparkrefine.operators.relational import union_strict
 from sparkrefine.workspace import materialize, table_lifetime
 
@@ -66,7 +66,7 @@ class _Slice:
     def tally(self) -> Tally:
         """Its longest n-grams, with their counts in its training documents."""
         longest = self.levels[-1]
-        by_hash = np.argsort(longest.hashes)
+        by_hash = ascending_order(longest.hashes)
         return Tally(longest.hashes[by_hash], longest.count(self.is_training)[by_hash])
 
     def corpus_counts(self, answers: pa.Table) -> list[np.ndarray]:
@@ -74,7 +74,7 @@ class _Slice:
         counts = [np.zeros(len(level.words), np.int64) for level in self.levels]
         for length, (level, count) in enumerate(zip(self.levels, counts), 1):
             if len(count):
-                count[np.argsort(level.hashes)] = totals_in(answers.filter(pc.field("length") == length))
+                count[ascending_order(level.hashes)] = totals_in(answers.filter(pc.field("length") == length))
         return counts
 
 
@@ -142,7 +142,7 @@ class Smoothing:
                 "n_known": sum_by_text(np.sign(counts[0])[codes]),
                 "train_tokens": np.full(len(own.row["doc_id"]), self.n_training),
                 "base_score": sum_by_text(np.log10(unigram)[codes]),
-                "score": sum_by_text(Automaton(own.levels, counts, unigram, trust).traverse(codes)),
+                "score": sum_by_text(Automaton(own.levels, counts, unigram, trust).traverse()),
             }
         )
 

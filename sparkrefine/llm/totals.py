@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from sparkrefine.llm.words import changes, offsets_of
+from sparkrefine.llm.words import changes, numbered, offsets_of
+from sparkrefine.operators.relational import dealt_groups
 from sparkrefine.workspace import materialize, task_count, tasks_for
 
 _KEYS_PER_BUCKET = 2**19
-_KEYS_PER_TASK = 2**21
+_KEYS_PER_TASK = 2**24
 _MAX_FAN_OUT = 2**11
 
 # An answer is a parcel without keys, sent back to the sender of the question.
@@ -39,13 +40,13 @@ class Tally(NamedTuple):
 def packed(numbers: np.ndarray) -> bytes:
     """Numbers of zero or more in as few bytes as the largest needs, plane by plane, which compresses well."""
     width = np.min_scalar_type(numbers.max(initial=0)).itemsize
-    return bytes([width]) + numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
+    return bytes([width]) + b"".join((numbers >> 8 * plane).astype(np.uint8).tobytes() for plane in range(width))
 
 
 def unpacked(data: bytes) -> np.ndarray:
     """The numbers that :func:`packed` was given."""
     planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
-    return np.frombuffer(planes.T.tobytes(), f"<u{data[0]}").astype(np.int64)
+    return sum(values.astype(np.int64) << 8 * plane for plane, values in enumerate(planes))
 
 
 def totals_in(answers: pa.Table) -> np.ndarray:
@@ -78,7 +79,7 @@ class _Stop:
 
     def __init__(self, questions: pa.Table):
         keys = [np.frombuffer(own, np.uint64) for own in questions["keys"].to_pylist()]
-        distinct, self._places = np.unique(np.concatenate(keys), return_inverse=True)
+        distinct, self._places = numbered(np.concatenate(keys))
         counts = np.bincount(self._places, np.concatenate([*map(unpacked, questions["counts"].to_pylist())]))
         self._senders, self._cuts = questions["sender"], offsets_of([*map(len, keys)])[1:-1]
         self.address, self.tally = questions["address"][0].as_py(), Tally(distinct, counts.astype(np.int64))
@@ -91,7 +92,7 @@ class _Stop:
 
 def by_address(rows: DataFrame, n_keys: int) -> GroupedData:
     """Rows grouped by ``address``, in a number of tasks that grows with the keys of all slices."""
-    return rows.repartition(tasks_for(rows.sparkSession, n_keys, _KEYS_PER_TASK), "address").groupBy("address")
+    return dealt_groups(rows, "address", tasks_for(rows.sparkSession, n_keys, _KEYS_PER_TASK))
 
 
 def total_by_key(slices: DataFrame, tally_of: Callable[[dict], Tally], n_keys: int) -> DataFrame:

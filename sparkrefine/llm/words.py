@@ -50,6 +50,31 @@ def changes(values: np.ndarray) -> np.ndarray:
     return marks
 
 
+def ascending_order(keys: np.ndarray) -> np.ndarray:
+    """What a stable ``argsort`` gives for unsigned 64-bit keys, in a third of its time.
+
+    Each key's position rides in its lowest bits through a plain sort. The few keys that differ only there are then
+    put right by a sort that is fast on what is nearly in order.
+    """
+    n_bits, n_spare = len(keys).bit_length(), 64 - int(keys.max(initial=1)).bit_length()
+    tagged = keys << n_spare
+    tagged &= 2**64 - 2**n_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    tagged &= 2**n_bits - 1
+    order = tagged.view(np.int64)
+    return order if n_spare >= n_bits else order[np.argsort(keys[order], kind="stable")]
+
+
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of unsigned 64-bit keys in ascending order, and the number of each key among them."""
+    order, numbers = ascending_order(keys), np.empty(len(keys), np.int32)
+    ordered = keys[order]
+    is_new = changes(ordered)
+    numbers[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered[is_new], numbers
+
+
 def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     """A list column from flat values."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
