@@ -119,8 +119,9 @@ class Smoothing:
         The evidence has at most 16,384 cells for each length, however large the corpus. The likelihood is concave in
         each weight, so bisection finds its peak.
         """
-        cells = evidence.groupBy("length", "band", "ratio").agg(F.sum("weight")).toArrow().sort_by("ratio")
-        lengths, bands, ratios, weights = (values.to_numpy() for values in cells.columns)
+        # Storing the cells frees the shuffle behind them, which holds every slice.
+        cells = materialize(evidence.groupBy("length", "band", "ratio").agg(F.sum("weight").alias("weight")), "cells")
+        lengths, bands, ratios, weights = (values.to_numpy() for values in cells.toArrow().sort_by("ratio").columns)
         places, low, high = (lengths - 1) * _N_BANDS + bands, np.zeros(order * _N_BANDS), np.ones(order * _N_BANDS)
         for _ in range(50):
             trust = (low + high) / 2
