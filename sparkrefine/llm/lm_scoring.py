@@ -70,11 +70,17 @@ class _Slice:
         return Tally(longest.hashes[by_hash], longest.count(self.is_training)[by_hash])
 
     def corpus_counts(self, answers: pa.Table) -> list[np.ndarray]:
-        """For each length, the counts of its n-grams in all training documents."""
+        """For each length, the counts of its n-grams in all training documents.
+
+        None is taken to be more frequent than its parts, as it could seem to be if two hashes met.
+        """
         counts = [np.zeros(len(level.words), np.int64) for level in self.levels]
         for length, (level, count) in enumerate(zip(self.levels, counts), 1):
             if len(count):
                 count[ascending_order(level.hashes)] = totals_in(answers.filter(pc.field("length") == length))
+            if length > 1:
+                shorter = counts[length - 2]
+                np.minimum(count, np.minimum(shorter[level.contexts], shorter[level.suffixes]), out=count)
         return counts
 
 
