@@ -12,7 +12,9 @@ those records; and a sound document is cut only between its records.
 """
 
 import re
+import shutil
 import sys
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -23,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sparkrefine import filesystem
 from sparkrefine.task_files import REACHABLE, Stores
-from sparkrefine.workspace import materialize, task_count, tasks_for
+from sparkrefine.workspace import interim_path, materialize, task_count, tasks_for
 
 # The code that reads the ranges travels with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,10 +36,13 @@ MAX_RECORD_BYTES = 128 * 2**20
 
 _SECTION_BYTES = (64 * 2**10, 4 * 2**20)
 _BYTES_PER_TASK = 64 * 2**20
-_COMPRESSED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+
+# The endings of compressed files with their codecs, and those of the formats that only Hadoop can unpack.
+_CODECS = {"bz2": "bz2", "gz": "gzip", "gzip": "gzip", "zst": "zstd", "zstd": "zstd"}
+_HADOOP_ONLY = ("deflate", "lz4", "snappy")
 
 # ``cases`` holds what follows if the range starts outside a string, and if it starts inside one.
-_SURVEY = """file_name string, size long, start long, opens_object boolean, n_quotes long,
+_SURVEY = """file_name string, source string, size long, start long, opens_object boolean, n_quotes long,
     cases array<struct<rise long, comma_depth long, first_comma long, n_commas long>>"""
 _SECTION = "file_name string, offset long, first_record long, body binary"
 
@@ -81,14 +87,38 @@ def _section_body(file: pa.NativeFile, offset: int, stop: int, size: int) -> byt
     return b"[,]" if stop - offset < size and re.fullmatch(rb"\s*\[\s*]\s*", body) else body
 
 
+def _unpacked(files: DataFrame) -> DataFrame:
+    """For compressed files: a plain copy in the shared folder as ``source``, and its ``size``.
+
+    Such a stream cannot be entered half-way, so one task copies it, a megabyte at a time. All the rest is shared.
+    """
+    folder = interim_path(files.sparkSession, "unpacked")
+    filesystem.make_folder(files.sparkSession, folder)
+    (uri,) = filesystem.full_uris(files.sparkSession, [folder])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stores = Stores()
+        for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+            source, codec = f"{uri}/{uuid.uuid4().hex}", _CODECS[name.rpartition(".")[2]]
+            (store, path), (shared, copy) = stores.locate(name), stores.locate(source)
+            with store.open_input_stream(path, codec) as packed, shared.open_output_stream(copy) as plain:
+                try:
+                    shutil.copyfileobj(packed, plain, 2**20)
+                except OSError as error:
+                    raise OSError(f"cannot unpack {name}") from error
+            yield pa.record_batch({"file_name": [name], "source": [source], "size": [shared.get_file_info(copy).size]})
+
+    return materialize(files.mapInArrow(unpack, "file_name string, source string, size long"), "unpacked-files")
+
+
 def _read_ranges(rows: DataFrame, n_tasks: int, read: Callable[[pa.NativeFile, dict], dict], schema: str) -> DataFrame:
-    """Give each row the values that ``read`` finds with its open file. A task holds one range at a time."""
+    """Give each row the values that ``read`` finds with its open ``source``. A task holds one range at a time."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def read_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stores = Stores()
         for row in (row for batch in batches for row in batch.to_pylist()):
-            store, path = stores.locate(row["file_name"])
+            store, path = stores.locate(row["source"])
             with store.open_input_file(path) as file:
                 if file.size() != row["size"]:
                     raise OSError(f"{row['file_name']} has changed since it was listed")
@@ -98,7 +128,7 @@ def _read_ranges(rows: DataFrame, n_tasks: int, read: Callable[[pa.NativeFile, d
 
 
 def _cuts(surveys: DataFrame) -> DataFrame:
-    """``file_name, size, offset, stop, first_record`` for each section."""
+    """``file_name, source, size, offset, stop, first_record`` for each section."""
     in_order = Window.partitionBy("file_name").orderBy("start")
 
     def sum_before(value: Column) -> Column:
@@ -112,7 +142,7 @@ def _cuts(surveys: DataFrame) -> DataFrame:
         F.when(F.col("start") == 0, F.struct(F.lit(0).alias("offset"), F.lit(1).alias("first_record"))),
         F.when(F.col("n_commas") > 0, F.struct((F.col("first_comma") + 1).alias("offset"), "first_record")),
     )
-    sections = numbered.select("file_name", "size", F.inline(F.array_compact(starts)))
+    sections = numbered.select("file_name", "source", "size", F.inline(F.array_compact(starts)))
     next_cut = F.lead("offset").over(Window.partitionBy("file_name").orderBy("offset")) - 1
     return sections.withColumn("stop", F.coalesce(next_cut, "size"))
 
@@ -129,22 +159,25 @@ def read_sections(
     ``first_record`` numbers the first of them from 1. Layout plays no part, so a file may be a single line.
 
     A file of up to ``section_bytes`` is one section, as it stands. By default that is an even share of all tasks,
-    between 64 KB and 4 MB. Nor are files cut that are compressed, or on a store that PyArrow cannot open.
+    between 64 KB and 4 MB. A larger gzip, bzip2 or zstd file is first unpacked to the shared folder. Files in Hadoop's
+    own compressed formats, or on a store that PyArrow cannot open, are never cut.
 
     After a lost quote or bracket, all the rest of a file may look like one record. So a section is not read, and has
     a null body, if it is longer than records of ``max_record_bytes`` could make it.
     """
     paths, origin = [paths] if isinstance(paths, str) else list(paths), F.col("_metadata")
-    file_name, size = origin["file_path"].alias("file_name"), origin["file_size"].alias("size")
+    file_name, size = origin["file_path"].alias("file_name"), origin["file_size"]
     files = spark.read.format("binaryFile").load(paths)
-    can_be_cut = origin["file_path"].rlike(REACHABLE) & ~origin["file_path"].rlike(_COMPRESSED)
-    n_bytes, largest = files.where(can_be_cut).agg(F.sum(origin["file_size"]), F.max(origin["file_size"])).first()
-    section_bytes = section_bytes or int(np.clip((n_bytes or 0) // task_count(spark), *_SECTION_BYTES))
+    ending = F.substring_index(origin["file_path"], ".", -1)
+    can_be_cut, is_packed = origin["file_path"].rlike(REACHABLE) & ~ending.isin(*_HADOOP_ONLY), ending.isin(*_CODECS)
+    totals = F.sum(size), F.max(size), F.max(F.when(is_packed, size))
+    n_bytes, largest, largest_packed = (total or 0 for total in files.where(can_be_cut).agg(*totals).first())
+    section_bytes = section_bytes or int(np.clip(n_bytes // task_count(spark), *_SECTION_BYTES))
 
-    texts, is_cut = spark.read.text(paths, wholetext=True), can_be_cut & (origin["file_size"] > section_bytes)
+    texts, is_cut = spark.read.text(paths, wholetext=True), can_be_cut & (size > section_bytes)
     at_start = (F.lit(value).cast("long").alias(name) for name, value in (("offset", 0), ("first_record", 1)))
     whole = texts.where(~is_cut).select(file_name, *at_start, F.col("value").alias("body"))
-    if (largest or 0) <= section_bytes:
+    if largest <= section_bytes:
         return whole
 
     def survey(file: pa.NativeFile, row: dict) -> dict:
@@ -154,9 +187,13 @@ def read_sections(
         is_too_long = row["stop"] - row["offset"] > section_bytes + max_record_bytes
         return {"body": None if is_too_long else _section_body(file, row["offset"], row["stop"], row["size"])}
 
+    large = files.where(is_cut & ~is_packed).select(file_name, origin["file_path"].alias("source"), size.alias("size"))
+    if largest_packed > section_bytes:
+        large = large.union(_unpacked(files.where(is_cut & is_packed).select(file_name)))
+        n_bytes = large.agg(F.sum("size")).first()[0]
     n_tasks = tasks_for(spark, n_bytes, _BYTES_PER_TASK)
-    starts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(section_bytes))
-    ranges = files.where(is_cut).select(file_name, size).withColumn("start", F.explode(starts))
+    starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(section_bytes))
+    ranges = large.withColumn("start", F.explode(starts))
     cuts = materialize(_cuts(_read_ranges(ranges, n_tasks, survey, _SURVEY)), "json-cuts")
     sections = _read_ranges(cuts, n_tasks, read_body, _SECTION)
     return whole.union(sections.withColumn("body", F.col("body").cast("string")))

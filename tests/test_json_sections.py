@@ -5,6 +5,7 @@ import json
 import random
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -99,6 +100,16 @@ def test_a_lost_quote_makes_no_task_read_the_rest_and_keeps_all_records_out_of_a
     assert 0 <= crawl("flawed").index("flawed500") - rejected.offset <= 1100
 
 
+def test_compressed_files_are_cut_too(spark, tmp_path):
+    texts = {"large.json.bz2": made_up_array(2, 900), "large.zst": made_up_array(3, 900), "small.json.gz": '[{"n": 1}]'}
+    for name, text in texts.items():
+        with pa.output_stream(tmp_path / name) as file:
+            file.write(text.encode())
+    expected = [row for text in texts.values() for row in records_of(text)]
+    assert_rows(scan_json(spark, str(tmp_path), SCHEMA, section_bytes=2000), expected)
+    assert read_sections(spark, str(tmp_path), section_bytes=2000).selectExpr("max(length(body))").first()[0] < 3000
+
+
 def test_a_file_that_is_larger_than_any_string_is_never_read_whole(spark, tmp_path):
     with open(tmp_path / "huge.json", "wb") as file:
         file.write(b'[{"n": 1}, ')
