@@ -119,15 +119,13 @@ class Smoothing:
     trust: np.ndarray
 
     @classmethod
-    def fit(cls, evidence: DataFrame, order: int, n_training: int, pseudo_count: float) -> "Smoothing":
+    def fit(cls, evidence: pa.Table, order: int, n_training: int, pseudo_count: float) -> "Smoothing":
         """Choose each weight so that the left-out tokens are most likely, as if one more spoke for it and one against.
 
         The evidence has at most 16,384 cells for each length, however large the corpus. The likelihood is concave in
         each weight, so bisection finds its peak.
         """
-        # Storing the cells frees the shuffle behind them, which holds every slice.
-        cells = materialize(evidence.groupBy("length", "band", "ratio").agg(F.sum("weight").alias("weight")), "cells")
-        lengths, bands, ratios, weights = (values.to_numpy() for values in cells.toArrow().sort_by("ratio").columns)
+        lengths, bands, ratios, weights = (values.to_numpy() for values in evidence.sort_by("ratio").columns)
         places, low, high = (lengths - 1) * _N_BANDS + bands, np.zeros(order * _N_BANDS), np.ones(order * _N_BANDS)
         for _ in range(50):
             trust = (low + high) / 2
@@ -191,5 +189,7 @@ def score_documents(docs: DataFrame, held_out: Column, order: int = 3, pseudo_co
             return by_address(slices, n_tokens).cogroup(counted).applyInArrow(apply, schema)
 
         evidence = for_each_slice(partial(_evidence, n_training=n_training), _EVIDENCE)
-        scores = keep(for_each_slice(Smoothing.fit(evidence, order, n_training, pseudo_count).score, _SCORES))
+        # Storing the cells frees the shuffle behind them, which holds every slice.
+        cells = materialize(evidence.groupBy("length", "band", "ratio").agg(F.sum("weight").alias("weight")), "cells")
+        scores = keep(for_each_slice(Smoothing.fit(cells.toArrow(), order, n_training, pseudo_count).score, _SCORES))
     return scores.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
