@@ -3,7 +3,7 @@
 The sample is that of Efraimidis and Spirakis, "Weighted random sampling with a reservoir" (2006): each document draws
 an exponential key divided by its quality, and those with the smallest keys are taken until the budget is used up.
 Narrow rows settle the last key taken of each source. Every document then compares its own key with that, so no text
-is shuffled. Only DataFrame functions are used.
+is shuffled unless there are too many sources to broadcast. Only DataFrame functions are used.
 """
 
 from collections.abc import Callable, Mapping, Sequence
