@@ -1,6 +1,8 @@
+import inspect
 import os
 
 import pytest
+from pyspark.cloudpickle import cloudpickle
 
 from tests.support import odd_tables
 from tests.support.frames import local_session
@@ -11,6 +13,20 @@ def spark():
     return local_session()
 
 
+@pytest.fixture(autouse=True)
+def executors_lack_the_package(monkeypatch):
+    """Local workers could import the library, so refuse to send them any of its code by name alone."""
+    reduce = cloudpickle.Pickler.reducer_override
+
+    def reduce_or_refuse(pickler, value):
+        if inspect.ismodule(value) or inspect.isclass(value) or inspect.isfunction(value):
+            is_ours = (getattr(value, "__module__", None) or value.__name__).startswith("sparkrefine")
+            assert not (is_ours and cloudpickle._should_pickle_by_reference(value)), f"{value} does not travel"
+        return reduce(pickler, value)
+
+    monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", reduce_or_refuse)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
