@@ -5,6 +5,8 @@ The chosen addresses are written to the shared folder block by block, and each t
 just the blocks of its own rows. Table formats call this a deletion vector.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -24,9 +26,7 @@ _ROWS_PER_BLOCK = 2**20
 
 def addressable(docs: DataFrame) -> DataFrame:
     """The table itself if it is a plain scan of Parquet files, else a stored copy."""
-    plan = docs._jdf.queryExecution().analyzed()
-    is_stored = plan.nodeName() == "LogicalRelation" and plan.relation().toString() == "parquet"
-    return docs if is_stored else materialize(docs, "documents")
+    return docs if filesystem.is_plain_parquet_scan(docs) else materialize(docs, "documents")
 
 
 def address_of(docs: DataFrame) -> list[Column]:
@@ -37,24 +37,40 @@ def address_of(docs: DataFrame) -> list[Column]:
     return [block.alias("block"), row_in_block.cast("int").alias("row_in_block")]
 
 
-def is_among(docs: DataFrame, chosen: DataFrame) -> Column:
-    """Whether a row of an :func:`addressable` table has one of the addresses in ``chosen``, which is computed now."""
-    path = interim_path(docs.sparkSession, "chosen-rows")
-    blocks = chosen.groupBy("block").agg(F.sort_array(F.collect_set("row_in_block")).alias("rows"))
-    blocks.write.parquet(path, partitionBy="block")
-    (uri,) = filesystem.full_uris(docs.sparkSession, [path])
+class ChosenRows(NamedTuple):
+    """The addresses that :func:`choose_rows` has written to a folder."""
 
-    @F.arrow_udf("boolean")
-    def is_chosen(blocks: pa.Array, rows: pa.Array) -> pa.Array:
-        store, folder = Stores().locate(uri)
+    uri: str
+
+    def marks(self, batch: pa.RecordBatch) -> np.ndarray:
+        """In a task: whether each row of a batch with the columns of ``ADDRESS`` is chosen."""
+        store, folder = Stores().locate(self.uri)
         if store.get_file_info(folder).type == FileType.NotFound:
-            raise FileNotFoundError(f"the chosen rows at {uri} have been released")
-        blocks, rows, marks = blocks.to_numpy(), rows.to_numpy(), np.zeros(len(rows), bool)
+            raise FileNotFoundError(f"the chosen rows at {self.uri} have been released")
+        blocks, rows, marks = batch["block"].to_numpy(), batch["row_in_block"].to_numpy(), np.zeros(len(batch), bool)
         for block in np.unique(blocks):
             for file in store.get_file_info(FileSelector(f"{folder}/block={block}", allow_not_found=True)):
                 if file.extension == "parquet":
                     listed = pq.ParquetFile(file.path, filesystem=store).read(use_threads=False)
                     marks[blocks == block] |= np.isin(rows[blocks == block], flat(listed["rows"])[0])
-        return pa.array(marks)
+        return marks
+
+    def holds(self, docs: DataFrame) -> Column:
+        """Whether a row of the :func:`addressable` table is chosen.
+
+        If the rows go on to Python anyway, call :meth:`marks` there instead, or each task needs a second worker.
+        """
 
-    return is_chosen(*address_of(docs))
+        @F.arrow_udf("boolean")
+        def is_chosen(blocks: pa.Array, rows: pa.Array) -> pa.Array:
+            return pa.array(self.marks(pa.record_batch([blocks, rows], ADDRESS)))
+
+        return is_chosen(*address_of(docs))
+
+
+def choose_rows(chosen: DataFrame) -> ChosenRows:
+    """Write the addresses in a table to the shared folder, where they last as long as a stored table would."""
+    path = interim_path(chosen.sparkSession, "chosen-rows")
+    blocks = chosen.groupBy("block").agg(F.sort_array(F.collect_set("row_in_block")).alias("rows"))
+    blocks.write.parquet(path, partitionBy="block")
+    return ChosenRows(*filesystem.full_uris(chosen.sparkSession, [path]))

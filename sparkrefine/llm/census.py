@@ -52,6 +52,13 @@ class Entries(NamedTuple):
         return Entries(*(values[which] for values in self))
 
 
+class Subset(NamedTuple):
+    """A function that marks the rows of a batch that are to be tallied, and the bytes of all their texts."""
+
+    marks: Callable[[pa.RecordBatch], np.ndarray]
+    n_bytes: int
+
+
 class _Routes(NamedTuple):
     """``relay_width`` is the number of buckets that a relay serves, and 0 if there are no relays."""
 
@@ -179,7 +186,7 @@ def tally_windows(
     combine: np.ufunc,
     report: Callable[[pa.Table, Entries], pa.Table],
     schema: str,
-    n_bytes: int | None = None,
+    only: Subset | None = None,
 ) -> DataFrame:
     """Combine, for each window hash, the ``tally`` of all documents that hold it, and report to the documents.
 
@@ -191,16 +198,17 @@ def tally_windows(
     from the document's own.
 
     Rows are sorted within their partition first, so a task that is run again cuts the same slices. Buckets and
-    tasks are sized by the bytes of the texts, which are measured unless ``n_bytes`` gives them.
+    tasks are sized by the bytes of the texts. With ``only``, all other rows are left out.
     """
-    n_bytes = text_bytes(docs) if n_bytes is None else n_bytes
+    n_bytes = only.n_bytes if only else text_bytes(docs)
     n_tasks = tasks_for(docs.sparkSession, n_bytes, _TEXT_BYTES_PER_TASK)
     n_buckets = n_tasks * max(round(n_bytes / n_tasks / _TEXT_BYTES_PER_BUCKET), 1)
     routes = _Routes(n_buckets, math.isqrt(n_buckets) if n_buckets > _MAX_BUCKETS_WITHOUT_RELAYS else 0)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_slice = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(text_slices(batches), first_slice):
+        slices = (batch.filter(only.marks(batch)) if only else batch for batch in text_slices(batches))
+        for number, batch in enumerate(filter(len, slices), first_slice):
             yield from _ask(batch, windows_of(batch["text"]), combine, routes, address=-1 - number)
 
     def to_buckets(entries: Entries, senders: np.ndarray) -> pa.RecordBatch:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sparkrefine.llm.addresses import address_of, addressable, is_among
+from sparkrefine.llm.addresses import address_of, addressable, choose_rows
 from sparkrefine.llm.alignment import MAX_NAME_WORDS, Alignment
 from sparkrefine.llm.documents import IDENTITY, attach, identified_texts, whole_text
 from sparkrefine.llm.templates import NAME, TOKEN, Reading, Stream, Template
@@ -235,4 +235,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     """The rows, unchanged, in which :func:`find_benchmark_passages` finds nothing. No text is shuffled."""
     docs = addressable(docs)
     passages = _find_passages(docs.select(*address_of(docs), whole_text().alias("text")), benchmark, **options)
-    return docs.where(~is_among(docs, passages))
+    return docs.where(~choose_rows(passages).holds(docs))

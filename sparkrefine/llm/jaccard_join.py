@@ -24,8 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkrefine.llm.addresses import ADDRESS, address_of, addressable, is_among
-from sparkrefine.llm.census import Entries, tally_windows
+from sparkrefine.llm.addresses import ADDRESS, address_of, addressable, choose_rows
+from sparkrefine.llm.census import Entries, Subset, tally_windows
 from sparkrefine.llm.documents import whole_text
 from sparkrefine.llm.voronoi import N_PIVOTS, WORTHWHILE, ListingRegion, Region
 from sparkrefine.llm.words import Windows, as_lists, hash_windows, offsets_of, split_words
@@ -50,10 +50,10 @@ def _load() -> Column:
     return F.size("shingles").cast("long") + _LOAD_PER_SET
 
 
-def _shingle_sets(texts: DataFrame, n_bytes: int, width: int, percent: int) -> DataFrame:
-    """Replace each text by its set's ``size`` and, if enough for a link are shared, those ``shingles``, rarest first.
+def _shingle_sets(docs: DataFrame, firsts: DataFrame, width: int, percent: int) -> DataFrame:
+    """For each indexed row in ``firsts``: its set's ``size`` and, if enough for a link are shared, those ``shingles``.
 
-    Any set that it is linked to has one of the first ``n_prefix``.
+    They come rarest first, and any set that it is linked to has one of the first ``n_prefix``.
     """
 
     def shingles_of(batch: pa.Array) -> Windows:
@@ -70,7 +70,9 @@ def _shingle_sets(texts: DataFrame, n_bytes: int, width: int, percent: int) -> D
         return pa.table(names | {"size": sizes, "n_prefix": n_prefix, "shingles": shingles})
 
     schema = "digest binary, doc_id long, size long, n_prefix long, shingles array<long>"
-    return tally_windows(texts.withColumn("tally", F.lit(1).cast("long")), shingles_of, np.add, report, schema, n_bytes)
+    texts = docs.select(*address_of(docs), _digest(), F.col("doc_id").cast("long"), whole_text().alias("text"))
+    only = Subset(choose_rows(firsts).marks, firsts.agg(F.sum("n_bytes")).first()[0] or 0)
+    return tally_windows(texts.withColumn("tally", F.lit(1).cast("long")), shingles_of, np.add, report, schema, only)
 
 
 def _islands(sets: DataFrame, percent: int) -> DataFrame:
@@ -219,9 +221,7 @@ def _distinct_sets(docs: DataFrame, index: DataFrame, shingle_words: int, percen
     if not 0 < percent <= 100 or shingle_words < 1:
         raise ValueError("percent lies between 1 and 100, and a shingle has at least one word")
     firsts = materialize(dedupe_by_key(index, ["digest"], [F.asc_nulls_last("doc_id"), *map(F.col, ADDRESS)]), "firsts")
-    texts = docs.where(is_among(docs, firsts)).select(_digest(), F.col("doc_id").cast("long"), whole_text())
-    n_bytes = firsts.agg(F.sum("n_bytes")).first()[0] or 0
-    sets = _shingle_sets(texts.toDF("digest", "doc_id", "text"), n_bytes, shingle_words, percent)
+    sets = _shingle_sets(docs, firsts, shingle_words, percent)
     return materialize(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
 
@@ -317,4 +317,4 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
         firsts = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
         staying = dedupe_by_key(firsts, ["component", "doc_id"], [F.col("digest"), F.col("rest")])
         staying = keep(staying.select(*ADDRESS))
-    return docs.where(is_among(docs, staying))
+    return docs.where(choose_rows(staying).holds(docs))

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
-from sparkrefine.llm.addresses import address_of, addressable, is_among
+from sparkrefine.llm.addresses import address_of, addressable, choose_rows
 from sparkrefine.workspace import table_lifetime
 from tests.support.frames import assert_rows, plan_of
 
@@ -15,7 +15,8 @@ def test_rows_are_chosen_where_they_lie_across_files_splits_and_blocks(spark, tm
     assert addressable(docs) is docs
 
     with table_lifetime(spark):
-        chosen = docs.where(is_among(docs, docs.select("id", *address_of(docs)).where("id % 7 = 0 AND id < 6000")))
+        addresses = choose_rows(docs.select("id", *address_of(docs)).where("id % 7 = 0 AND id < 6000"))
+        chosen = docs.where(addresses.holds(docs))
         assert_rows(chosen, [(number, number, number % 2) for number in range(0, 6000, 7)])
         assert "Exchange" not in plan_of(chosen)
     with pytest.raises(PySparkException, match="released"):
@@ -23,6 +24,7 @@ def test_rows_are_chosen_where_they_lie_across_files_splits_and_blocks(spark, tm
 
 
 def test_rows_that_came_from_one_stored_row_get_addresses_of_their_own(spark, tmp_path):
-    spark.range(3).write.parquet(str(tmp_path / "rows"))
-    docs = addressable(spark.read.parquet(str(tmp_path / "rows")).selectExpr("explode(array(id, id)) AS id"))
-    assert docs.select(*address_of(docs)).distinct().count() == 6
+    spark.range(3).write.parquet(path := str(tmp_path / "rows"))
+    for doubled in spark.read.parquet(path).selectExpr("explode(array(id, id))"), spark.read.parquet(path, path):
+        docs = addressable(doubled)
+        assert docs.select(*address_of(docs)).distinct().count() == 6
