@@ -40,10 +40,10 @@ def test_long_shapes_full_of_ties_are_solved_exactly(marks):
 
 
 def test_a_repair_gives_the_mended_turns(spark):
-    given = [("system", "Be brief."), ("user", "Hi!"), ("user", "Hi!"), ("tool", "Hel"), ("user", "Why?"), ("user", "")]
+    given = [("system", "Be brief."), ("user", "Hi!"), ("user", "Hi!"), ("tool", "Yo."), ("user", "Why?"), ("user", "")]
     parts = repair_conversations(as_table(spark, [(1, turn, *row) for turn, row in enumerate(given)]))
-    kept = [(0, *given[0]), (1, *given[1]), (3, "assistant", "Hel"), (4, *given[4]), (None, "assistant", "")]
-    assert_rows(parts.drop("rows"), [(1, 0, True, 11, "KKDRKDI", kept)])
+    kept = [(0, *given[0]), (1, *given[1]), (3, "assistant", "Yo."), (4, *given[4]), (None, "assistant", "")]
+    assert_rows(parts.drop("rows"), [(1, 0, True, 10, "KKDRKDI", kept)])
     assert plan_of(report_repairs(parts)).count("Exchange") == 1
 
 
