@@ -1,5 +1,7 @@
 """Words and window hashes of a batch of texts, as flat arrays. This runs inside tasks."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -100,11 +102,19 @@ def text_runs(texts: pa.Array) -> Iterator[slice]:
     return bounded_runs(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
 
 
+def _give_back_memory() -> None:
+    """A worker outlives its task, and its allocators would hold on to what it has freed while the JVM needs it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``text`` holds about ``SLICE_BYTES``."""
     for batch in batches:
         for run in text_runs(batch["text"]):
             yield batch[run]
+    _give_back_memory()
 
 
 def split_words(texts: pa.Array) -> Words:
