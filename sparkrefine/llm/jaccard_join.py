@@ -21,7 +21,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrefine.llm.addresses import ADDRESS, address_of, addressable, choose_rows
@@ -30,7 +30,7 @@ from sparkrefine.llm.documents import whole_text
 from sparkrefine.llm.voronoi import N_PIVOTS, WORTHWHILE, ListingRegion, Region
 from sparkrefine.llm.words import Windows, as_lists, hash_windows, offsets_of, split_words
 from sparkrefine.operators.components import component_roots
-from sparkrefine.operators.relational import dedupe_by_key, lookup, salted_lookup
+from sparkrefine.operators.relational import dedupe_by_key, lookup, salted_lookup, sized_lookup
 from sparkrefine.workspace import materialize, table_lifetime, task_count
 
 _MEMBER = ["region", "node", "label", "size", "shingles"]
@@ -139,11 +139,12 @@ def _n_blocks(load: Column, task_load: int) -> Column:
 def _measure_against_pivots(members: DataFrame, region_of: RegionOf, task_load: int) -> DataFrame:
     """Draw pivots for each region, and send them to each of its blocks.
 
-    The sets with the least of their own are drawn first: the original among near copies, or the barest page around a
-    template. These are linked to the most others.
+    A region is dealt into lots, so that no task draws from all of it. Each lot gives the set with the least of its own:
+    the original among near copies, or the barest page around a template. These are linked to the most others.
     """
-    draw = Window.partitionBy("region").orderBy(F.col("size") / F.size("shingles"), F.xxhash64("region", "node"))
-    pivots = members.withColumn("draw", F.row_number().over(draw)).where(F.col("draw") <= N_PIVOTS)
+    chance = F.xxhash64("region", "node")
+    lots = members.withColumn("lot", F.pmod(chance, F.lit(N_PIVOTS)))
+    pivots = dedupe_by_key(lots, ["region", "lot"], [F.col("size") / F.size("shingles"), chance])
     n_blocks = _n_blocks(F.col("load"), task_load)
     copies = pivots.select(*_MEMBER, F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("block"), F.lit(True))
     dealt = members.select(*_MEMBER, F.pmod(F.xxhash64("node"), n_blocks), F.lit(False))
@@ -186,7 +187,7 @@ def _join(sets: DataFrame, kind: type[Region], percent: int, task_load: int) ->
         if large.isEmpty():
             return
 
-        crowded = salted_lookup(members, large, ["region"], ["node"], "inner").where(may_link)
+        crowded = sized_lookup(members, large, ["region"], ["node"]).where(may_link)
         measured = store(_measure_against_pivots(crowded, region_of, block_load))
         yield measured.select("node", F.explode("ties").alias("other"))
 
@@ -197,7 +198,7 @@ def _join(sets: DataFrame, kind: type[Region], percent: int, task_load: int) ->
         cells_pay = F.col("pairs_in_cells") <= WORTHWHILE * F.col("pairs")
         n_split, n_tiled = unsettled.agg(F.count_if(cells_pay), F.count_if(~cells_pay)).first()
 
-        others = salted_lookup(others, unsettled, ["region"], ["node"], "inner")
+        others = sized_lookup(others, unsettled, ["region"], ["node"])
         if n_tiled:
             yield _join_in_tasks(_tiles(others.where(~cells_pay), tile_load), ["region", "low", "high"], region_of)
         if not n_split:
