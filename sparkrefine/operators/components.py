@@ -4,11 +4,11 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 adds edges, and the number of passes grows with the logarithm of a component's size, not with its diameter.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sparkrefine.functions.arrays import or_empty
-from sparkrefine.operators.relational import lookup, salted_lookup
+from sparkrefine.operators.relational import lookup, salted_lookup, split_lookup, task_share
 from sparkrefine.workspace import materialize, successive_tables
 
 # Of a group's holders with more than this many values, so many of the widest are searched instead of being listed.
@@ -19,39 +19,55 @@ def _smallest_neighbours(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("smallest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: list[int]) -> DataFrame:
     """Point each node's larger neighbours at the smallest node it knows."""
-    known = lookup(edges, _smallest_neighbours(edges, "low"), ["low"])
+    known = split_lookup(edges, _smallest_neighbours(edges, "low"), ["low"], hubs, spread_by=["high"])
     return known.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point each node and its smaller neighbours at the smallest of them."""
-    known = lookup(edges, _smallest_neighbours(edges, "high"), ["high"])
+def _small_star(edges: DataFrame, hubs: list[int]) -> DataFrame:
+    """Point each node and its smaller neighbours at the smallest of them.
+
+    The step before may have turned all edges of a hub into copies of one, which no salt would part.
+    """
+    edges = edges.distinct() if hubs else edges
+    known = split_lookup(edges, _smallest_neighbours(edges, "high"), ["high"], hubs, spread_by=["low"])
     node = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return known.select(node.alias("high"), F.col("smallest").alias("low")).distinct()
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that points somewhere has that one edge and no other."""
+def _survey(edges: DataFrame, share: int) -> Row:
+    """``is_star_forest``: whether every node that points somewhere has that one edge and no other.
+
+    ``high_hubs`` and ``low_hubs`` are the hashes of the nodes that are at that end of more than ``share`` edges.
+    """
     ends = edges.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("degree"), F.min("end").alias("end"))
-    return degrees.where((F.col("end") == 0) & (F.col("degree") > 1)).isEmpty()
+    degrees = ends.groupBy("node").agg(F.sum(1 - F.col("end")).alias("high"), F.sum("end").alias("low"))
+    is_unsettled = (F.col("high") > 0) & (F.col("high") + F.col("low") > 1)
+    hubs = (F.collect_list(F.when(F.col(end) > share, F.xxhash64("node"))) for end in ("high", "low"))
+    return degrees.agg(F.count_if(is_unsettled) == 0, *hubs).toDF("is_star_forest", "high_hubs", "low_hubs").first()
+
+
+def _star_forest(edges: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The table of :func:`component_roots`, and the hashes of its giant components."""
+    one, other = edges.columns[:2]
+    oriented = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    store = successive_tables(edges.sparkSession, "components")
+    stars = store(oriented.where(F.col("high") != F.col("low")).distinct())
+    share = task_share(edges.sparkSession, stars.count())
+    while not (survey := _survey(stars, share)).is_star_forest:
+        stars = store(_small_star(_large_star(stars, survey.low_hubs), survey.high_hubs))
+    return stars.toDF("node", "component"), survey.low_hubs
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """``node, component``: each node that is connected to a smaller one, with the smallest of those.
 
     The first two columns of ``edges`` tie two nodes, in either order; repeats and loops do no harm. Only the table of
-    the last pass stays stored.
+    the last pass stays stored. In each pass, a node with more than one task's share of the edges, such as the root of
+    a giant component, is split over all tasks.
     """
-    one, other = edges.columns[:2]
-    oriented = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    store = successive_tables(edges.sparkSession, "components")
-    stars = store(oriented.where(F.col("high") != F.col("low")).distinct())
-    while not _is_star_forest(stars):
-        stars = store(_small_star(_large_star(stars)))
-    return stars.toDF("node", "component")
+    return _star_forest(edges)[0]
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -59,11 +75,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     The node is the first column of ``nodes``; ``edges`` is as for :func:`component_roots`.
     """
-    node, roots = nodes.columns[0], component_roots(edges)
+    node, (roots, giants) = nodes.columns[0], _star_forest(edges)
     sizes = roots.groupBy("component").agg((F.count("*") + 1).alias("component_size"))
-    labelled = lookup(nodes, roots.toDF(node, "component"), [node])
-    labelled = labelled.withColumn("component", F.coalesce("component", node))
-    return lookup(labelled, sizes, ["component"]).na.fill(1, ["component_size"])
+    leaves = split_lookup(roots, sizes, ["component"], giants, spread_by=["node"])
+    members = leaves.union(sizes.select(F.col("component").alias("node"), "*"))
+    labelled = lookup(nodes, members.toDF(node, *sizes.columns), [node])
+    return labelled.withColumn("component", F.coalesce("component", node)).na.fill(1, ["component_size"])
 
 
 def ties_by_shared_value(df: DataFrame, node: str, values: list[str]) -> DataFrame:

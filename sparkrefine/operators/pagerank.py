@@ -2,16 +2,18 @@
 
 A group of k members stands for k (k - 1) / 2 ties. Instead of following each, every member pays its rank
 per unit of strength into each of its groups, and receives the groups' pools less its own payments. A step
-thus costs one row per seat in a group, however large the groups are.
+thus costs one row per seat in a group, however large the groups are. A member or group with more than one
+task's share of the seats is split over all tasks.
 """
 
 from collections.abc import Iterator
 from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkrefine.operators.relational import lookup
+from sparkrefine.operators.relational import hot_keys, split_lookup
 from sparkrefine.workspace import materialize, successive_tables
 
 STEPS_PER_PASS = 6
@@ -24,6 +26,14 @@ MAX_BROADCAST_SEATS = 1_000_000
 _POOL = ["group", "strength"]
 
 
+class _Seats(NamedTuple):
+    """The table that every step joins twice, with its hot keys for either join."""
+
+    rows: DataFrame
+    hot_nodes: list[int]
+    hot_pools: list[int]
+
+
 def _memberships(rosters: DataFrame) -> DataFrame:
     n_others = (F.array_size("members") - 1).alias("n_others")
     return rosters.where(n_others > 0).select("group", n_others, F.explode("members").alias("member"))
@@ -36,15 +46,20 @@ def _numbered_members(rosters: DataFrame) -> DataFrame:
     return materialize(members.withColumn("node", F.monotonically_increasing_id()), "members")
 
 
-def _seats(rosters: DataFrame, members: DataFrame) -> DataFrame:
+def _seats(rosters: DataFrame, members: DataFrame, n_seats: int) -> _Seats:
     """One row per node and shared group, plus one for a private group that has the node's ``strength``.
 
     The private group has a negative ``weight``, which takes the member's own payments back out. It also
     carries the member's values through a step, so that a step reads the ranks only once.
     """
-    shared = lookup(_memberships(rosters), members, ["member"], "inner").select("node", "group", F.lit(0), F.lit(1))
+    memberships = _memberships(rosters)
+    busiest = hot_keys(memberships, ["member"], n_seats)
+    shared = split_lookup(memberships, members, ["member"], busiest, ["group"], "inner")
     private = members.select("node", F.col("node").alias("group"), "strength", (-F.col("n_groups")).alias("weight"))
-    return materialize(private.union(shared), "seats")
+    seats = materialize(private.union(shared.select("node", "group", F.lit(0), F.lit(1))), "seats")
+    if n_seats <= MAX_BROADCAST_SEATS:
+        return _Seats(F.broadcast(seats), [], [])
+    return _Seats(seats, hot_keys(seats, ["node"], n_seats), hot_keys(seats, _POOL, n_seats))
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
@@ -59,15 +74,15 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _step(ranks: DataFrame, seats: DataFrame, base: float, damping: float, extrapolation: float) -> DataFrame:
+def _step(ranks: DataFrame, seats: _Seats, base: float, damping: float, extrapolation: float) -> DataFrame:
     payments = ranks.selectExpr("node", "rank / strength AS payment", "previous")
     pools = (
-        lookup(seats, payments, ["node"], "inner")
+        split_lookup(seats.rows, payments, ["node"], seats.hot_nodes, ["group"], "inner")
         .groupBy(*_POOL)
         .agg(F.sum("payment").alias("pool"), F.max("previous").alias("previous"))
     )
     received = (
-        lookup(seats, pools, _POOL, "inner")
+        split_lookup(seats.rows, pools, _POOL, seats.hot_pools, ["node"], "inner")
         .groupBy("node")
         .agg(
             F.expr("max(strength) AS strength"),
@@ -108,9 +123,7 @@ def shared_group_pagerank(rosters: DataFrame, damping: float = 0.85, tolerance:
     if n_members == 0:
         return members.select("member", "strength", F.lit(0.0).alias("rank"))
 
-    seats = _seats(rosters, members)
-    if n_members + n_memberships <= MAX_BROADCAST_SEATS:
-        seats = F.broadcast(seats)
+    seats = _seats(rosters, members, n_members + n_memberships)
     base = (1 - damping) / n_members
     first_guess = base + damping * F.col("strength") / total_strength
     ranks = members.withColumns({"rank": first_guess, "previous": first_guess})

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkrefine.operators.checks import column_types, require_same_columns
 from sparkrefine.operators.columns import column, sortable_columns, unused_name
 from sparkrefine.workspace import fits_broadcast, task_count
 
+# One task joins this many rows in about the time it takes to start, so a smaller key is not worth splitting.
+_MIN_HOT_ROWS = 100_000
+
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column] | None = None) -> DataFrame:
     """Keep one whole row per key, null counting as a key: the first by ``order_by``.
@@ -116,6 +119,36 @@ def salted_lookup(
     return lookup(salted, copies, [*keys, lot], how).drop(lot)
 
 
+def task_share(spark: SparkSession, n_rows: int) -> int:
+    """The most of ``n_rows`` that a key may have without being hot. Fewer keys than there are tasks can exceed it."""
+    return max(-(-n_rows // task_count(spark)), _MIN_HOT_ROWS)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], n_rows: int) -> list[int]:
+    """The ``xxhash64`` of each key that has more than its :func:`task_share` of a table of ``n_rows``."""
+    if n_rows <= (share := task_share(rows.sparkSession, n_rows)):
+        return []
+    sizes = rows.groupBy(F.xxhash64(*map(column, keys))).count()
+    return [key for key, _ in sizes.where(F.col("count") > share).collect()]
+
+
+def split_lookup(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: list[int], spread_by: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Like :func:`salted_lookup` where the :func:`hot_keys` are known. It adds no scan or shuffle, so it suits a loop.
+
+    The keys must have the same types in both tables. Only the hot ones' rows of ``other`` are copied.
+    """
+    if not hot:
+        return lookup(rows, other, keys, how)
+    require_same_columns(*(table.select(*map(column, keys)).schema for table in (rows, other)))
+    lot, is_hot = unused_name("_salt", [*rows.columns, *other.columns]), F.xxhash64(*map(column, keys)).isin(hot)
+    salted = rows.withColumn(lot, F.when(is_hot, salt(rows, spread_by)).otherwise(0))
+    last_lot = F.when(is_hot, task_count(rows.sparkSession) - 1).otherwise(0).cast("long")
+    copies = other.withColumn(lot, F.explode(F.sequence(F.lit(0), last_lot)))
+    return lookup(salted, copies, [*keys, lot], how).drop(lot)
+
+
 def sized_lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """A left :func:`lookup` in a stored table, broadcast if it is measured to be small and salted otherwise."""
     if fits_broadcast(other):

@@ -3,6 +3,7 @@
 import random
 from fractions import Fraction
 from itertools import combinations, pairwise, product
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from sparkrefine.operators.components import connected_components, ties_by_overlap
 from sparkrefine.operators.cooccurrence import close_ties, shared_groups
 from sparkrefine.operators.pagerank import shared_group_pagerank
-from sparkrefine.operators.relational import shared_values
+from sparkrefine.operators.relational import hot_keys, salt, shared_values, split_lookup
 from sparkrefine.operators.similarity import near_matches
 from sparkrefine.plans.lawyer_network import teams
 from sparkrefine.queries.lawyers import lawyer_influence_rank
@@ -58,6 +59,42 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     assert_rows(found, plain_results.components(range(500), edges))
 
 
+@pytest.fixture
+def spread_by(monkeypatch, as_if_large):
+    """Keys of any size may be hot. The function tells by which columns hot keys have been dealt out."""
+    monkeypatch.setattr("sparkrefine.operators.relational._MIN_HOT_ROWS", 1)
+    with patch("sparkrefine.operators.relational.salt", wraps=salt) as salts:
+        yield lambda: {name for call in salts.call_args_list for name in call.args[1]}
+
+
+def test_known_hot_keys_are_spread_over_the_tasks_and_lose_no_row(spark, spread_by, configure):
+    configure({"spark.sql.shuffle.partitions": 32})
+    rows = spark.range(6000).selectExpr("id AS _salt", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    other = spark.range(3000).selectExpr("nullif(id, 0) AS key", "-id AS value")
+    hot = hot_keys(rows, ["key"], 6000)
+    found = split_lookup(rows, other, ["key"], hot, ["_salt"])
+    values = dict(other.collect())
+    assert_rows(found, [(number, key, values.get(key)) for number, key in rows.collect()])
+    assert len(hot) == 2 and max(n for _, n in found.groupBy(F.spark_partition_id()).count().collect()) < 600
+    with pytest.raises(ValueError, match="differ"):
+        split_lookup(rows, other.selectExpr("int(key) AS key"), ["key"], hot, ["_salt"])
+
+
+def test_a_giant_component_is_exact_when_its_hubs_are_split(spark, spread_by):
+    edges = [*((299, leaf) for leaf in range(100, 200)), *((5, leaf) for leaf in range(190, 280)), (5, 2), (40, 41)]
+    found = connected_components(spark.range(300), spark.createDataFrame(edges, "a int, b int"))
+    assert_rows(found, plain_results.components(range(300), edges))
+    assert spread_by() == {"high", "low", "node"}
+
+
+def test_pagerank_is_exact_when_a_hot_member_and_a_huge_group_are_split(spark, spread_by, monkeypatch):
+    monkeypatch.setattr("sparkrefine.operators.pagerank.MAX_BROADCAST_SEATS", 0)
+    crowd = [f"m{number}" for number in range(60)]
+    rosters = [crowd, *(["hub", member] for member in crowd[10:])]
+    assert_ranks(shared_group_pagerank(as_table(spark, rosters)), rosters)
+    assert spread_by() == {"group", "node"}
+
+
 def random_holdings(chance, n_holders, n_values):
     return [set(chance.sample(range(n_values), chance.choice([0, 1, 2, 3, 12]))) for _ in range(n_holders)]
 
