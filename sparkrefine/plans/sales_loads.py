@@ -1,5 +1,6 @@
 """Keep stored sales tables in step with deliveries: append new files, correct for re-sent ones, and tidy up."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,6 +109,17 @@ def correct_export(
         export.retire(materialize(lookup(touched, still_filled, EXPORT_PARTITIONS, "anti"), "emptied-partitions"))
 
 
+def _is_before(month: str) -> Callable[[Column], Column]:
+    """Whether a partition lies before a month given as yyyy-MM. An undated one does not."""
+    first = datetime.strptime(month, "%Y-%m")
+
+    def is_before(partition: Column) -> Column:
+        own = 12 * partition["year"].cast("int") + partition["month"].cast("int")
+        return F.coalesce(own < 12 * first.year + first.month, F.lit(False))
+
+    return is_before
+
+
 def maintain_export(
     spark: SparkSession, path: str, first_month: str, rows_per_file: int, archive: str | None = None
 ) -> DataFrame:
@@ -115,9 +127,15 @@ def maintain_export(
 
     Undated rows stay. :meth:`PartitionedDataset.maintain` describes the result, and what happens after a stop.
     """
-    first = datetime.strptime(first_month, "%Y-%m")
+    return PartitionedDataset(spark, path, EXPORT_PARTITIONS, archive).maintain(rows_per_file, _is_before(first_month))
 
-    def is_expired(partition: Column) -> Column:
-        return 12 * partition["year"].cast("int") + partition["month"].cast("int") < 12 * first.year + first.month
 
-    return PartitionedDataset(spark, path, EXPORT_PARTITIONS, archive).maintain(rows_per_file, is_expired)
+def restore_export(
+    spark: SparkSession, path: str, first_month: str, retirement: str | None = None, archive: str | None = None
+) -> DataFrame:
+    """After too many months were retired, bring back those from ``first_month`` (yyyy-MM) on.
+
+    :meth:`PartitionedDataset.restore` describes the result, and which ``retirement`` is undone.
+    """
+    export, is_expired = PartitionedDataset(spark, path, EXPORT_PARTITIONS, archive), _is_before(first_month)
+    return export.restore(lambda partition: ~is_expired(partition), retirement)

@@ -105,3 +105,18 @@ WHERE file_id IN (
     QUALIFY row_number() OVER (PARTITION BY batch_day, file_name ORDER BY arrived_at DESC, file_id DESC) = 1)
 GROUP BY year, month, id
 """
+
+
+def sales_export_restored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the export, retire the months before July 2024, bring June back, and total each folder."""
+    export = scratch_path(spark, "sales-export")
+    sales.sales_export(inputs.dated_facts(spark, data_dir), export)
+    sales_loads.maintain_export(spark, export, first_month="2024-07", rows_per_file=5_000_000)
+    sales_loads.restore_export(spark, export, first_month="2024-06")
+    return sales.partition_totals(spark, export)
+
+
+SALES_EXPORT_RESTORED_SQL = f"""
+SELECT year, month, id, count(*) AS n_rows, sum(sales)::BIGINT AS units, sum(revenue) AS revenue
+FROM {sql_parts.FACTS} WHERE batch_date IS NULL OR batch_date >= DATE '2024-06-01' GROUP BY year, month, id
+"""

@@ -1,4 +1,4 @@
-"""The upkeep of a partitioned Parquet dataset: retire partitions, and merge or split files.
+"""The upkeep of a partitioned Parquet dataset: retire partitions, bring them back, and merge or split files.
 
 The dataset stays plain Parquet in plain folders, which any reader opens without a schema or a log. Nothing is deleted:
 what leaves it is moved to an archive, under the same relative path, so that a mistake can be undone. Tasks make the
@@ -50,6 +50,11 @@ def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def _totals_by_action(partitions: DataFrame) -> pa.Table:
+    sums = (F.sum(name).alias(name) for name in ("n_rows", "n_files"))
+    return partitions.groupBy("action").agg(F.count("*").alias("n_partitions"), *sums).toArrow()
+
+
 class _Mover:
     """Moves files and folders, named by their relative paths, between a dataset and one run's folder in its archive."""
 
@@ -72,6 +77,10 @@ class _Mover:
     def retire(self, folder: str) -> None:
         self._move(folder, self._live, self._old)
 
+    def restore(self, folder: str) -> None:
+        if not self._exists(f"{self._live}/{folder}"):
+            self._move(folder, self._old, self._live)
+
     def swap(self, leaving: list[str], arriving: list[str]) -> None:
         """If an old file is in neither place, the partition has been overwritten since, and the new files are stale."""
         if all(self._exists(f"{self._live}/{path}") or self._exists(f"{self._old}/{path}") for path in leaving):
@@ -204,12 +213,40 @@ class PartitionedDataset:
             files = materialize(self._files_under(self.path), "files")
             sizes = F.sum(n_rows).alias("n_rows"), F.count("*").alias("n_files"), F.max(n_rows).alias("largest")
             partitions = files.groupBy("folder").agg(*sizes).withColumn("action", action)
-            report = partitions.groupBy("action").agg(F.count("*"), F.sum(n_rows), F.sum(n_files)).toArrow()
-            due = dict(zip(report[0].to_pylist(), report[2].to_pylist()))
+            report = _totals_by_action(partitions)
+            due = dict(zip(report["action"].to_pylist(), report["n_rows"].to_pylist()))
             if "retired" in due:
                 self._retire_folders(partitions)
             if "rewritten" in due:
                 untidy = files.join(partitions.where(F.col("action") == "rewritten"), "folder", "semi")
                 self._prepare_rewrite(materialize(untidy, "untidy-files"), due["rewritten"], rows_per_file)
                 self.finish_swaps()
-        return self.spark.createDataFrame(report.rename_columns(["action", "n_partitions", "n_rows", "n_files"]))
+        return self.spark.createDataFrame(report)
+
+    def retirements(self) -> list[str]:
+        """The names of the archive's folders to which partitions were moved, oldest first. A stopped run counts too."""
+        names = (name for name in filesystem.child_names(self.spark, self.archive) if name.endswith(".retirement"))
+        return [name for name in names if filesystem.exists(self.spark, f"{self.archive}/{name}/old")]
+
+    def restore(self, is_wanted: Callable[[Column], Column] | None = None, retirement: str | None = None) -> DataFrame:
+        """Undo one of the :meth:`retirements`, by default the last, for all its partitions or the wanted ones.
+
+        They come back as they left. One that the dataset has again stays in the archive, since its rows might double.
+        Only that retirement is listed, and after a stop the same call moves the rest. Returns ``action`` (restored or
+        occupied) with its ``n_partitions``, ``n_rows`` and ``n_files``; no rows if nothing was left to bring back.
+        """
+        known = self.retirements()
+        if retirement is not None and retirement not in known:
+            raise ValueError(f"{self.archive} has no retirement {retirement}; its last are {known[-5:]}")
+        if not known:
+            return self.spark.createDataFrame([], "action string, n_partitions long, n_rows long, n_files long")
+        self.finish_swaps()
+        run = f"{self.archive}/{retirement or known[-1]}"
+        with table_lifetime(self.spark):
+            sizes = F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_files")
+            held = self._files_under(f"{run}/old").groupBy("folder").agg(*sizes)
+            wanted = materialize(held.where(is_wanted(self._values_in(held.folder))) if is_wanted else held, "wanted")
+            self._in_tasks(wanted.select("folder"), run, _Mover.restore)
+            left = self._files_under(f"{run}/old").select("folder", F.lit("occupied").alias("action")).distinct()
+            report = _totals_by_action(lookup(wanted, left, ["folder"]).na.fill({"action": "restored"}))
+        return self.spark.createDataFrame(report)
