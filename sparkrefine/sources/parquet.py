@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
@@ -17,7 +18,10 @@ from sparkrefine.operators.relational import union_strict
 from sparkrefine.sources.footers import literal_path, read_footers
 from sparkrefine.sources.widening import as_stored, common_type, widened
 from sparkrefine.task_files import REACHABLE
-from sparkrefine.workspace import few_listing_tasks
+from sparkrefine.workspace import few_listing_tasks, materialize
+
+_COLUMN = pa.struct(dict.fromkeys(["column_name", "stored_type", "common_type"], pa.string()))
+_LAYOUT = pa.schema({"layout": pa.string(), "untyped": pa.list_(pa.string()), "columns": pa.list_(_COLUMN)})
 
 
 def list_parquet(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -38,6 +42,35 @@ def _layouts(spark: SparkSession, footers: DataFrame) -> list[tuple[Row, StructT
         return list(zip(examples, pool.map(schema_of, examples)))
 
 
+def column_census(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``file_name, n_rows, column_name, stored_type, common_type`` for each column of each file. No row is read.
+
+    The name is in lower case. ``common_type`` is the one that :func:`scan_parquet` would give the column, or null if
+    its types cannot be reconciled. So where a scan stops at the first such pair of files, this shows them all.
+    """
+    footers = materialize(read_footers(list_parquet(spark, paths)), "footers")
+    layouts, seen, common = _layouts(spark, footers), defaultdict(dict), {}
+    for example, schema in layouts:
+        for field in schema:
+            seen[field.name.lower()][example.file_name] = field.dataType
+    for name, by_file in seen.items():
+        with suppress(ValueError):
+            common[name] = common_type(by_file, name).simpleString()
+
+    def describe(field: StructField) -> tuple[str, str, str | None]:
+        return field.name.lower(), field.dataType.simpleString(), common.get(field.name.lower())
+
+    described = [example.asDict() | {"columns": [*map(describe, schema)]} for example, schema in layouts]
+    files = footers.join(spark.createDataFrame(pa.Table.from_pylist(described, _LAYOUT)), ["layout", "untyped"])
+    return files.select("file_name", "n_rows", F.inline("columns"))
+
+
+def type_drift(census: DataFrame) -> DataFrame:
+    """For each column and stored type of a :func:`column_census`: its ``n_files``, ``n_rows`` and ``first_file``."""
+    sizes = F.count("*").alias("n_files"), F.sum("n_rows").alias("n_rows"), F.min("file_name").alias("first_file")
+    return census.groupBy("column_name", "stored_type", "common_type").agg(*sizes)
+
+
 def _with_origin(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, str]:
     name, origin = unused_name("_origin", columns), rows.metadataColumn("_metadata")
     address = F.struct(*(origin[part].alias(part) for part in ("file_path", "row_index")))
