@@ -15,9 +15,12 @@ from sparkrefine.plans.deals import load_briefs
 from sparkrefine.plans.news import run_news_job
 from sparkrefine.plans.profiles import run_profiles_job
 from sparkrefine.plans.sales import run_sales_job
-from sparkrefine.plans.sales_loads import maintain_export
+from sparkrefine.plans.sales_loads import maintain_export, restore_export
 from sparkrefine.session import build_session
+from sparkrefine.sources.parquet import column_census, type_drift
 from sparkrefine.sources.schemas import PROFILE
+from sparkrefine.sources.sinks import write_parquet
+from sparkrefine.workspace import table_lifetime
 
 
 def _dated_path(argument: str) -> tuple[str, str]:
@@ -43,6 +46,17 @@ def _maintain_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame
     return maintain_export(spark, args.destination, args.first_month, args.rows_per_file, args.archive)
 
 
+def _restore_export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return restore_export(spark, args.destination, args.first_month, args.retirement, args.archive)
+
+
+def _inspect_types(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    with table_lifetime(spark):
+        census = write_parquet(column_census(spark, args.files), args.destination)
+    drifting = census.where("stored_type IS DISTINCT FROM common_type")
+    return type_drift(drifting).orderBy("common_type", "column_name", "stored_type")
+
+
 def _profiles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     schema = StructType.fromDDL(args.schema) if args.schema else PROFILE
     return run_profiles_job(spark, args.source, args.destination, args.load_time, args.run_id, schema, args.numbered)
@@ -88,7 +102,13 @@ def _parser() -> argparse.ArgumentParser:
     upkeep = command("maintain-export", _maintain_export, "retire an export's old months and merge its small files")
     upkeep.add_argument("--first-month", required=True, metavar="yyyy-MM", help="the first month to keep")
     upkeep.add_argument("--rows-per-file", required=True, type=int, help="the most rows that a file may hold")
-    upkeep.add_argument("--archive", help="where retired and replaced files go; DESTINATION.archive by default")
+    undo = command("restore-export", _restore_export, "bring retired months back into an export")
+    undo.add_argument("--first-month", required=True, metavar="yyyy-MM", help="the first month to bring back")
+    undo.add_argument("--retirement", help="the name of the archive's folder that holds them; the last by default")
+    for sub in upkeep, undo:
+        sub.add_argument("--archive", help="where retired and replaced files go; DESTINATION.archive by default")
+    census = command("inspect-types", _inspect_types, "list every file's column types, and show those that drift")
+    census.add_argument("files", nargs="+", metavar="PATH", help="a Parquet file or folder")
     profiles = command("profiles", _profiles, "write the raw, header and location tables", "JSON files")
     profiles.add_argument("--numbered", action="store_true", help="give each raw row its file and its number there")
     for sub in sales, profiles:

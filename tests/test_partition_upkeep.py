@@ -124,6 +124,39 @@ def test_a_foreign_file_stops_the_maintenance_before_anything_moves(spark, root,
     assert files_under(root.parent) == before
 
 
+def test_retired_months_come_back_as_they_left_unless_their_partition_was_filled_again(spark, root, capsys):
+    too_old, refilled = "year=2022/month=03/id=1", "year=2024/month=06/id=2"
+    wanted = {"year=2022/month=12/id=1": [2, 1], "year=2024/month=06/id=1": [3]}
+    rows = fill(root, {too_old: [2], refilled: [4], **wanted, UNDATED: [1]})
+    before = {item for folder in wanted for item in files_under(root / folder).items()}
+    assert_rows(sales_loads.restore_export(spark, str(root), "2022-12"), [])
+    sales_loads.maintain_export(spark, str(root), "2024-07", rows_per_file=10)
+    rows |= fill(root, {refilled: [1]})
+
+    assert_rows(sales_loads.restore_export(spark, str(root), "2022-12"), [("restored", 2, 6, 3), ("occupied", 1, 4, 1)])
+    assert before <= files_under(root).items()
+    assert_all_readers_find(spark, root, "n", [row for folder in rows.keys() - {too_old} for row in rows[folder]])
+
+    before = files_under(root.parent)
+    main(["restore-export", "--destination", str(root), "--first-month", "2022-12"])
+    assert files_under(root.parent) == before and "restored" not in capsys.readouterr().out
+
+
+def test_a_stopped_or_earlier_retirement_can_be_undone_and_a_stopped_restore_goes_on(spark, root):
+    dataset = PartitionedDataset(spark, str(root), ["key"])
+    rows = fill(root, {"key=1": [2], "key=a%2Fb": [1], "key=3": [1]})
+    with pytest.raises(Stopped), stop_at(MARKING):
+        dataset.retire(spark.sql("VALUES ('1'), ('a/b') AS retired(key)"))
+    dataset.retire(spark.sql("SELECT 3 AS key"))
+    stopped, _ = dataset.retirements()
+    (root.parent / "export.archive" / stopped / "old/key=1").rename(root / "key=1")
+
+    assert_rows(dataset.restore(retirement=stopped), [("restored", 1, 1, 1)])
+    assert_all_readers_find(spark, root, "n", rows["key=1"] + rows["key=a%2Fb"])
+    with pytest.raises(ValueError, match="no retirement"):
+        dataset.restore(retirement="../export")
+
+
 def test_an_archive_inside_the_dataset_is_refused(spark, root):
     with pytest.raises(ValueError, match="outside"):
         PartitionedDataset(spark, str(root), ["key"], str(root / "old"))

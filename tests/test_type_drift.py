@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import DataType
 
+from sparkrefine.cli import main
 from sparkrefine.operators.relational import union_evolving
 from sparkrefine.plans import sales
 from sparkrefine.sources.parquet import scan_parquet
@@ -64,6 +65,21 @@ def test_nested_untyped_and_dated_columns_are_lined_up_with_one_scan_for_each_se
     assert plan_of(found).count("FileScan") == 3
 
 
+def test_the_census_shows_every_file_of_every_column_that_cannot_be_reconciled(spark, write, tmp_path, capsys):
+    write("in/a", Sales=(1, pa.int32()), price=1.5, note=None)
+    write("in/b", sales=2**40, price="one", note="late")
+    write("in/c", sales=2**41, price="two", note="later")
+    (tmp_path / "in/no bytes").touch()
+    main(["inspect-types", str(tmp_path / "in"), "--destination", str(tmp_path / "census")])
+    census = spark.read.parquet(str(tmp_path / "census"))
+    early = [("sales", "int", "bigint"), ("price", "double", None), ("note", "void", "string")]
+    late = [("sales", "bigint", "bigint"), ("price", "string", None), ("note", "string", "string")]
+    expected = [(file, 1, *column) for file, columns in zip("abc", [early, late, late]) for column in columns]
+    assert_rows(census.selectExpr("right(file_name, 1)", "* EXCEPT (file_name)"), expected)
+    printed = [line.split("|")[1].strip() for line in capsys.readouterr().out.splitlines() if "file:" in line]
+    assert printed == ["price", "price", "sales", "note"]
+
+
 def test_filters_and_projections_reach_every_scan(spark, write):
     paths = [write("a", n=(1, pa.int32()), note="x"), write("b", n=2**40, note="y")]
     plan = plan_of(scan_parquet(spark, paths).where("n > 5").select("n"))
