@@ -175,3 +175,23 @@ def audit_orders(
     counted, through = _count_edges(failures, edges), _constant(list(orders.values()), "array<array<string>>")
     numbers = map(column, counted.drop("part", "number", "name").columns)
     return counted.select("part", F.explode(through[F.col("number")]).alias("filter_order"), *numbers)
+
+
+def cheapest_order(
+    failures: DataFrame, names: Sequence[str], costs: Mapping[str, float], precedences: Sequence[tuple[str, str]] = ()
+) -> tuple[float, tuple[str, ...]]:
+    """The least work in which the filters of :func:`count_failures` can be applied to all parts, and that order.
+
+    A filter takes its ``costs`` for each document that reaches it. Every order keeps the same documents, so the best is
+    the shortest path through the lattice. Of equally good ones, as all are for an empty table, the first by its names
+    is chosen. One count is collected for each set of filters.
+    """
+    edges = lattice_edges(names, precedences)
+    counts = failures.groupBy("failed").agg(F.sum("n_documents")).collect()
+    n_left = {state: sum(n for failed, n in counts if not failed & state) for state in {edge.before for edge in edges}}
+    best = {0: (0, ())}
+    for before, bit, name, _ in edges:
+        work, order = best[before]
+        path = work + costs[name] * n_left[before], (*order, name)
+        best[before | bit] = min(best.get(before | bit, path), path)
+    return best[max(best)]

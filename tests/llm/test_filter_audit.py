@@ -4,7 +4,14 @@ from math import factorial
 import pytest
 from pyspark.sql import functions as F
 
-from sparkrefine.llm.filter_audit import RepeatOf, audit_orders, count_failures, filter_shares, lattice_edges
+from sparkrefine.llm.filter_audit import (
+    RepeatOf,
+    audit_orders,
+    cheapest_order,
+    count_failures,
+    filter_shares,
+    lattice_edges,
+)
 from tests.llm import corpus
 from tests.support.frames import assert_rows
 from tests.support.plain_results import grouped
@@ -68,3 +75,20 @@ def test_the_shares_of_ten_filters_add_up_to_all_removals(spark):
     failing = [[name for name in filters if number % int(name[3:]) == 0] for number in range(1, 301)]
     shares = filter_shares(count_failures(docs, filters), [*filters]).select("name", "share")
     assert_rows(shares, [(name, sum(1 / len(own) for own in failing if name in own)) for name in filters])
+
+
+@pytest.mark.parametrize("n_documents", [0, 500])
+def test_the_cheapest_order_is_the_least_of_all_permitted_ones(spark, n_documents):
+    divisors, costs = dict(zip("ecadb", [2, 3, 4, 6, 7])), dict(zip("abcde", [1, 1, 4, 1, 5]))
+    filters = {name: F.col("doc_id") % divisor == 0 for name, divisor in divisors.items()}
+    failures = count_failures(spark.range(n_documents).selectExpr("id AS doc_id", "id % 5 AS source"), filters)
+
+    def work(order):
+        left, total = range(n_documents), 0
+        for name in order:
+            left, total = [number for number in left if number % divisors[name]], total + costs[name] * len(left)
+        return total
+
+    for precedences in [], ["ea"], ["ca", "bd"]:
+        orders = [own for own in permutations(filters) if all(own.index(a) < own.index(b) for a, b in precedences)]
+        assert cheapest_order(failures, [*filters], costs, precedences) == min(zip(map(work, orders), orders))
