@@ -177,6 +177,19 @@ def repair_conversations(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     )
 
 
+def repaired_turns(parts: DataFrame) -> DataFrame:
+    """The result of :func:`repair_conversations` as rows of ``conv_id, turn, role, text`` again, ready for formatting.
+
+    Turns are numbered anew from 0 without gaps, those of a long conversation by a parallel sort. ``given_turn`` is the
+    former number, and null for an inserted turn. A conversation that has lost all its turns has no rows.
+    """
+    turns = parts.select(*_PART, "is_whole", F.posexplode("repaired").alias("place", "own"))
+    turns = materialize(turns, "repaired-turns")
+    ranked = rank_within(turns.where(~F.col("is_whole")), ["conv_id"], "conv_id", tie_break=["part", "place"])
+    placed = turns.where("is_whole").unionByName(ranked.withColumn("place", F.col("row_num") - 1).drop("row_num"))
+    return placed.selectExpr("conv_id", "place AS turn", "own.role", "own.text", "own.turn AS given_turn")
+
+
 def _describe_parts(parts: DataFrame) -> DataFrame:
     numbers, initials = F.array_compact("rows.turn"), F.array_join(F.transform("rows", _initial), "")
     first, last = F.array_min(numbers), F.array_max(numbers)

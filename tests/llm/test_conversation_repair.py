@@ -1,12 +1,15 @@
 """All turns here are made up, and damaged on purpose."""
 
+import hashlib
 import random
+import re
 from itertools import product
 
 import pytest
 
 from sparkrefine.llm import repair_search as search
-from sparkrefine.llm.conversation_repair import repair_conversations, report_repairs
+from sparkrefine.llm.chat import format_conversations
+from sparkrefine.llm.conversation_repair import repair_conversations, repaired_turns, report_repairs
 from tests.llm import plain_repair
 from tests.support.frames import assert_rows, plan_of
 from tests.support.plain_results import grouped
@@ -67,6 +70,25 @@ def test_odd_turns_equal_brute_force_however_conversations_are_cut(spark, turns_
     assert_rows(found, [plain_repair.report(*conversation) for conversation in expected.items()])
 
 
+def test_repaired_turns_are_numbered_without_gaps_and_can_be_formatted(spark):
+    chance, roles = random.Random(3), ["user", "assistant", "system", "tool", None]
+    turns = [
+        (conv_id, 3 * turn, chance.choice(roles), chance.choice([None, "Same.", "cut", f"Turn {turn}."]))
+        for conv_id, n_turns in {None: 12, 1: 60, 2: 8, 3: 5}.items()
+        for turn in range(n_turns)
+    ]
+    repaired = repaired_turns(repair_conversations(as_table(spark, [*turns, (4, 0, "user", " ")]), turns_per_part=8))
+    found, given = (grouped((row[0], row[1:]) for row in rows) for rows in (repaired.collect(), turns))
+    assert found.keys() == given.keys()
+    for conv_id, own in found.items():
+        numbers, roles, texts, given_turns = zip(*sorted(own))
+        lines, text_of = "\n".join(map("{}:{}".format, roles, texts)), {row[0]: row[2] for row in given[conv_id]}
+        assert hashlib.sha256(lines.encode()).hexdigest() == plain_repair.report(conv_id, given[conv_id])[-1]
+        assert numbers == tuple(range(len(own))) and re.fullmatch("s?(ua)+", "".join(role[0] for role in roles))
+        assert texts == tuple(text_of.get(turn, "") for turn in given_turns)
+    assert_rows(format_conversations(repaired).select("conv_id", "n_turns"), zip(found, map(len, found.values())))
+
+
 def test_a_huge_conversation_is_repaired_in_parts(spark, as_if_large):
     turns = spark.range(20_000).selectExpr(
         "1L AS conv_id",
@@ -81,3 +103,4 @@ def test_a_huge_conversation_is_repaired_in_parts(spark, as_if_large):
 
 def test_no_turns_give_no_repairs(spark):
     assert_rows(report_repairs(repair_conversations(as_table(spark, []))), [])
+    assert_rows(repaired_turns(repair_conversations(as_table(spark, []))), [])
