@@ -17,7 +17,7 @@ from sparkrefine.operators.relational import union_evolving
 from sparkrefine.sources.outputs import Outputs
 from sparkrefine.sources.parquet import files_fingerprint, scan_dated_files, scan_parquet
 from sparkrefine.sources.schemas import SALES_FILE
-from sparkrefine.sources.sinks import append_partitioned, read_csv, read_parquet, write_csv, write_partitioned
+from sparkrefine.sources.sinks import append_partitioned, read_csv, read_parquet, read_partitioned, write_csv, write_partitioned
 from sparkrefine.workspace import settings, table_lifetime
 
 EXPORT_PARTITIONS = ("year", "month", "id")
@@ -134,16 +134,23 @@ def append_to_export(facts: DataFrame, path: str) -> None:
     append_partitioned(export_rows(facts), path, EXPORT_PARTITIONS)
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType = SALES_FILE) -> DataFrame:
-    """The published export of files with the given columns, with year and month as zero-padded text."""
+def read_export(spark: SparkSession, path: str, schema: StructType = SALES_FILE, **options: Column | str) -> DataFrame:
+    """The published export of files with the given columns, with year and month as zero-padded text.
+
+    :func:`sparkrefine.sources.sinks.read_partitioned` takes the ``options``, such as ``where`` for some partitions.
+    """
     no_rows = spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
     no_facts = add_revenue(no_rows.withColumn("batch_date", F.lit(None).cast("date")))
-    return read_parquet(spark, path, export_rows(no_facts).schema)
+    return read_partitioned(spark, path, export_rows(no_facts).schema, EXPORT_PARTITIONS, **options)
 
 
 def partition_totals(spark: SparkSession, path: str, *more: Column) -> DataFrame:
-    """The rows, units and revenue of each partition of an export, followed by ``more`` aggregates."""
-    return read_export(spark, path).groupBy(*EXPORT_PARTITIONS).agg(row_count(), total_units(), total_revenue(), *more)
+    """The rows, units and revenue of each partition of an export, followed by ``more`` aggregates.
+
+    Those may use ``row_index``, each row's place in its file.
+    """
+    partitions = read_export(spark, path, row_index="row_index").groupBy(*EXPORT_PARTITIONS)
+    return partitions.agg(row_count(), total_units(), total_revenue(), *more)
 
 
 def run_sales_job(

@@ -7,11 +7,13 @@ from urllib.parse import unquote
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from sparkrefine.filesystem import listed_files
 from sparkrefine.task_files import Stores
 
-_FOOTER = pa.schema({"file_name": "string", "n_rows": "int64", "layout": "string", "untyped": pa.list_(pa.string())})
+_FOOTER = pa.schema({"n_rows": "int64", "layout": "string", "untyped": pa.list_(pa.string())})
+_FILES_AT_ONCE = 1000
 
 
 def literal_path(uri: str) -> str:
@@ -19,8 +21,8 @@ def literal_path(uri: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
-def read_footers(scan: DataFrame) -> DataFrame:
-    """``file_name, n_rows, layout, untyped`` for each file behind a scan.
+def read_footers(files: DataFrame) -> DataFrame:
+    """Add ``n_rows, layout, untyped`` for each ``file_name``.
 
     Files have the same ``layout`` if their columns agree in name, order and type. ``untyped`` lists the columns that
     were written without a type because they held only nulls. A file of no bytes, which scans skip, has no rows and no
@@ -31,7 +33,7 @@ def read_footers(scan: DataFrame) -> DataFrame:
         store, path = stores.locate(uri)
         with store.open_input_file(path) as source:
             if not source.size():
-                return {"file_name": uri, "n_rows": 0}
+                return {"n_rows": 0}
             try:
                 file = pq.ParquetFile(source)
             except pa.ArrowInvalid as error:
@@ -39,11 +41,15 @@ def read_footers(scan: DataFrame) -> DataFrame:
         # The first line of a printed schema is the address of the object.
         layout = str(file.schema).partition("\n")[2]
         untyped = [field.name for field in file.schema_arrow if pa.types.is_null(field.type)]
-        return {"file_name": uri, "n_rows": file.metadata.num_rows, "layout": layout, "untyped": untyped}
+        return {"n_rows": file.metadata.num_rows, "layout": layout, "untyped": untyped}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stores = Stores()
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([describe(stores, uri) for uri in batch["file_name"].to_pylist()], _FOOTER)
+            for start in range(0, len(batch), _FILES_AT_ONCE):
+                own = batch.slice(start, _FILES_AT_ONCE)
+                found = [describe(stores, uri) for uri in own["file_name"].to_pylist()]
+                columns = pa.RecordBatch.from_pylist(found, _FOOTER).columns
+                yield pa.record_batch([*own.columns, *columns], [*own.schema.names, *_FOOTER.names])
 
-    return listed_files(scan).mapInArrow(read, "file_name string, n_rows long, layout string, untyped array<string>")
+    return files.mapInArrow(read, StructType([*files.schema, *from_arrow_schema(_FOOTER)]))

@@ -30,7 +30,7 @@ def list_parquet(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         return spark.read.schema(StructType()).parquet(*paths)
 
 
-def _layouts(spark: SparkSession, footers: DataFrame) -> list[tuple[Row, StructType]]:
+def file_layouts(spark: SparkSession, footers: DataFrame) -> list[tuple[Row, StructType]]:
     """One example of each layout, with the schema that Spark gives it."""
 
     def schema_of(example: Row) -> StructType:
@@ -48,8 +48,8 @@ def column_census(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     The name is in lower case. ``common_type`` is the one that :func:`scan_parquet` would give the column, or null if
     its types cannot be reconciled. So where a scan stops at the first such pair of files, this shows them all.
     """
-    footers = materialize(read_footers(list_parquet(spark, paths)), "footers")
-    layouts, seen, common = _layouts(spark, footers), defaultdict(dict), {}
+    footers = materialize(read_footers(filesystem.listed_files(list_parquet(spark, paths))), "footers")
+    layouts, seen, common = file_layouts(spark, footers), defaultdict(dict), {}
     for example, schema in layouts:
         for field in schema:
             seen[field.name.lower()][example.file_name] = field.dataType
@@ -100,8 +100,8 @@ def scan_with_origin(spark: SparkSession, paths: Sequence[str], schema: StructTy
             return _with_origin(rows, rows.columns)[0]
 
         listing = list_parquet(spark, paths)
-        footers, partition_columns = read_footers(listing), listing.schema
-        layouts = _layouts(spark, footers)
+        footers, partition_columns = read_footers(filesystem.listed_files(listing)), listing.schema
+        layouts = file_layouts(spark, footers)
         in_files = common_type({"": StructType()} | {example.file_name: own for example, own in layouts})
         common = StructType([*(own for own in in_files if own.name not in partition_columns.names), *partition_columns])
         groups = defaultdict(list)

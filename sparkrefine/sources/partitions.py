@@ -10,7 +10,6 @@ reader may miss the rows of the partitions that were being swapped. One writer a
 """
 
 import posixpath
-import re
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
@@ -20,6 +19,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkrefine import filesystem
 from sparkrefine.operators.checks import refuse_rows
@@ -27,29 +27,19 @@ from sparkrefine.operators.columns import column, unused_name
 from sparkrefine.operators.relational import lookup
 from sparkrefine.sources import commits
 from sparkrefine.sources.footers import literal_path, read_footers
-from sparkrefine.sources.parquet import list_parquet, scan_with_origin
+from sparkrefine.sources.parquet import file_layouts, scan_with_origin
+from sparkrefine.sources.partition_folders import default_archive, folder_name, staged_files, values_in, with_folder
+from sparkrefine.sources.small_files import is_plain, list_files, move_files, read_files
 from sparkrefine.task_files import Stores
 from sparkrefine.workspace import materialize, table_lifetime, task_count, tasks_for
 
 # The moves travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# How Spark spells a partition's folder: the name for null and '', and the characters that it writes as %XX.
-_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-_ESCAPED = r"""[\x01-\x1f\x7f"#%'*/:=?\[\\\]^{]"""
-
 _APPLIED = "_APPLIED"
 _ROWS_PER_TASK = 4_000_000
 
 
-def _escaped(text: str) -> str:
-    return re.sub(_ESCAPED, lambda match: f"%{ord(match[0]):02X}", text)
-
-
-def _unescaped(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
 def _totals_by_action(partitions: DataFrame) -> pa.Table:
     sums = (F.sum(name).alias(name) for name in ("n_rows", "n_files"))
     return partitions.groupBy("action").agg(F.count("*").alias("n_partitions"), *sums).toArrow()
@@ -99,7 +89,7 @@ class PartitionedDataset:
 
     def __init__(self, spark: SparkSession, path: str, by: Sequence[str], archive: str | None = None):
         self.spark, self.path, self.by = spark, path, list(by)
-        self.archive = archive or f"{path.rstrip('/')}.archive"
+        self.archive = archive or default_archive(path)
         self._uri, archive_uri = filesystem.full_uris(spark, [path, self.archive])
         if not self.by or f"{archive_uri}/".startswith(f"{self._uri}/"):
             raise ValueError("a dataset has at least one partition column, and its archive lies outside it")
@@ -118,20 +108,8 @@ class PartitionedDataset:
         rows.repartition(task_count(self.spark)).mapInArrow(move_all, rows.schema).count()
 
     def _files_under(self, root: str) -> DataFrame:
-        """``file_name, n_rows``, the file's ``path`` below the root, and the ``folder`` of that."""
-        (uri,) = filesystem.full_uris(self.spark, [root])
-        path = _unescaped(F.substr("file_name", F.lit(len(uri) + 2)))
-        files = read_footers(list_parquet(self.spark, [root])).select("file_name", "n_rows", path.alias("path"))
-        layout = "".join(f"{re.escape(_escaped(name))}=[^/]+/" for name in self.by)
-        stray = F.raise_error(F.concat(F.lit(f"not in a partition by {', '.join(self.by)}: "), "file_name"))
-        folder = F.when(F.col("path").rlike(f"^{layout}[^/]+$"), F.substring_index("path", "/", len(self.by)))
-        return files.withColumn("folder", folder.otherwise(stray))
-
-    def _values_in(self, folder: Column) -> Column:
-        """The partition's values as a struct of texts."""
-        spelled = (F.substring_index(F.split(folder, "/")[level], "=", -1) for level in range(len(self.by)))
-        values = (F.nullif(_unescaped(text), F.lit(_NO_VALUE)) for text in spelled)
-        return F.struct(*(value.alias(name) for value, name in zip(values, self.by)))
+        """Each file's name and footer, its ``path`` below the root, and the ``folder`` of that."""
+        return with_folder(read_footers(list_files(self.spark, [root], len(self.by))), self.by)
 
     def finish_swaps(self) -> None:
         """Go through the plan of a rewrite that was stopped, if there is one."""
@@ -145,10 +123,10 @@ class PartitionedDataset:
 
         The dataset is not listed, so the cost is that of the retired partitions alone.
         """
-        names = [*map(_escaped, self.by)]
+        names = self.by
 
         def retire_one(mover: _Mover, values: list[str | None]) -> None:
-            mover.retire("/".join(f"{name}={_escaped(value or _NO_VALUE)}" for name, value in zip(names, values)))
+            mover.retire(folder_name(names, values))
 
         self.finish_swaps()
         if not partitions.isEmpty():
@@ -165,6 +143,33 @@ class PartitionedDataset:
         with commits.commit(self.spark, self.archive, "retirement") as run:
             self._in_tasks(inner.join(going.toDF("parent"), "parent", "anti").drop("parent"), run, _Mover.retire)
 
+    def _numbered_rows(self, files: DataFrame) -> DataFrame:
+        """The files' rows, with a last column of the partition's ``values``, the ``first_row`` and the ``row_index``.
+
+        Only where columns drift between the files, or have types that PyArrow lacks, does the driver list them.
+        """
+        values = values_in(F.col("folder"), self.by).alias("values")
+        places = files.where(F.col("n_rows") > 0).select("file_name", values, "first_row")
+        schema, *others = {schema for _, schema in file_layouts(self.spark, files)}
+        if not others and is_plain(schema):
+            stored = StructType([field for field in schema if field.name not in self.by])
+            return read_files(places, stored, unused_name("_known", [*schema.names, *self.by]))
+        folders = files.select(F.regexp_extract("file_name", "^(.*)/", 1)).distinct().collect()
+        rows = scan_with_origin(self.spark, [literal_path(uri) for (uri,) in folders])
+        *stored, origin = map(column, rows.columns)
+        file, known = (unused_name(name, [*rows.columns, *self.by]) for name in ("_file", "_known"))
+        places = places.select("file_name", F.struct("values", "first_row")).toDF(file, known)
+        placed = lookup(rows.withColumn(file, origin["file_path"]), places, [file])
+        return placed.select(*stored, F.col(known).withField("row_index", origin["row_index"]).alias(known))
+
+    def _write_pieces(self, rows: DataFrame, piece: str, path: str, rows_per_file: int) -> None:
+        """Write one file for each partition and value of the column ``piece``, whose rows lie in one task."""
+        if is_plain(rows.schema):
+            with staged_files(rows, path, self.by, [piece]) as (moves, staging):
+                move_files(moves, staging, path)
+        else:
+            rows.drop(piece).write.option("maxRecordsPerFile", rows_per_file).parquet(path, partitionBy=self.by)
+
     def _prepare_rewrite(self, files: DataFrame, n_rows: int, rows_per_file: int) -> None:
         """Commit new files for the partitions of the given ones, and the plan to swap them in.
 
@@ -172,21 +177,15 @@ class PartitionedDataset:
         new file it goes to, so a hot partition is written by as many tasks as it has files.
         """
         earlier = Window.partitionBy("folder").orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
-        place = F.struct("folder", F.coalesce(F.sum("n_rows").over(earlier), F.lit(0)).alias("first_row"))
-        folders = files.select(F.regexp_extract("file_name", "^(.*)/", 1)).distinct().collect()
-        rows = scan_with_origin(self.spark, [literal_path(uri) for (uri,) in folders])
-        *stored, origin = rows.columns
-        file, known = (unused_name(name, [*rows.columns, *self.by]) for name in ("_file", "_known"))
-        places = files.select(F.col("file_name").alias(file), place.alias(known))
-        placed = lookup(rows.withColumn(file, F.col(origin)["file_path"]), places, [file])
-
-        folder, row_number = F.col(known)["folder"], F.col(known)["first_row"] + F.col(origin)["row_index"]
+        rows = self._numbered_rows(files.withColumn("first_row", F.coalesce(F.sum("n_rows").over(earlier), F.lit(0))))
+        *stored, known = map(column, rows.columns)
+        piece, row_number = unused_name("_piece", [*rows.columns, *self.by]), known["first_row"] + known["row_index"]
+        values = (known["values"][name].alias(name) for name in self.by)
+        pieces = rows.select(*stored, *values, (row_number - row_number % rows_per_file).alias(piece))
         n_tasks = tasks_for(self.spark, n_rows, max(rows_per_file, _ROWS_PER_TASK))
-        dealt = placed.repartition(n_tasks, folder, row_number - row_number % rows_per_file)
-        rewritten = dealt.select(*map(column, stored), self._values_in(folder).alias(known))
+        dealt = pieces.repartition(n_tasks, *map(column, self.by), piece)
         with commits.commit(self.spark, self.archive, "rewrite") as run:
-            writer = rewritten.select(*map(column, stored), f"{known}.*").write
-            writer.option("maxRecordsPerFile", rows_per_file).parquet(f"{run}/new", partitionBy=self.by)
+            self._write_pieces(dealt, piece, f"{run}/new", rows_per_file)
             old, new = (
                 own.groupBy("folder").agg(F.collect_list("path").alias(name), F.sum("n_rows").alias(f"n_{name}"))
                 for own, name in ((files, "leaving"), (self._files_under(f"{run}/new"), "arriving"))
@@ -206,7 +205,7 @@ class PartitionedDataset:
             raise ValueError("a file holds at least one row")
         self.finish_swaps()
         n_rows, n_files = F.col("n_rows"), F.col("n_files")
-        goes = (n_rows == 0) | (is_expired(self._values_in(F.col("folder"))) if is_expired else F.lit(False))
+        goes = (n_rows == 0) | (is_expired(values_in(F.col("folder"), self.by)) if is_expired else F.lit(False))
         is_untidy = ((n_files - 1) * rows_per_file >= n_rows) | (F.col("largest") > rows_per_file)
         action = F.when(goes, "retired").when(is_untidy, "rewritten").otherwise("kept")
         with table_lifetime(self.spark):
@@ -245,7 +244,8 @@ class PartitionedDataset:
         with table_lifetime(self.spark):
             sizes = F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_files")
             held = self._files_under(f"{run}/old").groupBy("folder").agg(*sizes)
-            wanted = materialize(held.where(is_wanted(self._values_in(held.folder))) if is_wanted else held, "wanted")
+            wanted = held.where(is_wanted(values_in(held.folder, self.by))) if is_wanted else held
+            wanted = materialize(wanted, "wanted")
             self._in_tasks(wanted.select("folder"), run, _Mover.restore)
             left = self._files_under(f"{run}/old").select("folder", F.lit("occupied").alias("action")).distinct()
             report = _totals_by_action(lookup(wanted, left, ["folder"]).na.fill({"action": "restored"}))

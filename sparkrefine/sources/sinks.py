@@ -3,11 +3,15 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparkrefine.operators.columns import column, select_columns
+from sparkrefine import filesystem
+from sparkrefine.operators.columns import column, select_columns, unused_name
+from sparkrefine.sources import commits
+from sparkrefine.sources.partition_folders import default_archive, staged_files, values_in, with_folder
+from sparkrefine.sources.small_files import is_mounted, is_plain, list_files, move_files, read_files
 from sparkrefine.workspace import few_listing_tasks
 
 # Rows end in a line feed and quotes are doubled. Left to guess the row ending, the reader may take one from a value.
@@ -16,6 +20,8 @@ _CSV_DIALECT = {"lineSep": "\n", "escape": '"', "encoding": "UTF-8"}
 # Null is an empty field. As the only field it would be a blank line, which is no row, so then it is spelled out.
 _LONE_NULL = r"\N"
 
+_FINISHED = "_SUCCESS"
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A written dataset in the schema's column order. The schema keeps a partition value '07' as text."""
@@ -23,6 +29,37 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
         return select_columns(spark.read.schema(schema).parquet(path), schema.names)
 
 
+def read_partitioned(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    by: Sequence[str],
+    where: Column | str = "true",
+    row_index: str | None = None,
+) -> DataFrame:
+    """Like :func:`read_parquet`, for a dataset with any number of folders ``by`` some of the columns.
+
+    On a mounted disk, tasks list and read the files at each action. Pass a condition on the partition columns as
+    ``where`` to leave the other files unopened. ``row_index`` names a further column: each row's place in its file.
+    """
+    types = {field.name.lower(): field.dataType for field in schema}
+    stored = StructType([field for field in schema if field.name.lower() not in map(str.lower, by)])
+    if is_plain(stored) and is_mounted(spark, path) and filesystem.exists(spark, path):
+        files = list_files(spark, [path], len(by)).where((F.col("size") > 0) & F.col("path").contains("/"))
+        texts, file = values_in(F.col("folder"), by), unused_name("_file", by)
+        values = (texts[name].cast(types[name.lower()]) for name in by)
+        wanted = with_folder(files, by).select("file_name", *values).toDF(file, *by).where(where)
+        labelled = wanted.select(file, F.struct(*map(column, by))).toDF("file_name", "values")
+        rows = read_files(labelled, stored, unused_name("_origin", schema.names))
+        origin = column(rows.columns[-1])
+        rows = rows.withColumns({name: origin["values"][name] for name in by})
+    else:
+        with few_listing_tasks(spark):
+            rows = spark.read.schema(schema).parquet(path)
+        origin, rows = rows.metadataColumn("_metadata"), rows.where(where)
+    return rows.select(*map(column, schema.names), *([origin["row_index"].alias(row_index)] if row_index else []))
+
+
 def _respelled(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
     """In a lone text column, a value that looks like the null marker is stored with one more backslash."""
     if [data_type for _, data_type in df.dtypes] != ["string"]:
@@ -61,21 +98,55 @@ def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "error
     return read_csv(df.sparkSession, path, df.schema, header)
 
 
-def _by_partition(df: DataFrame, by: Sequence[str]) -> DataFrameWriter:
+def _by_partition(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rebalancing splits a hot partition over many tasks, and as a rule gives a small one a single file."""
-    return df.hint("rebalance", *map(column, by)).write.partitionBy(*by)
+    return df.hint("rebalance", *map(column, by))
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str], only_present: bool = False) -> None:
+def _needs_own_writer(df: DataFrame, path: str, by: Sequence[str]) -> bool:
+    """Whether the store, a type or a limit on the rows of a file calls for Spark's own writer."""
+    is_limited = int(df.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) > 0
+    return is_limited or not (by and is_plain(df.drop(*by).schema) and is_mounted(df.sparkSession, path))
+
+
+def _set_aside(names: DataFrame, path: str, archive: str | None) -> None:
+    """These runs are numbered apart from those of the upkeep, so that they never hide a rewrite that was stopped."""
+    moves = names.toDF("source").withColumn("target", F.col("source"))
+    with commits.commit(names.sparkSession, f"{archive or default_archive(path)}/replaced", "overwrite") as run:
+        move_files(moves, path, run, missing_ok=True)
+
+
+def write_partitioned(
+    df: DataFrame, path: str, by: Sequence[str], only_present: bool = False, archive: str | None = None
+) -> None:
     """Write a Parquet dataset in folders by the given columns, in place of all that it held.
 
     With ``only_present``, just the partitions that have rows in ``df`` are replaced. To take partitions out, see
     :class:`sparkrefine.sources.partitions.PartitionedDataset`.
+
+    On a mounted disk, tasks write the files and move them into place. Once all are written, what they replace moves to
+    the ``archive``, by default the path with ".archive" appended. Where Spark's own writer is needed, it overwrites.
     """
-    writer = _by_partition(df, by).option("partitionOverwriteMode", "dynamic" if only_present else "static")
-    writer.parquet(path, mode="overwrite")
+    spark, rows = df.sparkSession, _by_partition(df, by)
+    if _needs_own_writer(df, path, by):
+        writer = rows.write.option("partitionOverwriteMode", "dynamic" if only_present else "static")
+        writer.parquet(path, "overwrite", list(by))
+        return
+    held = [] if only_present else filesystem.child_names(spark, path)
+    with staged_files(rows, path, by) as (moves, staging):
+        if only_present:
+            _set_aside(moves.select(F.substring_index("target", "/", len(by))).distinct(), path, archive)
+        elif held:
+            _set_aside(spark.createDataFrame(zip(held), "name string"), path, archive)
+        move_files(moves, staging, path)
+    filesystem.touch(spark, f"{path}/{_FINISHED}")
 
 
 def append_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Add rows to a dataset like that of :func:`write_partitioned`, in files of their own."""
-    _by_partition(df, by).parquet(path, mode="append")
+    if _needs_own_writer(df, path, by):
+        _by_partition(df, by).write.parquet(path, "append", list(by))
+        return
+    with staged_files(_by_partition(df, by), path, by) as (moves, staging):
+        move_files(moves, staging, path)
+    filesystem.touch(df.sparkSession, f"{path}/{_FINISHED}")
