@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from sparkrefine import filesystem
 from sparkrefine.operators.columns import fill_defaults
 from sparkrefine.operators.relational import union_evolving
-from sparkrefine.plans.sales import consolidate_files, export_rows, sales_export
+from sparkrefine.plans.sales import EXPORT_PARTITIONS, consolidate_files, export_rows, sales_export
 from sparkrefine.sources import commits
-from sparkrefine.sources.sinks import read_parquet
+from sparkrefine.sources.sinks import read_partitioned
 
 
 def add_files(spark: SparkSession, days: Mapping[str, str | None], path: str) -> None:
@@ -39,6 +39,7 @@ def add_files(spark: SparkSession, days: Mapping[str, str | None], path: str) ->
 def read(spark: SparkSession, path: str) -> DataFrame:
     """The rows of all runs with the columns of any. Where a run lacks one, text is '' and a number is 0."""
     runs = reversed(list(commits.newest_first(spark, path)))
-    tables = [read_parquet(spark, f"{run}/facts", spark.read.parquet(f"{run}/columns").schema) for run in runs]
+    schemas = {run: spark.read.parquet(f"{run}/columns").schema for run in runs}
+    tables = [read_partitioned(spark, f"{run}/facts", own, EXPORT_PARTITIONS) for run, own in schemas.items()]
     filled = fill_defaults(union_evolving(tables))
     return filled.withColumns({name: F.nullif(name, F.lit("")) for name in ("year", "month")})

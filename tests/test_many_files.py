@@ -81,3 +81,11 @@ def test_tasks_write_and_read_what_sparks_own_writer_and_reader_do(spark, tmp_pa
     assert {own.name for own in Path(ours).glob("[!.]*")} == {own.name for own in Path(theirs).glob("[!.]*")}
     for found in read_parquet(spark, ours, table.schema), read_partitioned(spark, theirs, table.schema, ["the key"]):
         assert sorted(map(str, found.collect())) == sorted(map(str, table.collect()))
+
+
+def test_a_growing_export_widens_over_many_partitions(spark, tmp_path, files_stay_in_tasks):
+    path = str(tmp_path / "export")
+    for days in deliver(tmp_path / "early"), deliver(tmp_path / "late", channel="web"):
+        growing_export.add_files(spark, days, path)
+    found = growing_export.read(spark, path).select("year", "month", "id", "channel")
+    assert_rows(found, totals("07", "") + totals("07", "web"))
