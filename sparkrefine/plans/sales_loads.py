@@ -90,7 +90,7 @@ def correct_export(
 
     Only partitions with rows of a file that goes or comes are written. They are rebuilt from the delivered
     rows rather than from the export, so a correction that was stopped can simply be run again. Partitions that are
-    left without rows move to the ``archive``, by default the path with ".archive" appended.
+    replaced or left without rows move to the ``archive``, by default the path with ".archive" appended.
     """
     export = PartitionedDataset(rows.sparkSession, path, EXPORT_PARTITIONS, archive)
     export.finish_swaps()
@@ -104,7 +104,7 @@ def correct_export(
         same_months = lookup(export_rows(dated_files(wanted)), touched.select(*months).distinct(), months, "semi")
         rebuilt = lookup(export_rows(facts_of_files(rows, same_months)), touched, EXPORT_PARTITIONS, "semi")
         rebuilt = materialize(rebuilt.drop("file_id"), "rebuilt-partitions")
-        write_partitioned(rebuilt, path, EXPORT_PARTITIONS, only_present=True)
+        write_partitioned(rebuilt, path, EXPORT_PARTITIONS, only_present=True, archive=archive)
         still_filled = rebuilt.select(*EXPORT_PARTITIONS).distinct()
         export.retire(materialize(lookup(touched, still_filled, EXPORT_PARTITIONS, "anti"), "emptied-partitions"))
 

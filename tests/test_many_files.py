@@ -89,3 +89,13 @@ def test_a_growing_export_widens_over_many_partitions(spark, tmp_path, files_sta
         growing_export.add_files(spark, days, path)
     found = growing_export.read(spark, path).select("year", "month", "id", "channel")
     assert_rows(found, totals("07", "") + totals("07", "web"))
+
+
+def test_a_correction_of_many_partitions_archives_what_it_replaces(spark, tmp_path, files_stay_in_tasks):
+    path, archive = str(tmp_path / "export"), tmp_path / "elsewhere"
+    rows = sold(spark).withColumn("file_id", F.explode(F.lit([1, 2]))).withColumn("sales", F.col("file_id"))
+    first, last = (spark.sql(f"SELECT {number} AS file_id, '20240701' AS batch_day") for number in (1, 2))
+    sales.sales_export(sales_loads.facts_of_files(rows, first).drop("file_id"), path)
+    sales_loads.correct_export(rows, first, last, path, str(archive))
+    assert_rows(sales.partition_totals(spark, path), totals("07", 1, 2, 4))
+    assert len(list(archive.rglob("*.parquet"))) == N_SELLERS
