@@ -99,3 +99,11 @@ def test_a_correction_of_many_partitions_archives_what_it_replaces(spark, tmp_pa
     sales_loads.correct_export(rows, first, last, path, str(archive))
     assert_rows(sales.partition_totals(spark, path), totals("07", 1, 2, 4))
     assert len(list(archive.rglob("*.parquet"))) == N_SELLERS
+
+
+def test_many_retired_partitions_come_back(spark, tmp_path, files_stay_in_tasks):
+    path = str(tmp_path / "export")
+    sales.sales_export(facts(spark, 5).union(facts(spark, 6)), path)
+    sales_loads.maintain_export(spark, path, "2024-07", rows_per_file=10)
+    assert_rows(sales_loads.restore_export(spark, path, "2024-06"), [("restored", N_SELLERS, N_SELLERS, N_SELLERS)])
+    assert_rows(sales.partition_totals(spark, path), totals("06", 1, 3, 6))
