@@ -17,7 +17,7 @@ from sparkrefine.operators.relational import union_evolving
 from sparkrefine.sources.outputs import Outputs
 from sparkrefine.sources.parquet import files_fingerprint, scan_dated_files, scan_parquet
 from sparkrefine.sources.schemas import SALES_FILE
-from sparkrefine.sources.sinks import append_partitioned, read_csv, read_parquet, read_partitioned, write_csv, write_partitioned
+from sparkrefine.sources.sinks import append_partitioned, read_csv, read_partitioned, write_csv, write_partitioned
 from sparkrefine.workspace import settings, table_lifetime
 
 EXPORT_PARTITIONS = ("year", "month", "id")
@@ -169,12 +169,13 @@ def run_sales_job(
         ranking = outputs.publish("ranking", lambda path: write_csv(seller_ranking(facts), path))
     titles = outputs.table("titles", units_by_title(facts))
     export = outputs.publish("export", lambda path: sales_export(facts, path))
+    exported = read_partitioned(spark, export, export_rows(facts).schema, EXPORT_PARTITIONS)
 
     revenue = F.coalesce(total_revenue(_revenue_places(facts)), F.lit(0)).alias("revenue")
     written = {
         "ranking": (read_csv(spark, ranking, revenue_by_seller(facts).schema.add("row_num", "long")), [revenue]),
         "titles": (titles, [total_units("units")]),
-        "export": (read_parquet(spark, export, export_rows(facts).schema), [revenue, total_units()]),
+        "export": (exported, [revenue, total_units()]),
     }
     return union_evolving(
         [df.agg(F.lit(name).alias("output_name"), row_count(), *sums) for name, (df, sums) in written.items()]

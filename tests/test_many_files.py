@@ -107,3 +107,8 @@ def test_many_retired_partitions_come_back(spark, tmp_path, files_stay_in_tasks)
     sales_loads.maintain_export(spark, path, "2024-07", rows_per_file=10)
     assert_rows(sales_loads.restore_export(spark, path, "2024-06"), [("restored", N_SELLERS, N_SELLERS, N_SELLERS)])
     assert_rows(sales.partition_totals(spark, path), totals("06", 1, 3, 6))
+
+
+def test_the_sales_job_describes_an_export_of_many_partitions(spark, tmp_path, files_stay_in_tasks):
+    summary = sales.run_sales_job(spark, deliver(tmp_path / "day"), str(tmp_path / "out"))
+    assert_rows(summary.where("output_name = 'export'"), [("export", N_SELLERS, 6 * N_SELLERS, 3 * N_SELLERS)])
