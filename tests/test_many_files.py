@@ -112,3 +112,13 @@ def test_many_retired_partitions_come_back(spark, tmp_path, files_stay_in_tasks)
 def test_the_sales_job_describes_an_export_of_many_partitions(spark, tmp_path, files_stay_in_tasks):
     summary = sales.run_sales_job(spark, deliver(tmp_path / "day"), str(tmp_path / "out"))
     assert_rows(summary.where("output_name = 'export'"), [("export", N_SELLERS, 6 * N_SELLERS, 3 * N_SELLERS)])
+
+
+def test_a_report_on_one_month_opens_no_file_of_another(spark, tmp_path, files_stay_in_tasks):
+    sales.sales_export(facts(spark, 6).union(facts(spark, 7)), str(tmp_path))
+    # This damaged file is made up for the test.
+    (tmp_path / "year=2024/month=06/id=1/damaged.parquet").write_text("no table")
+    report = sales_reports.period_rollup(sales.read_export(spark, str(tmp_path), where="month = '07'"))
+    assert_rows(report.where("grain = 'month'").select("month", "n_sellers"), [("07", N_SELLERS)])
+    with pytest.raises(PySparkException, match="not a Parquet.*damaged"):
+        sales.read_export(spark, str(tmp_path)).count()
