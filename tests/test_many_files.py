@@ -122,3 +122,15 @@ def test_a_report_on_one_month_opens_no_file_of_another(spark, tmp_path, files_s
     assert_rows(report.where("grain = 'month'").select("month", "n_sellers"), [("07", N_SELLERS)])
     with pytest.raises(PySparkException, match="not a Parquet.*damaged"):
         sales.read_export(spark, str(tmp_path)).count()
+
+
+def test_an_export_is_replaced_only_once_the_new_one_is_written(spark, tmp_path, files_stay_in_tasks):
+    root = tmp_path / "export"
+    sales.sales_export(facts(spark, 6), str(root))
+    before = files_under(root)
+    with pytest.raises(PySparkException):
+        sales.sales_export(facts(spark, 7).withColumn("sales", F.expr("1 DIV (id - 5)")), str(root))
+    assert files_under(root) == before
+    sales.sales_export(facts(spark, 7), str(root))
+    assert_rows(sales.partition_totals(spark, str(root)), totals("07", 1, 3, 6))
+    assert sorted(own.name for own in root.glob("[!.]*")) == ["_SUCCESS", "year=2024"]
