@@ -1,7 +1,7 @@
 """Percent escapes, HTML entities and Unicode normal forms.
 
 Spark has no built-in for these, so they run in Arrow UDFs. A JVM-side test blanks every value that the
-UDF could not change, and Python decodes each distinct value of the rest once per batch.
+UDF could not change, and Python decodes each distinct value of the rest once per slice of a batch.
 
 The UDFs are declared nondeterministic although they are not. Otherwise the optimiser copies a call into
 later filters, and the regular expressions between two calls into every use of their result. So put a
@@ -13,9 +13,12 @@ import re
 import sys
 import unicodedata
 from collections.abc import Callable
+from itertools import pairwise
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +35,9 @@ ENTITY_PATTERN = "&[A-Za-z0-9#]+;"
 
 _NUMERIC_REFERENCE = re.compile("&#([0-9]+|[xX][0-9a-fA-F]+);?")
 
+# Decoding makes several copies of a text, some at four bytes a character, so only this much is in hand at a time.
+_SLICE_BYTES = 128 * 2**10
+
 Decoder = Callable[[pa.Array], pa.Array]
 
 
@@ -56,10 +62,19 @@ def _decoder(*normal_forms: str, percent: bool = False) -> Decoder:
             text = unicodedata.normalize(form, _resolve_entities(text))
         return text
 
-    def decode(texts: pa.Array) -> pa.Array:
+    def decode_slice(texts: pa.Array) -> pa.Array:
         distinct = texts.dictionary_encode()
         return pa.array(map(decode_one, distinct.dictionary.to_pylist()), texts.type).take(distinct.indices)
 
+    def decode(texts: pa.Array) -> pa.Array:
+        ends = pc.cumulative_sum(pc.binary_length(texts).fill_null(0)).to_numpy()
+        marks = np.arange(_SLICE_BYTES, ends[-1:].sum(), _SLICE_BYTES)
+        cuts = [0, *np.unique(ends.searchsorted(marks)), len(texts)]
+        decoded = pa.concat_arrays([decode_slice(texts[start:stop]) for start, stop in pairwise(cuts)])
+        # A worker outlives its task, and its allocator would hold on to all that it has freed.
+        pa.default_memory_pool().release_unused()
+        return decoded
+
     return decode
 
 
