@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sparkrefine.functions.text import all_matches, one_line
 from sparkrefine.operators.columns import column, unused_name
 from sparkrefine.operators.relational import lookup, sized_lookup
-from sparkrefine.workspace import materialize, table_lifetime
+from sparkrefine.workspace import broadcast_part, materialize, table_lifetime
 
 
 def _words(text: Column) -> Column:
@@ -56,10 +56,20 @@ class TopicClassifier:
     def weigh_words(self, texts: DataFrame) -> DataFrame:
         """``digest, word, gains`` for each distinct word of each row of ``digest, text``.
 
-        The vocabulary is broadcast if it is measured to be small. Otherwise a common word is dealt out to all tasks.
+        The commonest words are broadcast, as many as are measured to fit. They make up most of any text and have the
+        most labels, so their gains stay in the task of their text, where they add up before any shuffle. Only the
+        other words are shuffled, a common one to all tasks.
         """
-        words = texts.select("digest", F.explode(_words(F.col("text"))).alias("word"))
-        return sized_lookup(words, self.vocabulary, ["word"], spread_by=["digest"])
+        n_uses = F.aggregate(F.col("gains")["own"], F.lit(1.0), lambda total, own: total + own)
+        is_common = broadcast_part(self.vocabulary, F.round(4 * F.log2(n_uses)))
+        if is_common is None:
+            words = texts.select("digest", F.explode(_words(F.col("text"))).alias("word"))
+            return sized_lookup(words, self.vocabulary, ["word"], spread_by=["digest"])
+        listed = materialize(texts.select("digest", _words(F.col("text")).alias("word")), "topic-words")
+        common, rare = self.vocabulary.where(is_common), self.vocabulary.where(~is_common)
+        found = lookup(listed.withColumn("word", F.explode("word")), F.broadcast(common), ["word"])
+        others = materialize(found.where(F.col("gains").isNull()).drop("gains"), "rare-words")
+        return found.dropna(subset="gains").union(sized_lookup(others, rare, ["word"], spread_by=["digest"]))
 
     def predict(self, df: DataFrame, text: str, out: str) -> DataFrame:
         """Add the likeliest label of each text: the commonest if no word is known, null if there are no labels."""

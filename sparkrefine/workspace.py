@@ -8,7 +8,7 @@ from contextvars import ContextVar
 from itertools import accumulate, count
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrefine import filesystem
@@ -136,9 +136,25 @@ def tasks_for(spark: SparkSession, amount: int, amount_per_task: int) -> int:
     return max(task_count(spark), -(-amount // amount_per_task))
 
 
+def _total_bytes() -> Column:
+    return F.sum(F.octet_length(F.to_json(F.struct("*"))))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the rows take at most ``MAX_BROADCAST_BYTES`` as JSON. They are measured, so pass a stored table."""
-    return (df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return (df.agg(_total_bytes()).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_part(df: DataFrame, level: Column) -> Column | None:
+    """A condition for the rows of the highest ``level`` that pass :func:`fits_broadcast`, or None if all rows do.
+
+    A level is taken whole or not at all. There must be few of them, and none is null.
+    """
+    total = 0
+    for own, n_bytes in sorted(df.groupBy(level).agg(_total_bytes()).collect(), reverse=True):
+        if (total := total + n_bytes) > MAX_BROADCAST_BYTES:
+            return level > own
+    return None
 
 
 def spread_if_small(df: DataFrame, megabytes_per_core: int = 2) -> DataFrame:
