@@ -24,3 +24,8 @@ def assert_decoded_in_little_memory(decode, encoded, plain, n_texts, lead=()):
 def test_long_articles_are_decoded_a_few_at_a_time():
     filler = "📌 " + "word " * 4000
     assert_decoded_in_little_memory(_WEB_TEXT, f"{filler}&amp;amp; %41", f"{filler}& A", 300)
+
+
+def test_prose_is_prepared_a_slice_at_a_time():
+    filler = "word " * 200
+    assert_decoded_in_little_memory(_decoder("NFKC"), f"{filler}ﬁrm &amp; ’", f"{filler}firm & ’", 5000)
