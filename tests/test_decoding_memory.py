@@ -29,3 +29,7 @@ def test_long_articles_are_decoded_a_few_at_a_time():
 def test_prose_is_prepared_a_slice_at_a_time():
     filler = "word " * 200
     assert_decoded_in_little_memory(_decoder("NFKC"), f"{filler}ﬁrm &amp; ’", f"{filler}firm & ’", 5000)
+
+
+def test_very_many_names_are_folded_a_slice_at_a_time():
+    assert_decoded_in_little_memory(_decoder("NFD"), "Zélia O’Vorn-Kel", "Zélia O’Vorn-Kel", 150_000)
