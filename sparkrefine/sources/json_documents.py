@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 
 from sparkrefine.filesystem import listed_files
 from sparkrefine.functions.arrays import let
-from sparkrefine.sources.json_sections import read_sections
+from sparkrefine.sources.json_sections import list_documents, read_sections
 from sparkrefine.workspace import interim_path
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "failed"}
@@ -31,7 +31,10 @@ _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "co
 
 def empty_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """``file_name`` and an empty ``body`` for the files of no bytes, which every scan skips. No content is read."""
-    files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    if (listed := list_documents(spark, paths)) is not None:
+        return listed.where(F.col("size") == 0).select("file_name", F.lit("").alias("body"))
+    files = spark.read.format("binaryFile").load(paths)
     scanned = files.select(F.col("_metadata.file_path").alias("file_name"))
     return listed_files(files).join(scanned, "file_name", "anti").withColumn("body", F.lit(""))
 

@@ -26,6 +26,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sparkrefine import filesystem
+from sparkrefine.operators.relational import union_strict
+from sparkrefine.sources.small_files import dealt_out, in_lots, is_mounted, list_files
 from sparkrefine.task_files import REACHABLE, Stores
 from sparkrefine.workspace import interim_path, materialize, task_count, tasks_for
 
@@ -36,6 +38,7 @@ MAX_RECORD_BYTES = 128 * 2**20
 
 _SECTION_BYTES = (64 * 2**10, 4 * 2**20)
 _BYTES_PER_TASK = 64 * 2**20
+_BYTES_PER_BATCH = 2**20
 
 # The endings of compressed files with their codecs, and those of the formats that only Hadoop can unpack.
 _CODECS = {"bz2": "bz2", "gz": "gzip", "gzip": "gzip", "zst": "zstd", "zstd": "zstd"}
@@ -147,6 +150,37 @@ def _cuts(surveys: DataFrame) -> DataFrame:
     return sections.withColumn("stop", F.coalesce(next_cut, "size"))
 
 
+def list_documents(spark: SparkSession, paths: Sequence[str]) -> DataFrame | None:
+    """``file_name, size`` of the files at the paths, directly in them or in partition folders, as listed by tasks.
+
+    None for patterns, missing paths and stores other than a mounted disk, which are left to Spark's readers.
+    """
+
+    def is_listable(path: str) -> bool:
+        return not re.search(r"[\\*?\[\]{}]", path) and is_mounted(spark, path) and filesystem.exists(spark, path)
+
+    if not paths or not all(map(is_listable, paths)):
+        return None
+    return list_files(spark, paths).where(~F.col("path").contains("/") | F.col("path").rlike("=.*/")).drop("path")
+
+
+def _whole_files(files: DataFrame) -> DataFrame:
+    """``file_name, body`` of small files that are not compressed."""
+
+    def read_one(stores: Stores, uri: str) -> dict:
+        store, path = stores.locate(uri)
+        with store.open_input_file(path) as file:
+            return {"file_name": uri, "body": file.read()}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stores = Stores()
+        rows = (read_one(stores, uri) for batch in batches for uri in batch["file_name"].to_pylist())
+        return map(pa.RecordBatch.from_pylist, in_lots(rows, _BYTES_PER_BATCH, lambda row: len(row["body"])))
+
+    bodies = dealt_out(files).mapInArrow(read, "file_name string, body binary")
+    return bodies.withColumn("body", F.col("body").cast("string"))
+
+
 def read_sections(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -166,17 +200,33 @@ def read_sections(
     a null body, if it is longer than records of ``max_record_bytes`` could make it.
     """
     paths, origin = [paths] if isinstance(paths, str) else list(paths), F.col("_metadata")
-    file_name, size = origin["file_path"].alias("file_name"), origin["file_size"]
-    files = spark.read.format("binaryFile").load(paths)
-    ending = F.substring_index(origin["file_path"], ".", -1)
-    can_be_cut, is_packed = origin["file_path"].rlike(REACHABLE) & ~ending.isin(*_HADOOP_ONLY), ending.isin(*_CODECS)
-    totals = F.sum(size), F.max(size), F.max(F.when(is_packed, size))
-    n_bytes, largest, largest_packed = (total or 0 for total in files.where(can_be_cut).agg(*totals).first())
+    scanned = origin["file_path"].alias("file_name"), origin["file_size"].alias("size")
+    if (listed := list_documents(spark, paths)) is None:
+        files = spark.read.format("binaryFile").load(paths).select(*scanned)
+    else:
+        files = materialize(listed.where(F.col("size") > 0), "json-files")
+
+    def kinds(name: Column) -> tuple[Column, Column]:
+        ending = F.substring_index(name, ".", -1)
+        return name.rlike(REACHABLE) & ~ending.isin(*_HADOOP_ONLY), ending.isin(*_CODECS)
+
+    file_name, size = F.col("file_name"), F.col("size")
+    can_be_cut, is_packed = kinds(file_name)
+    cuttable, is_plain = F.when(can_be_cut, size), can_be_cut & ~is_packed
+    totals = F.sum(cuttable), F.max(cuttable), F.max(F.when(is_packed, cuttable)), F.count_if(~is_plain)
+    n_bytes, largest, largest_packed, n_others = (total or 0 for total in files.agg(*totals).first())
     section_bytes = section_bytes or int(np.clip(n_bytes // task_count(spark), *_SECTION_BYTES))
 
-    texts, is_cut = spark.read.text(paths, wholetext=True), can_be_cut & (size > section_bytes)
+    is_cut, uncut = can_be_cut & (size > section_bytes), []
+    if listed is not None:
+        uncut.append(_whole_files(files.where(is_plain & ~is_cut)))
+    if listed is None or n_others:
+        can_open, is_compressed = kinds(origin["file_path"])
+        is_taken = can_open & ((origin["file_size"] > section_bytes) | (F.lit(listed is not None) & ~is_compressed))
+        texts = spark.read.text(paths, wholetext=True).where(~is_taken)
+        uncut.append(texts.select(origin["file_path"], "value").toDF("file_name", "body"))
     at_start = (F.lit(value).cast("long").alias(name) for name, value in (("offset", 0), ("first_record", 1)))
-    whole = texts.where(~is_cut).select(file_name, *at_start, F.col("value").alias("body"))
+    whole = union_strict(uncut).select(file_name, *at_start, "body")
     if largest <= section_bytes:
         return whole
 
@@ -187,9 +237,9 @@ def read_sections(
         is_too_long = row["stop"] - row["offset"] > section_bytes + max_record_bytes
         return {"body": None if is_too_long else _section_body(file, row["offset"], row["stop"], row["size"])}
 
-    large = files.where(is_cut & ~is_packed).select(file_name, origin["file_path"].alias("source"), size.alias("size"))
+    large = files.where(is_cut & ~is_packed).select(file_name, file_name.alias("source"), size)
     if largest_packed > section_bytes:
-        large = large.union(_unpacked(files.where(is_cut & is_packed).select(file_name)))
+        large = large.union(_unpacked(dealt_out(files.where(is_cut & is_packed).select(file_name))))
         n_bytes = large.agg(F.sum("size")).first()[0]
     n_tasks = tasks_for(spark, n_bytes, _BYTES_PER_TASK)
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(section_bytes))

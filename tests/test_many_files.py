@@ -134,3 +134,15 @@ def test_an_export_is_replaced_only_once_the_new_one_is_written(spark, tmp_path,
     sales.sales_export(facts(spark, 7), str(root))
     assert_rows(sales.partition_totals(spark, str(root)), totals("07", 1, 3, 6))
     assert sorted(own.name for own in root.glob("[!.]*")) == ["_SUCCESS", "year=2024"]
+
+
+def test_the_profile_job_reads_many_documents_and_names_the_flawed_ones(spark, tmp_path, files_stay_in_tasks):
+    # These profiles and the flaws are made up for the test.
+    bodies = {f"{n}.json": f'[{{"id": "/people/{n}"}}]' for n in range(N_SELLERS)} | {"cut ü%.json": "[{", "empty": ""}
+    (source := tmp_path / "crawl").mkdir()
+    for name, body in bodies.items():
+        (source / name).write_text(body)
+    summary = run_profiles_job(spark, str(source), str(tmp_path / "out"), datetime(2024, 7, 8))
+    assert_rows(summary.where("output_name = 'header'"), [("header", N_SELLERS, N_SELLERS)])
+    rejected = Outputs(spark, str(tmp_path / "out")).read("rejected").select("file_name", "body")
+    assert_rows(rejected, [(f"file:{source}/cut%20ü%25.json", "[{"), (f"file:{source}/empty", "")])
