@@ -146,3 +146,11 @@ def test_the_profile_job_reads_many_documents_and_names_the_flawed_ones(spark, t
     assert_rows(summary.where("output_name = 'header'"), [("header", N_SELLERS, N_SELLERS)])
     rejected = Outputs(spark, str(tmp_path / "out")).read("rejected").select("file_name", "body")
     assert_rows(rejected, [(f"file:{source}/cut%20ü%25.json", "[{"), (f"file:{source}/empty", "")])
+
+
+def test_a_scan_of_many_documents_skips_hidden_files_and_plain_subfolders(spark, tmp_path, files_stay_in_tasks):
+    wanted = [f"crawl=1/{n}.json" for n in range(N_SELLERS)]
+    for n, name in enumerate([*wanted, "crawl=1/.draft.json", "crawl=1/_log", "notes/a.json"]):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f'[{{"n": {n}}}]')
+    assert_rows(scan_json(spark, str(tmp_path), StructType().add("n", "integer")), zip(range(N_SELLERS)))
