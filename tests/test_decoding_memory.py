@@ -33,3 +33,8 @@ def test_prose_is_prepared_a_slice_at_a_time():
 
 def test_very_many_names_are_folded_a_slice_at_a_time():
     assert_decoded_in_little_memory(_decoder("NFD"), "Zélia O’Vorn-Kel", "Zélia O’Vorn-Kel", 150_000)
+
+
+def test_a_part_of_a_delivery_is_decoded_without_the_rest():
+    filler = "word " * 200
+    assert_decoded_in_little_memory(_WEB_TEXT, f"{filler}%C3%A9", f"{filler}é", 5000, lead=["&amp;", None])
