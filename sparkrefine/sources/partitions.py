@@ -29,9 +29,9 @@ from sparkrefine.sources import commits
 from sparkrefine.sources.footers import literal_path, read_footers
 from sparkrefine.sources.parquet import file_layouts, scan_with_origin
 from sparkrefine.sources.partition_folders import default_archive, folder_name, staged_files, values_in, with_folder
-from sparkrefine.sources.small_files import is_plain, list_files, move_files, read_files
+from sparkrefine.sources.small_files import dealt_out, is_plain, list_files, move_files, read_files
 from sparkrefine.task_files import Stores
-from sparkrefine.workspace import materialize, table_lifetime, task_count, tasks_for
+from sparkrefine.workspace import materialize, table_lifetime, tasks_for
 
 # The moves travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -105,7 +105,8 @@ class PartitionedDataset:
                     move(_Mover(store, dataset, run_folder), *row.values())
                 yield batch
 
-        rows.repartition(task_count(self.spark)).mapInArrow(move_all, rows.schema).count()
+        # Starting a task takes as long as hundreds of moves.
+        rows.repartition(self.spark.sparkContext.defaultParallelism).mapInArrow(move_all, rows.schema).count()
 
     def _files_under(self, root: str) -> DataFrame:
         """Each file's name and footer, its ``path`` below the root, and the ``folder`` of that."""
@@ -134,11 +135,16 @@ class PartitionedDataset:
             with commits.commit(self.spark, self.archive, "retirement") as run:
                 self._in_tasks(values.distinct(), run, retire_one)
 
+    def _whole_folders(self, partitions: DataFrame, is_chosen: Column) -> DataFrame:
+        """Each ``folder``, at any level, under which all partitions are chosen."""
+        ancestors = (F.substring_index("folder", "/", depth + 1) for depth in range(len(self.by)))
+        marked = partitions.select("folder", is_chosen.eqNullSafe(True).alias("goes"))
+        folders = marked.withColumn("folder", F.explode(F.array(*ancestors))).groupBy("folder")
+        return materialize(folders.agg(F.bool_and("goes").alias("goes")).where("goes").drop("goes"), "whole-folders")
+
     def _retire_folders(self, partitions: DataFrame) -> None:
         """Where all partitions under a folder go, as with a whole year, that folder goes in one move."""
-        ancestors = (F.substring_index("folder", "/", depth + 1) for depth in range(len(self.by)))
-        folders = partitions.select(F.explode(F.array(*ancestors)).alias("folder"), "action").groupBy("folder")
-        going = folders.agg(F.bool_and(F.col("action") == "retired").alias("goes")).where("goes").drop("goes")
+        going = self._whole_folders(partitions, F.col("action") == "retired")
         inner = going.withColumn("parent", F.regexp_extract("folder", "^(.*)/", 1))
         with commits.commit(self.spark, self.archive, "retirement") as run:
             self._in_tasks(inner.join(going.toDF("parent"), "parent", "anti").drop("parent"), run, _Mover.retire)
@@ -211,7 +217,7 @@ class PartitionedDataset:
         with table_lifetime(self.spark):
             files = materialize(self._files_under(self.path), "files")
             sizes = F.sum(n_rows).alias("n_rows"), F.count("*").alias("n_files"), F.max(n_rows).alias("largest")
-            partitions = files.groupBy("folder").agg(*sizes).withColumn("action", action)
+            partitions = materialize(files.groupBy("folder").agg(*sizes).withColumn("action", action), "partitions")
             report = _totals_by_action(partitions)
             due = dict(zip(report["action"].to_pylist(), report["n_rows"].to_pylist()))
             if "retired" in due:
@@ -233,6 +239,9 @@ class PartitionedDataset:
         They come back as they left. One that the dataset has again stays in the archive, since its rows might double.
         Only that retirement is listed, and after a stop the same call moves the rest. Returns ``action`` (restored or
         occupied) with its ``n_partitions``, ``n_rows`` and ``n_files``; no rows if nothing was left to bring back.
+
+        A folder that is wanted whole and that the dataset lacks, such as a month, comes back in one move. No file of
+        an unwanted partition is opened.
         """
         known = self.retirements()
         if retirement is not None and retirement not in known:
@@ -241,12 +250,16 @@ class PartitionedDataset:
             return self.spark.createDataFrame([], "action string, n_partitions long, n_rows long, n_files long")
         self.finish_swaps()
         run = f"{self.archive}/{retirement or known[-1]}"
+        retired = with_folder(list_files(self.spark, [f"{run}/old"], len(self.by)), self.by)
+        is_chosen = is_wanted(values_in(F.col("folder"), self.by)) if is_wanted else F.lit(True)
         with table_lifetime(self.spark):
+            held = materialize(retired.withColumn("is_wanted", is_chosen), "retired-files")
             sizes = F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_files")
-            held = self._files_under(f"{run}/old").groupBy("folder").agg(*sizes)
-            wanted = held.where(is_wanted(values_in(held.folder, self.by))) if is_wanted else held
-            wanted = materialize(wanted, "wanted")
-            self._in_tasks(wanted.select("folder"), run, _Mover.restore)
-            left = self._files_under(f"{run}/old").select("folder", F.lit("occupied").alias("action")).distinct()
+            footers = read_footers(dealt_out(held.where("is_wanted").select("file_name", "folder")))
+            wanted = materialize(footers.groupBy("folder").agg(*sizes), "wanted")
+            coming = self._whole_folders(held, F.col("is_wanted"))
+            for depth in range(len(self.by)):
+                self._in_tasks(coming.where(F.regexp_count("folder", F.lit("/")) == depth), run, _Mover.restore)
+            left = retired.select("folder", F.lit("occupied").alias("action")).distinct()
             report = _totals_by_action(lookup(wanted, left, ["folder"]).na.fill({"action": "restored"}))
         return self.spark.createDataFrame(report)

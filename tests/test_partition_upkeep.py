@@ -175,3 +175,17 @@ def test_a_correction_leaves_plain_parquet_and_retires_many_partitions_in_as_few
         return n_jobs
 
     assert jobs_to_empty(4) == jobs_to_empty(400)
+
+
+def test_a_whole_month_comes_back_in_one_move_and_unwanted_files_stay_unopened(spark, root):
+    june, unwanted = {f"year=2024/month=06/id={n}": [2] for n in range(3)}, "year=2024/month=05/id=1"
+    fill(root, june | {unwanted: [1], "year=2024/month=07/id=1": [1]})
+    sales_loads.maintain_export(spark, str(root), "2024-07", rows_per_file=10)
+    (retired,) = root.parent.glob("export.archive/*.retirement/old")
+    month = (retired / "year=2024/month=06").stat().st_ino
+    # This damaged file is made up for the test.
+    (retired / unwanted / "damaged.parquet").write_text("no table")
+
+    assert_rows(sales_loads.restore_export(spark, str(root), "2024-06"), [("restored", 3, 6, 3)])
+    assert (root / "year=2024/month=06").stat().st_ino == month
+    assert file_sizes(root) == june | {"year=2024/month=07/id=1": [1]}
