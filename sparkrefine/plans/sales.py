@@ -21,6 +21,7 @@ from sparkrefine.sources.sinks import append_partitioned, read_csv, read_partiti
 from sparkrefine.workspace import settings, table_lifetime
 
 EXPORT_PARTITIONS = ("year", "month", "id")
+TOTALLED_COLUMNS = ("sales", "revenue")
 MONEY_TOTAL = "decimal(38,2)"
 
 # Left to itself, Spark rounds a product of wide decimals to six places.
@@ -134,22 +135,33 @@ def append_to_export(facts: DataFrame, path: str) -> None:
     append_partitioned(export_rows(facts), path, EXPORT_PARTITIONS)
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType = SALES_FILE, **options: Column | str) -> DataFrame:
-    """The published export of files with the given columns, with year and month as zero-padded text.
+def read_export(
+    spark: SparkSession,
+    path: str,
+    schema: StructType = SALES_FILE,
+    columns: Sequence[str] | None = None,
+    **options: Column | str,
+) -> DataFrame:
+    """The published export of files with the given schema, with year and month as zero-padded text.
 
+    A later projection does not reach the reader, so name the ``columns`` that are needed beside year, month and id.
     :func:`sparkrefine.sources.sinks.read_partitioned` takes the ``options``, such as ``where`` for some partitions.
     """
     no_rows = spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
-    no_facts = add_revenue(no_rows.withColumn("batch_date", F.lit(None).cast("date")))
-    return read_partitioned(spark, path, export_rows(no_facts).schema, EXPORT_PARTITIONS, **options)
+    layout = export_rows(add_revenue(no_rows.withColumn("batch_date", F.lit(None).cast("date"))))
+    if columns is not None:
+        layout = layout.select(*map(column, dict.fromkeys([*columns, *EXPORT_PARTITIONS])))
+    return read_partitioned(spark, path, layout.schema, EXPORT_PARTITIONS, **options)
 
 
-def partition_totals(spark: SparkSession, path: str, *more: Column) -> DataFrame:
+def partition_totals(spark: SparkSession, path: str, *more: Column, using: Sequence[str] | None = None) -> DataFrame:
     """The rows, units and revenue of each partition of an export, followed by ``more`` aggregates.
 
-    Those may use ``row_index``, each row's place in its file.
+    Those may use ``row_index``, each row's place in its file. Name the stored columns that they are ``using``, and the
+    others are not decoded.
     """
-    partitions = read_export(spark, path, row_index="row_index").groupBy(*EXPORT_PARTITIONS)
+    columns = None if more and using is None else [*TOTALLED_COLUMNS, *(using or ())]
+    partitions = read_export(spark, path, columns=columns, row_index="row_index").groupBy(*EXPORT_PARTITIONS)
     return partitions.agg(row_count(), total_units(), total_revenue(), *more)
 
 

@@ -147,7 +147,7 @@ def sales_period_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the export, then total it by seller and month, by month, by year and overall."""
     export = scratch_path(spark, "sales-export")
     sales.sales_export(inputs.dated_facts(spark, data_dir), export)
-    return sales_reports.period_rollup(sales.read_export(spark, export))
+    return sales_reports.period_rollup(sales.read_export(spark, export, columns=sales.TOTALLED_COLUMNS))
 
 
 SALES_PERIOD_ROLLUP_SQL = f"""
