@@ -61,7 +61,7 @@ def sales_export_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     export = scratch_path(spark, "sales-export")
     sales.sales_export(inputs.dated_facts(spark, data_dir), export)
     span = F.min("batch_date").alias("first_batch"), F.max("batch_date").alias("last_batch")
-    return sales.partition_totals(spark, export, *span)
+    return sales.partition_totals(spark, export, *span, using=["batch_date"])
 
 
 SALES_EXPORT_PARTITIONED_SQL = f"""

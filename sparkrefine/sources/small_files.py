@@ -11,7 +11,7 @@ import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
-from itertools import groupby
+from itertools import chain, groupby
 from urllib.parse import quote
 
 import numpy as np
@@ -46,6 +46,9 @@ _BATCH_ROWS = 10_000
 _BATCH_BYTES = 2 * 2**20
 _ROW_GROUP_BYTES = 32 * 2**20
 
+# In a file of fewer bytes, a dictionary per column takes much of the time to write and saves next to no room.
+_DICTIONARY_BYTES = 64 * 2**10
+
 
 def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether a path lies on a local or mounted disk, which PyArrow reaches without any settings."""
@@ -192,9 +195,12 @@ def write_files(
         store.create_dir(f"{folder}/{attempt}", recursive=False)
         for number, (values, runs) in enumerate(groupby(_runs(batches, schema), lambda run: run[0])):
             source = f"{attempt}/{number}"
+            lots = in_lots(runs, _ROW_GROUP_BYTES, lambda run: run[2])
+            first = next(lots)
+            is_large = sum(n_bytes for *_, n_bytes in first) >= _DICTIONARY_BYTES
             with store.open_output_stream(f"{folder}/{source}", None, 2**16) as sink:
-                with pq.ParquetWriter(sink, schema, **options) as writer:
-                    for lot in in_lots(runs, _ROW_GROUP_BYTES, lambda run: run[2]):
+                with pq.ParquetWriter(sink, schema, use_dictionary=is_large, **options) as writer:
+                    for lot in chain([first], lots):
                         writer.write_table(pa.Table.from_batches([rows for _, rows, _ in lot]))
             yield {"source": source, "target": f"{folder_of(*values)}/part-{attempt}-{number}.parquet"}
 
