@@ -12,13 +12,12 @@ import html
 import re
 import sys
 import unicodedata
-from collections.abc import Callable
-from itertools import pairwise
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 from urllib.parse import unquote
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,6 +52,21 @@ def _resolve_entities(text: str) -> str:
     return "".join(_numbered_character(piece) if i % 2 else html.unescape(piece) for i, piece in enumerate(pieces))
 
 
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    if len(texts) <= 1 or texts.nbytes <= _SLICE_BYTES:
+        yield texts
+    else:
+        yield from _slices(texts[: len(texts) // 2])
+        yield from _slices(texts[len(texts) // 2 :])
+
+
+def _text_array(texts: Iterable[str], data_type: pa.DataType) -> pa.Array:
+    """Like ``pa.array``, which would load pandas into every worker, and a task has one for each decoding step."""
+    encoded = [text.encode() for text in texts]
+    offsets = pa.py_buffer(array("q", accumulate(map(len, encoded), initial=0)))
+    return pa.LargeStringArray.from_buffers(len(encoded), offsets, pa.py_buffer(b"".join(encoded))).cast(data_type)
+
+
 def _decoder(*normal_forms: str, percent: bool = False) -> Decoder:
     """A function that resolves entities and then normalises, once for each of the given forms."""
 
@@ -64,13 +78,10 @@ def _decoder(*normal_forms: str, percent: bool = False) -> Decoder:
 
     def decode_slice(texts: pa.Array) -> pa.Array:
         distinct = texts.dictionary_encode()
-        return pa.array(map(decode_one, distinct.dictionary.to_pylist()), texts.type).take(distinct.indices)
+        return _text_array(map(decode_one, distinct.dictionary.to_pylist()), texts.type).take(distinct.indices)
 
     def decode(texts: pa.Array) -> pa.Array:
-        ends = pc.cumulative_sum(pc.binary_length(texts).fill_null(0)).to_numpy()
-        marks = np.arange(_SLICE_BYTES, ends[-1:].sum(), _SLICE_BYTES)
-        cuts = [0, *np.unique(ends.searchsorted(marks)), len(texts)]
-        decoded = pa.concat_arrays([decode_slice(texts[start:stop]) for start, stop in pairwise(cuts)])
+        decoded = pa.concat_arrays([*map(decode_slice, _slices(texts))])
         # A worker outlives its task, and its allocator would hold on to all that it has freed.
         pa.default_memory_pool().release_unused()
         return decoded

@@ -26,7 +26,7 @@ from sparkrefine.operators.text import (
 from sparkrefine.sources.outputs import Outputs
 from sparkrefine.sources.records import Records, from_records
 from sparkrefine.sources.schemas import ARTICLE
-from sparkrefine.workspace import materialize, spread_if_small
+from sparkrefine.workspace import materialize, small_python_batches, spread_if_small
 
 RAW_COLUMNS = ("headline", "datepublished", "lawyer_names", "lawyer_link", "text", "url")
 LIST_COLUMNS = ("capabilities", "lawyer_link", "lawyer_names")
@@ -134,7 +134,8 @@ def news_tables(
     """
     at = utc_time(at)
     table, version = _checked_scrapes(spark, scrapes)
-    clean = materialize(news_clean(table, site, at, version), "news-clean")
+    with small_python_batches(spark):
+        clean = materialize(news_clean(table, site, at, version), "news-clean")
     return NewsTables(clean, news_raw(table, at), news_people(clean, tagger))
 
 
@@ -169,7 +170,8 @@ def run_news_job(
     at = utc_time(at)
     table, version = _checked_scrapes(spark, scrapes)
     outputs = Outputs(spark, destination, run_id and f"{run_id} {at}")
-    clean = outputs.table("clean", news_clean(table, site, at, version))
-    raw = outputs.table("raw", news_raw(table, at))
-    people = outputs.table("people", news_people(clean, tagger))
+    with small_python_batches(spark):
+        clean = outputs.table("clean", news_clean(table, site, at, version))
+        raw = outputs.table("raw", news_raw(table, at))
+        people = outputs.table("people", news_people(clean, tagger))
     return describe_news_tables(NewsTables(clean, raw, people), at)

@@ -16,8 +16,10 @@ from sparkrefine import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+PYTHON_BATCH_BYTES = 2**20
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -177,3 +179,11 @@ def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     By default Spark starts a task for each folder, and scheduling those takes longer than listing them.
     """
     return settings(spark, {_LISTING_TASKS_SETTING: 2 * spark.sparkContext.defaultParallelism})
+
+
+def small_python_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, end a batch for Python at ``PYTHON_BATCH_BYTES``, unless the session has its own setting.
+
+    By default a batch of long texts has up to 64 MB, and each worker of each task holds it several times over.
+    """
+    return settings(spark, {_BATCH_BYTES_SETTING: PYTHON_BATCH_BYTES})
