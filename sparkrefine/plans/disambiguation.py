@@ -19,7 +19,7 @@ from sparkrefine.operators.columns import filter_non_empty
 from sparkrefine.operators.components import connected_components, ties_by_overlap
 from sparkrefine.operators.people import find_people
 from sparkrefine.operators.relational import lookup, shared_values
-from sparkrefine.operators.similarity import near_matches
+from sparkrefine.operators.similarity import MAX_DISTANCE, near_matches
 from sparkrefine.plans.lawyer_network import teams
 from sparkrefine.plans.lawyers import labels_of, linked_ids
 from sparkrefine.plans.name_matching import initial_and_surname
@@ -33,6 +33,9 @@ CLUE_WEIGHTS = {"link": 16, "spelling": 8, "colleagues": 4, "office": 2, "practi
 # All mentions of one form in one article are decided together.
 _CASE = ["scrape_id", "form"]
 
+# An article whose links have at most this many forms is screened for misspellings name by name.
+_FEW_FORMS = 64
+
 
 def _with_key(df: DataFrame, name: str) -> DataFrame:
     """Add the name's ``key``: its ASCII words, or its case-folded words if it is wholly in another script."""
@@ -115,13 +118,31 @@ def _context_votes(contested: DataFrame, candidates: DataFrame, article_clues: D
     return votes.select(*_CASE, "kind", "elected", "support")
 
 
-def _link_votes(contested: DataFrame, unknown: DataFrame, candidates: DataFrame, linked: DataFrame) -> DataFrame:
+def _suspects(unknown: DataFrame, linked_forms: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The unknown cases that may be misspellings, and the forms that may be ``meant``.
+
+    Most unknown names resemble nobody whom their article links to, and need not be searched for. In an article with
+    many links, screening would cost names times links, so there all of both stay.
+    """
+    forms, near = F.collect_set("meant"), F.col("near")
+    few = linked_forms.groupBy("scrape_id").agg(F.when(F.array_size(forms) <= _FEW_FORMS, forms).alias("near"))
+    alike = F.filter(near, lambda meant: F.levenshtein("form", meant, MAX_DISTANCE) > 0)
+    screened = lookup(unknown, few, ["scrape_id"], "inner").withColumn("near", alike)
+    suspects = materialize(screened.where(near.isNull() | (F.array_size(near) > 0)), "suspects")
+    crowded = suspects.where(near.isNull()).select("scrape_id").distinct()
+    unscreened = lookup(linked_forms, crowded, ["scrape_id"], "semi").select("meant")
+    return suspects.select(*_CASE), unscreened.union(suspects.select(F.explode(near)))
+
+
+def _link_votes(contested: DataFrame, unknown: DataFrame, linked: DataFrame) -> DataFrame:
     """A vote for each profile that an article links to and that has the form, or nearly has an unknown one."""
-    near = near_matches(unknown.select("form"), candidates.select(F.col("form").alias("meant")))
-    misspelt = lookup(unknown, near, ["form"], "inner").select(*_CASE, "meant", F.lit("spelling").alias("kind"))
-    as_written = contested.select(*_CASE, F.col("form").alias("meant"), F.lit("link").alias("kind"))
     linked_forms = linked.select("scrape_id", F.explode("forms").alias("meant"), F.col("profile_id").alias("elected"))
-    votes = as_written.union(misspelt).join(linked_forms, ["scrape_id", "meant"])
+    linked_forms = materialize(linked_forms, "linked-forms")
+    suspects, meant = _suspects(unknown, linked_forms)
+    near = near_matches(suspects.select("form"), meant)
+    misspelt = lookup(suspects, near, ["form"], "inner").select(*_CASE, "meant", F.lit("spelling").alias("kind"))
+    as_written = contested.select(*_CASE, F.col("form").alias("meant"), F.lit("link").alias("kind"))
+    votes = as_written.union(misspelt).join(linked_forms.hint("merge"), ["scrape_id", "meant"])
     return votes.select(*_CASE, "kind", "elected", F.lit(1).alias("support"))
 
 
@@ -151,8 +172,11 @@ def _decide(mentions: DataFrame, described: DataFrame, linked: DataFrame, articl
     cases = materialize(lookup(mentions.select(*_CASE).distinct(), namesakes, ["form"]).na.fill(0), "cases")
 
     contested, unknown = (cases.where(which).select(*_CASE) for which in (n_candidates > 1, n_candidates == 0))
-    by_context = _context_votes(contested, candidates, article_clues)
-    winners = _winners(by_context.union(_link_votes(contested, unknown, candidates, linked)))
+    by_link = materialize(_link_votes(contested, unknown, linked), "link-votes")
+    # A link outweighs all other clues together, so they cannot change a case in which just one namesake is linked.
+    settled = by_link.groupBy(*_CASE).count().where(F.col("count") == 1)
+    unsettled = materialize(contested.join(settled, _CASE, "anti"), "unsettled-cases")
+    winners = _winners(_context_votes(unsettled, candidates, article_clues).union(by_link))
     without_vote = F.when(n_candidates == 0, "unknown").when(n_candidates == 1, "name").otherwise("ambiguous")
     return cases.join(winners, _CASE, "left").select(
         *_CASE,
