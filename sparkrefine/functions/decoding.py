@@ -32,6 +32,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # What counts as a whole entity when deciding whether prose needs decoding.
 ENTITY_PATTERN = "&[A-Za-z0-9#]+;"
 
+# Common characters of which any text is already in NFKC: Latin, Greek, Cyrillic and Han letters, quotes and the like.
+_SETTLED = (
+    "\xa1-\xa7\xa9\xab\xae\xb0\xbb\xbf-\u0131\u0134-\u013e\u0141-\u0148\u014a-\u017e\u0391-\u03a1\u03a3-\u03ce"
+    "\u0400-\u0481\u2012-\u2015\u2018-\u2022\u20ac\u4e00-\u9fa5"
+)
+
 _NUMERIC_REFERENCE = re.compile("&#([0-9]+|[xX][0-9a-fA-F]+);?")
 
 # Decoding makes several copies of a text, some at four bytes a character, so only this much is in hand at a time.
@@ -109,8 +115,17 @@ def _has_entity_or_accent(text: Column) -> Column:
     return text.contains("&") | ~is_ascii(text)
 
 
+def _may_have_entities(text: Column) -> Column:
+    return text.contains("&") & text.rlike("&[A-Za-z#]")
+
+
+def _may_have_variants(text: Column) -> Column:
+    return ~is_ascii(text) & text.rlike(rf"[^\x00-\x7f](?<![{_SETTLED}])")
+
+
 def _may_be_encoded(text: Column) -> Column:
-    return text.contains("%") | _has_entity_or_accent(text)
+    has_escape = text.contains("%") & text.rlike("%[0-9A-Fa-f]{2}")
+    return has_escape | _may_have_entities(text) | _may_have_variants(text)
 
 
 _WEB_TEXT = _decoder("NFC", "NFKC", percent=True)
@@ -132,7 +147,8 @@ def web_texts(texts: Column) -> Column:
 def plain_prose(text: Column) -> Column:
     """Resolve entities once and normalise to NFKC, if the text has a whole entity or is not ASCII."""
     has_entity = text.contains("&") & text.rlike(ENTITY_PATTERN)
-    return _decode_where(~is_ascii(text) | has_entity, text, _decoder("NFKC"))
+    may_change = (~is_ascii(text) & _may_have_entities(text)) | _may_have_variants(text)
+    return _decode_where(has_entity | may_change, text, _decoder("NFKC"))
 
 
 def _ascii_words(decomposed: Column) -> Column:
