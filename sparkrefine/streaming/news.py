@@ -15,6 +15,7 @@ from sparkrefine.functions.spans import Tagger
 from sparkrefine.operators.relational import newest_by_key
 from sparkrefine.plans.news import decode_articles, unnest_people_lines, with_people_lines
 from sparkrefine.sources.keyed_table import KeyedTable
+from sparkrefine.workspace import small_python_batches
 
 # The url as it was scraped; the articles' own url column is decoded.
 SOURCE_KEY = ("source_url",)
@@ -33,7 +34,8 @@ def _maintain(
 ) -> DataStreamWriter:
     def merge(delivery: DataFrame, _batch_id: int) -> None:
         fresh = table.newer_than_stored(_newest(delivery), "scrape_id")
-        table.upsert(to_stored_rows(decode_articles(fresh, site, at, keep=SOURCE_KEY)))
+        with small_python_batches(fresh.sparkSession):
+            table.upsert(to_stored_rows(decode_articles(fresh, site, at, keep=SOURCE_KEY)))
 
     return scrapes.writeStream.foreachBatch(merge)
 
@@ -63,7 +65,8 @@ def maintain_audited_articles(
             n_writes = F.coalesce("n_writes", F.lit(0)) + is_another.cast("int")
             counted = fresh.withColumns({"delivery_no": F.lit(number), "n_writes": n_writes})
             clean = decode_articles(counted, site, at, keep=SOURCE_KEY)
-            table.upsert(clean.select(*clean.drop("delivery_no", "n_writes").columns, "delivery_no", "n_writes"))
+            with small_python_batches(clean.sparkSession):
+                table.upsert(clean.select(*clean.drop("delivery_no", "n_writes").columns, "delivery_no", "n_writes"))
 
     return scrapes.writeStream.foreachBatch(merge)
 
