stream_news_clean_replayed: read each batch once

Symptom: The audited article stream read a whole batch again for every delivery in it, and picked each delivery's newest scrapes twice.
Evidence: Filters and column pruning do not reach the files behind a streaming batch. On 100,000 scrapes, two batches were scanned 17 times in the plans.
Fix: One pass picks the newest scrape per delivery and url and stores it in a temporary folder per delivery. Each merge reads only its own folder, still in order and one commit at a time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 978 -> 884 s, shuffle 3.03 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 4.28 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 206 -> 107 MB; at 6 GB of input CPU 3070 -> 2873 s, shuffle 25.52 -> 25.15 GB, spill 0.00 -> 0.00 GB, read 46.13 -> 25.62 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 323 -> 377 MB; with hot keys, at 1 GB of input CPU 948 -> 1000 s, shuffle 3.03 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 4.28 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 206 -> 107 MB.

@@ -4,25 +4,48 @@ The stored table is the only state. A scrape is taken only if it is newer than t
 so late and replayed scrapes change nothing, and are dropped before any text is decoded.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from sparkrefine import filesystem
 from sparkrefine.functions.spans import Tagger
 from sparkrefine.operators.relational import newest_by_key
 from sparkrefine.plans.news import decode_articles, unnest_people_lines, with_people_lines
 from sparkrefine.sources.keyed_table import KeyedTable
-from sparkrefine.workspace import small_python_batches
+from sparkrefine.workspace import scratch_path, settings, small_python_batches, task_count
 
 # The url as it was scraped; the articles' own url column is decoded.
 SOURCE_KEY = ("source_url",)
 
+_SHUFFLE_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
-def _newest(delivery: DataFrame) -> DataFrame:
-    return newest_by_key(delivery.withColumn("source_url", F.col("url")), SOURCE_KEY, "scrape_id")
+
+def _newest(scrapes: DataFrame, *within: str) -> DataFrame:
+    return newest_by_key(scrapes.withColumn("source_url", F.col("url")), [*within, *SOURCE_KEY], "scrape_id")
+
+
+@contextmanager
+def _deliveries(batch: DataFrame) -> Iterator[list[tuple[int, DataFrame]]]:
+    """Yield the number of each delivery in the batch, in order, with the newest scrape of each url that it brings.
+
+    Filters and projections do not reach the files behind a batch, so every use of it reads all of it. It is therefore
+    read once, and stored in a folder per delivery until the block ends.
+    """
+    spark, newest = batch.sparkSession, _newest(batch, "delivery_no")
+    with filesystem.own_folder(spark, folder := scratch_path(spark, "batch")):
+        # However many deliveries there are, a task sorts no more of them than one partition of the batch.
+        with settings(spark, {_SHUFFLE_TASKS_SETTING: max(task_count(spark), batch.rdd.getNumPartitions())}):
+            newest.write.parquet(folder, "append", "delivery_no")
+        stored = spark.read.schema(newest.schema).parquet(folder)
+        names = (name.partition("=") for name in filesystem.child_names(spark, folder))
+        # A batch without rows is merged too, so that the table comes to exist.
+        numbers = sorted(int(value) for key, _, value in names if key == "delivery_no") or [0]
+        yield [(number, stored.where(F.col("delivery_no") == number).drop("delivery_no")) for number in numbers]
 
 
 def _maintain(
@@ -56,17 +79,19 @@ def maintain_audited_articles(
     are merged one by one, so the counts do not depend on how the stream cuts them into batches.
     """
 
+    def merge_delivery(number: int, newest: DataFrame) -> None:
+        fresh = table.newer_than_stored(newest, "scrape_id", carry=["delivery_no", "n_writes"])
+        is_another = ~F.col("delivery_no").eqNullSafe(number)
+        n_writes = F.coalesce("n_writes", F.lit(0)) + is_another.cast("int")
+        counted = fresh.withColumns({"delivery_no": F.lit(number), "n_writes": n_writes})
+        clean = decode_articles(counted, site, at, keep=SOURCE_KEY)
+        with small_python_batches(clean.sparkSession):
+            table.upsert(clean.select(*clean.drop("delivery_no", "n_writes").columns, "delivery_no", "n_writes"))
+
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        # A batch without rows is merged too, so that the table comes to exist.
-        for (number,) in sorted(batch.select("delivery_no").distinct().collect()) or [(0,)]:
-            delivery = batch.where(F.col("delivery_no") == number).drop("delivery_no")
-            fresh = table.newer_than_stored(_newest(delivery), "scrape_id", carry=["delivery_no", "n_writes"])
-            is_another = ~F.col("delivery_no").eqNullSafe(number)
-            n_writes = F.coalesce("n_writes", F.lit(0)) + is_another.cast("int")
-            counted = fresh.withColumns({"delivery_no": F.lit(number), "n_writes": n_writes})
-            clean = decode_articles(counted, site, at, keep=SOURCE_KEY)
-            with small_python_batches(clean.sparkSession):
-                table.upsert(clean.select(*clean.drop("delivery_no", "n_writes").columns, "delivery_no", "n_writes"))
+        with _deliveries(batch) as deliveries:
+            for number, newest in deliveries:
+                merge_delivery(number, newest)
 
     return scrapes.writeStream.foreachBatch(merge)
 
