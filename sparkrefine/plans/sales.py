@@ -10,14 +10,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, NumericType, StructType
 
-from sparkrefine.operators.columns import column, fill_defaults, filter_non_empty
+from sparkrefine.operators.columns import column, fill_defaults, filter_non_empty, unused_name
 from sparkrefine.operators.dates import add_year_month, stamp_batch_date
 from sparkrefine.operators.ordering import rank_globally
 from sparkrefine.operators.relational import union_evolving
 from sparkrefine.sources.outputs import Outputs
 from sparkrefine.sources.parquet import files_fingerprint, scan_dated_files, scan_parquet
 from sparkrefine.sources.schemas import SALES_FILE
-from sparkrefine.sources.sinks import append_partitioned, read_csv, read_partitioned, write_csv, write_partitioned
+from sparkrefine.sources.sinks import (
+    append_partitioned,
+    grouped_by,
+    needs_own_writer,
+    read_csv,
+    read_partitioned,
+    write_csv,
+    write_partitioned,
+)
 from sparkrefine.workspace import settings, table_lifetime
 
 EXPORT_PARTITIONS = ("year", "month", "id")
@@ -125,9 +133,19 @@ def export_rows(facts: DataFrame) -> DataFrame:
     return add_year_month(facts, "batch_date")
 
 
+def _by_month_and_seller(facts: DataFrame) -> DataFrame:
+    """One date stands for the texts of year and month, which makes the shuffled and sorted rows smaller."""
+    month = unused_name("_month", facts.columns)
+    return grouped_by(facts.withColumn(month, F.trunc("batch_date", "month")), [month, "id"]).drop(month)
+
+
 def sales_export(facts: DataFrame, path: str) -> None:
     """Publish the facts in folders by year, month and seller, in place of all that the path held."""
-    write_partitioned(export_rows(facts), path, EXPORT_PARTITIONS)
+    # Spark's own writer sorts the finished rows anyway, and a smaller shuffle would only give each task more of them.
+    if needs_own_writer(rows := export_rows(facts), path, EXPORT_PARTITIONS):
+        write_partitioned(rows, path, EXPORT_PARTITIONS)
+    else:
+        write_partitioned(export_rows(_by_month_and_seller(facts)), path, EXPORT_PARTITIONS, grouped=True)
 
 
 def append_to_export(facts: DataFrame, path: str) -> None:

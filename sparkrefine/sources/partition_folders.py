@@ -58,19 +58,20 @@ def with_folder(files: DataFrame, by: Sequence[str]) -> DataFrame:
 
 @contextmanager
 def staged_files(
-    df: DataFrame, path: str, by: Sequence[str], apart_by: Sequence[str] = ()
+    df: DataFrame, path: str, by: Sequence[str], apart_by: Sequence[str] = (), grouped: bool = False
 ) -> Iterator[tuple[DataFrame, str]]:
     """Write the rows to a hidden folder under ``path``. Yields the moves that publish the files, and that folder.
 
     Each task writes one file per partition and value of the columns ``apart_by``, which are not stored. The folder is
-    new, and goes when the block ends, with whatever failed attempts left in it.
+    new, and goes when the block ends, with whatever failed attempts left in it. Rows that are ``grouped`` by
+    those columns within each task are not sorted again.
     """
     spark, staging = df.sparkSession, f"{path}/_staging-{uuid.uuid4().hex}"
     names = df.select(*map(column, by)).columns
     keys = [*(F.coalesce(column(name).cast("string"), F.lit("")) for name in by), *map(column, apart_by)]
     stored = [*map(column, df.drop(*by, *apart_by).columns)]
     with filesystem.own_folder(spark, staging):
-        moves = write_files(df, stored, keys, staging, lambda *values: folder_name(names, values))
+        moves = write_files(df, stored, keys, staging, lambda *values: folder_name(names, values), grouped)
         moves.write.json(f"{staging}/moves")
         (uri,) = filesystem.full_uris(spark, [f"{staging}/moves"])
         yield spark.read.json(literal_path(uri), moves.schema, mode="FAILFAST"), staging

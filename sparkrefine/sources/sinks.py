@@ -11,7 +11,7 @@ from sparkrefine import filesystem
 from sparkrefine.operators.columns import column, select_columns, unused_name
 from sparkrefine.sources import commits
 from sparkrefine.sources.partition_folders import default_archive, staged_files, values_in, with_folder
-from sparkrefine.sources.small_files import is_mounted, is_plain, list_files, move_files, read_files
+from sparkrefine.sources.small_files import in_runs, is_mounted, is_plain, list_files, move_files, read_files
 from sparkrefine.workspace import few_listing_tasks
 
 # Rows end in a line feed and quotes are doubled. Left to guess the row ending, the reader may take one from a value.
@@ -103,7 +103,12 @@ def _by_partition(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *map(column, by))
 
 
-def _needs_own_writer(df: DataFrame, path: str, by: Sequence[str]) -> bool:
+def grouped_by(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The rows dealt out and sorted for a partitioned write, by any columns that tell the same partitions apart."""
+    return in_runs(_by_partition(df, by), [*map(column, by)])
+
+
+def needs_own_writer(df: DataFrame, path: str, by: Sequence[str]) -> bool:
     """Whether the store, a type or a limit on the rows of a file calls for Spark's own writer."""
     is_limited = int(df.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) > 0
     return is_limited or not (by and is_plain(df.drop(*by).schema) and is_mounted(df.sparkSession, path))
@@ -117,7 +122,12 @@ def _set_aside(names: DataFrame, path: str, archive: str | None) -> None:
 
 
 def write_partitioned(
-    df: DataFrame, path: str, by: Sequence[str], only_present: bool = False, archive: str | None = None
+    df: DataFrame,
+    path: str,
+    by: Sequence[str],
+    only_present: bool = False,
+    archive: str | None = None,
+    grouped: bool = False,
 ) -> None:
     """Write a Parquet dataset in folders by the given columns, in place of all that it held.
 
@@ -126,14 +136,17 @@ def write_partitioned(
 
     On a mounted disk, tasks write the files and move them into place. Once all are written, what they replace moves to
     the ``archive``, by default the path with ".archive" appended. Where Spark's own writer is needed, it overwrites.
+
+    Rows that are ``grouped`` have been through :func:`grouped_by` and are not shuffled again. So columns that follow
+    from others can be added after the shuffle.
     """
-    spark, rows = df.sparkSession, _by_partition(df, by)
-    if _needs_own_writer(df, path, by):
+    spark, rows = df.sparkSession, df if grouped else _by_partition(df, by)
+    if needs_own_writer(df, path, by):
         writer = rows.write.option("partitionOverwriteMode", "dynamic" if only_present else "static")
         writer.parquet(path, "overwrite", list(by))
         return
     held = [] if only_present else filesystem.child_names(spark, path)
-    with staged_files(rows, path, by) as (moves, staging):
+    with staged_files(rows, path, by, grouped=grouped) as (moves, staging):
         if only_present:
             _set_aside(moves.select(F.substring_index("target", "/", len(by))).distinct(), path, archive)
         elif held:
@@ -144,7 +157,7 @@ def write_partitioned(
 
 def append_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Add rows to a dataset like that of :func:`write_partitioned`, in files of their own."""
-    if _needs_own_writer(df, path, by):
+    if needs_own_writer(df, path, by):
         _by_partition(df, by).write.parquet(path, "append", list(by))
         return
     with staged_files(_by_partition(df, by), path, by) as (moves, staging):

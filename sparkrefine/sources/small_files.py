@@ -178,13 +178,25 @@ def _runs(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[tupl
             yield own, rows.slice(start, stop - start), (stop - start) * row_bytes
 
 
+def in_runs(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """Within each task, rows with equal keys next to each other."""
+    # One number sorts fastest. Keys that shared a hash would only get more files.
+    return df.sortWithinPartitions(F.xxhash64(*keys))
+
+
 def write_files(
-    df: DataFrame, columns: Sequence[Column], keys: Sequence[Column], root: str, folder_of: Callable[..., str]
+    df: DataFrame,
+    columns: Sequence[Column],
+    keys: Sequence[Column],
+    root: str,
+    folder_of: Callable[..., str],
+    grouped: bool = False,
 ) -> DataFrame:
     """A plan in which each task writes the ``columns`` under ``root``, in a Parquet file per value of the ``keys``.
 
     The keys are never null. Its rows are each file's path as ``source``, and a ``target`` in the ``folder_of`` those
     values. Every attempt of a task has names of its own, so store the result once and use only the files it lists.
+    Rows that are ``grouped`` come :func:`in_runs` already, and are not sorted again.
     """
     spark, schema = df.sparkSession, to_arrow_schema(df.select(*columns).schema.toNullable())
     (uri,), codec = filesystem.full_uris(spark, [root]), spark.conf.get("spark.sql.parquet.compression.codec").lower()
@@ -207,10 +219,9 @@ def write_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.RecordBatch.from_pylist(lot, _MOVE) for lot in in_lots(write_each(batches), _BATCH_ROWS))
 
-    # One number sorts fastest. Keys that shared a hash would only get more files.
-    in_runs = df.sortWithinPartitions(F.xxhash64(*keys))
+    rows = df if grouped else in_runs(df, keys)
     numbered = (own.alias(f"_{number}") for number, own in enumerate([*columns, *keys]))
-    return in_runs.select(*numbered).mapInArrow(write, "source string, target string")
+    return rows.select(*numbered).mapInArrow(write, "source string, target string")
 
 
 def move_files(moves: DataFrame, source_root: str, target_root: str, missing_ok: bool = False) -> None:
