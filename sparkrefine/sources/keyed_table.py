stream_news_clean_replayed: read the stored deltas once per lookup

Symptom: Every merge read all stored deltas of the article table twice to find the stored version of the delivered urls.
Evidence: The lookup first rebuilt the current table: one scan of the deltas for an anti join with the snapshot, and another for their newest rows.
Fix: Snapshot and deltas are each cut down to the wanted keys, and the newest of those versions is taken. The anti join and its scan are gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 978 -> 884 s, shuffle 3.03 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 4.28 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 206 -> 107 MB; at 6 GB of input CPU 3070 -> 2873 s, shuffle 25.52 -> 25.15 GB, spill 0.00 -> 0.00 GB, read 46.13 -> 25.62 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 323 -> 377 MB; with hot keys, at 1 GB of input CPU 948 -> 1000 s, shuffle 3.03 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 4.28 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 206 -> 107 MB.

@@ -138,12 +138,19 @@ class KeyedTable:
         return self._current(self._layers())
 
     def stored_for(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with the keys of the given ones. Only the buckets of those keys are read."""
+        """The stored rows with the keys of the given ones. Only the buckets of those keys are read, and once."""
         layers, keys, hashes = self._layers(), rows.select(*self.keys), None
         if (n_buckets := max(layer.n_buckets for layer in layers)) > 1:
             as_stored = keys.to(self._scan([], self._schema(layers[-1])).select(*self.keys).schema)
             hashes = {row[0] for row in as_stored.select(self._bucket(n_buckets)).distinct().collect()}
-        return lookup(self._current(layers, hashes), keys, self.keys, "semi")
+        *deltas, snapshot = layers
+        oldest = lookup(self._current([snapshot], hashes), keys, self.keys, "semi")
+        if not deltas:
+            return oldest
+        # Of the wanted keys, all versions are compared, so the snapshot need not be joined with the deltas' keys.
+        changes = lookup(self._changes(deltas, oldest.schema, hashes), keys, self.keys, "semi")
+        versions = changes.unionByName(oldest.withColumns({"_removed": F.lit(False), "_file": F.lit("")}))
+        return newest_by_key(versions, self.keys, "_file").where(~F.col("_removed")).select(*oldest.columns)
 
     def newer_than_stored(self, rows: DataFrame, version: str, carry: Sequence[str] = ()) -> DataFrame:
         """Those of the rows whose key is new, or whose ``version`` is higher than the stored one.
